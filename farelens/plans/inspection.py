@@ -47,9 +47,9 @@ def rides_csv_round_trip(
     return read_csv(spark, folder, schema=SCHEMAS["rides"])
 
 
-def first_look(spark: SparkSession, csv_path: str) -> DataFrame:
+def first_look(spark: SparkSession, folder: str) -> DataFrame:
     """Open a ride CSV without a schema: log the inferred types, and give its shape and first rows."""
-    rides = read_csv(spark, csv_path)
+    rides = read_csv(spark, folder)
     logger.info("inferred types: %s", ", ".join(f"{name} {kind}" for name, kind in rides.dtypes))
     return head(rides, "ride_id", place="place").select(
         (F.col("place") - 1).alias("row_index"),
