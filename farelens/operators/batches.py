@@ -14,8 +14,8 @@ def whole_groups(
 ) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Yield tables that hold only complete groups, each with the rows where its groups start.
 
-    Only one batch and the group that reaches into it are in memory at a time. Keys must not be
-    null. A group of more than `max_group_rows` rows is an error.
+    Only one batch and the group that reaches into it are in memory at a time. A group of more
+    than `max_group_rows` rows is an error.
     """
     unfinished = None
     for batch in batches:
@@ -38,6 +38,7 @@ def _group_starts(table: pa.Table, keys: Sequence[str]) -> np.ndarray:
     opens_group = np.zeros(table.num_rows, dtype=bool)
     opens_group[0] = True
     for key in keys:
-        values = table[key]
-        opens_group[1:] |= pc.not_equal(values[1:], values[:-1]).to_numpy().astype(bool)
+        this, previous = table[key][1:], table[key][:-1]
+        one_is_null = pc.xor(this.is_null(), previous.is_null())
+        opens_group[1:] |= pc.coalesce(pc.not_equal(this, previous), one_is_null).to_numpy()
     return np.flatnonzero(opens_group)

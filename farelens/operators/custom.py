@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from farelens.names import Names, as_column, as_list, quote_all
 from farelens.operators.batches import whole_groups
+from farelens.operators.keys import grouped_rows, join_on_keys
 from farelens.operators.missing import drop_missing, nan_to_null
 from farelens.workspace import measure, stage
 
@@ -73,6 +74,7 @@ def apply_to_groups(
     shrink: GroupFunction | None = None,
     piece_rows: int = PIECE_ROWS,
     max_group_rows: int = MAX_GROUP_ROWS,
+    keep_missing_keys: bool = False,
 ) -> DataFrame:
     """Run `function` on each group, and return the group's keys beside each row it gives.
 
@@ -85,7 +87,7 @@ def apply_to_groups(
         max_group_rows: Without `shrink`, a larger group fails the job instead of the executor.
     """
     keys = as_list(by)
-    rows = nan_to_null(drop_missing(df, keys))
+    rows = nan_to_null(grouped_rows(df, keys, keep_missing_keys))
     if shrink is not None:
         rows = _shrink_large_groups(rows, keys, shrink, piece_rows)
     together = rows.repartition(*quote_all(keys))
@@ -121,9 +123,7 @@ class MergeableReducer:
             return pa.table({"_value": [None], "_state": [fold(rows)]}, schema=rows.schema)
 
         rows = _values(df, keys, column).withColumn("_state", F.lit(None).cast("array<double>"))
-        return apply_to_groups(
-            rows, keys, lambda group: _result(finish(fold(group))), "_result DOUBLE", shrink=shrink
-        )
+        return _reduce_groups(rows, keys, lambda group: finish(fold(group)), shrink=shrink)
 
 
 @dataclass(frozen=True)
@@ -140,11 +140,10 @@ class WholeGroupReducer:
     def reduce(self, df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
         """The keys and `_result` of each group that has a value in `column`."""
         function = self.function
-        return apply_to_groups(
+        return _reduce_groups(
             _values(df, keys, column),
             keys,
-            lambda group: _result(function(pd.Series(group["_value"].to_numpy()))),
-            "_result DOUBLE",
+            lambda group: function(pd.Series(group["_value"].to_numpy())),
             max_group_rows=self.max_group_rows,
         )
 
@@ -154,8 +153,13 @@ def _values(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     return drop_missing(df, column).select(*quote_all(keys), value)
 
 
-def _result(value: float | None) -> pa.Table:
-    return pa.table({"_result": pa.array([value], pa.float64(), from_pandas=True)})
+def _reduce_groups(
+    rows: DataFrame, keys: Sequence[str], reduce: Callable[[pa.Table], float], **options
+) -> DataFrame:
+    def one_row(group: pa.Table) -> pa.Table:
+        return pa.table({"_result": pa.array([reduce(group)], pa.float64(), from_pandas=True)})
+
+    return apply_to_groups(rows, keys, one_row, "_result DOUBLE", keep_missing_keys=True, **options)
 
 
 def _shrink_large_groups(
@@ -167,11 +171,10 @@ def _shrink_large_groups(
     if not large.rows:
         return rows
     total = large.metrics["total"]
-    ordinary = rows.join(large.for_join(), list(keys), "left_anti")
+    ordinary = join_on_keys(rows, large.for_join(), keys, "left_anti")
+    oversized = join_on_keys(rows, large.for_join(), keys, "left_semi")
     # Dealing rows out in turn splits a group evenly even if all its rows are identical.
-    pieces = rows.join(large.for_join(), list(keys), "left_semi").repartition(
-        math.ceil(total / piece_rows)
-    )
+    pieces = oversized.repartition(math.ceil(total / piece_rows))
     shrunk = stage(_apply_in_place(pieces, keys, shrink, rows.drop(*keys).schema, MAX_GROUP_ROWS))
     if piece_rows < shrunk.count() <= total / 2:
         shrunk = _shrink_large_groups(shrunk, keys, shrink, piece_rows)

@@ -1,11 +1,14 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from farelens.session import build_session, session_settings
 from tests.support.awkward import write_awkward_tables, write_tables
@@ -38,6 +41,18 @@ def datasets(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     }
 
 
+@pytest.fixture(scope="session")
+def table(spark: SparkSession) -> Callable[[Iterable[tuple], str], DataFrame]:
+    """Make a DataFrame from tuples and a schema, keeping NaN apart from null."""
+
+    def make(rows: Iterable[tuple], schema: str) -> DataFrame:
+        struct = StructType.fromDDL(schema)
+        records = [dict(zip(struct.names, row)) for row in rows]
+        return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+    return make
+
+
 @pytest.fixture
 def many_tasks(spark: SparkSession) -> Iterator[None]:
     """Keep even a few rows spread over many tasks and shuffle joins, as large data would be."""
