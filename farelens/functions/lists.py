@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import Any
 
 from pyspark.sql import Column
@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 from farelens.names import ColumnOrName, as_column
 
 
+def constant_list(numbers: Iterable[float], element_type: str) -> str:
+    """SQL for a constant list of numbers. Unlike `lit`, it stays cheap for thousands of them."""
+    return f"try_cast(split('{','.join(map(str, numbers))}', ',') AS ARRAY<{element_type}>)"
+
+
 def item(values: ColumnOrName, index: int) -> Column:
     """`values[index]`, counted from 0 or from the end if negative; null when out of range."""
     return F.try_element_at(as_column(values), F.lit(index + 1 if index >= 0 else index))

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import math
 import warnings
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import astuple, dataclass
 
 import numpy as np
@@ -22,6 +23,7 @@ from farelens.inference.moments import matrices, vectors
 from farelens.inference.rowwise import CellEvaluator, combine_cells
 from farelens.inference.summary import CellSummary, summarise_models
 from farelens.inference.terms import Model
+from farelens.workspace import cached
 
 # The maximum is reached when the next step is below this many standard errors...
 _STEP_IN_ERRORS = 1e-7
@@ -119,12 +121,9 @@ def fit_glm(df: DataFrame, model: Model, family: Family = LOGIT, *, max_steps: i
     linear = summary.solve()
     point, finite_maximum, steps = _Point(np.zeros(0), np.zeros(0), np.zeros((0, 0))), False, 0
     if linear.rank:
-        sample = model.sample(df).persist()
-        try:
-            evaluate = _likelihood(sample, summary, linear, family)
-            point, finite_maximum, steps = _climb(evaluate, _start(summary, linear, family), max_steps)
-        finally:
-            sample.unpersist()
+        start = _start(summary, linear, family)
+        with _likelihood(model.sample(df), summary, linear, family) as evaluate:
+            point, finite_maximum, steps = _climb(evaluate, start, max_steps)
 
     spread = point.information * math.nan if point.is_flat else np.linalg.inv(point.information)
     coefficients = Coefficients(
@@ -160,11 +159,13 @@ def _start(summary: CellSummary, linear: LeastSquares, family: Family) -> np.nda
     return np.append(predictor / linear.whitener[0, 0], slope * linear.rotated[1:])
 
 
+@contextmanager
 def _likelihood(
     sample: DataFrame, summary: CellSummary, linear: LeastSquares, family: Family
-) -> Callable[[np.ndarray], _Point]:
-    """A function that makes one pass over the rows to evaluate the likelihood at a position."""
+) -> Iterator[Callable[[np.ndarray], _Point]]:
+    """A function that evaluates the likelihood at a position, in one pass over the cached rows."""
     cells = CellEvaluator(summary)
+    located = cells.locate(sample)
     sums = [
         F.expr(f"count_if(NOT ({family.support})) AS _invalid"),
         *(F.expr(f"sum(_{name}) AS {name}") for name in _TOTALS),
@@ -173,7 +174,7 @@ def _likelihood(
     ]
 
     def evaluate(position: np.ndarray) -> _Point:
-        rows = cells.evaluate(sample, {"_eta": linear.whitener @ position})
+        rows = cells.evaluate(located, {"_eta": linear.whitener @ position})
         totals = family.contributions(rows).groupBy("_cell").agg(*sums).toArrow()
         if totals["_invalid"].to_numpy().any():
             allowed = family.support.replace("_y", summary.design.model.outcome)
@@ -186,7 +187,8 @@ def _likelihood(
             *(float(totals[name].to_numpy().sum()) for name in _TOTALS),
         )
 
-    return evaluate
+    with cached(located):
+        yield evaluate
 
 
 def _climb(

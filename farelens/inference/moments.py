@@ -6,13 +6,13 @@ as state. They are centred as they are accumulated, so a large offset costs no p
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelens.names import quote_all
@@ -34,6 +34,11 @@ def scatter_sql(first: str, second: str) -> str:
     return f"if({constant}, 0D, covar_pop({first}, {second}) * count({first}))"
 
 
+def sums(terms: Mapping[str, str]) -> list[Column]:
+    """One aggregate per name, which adds up its SQL term."""
+    return [F.expr(f"sum({sql}) AS {name}") for name, sql in terms.items()]
+
+
 def group_moments(df: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Per group: `_n`, each value's `_mean<i>`, and each pair's `_scatter<i>_<j>`."""
     names = quote_all(values)

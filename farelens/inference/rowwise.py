@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from farelens.functions.lists import constant_list
 from farelens.inference.moments import index_pairs
 from farelens.inference.summary import CellSummary
 from farelens.workspace import broadcast_if_small
@@ -19,7 +20,7 @@ class CellEvaluator:
     """Evaluates functions of the design row x on encoded rows, without building x.
 
     Within a cell, x is linear in z = (1, centred variables). So x b and |x M|^2 need only a few
-    numbers per cell, which are joined to the rows by their factor levels.
+    numbers per cell, which each row looks up by its cell number.
     """
 
     def __init__(self, summary: CellSummary, codes: np.ndarray | None = None) -> None:
@@ -29,35 +30,49 @@ class CellEvaluator:
         self.basis = summary.design.basis(self._codes, self._centre)
         self.width = self.basis.shape[1]
 
+    def locate(self, rows: DataFrame) -> DataFrame:
+        """Replace the encoded factors by the `_cell` number, which is null for an unknown level."""
+        factors = self._design.model.factor_columns
+        if not factors:
+            return rows.withColumn("_cell", F.lit(0))
+        levels = {f: self._design.levels[i].take(self._codes[:, i]) for i, f in enumerate(factors)}
+        cells = pa.table({**levels, "_cell": np.arange(len(self._codes), dtype=np.int32)})
+        schema = StructType([rows.schema[factor] for factor in factors]).add("_cell", "integer")
+        numbers = broadcast_if_small(rows.sparkSession.createDataFrame(cells, schema), cells.nbytes)
+        return rows.join(numbers, factors, "left").drop(*factors)
+
     def evaluate(
         self,
-        rows: DataFrame,
+        located: DataFrame,
         linear: Mapping[str, np.ndarray],
         squared: Mapping[str, np.ndarray] | None = None,
     ) -> DataFrame:
-        """Add `_cell`, z as `_z<i>`, x b for each `linear` b, and |x M|^2 for each `squared` M.
+        """Add z as `_z<i>`, x b for each `linear` b, and |x M|^2 for each `squared` M.
 
-        Rows with a missing input or an unknown level get nulls.
+        Rows with a missing input or an unknown level get nulls. The numbers enter as constant
+        lists, so a pass with new coefficients reuses the code that Spark has already compiled.
         """
-        parameters: dict[str, np.ndarray] = {}
 
-        def dot(label: str, weights: np.ndarray, first: int = 0) -> str:
-            slots = range(first, self.width)
-            parameters.update({f"{label}_w{slot}": weights[:, slot] for slot in slots})
-            return "(" + " + ".join(f"{label}_w{slot} * _z{slot}" for slot in slots) + ")"
+        def dot(weights: np.ndarray, first: int = 0) -> str:
+            return " + ".join(
+                f"get({constant_list(weights[:, slot].tolist(), 'DOUBLE')}, _cell) * _z{slot}"
+                for slot in range(first, self.width)
+            )
 
-        forms = {name: dot(name, self.basis @ vector) for name, vector in linear.items()}
+        forms = {name: dot(self.basis @ vector) for name, vector in linear.items()}
+        norms = {}
         for name, matrix in (squared or {}).items():
             # As a sum of squares of a triangular factor, the result cannot cancel or go negative.
             factor = np.linalg.qr((self.basis @ matrix).swapaxes(1, 2), mode="r")
-            parts = [dot(f"{name}{i}", factor[:, i], first=i) for i in range(factor.shape[1])]
-            forms[name] = " + ".join(f"{part} * {part}" for part in parts) or "0D"
+            parts = {f"{name}{i}": dot(factor[:, i], first=i) for i in range(factor.shape[1])}
+            forms |= parts
+            norms[name] = " + ".join(f"{part} * {part}" for part in parts) or "0D"
 
-        z = ["1D AS _z0"]
-        z += [f"_x{i} - {_literal(mean)} AS _z{i + 1}" for i, mean in enumerate(self._centre)]
-        centred = self._with_parameters(rows, parameters).selectExpr("*", *z)
-        evaluated = centred.selectExpr("*", *(f"{sql} AS {name}" for name, sql in forms.items()))
-        return evaluated.drop(*parameters)
+        z = {"_z0": "1D"}
+        z |= {f"_z{i + 1}": f"_x{i} - ({mean}D)" for i, mean in enumerate(self._centre.tolist())}
+        for step in filter(None, (z, forms, norms)):
+            located = located.selectExpr("*", *(f"{sql} AS {name}" for name, sql in step.items()))
+        return located
 
     def vector_sums(self, weight: str) -> list[Column]:
         """Aggregates `_vector<i>` for the sum of weight * z."""
@@ -68,28 +83,7 @@ class CellEvaluator:
         pairs = index_pairs(self.width)
         return [F.expr(f"sum({weight} * _z{i} * _z{j}) AS _matrix{i}_{j}") for i, j in pairs]
 
-    def _with_parameters(self, rows: DataFrame, parameters: Mapping[str, np.ndarray]) -> DataFrame:
-        factors = self._design.model.factor_columns
-        if not factors:
-            constants = [f"{_literal(values[0])} AS {name}" for name, values in parameters.items()]
-            return rows.selectExpr("*", "0 AS _cell", *constants)
-
-        levels = {f: self._design.levels[i].take(self._codes[:, i]) for i, f in enumerate(factors)}
-        cell_ids = np.arange(len(self._codes), dtype=np.int32)
-        table = pa.table({**levels, "_cell": cell_ids, **parameters})
-        schema = StructType(
-            [rows.schema[factor] for factor in factors]
-            + [StructField("_cell", IntegerType())]
-            + [StructField(name, DoubleType()) for name in parameters]
-        )
-        lookup = rows.sparkSession.createDataFrame(table, schema)
-        return rows.join(broadcast_if_small(lookup, table.nbytes), factors, "left")
-
 
 def combine_cells(basis: np.ndarray, per_cell: np.ndarray) -> np.ndarray:
     """Turn per-cell sums of weight * z z' into the sum of weight * x x' over all rows."""
     return np.tensordot(basis, per_cell @ basis, axes=([0, 1], [0, 1]))
-
-
-def _literal(value: float) -> str:
-    return f"double('{float(value)!r}')"

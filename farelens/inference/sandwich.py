@@ -27,15 +27,16 @@ def robust_covariance(
     sample: DataFrame, summary: CellSummary, solution: LeastSquares, kind: str
 ) -> np.ndarray:
     """Heteroskedasticity-consistent covariance (MacKinnon and White 1985)."""
-    cells = CellEvaluator(summary)
     power = LEVERAGE_POWERS[kind]
     if not summary.design.model.variables:
         return _from_cell_moments(summary, solution, power)
 
+    cells = CellEvaluator(summary)
+    located = cells.locate(sample)
     discount = " * ".join(["1D", *["(1 - _leverage)"] * power])
     weight = f"if(_leverage < {_FULL_LEVERAGE}D, (_y - _fit) * (_y - _fit) / ({discount}), 0D)"
     sums = (
-        cells.evaluate(sample, {"_fit": solution.coef}, {"_leverage": solution.whitener})
+        cells.evaluate(located, {"_fit": solution.coef}, {"_leverage": solution.whitener})
         .withColumn("_weight", F.expr(weight))
         .groupBy("_cell")
         .agg(*cells.matrix_sums("_weight"))
@@ -52,7 +53,7 @@ def clustered_covariance(
     cells = CellEvaluator(summary)
     width, basis = cells.width, cells.basis @ solution.whitener
     scores = (
-        cells.evaluate(sample, {"_fit": solution.coef})
+        cells.evaluate(cells.locate(sample), {"_fit": solution.coef})
         .groupBy("_cluster", "_cell")
         .agg(*cells.vector_sums("(_y - _fit)"))
     )

@@ -68,7 +68,7 @@ def residuals(fit: LinearFit, df: DataFrame) -> DataFrame:
     model = fit.model
     rows = drop_missing(model.encode(df), [*model.factor_columns, *model.variable_columns, "_y"])
     cells = CellEvaluator(fit.summary, fit.summary.design.grid())
-    return cells.evaluate(rows, {"_fit": fit.solution.coef}).selectExpr(
+    return cells.evaluate(cells.locate(rows), {"_fit": fit.solution.coef}).selectExpr(
         *quote_all(df.columns), "_fit AS fitted", "_y - _fit AS residual"
     )
 
@@ -82,8 +82,9 @@ def _score(
     """Add `_status`, the linear predictor `_eta`, and the `squared` forms."""
     model = summary.design.model
     cells = CellEvaluator(summary, summary.design.grid())
-    scored = cells.evaluate(model.encode(df, with_outcome=False), {"_eta": coef}, squared)
     inputs = [*model.factor_columns, *model.variable_columns]
-    incomplete = " OR ".join(["false", *(f"{column} IS NULL" for column in inputs)])
-    status = F.when(F.expr(incomplete), INCOMPLETE).when(F.isnull("_cell"), UNSEEN_LEVEL)
+    incomplete = F.expr(" OR ".join(["false", *(f"{column} IS NULL" for column in inputs)]))
+    encoded = model.encode(df, with_outcome=False).withColumn("_incomplete", incomplete)
+    scored = cells.evaluate(cells.locate(encoded), {"_eta": coef}, squared)
+    status = F.when(F.col("_incomplete"), INCOMPLETE).when(F.isnull("_cell"), UNSEEN_LEVEL)
     return scored.withColumn("_status", status.otherwise(OK))

@@ -1,10 +1,4 @@
-"""Least squares net of unit and period effects, when both have very many levels.
-
-Period effects are removed exactly by demeaning. The unit effects then solve a sparse linear
-system, which preconditioned conjugate gradients handle in a few dozen steps where alternating
-demeaning (Gaure 2013) can take thousands. Each step is two joins and two aggregations; the
-vectors stay in Spark, and only dot products are collected.
-"""
+"""Least squares net of unit and period effects, when both have very many levels."""
 
 from __future__ import annotations
 
@@ -13,21 +7,17 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from farelens.inference.absorb import absorb_two_way
 from farelens.inference.algebra import gram_root, least_squares
 from farelens.inference.coefficients import Coefficients, cluster_scale
-from farelens.inference.moments import group_moments, index_pairs, matrices
+from farelens.inference.moments import index_pairs, matrices, sums
 from farelens.inference.terms import Model
-from farelens.workspace import Measured, broadcast_if_small, measure, stage
+from farelens.workspace import measure
 
 logger = logging.getLogger(__name__)
 
 
-class ConvergenceError(RuntimeError):
-    """The effects were not absorbed to the requested precision."""
-
-
 @dataclass(frozen=True)
 class TwoWayFit:
     """Slopes net of unit and period effects, with errors clustered by unit.
@@ -45,7 +35,6 @@ class TwoWayFit:
     n: int
     n_units: int
     n_periods: int
-    steps: int
 
 
 def fit_two_way(
@@ -68,172 +57,40 @@ def fit_two_way(
     """
     if model.factors:
         raise ValueError("fit_two_way takes numeric terms only; use fit_within for small factors")
-    panel = _Panel(model.sample(df, _unit=unit, _period=period), [*model.variable_columns, "_y"])
-    effects, steps = _solve_unit_effects(panel, tolerance, max_steps)
-    units = measure(panel.unit_products(effects)).table
-
-    gram = _total(units, {pair: "_product{}_{}".format(*pair) for pair in panel.pairs}, panel.width)
-    solution = least_squares(gram_root(gram), np.sqrt(panel.variation), np.sqrt(panel.squares))
-    residual = np.append(-solution.coef, 1) * (solution.ssr > 0)
-    scores = [
-        " + ".join(f"{w!r}D * _product{min(i, j)}_{max(i, j)}" for j, w in enumerate(residual.tolist()))
-        for i in range(panel.width - 1)
-    ]
-    products = {(i, j): f"({scores[i]}) * ({scores[j]})" for i, j in index_pairs(len(scores))}
+    values = [*model.variable_columns, "_y"]
+    sample = model.sample(df, _unit=unit, _period=period)
+    net = absorb_two_way(sample, ["_unit", "_period"], values, tolerance, max_steps)
+    products = {f"_product{i}_{j}": f"_net{i} * _net{j}" for i, j in index_pairs(len(values))}
+    units = measure(net.rows.groupBy("_unit").agg(*sums(products))).table
+
+    gram = _summed_matrix(units, "_product{0}_{1}", len(values))
+    solution = least_squares(gram_root(gram), np.sqrt(net.variation), np.sqrt(net.squares))
+    scores = _unit_scores(units, residual=np.append(-solution.coef, 1) * (solution.ssr > 0))
     bread = solution.whitener @ solution.whitener.T
-    covariance = bread @ _total(units, products, len(scores)) @ bread
-
-    n_units, n_periods = panel.units.rows, panel.periods.rows
-    factor = cluster_scale(n_units, panel.n, n_periods + solution.rank)
-    logger.info(
-        "effects absorbed in %d steps; clustered variance scaled by G/(G-1) * (n-1)/(n-k) = %.6g,"
-        " where k counts slopes and period effects",
-        steps,
-        factor,
-    )
+    covariance = bread @ _summed_matrix(scores, "_score{0} * _score{1}", len(bread)) @ bread
+
+    n_units, n_periods = net.n_levels["_unit"], net.n_levels["_period"]
+    factor = cluster_scale(n_units, net.n, n_periods + solution.rank)
+    logger.info("variance factor G/(G-1) * (n-1)/(n-k), with k = slopes + periods: %.6g", factor)
     names = [":".join(variable) for variable in model.variables]
     plain, scaled = (
         Coefficients(names, solution.coef, covariance * by, solution.kept, solution.identified)
         for by in (1, factor)
     )
-    return TwoWayFit(plain, scaled, factor, panel.n, n_units, n_periods, steps)
-
-
-class _Panel:
-    """The data as one cell per unit and period, with period means taken out as `_value<i>`.
-
-    Attributes:
-        units: Per unit, the system's diagonal and its right-hand side for each value.
-        variation: Each value's sum of squares about its period means.
-        squares: Each value's sum of squares about zero.
-    """
-
-    def __init__(self, sample: DataFrame, values: list[str]) -> None:
-        self.width = len(values)
-        self.slots = range(self.width)
-        self.pairs = index_pairs(self.width)
-        period_means = [F.avg(value).alias(f"_level{i}") for i, value in enumerate(values)]
-        self.periods = measure(
-            sample.groupBy("_period").agg(F.count("*").alias("_period_n"), *period_means)
-        )
-        self.cells = stage(
-            group_moments(sample, ["_unit", "_period"], values)
-            .join(self.periods.for_join(), "_period")
-            .withColumns({f"_value{i}": F.expr(f"_mean{i} - _level{i}") for i in self.slots})
-            .drop(*(f"_level{i}" for i in self.slots))
-        )
-        sums = {"_n": "_n", "_diagonal": "_n * ((_period_n - _n) / _period_n)"}
-        for i in self.slots:
-            sums[f"_residual{i}"] = f"if(_n < _period_n, _n * _value{i}, 0D)"
-            sums[f"_variation{i}"] = f"_scatter{i}_{i} + _n * _value{i} * _value{i}"
-            sums[f"_squares{i}"] = f"_scatter{i}_{i} + _n * _mean{i} * _mean{i}"
-        per_unit = self.cells.groupBy("_unit").agg(*_sums(sums))
-        self.units = measure(per_unit, **{name: F.sum(name) for name in sums})
-        self.n = self.units.metrics["_n"] or 0
-        self.variation = _metric_vector(self.units, "_variation", self.width)
-        self.squares = _metric_vector(self.units, "_squares", self.width)
-
-    def with_period_means(self, cells: DataFrame, by_unit: DataFrame) -> DataFrame:
-        """Add to the cells each period's mean `_pull<i>` of the units' `_own<i>`."""
-        means = [F.expr(f"sum(_n * _own{i}) / sum(_n) AS _pull{i}") for i in self.slots]
-        by_period = self.with_units(cells, by_unit).groupBy("_period").agg(*means)
-        return cells.join(broadcast_if_small(by_period, self.periods.size_bytes), "_period")
-
-    def with_units(self, df: DataFrame, by_unit: DataFrame) -> DataFrame:
-        """Join a table that has a row per unit and at most twice the columns of `units`."""
-        return df.join(broadcast_if_small(by_unit, 2 * self.units.size_bytes), "_unit")
-
-    def unit_products(self, effects: DataFrame) -> DataFrame:
-        """Per unit, the sums `_product<i>_<j>` of the values net of both kinds of effect."""
-        net = [f"(_value{i} - _own{i} + _pull{i})" for i in self.slots]
-        products = {
-            f"_product{i}_{j}": f"_scatter{i}_{j} + _n * {net[i]} * {net[j]}" for i, j in self.pairs
-        }
-        cells = self.with_units(self.with_period_means(self.cells, effects), effects)
-        return cells.groupBy("_unit").agg(*_sums(products))
-
-
-def _solve_unit_effects(panel: _Panel, tolerance: float, max_steps: int) -> tuple[DataFrame, int]:
-    """Each unit's effect `_own<i>` on each value, and the number of steps taken.
-
-    This is the arrangement of conjugate gradients by Chronopoulos and Gear (1989), in which both
-    dot products of a step come from one pass. All values are solved for side by side.
-    """
-    # A cell that fills its period alone links its unit to no other.
-    links = panel.cells.where("_n < _period_n").select("_unit", "_period", "_n").persist()
-    zeros = [f"0D AS _{name}{i}" for name in ("effect", "direction", "image") for i in panel.slots]
-    residuals = [f"_residual{i}" for i in panel.slots]
-    state = panel.units.table.selectExpr("_unit", "_diagonal", *residuals, *zeros)
-    remaining = panel.variation.copy()
-    noise = 1e-8 * panel.variation + 1e-10 * panel.squares
-    last_norm = last_length = np.full(panel.width, np.inf)
-    try:
-        for step in range(max_steps):
-            applied = _apply_system(panel, links, state)
-            norm = _metric_vector(applied, "norm", panel.width)
-            energy = _metric_vector(applied, "energy", panel.width)
-            active = norm > tolerance**2 * np.maximum(remaining, noise)
-            if not active.any():
-                effects = [f"_effect{i} AS _own{i}" for i in panel.slots]
-                return applied.table.selectExpr("_unit", *effects), step
-            with np.errstate(divide="ignore", invalid="ignore"):
-                carry = np.where(active, norm / last_norm, 0)
-                length = np.where(active, norm / (energy - carry * norm / last_length), 0)
-            state = _advance(applied.table, carry.tolist(), length.tolist())
-            remaining -= length * norm
-            last_norm, last_length = norm, length
-    finally:
-        links.unpersist()
-    raise ConvergenceError(f"the two-way effects did not converge within {max_steps} steps")
-
-
-def _apply_system(panel: _Panel, links: DataFrame, state: DataFrame) -> Measured:
-    """Checkpoint the state with the preconditioned residual `_own<i>` and its `_response<i>`."""
-    scaled = [f"coalesce(try_divide(_residual{i}, _diagonal), 0D) AS _own{i}" for i in panel.slots]
-    state = state.selectExpr("*", *scaled)
-    own = state.select("_unit", *(f"_own{i}" for i in panel.slots))
-    sums = {"_linked": "_n"} | {f"_pulled{i}": f"_n * _pull{i}" for i in panel.slots}
-    pulled = panel.with_period_means(links, own).selectExpr(
-        "_unit", *(f"{sql} AS {name}" for name, sql in sums.items())
-    )
-    # Summing the state together with the pulls joins them by unit in the same shuffle.
-    stacked = pulled.unionByName(state, allowMissingColumns=True)
-    kept = {name: name for name in state.columns if name != "_unit"}
-    responses = [
-        F.expr(f"coalesce(sum(_linked) * sum(_own{i}) - sum(_pulled{i}), 0D) AS _response{i}")
-        for i in panel.slots
-    ]
-    return measure(
-        stacked.groupBy("_unit").agg(*_sums(kept), *responses),
-        **{f"norm{i}": F.expr(f"sum(_own{i} * _residual{i})") for i in panel.slots},
-        **{f"energy{i}": F.expr(f"sum(_own{i} * _response{i})") for i in panel.slots},
-    )
-
-
-def _advance(state: DataFrame, carry: list[float], length: list[float]) -> DataFrame:
-    """Turn each search direction, and move `length` along it."""
-    updated = []
-    for i, (kept, step) in enumerate(zip(carry, length)):
-        direction = f"(_own{i} + {kept!r}D * _direction{i})"
-        image = f"(_response{i} + {kept!r}D * _image{i})"
-        updated += [
-            f"{direction} AS _direction{i}",
-            f"{image} AS _image{i}",
-            f"_effect{i} + {step!r}D * {direction} AS _effect{i}",
-            f"_residual{i} - {step!r}D * {image} AS _residual{i}",
-        ]
-    return state.selectExpr("_unit", "_diagonal", *updated)
+    return TwoWayFit(plain, scaled, factor, net.n, n_units, n_periods)
 
 
-def _sums(terms: dict[str, str]) -> list:
-    return [F.expr(f"sum({sql}) AS {name}") for name, sql in terms.items()]
+def _unit_scores(units: DataFrame, residual: np.ndarray) -> DataFrame:
+    """Per unit, the sum of each term times the residual, a combination of the net values."""
 
+    def score(i: int) -> str:
+        parts = (f"{w}D * _product{min(i, j)}_{max(i, j)}" for j, w in enumerate(residual.tolist()))
+        return f"{' + '.join(parts)} AS _score{i}"
 
-def _total(df: DataFrame, terms: dict[tuple[int, int], str], width: int) -> np.ndarray:
-    """The symmetric matrix whose entries are the sums of `terms` over all rows."""
-    sums = [f"coalesce(sum({sql}), 0D) AS _total{i}_{j}" for (i, j), sql in terms.items()]
-    return matrices(df.selectExpr(*sums).toArrow(), "_total", width)[0]
+    return units.selectExpr(*map(score, range(len(residual) - 1)))
 
 
-def _metric_vector(measured: Measured, prefix: str, width: int) -> np.ndarray:
-    return np.array([measured.metrics[f"{prefix}{i}"] or 0.0 for i in range(width)])
+def _summed_matrix(df: DataFrame, entry: str, width: int) -> np.ndarray:
+    """The symmetric matrix of sums over all rows of `entry`, SQL with places for i and j."""
+    totals = sums({f"_total{i}_{j}": entry.format(i, j) for i, j in index_pairs(width)})
+    return matrices(df.agg(*totals).fillna(0).toArrow(), "_total", width)[0]

@@ -24,6 +24,7 @@ from farelens.inference.moments import group_moments, index_pairs, matrices, vec
 from farelens.inference.rowwise import combine_cells
 from farelens.inference.summary import collect_cells
 from farelens.inference.terms import Model
+from farelens.workspace import cached
 
 
 @dataclass(frozen=True)
@@ -56,11 +57,8 @@ def fit_within(df: DataFrame, model: Model, unit: str) -> WithinFit:
     values = [*model.variable_columns, "_y"]
     sample = model.sample(df, _unit=unit)
     entries = group_moments(sample, ["_unit", *model.factor_columns], values).repartition("_unit")
-    entries.persist()
-    try:
+    with cached(entries):
         return _fit(entries, model, len(values))
-    finally:
-        entries.unpersist()
 
 
 def _fit(entries: DataFrame, model: Model, width: int) -> WithinFit:

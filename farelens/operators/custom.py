@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import functools
 import math
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -99,30 +103,32 @@ class MergeableReducer:
     """A statistic that can be computed in parts, and so for groups of any size.
 
     Attributes:
-        partial: From some of a group's values to a short list of numbers that sums them up.
-        merge: From several such lists, one per row of an array, to one list of the same kind.
-        finish: From the list for the whole group to the result.
+        partial: From some of a group's values to a small state that sums them up.
+        merge: From two such states to the state of all their values together.
+        finish: From the state of the whole group to the result.
     """
 
-    partial: Callable[[pd.Series], Sequence[float]]
-    merge: Callable[[np.ndarray], Sequence[float]]
-    finish: Callable[[Sequence[float]], float]
+    partial: Callable[[pd.Series], Any]
+    merge: Callable[[Any, Any], Any]
+    finish: Callable[[Any], float]
 
     def reduce(self, df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
         """The keys and `_result` of each group that has a value in `column`."""
         partial, merge, finish = self.partial, self.merge, self.finish
 
-        def fold(rows: pa.Table) -> list[float]:
-            states = rows["_state"].drop_null().to_pylist()
+        def fold(rows: pa.Table) -> Any:
+            """The state of rows that each hold either a value or the state of an earlier piece."""
+            states = [pickle.loads(state) for state in rows["_state"].drop_null().to_pylist()]
             values = rows["_value"].drop_null().to_numpy()
             if len(values):
                 states.append(partial(pd.Series(values)))
-            return [float(number) for number in merge(np.array(states, dtype=float))]
+            return functools.reduce(merge, states)
 
         def shrink(rows: pa.Table) -> pa.Table:
-            return pa.table({"_value": [None], "_state": [fold(rows)]}, schema=rows.schema)
+            state = cloudpickle.dumps(fold(rows))
+            return pa.table({"_value": [None], "_state": [state]}, schema=rows.schema)
 
-        rows = _values(df, keys, column).withColumn("_state", F.lit(None).cast("array<double>"))
+        rows = _values(df, keys, column).withColumn("_state", F.lit(None).cast("binary"))
         return _reduce_groups(rows, keys, lambda group: finish(fold(group)), shrink=shrink)
 
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelens.functions.lists import constant_list
 from farelens.names import Names, as_list, quote, quote_all
 from farelens.operators.keys import join_on_keys
 from farelens.operators.missing import nan_to_null
@@ -67,7 +68,8 @@ def head(df: DataFrame, order_by: Order, n: int = 5, *, place: str | None = None
     first = df.orderBy(*order).limit(n)
     if place is None:
         return first
-    return first.withColumn(place, F.row_number().over(Window.orderBy(*order)))
+    in_order = first.coalesce(1).sortWithinPartitions(*order)
+    return in_order.withColumn(place, (F.monotonically_increasing_id() + 1).cast("int"))
 
 
 def number_rows(
@@ -83,39 +85,38 @@ def number_rows(
     `size` names a further column for the number of rows in the group. A missing key forms a
     group of its own. Rows that tie on every sort key get consecutive numbers in no set order.
 
-    A window would sort a whole group in one task. Instead the rows are cut into sorted ranges of
-    about equal size, and a row's position is its place within its range plus the rows of its
-    group in earlier ranges.
+    A window would sort a whole group in one task. Instead the table is cut into sorted ranges of
+    about equal size, and a row's position is its place in its range plus the rows of earlier
+    ranges. Within a group, positions count from that of the group's first row.
     """
     keys = as_list(by)
-    # Range borders come from a sample. Staging makes counting and numbering see the same ones.
-    ranged = stage(
-        sorted_ranges(df, [*keys, *_sort_keys(order_by)]).withColumns(
-            {
-                "_table": F.lit(0),
-                "_range": F.spark_partition_id(),
-                "_sequence": F.monotonically_increasing_id(),
-            }
-        )
-    )
-    group = ["_table", *keys]
-    whole_group = Window.partitionBy(quote_all(group))
-    rows_before = F.sum("_rows").over(whole_group.orderBy("_range")) - F.col("_rows")
-    shifts = (
-        ranged.groupBy(*quote_all(group), "_range")
-        .agg(F.expr("count(1) AS _rows"), F.expr("min(_sequence) AS _first"))
-        .select(
-            *quote_all(keys),
-            "_range",
-            (rows_before - F.col("_first")).alias("_shift"),
-            F.sum("_rows").over(whole_group).alias("_size"),
+    placed, n_rows = _with_positions(sorted_ranges(df, [*keys, *_sort_keys(order_by)]))
+    if keys:
+        extents = placed.groupBy(quote_all(keys)).agg(
+            F.min("_position").alias("_start"), F.count("*").alias("_size")
         )
-    )
-    added = [F.expr("_sequence + _shift").alias(index)]
+        placed = join_on_keys(placed, measure(extents).for_join(), keys)
+    else:
+        placed = placed.selectExpr("*", "0L AS _start", f"{n_rows}L AS _size")
+    added = [F.expr("_position - _start").alias(index)]
     if size is not None:
         added.append(F.col("_size").alias(size))
-    shifted = join_on_keys(ranged, measure(shifts).for_join(), [*keys, "_range"])
-    return shifted.select(*quote_all(df.columns), *added)
+    return placed.select(*quote_all(df.columns), *added)
+
+
+def _with_positions(ranges: DataFrame) -> tuple[DataFrame, int]:
+    """The rows with their `_position` over all partitions, and their number."""
+    # Range borders come from a sample. Staging makes counting and numbering see the same ones.
+    marks = {"_range": F.spark_partition_id(), "_sequence": F.monotonically_increasing_id()}
+    marked = stage(ranges.withColumns(marks))
+    # One row per partition, whatever the size of the data.
+    counts = sorted(marked.groupBy("_range").agg(F.min("_sequence"), F.count("*")).collect())
+    shifts, n_rows = {}, 0
+    for number, first_sequence, rows in counts:
+        shifts[number] = n_rows - first_sequence
+        n_rows += rows
+    by_range = constant_list((shifts.get(n, 0) for n in range(max(shifts, default=0) + 1)), "BIGINT")
+    return marked.withColumn("_position", F.expr(f"_sequence + get({by_range}, _range)")), n_rows
 
 
 def _sort_keys(order_by: Order) -> list[SortKey]:

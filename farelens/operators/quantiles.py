@@ -1,8 +1,9 @@
-"""Exact order statistics of groups of any size, and a sketch for when close is enough.
+"""Quantiles and other order statistics of groups of any size.
 
-Spark's `percentile` holds all distinct values of a group in one task's memory. Here values are
-selected instead: a histogram tells which narrow span of values holds each wanted position, and
-only those spans are looked at again. Tasks exchange bin counts, never a group's rows.
+Spark's `percentile` holds all distinct values of a group in one task, and `percentile_approx` has
+one task merge a sketch from every other. Here values are selected instead: a histogram tells
+which narrow span of values holds each wanted position, and only those spans are looked at again.
+Tasks exchange bin counts, never a group's rows, and one group's bins are added up by many tasks.
 """
 
 from __future__ import annotations
@@ -65,12 +66,9 @@ def reduce_by_position(
         slots = [F.col(f"_at{slot}") for slot in range(first_slot, len(wanted))]
         results.append(reducer.combine(slots, n).alias(name))
 
-    values = drop_missing(df, column).select(
-        *quote_all(keys), as_column(column).cast("double").alias("_value")
-    )
     found = [f"max(if(_slot = {slot}, _low, NULL)) AS _at{slot}" for slot in range(len(wanted))]
     return (
-        _select(values, keys, wanted)
+        _select(df, keys, column, wanted)
         .groupBy(*quote_all(keys), "_n")
         .agg(*map(F.expr, found))
         .select(*quote_all(keys), *results)
@@ -80,47 +78,40 @@ def reduce_by_position(
 def approximate_percentiles(
     df: DataFrame, by: Names, column: str, percents: Sequence[int], rank_error: float = 0.001
 ) -> DataFrame:
-    """Per group and `percent`: the exact count `n`, and an `estimate` from one pass.
+    """Per group and `percent`: the exact count `n`, and an `estimate`, normally from one pass.
 
     The estimate is one of the group's values, at most `rank_error * n` positions away from the
-    true percentile (Greenwald and Khanna 2001).
+    true percentile. That is a guarantee and not a likelihood: a bin too full for it is narrowed.
     """
     keys = as_list(by)
-    # Asking for half the error leaves room for the sketch's own rounding of ranks.
-    accuracy = round(2 / rank_error)
-    estimates = F.percentile_approx(quote(column), [p / 100 for p in percents], accuracy)
-    sketched = (
-        drop_missing(df, [*keys, column])
-        .groupBy(quote_all(keys))
-        .agg(F.count("*").alias("n"), estimates.alias("estimate"))
-        .withColumn("percent", F.lit(list(percents)))
-    )
-    by_percent = sketched.select(*quote_all(keys), "n", F.inline(F.arrays_zip("percent", "estimate")))
-    return by_percent.select(*quote_all(keys), "percent", "n", "estimate")
+    wanted = [F.expr(f"greatest(ceil(_n * {percent} / 100) - 1, 0)") for percent in percents]
+    spans = _select(drop_missing(df, keys), keys, column, wanted, rank_error)
+    percent = F.get(F.lit(list(percents)), "_slot").alias("percent")
+    return spans.select(*quote_all(keys), percent, F.expr("_n AS n"), F.expr("_low AS estimate"))
 
 
-def _select(values: DataFrame, keys: Sequence[str], wanted: Sequence[Column]) -> DataFrame:
+def _select(
+    df: DataFrame, keys: Sequence[str], column: str, wanted: Sequence[Column], slack: float = 0
+) -> DataFrame:
     """One span per group and wanted position (`_slot`), narrowed until `_low` is the value.
 
-    A span is `_rows` values from `_low` to `_high`, of which the one at `_rank` is wanted. Each
-    further pass makes it `BINS` times narrower, so a double needs at most five. Data on a grid,
-    such as money, is usually settled by the first.
+    A span is `_rows` values from `_low` to `_high`, of which the one at `_rank` is wanted, give or
+    take `slack` times the group's size. Each further pass makes it `BINS` times narrower, so a
+    double needs at most five. Data on a grid, such as money, is usually settled by the first.
     """
+    values = drop_missing(df, column).select(
+        *quote_all(keys), as_column(column).cast("double").alias("_value")
+    )
     histogram = _histogram(values, keys, _first_bin("_value"))
     counted = histogram.withColumn("_n", F.sum("_rows").over(Window.partitionBy(quote_all(keys))))
-    spans = _holding_rank(
-        counted.select("*", F.posexplode(F.array(*wanted)).alias("_slot", "_rank")), keys
-    )
+    bins = counted.select("*", F.posexplode(F.array(*wanted)).alias("_slot", "_rank"))
+    spans = _holding_rank(bins, keys, slack)
     while True:
-        known = measure(
-            spans,
-            open=F.expr("count_if(_low < _high)"),
-            fullest=F.expr("max(if(_low < _high, _rows, 0))"),
-        )
-        if not known.metrics["open"]:
+        known = measure(spans, fullest=F.expr("max(if(_low < _high, _rows, 0))"))
+        if not known.metrics["fullest"]:
             return known.table
-        open_spans = known.table.where("_low < _high")
-        narrowed = _narrow(values, keys, broadcast_if_small(open_spans, known.size_bytes))
+        open_spans = broadcast_if_small(known.table.where("_low < _high"), known.size_bytes)
+        narrowed = _holding_rank(_split_spans(values, keys, open_spans), keys, slack)
         spans = known.table.where("_low = _high").unionByName(narrowed)
         if known.metrics["fullest"] <= BINS:
             return spans
@@ -132,7 +123,7 @@ def _first_bin(value: str) -> str:
     return f"coalesce(signum({value}) * rint((ln(abs({value})) + 746) * {BINS}), 0D)"
 
 
-def _narrow(values: DataFrame, keys: Sequence[str], spans: DataFrame) -> DataFrame:
+def _split_spans(values: DataFrame, keys: Sequence[str], spans: DataFrame) -> DataFrame:
     """Cut each span into `BINS` equal parts, or into single values if it has no more than that."""
     inside = join_on_keys(
         values.withColumn("_bin", F.expr(_first_bin("_value"))),
@@ -140,7 +131,7 @@ def _narrow(values: DataFrame, keys: Sequence[str], spans: DataFrame) -> DataFra
         [*keys, "_bin"],
     ).where("_value BETWEEN _low AND _high")
     part = f"if(_rows <= {BINS}, _value, rint((_value - _low) / (_high - _low) * {BINS}))"
-    return _holding_rank(_histogram(inside, [*keys, "_n", "_slot", "_rank"], part), keys)
+    return _histogram(inside, [*keys, "_n", "_slot", "_rank"], part)
 
 
 def _histogram(values: DataFrame, keys: Sequence[str], bin_of_value: str) -> DataFrame:
@@ -152,14 +143,16 @@ def _histogram(values: DataFrame, keys: Sequence[str], bin_of_value: str) -> Dat
     return bins.withColumn("_before", F.sum("_rows").over(ascending) - F.col("_rows"))
 
 
-def _holding_rank(bins: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The bins that hold their `_rank`, as spans. A bin's first and last values are known."""
+def _holding_rank(bins: DataFrame, keys: Sequence[str], slack: float) -> DataFrame:
+    """The bins that hold their `_rank`, as spans; closed if their first or last value will do."""
+    first_will_do = f"_rank - _before <= {slack}D * _n"
+    last_will_do = f"_before + _rows - 1 - _rank <= {slack}D * _n"
     return bins.where("_before <= _rank AND _rank < _before + _rows").selectExpr(
         *quote_all(keys),
         "_n",
         "_slot",
         "_rank - _before AS _rank",
         "_rows",
-        "if(_rank = _before + _rows - 1, _high, _low) AS _low",
-        "if(_rank = _before, _low, _high) AS _high",
+        f"if({last_will_do} AND NOT {first_will_do}, _high, _low) AS _low",
+        f"if({first_will_do}, _low, _high) AS _high",
     )

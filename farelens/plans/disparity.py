@@ -22,6 +22,7 @@ from farelens.operators.joins import merge
 from farelens.plans.reporting import term_table
 from farelens.sources.results import inline_table, write_tables
 from farelens.sources.tables import read_table
+from farelens.workspace import run_together
 
 # A neighborhood is high-minority from this share on.
 HIGH_MINORITY_SHARE = 0.5
@@ -70,14 +71,18 @@ def disparity_audit(spark: SparkSession, data_dir: str, output_dir: str | None =
         ["pct_minority", "distance_mi", "duration_min", Factor("hour")],
         computed={"hour": F.hour("pickup_at")},
     )
-    fit = fit_ols(_rides_with_exposure(spark, data_dir), model, robust="HC3")
+    steps = {
+        "fit": partial(fit_ols, _rides_with_exposure(spark, data_dir), model, robust="HC3"),
+        "summary": partial(disparity_summary, spark, data_dir),
+    }
+    fit, summary = run_together(spark, steps).values()
     columns = ["coef", "se", "z", "p", "ci_low", "ci_high"]
     effect = F.when(F.col("term") == "pct_minority", F.col("coef") * TEN_POINTS)
     terms = term_table(spark, fit.coefficients.estimates(), columns, n=fit.n)
     finding = _in_words(fit.coefficients.estimate("pct_minority"))
     tables = {
         "coefficients": terms.select("term", *columns, effect.alias("effect_10pp"), "n"),
-        "rate_summary": partial(disparity_summary, spark, data_dir),
+        "rate_summary": summary,
         "finding": inline_table(spark, [{"finding": finding}]),
     }
     return write_tables(spark, output_dir, tables)["coefficients"]

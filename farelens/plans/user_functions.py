@@ -26,9 +26,9 @@ from farelens.sources.tables import read_table
 NINETIETH_PERCENTILE = quantile(0.9)
 
 GEOMETRIC_MEAN = MergeableReducer(
-    partial=lambda values: [len(values), np.log(values.to_numpy()).sum()],
-    merge=lambda parts: parts.sum(axis=0),
-    finish=lambda whole: math.exp(whole[1] / whole[0]),
+    partial=lambda values: np.array([np.log(values.to_numpy()).sum(), len(values)]),
+    merge=np.add,
+    finish=lambda logs_and_count: math.exp(logs_and_count[0] / logs_and_count[1]),
 )
 
 

@@ -11,6 +11,7 @@ from farelens.filesystem import exists, join_path, list_names
 from farelens.names import quote, quote_all
 from farelens.operators.joins import semi_join
 from farelens.sources.results import inline_table, write_table
+from farelens.workspace import cached
 
 _FULL, _CHANGES = "full", "changes"
 
@@ -55,12 +56,9 @@ class KeyedTable:
         spark = increments.sparkSession
         earlier = self._read(spark, self._live_folders(spark, batch_id - 1))
         sums = [F.sum(quote(n)).alias(n) for n in increments.columns if n not in self._keys]
-        increments.persist()
-        try:
+        with cached(increments):
             touched = semi_join(earlier, increments, self._keys).unionByName(increments)
             self.upsert(touched.groupBy(quote_all(self._keys)).agg(*sums), batch_id)
-        finally:
-            increments.unpersist()
 
     def _path(self, batch_id: int, kind: str) -> str:
         return join_path(self._folder, f"batch-{batch_id:08d}", kind)

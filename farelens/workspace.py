@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import threading
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any, TypeVar
 
@@ -31,9 +32,9 @@ def shared_folder(spark: SparkSession) -> str:
     that would be invisible to the executors, so the setting is required there.
     """
     context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None)
     with _setup_lock:
         if context.getCheckpointDir() is None:
-            folder = spark.conf.get("spark.checkpoint.dir", None)
             if folder is None and not context.master.startswith("local"):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="farelens-"))
@@ -53,6 +54,16 @@ def stage(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Cache a table for several passes. It keeps its lineage, so lost blocks are recomputed."""
+    df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 @dataclass(frozen=True)
 class Measured:
     """A checkpointed table with its size and any further figures taken while writing it."""
@@ -93,7 +104,12 @@ def measure(df: DataFrame, **metrics: Column) -> Measured:
 
 def broadcast_if_small(df: DataFrame, size_bytes: float) -> DataFrame:
     """Mark a table for broadcast if `size_bytes`, an upper bound on its size, allows it."""
-    return F.broadcast(df) if size_bytes <= BROADCAST_BYTES else df
+    return F.broadcast(df) if fits_broadcast(size_bytes) else df
+
+
+def fits_broadcast(size_bytes: float) -> bool:
+    """Whether a table of this size may be sent to every executor."""
+    return size_bytes <= BROADCAST_BYTES
 
 
 def run_together(spark: SparkSession, tasks: Mapping[str, Callable[[], T]]) -> dict[str, T]:

@@ -77,8 +77,8 @@ def test_a_mergeable_reducer_never_sees_a_large_group_whole(spark):
 
     def reducer(position: int) -> MergeableReducer:
         return MergeableReducer(
-            partial=lambda values: [values.sum(), len(values)],
-            merge=lambda parts: [parts[:, 0].sum(), parts[:, 1].max()],
+            partial=lambda values: (values.sum(), len(values)),
+            merge=lambda one, other: (one[0] + other[0], max(one[1], other[1])),
             finish=lambda whole: whole[position],
         )
 

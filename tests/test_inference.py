@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelens.inference import distributions
+from farelens.inference.absorb import ConvergenceError
 from farelens.inference.coefficients import FewClustersWarning
 from farelens.inference.design import TooManyLevels
 from farelens.inference.experiments import (
@@ -23,7 +24,7 @@ from farelens.inference.glm import ConvergenceWarning, fit_glm
 from farelens.inference.linear import fit_ols
 from farelens.inference.scoring import predict, predict_glm
 from farelens.inference.terms import Factor, Model, crossed, interaction
-from farelens.inference.two_way import ConvergenceError, fit_two_way
+from farelens.inference.two_way import fit_two_way
 from farelens.inference.within import fit_within
 from tests.support import dense
 from tests.support.compare import assert_same_rows
