@@ -114,7 +114,8 @@ class _System:
         self._each = each
         self._state_bytes = state_bytes
         totals = map(F.expr, ["count(1) AS _n", *each("sum(_value#) AS _total#")])
-        self.links = rows.groupBy("_level", "_group", "_group_n").agg(*totals).where("_n < _group_n")
+        pairs = rows.groupBy("_level", "_group", "_group_n").agg(*totals)
+        self.links = pairs.where("_n < _group_n")
         if fits_broadcast(state_bytes):
             self.links = self.links.repartition("_group").sortWithinPartitions("_group")
 

@@ -92,10 +92,10 @@ def quotient(numerator: float, denominator: float) -> float:
 
 
 def cluster_scale(n_clusters: int, n: int, rank: int) -> float:
-    """The small-sample factor G/(G-1) * (n-1)/(n-k) of a clustered variance; warns if G is small."""
+    """The small-sample factor G/(G-1) * (n-1)/(n-k) of a clustered variance. Warns if G is low."""
     if n_clusters < ENOUGH_CLUSTERS:
         warnings.warn(
-            f"only {n_clusters} clusters: clustered errors need about {ENOUGH_CLUSTERS} to be usable",
+            f"only {n_clusters} clusters: a usable clustered error needs about {ENOUGH_CLUSTERS}",
             FewClustersWarning,
             stacklevel=3,
         )

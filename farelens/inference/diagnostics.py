@@ -10,6 +10,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelens.inference.linear import LinearFit
+from farelens.inference.scoring import residuals
 from farelens.names import as_column
 from farelens.operators.missing import drop_missing
 from farelens.operators.ordering import Order, sorted_ranges
@@ -17,6 +19,17 @@ from farelens.operators.ordering import Order, sorted_ranges
 _RANGE_SCHEMA = "range LONG, first DOUBLE, last DOUBLE, jumps DOUBLE, squares DOUBLE"
 
 
+def residual_diagnostics(fit: LinearFit, df: DataFrame, order_by: Order) -> DataFrame:
+    """One row with `durbin_watson` and `jarque_bera` for the table that the model was fitted on."""
+    errors = residuals(fit, df)
+    if not fit.solution.ssr:
+        # What a perfect fit leaves is rounding error, and no pattern in that means anything.
+        errors = errors.withColumn("residual", F.lit(0.0))
+    shape = jarque_bera(errors)
+    serial = durbin_watson(errors, order_by).scalar().alias("durbin_watson")
+    return shape.select("n", serial, *shape.columns[1:])
+
+
 def durbin_watson(df: DataFrame, order_by: Order, residual: str = "residual") -> DataFrame:
     """One row with `durbin_watson`: about 2 if consecutive residuals are uncorrelated.
 

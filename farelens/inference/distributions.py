@@ -27,7 +27,10 @@ def critical_value(confidence: float, degrees: float = math.inf) -> float:
     while two_sided_p(high, degrees) > 1 - confidence:
         low, high = high, 2 * high
     while (middle := (low + high) / 2) not in (low, high):
-        low, high = (middle, high) if two_sided_p(middle, degrees) > 1 - confidence else (low, middle)
+        if two_sided_p(middle, degrees) > 1 - confidence:
+            low = middle
+        else:
+            high = middle
     return middle
 
 

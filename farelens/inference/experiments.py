@@ -14,7 +14,7 @@ from farelens.inference.coefficients import CONFIDENCE, Estimate
 from farelens.inference.distributions import critical_value, two_sided_p
 from farelens.inference.linear import fit_ols
 from farelens.inference.moments import mean_sql, scatter_sql
-from farelens.inference.terms import Factor, Model, Term
+from farelens.inference.terms import Factor, Model, Term, crossed
 from farelens.inference.within import WithinFit, fit_within
 from farelens.names import Names, as_column, as_list, quote, quote_all
 from farelens.operators.custom import apply_to_rows, vectorised
@@ -93,7 +93,9 @@ def welch_test(df: DataFrame, outcome: str, arm: str, by: Names = ()) -> DataFra
         return pd.Series(map(two_sided_p, statistics, degrees), dtype=float)
 
     comparison = compare_arms(df, outcome, arm, by)
-    return apply_to_rows(comparison, vectorised(student_p, "double"), ["welch_t", "welch_df"], "welch_p")
+    return apply_to_rows(
+        comparison, vectorised(student_p, "double"), ["welch_t", "welch_df"], "welch_p"
+    )
 
 
 def regression_effect(
@@ -127,3 +129,13 @@ def difference_in_differences(
     fit = fit_within(df, model, unit)
     logger.info("terms dropped as redundant: %s", ", ".join(fit.dropped) or "none")
     return fit
+
+
+def event_study(
+    df: DataFrame, outcome: str, unit: str, period: str, treated: str, baseline_period: object
+) -> list[Estimate]:
+    """The treated units' gap in each period less that in `baseline_period`, clustered by unit."""
+    periods = Factor(period, baseline_period)
+    fit = fit_within(df, Model(outcome, crossed(treated, periods)), unit)
+    gaps = [name for name in fit.clustered.names if name.startswith(f"{treated}:")]
+    return [fit.clustered.estimate(name) for name in gaps]

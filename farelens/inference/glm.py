@@ -10,7 +10,7 @@ import math
 import warnings
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -20,7 +20,7 @@ from farelens.inference.algebra import EIGENVALUE_TOLERANCE, LeastSquares
 from farelens.inference.coefficients import CONFIDENCE, Coefficients, Estimate
 from farelens.inference.families import LOGIT, Family, Logit
 from farelens.inference.moments import matrices, vectors
-from farelens.inference.rowwise import CellEvaluator, combine_cells
+from farelens.inference.rowwise import combine_cells
 from farelens.inference.summary import CellSummary, summarise_models
 from farelens.inference.terms import Model
 from farelens.workspace import cached
@@ -110,6 +110,14 @@ class _Point:
         curvatures = np.linalg.eigvalsh(self.information)
         return not curvatures.size or curvatures[0] < EIGENVALUE_TOLERANCE * max(curvatures[-1], 1)
 
+    @property
+    def has_overshot(self) -> bool:
+        """Whether it is flat because some rows are predicted wrongly, with near certainty.
+
+        The likelihood then still slopes in the flat direction. Under separation it does not.
+        """
+        return self.is_flat and abs(self.score @ np.linalg.eigh(self.information)[1][:, 0]) > 1e-6
+
 
 def fit_glm(df: DataFrame, model: Model, family: Family = LOGIT, *, max_steps: int = 100) -> GlmFit:
     """Fit by unpenalised maximum likelihood, on the rows whose variables are all finite.
@@ -119,11 +127,12 @@ def fit_glm(df: DataFrame, model: Model, family: Family = LOGIT, *, max_steps: i
     """
     (summary,) = summarise_models(df, [model])
     linear = summary.solve()
+    null_likelihood = summary.n * family.null_log_likelihood(float(summary.means[-1]))
     point, finite_maximum, steps = _Point(np.zeros(0), np.zeros(0), np.zeros((0, 0))), False, 0
     if linear.rank:
-        start = _start(summary, linear, family)
-        with _likelihood(model.sample(df), summary, linear, family) as evaluate:
-            point, finite_maximum, steps = _climb(evaluate, start, max_steps)
+        start, step = _first_step(summary, linear, family)
+        with _likelihood(model.complete_rows(df), summary, linear, family) as evaluate:
+            point, finite_maximum, steps = _climb(evaluate, start, null_likelihood, step, max_steps)
 
     spread = point.information * math.nan if point.is_flat else np.linalg.inv(point.information)
     coefficients = Coefficients(
@@ -133,7 +142,6 @@ def fit_glm(df: DataFrame, model: Model, family: Family = LOGIT, *, max_steps: i
         linear.kept,
         linear.identified,
     )
-    gain = point.log_likelihood - summary.n * family.null_log_likelihood(float(summary.means[-1]))
     fit = GlmFit(
         summary,
         family,
@@ -142,30 +150,33 @@ def fit_glm(df: DataFrame, model: Model, family: Family = LOGIT, *, max_steps: i
         steps,
         point.log_likelihood,
         point.deviance,
-        null_deviance=point.deviance + 2 * gain,
+        null_deviance=point.deviance + 2 * (point.log_likelihood - null_likelihood),
         pearson_chi2=point.pearson,
     )
     if not fit.converged:
-        problem = f"redundant terms {coefficients.dropped}" if finite_maximum else "no finite maximum"
-        warnings.warn(f"the model of {model.outcome} has {problem}", ConvergenceWarning, stacklevel=2)
+        flaw = f"redundant terms {coefficients.dropped}" if finite_maximum else "no finite maximum"
+        warnings.warn(f"the model of {model.outcome} has {flaw}", ConvergenceWarning, stacklevel=2)
     return fit
 
 
-def _start(summary: CellSummary, linear: LeastSquares, family: Family) -> np.ndarray:
-    """The least-squares fit carried through the link at the mean, which saves the first pass."""
-    if not summary.design.model.intercept:
-        return np.zeros(linear.rank)
-    predictor, slope = family.link(float(summary.means[-1]))
-    return np.append(predictor / linear.whitener[0, 0], slope * linear.rotated[1:])
+def _first_step(
+    summary: CellSummary, linear: LeastSquares, family: Family
+) -> tuple[np.ndarray, np.ndarray]:
+    """The intercept-only model, and Newton's step from it, which least squares already gives."""
+    start, step = np.zeros(linear.rank), np.zeros(linear.rank)
+    if summary.design.model.intercept:
+        predictor, slope = family.link(float(summary.means[-1]))
+        start[0], step[1:] = predictor / linear.whitener[0, 0], slope * linear.rotated[1:]
+    return start, step
 
 
 @contextmanager
 def _likelihood(
-    sample: DataFrame, summary: CellSummary, linear: LeastSquares, family: Family
+    used: DataFrame, summary: CellSummary, linear: LeastSquares, family: Family
 ) -> Iterator[Callable[[np.ndarray], _Point]]:
     """A function that evaluates the likelihood at a position, in one pass over the cached rows."""
-    cells = CellEvaluator(summary)
-    located = cells.locate(sample)
+    cells = summary.evaluator()
+    located = cells.locate(used)
     sums = [
         F.expr(f"count_if(NOT ({family.support})) AS _invalid"),
         *(F.expr(f"sum(_{name}) AS {name}") for name in _TOTALS),
@@ -173,6 +184,8 @@ def _likelihood(
         *cells.matrix_sums("_information"),
     ]
 
+    # Sums can overflow at a wild trial position, which is then rejected.
+    @np.errstate(invalid="ignore", over="ignore")
     def evaluate(position: np.ndarray) -> _Point:
         rows = cells.evaluate(located, {"_eta": linear.whitener @ position})
         totals = family.contributions(rows).groupBy("_cell").agg(*sums).toArrow()
@@ -192,20 +205,26 @@ def _likelihood(
 
 
 def _climb(
-    evaluate: Callable[[np.ndarray], _Point], start: np.ndarray, max_steps: int
+    evaluate: Callable[[np.ndarray], _Point],
+    position: np.ndarray,
+    height: float,
+    step: np.ndarray,
+    max_steps: int,
 ) -> tuple[_Point, bool, int]:
-    """The best point found, whether it is a finite maximum, and the passes that it took."""
-    point, damping = evaluate(start), 1.0
-    for passes in range(1, max_steps):
+    """Go uphill from a position with the log-likelihood `height`, shortening steps that fail.
+
+    Returns the last point, whether it is a finite maximum, and the passes that it took.
+    """
+    for passes in range(1, max_steps + 1):
+        point = evaluate(position + step)
+        is_uphill = point.log_likelihood >= height - 1e-10 * abs(height)
+        if np.linalg.norm(step) > _STEP_IN_PREDICTOR and (not is_uphill or point.has_overshot):
+            step = step / 4
+            continue
         if point.is_flat:
             return point, False, passes
+        position, height = point.position, point.log_likelihood
         step = np.linalg.solve(point.information, point.score)
         if step @ point.score < _STEP_IN_ERRORS**2 and np.linalg.norm(step) < _STEP_IN_PREDICTOR:
-            return point, True, passes
-        candidate = evaluate(point.position + damping * step)
-        rounding = 1e-10 * abs(point.log_likelihood)
-        if candidate.log_likelihood >= point.log_likelihood - rounding:
-            point, damping = candidate, 1.0
-        else:
-            damping /= 4
+            return replace(point, position=position + step), True, passes
     return point, False, max_steps

@@ -159,10 +159,10 @@ def fit_ols(
 
     n_clusters = None
     if cluster is None:
-        covariance = robust_covariance(model.sample(df), summary, fit.solution, robust)
+        covariance = robust_covariance(model.complete_rows(df), summary, fit.solution, robust)
     else:
-        sample = model.sample(df, _cluster=cluster)
-        covariance, n_clusters = clustered_covariance(sample, summary, fit.solution)
+        used = model.complete_rows(df, _cluster=cluster)
+        covariance, n_clusters = clustered_covariance(used, summary, fit.solution)
         covariance = covariance * cluster_scale(n_clusters, fit.n, fit.rank)
     # After a perfect fit, the residuals of the second pass are nothing but rounding error.
     covariance = covariance * (fit.solution.ssr > 0)

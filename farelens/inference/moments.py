@@ -61,7 +61,9 @@ class Moments:
     def from_arrow(cls, table: pa.Table, width: int) -> Moments:
         """Read the moments of `width` values."""
         return cls(
-            table["_n"].to_numpy(), vectors(table, "_mean", width), matrices(table, "_scatter", width)
+            table["_n"].to_numpy(),
+            vectors(table, "_mean", width),
+            matrices(table, "_scatter", width),
         )
 
     def of(self, positions: Sequence[int]) -> Moments:

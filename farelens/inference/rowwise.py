@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelens.functions.lists import constant_list
+from farelens.inference.design import Design
 from farelens.inference.moments import index_pairs
-from farelens.inference.summary import CellSummary
 from farelens.workspace import broadcast_if_small
 
 
@@ -23,11 +23,12 @@ class CellEvaluator:
     numbers per cell, which each row looks up by its cell number.
     """
 
-    def __init__(self, summary: CellSummary, codes: np.ndarray | None = None) -> None:
-        self._design = summary.design
-        self._centre = summary.centre
-        self._codes = summary.cells if codes is None else codes
-        self.basis = summary.design.basis(self._codes, self._centre)
+    def __init__(self, design: Design, codes: np.ndarray, centre: np.ndarray) -> None:
+        """Prepare for the cells with these `codes`, and variables measured from `centre`."""
+        self._design = design
+        self._codes = codes
+        self._centre = centre
+        self.basis = design.basis(codes, centre)
         self.width = self.basis.shape[1]
 
     def locate(self, rows: DataFrame) -> DataFrame:

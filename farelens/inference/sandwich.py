@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from farelens.inference.algebra import LeastSquares
 from farelens.inference.group_products import expand, sum_group_products
 from farelens.inference.moments import index_pairs, matrices, vectors
-from farelens.inference.rowwise import CellEvaluator, combine_cells
+from farelens.inference.rowwise import combine_cells
 from farelens.inference.summary import CellSummary
 
 # The power of (1 - leverage) that each kind divides a squared residual by.
@@ -24,15 +24,15 @@ _FULL_LEVERAGE = 1 - 1e-9
 
 
 def robust_covariance(
-    sample: DataFrame, summary: CellSummary, solution: LeastSquares, kind: str
+    used: DataFrame, summary: CellSummary, solution: LeastSquares, kind: str
 ) -> np.ndarray:
     """Heteroskedasticity-consistent covariance (MacKinnon and White 1985)."""
     power = LEVERAGE_POWERS[kind]
     if not summary.design.model.variables:
         return _from_cell_moments(summary, solution, power)
 
-    cells = CellEvaluator(summary)
-    located = cells.locate(sample)
+    cells = summary.evaluator()
+    located = cells.locate(used)
     discount = " * ".join(["1D", *["(1 - _leverage)"] * power])
     weight = f"if(_leverage < {_FULL_LEVERAGE}D, (_y - _fit) * (_y - _fit) / ({discount}), 0D)"
     sums = (
@@ -47,18 +47,20 @@ def robust_covariance(
 
 
 def clustered_covariance(
-    sample: DataFrame, summary: CellSummary, solution: LeastSquares
+    used: DataFrame, summary: CellSummary, solution: LeastSquares
 ) -> tuple[np.ndarray, int]:
     """Covariance clustered by `_cluster`, unscaled, and the clusters (Liang and Zeger 1986)."""
-    cells = CellEvaluator(summary)
+    cells = summary.evaluator()
     width, basis = cells.width, cells.basis @ solution.whitener
     scores = (
-        cells.evaluate(cells.locate(sample), {"_fit": solution.coef})
+        cells.evaluate(cells.locate(used), {"_fit": solution.coef})
         .groupBy("_cluster", "_cell")
         .agg(*cells.vector_sums("(_y - _fit)"))
     )
     if len(basis) == 1:
-        products = [f"sum(_vector{i} * _vector{j}) AS _matrix{i}_{j}" for i, j in index_pairs(width)]
+        products = [
+            f"sum(_vector{i} * _vector{j}) AS _matrix{i}_{j}" for i, j in index_pairs(width)
+        ]
         sums = scores.selectExpr("count(1) AS _clusters", *products).toArrow()
         return combine_cells(basis, matrices(sums, "_matrix", width)), sums["_clusters"][0].as_py()
 
@@ -75,7 +77,8 @@ def _from_cell_moments(summary: CellSummary, solution: LeastSquares, power: int)
     rows = summary.design.basis(summary.codes)[:, 0] @ solution.whitener
     leverage = (rows * rows).sum(axis=1)
     moments = summary.moments
-    squares = moments.scatter[:, 0, 0] + moments.n * (moments.mean[:, 0] - rows @ solution.rotated) ** 2
+    misfit = moments.mean[:, 0] - rows @ solution.rotated
+    squares = moments.scatter[:, 0, 0] + moments.n * misfit**2
     informative = leverage < _FULL_LEVERAGE
     weights = squares[informative] / (1 - leverage[informative]) ** power
     return rows[informative].T @ (weights[:, None] * rows[informative])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelens.functions.numeric import constant
@@ -16,6 +16,7 @@ from farelens.inference.glm import GlmFit
 from farelens.inference.linear import LinearFit
 from farelens.inference.rowwise import CellEvaluator
 from farelens.inference.summary import CellSummary
+from farelens.inference.within import WithinFit
 from farelens.names import quote_all
 from farelens.operators.missing import drop_missing
 
@@ -44,35 +45,52 @@ def predict(fit: LinearFit, df: DataFrame, confidence: float = CONFIDENCE) -> Da
     variance = F.expr("if(_breach <= 1, _variance, NULL)" if has_errors else "double(NULL)")
     mean_se, obs_se = F.sqrt(variance), F.sqrt(variance + constant(fit.residual_variance))
     reach = constant(critical_value(confidence, fit.coefficients.degrees))
-    return scored.select(
-        *quote_all(df.columns),
-        F.col("_status").alias("status"),
-        mean.alias("mean"),
-        mean_se.alias("mean_se"),
-        (mean - reach * mean_se).alias("mean_ci_lower"),
-        (mean + reach * mean_se).alias("mean_ci_upper"),
-        (mean - reach * obs_se).alias("obs_ci_lower"),
-        (mean + reach * obs_se).alias("obs_ci_upper"),
-    )
+    predictions = {
+        "status": F.col("_status"),
+        "mean": mean,
+        "mean_se": mean_se,
+        "mean_ci_lower": mean - reach * mean_se,
+        "mean_ci_upper": mean + reach * mean_se,
+        "obs_ci_lower": mean - reach * obs_se,
+        "obs_ci_upper": mean + reach * obs_se,
+    }
+    return _extended(df, scored, predictions)
 
 
 def predict_glm(fit: GlmFit, df: DataFrame) -> DataFrame:
     """Add to every row a `status` and the predicted `mean`, a probability for a 0/1 outcome."""
-    return _score(fit.summary, df, fit.coefficients.values).select(
-        *quote_all(df.columns), F.col("_status").alias("status"), fit.family.mean("_eta").alias("mean")
-    )
+    scored = _score(fit.summary, df, fit.coefficients.values)
+    return _extended(df, scored, {"status": F.col("_status"), "mean": fit.family.mean("_eta")})
 
 
 def residuals(fit: LinearFit, df: DataFrame) -> DataFrame:
     """The rows that are complete for the model, with their `fitted` value and `residual`."""
-    model = fit.model
-    rows = drop_missing(model.encode(df), [*model.factor_columns, *model.variable_columns, "_y"])
-    cells = CellEvaluator(fit.summary, fit.summary.design.grid())
-    return cells.evaluate(cells.locate(rows), {"_fit": fit.solution.coef}).selectExpr(
-        *quote_all(df.columns), "_fit AS fitted", "_y - _fit AS residual"
+    rows = drop_missing(fit.model.encode(df), fit.model.input_columns)
+    cells = fit.summary.evaluator(for_new_rows=True)
+    scored = cells.evaluate(cells.locate(rows), {"_fit": fit.solution.coef})
+    return _extended(df, scored, {"fitted": F.col("_fit"), "residual": F.expr("_y - _fit")})
+
+
+def unit_effects(fit: WithinFit, df: DataFrame) -> DataFrame:
+    """The effects that `fit_within` absorbed from `df`: each unit with its `n` rows and `effect`.
+
+    An effect is the unit's own intercept, so it is its outcome at the factors' baselines.
+    """
+    design = fit.design
+    cells = CellEvaluator(design, design.grid(), centre=np.zeros(len(design.model.variables)))
+    located = cells.locate(design.model.complete_rows(df, _unit=fit.unit))
+    scored = cells.evaluate(located, {"_fit": fit.classical.values})
+    return scored.groupBy(F.col("_unit").alias(fit.unit)).agg(
+        F.count("*").alias("n"), F.expr("avg(_y - _fit) AS effect")
     )
 
 
+def _extended(df: DataFrame, scored: DataFrame, added: Mapping[str, Column]) -> DataFrame:
+    """The columns of `df` and the `added` ones, without the working columns of `scored`."""
+    kept = quote_all(name for name in df.columns if name not in added)
+    return scored.select(*kept, *(column.alias(name) for name, column in added.items()))
+
+
 def _score(
     summary: CellSummary,
     df: DataFrame,
@@ -81,7 +99,7 @@ def _score(
 ) -> DataFrame:
     """Add `_status`, the linear predictor `_eta`, and the `squared` forms."""
     model = summary.design.model
-    cells = CellEvaluator(summary, summary.design.grid())
+    cells = summary.evaluator(for_new_rows=True)
     inputs = [*model.factor_columns, *model.variable_columns]
     incomplete = F.expr(" OR ".join(["false", *(f"{column} IS NULL" for column in inputs)]))
     encoded = model.encode(df, with_outcome=False).withColumn("_incomplete", incomplete)

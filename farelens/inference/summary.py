@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from farelens.inference.algebra import LeastSquares, gram_root, least_squares, with_outcome
 from farelens.inference.design import MAX_CELLS, Design, TooManyLevels
 from farelens.inference.moments import Moments, group_moments
+from farelens.inference.rowwise import CellEvaluator
 from farelens.inference.terms import Model
 
 
@@ -39,15 +40,10 @@ class CellSummary:
         first = self.moments.mean[0]
         return first + self.moments.n @ (self.moments.mean - first) / self.n
 
-    @property
-    def centre(self) -> np.ndarray:
-        """The point that later passes measure the variables from."""
-        return self.means[:-1]
-
-    @cached_property
-    def cells(self) -> np.ndarray:
-        """The codes of the cells that occur, each once."""
-        return np.unique(self.codes, axis=0)
+    def evaluator(self, for_new_rows: bool = False) -> CellEvaluator:
+        """An evaluator for the cells that occur, or for every combination of known levels."""
+        codes = self.design.grid() if for_new_rows else np.unique(self.codes, axis=0)
+        return CellEvaluator(self.design, codes, centre=self.means[:-1])
 
     def rows_at(self, factor: str, level: Any) -> int:
         """The number of complete rows at one level of a factor."""
@@ -83,8 +79,7 @@ def cell_moments(df: DataFrame, models: Sequence[Model]) -> DataFrame:
     for index, model in enumerate(models):
         prefix = f"_m{index}"
         df = model.encode(df, prefix=prefix)
-        inputs = [*model.factor_columns, *model.variable_columns, "_y"]
-        complete = " AND ".join(f"{prefix}{column} IS NOT NULL" for column in inputs)
+        complete = " AND ".join(f"{prefix}{column} IS NOT NULL" for column in model.input_columns)
         keys[f"{prefix}_complete"] = complete
         keys |= {prefix + f: f"if({complete}, {prefix}{f}, NULL)" for f in model.factor_columns}
     values, _ = _shared_values(models)

@@ -86,6 +86,11 @@ class Model:
         """What `encode` calls the variables; it calls the outcome `_y`."""
         return [f"_x{index}" for index in range(len(self.variables))]
 
+    @property
+    def input_columns(self) -> list[str]:
+        """All that `encode` adds. A row is complete if none of them is null."""
+        return [*self.factor_columns, *self.variable_columns, "_y"]
+
     def encode(self, df: DataFrame, *, with_outcome: bool = True, prefix: str = "") -> DataFrame:
         """Add the model's inputs under uniform names, with null for anything not finite."""
         inputs = df.withColumns(dict(self.computed)) if self.computed else df
@@ -101,11 +106,10 @@ class Model:
         inputs = inputs.withColumns({column: F.expr(sql) for column, sql in encoded.items()})
         return nan_to_null(inputs, [prefix + column for column in self.factor_columns])
 
-    def sample(self, df: DataFrame, **keys: str) -> DataFrame:
+    def complete_rows(self, df: DataFrame, **keys: str) -> DataFrame:
         """The encoded inputs of the complete rows, and the given key columns under new names."""
-        inputs = [*self.factor_columns, *self.variable_columns, "_y"]
         renamed = [f"{quote(name)} AS {alias}" for alias, name in keys.items()]
-        return drop_missing(self.encode(df).selectExpr(*renamed, *inputs))
+        return drop_missing(self.encode(df).selectExpr(*renamed, *self.input_columns))
 
 
 def numeric_part(product: tuple[str | Factor, ...]) -> tuple[str, ...]:

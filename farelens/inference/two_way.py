@@ -58,8 +58,8 @@ def fit_two_way(
     if model.factors:
         raise ValueError("fit_two_way takes numeric terms only; use fit_within for small factors")
     values = [*model.variable_columns, "_y"]
-    sample = model.sample(df, _unit=unit, _period=period)
-    net = absorb_two_way(sample, ["_unit", "_period"], values, tolerance, max_steps)
+    used = model.complete_rows(df, _unit=unit, _period=period)
+    net = absorb_two_way(used, ["_unit", "_period"], values, tolerance, max_steps)
     products = {f"_product{i}_{j}": f"_net{i} * _net{j}" for i, j in index_pairs(len(values))}
     units = measure(net.rows.groupBy("_unit").agg(*sums(products))).table
 

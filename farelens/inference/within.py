@@ -14,13 +14,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from farelens.inference.algebra import gram_root, least_squares, with_outcome
 from farelens.inference.coefficients import Coefficients, cluster_scale, quotient
 from farelens.inference.design import INTERCEPT, Design
 from farelens.inference.group_products import expand, sum_group_products
-from farelens.inference.moments import group_moments, index_pairs, matrices, vectors
+from farelens.inference.moments import group_moments, matrices, sums, vectors
 from farelens.inference.rowwise import combine_cells
 from farelens.inference.summary import collect_cells
 from farelens.inference.terms import Model
@@ -35,15 +34,20 @@ class WithinFit:
         classical: The coefficients with classical errors.
         clustered: The same coefficients with errors clustered by unit.
         rank: The rank of the whole design, unit effects included.
-        n_levels: The number of levels of each factor among the rows used.
     """
 
+    design: Design
+    unit: str
     classical: Coefficients
     clustered: Coefficients
     n: int
     n_units: int
     rank: int
-    n_levels: dict[str, int]
+
+    @property
+    def n_levels(self) -> dict[str, int]:
+        """The number of levels of each factor among the rows used."""
+        return dict(zip(self.design.model.factors, map(len, self.design.levels)))
 
     @property
     def dropped(self) -> list[str]:
@@ -55,13 +59,14 @@ def fit_within(df: DataFrame, model: Model, unit: str) -> WithinFit:
     """Fit the model plus one effect per value of `unit`. Units with a single row stay in."""
     model = replace(model, intercept=True)
     values = [*model.variable_columns, "_y"]
-    sample = model.sample(df, _unit=unit)
-    entries = group_moments(sample, ["_unit", *model.factor_columns], values).repartition("_unit")
+    used = model.complete_rows(df, _unit=unit)
+    entries = group_moments(used, ["_unit", *model.factor_columns], values).repartition("_unit")
     with cached(entries):
-        return _fit(entries, model, len(values))
+        return _fit(entries, model, unit)
 
 
-def _fit(entries: DataFrame, model: Model, width: int) -> WithinFit:
+def _fit(entries: DataFrame, model: Model, unit: str) -> WithinFit:
+    width = len(model.variables) + 1
     cells = _pool_units(entries, model, width)
     design = Design(model, cells)
     basis = with_outcome(design.basis(design.codes(cells)))
@@ -102,16 +107,14 @@ def _fit(entries: DataFrame, model: Model, width: int) -> WithinFit:
     )
     classical_covariance = quotient(solution.ssr, n - rank) * whitener @ whitener.T
     classical = replace(clustered, covariance=classical_covariance, degrees=n - rank)
-    n_levels = dict(zip(model.factors, map(len, design.levels)))
-    return WithinFit(classical, clustered, n, n_units, rank, n_levels)
+    return WithinFit(design, unit, classical, clustered, n, n_units, rank)
 
 
 def _pool_units(entries: DataFrame, model: Model, width: int) -> pa.Table:
     """Per cell: its rows, the scatter inside its entries, and each value's plain sum of squares."""
-    sums = ["sum(_n) AS _n"]
-    sums += [f"sum(_scatter{i}_{j}) AS _scatter{i}_{j}" for i, j in index_pairs(width)]
-    sums += [f"sum(_scatter{i}_{i} + _n * _mean{i} * _mean{i}) AS _squares{i}" for i in range(width)]
-    pooled = entries.groupBy(model.factor_columns).agg(*map(F.expr, sums)).where("_n > 0")
+    terms = {name: name for name in entries.columns if name.startswith(("_n", "_scatter"))}
+    terms |= {f"_squares{i}": f"_scatter{i}_{i} + _n * _mean{i} * _mean{i}" for i in range(width)}
+    pooled = entries.groupBy(model.factor_columns).agg(*sums(terms)).where("_n > 0")
     return collect_cells(pooled, model.factors)
 
 

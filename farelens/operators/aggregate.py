@@ -81,9 +81,6 @@ def attach_group_stats(df: DataFrame, by: Names, /, **aggregates: Aggregate) ->
     The groups are summarised first and joined back. A window would send each group to one task.
     """
     keys = as_list(by)
-    if not keys:
-        with_stats = attach_group_stats(df.withColumn("_table", F.lit(0)), "_table", **aggregates)
-        return with_stats.drop("_table")
     stats = measure(summarise(df, keys, **aggregates))
     return join_on_keys(nan_to_null(df), stats.for_join(), keys, "left")
 

@@ -192,8 +192,10 @@ def _lay_on_grid(
     side: DataFrame, grids: DataFrame, keys: Sequence[str], own: str, other: str
 ) -> DataFrame:
     """Give each row its own part, and one copy for each part of the other side that it meets."""
-    # The part comes from the row's content, so a retried task sends it to the same place.
-    content = F.xxhash64(*quote_all(name for name, kind in side.dtypes if "map<" not in kind))
+    # Content and input partition decide the part: identical rows are spread out too, and unlike
+    # with a random salt, a retried task sends each row to the same place.
+    hashable = quote_all(name for name, kind in side.dtypes if "map<" not in kind)
+    content = F.xxhash64(*hashable, F.spark_partition_id())
     return join_on_keys(side, grids, keys, "left").select(
         *quote_all(side.columns),
         F.pmod(content, F.expr(f"coalesce({own}_parts, 1)")).alias(f"{own}_part"),

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelens.names import quote
+from farelens.names import quote, quote_all
 from farelens.operators.columns import rename_columns
 from farelens.operators.missing import drop_missing, nan_to_null
 
@@ -20,7 +20,13 @@ def grouped_rows(df: DataFrame, keys: Sequence[str], keep_missing_keys: bool) ->
 def join_on_keys(
     df: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Add the other table's columns by equal keys, null matching null, keeping `df`'s keys."""
+    """Add the other table's columns by equal keys, null matching null, keeping `df`'s keys.
+
+    Without keys, `other` is a whole-table summary of one row, and enters as a constant.
+    """
+    if not keys:
+        constants = other.select(F.struct("*")).scalar()
+        return df.withColumn("_other", constants).select(*quote_all(df.columns), "_other.*")
     aliases = {key: f"_key{index}" for index, key in enumerate(keys)}
     same = " AND ".join(f"{quote(key)} <=> {alias}" for key, alias in aliases.items())
     return df.join(rename_columns(other, aliases), F.expr(same), how).drop(*aliases.values())

@@ -115,7 +115,8 @@ def _with_positions(ranges: DataFrame) -> tuple[DataFrame, int]:
     for number, first_sequence, rows in counts:
         shifts[number] = n_rows - first_sequence
         n_rows += rows
-    by_range = constant_list((shifts.get(n, 0) for n in range(max(shifts, default=0) + 1)), "BIGINT")
+    numbers = range(max(shifts, default=0) + 1)
+    by_range = constant_list((shifts.get(number, 0) for number in numbers), "BIGINT")
     return marked.withColumn("_position", F.expr(f"_sequence + get({by_range}, _range)")), n_rows
 
 

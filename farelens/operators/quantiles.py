@@ -14,10 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelens.names import Names, as_column, as_list, quote, quote_all
+from farelens.names import Names, as_column, as_list, quote_all
 from farelens.operators.keys import join_on_keys
 from farelens.operators.missing import drop_missing
-from farelens.workspace import broadcast_if_small, measure
+from farelens.workspace import measure
 
 # Bins per factor of e in the first histogram, and per span in each later one.
 BINS = 4096
@@ -110,7 +110,7 @@ def _select(
         known = measure(spans, fullest=F.expr("max(if(_low < _high, _rows, 0))"))
         if not known.metrics["fullest"]:
             return known.table
-        open_spans = broadcast_if_small(known.table.where("_low < _high"), known.size_bytes)
+        open_spans = known.for_join(where="_low < _high")
         narrowed = _holding_rank(_split_spans(values, keys, open_spans), keys, slack)
         spans = known.table.where("_low = _high").unionByName(narrowed)
         if known.metrics["fullest"] <= BINS:

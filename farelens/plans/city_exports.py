@@ -25,7 +25,9 @@ def count_rides_per_day(exports: CsvFolder) -> DataFrame:
     return summarise(pickups, ["city", "date"], n_rides=F.count("*"))
 
 
-def export_daily_counts(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+def export_daily_counts(
+    spark: SparkSession, folder: str, output_dir: str | None = None
+) -> DataFrame:
     """Store and return `daily_counts`: the rides per city and date over all exports in `folder`."""
     counts = count_rides_per_day(CsvFolder.open(spark, folder, PICKUP_SCHEMA))
     return write_tables(spark, output_dir, {"daily_counts": counts})["daily_counts"]
@@ -49,9 +51,10 @@ def load_exports(spark: SparkSession, folder: str, output_dir: str | None = None
 def list_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """An inventory of every file in the folder: its size, its first line and its SHA-256 digest."""
     without_breaks = F.replace("content", F.lit("\n"), F.lit(""))
+    line_feeds = F.octet_length("content") - F.octet_length(without_breaks)
     return read_whole_files(spark, folder).select(
         "file_path",
-        (F.octet_length("content") - F.octet_length(without_breaks)).cast("bigint").alias("n_lines"),
+        line_feeds.cast("bigint").alias("n_lines"),
         F.length("content").cast("bigint").alias("n_chars"),
         F.substring_index("content", "\n", 1).alias("first_line"),
         F.sha2("content", 256).alias("sha256"),

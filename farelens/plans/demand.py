@@ -15,9 +15,9 @@ from farelens.operators.quantiles import approximate_percentiles, quantile
 from farelens.operators.reshape import crosstab, pivot_longer, pivot_wider
 from farelens.sources.tables import read_table
 
-# Pickup hours of the two rushes: 07:00 to 09:00 and 17:00 to 19:00.
-MORNING_PEAK = [7, 8]
-EVENING_PEAK = [17, 18]
+# First and last pickup hour of the two rushes: 07:00 to 09:00 and 17:00 to 19:00.
+MORNING_PEAK = (7, 8)
+EVENING_PEAK = (17, 18)
 # The start of the last 30 days of 2025.
 RECENT_FROM = "2025-12-02"
 
@@ -29,13 +29,14 @@ STARS = range(1, 6)
 def weekday_morning_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean fare per city, to the cent, in the morning rush from Monday to Friday."""
     rides = read_table(spark, data_dir, "rides")
-    rush = rides.where((F.weekday("pickup_at") < 5) & F.hour("pickup_at").isin(MORNING_PEAK))
+    rush = rides.where((F.weekday("pickup_at") < 5) & F.hour("pickup_at").between(*MORNING_PEAK))
     return round_columns(summarise(rush, "city", mean_fare=F.avg("fare_usd")), 2)
 
 
 def peak_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each city's rides that start in a rush; a ride without a time is off-peak."""
-    in_peak = F.hour("pickup_at").isin(MORNING_PEAK + EVENING_PEAK)
+    hour = F.hour("pickup_at")
+    in_peak = hour.between(*MORNING_PEAK) | hour.between(*EVENING_PEAK)
     return summarise(
         read_table(spark, data_dir, "rides"),
         "city",

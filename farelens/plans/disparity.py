@@ -21,7 +21,7 @@ from farelens.operators.columns import derive
 from farelens.operators.joins import merge
 from farelens.plans.reporting import term_table
 from farelens.sources.results import inline_table, write_tables
-from farelens.sources.tables import read_table
+from farelens.sources.tables import columnar_tables, read_table
 from farelens.workspace import run_together
 
 # A neighborhood is high-minority from this share on.
@@ -29,6 +29,10 @@ HIGH_MINORITY_SHARE = 0.5
 # Effects are reported per ten percentage points of minority share.
 TEN_POINTS = 0.1
 
+AUDIT_MODEL = Model(
+    "fare_per_mile", ["pct_minority", "distance_mi", "duration_min", Factor("hour")]
+)
+
 
 def disparity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fare per mile in high-minority neighborhoods and in all others, before any controls."""
@@ -66,13 +70,9 @@ def disparity_audit(spark: SparkSession, data_dir: str, output_dir: str | None =
     Returns the stored `coefficients`. Stored beside them are `rate_summary`, the comparison
     without controls, and `finding`, the result in words.
     """
-    model = Model(
-        "fare_per_mile",
-        ["pct_minority", "distance_mi", "duration_min", Factor("hour")],
-        computed={"hour": F.hour("pickup_at")},
-    )
+    data_dir = columnar_tables(spark, data_dir, "rides", "neighborhoods")
     steps = {
-        "fit": partial(fit_ols, _rides_with_exposure(spark, data_dir), model, robust="HC3"),
+        "fit": partial(fit_ols, _rides_with_exposure(spark, data_dir), AUDIT_MODEL, robust="HC3"),
         "summary": partial(disparity_summary, spark, data_dir),
     }
     fit, summary = run_together(spark, steps).values()
@@ -88,12 +88,25 @@ def disparity_audit(spark: SparkSession, data_dir: str, output_dir: str | None =
     return write_tables(spark, output_dir, tables)["coefficients"]
 
 
+def disparity_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit's slope on minority share, with its error clustered by neighborhood.
+
+    The share varies only between neighborhoods, so rides from one are not independent evidence
+    about it. This error allows for that, and is usually the larger and safer one.
+    """
+    fit = fit_ols(_rides_with_exposure(spark, data_dir), AUDIT_MODEL, cluster="neighborhood_id")
+    slope = fit.coefficients.estimate("pct_minority")
+    columns = ["coef", "se", "p", "ci_low", "ci_high"]
+    return term_table(spark, [slope], columns, n=fit.n, n_clusters=fit.n_clusters)
+
+
 def _rides_with_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rides from listed neighborhoods, with `fare_per_mile` and the neighborhood's share."""
     areas = read_table(spark, data_dir, "neighborhoods").select("neighborhood_id", "pct_minority")
     return derive(
         merge(read_table(spark, data_dir, "rides"), areas, "neighborhood_id", match_nulls=False),
         fare_per_mile=ratio(finite("fare_usd"), finite("distance_mi")),
+        hour=F.hour("pickup_at"),
         high_minority=indicator(F.col("pct_minority") >= HIGH_MINORITY_SHARE),
     )
 

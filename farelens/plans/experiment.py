@@ -11,22 +11,27 @@ from pyspark.sql import functions as F
 from farelens.functions.numeric import constant
 from farelens.inference.coefficients import Estimate, quotient
 from farelens.inference.experiments import (
+    ARMS,
     POLICY_EFFECT,
     compare_arms,
     difference_in_differences,
+    event_study,
     in_an_arm,
     regression_effect,
     welch_test,
 )
+from farelens.inference.within import WithinFit
 from farelens.operators.aggregate import box_stats, summarise
+from farelens.operators.filters import filter_rows
 from farelens.operators.joins import merge
-from farelens.operators.missing import nan_to_null, non_finite_to_null
+from farelens.operators.missing import non_finite_to_null
 from farelens.operators.profile import column_profile, describe
 from farelens.operators.reshape import pivot_longer
 from farelens.operators.stacking import side_by_side
 from farelens.plans.fare_models import CITY
+from farelens.plans.reporting import term_table
 from farelens.sources.results import inline_table, write_tables
-from farelens.sources.tables import read_table
+from farelens.sources.tables import columnar_tables, read_table
 
 FIRST_POLICY_MONTH = 7
 
@@ -79,13 +84,13 @@ def ab_spend_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arms_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two arms next to each other row by row, each in order of user id."""
-    users = nan_to_null(read_table(spark, data_dir, "ab_test"))
+    users = read_table(spark, data_dir, "ab_test")
 
     def arm(name: str, code: int) -> tuple[DataFrame, str]:
-        members = users.where(F.col("treatment") == code).select("user_id", "spend_usd")
+        members = filter_rows(users, F.col("treatment") == code, ["user_id", "spend_usd"])
         return members.toDF(f"{name}_user_id", f"{name}_spend"), f"{name}_user_id"
 
-    return side_by_side([arm("control", 0), arm("treated", 1)])
+    return side_by_side([arm(name, code) for name, code in ARMS.items()])
 
 
 def ab_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -94,6 +99,7 @@ def ab_report(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     It gives both arms, the effect with and without city effects, and a sentence. Stored beside it
     are `input_profile`, `input_summary` and `spend_box_stats`.
     """
+    data_dir = columnar_tables(spark, data_dir, "ab_test")
     users = read_table(spark, data_dir, "ab_test")
     tables = {
         "input_profile": partial(column_profile, users),
@@ -109,10 +115,31 @@ def diff_in_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Redundant terms are logged, and a `FewClustersWarning` says if there are too few cities.
     """
+    fit = fit_policy(read_table(spark, data_dir, "city_panel"))
+    return inline_table(spark, [policy_effect(fit)])
+
+
+def policy_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gap between treated and other cities by month, relative to just before the policy.
+
+    `diff_in_diff` assumes parallel trends. Gaps near 0 in the earlier months support that.
+    """
     panel = read_table(spark, data_dir, "city_panel")
-    fit = difference_in_differences(panel, "outcome", "city", "month", "treated", FIRST_POLICY_MONTH)
+    gaps = event_study(panel, "outcome", "city", "month", "treated", FIRST_POLICY_MONTH - 1)
+    return term_table(spark, gaps, ["coef", "se", "p", "ci_low", "ci_high"])
+
+
+def fit_policy(panel: DataFrame) -> WithinFit:
+    """The difference-in-differences model of the city panel."""
+    return difference_in_differences(
+        panel, "outcome", "city", "month", "treated", FIRST_POLICY_MONTH
+    )
+
+
+def policy_effect(fit: WithinFit) -> dict[str, float | int]:
+    """The figures that are reported of `fit_policy`."""
     effect = fit.clustered.estimate(POLICY_EFFECT)
-    row = {
+    return {
         "coef": effect.coef,
         "se": effect.se,
         "p": effect.p,
@@ -120,7 +147,6 @@ def diff_in_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_clusters": fit.n_units,
         "design_rank": fit.rank,
     }
-    return inline_table(spark, [row])
 
 
 def error_reduction(plain: Estimate, adjusted: Estimate) -> float:
@@ -141,7 +167,7 @@ def _report(users: DataFrame) -> DataFrame:
         "se_reduction": error_reduction(plain, adjusted),
     }
     return compare_arms(users, "spend_usd", "treatment").select(
-        *(f"{figure}_{arm}" for figure in ("n", "mean", "std") for arm in ("control", "treated")),
+        *(f"{figure}_{arm}" for figure in ("n", "mean", "std") for arm in ARMS),
         *(constant(value).alias(name) for name, value in effects.items()),
         F.lit(_in_words(plain)).alias("summary"),
     )

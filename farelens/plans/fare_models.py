@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.functions.numeric import constant
-from farelens.inference.diagnostics import durbin_watson, jarque_bera
+from farelens.inference.diagnostics import residual_diagnostics
 from farelens.inference.linear import fit_lines, fit_ols, fit_ols_models
-from farelens.inference.scoring import predict, residuals
+from farelens.inference.scoring import predict, residuals, unit_effects
 from farelens.inference.terms import Factor, Model, crossed
 from farelens.inference.two_way import fit_two_way
 from farelens.inference.within import fit_within
@@ -65,8 +65,8 @@ def fare_ols_interaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_ols_no_constant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fare on plain and computed columns with no base charge, so `r_squared` is uncentred."""
-    distance = F.col("distance_mi")
-    computed = {"distance_sq": distance * distance, "distance_surge": distance * F.col("surge_mult")}
+    distance, surge = F.col("distance_mi"), F.col("surge_mult")
+    computed = {"distance_sq": distance * distance, "distance_surge": distance * surge}
     terms = ["distance_mi", "duration_min", *computed]
     model = Model("fare_usd", terms, intercept=False, computed=computed)
     fit = fit_ols(read_table(spark, data_dir, "rides"), model)
@@ -97,6 +97,12 @@ def fare_fixed_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return inline_table(spark, [row])
 
 
+def driver_fare_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each driver's effect in `fare_fixed_effects`: their base fare net of distance and city."""
+    rides = read_table(spark, data_dir, "rides")
+    return unit_effects(fit_within(rides, CITY_MODEL, "driver_id"), rides)
+
+
 def fare_panel_two_way(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price per mile net of one effect per driver and one per distinct pickup time.
 
@@ -158,9 +164,7 @@ def fare_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 def fare_residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether fare residuals are correlated in order of arrival, and whether they look normal."""
     rides = read_table(spark, data_dir, "rides")
-    errors = residuals(fit_ols(rides, TRIP_MODEL), rides).select("ride_id", "residual")
-    serial = durbin_watson(errors, "ride_id").scalar().alias("durbin_watson")
-    return jarque_bera(errors).select("n", serial, "skew", "kurtosis", "jarque_bera", "jb_p")
+    return residual_diagnostics(fit_ols(rides, TRIP_MODEL), rides, order_by="ride_id")
 
 
 def fare_predict_intervals(

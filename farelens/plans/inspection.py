@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.filesystem import join_path
-from farelens.operators.aggregate import value_counts
+from farelens.operators.aggregate import summarise, value_counts
 from farelens.operators.ordering import head
 from farelens.operators.profile import column_profile, describe
 from farelens.operators.stacking import stack_labelled
 from farelens.sources.csv_files import read_csv, write_csv
+from farelens.sources.results import inline_table, write_tables
 from farelens.sources.tables import SCHEMAS, read_stored_table, read_table
 from farelens.workspace import scratch_folder
 
@@ -24,7 +25,9 @@ RIDE_MEASURES = ["distance_mi", "surge_mult", "rider_rating", "duration_min", "f
 
 def table_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored column of the main tables, with its kind and its number of missing values."""
-    profiles = {name: column_profile(read_stored_table(spark, data_dir, name)) for name in MAIN_TABLES}
+    profiles = {
+        name: column_profile(read_stored_table(spark, data_dir, name)) for name in MAIN_TABLES
+    }
     return stack_labelled(profiles, "table_name")
 
 
@@ -47,10 +50,24 @@ def rides_csv_round_trip(
     return read_csv(spark, folder, schema=SCHEMAS["rides"])
 
 
-def first_look(spark: SparkSession, folder: str) -> DataFrame:
-    """Open a ride CSV without a schema: log the inferred types, and give its shape and first rows."""
+def csv_city_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean rating per city straight from a ride CSV, converting only those two columns."""
+    types = {"city": "string", "rider_rating": "double"}
+    ratings = read_csv(spark, folder, types=types, columns=list(types))
+    return summarise(
+        ratings, "city", n_ratings=F.count("rider_rating"), mean_rating=F.avg("rider_rating")
+    )
+
+
+def first_look(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Open a ride CSV without a schema, and give its first five rows with its shape.
+
+    Each column's inferred type is logged, and stored as `column_types`.
+    """
     rides = read_csv(spark, folder)
     logger.info("inferred types: %s", ", ".join(f"{name} {kind}" for name, kind in rides.dtypes))
+    types = [{"column_name": name, "inferred_type": kind} for name, kind in rides.dtypes]
+    write_tables(spark, output_dir, {"column_types": inline_table(spark, types)})
     return head(rides, "ride_id", place="place").select(
         (F.col("place") - 1).alias("row_index"),
         F.col("ride_id").cast("bigint"),

@@ -85,7 +85,9 @@ def acceptance_scores(
     fit = fit_glm(_decided_requests(spark, data_dir), ACCEPTANCE_MODEL.adding(CITY))
     write_tables(spark, output_dir, {"acceptance_coefficients": odds_table(spark, fit)})
     scored = predict_glm(fit, read_table(spark, data_dir, "ride_requests"))
-    return scored.select("request_id", "accepted", city_status(), F.col("mean").alias("probability"))
+    return scored.select(
+        "request_id", "accepted", city_status(), F.col("mean").alias("probability")
+    )
 
 
 def rider_minority_logit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,4 +127,6 @@ def _decided_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _signup_model(outcome: str) -> Model:
     years = f"years_since_{FIRST_SIGNUP_YEAR}"
-    return Model(outcome, [years, CITY], computed={years: F.year("signup_date") - FIRST_SIGNUP_YEAR})
+    return Model(
+        outcome, [years, CITY], computed={years: F.year("signup_date") - FIRST_SIGNUP_YEAR}
+    )

@@ -82,4 +82,5 @@ def saved_place_invert(spark: SparkSession, data_dir: str) -> DataFrame:
 def _saved_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rider's places as the map `zone_of`, where saving a label again replaces its zone."""
     zone_of = mappings.build_map(F.col("places.label"), F.col("places.zone"))
-    return read_table(spark, data_dir, "rider_profiles").select("rider_id", zone_of.alias("zone_of"))
+    profiles = read_table(spark, data_dir, "rider_profiles")
+    return profiles.select("rider_id", zone_of.alias("zone_of"))

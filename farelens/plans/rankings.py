@@ -63,7 +63,7 @@ def first_ride_per_driver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def driver_city_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each driver's percentile by mean fare among all who worked in the city of their first ride."""
+    """Each driver's percentile by mean fare among all who worked in their first ride's city."""
     rides = read_table(spark, data_dir, "rides")
     placed = entity_percentile(rides, "driver_id", "city", "fare_usd", arrival="ride_id")
     return placed.withColumnRenamed("mean", "avg_fare")

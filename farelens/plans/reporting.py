@@ -24,7 +24,8 @@ def term_table(
     The test statistic may be asked for as `t` or as `z`.
     """
     rows = [asdict(e) | {"t": e.statistic, "z": e.statistic} | figures for e in estimates]
-    return inline_table(spark, rows, schema_of({"term": ""} | dict.fromkeys(columns, 0.0) | figures))
+    specimen = {"term": ""} | dict.fromkeys(columns, 0.0) | figures
+    return inline_table(spark, rows, schema_of(specimen))
 
 
 def city_status() -> Column:

@@ -18,17 +18,19 @@ from farelens.inference.linear import fit_ols
 from farelens.operators.profile import row_counts
 from farelens.operators.stacking import stack_labelled
 from farelens.plans import demand, enrichment, rankings
-from farelens.plans.experiment import diff_in_diff, error_reduction
+from farelens.plans.experiment import error_reduction, fit_policy, policy_effect
 from farelens.plans.fare_models import CITY, FARE_MODEL, ROBUST_COLUMNS
 from farelens.plans.outcome_models import fit_long_trips, odds_table
 from farelens.plans.reporting import term_table
 from farelens.sources.results import inline_table, write_tables
-from farelens.sources.tables import read_table
+from farelens.sources.tables import columnar_tables, read_table
 from farelens.workspace import run_together
 
+RIDE_TABLES = ("rides", "drivers", "riders")
+
 Query = Callable[[SparkSession, str], DataFrame]
 # An analysis gives its full table, and by name each headline estimate with the rows it used.
-Analysis = tuple[DataFrame, dict[str, tuple[float | None, int]]]
+Analysis = tuple[DataFrame, dict[str, tuple[float, int]]]
 
 
 def ride_report_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -41,7 +43,8 @@ def ride_report_run(spark: SparkSession, data_dir: str, output_dir: str | None =
         demand.hourly_matrix,
         demand.weekday_summary,
     ]
-    inputs = {name: read_table(spark, data_dir, name) for name in ("rides", "drivers", "riders")}
+    data_dir = columnar_tables(spark, data_dir, *RIDE_TABLES)
+    inputs = {name: read_table(spark, data_dir, name) for name in RIDE_TABLES}
     outputs = _store_queries(spark, data_dir, output_dir, answers)
     counts = stack_labelled({"input": row_counts(inputs), "output": row_counts(outputs)}, "role")
     return counts.select("name", "role", "n_rows")
@@ -60,6 +63,7 @@ def ride_join_run(spark: SparkSession, data_dir: str, output_dir: str | None = N
         rankings.top_fares_per_driver,
         enrichment.rides_star_join,
     ]
+    data_dir = columnar_tables(spark, data_dir, *RIDE_TABLES)
     return row_counts(_store_queries(spark, data_dir, output_dir, results))
 
 
@@ -74,6 +78,7 @@ def inference_run(spark: SparkSession, data_dir: str, output_dir: str | None = N
         "long_trip_logit": _long_trip_analysis,
         "policy_effect": _policy_analysis,
     }
+    data_dir = columnar_tables(spark, data_dir, "rides", "ab_test", "city_panel")
     done = run_together(spark, {n: partial(run, spark, data_dir) for n, run in analyses.items()})
     write_tables(spark, output_dir, {name: table for name, (table, _) in done.items()})
     rows = [
@@ -121,6 +126,7 @@ def _long_trip_analysis(spark: SparkSession, data_dir: str) -> Analysis:
 
 
 def _policy_analysis(spark: SparkSession, data_dir: str) -> Analysis:
-    table = diff_in_diff(spark, data_dir)
-    effect = table.first()
-    return table, {"diff_in_diff": (effect.coef, effect.n)}
+    fit = fit_policy(read_table(spark, data_dir, "city_panel"))
+    effect = policy_effect(fit)
+    table = inline_table(spark, [effect | {"dropped_terms": ", ".join(fit.dropped)}])
+    return table, {"diff_in_diff": (effect["coef"], fit.n)}

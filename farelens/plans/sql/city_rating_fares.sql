@@ -1,3 +1,7 @@
-SELECT city, rider_rating, count(*) AS n_rides, avg(if(isnan(fare_usd), NULL, fare_usd)) AS mean_fare
+SELECT
+    city,
+    rider_rating,
+    count(*) AS n_rides,
+    avg(if(isnan(fare_usd), NULL, fare_usd)) AS mean_fare
 FROM rides
 GROUP BY ALL

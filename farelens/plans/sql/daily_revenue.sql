@@ -1,5 +1,8 @@
 WITH days AS (
-    SELECT pickup_at::DATE AS date, sum(if(isnan(fare_usd), NULL, fare_usd)) AS revenue, count(*) AS n_rides
+    SELECT
+        pickup_at::DATE AS date,
+        sum(if(isnan(fare_usd), NULL, fare_usd)) AS revenue,
+        count(*) AS n_rides
     FROM rides
     WHERE pickup_at IS NOT NULL
     GROUP BY ALL

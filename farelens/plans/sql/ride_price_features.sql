@@ -1,5 +1,9 @@
 WITH r AS (
-    SELECT ride_id, if(isnan(fare_usd), NULL, fare_usd) AS fare, if(isnan(distance_mi), NULL, distance_mi) AS miles FROM rides
+    SELECT
+        ride_id,
+        if(isnan(fare_usd), NULL, fare_usd) AS fare,
+        if(isnan(distance_mi), NULL, distance_mi) AS miles
+    FROM rides
 )
 SELECT
     ride_id,

@@ -1,4 +1,6 @@
-WITH fares AS (SELECT driver_id, ride_id, if(isnan(fare_usd), NULL, fare_usd) AS fare_usd FROM rides)
+WITH fares AS (
+    SELECT driver_id, ride_id, if(isnan(fare_usd), NULL, fare_usd) AS fare_usd FROM rides
+)
 SELECT driver_id, (row_number() OVER highest)::INT AS place, ride_id, fare_usd
 FROM fares
 WHERE driver_id IS NOT NULL

@@ -17,7 +17,13 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # A file whose values may hold line breaks is read by one task, so no file may grow without limit.
 ROWS_PER_FILE = 1_000_000
 
-_DIALECT = {"header": True, "escape": '"', "nullValue": MISSING_MARKER}
+_DIALECT = {
+    "header": True,
+    "nullValue": MISSING_MARKER,
+    "escape": '"',
+    # Left unset, this is the NUL character, which then vanishes from quoted text.
+    "charToEscapeQuoteEscaping": '"',
+}
 
 
 def read_csv(
@@ -36,13 +42,15 @@ def read_csv(
             does not fit is an error. Without it, types are inferred from all values in an extra
             pass, and times are taken as wall-clock times.
         types: Types that override the inferred or declared ones, by column name.
-        columns: The columns to keep; the others are not converted.
+        columns: The columns to keep; the others are not converted. If `types` covers them
+            all, nothing is inferred.
         multiline: Whether quoted values may hold line breaks. If not, files can be split
             across tasks.
     """
     reader = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False)
-    table = reader.csv(path, schema=schema, inferSchema=schema is None, mode="FAILFAST")
     overrides = dict(types or {})
+    all_typed = schema is not None or (columns is not None and set(columns) <= set(overrides))
+    table = reader.csv(path, schema=schema, inferSchema=not all_typed, mode="FAILFAST")
     require_columns(table, [*overrides, *(columns or ())])
     if schema is None:
         zoned = [name for name, kind in table.dtypes if kind == "timestamp"]

@@ -50,8 +50,8 @@ class CsvFolder:
         self._schema = T.StructType.fromDDL(schema)
         headers = measure(self._find_headers(lines, folder))
         self._headers = headers.table
-        self._lines = lines.where("line != ''").select("file_uri", F.col("line").alias("_line"))
-        self._lines = self._lines.join(headers.for_join(), "file_uri")
+        filled = lines.where("line != ''").selectExpr("file_uri", "line AS _line")
+        self._lines = filled.join(headers.for_join(), "file_uri")
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, schema: str) -> CsvFolder:
@@ -70,10 +70,10 @@ class CsvFolder:
 
     def rejected(self) -> DataFrame:
         """All other lines, with their text as `line` and a `reason`."""
-        failed = self._records().where("_reason IS NOT NULL")
+        records = self._records().selectExpr("file_path", "_line AS line", "_reason AS reason")
         # A header fails as data too. Removing it once leaves any repeat of it further down.
         headers = self._headers.select("file_path", "_header", F.lit(BAD_VALUE))
-        return failed.selectExpr("file_path", "_line AS line", "_reason AS reason").exceptAll(headers)
+        return records.where("reason IS NOT NULL").exceptAll(headers)
 
     def _find_headers(self, lines: DataFrame, folder: str) -> DataFrame:
         """Per file: its first line, that line's number of fields, and where each column stands."""

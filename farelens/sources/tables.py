@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelens.filesystem import exists, join_path
 from farelens.sources.csv_files import read_csv
+from farelens.sources.results import write_tables
+from farelens.workspace import scratch_folder
 
 SCHEMAS = {
     "rides": (
@@ -50,6 +52,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor {name}.csv")
 
 
+def columnar_tables(spark: SparkSession, data_dir: str, main: str, *others: str) -> str:
+    """A folder with these tables as Parquet, for a job that scans the `main` one many times.
+
+    That is `data_dir` itself, unless the main table is CSV, which is then parsed only once.
+    """
+    if exists(spark, join_path(data_dir, f"{main}.parquet")):
+        return data_dir
+    folder = scratch_folder(spark, "tables")
+    tables = {f"{name}.parquet": read_table(spark, data_dir, name) for name in (main, *others)}
+    write_tables(spark, folder, tables)
+    return folder
+
+
 def read_stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<name>.parquet` with the columns and types that its files record."""
     return spark.read.parquet(join_path(data_dir, f"{name}.parquet"))

@@ -14,10 +14,13 @@ from farelens.names import ColumnOrName, as_column
 
 
 def read_whole_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """One row per file under the folder: its `file_path` within it and its whole `content`."""
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True)
+    """One row per file under the folder: its `file_path` within it and its whole `content`.
+
+    The content is the file's own bytes taken as UTF-8. No extension makes it be unpacked.
+    """
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
     file_path = path_within(spark, folder, F.col("_metadata.file_path"))
-    return files.select(file_path.alias("file_path"), F.col("value").alias("content"))
+    return files.select(file_path.alias("file_path"), F.col("content").cast("string"))
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, folder: str, pattern: str) -> DataFrame:
@@ -28,7 +31,9 @@ def read_lines(reader: DataFrameReader | DataStreamReader, folder: str, pattern:
     """
     lines = reader.text(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
     return lines.selectExpr(
-        "value AS line", "_metadata.file_path AS file_uri", "_metadata.file_block_start = 0 AS opens_file"
+        "value AS line",
+        "_metadata.file_path AS file_uri",
+        "_metadata.file_block_start = 0 AS opens_file",
     )
 
 

@@ -27,6 +27,7 @@ from farelens.sources.csv_folder import CSV_PATTERN, CsvFolder
 from farelens.sources.results import inline_table
 from farelens.sources.tables import read_table
 from farelens.sources.text_files import read_lines
+from farelens.streaming.dedup import first_deliveries
 from farelens.streaming.keyed_table import KeyedTable
 from farelens.streaming.runner import (
     CATCH_UP,
@@ -60,21 +61,20 @@ def watch_daily_counts(
 def watch_hourly_revenue(
     spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = CATCH_UP
 ) -> StreamJob:
-    """Keep rides and revenue per city and hour current, counting each `ride_id` once.
-
-    A ride can be delivered again at any distance in time, so every id seen stays in the state.
-    """
+    """Keep rides and revenue per city and hour current, counting each `ride_id` once."""
     table = KeyedTable(
         join_path(output_dir, "hourly_revenue"),
         "city STRING, hour_start TIMESTAMP_NTZ, n_rides BIGINT, revenue DOUBLE",
         keys=["city", "hour_start"],
     )
-    rides = (
-        drop_missing(read_table_stream(spark, input_dir, "rides", pace), ["city", "pickup_at"])
-        .select("ride_id", "city", hour_start("pickup_at").alias("hour_start"), "fare_usd")
-        .dropDuplicates(["ride_id"])
+    rides = drop_missing(read_table_stream(spark, input_dir, "rides", pace), ["city", "pickup_at"])
+    fares = rides.select("ride_id", "city", hour_start("pickup_at").alias("hour_start"), "fare_usd")
+    hours = summarise(
+        first_deliveries(fares, "ride_id"),
+        ["city", "hour_start"],
+        n_rides=F.count("*"),
+        revenue=total("fare_usd"),
     )
-    hours = summarise(rides, ["city", "hour_start"], n_rides=F.count("*"), revenue=total("fare_usd"))
     writer = hours.writeStream.outputMode("update").foreachBatch(table.upsert)
     query = start_stream(spark, writer, output_dir, "hourly_revenue", pace, LARGE_STATE)
     return StreamJob(query, partial(table.read, spark))

@@ -18,6 +18,8 @@ LARGE_STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the stored rows would cost an extra lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 # For state of a few rows. Tasks aggregate before the shuffle, so one partition is enough.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "1"}

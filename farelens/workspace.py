@@ -17,6 +17,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 
 from farelens.filesystem import make_temporary_folder
 from farelens.names import quote
+from farelens.session import session_settings
 
 # No table is broadcast unless its measured size is at most this.
 BROADCAST_BYTES = 32 * 2**20
@@ -57,7 +58,10 @@ def stage(df: DataFrame) -> DataFrame:
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache a table for several passes. It keeps its lineage, so lost blocks are recomputed."""
-    df.persist()
+    # Without this setting a cached shuffle keeps all its partitions, however little it holds.
+    coalescing = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with _setup_lock, session_settings(df.sparkSession, coalescing):
+        df.persist()
     try:
         yield df
     finally:
@@ -73,9 +77,12 @@ class Measured:
     size_bytes: int
     metrics: Mapping[str, Any]
 
-    def for_join(self) -> DataFrame:
-        """The table as a join side: broadcast if small, else left to a shuffle join."""
-        return broadcast_if_small(self.table, self.size_bytes)
+    def for_join(self, where: str | None = None) -> DataFrame:
+        """The table or some of its rows as a join side: broadcast if small, else shuffled."""
+        if where is None:
+            return broadcast_if_small(self.table, self.size_bytes)
+        part = self.table.where(where)
+        return F.broadcast(part) if fits_broadcast(self.size_bytes) else measure(part).for_join()
 
 
 def measure(df: DataFrame, **metrics: Column) -> Measured:

@@ -202,13 +202,17 @@ class _Maker(random.Random):
 
     def profile(self, key: int) -> dict:
         def some(element) -> list | None:
-            return self.rarely([self.rarely(element(), None) for _ in range(self.randrange(9))], None)
+            return self.rarely(
+                [self.rarely(element(), None) for _ in range(self.randrange(9))], None
+            )
 
         labels = ["home", "Home", "home ", "work", "café", None]
         return {
             "rider_id": key,
             "waits": some(lambda: self.rarely(self.randint(-5, 6), 3_037_000_499, -(2**63))),
-            "trips": some(lambda: {"city": self.choice(CITIES[:2]), "fare": self.rarely(key, None, 9)}),
+            "trips": some(
+                lambda: {"city": self.choice(CITIES[:2]), "fare": self.rarely(key, None, 9)}
+            ),
             "places": some(
                 lambda: {"label": self.choice(labels), "zone": self.choice([0, 1, 2, None])}
             ),

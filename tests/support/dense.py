@@ -27,13 +27,17 @@ def dummies(values: pd.Series, baseline=None) -> pd.DataFrame:
     """One 0/1 column per level in sorted order, without the baseline."""
     levels = sorted(set(values))
     levels.remove(levels[0] if baseline is None else baseline)
-    return pd.DataFrame({f"{values.name}={v}": values == v for v in levels}, values.index, dtype=float)
+    return pd.DataFrame(
+        {f"{values.name}={v}": values == v for v in levels}, values.index, dtype=float
+    )
 
 
 def design(frame: pd.DataFrame, numeric: Sequence[str], *factors: str) -> pd.DataFrame:
     """An intercept, the numeric columns, and the dummies of each factor."""
     intercept = pd.Series(1.0, frame.index, name="Intercept")
-    return pd.concat([intercept, frame[list(numeric)], *(dummies(frame[f]) for f in factors)], axis=1)
+    return pd.concat(
+        [intercept, frame[list(numeric)], *(dummies(frame[f]) for f in factors)], axis=1
+    )
 
 
 def normal_p(statistic):
@@ -92,7 +96,7 @@ class Ols:
         return sums.T @ sums * (factor if scaled else 1)
 
     def table(self, covariance: np.ndarray | None = None) -> pd.DataFrame:
-        """The regression table: by Student's t if classical, by the normal for a given covariance."""
+        """The regression table: classical by Student's t, or from a covariance by the normal."""
         degrees = self.n - self.k
         se = np.sqrt(np.diag(self.classical() if covariance is None else covariance))
         table = _table(self.terms, self.coef, se, self.n)

@@ -14,8 +14,11 @@ from pathlib import Path
 
 Files = Mapping[str, Sequence[str]]
 
-HEADER = "ride_id,rider_id,driver_id,pickup_at,distance_mi,surge_mult,rider_rating,duration_min,fare_usd"
+HEADER = (
+    "ride_id,rider_id,driver_id,pickup_at,distance_mi,surge_mult,rider_rating,duration_min,fare_usd"
+)
 _GOOD = "1,2,5000000003,2025-03-09 02:30:00,1.5,1,5,-3.2,9.99"
+_BAD_TIMES = ["2025-02-30", "2025-3-9", "2025-03-09T02:30:00", "2025-03-09 24:00:00"]
 
 DIRTY_FILES: Files = {
     "drop_1/Brell_Harbor.csv": [
@@ -30,10 +33,7 @@ DIRTY_FILES: Files = {
         _GOOD + ",",
         *(_GOOD.replace("9.99", fare) for fare in ["free", "1e3", " 9", "9 ", "NaN", "+9", "na"]),
         *(_GOOD.replace(",5,", f",{stars},") for stars in ["4.0", "3000000000"]),
-        *(
-            _GOOD.replace("2025-03-09 02:30:00", time)
-            for time in ["2025-02-30", "2025-3-9", "2025-03-09T02:30:00", "2025-03-09 24:00:00", "NA"]
-        ),
+        *(_GOOD.replace("2025-03-09 02:30:00", time) for time in [*_BAD_TIMES, "NA"]),
     ],
     "drop_1/St._Gault+Merrin 100%.csv": [
         'note,"pickup_at",city,fare_usd,ride_id',
@@ -46,6 +46,7 @@ DIRTY_FILES: Files = {
     "drop 2/No_Times.csv": ["ride_id,PICKUP_AT", "12,2025-01-01"],
     "drop 2/Brell_Harbor.csv.bak": [HEADER, _GOOD],
     "drop 2/LOUD.CSV": [HEADER, _GOOD],
+    "drop 2/Not_Packed.csv.gz": [HEADER, _GOOD],
     "notes.txt": ["", "Export \U0001f695"],
 }
 
@@ -65,7 +66,8 @@ def expected_load(files: Files) -> list[tuple]:
         status, values = "field_count", [None] * 9
         if len(fields) == len(header):
             try:
-                status, values = "ok", [_parse(name, record.get(name, "")) for name in HEADER.split(",")]
+                values = [_parse(name, record.get(name, "")) for name in HEADER.split(",")]
+                status = "ok"
             except ValueError:
                 status = "bad_value"
         rows.append((file_path, city, status, *values))
@@ -99,7 +101,8 @@ def _parse(name: str, text: str):
         if re.fullmatch(r"\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?", text):
             return datetime.strptime((text + " 00:00:00")[:19], "%Y-%m-%d %H:%M:%S")
     elif name.endswith(("_id", "_rating")):
-        if re.fullmatch(r"-?\d+", text) and abs(int(text)) < 2 ** (63 if name.endswith("_id") else 31):
+        bits = 63 if name.endswith("_id") else 31
+        if re.fullmatch(r"-?\d+", text) and abs(int(text)) < 2**bits:
             return int(text)
     elif re.fullmatch(r"-?\d+(\.\d+)?", text):
         return float(text)

@@ -26,7 +26,8 @@ from tests.support.compare import assert_same_rows
 def test_row_functions_on_columns_and_on_series(table):
     trips = table([(5.0, 15.0), (10.0, 20.0), (math.nan, 1.0)], "miles DOUBLE, minutes DOUBLE")
     expected = [(5.0, 15.0, 20.0), (10.0, 20.0, 30.0), (None, 1.0, None)]
-    for speed in (miles_per_hour, vectorised(lambda miles, minutes: miles / minutes * 60, "double")):
+    on_series = vectorised(lambda miles, minutes: miles / minutes * 60, "double")
+    for speed in (miles_per_hour, on_series):
         assert_same_rows(apply_to_rows(trips, speed, ["miles", "minutes"], "mph"), expected)
 
 
@@ -47,7 +48,9 @@ def test_groups_stay_whole_across_arrow_batches(spark):
 
 
 def test_a_pandas_group_function_keeps_large_ids_exact(table):
-    rows = [("a", HUGE_IDS[0], 9.0), ("a", None, 5.0), ("a", 1, 1.0), ("b", 2, None), (None, 3, 1.0)]
+    rows = [
+        ("a", HUGE_IDS[0], 9.0), ("a", None, 5.0), ("a", 1, 1.0), ("b", 2, None), (None, 3, 1.0)
+    ]
     largest = on_pandas(lambda group: group.dropna(subset="x").nlargest(2, "x"))
     chosen = apply_to_groups(table(rows, "g STRING, id LONG, x DOUBLE"), "g", largest, "id LONG")
     assert_same_rows(chosen, [("a", HUGE_IDS[0]), ("a", None)])
@@ -55,8 +58,9 @@ def test_a_pandas_group_function_keeps_large_ids_exact(table):
 
 def test_a_group_that_is_too_large_fails_clearly(spark):
     df = spark.range(100).selectExpr("0 AS g", "id")
+    reducer = WholeGroupReducer(pd.Series.max, max_group_rows=50)
     with pytest.raises(PythonException, match="more than 50 rows"):
-        summarise(df, "g", top=("id", WholeGroupReducer(pd.Series.max, max_group_rows=50))).collect()
+        summarise(df, "g", top=("id", reducer)).collect()
 
 
 def test_a_large_group_is_shrunk_until_it_fits(spark):

@@ -61,13 +61,17 @@ def test_undefined_arithmetic_is_null(evaluate):
 
 def test_remainders_and_squares(evaluate):
     values = [-7, -6, 0, 7, 3_037_000_499, 3_037_000_500]
-    columns = [*(numeric.floor_mod("x", divisor) for divisor in (3, -3, 0)), numeric.exact_square("x")]
+    columns = [
+        *(numeric.floor_mod("x", divisor) for divisor in (3, -3, 0)), numeric.exact_square("x")
+    ]
     expected = [(x % 3, x % -3, None, x * x if x * x < 2**63 else None) for x in values]
     assert evaluate(values, "BIGINT", *columns) == expected
 
 
 def test_calendar_parts_ignore_the_session_zone(evaluate):
-    parts = [dates.day_name, dates.timestamp_text, dates.hour_start, dates.week_end, dates.month_end]
+    parts = [
+        dates.day_name, dates.timestamp_text, dates.hour_start, dates.week_end, dates.month_end
+    ]
     expected = [
         (
             time.strftime("%A"),
@@ -90,7 +94,9 @@ def test_time_range_is_half_open(evaluate):
 def test_number_labels_equal_python_formats(evaluate):
     values = [0.0, 0.25, 0.625, 0.75, 1370.25, 1234567.0]
     columns = [text.with_thousands("x"), text.fixed("x", 1), text.percent("x")]
-    assert evaluate(values, "DOUBLE", *columns) == [(f"{x:,.0f}", f"{x:.1f}", f"{x:.1%}") for x in values]
+    assert evaluate(values, "DOUBLE", *columns) == [
+        (f"{x:,.0f}", f"{x:.1f}", f"{x:.1%}") for x in values
+    ]
 
 
 def test_slices_equal_python_slices(evaluate):
@@ -138,7 +144,9 @@ def test_maps_equal_python_dicts(evaluate):
 def test_normal_tails_keep_their_relative_precision(evaluate):
     points = np.linspace(-37, 37, 1481).tolist()
     actual = np.array(evaluate(points, "DOUBLE", normal.cdf("x"), normal.two_sided_p("x")))
-    expected = [(math.erfc(-z / math.sqrt(2)) / 2, math.erfc(abs(z) / math.sqrt(2))) for z in points]
+    expected = [
+        (math.erfc(-z / math.sqrt(2)) / 2, math.erfc(abs(z) / math.sqrt(2))) for z in points
+    ]
     np.testing.assert_allclose(actual, expected, rtol=1e-12)
     edges = evaluate([None, math.inf, -math.inf], "DOUBLE", normal.cdf("x"))
     assert_same_rows(edges, [(None,), (1.0,), (0.0,)], ordered=True)

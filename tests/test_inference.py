@@ -12,6 +12,7 @@ from farelens.inference import distributions
 from farelens.inference.absorb import ConvergenceError
 from farelens.inference.coefficients import FewClustersWarning
 from farelens.inference.design import TooManyLevels
+from farelens.inference.diagnostics import residual_diagnostics
 from farelens.inference.experiments import (
     POLICY_EFFECT,
     compare_arms,
@@ -28,9 +29,9 @@ from farelens.inference.two_way import fit_two_way
 from farelens.inference.within import fit_within
 from tests.support import dense
 from tests.support.compare import assert_same_rows
-from tests.support.dense import Ols, design, dummies
+from tests.support.dense import Ols, design
 
-pytestmark = pytest.mark.filterwarnings("ignore::farelens.inference.coefficients.FewClustersWarning")
+pytestmark = pytest.mark.filterwarnings("ignore:only .* clusters")
 
 G, H = Factor("g"), Factor("h")
 
@@ -123,7 +124,9 @@ def test_clustered_errors_with_factors(spark, frame, many_tasks):
 
 
 def test_perfect_and_saturated_fits(spark, frame):
-    exact = fit_ols(spark.createDataFrame(frame.assign(y=0.1 + frame.x / 3)), Model("y", ["x"]), robust="HC3")
+    on_a_line = spark.createDataFrame(frame.assign(y=0.1 + frame.x / 3))
+    exact = fit_ols(on_a_line, Model("y", ["x"]), robust="HC3")
+    assert_same_rows(residual_diagnostics(exact, on_a_line, "w"), [(400, *[None] * 5)])
     slope = exact.coefficients.estimate("x")
     assert (slope.coef, slope.se, exact.r_squared) == (pytest.approx(1 / 3), 0, 1)
     assert math.isnan(slope.p)
@@ -134,7 +137,9 @@ def test_perfect_and_saturated_fits(spark, frame):
 
 
 def test_too_many_levels_point_to_absorption(spark):
-    df = spark.range(12_000).selectExpr("id DIV 2 AS g", "sin(id) AS x", "id DIV 2 + 3 * sin(id) AS y")
+    df = spark.range(12_000).selectExpr(
+        "id DIV 2 AS g", "sin(id) AS x", "id DIV 2 + 3 * sin(id) AS y"
+    )
     with pytest.raises(TooManyLevels, match="fit_within"):
         fit_ols(df, Model("y", ["x", G]))
     fit = fit_within(df, Model("y", ["x"]), "g")
@@ -147,7 +152,9 @@ def test_prediction_covers_new_combinations_but_not_what_training_cannot_tell(sp
     coef = Ols(design(training, ["x"], "g", "h"), training.y).coef
     new = [(2.0, 1.5, "c", 10), (2.0, 9.0, "c", 10), (2.0, 1.5, "z", 10), (math.inf, 1.5, "z", 10)]
     scored = predict(fit, table(new, "x DOUBLE, fixed DOUBLE, g STRING, h INT"))
-    expected = [("ok", coef @ [1, 2, 0, 1, 1]), ("ok", None), ("unseen_level", None), ("incomplete", None)]
+    expected = [
+        ("ok", coef @ [1, 2, 0, 1, 1]), ("ok", None), ("unseen_level", None), ("incomplete", None)
+    ]
     assert_same_rows(scored.select("status", "mean"), expected)
 
 
@@ -172,7 +179,9 @@ def test_two_way_effects_on_unconnected_chains(spark, chain):
     expected = Ols(design(chain, ["x", "w"], "unit", "period"), chain.y)
     chain["y"] += 1e5 * (chain.unit == 2) - 1e4 * (chain.period == 3)
     chain["both"] = chain.unit * 0.7 + chain.period**2 * 0.1
-    fit = fit_two_way(spark.createDataFrame(chain), Model("y", ["x", "both", "w"]), "unit", "period")
+    fit = fit_two_way(
+        spark.createDataFrame(chain), Model("y", ["x", "both", "w"]), "unit", "period"
+    )
     assert fit.clustered.dropped == ["both"]
     covariance = expected.clustered(chain.unit, scaled=False)
     assert_equals_dense(fit.uncorrected, expected, covariance, ["x", "w"])
@@ -184,18 +193,26 @@ def test_two_way_reports_when_it_runs_out_of_steps(spark, chain):
 
 
 def test_two_way_with_every_row_alone_in_its_period(spark, frame):
-    fit = fit_two_way(spark.createDataFrame(frame.reset_index()), Model("y", ["x"]), "unit", "index")
+    fit = fit_two_way(
+        spark.createDataFrame(frame.reset_index()), Model("y", ["x"]), "unit", "index"
+    )
     assert (fit.n, fit.n_periods, fit.clustered.dropped) == (400, 400, ["x"])
 
 
 def test_a_planted_policy_effect_is_recovered_with_a_warning_about_two_clusters(spark):
-    panel = spark.range(240).selectExpr("id % 2 AS city", "id DIV 20 + 1 AS month", "id % 2 AS treated")
-    panel = panel.withColumn("y", F.expr("20 + 2 * treated + month / 7 + 5 * treated * int(month >= 7)"))
+    panel = spark.range(240).selectExpr(
+        "id % 2 AS city", "id DIV 20 + 1 AS month", "id % 2 AS treated"
+    )
+    panel = panel.withColumn(
+        "y", F.expr("20 + 2 * treated + month / 7 + 5 * treated * int(month >= 7)")
+    )
     with pytest.warns(FewClustersWarning, match="only 2 clusters"):
         fit = difference_in_differences(panel, "y", "city", "month", "treated", 7)
     assert fit.clustered.estimate(POLICY_EFFECT).coef == pytest.approx(5)
     assert (fit.rank, fit.dropped) == (14, ["treated", "post"])
-    everyone = difference_in_differences(panel.withColumn("treated", F.lit(1)), "y", "city", "month", "treated", 7)
+    everyone = difference_in_differences(
+        panel.withColumn("treated", F.lit(1)), "y", "city", "month", "treated", 7
+    )
     assert math.isnan(everyone.clustered.estimate(POLICY_EFFECT).coef)
 
 
@@ -203,10 +220,13 @@ def test_arms_without_spread_or_with_one_member(table):
     flat = [("flat", arm, 0.1 + arm) for arm in (0, 1) for _ in range(30)]
     lone = [("lone", 0, 1.0), ("lone", 1, 2.0), ("lone", 1, 4.0), ("one arm", 1, 2.0)]
     df = table(flat + lone, "g STRING, arm INT, y DOUBLE")
-    assert_same_rows(
-        welch_test(df, "y", "arm", by="g").select("g", "ate", "se_classical", "se_hc3", "p", "welch_p"),
-        [("flat", 1.0, 0.0, 0.0, None, None), ("lone", 2.0, math.sqrt(3), None, None, None), ("one arm", *[None] * 5)],
-    )
+    tests = welch_test(df, "y", "arm", by="g")
+    expected = [
+        ("flat", 1.0, 0.0, 0.0, None, None),
+        ("lone", 2.0, math.sqrt(3), None, None, None),
+        ("one arm", None, None, None, None, None),
+    ]
+    assert_same_rows(tests.select("g", "ate", "se_classical", "se_hc3", "p", "welch_p"), expected)
     effect, n = regression_effect(df.where("g = 'lone'"), "y", "arm")
     assert (effect.coef, effect.se, n) == (pytest.approx(2), pytest.approx(math.sqrt(2)), 3)
 
@@ -224,7 +244,12 @@ def test_an_effect_that_the_controls_determine_is_not_estimated(spark, frame):
 
 @pytest.mark.parametrize(
     "family, outcome",
-    [(LOGIT, "x > 5"), (LOGIT, "w > 0 AND g != 'a'"), (PROBIT, "w > 0 OR g = 'c'"), (POISSON, "false")],
+    [
+        (LOGIT, "x > 5"),
+        (LOGIT, "w > 0 AND g != 'a'"),
+        (PROBIT, "w > 0 OR g = 'c'"),
+        (POISSON, "false"),
+    ],
 )
 def test_separation_is_reported(spark, frame, family, outcome):
     df = spark.createDataFrame(frame).coalesce(1).withColumn("y", F.expr(f"int({outcome})"))
@@ -243,6 +268,15 @@ def test_a_single_overlap_is_enough_for_a_maximum(spark, frame):
     assert_same_rows(scored.selectExpr("sum(miss)", "sum(miss * x)"), [(0, 0)], tolerance=1e-6)
 
 
+@pytest.mark.parametrize("family", [LOGIT, PROBIT, POISSON])
+def test_a_tiny_level_with_a_rare_outcome_is_not_mistaken_for_separation(spark, family):
+    df = spark.range(0, 20_000, 1, 1).selectExpr("id < 2 AS g", "int(id % 2000 = 0) AS y")
+    fit = fit_glm(df, Model("y", [G]), family)
+    assert fit.converged
+    shares = predict_glm(fit, df).select("g", "mean").distinct()
+    assert_same_rows(shares, [(True, 0.5), (False, 9 / 19_998)])
+
+
 def test_a_redundant_term_makes_the_maximum_not_unique(spark, frame):
     df = spark.createDataFrame(frame.assign(y=frame.w > 0, fixed=2.0))
     with pytest.warns(ConvergenceWarning, match="redundant terms"):

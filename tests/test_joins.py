@@ -53,7 +53,9 @@ def test_a_hot_key_is_shared_between_tasks(left, right, low_hot_key_limit):
 
 
 def test_differently_named_keys_are_both_kept(left, right):
-    merged = merge(left, right.toDF("id", "label"), "k", "outer", right_on="id", suffixes=("", "_r"))
+    merged = merge(
+        left, right.toDF("id", "label"), "k", "outer", right_on="id", suffixes=("", "_r")
+    )
     renamed = RIGHT.rename(columns={"k": "id"})
     expected = LEFT.merge(renamed, "outer", left_on="k", right_on="id", suffixes=("", "_r"))
     assert merged.columns == list(expected)

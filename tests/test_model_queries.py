@@ -7,14 +7,22 @@ import pandas as pd
 import pytest
 
 from farelens.catalog import TABLE_JOBS
-from farelens.plans import demand, disparity, equivalent_sql, experiment, fare_models, outcome_models
+from farelens.plans import (
+    demand,
+    disparity,
+    equivalent_sql,
+    experiment,
+    fare_models,
+    outcome_models,
+)
 from tests.support import dense
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.dense import Ols, complete, design, dummies
 
-pytestmark = pytest.mark.filterwarnings("ignore::farelens.inference.coefficients.FewClustersWarning")
+pytestmark = pytest.mark.filterwarnings("ignore:only .* clusters")
 
 TRIP = ["distance_mi", "duration_min", "surge_mult"]
+NEED_A_BASELINE = ["fare_ols_baseline_hc2", "policy_event_study"]
 
 
 @pytest.fixture(params=["small", "awkward"])
@@ -95,7 +103,18 @@ def test_absorbed_effects_equal_dummies(spark, folder, rides):
     fit = Ols(design(used, ["distance_mi"], "driver_id", "city"), used.fare_usd)
     errors = [math.sqrt(v[1, 1]) for v in (fit.classical(), fit.clustered(used.driver_id))]
     counts = (fit.n, used.driver_id.nunique(), used.city.nunique(), fit.k)
-    assert_same_rows(fare_models.fare_fixed_effects(spark, folder), [(fit.coef[1], *errors, *counts)])
+    assert_same_rows(
+        fare_models.fare_fixed_effects(spark, folder), [(fit.coef[1], *errors, *counts)]
+    )
+
+
+def test_driver_effects_equal_the_dummy_coefficients(spark, folder, rides):
+    used = complete(rides, "driver_id", "city", "fare_usd", "distance_mi")
+    sizes = used.groupby("driver_id").size()
+    columns = [pd.get_dummies(used.driver_id), used.distance_mi, dummies(used.city)]
+    effects = Ols(pd.concat(columns, axis=1), used.fare_usd).coef[: len(sizes)]
+    expected = zip(sizes.index, sizes, effects)
+    assert_same_rows(fare_models.driver_fare_effects(spark, folder), expected)
 
 
 def test_two_way_panel_equals_dummies(spark, folder, rides):
@@ -193,9 +212,8 @@ def test_probit(spark, folder):
 def test_binomial_deviance(spark, folder):
     used = decided_requests(folder, "distance_mi")
     table, mean = dense.glm(design(used, ["distance_mi"]), used.accepted, "logit")
-    fitted, null = (
-        -2 * np.log(np.where(used.accepted == 1, m, 1 - m)).sum() for m in (mean, used.accepted.mean())
-    )
+    chances = [np.where(used.accepted == 1, m, 1 - m) for m in (mean, used.accepted.mean())]
+    fitted, null = -2 * np.log(chances).sum(axis=1)
     pearson = ((used.accepted - mean) ** 2 / (mean * (1 - mean))).sum()
     expected = table.assign(deviance=fitted, null_deviance=null, pearson_chi2=pearson)
     check(outcome_models.acceptance_glm(spark, folder), expected)
@@ -233,7 +251,9 @@ def test_poisson_activity(spark, unseparated):
 
 
 def experiment_users(folder: str, *needed: str) -> pd.DataFrame:
-    return complete(dense.load(folder, "ab_test").query("treatment in (0, 1)"), "spend_usd", *needed)
+    return complete(
+        dense.load(folder, "ab_test").query("treatment in (0, 1)"), "spend_usd", *needed
+    )
 
 
 def test_welch_test_agrees_with_regression(spark, folder):
@@ -293,6 +313,15 @@ def test_difference_in_differences(spark, folder, caplog):
     assert "redundant: treated, post" in caplog.text
 
 
+def test_event_study(spark, datasets):
+    panel = dense.load(datasets["small"], "city_panel")
+    used = complete(panel, "city", "month", "treated", "outcome").astype({"month": int})
+    gaps = dummies(used.month, 6).mul(used.treated, axis=0).add_prefix("treated:")
+    fit = Ols(pd.concat([design(used, [], "city", "month"), gaps], axis=1), used.outcome)
+    expected = fit.table(fit.clustered(used.city)).loc[list(gaps)]
+    check(experiment.policy_event_study(spark, datasets["small"]), expected)
+
+
 def rated_rides(folder: str, rides: pd.DataFrame, *needed: str) -> pd.DataFrame:
     joined = rides.merge(dense.load(folder, "neighborhoods"), on="neighborhood_id")
     used = complete(joined, "fare_usd", "distance_mi", "pct_minority", *needed)
@@ -317,6 +346,10 @@ def test_disparity_audit(spark, folder, rides, tmp_path):
     assert f"{fit.coef[1] / 10:+.3f}" in finding and "association" in finding
     assert spark.read.parquet(str(tmp_path / "rate_summary")).count() == 2
 
+    clustered = fit.table(fit.clustered(used.neighborhood_id)).loc[["pct_minority"]]
+    clustered["n_clusters"] = used.neighborhood_id.nunique()
+    check(disparity.disparity_clustered(spark, folder), clustered)
+
 
 @pytest.mark.parametrize("dataset", ["medium", "awkward"])
 def test_approximate_quantiles_keep_their_rank_promise(spark, datasets, dataset):
@@ -333,7 +366,13 @@ def test_approximate_quantiles_keep_their_rank_promise(spark, datasets, dataset)
 
 
 @pytest.mark.filterwarnings("ignore::farelens.inference.glm.ConvergenceWarning")
-@pytest.mark.parametrize("name", sorted(set(TABLE_JOBS) - {*equivalent_sql(), "fare_ols_baseline_hc2"}))
+@pytest.mark.parametrize("name", sorted(set(TABLE_JOBS) - {*equivalent_sql(), *NEED_A_BASELINE}))
 def test_empty_tables_give_no_numbers(spark, datasets, name):
     for row in rows_of(TABLE_JOBS[name](spark, datasets["empty"])):
         assert not any(isinstance(value, float) or value is True for value in row)
+
+
+@pytest.mark.parametrize("name", NEED_A_BASELINE)
+def test_empty_tables_have_no_baseline(spark, datasets, name):
+    with pytest.raises(ValueError, match="no usable row has the baseline"):
+        TABLE_JOBS[name](spark, datasets["empty"])

@@ -23,7 +23,9 @@ def csv_tables(spark, datasets, tmp_path_factory):
 @pytest.fixture(scope="module")
 def blanks_as_null(spark, datasets, tmp_path_factory):
     """The same tables as CSV can carry them: it has no way to tell empty text from missing."""
-    rows = {name: read_table(spark, datasets["small"], name) for name in ("rides", "drivers", "riders")}
+    rows = {
+        name: read_table(spark, datasets["small"], name) for name in ("rides", "drivers", "riders")
+    }
     cleaned = {name: df.replace("", None).toArrow().to_pylist() for name, df in rows.items()}
     return write_tables(tmp_path_factory.mktemp("blanks"), **cleaned)
 
@@ -64,7 +66,8 @@ def test_the_inference_run_agrees_with_the_single_queries(spark, datasets, csv_t
         "policy_effect": experiment.diff_in_diff,
     }
     for name, query in queries.items():
-        assert_same_rows(stored[name], query(spark, datasets["small"]).select(stored[name].columns))
+        figures = stored[name].drop("dropped_terms")
+        assert_same_rows(figures, query(spark, datasets["small"]).select(figures.columns))
     shared = ["ate", "ate_city", "se_city", "se_reduction"]
     report = experiment.ab_report(spark, datasets["small"])
     assert_same_rows(stored["experiment_effects"].select(shared), report.select(shared))
@@ -72,7 +75,7 @@ def test_the_inference_run_agrees_with_the_single_queries(spark, datasets, csv_t
     fare = stored["fare_model"].where("term = 'distance_mi'").first()
     logit = stored["long_trip_logit"].where("term = 'duration_min'").first()
     effects, policy = stored["experiment_effects"].first(), stored["policy_effect"].first()
-    assert 0 < effects.welch_p < 1
+    assert 0 < effects.welch_p < 1 and policy.dropped_terms == "treated, post"
     expected = [
         ("fare_model", fare.coef, fare.n),
         ("ab_effect", effects.ate, effects.n_control + effects.n_treated),

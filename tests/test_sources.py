@@ -1,10 +1,13 @@
 """CSV files, folders of exports and stored results."""
 
 import hashlib
+import math
 from datetime import date, datetime
+from itertools import product
 
 import pytest
 
+from farelens.catalog import FILE_JOBS
 from farelens.plans import city_exports, inspection
 from farelens.session import session_settings
 from farelens.sources.csv_files import read_csv, write_csv
@@ -48,7 +51,8 @@ def test_type_overrides_and_a_column_subset(spark, csv_file):
 
 
 @pytest.mark.parametrize(
-    "schema", ["x INT, day DATE, time STRING, code DOUBLE", "code INT, day INT, time STRING, x DOUBLE"]
+    "schema",
+    ["x INT, day DATE, time STRING, code DOUBLE", "code INT, day INT, time STRING, x DOUBLE"],
 )
 def test_a_file_that_contradicts_its_declared_schema_fails(spark, csv_file, schema):
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
@@ -63,10 +67,21 @@ def test_an_export_marks_missing_values_and_replaces_the_last_one(table, tmp_pat
     assert file.read_text() == "x,s,t\nNA,NA,2025-03-09 02:30:01\n"
 
 
+def test_any_text_and_any_number_survive_a_round_trip(spark, table, tmp_path):
+    troublemakers = ['"', ",", "\n", "\r", "\\", " ", "\t", "\0", "#", "\ufeff", "a"]
+    texts = ["".join(chars) for n in (1, 2, 3) for chars in product(troublemakers, repeat=n)]
+    numbers = [5e-324, 1.7976931348623157e308, 0.1 + 0.2, -math.inf, math.inf, 2e23]
+    rows = [(index, text, numbers[index % 6]) for index, text in enumerate(texts)]
+    schema = "id INT, text STRING, x DOUBLE"
+    write_csv(table(rows, schema), str(tmp_path))
+    assert_same_rows(read_csv(spark, str(tmp_path), schema=schema), rows, tolerance=0)
+
+
 def test_one_large_csv_is_split_when_records_are_single_lines(spark, tmp_path):
     lines = ["driver_id,signup_date,gender,city", *(f"{n},2024-01-01,F,NA" for n in range(500))]
     folder = write_files(tmp_path, {"drivers.csv": lines})
-    with session_settings(spark, {CSV_MULTILINE: "false", "spark.sql.files.maxPartitionBytes": "2k"}):
+    in_small_splits = {CSV_MULTILINE: "false", "spark.sql.files.maxPartitionBytes": "2k"}
+    with session_settings(spark, in_small_splits):
         drivers = read_table(spark, folder, "drivers")
         assert drivers.rdd.getNumPartitions() > 1
         assert_same_rows(drivers, [(n, date(2024, 1, 1), "F", None) for n in range(500)])
@@ -81,7 +96,8 @@ def test_a_table_is_not_written_over_other_files(spark, tmp_path, csv_file):
 
 
 def test_first_look_reports_types_shape_and_first_rows(spark, tmp_path, caplog):
-    lines = ["ride_id,city,distance_mi,rider_rating,fare_usd", *(f"{n}, A,2,NA,3.5" for n in range(9, 0, -1))]
+    lines = ["ride_id,city,distance_mi,rider_rating,fare_usd"]
+    lines += [f"{n}, A,2,NA,3.5" for n in range(9, 0, -1)]
     with caplog.at_level("INFO", "farelens"):
         first = inspection.first_look(spark, write_files(tmp_path, {"rides.csv": lines}))
     assert_same_rows(first, [(n, n + 1, " A", 2.0, None, 3.5, 9, 5) for n in range(5)])
@@ -110,9 +126,9 @@ def test_daily_counts_are_the_same_after_a_rerun(spark, exports, tmp_path):
         assert_same_rows(counts, expected_daily_counts(DIRTY_FILES))
 
 
-def test_a_folder_without_exports_gives_empty_tables(spark, tmp_path):
-    for job in (city_exports.load_exports, city_exports.export_daily_counts, city_exports.list_export_files):
-        assert job(spark, str(tmp_path)).isEmpty()
+@pytest.mark.parametrize("job", ["load_exports", "export_daily_counts", "list_export_files"])
+def test_a_folder_without_exports_gives_an_empty_table(spark, tmp_path, job):
+    assert FILE_JOBS[job](spark, str(tmp_path)).isEmpty()
 
 
 def test_inventory_covers_every_file(spark, exports):

@@ -85,8 +85,11 @@ def test_enrichment_appends_each_row_once(run_with_a_crash, deliveries, datasets
 
 
 def test_experiment_monitor_ends_at_the_batch_estimate(run_with_a_crash, deliveries, datasets):
-    users = complete(dense.load(datasets["awkward"], "ab_test").query("treatment in (0, 1)"), "spend_usd")
-    fit, arms = Ols(design(users, ["treatment"]), users.spend_usd), users.groupby("treatment").spend_usd
+    users = complete(
+        dense.load(datasets["awkward"], "ab_test").query("treatment in (0, 1)"), "spend_usd"
+    )
+    fit = Ols(design(users, ["treatment"]), users.spend_usd)
+    arms = users.groupby("treatment").spend_usd
     effect = fit.table(fit.robust()).loc["treatment", ["coef", "se", "ci_low", "ci_high"]]
     published = run_with_a_crash(jobs.watch_experiment, *deliveries("ab_test"))
     assert_same_rows(published, [(*arms.size(), *arms.mean(), *effect)])
@@ -130,4 +133,5 @@ def test_keyed_table_survives_replays_compaction_and_an_interrupted_write(spark,
 
     current = counts.read(spark)
     assert_same_rows(current, [(None, 4), *((f"new {batch_id}", 10) for batch_id in range(4))])
-    assert {Path(file).parts[-3] for file in current.inputFiles()} == {"batch-00000002", "batch-00000003"}
+    folders_read = {Path(file).parts[-3] for file in current.inputFiles()}
+    assert folders_read == {"batch-00000002", "batch-00000003"}

@@ -51,14 +51,18 @@ def test_columns_by_name_pattern_and_position(df):
     assert columns.prefix_columns(df, "p_").columns == ["p_id", "p_g", "p_x.y"]
 
 
-@pytest.mark.parametrize("operator", [columns.select_columns, columns.drop_columns, columns.rename_columns])
+@pytest.mark.parametrize(
+    "operator", [columns.select_columns, columns.drop_columns, columns.rename_columns]
+)
 def test_an_unknown_column_is_an_error(df, operator):
     with pytest.raises(KeyError, match="no such column: typo"):
         operator(df, {"typo": "other"})
 
 
 def test_derived_columns_see_earlier_ones(df):
-    derived = columns.derive(df, two=2, twice=F.col("`x.y`") * F.col("two"), next=lambda t: t.twice + 1)
+    derived = columns.derive(
+        df, two=2, twice=F.col("`x.y`") * F.col("two"), next=lambda t: t.twice + 1
+    )
     expected = FRAME.assign(two=2, twice=FRAME["x.y"] * 2, next=FRAME["x.y"] * 2 + 1)
     assert_same_rows(derived, expected)
 
@@ -74,7 +78,9 @@ def test_group_statistics_equal_pandas(df, many_tasks, keep):
     named = {name: ("x.y", name) for name in STATISTICS}
     actual = summarise(df, "g", keep_missing_keys=keep, **named, p90=("x.y", quantile(0.9)))
     groups = FRAME.groupby("g", dropna=not keep)
-    assert_same_rows(actual, groups.agg(**named, p90=("x.y", lambda x: x.quantile(0.9))).reset_index())
+    assert_same_rows(
+        actual, groups.agg(**named, p90=("x.y", lambda x: x.quantile(0.9))).reset_index()
+    )
 
 
 def test_whole_table_statistics_equal_pandas(df):
@@ -101,7 +107,9 @@ def test_quantiles_are_exact_however_the_values_are_spread(table, many_tasks, mo
     df = table([(g, x) for g, values in groups.items() for x in values], "g STRING, x DOUBLE")
     shares = [0, 0.1, 0.5, 0.77, 1]
     lower = {
-        f"q{index}": ("x", PositionalReducer(lambda n, q=q: [F.floor((n - 1) * q)], lambda v, n: v[0]))
+        f"q{index}": (
+            "x", PositionalReducer(lambda n, q=q: [F.floor((n - 1) * q)], lambda v, n: v[0])
+        )
         for index, q in enumerate(shares)
     }
     expected = [(g, *np.quantile(values, shares, method="lower")) for g, values in groups.items()]
@@ -111,7 +119,9 @@ def test_quantiles_are_exact_however_the_values_are_spread(table, many_tasks, mo
 def test_group_stats_on_every_row_equal_transform(df, many_tasks):
     values = FRAME.groupby("g")["x.y"]
     expected = FRAME.assign(mean=values.transform("mean"), total=values.transform("sum"))
-    assert_same_rows(attach_group_stats(df, "g", mean=("x.y", "mean"), total=("x.y", "sum")), expected)
+    assert_same_rows(
+        attach_group_stats(df, "g", mean=("x.y", "mean"), total=("x.y", "sum")), expected
+    )
     overall = attach_group_stats(df, [], mean=("x.y", "mean"))
     assert_same_rows(overall, FRAME.assign(mean=FRAME["x.y"].mean()))
 
@@ -154,7 +164,8 @@ def test_pivot_rejects_a_repeated_cell(table, kind):
 
 
 def test_crosstab_counts_zero_and_leaves_other_cells_missing(table):
-    rows = [("a", 1, 2.0), ("a", 1, 4.0), ("a", 2, None), ("b", 2, 5.0), (None, 3, 1.0), ("c", None, 1.0)]
+    rows = [("a", 1, 2.0), ("a", 1, 4.0), ("a", 2, None), ("b", 2, 5.0)]
+    rows += [(None, 3, 1.0), ("c", None, 1.0)]
     crossed = crosstab(table(rows, "g STRING, k INT, x DOUBLE"), "g", "k", mean=("x", "mean"))
     assert crossed.columns == ["g", "n_1", "n_2", "mean_1", "mean_2"]
     assert_same_rows(crossed, [("a", 2, 1, 3.0, None), ("b", 0, 1, None, 5.0)])
@@ -163,9 +174,13 @@ def test_crosstab_counts_zero_and_leaves_other_cells_missing(table):
 @pytest.mark.parametrize("frequency, rule", [(DAILY, "D"), (WEEKLY, "W"), (MONTH_END, "ME")])
 def test_resampling_equals_pandas(table, frequency, rule):
     rows = [("a", time, float(index)) for index, time in enumerate(EDGE_TIMES)]
-    rows += [("b", datetime(2025, 1, 31), math.nan), ("b", datetime(2025, 4, 30), 1.0), ("b", None, 2.0)]
+    rows += [
+        ("b", datetime(2025, 1, 31), math.nan), ("b", datetime(2025, 4, 30), 1.0), ("b", None, 2.0)
+    ]
     named = {name: ("x", name) for name in ("sum", "count", "mean", "median")}
-    actual = resample(table(rows, "g STRING, t TIMESTAMP_NTZ, x DOUBLE"), "t", frequency, by="g", **named)
+    actual = resample(
+        table(rows, "g STRING, t TIMESTAMP_NTZ, x DOUBLE"), "t", frequency, by="g", **named
+    )
     timed = pd.DataFrame(rows, columns=["g", "t", "x"]).dropna(subset="t").set_index("t")
     expected = timed.groupby("g").x.resample(rule).agg(list(named)).reset_index()
     assert_same_rows(actual, expected.assign(t=expected.t.dt.date))
