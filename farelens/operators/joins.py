@@ -13,17 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelens.names import Names, as_list, quote, quote_all, require_columns
-from farelens.operators.cardinality import check_cardinality, key_counts
+from farelens.operators.cardinality import check_cardinality
 from farelens.operators.columns import rename_columns
-from farelens.operators.keys import join_on_keys
+from farelens.operators.hot_keys import find_hot_keys, grid_join
 from farelens.operators.missing import nan_to_null
-from farelens.workspace import measure
 
 JOIN_KINDS = ("inner", "left", "right", "outer")
 
-# With `split_hot_keys`, a key that yields more rows than this is shared between tasks.
-HOT_KEY_ROWS = 100_000
-
 
 @dataclass(frozen=True)
 class _Keys:
@@ -145,25 +141,12 @@ def _filter_by_keys(
 
 
 def _join_splitting_hot_keys(left: DataFrame, right: DataFrame, keys: _Keys, how: str) -> DataFrame:
-    """Join with the pairs of each hot key laid out on a grid, one grid cell per task.
-
-    A left row picks one grid row and is copied to all its cells, and a right row does the same
-    with one grid column, so every pair meets exactly once. Rows without a partner would be seen
-    once per copy, so outer joins add them separately.
-    """
-    grids = measure(_hot_key_grids(left, right, keys))
+    grids = find_hot_keys(left, right, keys.left, keys.right)
     if not grids.rows:
         return left.join(right, keys.condition(), how)
 
-    right_grids = rename_columns(grids.for_join(), dict(zip(keys.left, keys.right)))
-    joined = (
-        _lay_on_grid(left, grids.for_join(), keys.left, own="_left", other="_right")
-        .join(
-            _lay_on_grid(right, right_grids, keys.right, own="_right", other="_left"),
-            keys.condition() & F.expr("_left_part = _right_meets AND _right_part = _left_meets"),
-        )
-        .select(quote_all([*left.columns, *right.columns]))
-    )
+    joined = grid_join(left, right, keys.left, keys.right, grids, keys.match_nulls)
+    # On the grid, a row without a partner would come out once for each of its copies.
     if how in ("left", "outer"):
         alone = anti_join(left, right, keys.left, right_on=keys.right, match_nulls=keys.match_nulls)
         joined = joined.unionByName(alone, allowMissingColumns=True)
@@ -171,33 +154,3 @@ def _join_splitting_hot_keys(left: DataFrame, right: DataFrame, keys: _Keys, how
         alone = anti_join(right, left, keys.right, right_on=keys.left, match_nulls=keys.match_nulls)
         joined = joined.unionByName(alone, allowMissingColumns=True)
     return joined
-
-
-def _hot_key_grids(left: DataFrame, right: DataFrame, keys: _Keys) -> DataFrame:
-    """Per hot key, into how many parts each side is cut, in the shape that copies fewest rows."""
-    most_cells = 4 * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        key_counts(left, right, keys.left, keys.right)
-        .withColumn("_pairs", F.expr("greatest(_left, 1D) * greatest(_right, 1D)"))
-        .where(f"_pairs > {HOT_KEY_ROWS}")
-        .withColumn("_cells", F.expr(f"least(ceil(_pairs / {HOT_KEY_ROWS}), {most_cells})"))
-        .withColumn("_balanced", F.expr("ceil(sqrt(_cells * (_left + 1D) / (_right + 1D)))"))
-        .withColumn("_left_parts", F.expr("least(_balanced, _cells)"))
-        .withColumn("_right_parts", F.expr("ceil(_cells / _left_parts)"))
-        .select(*quote_all(keys.left), "_left_parts", "_right_parts")
-    )
-
-
-def _lay_on_grid(
-    side: DataFrame, grids: DataFrame, keys: Sequence[str], own: str, other: str
-) -> DataFrame:
-    """Give each row its own part, and one copy for each part of the other side that it meets."""
-    # Content and input partition decide the part: identical rows are spread out too, and unlike
-    # with a random salt, a retried task sends each row to the same place.
-    hashable = quote_all(name for name, kind in side.dtypes if "map<" not in kind)
-    content = F.xxhash64(*hashable, F.spark_partition_id())
-    return join_on_keys(side, grids, keys, "left").select(
-        *quote_all(side.columns),
-        F.pmod(content, F.expr(f"coalesce({own}_parts, 1)")).alias(f"{own}_part"),
-        F.expr(f"explode(sequence(0L, coalesce({other}_parts, 1) - 1))").alias(f"{own}_meets"),
-    )

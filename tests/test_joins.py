@@ -4,9 +4,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from farelens.operators import joins
+from farelens.operators import hot_keys
 from farelens.operators.cardinality import CardinalityError, cardinality_report
 from farelens.operators.joins import JOIN_KINDS, anti_join, merge, semi_join
+from farelens.session import session_settings
 from tests.support.compare import assert_same_rows
 
 LEFT_KEYS = ["hot"] * 40 + ["left hot"] * 30 + ["a", "a", "b", "only left", None, None]
@@ -27,7 +28,7 @@ def right(table):
 
 @pytest.fixture
 def low_hot_key_limit(monkeypatch, many_tasks):
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1)
+    monkeypatch.setattr(hot_keys, "HOT_KEY_ROWS", 1)
 
 
 @pytest.mark.parametrize("split", [False, True])
@@ -46,9 +47,16 @@ def test_missing_keys_can_be_kept_from_matching(left, right, low_hot_key_limit,
     assert_same_rows(merged.where("k IS NULL"), expected)
 
 
-def test_a_hot_key_is_shared_between_tasks(left, right, low_hot_key_limit):
-    merged = merge(left, right, "k", split_hot_keys=True).withColumn("task", F.spark_partition_id())
-    per_task = merged.toPandas().query("k == 'hot'").task.value_counts(normalize=True)
+@pytest.mark.parametrize("match_nulls", [False, True])
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_hot_key_is_shared_between_tasks_however_small_the_inputs(
+    spark, left, right, monkeypatch, match_nulls, broadcast_limit
+):
+    monkeypatch.setattr(hot_keys, "HOT_KEY_ROWS", 1)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        merged = merge(left, right, "k", match_nulls=match_nulls, split_hot_keys=True)
+        pairs = merged.withColumn("task", F.spark_partition_id()).toPandas()
+    per_task = pairs.query("k == 'hot'").task.value_counts(normalize=True)
     assert per_task.max() < 0.35
 
 
