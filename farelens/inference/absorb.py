@@ -24,6 +24,7 @@ from farelens.workspace import (
     fits_broadcast,
     measure,
     run_together,
+    stage,
 )
 
 logger = logging.getLogger(__name__)
@@ -149,9 +150,11 @@ class _System:
         return df.join(broadcast_if_small(vector, self._state_bytes), "_level", how)
 
     def group_means(self, links: DataFrame) -> DataFrame:
-        """A join side with each group's mean `_shared<i>` of its rows' `_own<i>`."""
+        """Each group's mean `_shared<i>` of its rows' `_own<i>`."""
         means = map(F.expr, self._each("sum(_n * _own# / _group_n) AS _shared#"))
-        return measure(links.groupBy("_group").agg(*means)).for_join()
+        # A written table has a known size. A checkpoint would inherit the join's estimate, which
+        # is then squared at every step, until merely multiplying it out stalls the planner.
+        return stage(links.groupBy("_group").agg(*means))
 
     def _initial_state(self) -> DataFrame:
         diagonal = "sum(_n * ((_group_n - _n) / _group_n)) AS _diagonal"

@@ -1,7 +1,7 @@
 """Equi-joins with suffixes for clashing names, cardinality checks and hot-key splitting.
 
-No side is forced into a broadcast. Spark broadcasts a table whose size allows it and otherwise
-shuffles both, splitting oversized partitions at run time.
+A side is broadcast only if its size allows it. Otherwise both are shuffled, and Spark's adaptive
+execution splits the partition of a hot key between tasks.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from farelens.operators.cardinality import check_cardinality
 from farelens.operators.columns import rename_columns
 from farelens.operators.hot_keys import find_hot_keys, grid_join
 from farelens.operators.missing import nan_to_null
+from farelens.workspace import measure
 
 JOIN_KINDS = ("inner", "left", "right", "outer")
 
@@ -137,7 +138,7 @@ def _filter_by_keys(
     keys = _Keys(left_keys, [f"_key{index}" for index in range(len(right_keys))], match_nulls)
     # Each task sends a key once, however many rows hold it.
     present = nan_to_null(right.select(quote_all(right_keys))).toDF(*keys.right).distinct()
-    return nan_to_null(left, left_keys).join(present, keys.condition(), how)
+    return nan_to_null(left, left_keys).join(measure(present).for_join(), keys.condition(), how)
 
 
 def _join_splitting_hot_keys(left: DataFrame, right: DataFrame, keys: _Keys, how: str) -> DataFrame:

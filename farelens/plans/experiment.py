@@ -32,6 +32,7 @@ from farelens.plans.fare_models import CITY
 from farelens.plans.reporting import term_table
 from farelens.sources.results import inline_table, write_tables
 from farelens.sources.tables import columnar_tables, read_table
+from farelens.workspace import measure
 
 FIRST_POLICY_MONTH = 7
 
@@ -65,6 +66,7 @@ def ab_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
         is_minority=F.max("is_minority"),
     )
     users = non_finite_to_null(in_an_arm(read_table(spark, data_dir, "ab_test"), "treatment"))
+    traits = measure(traits).for_join()
     users = merge(users, traits, "user_id", "left", right_on="rider_id", match_nulls=False)
     values = pivot_longer(users, "treatment", ["spend_usd", "signup_year", "is_minority"])
     return summarise(

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from farelens import workspace
 from farelens.inference import distributions
 from farelens.inference.absorb import ConvergenceError
 from farelens.inference.coefficients import FewClustersWarning
@@ -187,6 +188,18 @@ def test_two_way_effects_on_unconnected_chains(spark, chain):
     assert_equals_dense(fit.uncorrected, expected, covariance, ["x", "w"])
 
 
+def test_two_way_steps_do_not_compound_size_estimates(spark, chain, many_tasks, monkeypatch):
+    digits = []
+
+    def measure_and_record(df, **metrics):
+        digits.append(len(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())))
+        return workspace.measure(df, **metrics)
+
+    monkeypatch.setattr("farelens.inference.absorb.measure", measure_and_record)
+    fit_two_way(spark.createDataFrame(chain), Model("y", ["x"]), "unit", "period")
+    assert max(digits) < 10 * len(digits)
+
+
 def test_two_way_reports_when_it_runs_out_of_steps(spark, chain):
     with pytest.raises(ConvergenceError, match="within 1 steps"):
         fit_two_way(spark.createDataFrame(chain), Model("y", ["x"]), "unit", "period", max_steps=1)
