@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelens.inference.design import MAX_CELLS
-from farelens.operators.batches import whole_groups
+from farelens.operators.batches import sorted_groups
 
 
 def sum_group_products(
@@ -29,7 +29,7 @@ def sum_group_products(
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, n_groups = np.zeros((width, width)), 0
-        for table, starts in whole_groups(batches, [group], MAX_CELLS):
+        for table, starts in sorted_groups(batches, [group], MAX_CELLS):
             vectors = vectors_of(table, starts)
             total += vectors.T @ vectors
             n_groups += len(starts)

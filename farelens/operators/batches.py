@@ -9,13 +9,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def whole_groups(
-    batches: Iterable[pa.RecordBatch], keys: Sequence[str], max_group_rows: int
+def sorted_groups(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str], max_rows: int
 ) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Yield tables that hold only complete groups, each with the rows where its groups start.
+    """Yield tables that end at a group border, each with the rows where its groups start.
 
-    Only one batch and the group that reaches into it are in memory at a time. A group of more
-    than `max_group_rows` rows is an error.
+    Only one batch and the group that reaches into it are in memory at a time. A group of up to
+    `max_rows` rows always comes whole. A larger one may be cut, after more than `max_rows` rows.
     """
     unfinished = None
     for batch in batches:
@@ -25,11 +25,12 @@ def whole_groups(
         if unfinished is not None:
             table = pa.concat_tables([unfinished, table])
         starts = _group_starts(table, keys)
-        if np.diff(starts, append=table.num_rows).max() > max_group_rows:
-            raise ValueError(f"a group by {list(keys)} has more than {max_group_rows:,} rows")
-        if len(starts) > 1:
-            yield table.slice(0, starts[-1]).combine_chunks(), starts[:-1]
         unfinished = table.slice(starts[-1])
+        if unfinished.num_rows > max_rows:
+            unfinished = None
+            yield table.combine_chunks(), starts
+        elif len(starts) > 1:
+            yield table.slice(0, starts[-1]).combine_chunks(), starts[:-1]
     if unfinished is not None:
         yield unfinished.combine_chunks(), np.zeros(1, dtype=np.int64)
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import functools
-import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -19,8 +18,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from farelens.names import Names, as_column, as_list, quote_all
-from farelens.operators.batches import whole_groups
-from farelens.operators.keys import grouped_rows, join_on_keys
+from farelens.operators.batches import sorted_groups
+from farelens.operators.keys import grouped_rows, join_on_keys, salt_sql
 from farelens.operators.missing import drop_missing, nan_to_null
 from farelens.workspace import measure, stage
 
@@ -94,8 +93,13 @@ def apply_to_groups(
     rows = nan_to_null(grouped_rows(df, keys, keep_missing_keys))
     if shrink is not None:
         rows = _shrink_large_groups(rows, keys, shrink, piece_rows)
-    together = rows.repartition(*quote_all(keys))
-    return _apply_in_place(together, keys, function, StructType.fromDDL(schema), max_group_rows)
+
+    def on_whole_group(group: pa.Table) -> pa.Table:
+        if group.num_rows > max_group_rows:
+            raise ValueError(f"a group by {keys} has more than {max_group_rows:,} rows")
+        return function(group)
+
+    return _apply_by_key(rows, keys, on_whole_group, StructType.fromDDL(schema), max_group_rows)
 
 
 @dataclass(frozen=True)
@@ -178,23 +182,19 @@ def _shrink_large_groups(
         return rows
     total = large.metrics["total"]
     ordinary = join_on_keys(rows, large.for_join(), keys, "left_anti")
-    oversized = join_on_keys(rows, large.for_join(), keys, "left_semi")
-    # Dealing rows out in turn splits a group evenly even if all its rows are identical.
-    pieces = oversized.repartition(math.ceil(total / piece_rows))
-    shrunk = stage(_apply_in_place(pieces, keys, shrink, rows.drop(*keys).schema, MAX_GROUP_ROWS))
+    piece = F.expr(salt_sql(rows, parts=f"ceil(_rows / {piece_rows})"))
+    pieces = join_on_keys(rows, large.for_join(), keys).withColumn("_piece", piece).drop("_rows")
+    reduced = _apply_by_key(pieces, [*keys, "_piece"], shrink, rows.drop(*keys).schema, piece_rows)
+    shrunk = stage(reduced.drop("_piece"))
     if piece_rows < shrunk.count() <= total / 2:
         shrunk = _shrink_large_groups(shrunk, keys, shrink, piece_rows)
     return ordinary.unionByName(shrunk)
 
 
-def _apply_in_place(
-    df: DataFrame,
-    keys: Sequence[str],
-    function: GroupFunction,
-    schema: StructType,
-    max_group_rows: int,
+def _apply_by_key(
+    df: DataFrame, keys: Sequence[str], function: GroupFunction, schema: StructType, max_rows: int
 ) -> DataFrame:
-    """Run `function` on each partition's rows of each group.
+    """Run `function` on each group, or on parts of a group that has more than `max_rows` rows.
 
     Many groups cross to Python in one Arrow batch; `applyInPandas` would send each on its own.
     """
@@ -203,7 +203,7 @@ def _apply_in_place(
     result_schema = to_arrow_schema(schema.toNullable())
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, starts in whole_groups(batches, key_names, max_group_rows):
+        for table, starts in sorted_groups(batches, key_names, max_rows):
             values = table.drop_columns(key_names)
             sizes = np.diff(starts, append=table.num_rows)
             results = [function(values.slice(*span)) for span in zip(starts, sizes)]
@@ -213,4 +213,5 @@ def _apply_in_place(
             names = key_names + result_schema.names
             yield from pa.table(owners.columns + rows.columns, names=names).to_batches()
 
-    return df.sortWithinPartitions(quote_all(keys)).mapInArrow(run, output)
+    together = df.repartition(*quote_all(keys)).sortWithinPartitions(quote_all(keys))
+    return together.mapInArrow(run, output)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from farelens.names import quote_all
 from farelens.operators.cardinality import key_counts
 from farelens.operators.columns import rename_columns
-from farelens.operators.keys import join_on_keys
+from farelens.operators.keys import join_on_keys, salt_sql
 from farelens.workspace import Measured, measure
 
 # A key is hot if it yields more rows than this, and a grid cell yields about this many.
@@ -51,16 +51,13 @@ def grid_join(
 
     def on_grid(side: DataFrame, keys: Sequence[str], own: str, other: str) -> DataFrame:
         sizes = rename_columns(grids.for_join(), dict(zip(left_on, keys)))
-        # Content and input partition decide the part. That spreads identical rows too, and unlike
-        # a random salt it sends each row to the same place when a task is retried.
-        hashable = quote_all(name for name, kind in side.dtypes if "map<" not in kind)
-        salt = f"xxhash64({', '.join(hashable)}, spark_partition_id())"
+        salt = salt_sql(side, parts=f"coalesce({own}_parts, 1)")
         # Inside a struct, null equals null.
         key_value = "named_struct('key', {})" if match_nulls else "{}"
         copies = join_on_keys(side, sizes, keys, "left").selectExpr(
             *quote_all(side.columns),
             *(f"{key_value.format(key)} AS {name}" for key, name in zip(quote_all(keys), cell)),
-            f"pmod({salt}, coalesce({own}_parts, 1)) AS {own}_part",
+            f"{salt} AS {own}_part",
             f"explode(sequence(0L, coalesce({other}_parts, 1) - 1)) AS {other}_part",
         )
         # Left to itself, Spark would size tasks by their input and put the cells together again.

@@ -30,3 +30,13 @@ def join_on_keys(
     aliases = {key: f"_key{index}" for index, key in enumerate(keys)}
     same = " AND ".join(f"{quote(key)} <=> {alias}" for key, alias in aliases.items())
     return df.join(rename_columns(other, aliases), F.expr(same), how).drop(*aliases.values())
+
+
+def salt_sql(df: DataFrame, parts: str) -> str:
+    """SQL that assigns each row of the table to one of `parts` parts, counted from 0.
+
+    Content and input partition decide. That spreads identical rows too, and unlike a random salt
+    it sends each row to the same place when a task is retried.
+    """
+    hashable = quote_all(name for name, kind in df.dtypes if "map<" not in kind)
+    return f"pmod(xxhash64({', '.join(hashable)}, spark_partition_id()), {parts})"
