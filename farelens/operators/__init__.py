@@ -7,5 +7,6 @@ They share these rules:
 - Missing values sort last in either direction.
 - Rows have no order of their own, so "first" always takes explicit sort keys.
 - No operator needs a whole group in one task, however large the group is.
+- Expressions name their columns, as in `F.col("x")`; `df.x` would bypass the NaN rule.
 - Column names that start with an underscore are reserved for working columns.
 """

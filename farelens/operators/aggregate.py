@@ -15,6 +15,7 @@ from farelens.names import ColumnOrName, Names, as_column, as_list, quote, quote
 from farelens.operators.custom import MergeableReducer, WholeGroupReducer
 from farelens.operators.keys import grouped_rows, join_on_keys
 from farelens.operators.missing import complete_cases, drop_missing, nan_to_null
+from farelens.operators.ordering import descending, sort_rows
 from farelens.operators.quantiles import PositionalReducer, quantile, reduce_by_position
 from farelens.workspace import measure
 
@@ -90,7 +91,7 @@ def value_counts(df: DataFrame, columns: Names | None = None, count: str = "coun
     keys = df.columns if columns is None else as_list(columns)
     counted = drop_missing(df, keys).groupBy(quote_all(keys)).agg(F.count("*").alias(count))
     # Most counts are equal. Without further sort keys they would all be sorted by one task.
-    return counted.orderBy(F.desc(quote(count)), *quote_all(keys))
+    return sort_rows(counted, [descending(count), *keys])
 
 
 def box_stats(

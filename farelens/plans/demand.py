@@ -124,7 +124,7 @@ def city_fare_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_city_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quartiles and 90th percentile of fare, distance and fare per mile per city, in one pass.
+    """Approximate quartiles and 90th percentile of fare, distance and fare per mile per city.
 
     Each estimate is one of the values, within a thousandth of the rows of the true position.
     """

@@ -21,6 +21,15 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# On one machine, runs are short and most of their time goes into planning and compiling.
+SINGLE_MACHINE_SETTINGS = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def build_session(
     app_name: str = "farelens",
@@ -31,6 +40,8 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master is not None:
         builder = builder.master(master)
+        if master.startswith("local"):
+            builder = builder.config(map=SINGLE_MACHINE_SETTINGS)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 

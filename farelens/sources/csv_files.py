@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from farelens.names import quote, quote_all, require_columns
+from farelens.names import quote, require_columns
 from farelens.operators.missing import nan_to_null
 from farelens.sources.results import check_replaceable
 
+logger = logging.getLogger(__name__)
+
 MISSING_MARKER = "NA"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -38,30 +41,35 @@ def read_csv(
     """Read a CSV file, or a folder of files with one common header. `NA` and empty are null.
 
     Args:
-        schema: The files' columns and types, in order. A header that differs or a value that
-            does not fit is an error. Without it, types are inferred from all values in an extra
-            pass, and times are taken as wall-clock times.
-        types: Types that override the inferred or declared ones, by column name.
-        columns: The columns to keep; the others are not converted. If `types` covers them
-            all, nothing is inferred.
+        schema: The columns to return and their types. They are found by name in the header; one
+            that the header lacks is null, and a value that does not fit its type is an error.
+        types: Without a schema, the types of some columns by name. Those of the others are
+            inferred from all values in an extra pass, with times taken as wall-clock times.
+        columns: Without a schema, the columns to keep; the others are not converted.
         multiline: Whether quoted values may hold line breaks. If not, files can be split
             across tasks.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False)
-    overrides = dict(types or {})
-    all_typed = schema is not None or (columns is not None and set(columns) <= set(overrides))
-    table = reader.csv(path, schema=schema, inferSchema=not all_typed, mode="FAILFAST")
-    require_columns(table, [*overrides, *(columns or ())])
+    strict = {"enforceSchema": False, "mode": "FAILFAST"}
+    reader = spark.read.options(**_DIALECT, **strict, multiLine=multiline)
+    if schema is not None:
+        types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
+        columns = list(types)
+    types = dict(types or {})
+    found = reader.csv(path, inferSchema=columns is None or not set(columns) <= set(types))
     if schema is None:
-        zoned = [name for name, kind in table.dtypes if kind == "timestamp"]
-        overrides = dict.fromkeys(zoned, "timestamp_ntz") | overrides
-    if overrides:
-        fields = [f"{quote(name)} {overrides.get(name, kind)}" for name, kind in table.dtypes]
-        table = reader.csv(path, schema=", ".join(fields))
-    if columns is not None:
-        table = table.select(quote_all(columns))
-    text_columns = [name for name, kind in table.dtypes if kind == "string"]
-    return table.withColumns({name: F.expr(f"nullif({quote(name)}, '')") for name in text_columns})
+        require_columns(found, [*types, *(columns or ())])
+
+    wall_clock = {"timestamp": "timestamp_ntz"}
+    types = {name: wall_clock.get(kind, kind) for name, kind in found.dtypes} | types
+    table = reader.csv(path, schema=", ".join(f"{quote(n)} {types[n]}" for n in found.columns))
+
+    def value(name: str) -> str:
+        if name not in found.columns:
+            logger.warning("%s has no column %s; it is read as null", path, name)
+            return f"CAST(NULL AS {types[name]})"
+        return f"nullif({quote(name)}, '')" if types[name].lower() == "string" else quote(name)
+
+    return table.selectExpr(*(f"{value(n)} AS {quote(n)}" for n in columns or found.columns))
 
 
 def write_csv(df: DataFrame, folder: str) -> None:

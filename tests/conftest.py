@@ -18,9 +18,7 @@ from tests.support.awkward import write_awkward_tables, write_tables
 def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "2g",
-        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
-        "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving shows up any conversion of wall-clock times.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }

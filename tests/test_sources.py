@@ -50,13 +50,21 @@ def test_type_overrides_and_a_column_subset(spark, csv_file):
     assert rows_of(subset) == [(None, "007"), (None, "8"), (1.5, "9")]
 
 
-@pytest.mark.parametrize(
-    "schema",
-    ["x INT, day DATE, time STRING, code DOUBLE", "code INT, day INT, time STRING, x DOUBLE"],
-)
-def test_a_file_that_contradicts_its_declared_schema_fails(spark, csv_file, schema):
+def test_declared_columns_are_found_by_name(spark, csv_file, caplog):
+    declared = read_csv(spark, csv_file, schema="x DOUBLE, area BIGINT, code INT")
+    assert rows_of(declared) == [(None, None, 7), (None, None, 8), (1.5, None, 9)]
+    assert "has no column area" in caplog.text
+
+
+def test_a_value_of_the_wrong_type_fails(spark, csv_file):
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_csv(spark, csv_file, schema="code INT, day INT").collect()
+
+
+def test_files_with_different_headers_fail_instead_of_swapping_columns(spark, tmp_path):
+    folder = write_files(tmp_path, {"one.csv": ["a,b", "1,2"], "other.csv": ["b,a", "2,1"]})
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_csv(spark, csv_file, schema=schema).collect()
+        read_csv(spark, folder, schema="a INT, b INT").collect()
 
 
 def test_an_export_marks_missing_values_and_replaces_the_last_one(table, tmp_path):
