@@ -174,20 +174,25 @@ def _first_step(
 def _likelihood(
     used: DataFrame, summary: CellSummary, linear: LeastSquares, family: Family
 ) -> Iterator[Callable[[np.ndarray], _Point]]:
-    """A function that evaluates the likelihood at a position, in one pass over the cached rows."""
+    """A function that evaluates the likelihood at a position, in one pass over cached rows.
+
+    Equal rows are cached once with their count. Measurements on a grid, such as minutes to one
+    decimal, have few distinct combinations, so the passes then stop growing with the table.
+    """
     cells = summary.evaluator()
     located = cells.locate(used)
+    distinct = located.groupBy(located.columns).agg(F.count("*").alias("_n"))
     sums = [
         F.expr(f"count_if(NOT ({family.support})) AS _invalid"),
-        *(F.expr(f"sum(_{name}) AS {name}") for name in _TOTALS),
-        *cells.vector_sums("_score"),
-        *cells.matrix_sums("_information"),
+        *(F.expr(f"sum(_n * _{name}) AS {name}") for name in _TOTALS),
+        *cells.vector_sums("_n * _score"),
+        *cells.matrix_sums("_n * _information"),
     ]
 
     # Sums can overflow at a wild trial position, which is then rejected.
     @np.errstate(invalid="ignore", over="ignore")
     def evaluate(position: np.ndarray) -> _Point:
-        rows = cells.evaluate(located, {"_eta": linear.whitener @ position})
+        rows = cells.evaluate(distinct, {"_eta": linear.whitener @ position})
         totals = family.contributions(rows).groupBy("_cell").agg(*sums).toArrow()
         if totals["_invalid"].to_numpy().any():
             allowed = family.support.replace("_y", summary.design.model.outcome)
@@ -200,7 +205,7 @@ def _likelihood(
             *(float(totals[name].to_numpy().sum()) for name in _TOTALS),
         )
 
-    with cached(located):
+    with cached(distinct):
         yield evaluate
 
 

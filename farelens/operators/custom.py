@@ -138,7 +138,7 @@ class MergeableReducer:
 
 @dataclass(frozen=True)
 class WholeGroupReducer:
-    """Any function from all of a group's values to a number.
+    """Any function from all of a group's values, as floats, to a number.
 
     It cannot be shared between tasks, so a group above `max_group_rows` is an error. Restate
     the statistic as a `MergeableReducer` or a `PositionalReducer` where groups can be that large.

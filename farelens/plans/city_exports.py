@@ -38,10 +38,10 @@ def load_exports(spark: SparkSession, folder: str, output_dir: str | None = None
 
     Returns one row per line with its `status`: ok, or the reason why it was set aside.
     """
-    exports = CsvFolder.open(spark, folder, EXPORT_SCHEMA)
+    accepted, rejected = CsvFolder.open(spark, folder, EXPORT_SCHEMA).accepted_and_rejected()
     tables = {
         name: table.select("file_path", _city(), *table.columns[1:])
-        for name, table in [("rides", exports.accepted()), ("quarantine", exports.rejected())]
+        for name, table in [("rides", accepted), ("quarantine", rejected)]
     }
     stored = write_tables(spark, output_dir, tables)
     set_aside = stored["quarantine"].select("file_path", "city", F.col("reason").alias("status"))

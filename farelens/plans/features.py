@@ -19,7 +19,7 @@ from farelens.operators.columns import (
 )
 from farelens.operators.filters import label_segments
 from farelens.operators.missing import nan_to_null
-from farelens.sources.tables import read_table
+from farelens.sources.tables import read_stored_table, read_table
 
 # The two largest markets.
 MAIN_CITY = "Brell Harbor"
@@ -51,7 +51,7 @@ def ride_filter_segments(
 
 def ride_column_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """A narrow ride table, with columns chosen by position, by name pattern and by name."""
-    rides = nan_to_null(read_table(spark, data_dir, "rides"))
+    rides = nan_to_null(read_stored_table(spark, data_dir, "rides"))
     chosen = select_columns(rides, "fare_usd", like="id", positions=slice(4))
     return rename_columns(drop_columns(chosen, "neighborhood_id"), {"fare_usd": "fare"})
 

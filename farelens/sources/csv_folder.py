@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from farelens.names import quote, quote_all
 from farelens.sources.csv_files import MISSING_MARKER
 from farelens.sources.text_files import path_within, read_lines
-from farelens.workspace import measure
+from farelens.workspace import measure, stage
 
 CSV_PATTERN = "*.csv"
 
@@ -63,17 +63,20 @@ class CsvFolder:
         records = self._records().where("_line != _header")
         return records.select("file_path", *quote_all(self._schema.names))
 
-    def accepted(self) -> DataFrame:
-        """The lines that match their header and the schema, as typed rows."""
-        records = self._records().where("_reason IS NULL")
-        return records.select("file_path", *quote_all(self._schema.names))
-
-    def rejected(self) -> DataFrame:
-        """All other lines, with their text as `line` and a `reason`."""
-        records = self._records().selectExpr("file_path", "_line AS line", "_reason AS reason")
+    def accepted_and_rejected(self) -> tuple[DataFrame, DataFrame]:
+        """Parse every line once, and return two tables.
+
+        The first has the lines that match their header and the schema, as typed rows. The second
+        has all others, with their text as `line` and a `reason`.
+        """
+        typed = ["file_path", *quote_all(self._schema.names)]
+        failed_line = "if(_reason IS NOT NULL, _line, NULL) AS _line"
+        parsed = stage(self._records().selectExpr(*typed, failed_line, "_reason"))
+        accepted = parsed.where("_reason IS NULL").select(typed)
+        failed = parsed.where("_reason IS NOT NULL").select("file_path", "_line", "_reason")
         # A header fails as data too. Removing it once leaves any repeat of it further down.
         headers = self._headers.select("file_path", "_header", F.lit(BAD_VALUE))
-        return records.where("reason IS NOT NULL").exceptAll(headers)
+        return accepted, failed.exceptAll(headers).toDF("file_path", "line", "reason")
 
     def _find_headers(self, lines: DataFrame, folder: str) -> DataFrame:
         """Per file: its first line, that line's number of fields, and where each column stands."""

@@ -66,5 +66,6 @@ def columnar_tables(spark: SparkSession, data_dir: str, main: str, *others: str)
 
 
 def read_stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<name>.parquet` with the columns and types that its files record."""
-    return spark.read.parquet(join_path(data_dir, f"{name}.parquet"))
+    """Read a table with the columns that its files really have, not the declared ones."""
+    parquet, csv = (join_path(data_dir, f"{name}.{kind}") for kind in ("parquet", "csv"))
+    return spark.read.parquet(parquet) if exists(spark, parquet) else read_csv(spark, csv)

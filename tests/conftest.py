@@ -18,6 +18,7 @@ from tests.support.awkward import write_awkward_tables, write_tables
 def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "2g",
+        "spark.default.parallelism": "8",
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving shows up any conversion of wall-clock times.
         "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -8,7 +8,7 @@ from itertools import product
 import pytest
 
 from farelens.catalog import FILE_JOBS
-from farelens.plans import city_exports, inspection
+from farelens.plans import city_exports, features, inspection
 from farelens.session import session_settings
 from farelens.sources.csv_files import read_csv, write_csv
 from farelens.sources.results import write_table
@@ -97,6 +97,12 @@ def test_one_large_csv_is_split_when_records_are_single_lines(spark, tmp_path):
         read_table(spark, folder, "rides")
 
 
+def test_selecting_a_column_that_the_files_lack_fails(spark, tmp_path):
+    folder = write_files(tmp_path, {"rides.csv": ["ride_id,fare_usd", "1,2.5"]})
+    with pytest.raises(KeyError, match="no such column: neighborhood_id"):
+        features.ride_column_selection(spark, folder)
+
+
 def test_a_table_is_not_written_over_other_files(spark, tmp_path, csv_file):
     for target in (str(tmp_path), csv_file):
         with pytest.raises(FileExistsError, match="holds table.csv"):
