@@ -35,18 +35,17 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def column_profile(df: DataFrame) -> DataFrame:
     """One row per column: its position, kind and missing values, and the table's shape."""
-    columns = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.lit(index).alias("column_index"),
-            F.lit(kind_of(field.dataType)).alias("kind"),
-            F.count("*").alias("n_rows"),
-            F.lit(len(df.columns)).alias("n_columns"),
-            F.count_if(is_missing(df, field.name)).alias("n_missing"),
-        )
-        for index, field in enumerate(df.schema)
-    ]
-    return df.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    missing = F.array(*(F.count_if(is_missing(df, name)) for name in df.columns))
+    counts = df.agg(F.count("*").alias("n_rows"), missing.alias("missing"))
+    kinds = [kind_of(field.dataType) for field in df.schema]
+    return counts.select("n_rows", F.posexplode("missing")).select(
+        F.get(F.lit(df.columns), "pos").alias("column_name"),
+        F.col("pos").alias("column_index"),
+        F.get(F.lit(kinds), "pos").alias("kind"),
+        "n_rows",
+        F.lit(len(kinds)).alias("n_columns"),
+        F.col("col").alias("n_missing"),
+    )
 
 
 def kind_of(data_type: T.DataType) -> str:
