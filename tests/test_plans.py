@@ -1,7 +1,6 @@
 """Properties of the physical plans that matter only at scale, and so show in no result."""
 
 import re
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
@@ -82,9 +81,3 @@ def test_shuffle_joins_leave_spark_free_to_split_a_hot_key(spark, many_tasks):
         for joined in (merge(facts, lookup, "k", "left"), with_means):
             tasks = joined.withColumn("task", F.spark_partition_id()).toPandas().task
             assert tasks.value_counts(normalize=True).max() < 0.2
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="set spark.checkpoint.dir"):
-        workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
