@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelens.functions import normal
+from farelens.functions.numeric import ratio
 from farelens.inference.coefficients import CONFIDENCE, Estimate
 from farelens.inference.distributions import critical_value, two_sided_p
 from farelens.inference.linear import fit_ols
@@ -54,36 +55,34 @@ def compare_arms(
             f"count({value}) AS n_{name}",
             f"{mean_sql(value)} AS mean_{name}",
             f"{scatter_sql(value, value)} AS _scatter_{name}",
-            f"try_divide({scatter_sql(value, value)}, count({value}) - 1) AS _var_{name}",
         ]
     rows = complete_cases(in_an_arm(df, arm), [*keys, outcome])
     arms = rows.groupBy(quote_all(keys)).agg(*map(F.expr, figures))
 
-    def both(template: str) -> str:
-        return "(" + " + ".join(template.format(name) for name in ARMS) + ")"
-
-    pooled = f"try_divide({both('_scatter_{0}')}, {both('n_{0}')} - 2)"
-    welch = both("try_divide(_var_{0}, n_{0})")
-    welch_spread = both("try_divide(pow(try_divide(_var_{0}, n_{0}), 2), n_{0} - 1)")
-    effects = arms.selectExpr(
-        *quote_all(keys),
-        *(f"{figure}_{name}" for figure in ("n", "mean") for name in ARMS),
-        *(f"sqrt(_var_{name}) AS std_{name}" for name in ARMS),
-        "mean_treated - mean_control AS ate",
-        f"sqrt({pooled} * {both('try_divide(1, n_{0})')}) AS se_classical",
-        f"sqrt({welch}) AS se_welch",
-        f"sqrt({both('try_divide(_var_{0}, n_{0} - 1)')}) AS se_hc3",
-        f"try_divide({welch} * {welch}, {welch_spread}) AS welch_df",
-    )
-    reach = critical_value(confidence)
-    tested = effects.selectExpr(
-        "*",
-        "try_divide(ate, se_welch) AS welch_t",
-        f"ate - {reach!r}D * se_hc3 AS ci_low",
-        f"ate + {reach!r}D * se_hc3 AS ci_high",
-        "try_divide(ate, se_hc3) AS _z",
-    )
-    return tested.withColumn("p", normal.two_sided_p("_z")).drop("_z")
+    n0, n1 = F.col("n_control"), F.col("n_treated")
+    scatter0, scatter1 = F.col("_scatter_control"), F.col("_scatter_treated")
+    variance0, variance1 = ratio(scatter0, n0 - 1), ratio(scatter1, n1 - 1)
+    noise0, noise1 = ratio(variance0, n0), ratio(variance1, n1)
+    noise_spread = ratio(noise0**2, n0 - 1) + ratio(noise1**2, n1 - 1)
+    pooled_variance = ratio(scatter0 + scatter1, n0 + n1 - 2)
+    estimates = {
+        "std_control": F.sqrt(variance0),
+        "std_treated": F.sqrt(variance1),
+        "ate": F.col("mean_treated") - F.col("mean_control"),
+        "se_classical": F.sqrt(ratio(pooled_variance, n0) + ratio(pooled_variance, n1)),
+        "se_welch": F.sqrt(noise0 + noise1),
+        "se_hc3": F.sqrt(ratio(variance0, n0 - 1) + ratio(variance1, n1 - 1)),
+        "welch_df": ratio((noise0 + noise1) ** 2, noise_spread),
+    }
+    margin = F.col("se_hc3") * critical_value(confidence)
+    tests = {
+        "welch_t": ratio("ate", "se_welch"),
+        "ci_low": F.col("ate") - margin,
+        "ci_high": F.col("ate") + margin,
+        "_z": ratio("ate", "se_hc3"),
+    }
+    tested = arms.withColumns(estimates).withColumns(tests)
+    return tested.withColumn("p", normal.two_sided_p("_z")).drop("_z", scatter0, scatter1)
 
 
 def welch_test(df: DataFrame, outcome: str, arm: str, by: Names = ()) -> DataFrame:
@@ -93,9 +92,9 @@ def welch_test(df: DataFrame, outcome: str, arm: str, by: Names = ()) -> DataFra
         return pd.Series(map(two_sided_p, statistics, degrees), dtype=float)
 
     comparison = compare_arms(df, outcome, arm, by)
-    return apply_to_rows(
-        comparison, vectorised(student_p, "double"), ["welch_t", "welch_df"], "welch_p"
-    )
+    # Spark has no Student distribution. This runs once per group, not once per row.
+    p_value = vectorised(student_p, "double")
+    return apply_to_rows(comparison, p_value, ["welch_t", "welch_df"], "welch_p")
 
 
 def regression_effect(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.functions.conditions import indicator
-from farelens.functions.numeric import finite, ratio
+from farelens.functions.numeric import finite, is_finite, ratio
 from farelens.inference.coefficients import Estimate
 from farelens.inference.linear import fit_ols
 from farelens.inference.terms import Factor, Model
@@ -48,7 +48,7 @@ def disparity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def disparity_binary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more per mile a ride from a high-minority neighborhood costs at equal distance."""
-    rides = _rides_with_exposure(spark, data_dir).where(finite("pct_minority").isNotNull())
+    rides = _rides_with_exposure(spark, data_dir).where(is_finite("pct_minority"))
     model = Model("fare_per_mile", [Factor("high_minority"), "distance_mi"])
     fit = fit_ols(rides, model, robust="HC3")
     gap = fit.coefficients.estimate("high_minority=1")

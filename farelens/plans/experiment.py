@@ -66,6 +66,7 @@ def ab_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
         is_minority=F.max("is_minority"),
     )
     users = non_finite_to_null(in_an_arm(read_table(spark, data_dir, "ab_test"), "treatment"))
+    # Joined straight from its aggregation, this side would keep Spark from splitting a hot key.
     traits = measure(traits).for_join()
     users = merge(users, traits, "user_id", "left", right_on="rider_id", match_nulls=False)
     values = pivot_longer(users, "treatment", ["spend_usd", "signup_year", "is_minority"])

@@ -23,7 +23,7 @@ from farelens.inference.experiments import (
 )
 from farelens.inference.families import LOGIT, POISSON, PROBIT
 from farelens.inference.glm import ConvergenceWarning, fit_glm
-from farelens.inference.linear import fit_ols
+from farelens.inference.linear import fit_ols, fit_ols_models
 from farelens.inference.scoring import predict, predict_glm
 from farelens.inference.terms import Factor, Model, crossed, interaction
 from farelens.inference.two_way import fit_two_way
@@ -124,6 +124,36 @@ def test_clustered_errors_with_factors(spark, frame, many_tasks):
     assert_equals_dense(fit.coefficients, expected, expected.clustered(frame.unit))
 
 
+def test_student_t_can_be_chosen_for_clustered_errors(spark, frame):
+    fit = fit_ols(spark.createDataFrame(frame), Model("y", ["w"]), cluster="unit", use_t=True)
+    slope = fit.coefficients.table(spark).where("term = 'w'").first()
+    assert slope.ci_high - slope.coef == pytest.approx(dense.student_95(34) * slope.se)
+    assert slope.p == pytest.approx(dense.student_p(slope.statistic, 34))
+
+
+def test_models_that_share_a_scan_keep_their_own_rows_and_computed_columns(spark, frame):
+    frame.loc[:49, "w"] = np.nan
+    models = {
+        "square": Model("y", ["z"], computed={"z": F.col("x") * F.col("x")}),
+        "product": Model("y", ["z", G], computed={"z": F.col("x") * F.col("w")}),
+    }
+    fits = fit_ols_models(spark.createDataFrame(frame), models)
+    assert [fit.n_dropped for fit in fits.values()] == [0, 50]
+    squares, products = frame.eval("z = x * x"), frame.eval("z = x * w").dropna()
+    for name, used, factors in [("square", squares, []), ("product", products, ["g"])]:
+        expected = Ols(design(used, ["z"], *factors), used.y)
+        assert_equals_dense(fits[name].coefficients, expected, expected.classical())
+
+
+def test_factors_can_be_dates_times_or_floats(spark, frame):
+    df = spark.createDataFrame(frame)
+    expected = Ols(design(frame, ["x"], "h"), frame.y)
+    for level in ["date_add(DATE '2025-01-01', int(h))", "timestamp_seconds(h)", "h / 3"]:
+        model = Model("y", ["x", Factor("level")], computed={"level": F.expr(level)})
+        fit = fit_ols(df, model, robust="HC3")
+        assert_equals_dense(fit.coefficients, expected, expected.robust(), ["x"])
+
+
 def test_perfect_and_saturated_fits(spark, frame):
     on_a_line = spark.createDataFrame(frame.assign(y=0.1 + frame.x / 3))
     exact = fit_ols(on_a_line, Model("y", ["x"]), robust="HC3")

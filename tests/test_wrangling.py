@@ -18,6 +18,7 @@ from farelens.operators.quantiles import PositionalReducer, quantile
 from farelens.operators.resample import DAILY, MONTH_END, WEEKLY, resample
 from farelens.operators.reshape import crosstab, pivot_longer, pivot_wider
 from farelens.operators.stacking import side_by_side, stack_rows
+from farelens.session import session_settings
 from tests.support.awkward import EDGE_TIMES
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -116,6 +117,20 @@ def test_quantiles_are_exact_however_the_values_are_spread(table, many_tasks, mo
     assert_same_rows(summarise(df, "g", **lower), expected, tolerance=0)
 
 
+def test_approximate_percentiles_narrow_a_bin_that_is_too_full(spark):
+    crowded = spark.range(20_000).selectExpr("0 AS g", "1e9 + id / 1024 AS x")
+    estimates = quantiles.approximate_percentiles(crowded, "g", "x", [0, 25, 90, 100])
+    for _, percent, n, estimate in rows_of(estimates):
+        position = (estimate - 1e9) * 1024 + 1
+        assert n == 20_000 and position.is_integer() and abs(position - 200 * percent) <= 21
+
+
+def test_infinite_values_have_their_place_among_the_quantiles(table):
+    df = table([(x,) for x in (-math.inf, 1.0, 3.0, math.inf)], "x DOUBLE")
+    named = {"low": ("x", quantile(0)), "middle": ("x", "median"), "high": ("x", quantile(0.9))}
+    assert rows_of(summarise(df, **named)) == [(-math.inf, 2.0, math.inf)]
+
+
 def test_group_stats_on_every_row_equal_transform(df, many_tasks):
     values = FRAME.groupby("g")["x.y"]
     expected = FRAME.assign(mean=values.transform("mean"), total=values.transform("sum"))
@@ -136,6 +151,7 @@ def test_whiskers_reach_the_fence_and_never_enter_the_box(table):
     df = table([(g, x) for g, values in groups.items() for x in values], "g STRING, x INT")
     expected = [("on the fence", 5, 2, 3, 4, 1, 7, 0), ("far out", 4, 1, 1, 25.75, 1, 25.75, 1)]
     assert_same_rows(box_stats(df, "g", "x"), expected)
+    assert_same_rows(box_stats(df.where("g = 'far out'"), [], "x"), [expected[1][1:]])
 
 
 def test_describe_and_profile(df):
@@ -163,6 +179,12 @@ def test_pivot_rejects_a_repeated_cell(table, kind):
         pivot_wider(df, "g", "hour", "n", levels=[1]).collect()
 
 
+def test_pivot_refuses_more_levels_than_can_be_columns(spark, df):
+    with session_settings(spark, {"spark.sql.pivotMaxValues": "3"}):
+        with pytest.raises(ValueError, match="too many to become columns"):
+            pivot_wider(df, "g", "id", "x.y")
+
+
 def test_crosstab_counts_zero_and_leaves_other_cells_missing(table):
     rows = [("a", 1, 2.0), ("a", 1, 4.0), ("a", 2, None), ("b", 2, 5.0)]
     rows += [(None, 3, 1.0), ("c", None, 1.0)]
