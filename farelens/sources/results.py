@@ -56,7 +56,9 @@ def write_table(df: DataFrame, folder: str) -> DataFrame:
     """Store a table as Parquet in place of any earlier version, and return what was stored."""
     spark = df.sparkSession
     check_replaceable(spark, folder)
-    df.write.parquet(folder, mode="overwrite")
+    # `_SUCCESS` is how a finished table is told from an interrupted one, so it is always written.
+    writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.parquet(folder, mode="overwrite")
     return spark.read.schema(df.schema).parquet(folder)
 
 

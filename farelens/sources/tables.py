@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from farelens.filesystem import exists, join_path
 from farelens.sources.csv_files import read_csv
@@ -45,7 +46,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     parquet, csv = (join_path(data_dir, f"{name}.{kind}") for kind in ("parquet", "csv"))
     if exists(spark, parquet):
-        return spark.read.schema(SCHEMAS[name]).parquet(parquet)
+        schema = StructType.fromDDL(SCHEMAS[name])
+        # Partition folders would otherwise add columns, or move them to the end.
+        return spark.read.schema(schema).parquet(parquet).selectExpr(*schema.names)
     if exists(spark, csv):
         multiline = spark.conf.get(CSV_MULTILINE, "true").lower() == "true"
         return read_csv(spark, csv, schema=SCHEMAS[name], multiline=multiline)

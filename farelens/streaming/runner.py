@@ -40,9 +40,11 @@ class Pace:
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         """A stream reader that keeps to this pace."""
+        # By default Spark passes over files modified more than a week before the newest one.
+        reader = spark.readStream.option("maxFileAge", "36500d")
         if self.files_per_batch is None:
-            return spark.readStream
-        return spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+            return reader
+        return reader.option("maxFilesPerTrigger", self.files_per_batch)
 
 
 CATCH_UP = Pace()

@@ -97,6 +97,13 @@ def test_one_large_csv_is_split_when_records_are_single_lines(spark, tmp_path):
         read_table(spark, folder, "rides")
 
 
+def test_a_partitioned_table_reads_like_a_plain_one(spark, datasets, tmp_path):
+    drivers = read_table(spark, datasets["small"], "drivers")
+    by_load = drivers.limit(4).selectExpr("*", "1 AS load")
+    by_load.write.parquet(str(tmp_path / "drivers.parquet"), partitionBy=["load", "signup_date"])
+    assert_same_rows(read_table(spark, str(tmp_path), "drivers"), drivers.limit(4))
+
+
 def test_selecting_a_column_that_the_files_lack_fails(spark, tmp_path):
     folder = write_files(tmp_path, {"rides.csv": ["ride_id,fare_usd", "1,2.5"]})
     with pytest.raises(KeyError, match="no such column: neighborhood_id"):

@@ -1,5 +1,6 @@
 """Streams against batch results, across stops, replayed batches and interrupted writes."""
 
+import os
 from functools import partial
 from pathlib import Path
 
@@ -7,6 +8,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from farelens.session import session_settings
 from farelens.streaming import jobs
 from farelens.streaming.keyed_table import KeyedTable
 from farelens.streaming.runner import Pace
@@ -30,7 +32,11 @@ def run_with_a_crash(spark, tmp_path):
         assert last > 0
         for record in (f"{last}", f".{last}.crc"):
             (commits / record).unlink(missing_ok=True)
+        delivered = set(inbox.rglob("*"))
         second_delivery(inbox)
+        # A backfill that is copied in keeps the modification times of long ago.
+        for path in set(inbox.rglob("*")) - delivered:
+            os.utime(path, (1e9, 1e9))
         job(spark, str(inbox), str(output)).finish()
         return job(spark, str(inbox), str(output)).finish()
 
@@ -135,3 +141,10 @@ def test_keyed_table_survives_replays_compaction_and_an_interrupted_write(spark,
     assert_same_rows(current, [(None, 4), *((f"new {batch_id}", 10) for batch_id in range(4))])
     folders_read = {Path(file).parts[-3] for file in current.inputFiles()}
     assert folders_read == {"batch-00000002", "batch-00000003"}
+
+
+def test_keyed_table_works_where_success_markers_are_switched_off(spark, tmp_path):
+    ids = KeyedTable(str(tmp_path), "id BIGINT")
+    with session_settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        ids.replace(spark.range(3), batch_id=0)
+    assert ids.read(spark).count() == 3
