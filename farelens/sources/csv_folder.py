@@ -1,8 +1,9 @@
 """A folder of CSV files in which every file has its own header, and each line is one record.
 
 Spark's CSV reader binds all files to one column order, and cannot tell a short line from one
-with empty fields. So the files are read as text, each line is joined to its file's header, and
-fields are picked by name. The work is split by lines, however large any one file is.
+with empty fields. So the files are read as text, and fields are picked by their place in the
+header. A small file is read in one piece, which puts its header beside its lines without a join,
+however many files there are. A large file is split across tasks and joined to its header.
 """
 
 from __future__ import annotations
@@ -15,15 +16,18 @@ from pyspark.sql import types as T
 
 from farelens.names import quote, quote_all
 from farelens.sources.csv_files import MISSING_MARKER
-from farelens.sources.text_files import path_within, read_lines
+from farelens.sources.text_files import path_within, read_lines, read_whole_files
 from farelens.workspace import measure, stage
 
 CSV_PATTERN = "*.csv"
+SMALL_FILE_BYTES = 16 * 2**20
 
 # Why a line is rejected: it has more or fewer fields than its header, or one has the wrong type.
 FIELD_COUNT = "field_count"
 BAD_VALUE = "bad_value"
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 # One field and its comma: either wrapped in quotes, with inner quotes doubled, or without commas.
 _FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
@@ -45,18 +49,28 @@ class CsvFolder:
     `file_path`, the file's path within the folder.
     """
 
-    def __init__(self, lines: DataFrame, folder: str, schema: str) -> None:
-        """Take the `read_lines` rows of whole files under `folder`, such as one stream batch."""
+    def __init__(
+        self, lines: DataFrame, folder: str, schema: str, small_files: DataFrame | None = None
+    ) -> None:
+        """Take some files as `read_lines` rows, such as a stream's batch, and others whole."""
         self._schema = T.StructType.fromDDL(schema)
-        headers = measure(self._find_headers(lines, folder))
+        headers = measure(self._with_layout(_first_lines(lines, folder)))
         self._headers = headers.table
-        filled = lines.where("line != ''").selectExpr("file_uri", "line AS _line")
-        self._lines = filled.join(headers.for_join(), "file_uri")
+        split_files = lines.selectExpr("file_uri", "line AS _line")
+        self._lines = split_files.join(headers.for_join(), "file_uri").drop("file_uri")
+        if small_files is not None:
+            inside = self._with_layout(_header_and_rest(small_files))
+            # A plain `explode` gets a filter for empty lists, which would cut each file up again.
+            inside = inside.withColumn("_line", F.explode_outer("_rest")).drop("_rest")
+            self._lines = self._lines.unionByName(inside) if headers.rows else inside
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, schema: str) -> CsvFolder:
         """Read all files that end in `.csv`, in the folder and the folders below it."""
-        return cls(read_lines(spark.read, folder, CSV_PATTERN), folder, schema)
+        is_small = F.col("file_size") <= SMALL_FILE_BYTES
+        lines = read_lines(spark.read, folder, CSV_PATTERN).where(~is_small)
+        small_files = read_whole_files(spark, folder, CSV_PATTERN).where(is_small)
+        return cls(lines, folder, schema, small_files)
 
     def readable_values(self) -> DataFrame:
         """Every data line, however malformed, with null for each value that cannot be read."""
@@ -74,26 +88,17 @@ class CsvFolder:
         parsed = stage(self._records().selectExpr(*typed, failed_line, "_reason"))
         accepted = parsed.where("_reason IS NULL").select(typed)
         failed = parsed.where("_reason IS NOT NULL").select("file_path", "_line", "_reason")
-        # A header fails as data too. Removing it once leaves any repeat of it further down.
+        # A large file's header has failed as data. Removing it once leaves any repeat further down.
         headers = self._headers.select("file_path", "_header", F.lit(BAD_VALUE))
         return accepted, failed.exceptAll(headers).toDF("file_path", "line", "reason")
 
-    def _find_headers(self, lines: DataFrame, folder: str) -> DataFrame:
-        """Per file: its first line, that line's number of fields, and where each column stands."""
-        first_lines = (
-            lines.where("opens_file")
-            .withColumn("_order", F.monotonically_increasing_id())
-            .groupBy("file_uri")
-            .agg(F.min_by("line", "_order").alias("_header"))
-            .withColumn("_names", F.transform(_split("_header"), _unquoted))
-        )
-        places = [
-            (F.array_position("_names", name).cast("int") - 1).alias(f"_place{index}")
-            for index, name in enumerate(self._schema.names)
-        ]
-        file_path = path_within(lines.sparkSession, folder, F.col("file_uri")).alias("file_path")
-        width = F.array_size("_names").alias("_width")
-        return first_lines.select("file_uri", file_path, "_header", width, *places)
+    def _with_layout(self, files: DataFrame) -> DataFrame:
+        """Add the `_width` of each file's `_header`, and the `_place<i>` of each column in it."""
+        layout = {"_width": F.array_size("_names")}
+        for index, name in enumerate(self._schema.names):
+            layout[f"_place{index}"] = F.array_position("_names", name).cast("int") - 1
+        named = files.withColumn("_names", F.transform(_split("_header"), _unquoted))
+        return named.withColumns(layout).drop("_names")
 
     def _records(self) -> DataFrame:
         """Each line with its typed values, and the `_reason` for rejecting it if there is one."""
@@ -105,13 +110,32 @@ class CsvFolder:
             values[field.name] = F.when(F.expr(given), _typed(F.col(text), field.dataType))
             misfits.append(f"({given} AND {quote(field.name)} IS NULL)")
 
-        records = self._lines
+        records = self._lines.where("_line != ''")
         for step in ({"_fields": _split("_line")}, texts, values):
             records = _compute_once(records, step)
         reason = F.when(F.expr("array_size(_fields) != _width"), FIELD_COUNT)
         return records.withColumn("_reason", reason.when(F.expr(" OR ".join(misfits)), BAD_VALUE))
 
 
+def _first_lines(lines: DataFrame, folder: str) -> DataFrame:
+    """The `_header` of each file, from rows that are its lines."""
+    return (
+        lines.where("opens_file")
+        .withColumn("_order", F.monotonically_increasing_id())
+        .groupBy("file_uri")
+        .agg(F.min_by("line", "_order").alias("_header"))
+        .withColumn("file_path", path_within(lines.sparkSession, folder, F.col("file_uri")))
+    )
+
+
+def _header_and_rest(files: DataFrame) -> DataFrame:
+    """The `_header` and the `_rest` of the lines of each file, cut as Spark's text reader would."""
+    lines = F.split(F.ltrim("content", F.lit(_BYTE_ORDER_MARK)), r"\r\n?|\n").alias("lines")
+    return files.select("file_path", lines).selectExpr(
+        "file_path", "lines[0] AS _header", "slice(lines, 2, size(lines)) AS _rest"
+    )
+
+
 def _split(line: str) -> Column:
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
     return F.when(F.col(line).contains('"'), quoted).otherwise(F.split(line, ","))

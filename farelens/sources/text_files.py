@@ -14,25 +14,28 @@ from farelens.names import ColumnOrName, as_column
 
 
 def read_whole_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """One row per file under the folder: its `file_path` within it and its whole `content`.
+    """One row per file under the folder: its `file_path` within it, `file_size` and `content`.
 
     The content is the file's own bytes taken as UTF-8. No extension makes it be unpacked.
     """
     files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
     file_path = path_within(spark, folder, F.col("_metadata.file_path"))
-    return files.select(file_path.alias("file_path"), F.col("content").cast("string"))
+    return files.select(
+        file_path.alias("file_path"), "_metadata.file_size", F.col("content").cast("string")
+    )
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, folder: str, pattern: str) -> DataFrame:
     """One row per `line` of the matching files under the folder, as a table or as a stream.
 
-    Large files are split across tasks. `file_uri` names a line's file, and `opens_file` is true
-    in the split that holds the file's first line.
+    Large files are split across tasks. `file_uri` and `file_size` describe a line's file, and
+    `opens_file` is true in the split that holds the file's first line.
     """
     lines = reader.text(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
     return lines.selectExpr(
         "value AS line",
         "_metadata.file_path AS file_uri",
+        "_metadata.file_size",
         "_metadata.file_block_start = 0 AS opens_file",
     )
 

@@ -11,6 +11,7 @@ from farelens.catalog import FILE_JOBS
 from farelens.plans import city_exports, features, inspection
 from farelens.session import session_settings
 from farelens.sources.csv_files import read_csv, write_csv
+from farelens.sources.csv_folder import CsvFolder
 from farelens.sources.results import write_table
 from farelens.sources.tables import CSV_MULTILINE, read_table
 from tests.support.compare import assert_same_rows, rows_of
@@ -35,6 +36,14 @@ def exports(tmp_path):
     return write_files(tmp_path / "in box+1", DIRTY_FILES)
 
 
+@pytest.fixture(params=[2**20, 200, 0], ids=["all small", "some large", "all large"])
+def file_sizes(request, spark, monkeypatch, many_tasks):
+    """Move the border between small and large files, and cut the large ones into many splits."""
+    monkeypatch.setattr("farelens.sources.csv_folder.SMALL_FILE_BYTES", request.param)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        yield
+
+
 def test_inferred_types_ignore_missing_markers_and_keep_wall_clock_times(spark, csv_file):
     inferred = read_csv(spark, csv_file)
     assert [kind for _, kind in inferred.dtypes] == ["int", "date", "timestamp_ntz", "double"]
@@ -125,22 +134,26 @@ def test_first_look_reports_types_shape_and_first_rows(spark, tmp_path, caplog):
     assert "ride_id int, city string" in caplog.text
 
 
-@pytest.mark.parametrize("split_size", ["128m", "200"])
-def test_exports_load_under_their_own_headers(spark, exports, tmp_path, many_tasks, split_size):
+def test_exports_load_under_their_own_headers(spark, exports, tmp_path, file_sizes):
     output = tmp_path / "out"
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_size}):
-        loaded = city_exports.load_exports(spark, exports, str(output))
+    loaded = city_exports.load_exports(spark, exports, str(output))
     assert_same_rows(loaded, expected_load(DIRTY_FILES))
     set_aside = spark.read.parquet(str(output / "quarantine")).where(f"line IN (' ', '{HEADER}')")
     origin = ("drop_1/Brell_Harbor.csv", "Brell Harbor")
     assert_same_rows(set_aside, [(*origin, " ", "field_count"), (*origin, HEADER, "bad_value")])
 
 
-def test_windows_line_ends_make_no_difference(spark, tmp_path):
-    loaded = city_exports.load_exports(spark, write_files(tmp_path, DIRTY_FILES, "\r\n"))
+def test_windows_line_ends_and_byte_order_marks_make_no_difference(spark, tmp_path, file_sizes):
+    marked = {path: ["\ufeff" + header, *rest] for path, (header, *rest) in DIRTY_FILES.items()}
+    loaded = city_exports.load_exports(spark, write_files(tmp_path, marked, "\r\n"))
     assert_same_rows(loaded, expected_load(DIRTY_FILES))
 
 
+def test_small_files_are_parsed_without_a_join_or_a_shuffle(spark, exports, capsys):
+    CsvFolder.open(spark, exports, city_exports.PICKUP_SCHEMA).readable_values().explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_daily_counts_are_the_same_after_a_rerun(spark, exports, tmp_path):
     for _ in range(2):
         counts = city_exports.export_daily_counts(spark, exports, str(tmp_path / "out"))
