@@ -1,3 +1,5 @@
+"""Runs the command line."""
+
 from farelens.cli import main
 
 if __name__ == "__main__":

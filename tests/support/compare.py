@@ -56,7 +56,9 @@ def _close(one: Any, other: Any, tolerance: float) -> bool:
 
 def _sort_key(row: tuple) -> list[tuple]:
     def rank(value: Any) -> tuple:
-        if isinstance(value, (int, float)):
+        if isinstance(value, int):
+            return 1, value, ""
+        if isinstance(value, float):
             # The odd shift keeps values with few decimals away from the edge of a rounding step.
             return 1, round(value + 1.234e-8, 6), ""
         return (0, 0, "") if value is None else (2, 0, str(value))
