@@ -32,7 +32,7 @@ class TooManyLevels(ValueError):
     def __init__(self, factors: Sequence[str]) -> None:
         super().__init__(
             f"too many levels of {', '.join(factors)} to estimate a coefficient for each;"
-            " absorb the large factor with fit_within or fit_two_way"
+            " absorb the large factor with fit_with_effects, fit_within or fit_two_way"
         )
 
 

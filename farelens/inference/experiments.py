@@ -13,6 +13,7 @@ from farelens.functions import normal
 from farelens.functions.numeric import ratio
 from farelens.inference.coefficients import CONFIDENCE, Estimate
 from farelens.inference.distributions import critical_value, two_sided_p
+from farelens.inference.effects import fit_with_effects
 from farelens.inference.linear import fit_ols
 from farelens.inference.moments import mean_sql, scatter_sql
 from farelens.inference.terms import Factor, Model, Term, crossed
@@ -98,16 +99,24 @@ def welch_test(df: DataFrame, outcome: str, arm: str, by: Names = ()) -> DataFra
 
 
 def regression_effect(
-    df: DataFrame, outcome: str, arm: str, controls: Sequence[Term] = (), robust: str | None = "HC3"
+    df: DataFrame,
+    outcome: str,
+    arm: str,
+    controls: Sequence[Term] = (),
+    *,
+    strata: str | None = None,
+    robust: str | None = "HC3",
 ) -> tuple[Estimate, int]:
     """The treatment effect as a regression coefficient, and the number of rows used.
 
-    Controls that predict the outcome reduce its error.
+    Controls, and one effect for each of the `strata`, reduce its error if they predict the outcome.
     """
-    fit = fit_ols(in_an_arm(df, arm), Model(outcome, [Factor(arm), *controls]), robust=robust)
-    if len(fit.summary.design.levels[0]) < len(ARMS):
-        return Estimate(arm), fit.n
-    return fit.coefficients.estimate(fit.coefficients.names[1]), fit.n
+    model = Model(outcome, [Factor(arm), *controls], computed={arm: as_column(arm).cast("int")})
+    if strata is None:
+        fit = fit_ols(in_an_arm(df, arm), model, robust=robust)
+    else:
+        fit = fit_with_effects(in_an_arm(df, arm), model, strata, robust=robust)
+    return fit.coefficients.estimate(f"{arm}={ARMS['treated']}"), fit.n
 
 
 def difference_in_differences(

@@ -82,3 +82,9 @@ def matrices(table: pa.Table, prefix: str, width: int) -> np.ndarray:
     for i, j in index_pairs(width):
         result[:, i, j] = result[:, j, i] = table[f"{prefix}{i}_{j}"].to_numpy()
     return result
+
+
+def summed_matrix(df: DataFrame, entry: str, width: int) -> np.ndarray:
+    """The symmetric matrix of sums over all rows of `entry`, SQL with places for i and j."""
+    totals = sums({f"_total{i}_{j}": entry.format(i, j) for i, j in index_pairs(width)})
+    return matrices(df.agg(*totals).fillna(0).toArrow(), "_total", width)[0]

@@ -23,21 +23,24 @@ LEVERAGE_POWERS = {"HC0": 0, "HC2": 1, "HC3": 2}
 _FULL_LEVERAGE = 1 - 1e-9
 
 
+def robust_weight_sql(kind: str) -> str:
+    """SQL for a row's weight in a robust covariance, from its `_y`, `_fit` and `_leverage`."""
+    discount = " * ".join(["1D", *["(1 - _leverage)"] * LEVERAGE_POWERS[kind]])
+    return f"if(_leverage < {_FULL_LEVERAGE}D, (_y - _fit) * (_y - _fit) / ({discount}), 0D)"
+
+
 def robust_covariance(
     used: DataFrame, summary: CellSummary, solution: LeastSquares, kind: str
 ) -> np.ndarray:
     """Heteroskedasticity-consistent covariance (MacKinnon and White 1985)."""
-    power = LEVERAGE_POWERS[kind]
     if not summary.design.model.variables:
-        return _from_cell_moments(summary, solution, power)
+        return _from_cell_moments(summary, solution, LEVERAGE_POWERS[kind])
 
     cells = summary.evaluator()
     located = cells.locate(used)
-    discount = " * ".join(["1D", *["(1 - _leverage)"] * power])
-    weight = f"if(_leverage < {_FULL_LEVERAGE}D, (_y - _fit) * (_y - _fit) / ({discount}), 0D)"
     sums = (
         cells.evaluate(located, {"_fit": solution.coef}, {"_leverage": solution.whitener})
-        .withColumn("_weight", F.expr(weight))
+        .withColumn("_weight", F.expr(robust_weight_sql(kind)))
         .groupBy("_cell")
         .agg(*cells.matrix_sums("_weight"))
         .toArrow()

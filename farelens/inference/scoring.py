@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -12,13 +12,11 @@ from farelens.functions.numeric import constant
 from farelens.inference.algebra import gram_root
 from farelens.inference.coefficients import CONFIDENCE
 from farelens.inference.distributions import critical_value
+from farelens.inference.effects import AbsorbedFit
 from farelens.inference.glm import GlmFit
 from farelens.inference.linear import LinearFit
-from farelens.inference.rowwise import CellEvaluator
-from farelens.inference.summary import CellSummary
-from farelens.inference.within import WithinFit
+from farelens.inference.terms import Model
 from farelens.names import quote_all
-from farelens.operators.missing import drop_missing
 
 # Values of the `status` column. A row that is not OK gets null predictions; in particular, a
 # level that training never saw is not scored as if it were the baseline.
@@ -27,26 +25,21 @@ INCOMPLETE = "incomplete"
 UNSEEN_LEVEL = "unseen_level"
 
 
-def predict(fit: LinearFit, df: DataFrame, confidence: float = CONFIDENCE) -> DataFrame:
+def predict(
+    fit: LinearFit | AbsorbedFit, df: DataFrame, confidence: float = CONFIDENCE
+) -> DataFrame:
     """Add to every row a `status`, the predicted `mean`, and its uncertainty.
 
     `mean_se`, `mean_ci_lower` and `mean_ci_upper` describe the mean, and `obs_ci_lower` and
     `obs_ci_upper` a single new outcome. All are null for a row that the training data say nothing
-    about, such as a new value of a variable that was constant.
+    about, such as a new value of a variable that was constant. With absorbed effects, `mean_se`
+    is always the classical error.
     """
-    solution = fit.solution
-    has_errors = bool(np.isfinite(fit.rotated_covariance).all())
-    squared = {"_breach": solution.relations}
-    if has_errors:
-        squared["_variance"] = solution.whitener @ gram_root(fit.rotated_covariance).T
-    scored = _score(fit.summary, df, solution.coef, squared)
-
-    mean = F.expr("if(_breach <= 1, _eta, NULL)")
-    variance = F.expr("if(_breach <= 1, _variance, NULL)" if has_errors else "double(NULL)")
+    mean, variance = (F.expr(f"if(_breach <= 1, {name}, NULL)") for name in ("_fit", "_variance"))
     mean_se, obs_se = F.sqrt(variance), F.sqrt(variance + constant(fit.residual_variance))
     reach = constant(critical_value(confidence, fit.coefficients.degrees))
     predictions = {
-        "status": F.col("_status"),
+        "status": _status(),
         "mean": mean,
         "mean_se": mean_se,
         "mean_ci_lower": mean - reach * mean_se,
@@ -54,55 +47,52 @@ def predict(fit: LinearFit, df: DataFrame, confidence: float = CONFIDENCE) -> Da
         "obs_ci_lower": mean - reach * obs_se,
         "obs_ci_upper": mean + reach * obs_se,
     }
-    return _extended(df, scored, predictions)
+    return _extended(df, _score_linear(fit, df, with_outcome=False), predictions)
 
 
 def predict_glm(fit: GlmFit, df: DataFrame) -> DataFrame:
     """Add to every row a `status` and the predicted `mean`, a probability for a 0/1 outcome."""
-    scored = _score(fit.summary, df, fit.coefficients.values)
-    return _extended(df, scored, {"status": F.col("_status"), "mean": fit.family.mean("_eta")})
+    cells = fit.summary.evaluator(for_new_rows=True)
+    located = cells.locate(_encode(fit.summary.design.model, df, with_outcome=False))
+    scored = cells.evaluate(located, {"_fit": fit.coefficients.values})
+    return _extended(df, scored, {"status": _status(), "mean": fit.family.mean("_fit")})
 
 
-def residuals(fit: LinearFit, df: DataFrame) -> DataFrame:
+def residuals(fit: LinearFit | AbsorbedFit, df: DataFrame) -> DataFrame:
     """The rows that are complete for the model, with their `fitted` value and `residual`."""
-    rows = drop_missing(fit.model.encode(df), fit.model.input_columns)
-    cells = fit.summary.evaluator(for_new_rows=True)
-    scored = cells.evaluate(cells.locate(rows), {"_fit": fit.solution.coef})
+    scored = _score_linear(fit, df, with_outcome=True).where("NOT _incomplete AND _y IS NOT NULL")
     return _extended(df, scored, {"fitted": F.col("_fit"), "residual": F.expr("_y - _fit")})
 
 
-def unit_effects(fit: WithinFit, df: DataFrame) -> DataFrame:
-    """The effects that `fit_within` absorbed from `df`: each unit with its `n` rows and `effect`.
+def _score_linear(fit: LinearFit | AbsorbedFit, df: DataFrame, with_outcome: bool) -> DataFrame:
+    """Add `_fit`, its `_variance`, and `_breach`, which is above 1 if the fit is arbitrary."""
+    if isinstance(fit, AbsorbedFit):
+        scored = fit.evaluate(_encode(fit.model, df, with_outcome, keys=[fit.unit]))
+        return scored.withColumn("_variance", F.col("_leverage") * constant(fit.residual_variance))
 
-    An effect is the unit's own intercept, so it is its outcome at the factors' baselines.
-    """
-    design = fit.design
-    cells = CellEvaluator(design, design.grid(), centre=np.zeros(len(design.model.variables)))
-    located = cells.locate(design.model.complete_rows(df, _unit=fit.unit))
-    scored = cells.evaluate(located, {"_fit": fit.classical.values})
-    return scored.groupBy(F.col("_unit").alias(fit.unit)).agg(
-        F.count("*").alias("n"), F.expr("avg(_y - _fit) AS effect")
-    )
+    solution, cells = fit.solution, fit.summary.evaluator(for_new_rows=True)
+    located = cells.locate(_encode(fit.model, df, with_outcome))
+    squared = {"_breach": solution.relations}
+    if np.isfinite(fit.rotated_covariance).all():
+        squared["_variance"] = solution.whitener @ gram_root(fit.rotated_covariance).T
+    else:
+        located = located.withColumn("_variance", constant(np.nan))
+    return cells.evaluate(located, {"_fit": solution.coef}, squared)
+
+
+def _encode(model: Model, df: DataFrame, with_outcome: bool, keys: Sequence[str] = ()) -> DataFrame:
+    """The encoded rows, marked `_incomplete` where an input or one of the `keys` is missing."""
+    inputs = [*quote_all(keys), *model.factor_columns, *model.variable_columns]
+    incomplete = F.expr(" OR ".join(["false", *(f"{column} IS NULL" for column in inputs)]))
+    return model.encode(df, with_outcome=with_outcome).withColumn("_incomplete", incomplete)
+
+
+def _status() -> Column:
+    unusable = F.when(F.col("_incomplete"), INCOMPLETE).when(F.isnull("_fit"), UNSEEN_LEVEL)
+    return unusable.otherwise(OK)
 
 
 def _extended(df: DataFrame, scored: DataFrame, added: Mapping[str, Column]) -> DataFrame:
     """The columns of `df` and the `added` ones, without the working columns of `scored`."""
     kept = quote_all(name for name in df.columns if name not in added)
     return scored.select(*kept, *(column.alias(name) for name, column in added.items()))
-
-
-def _score(
-    summary: CellSummary,
-    df: DataFrame,
-    coef: np.ndarray,
-    squared: Mapping[str, np.ndarray] | None = None,
-) -> DataFrame:
-    """Add `_status`, the linear predictor `_eta`, and the `squared` forms."""
-    model = summary.design.model
-    cells = summary.evaluator(for_new_rows=True)
-    inputs = [*model.factor_columns, *model.variable_columns]
-    incomplete = F.expr(" OR ".join(["false", *(f"{column} IS NULL" for column in inputs)]))
-    encoded = model.encode(df, with_outcome=False).withColumn("_incomplete", incomplete)
-    scored = cells.evaluate(cells.locate(encoded), {"_eta": coef}, squared)
-    status = F.when(F.col("_incomplete"), INCOMPLETE).when(F.isnull("_cell"), UNSEEN_LEVEL)
-    return scored.withColumn("_status", status.otherwise(OK))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from farelens.inference.absorb import absorb_two_way
 from farelens.inference.algebra import gram_root, least_squares
 from farelens.inference.coefficients import Coefficients, cluster_scale
-from farelens.inference.moments import index_pairs, matrices, sums
+from farelens.inference.moments import index_pairs, summed_matrix, sums
 from farelens.inference.terms import Model
 from farelens.workspace import measure
 
@@ -63,11 +63,11 @@ def fit_two_way(
     products = {f"_product{i}_{j}": f"_net{i} * _net{j}" for i, j in index_pairs(len(values))}
     units = measure(net.rows.groupBy("_unit").agg(*sums(products))).table
 
-    gram = _summed_matrix(units, "_product{0}_{1}", len(values))
+    gram = summed_matrix(units, "_product{0}_{1}", len(values))
     solution = least_squares(gram_root(gram), np.sqrt(net.variation), np.sqrt(net.squares))
     scores = _unit_scores(units, residual=np.append(-solution.coef, 1) * (solution.ssr > 0))
     bread = solution.whitener @ solution.whitener.T
-    covariance = bread @ _summed_matrix(scores, "_score{0} * _score{1}", len(bread)) @ bread
+    covariance = bread @ summed_matrix(scores, "_score{0} * _score{1}", len(bread)) @ bread
 
     n_units, n_periods = net.n_levels["_unit"], net.n_levels["_period"]
     factor = cluster_scale(n_units, net.n, n_periods + solution.rank)
@@ -88,9 +88,3 @@ def _unit_scores(units: DataFrame, residual: np.ndarray) -> DataFrame:
         return f"{' + '.join(parts)} AS _score{i}"
 
     return units.selectExpr(*map(score, range(len(residual) - 1)))
-
-
-def _summed_matrix(df: DataFrame, entry: str, width: int) -> np.ndarray:
-    """The symmetric matrix of sums over all rows of `entry`, SQL with places for i and j."""
-    totals = sums({f"_total{i}_{j}": entry.format(i, j) for i, j in index_pairs(width)})
-    return matrices(df.agg(*totals).fillna(0).toArrow(), "_total", width)[0]

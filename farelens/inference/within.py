@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from farelens.inference.algebra import gram_root, least_squares, with_outcome
+from farelens.inference.algebra import LeastSquares, gram_root, least_squares, with_outcome
 from farelens.inference.coefficients import Coefficients, cluster_scale, quotient
 from farelens.inference.design import INTERCEPT, Design
 from farelens.inference.group_products import expand, sum_group_products
@@ -37,7 +37,7 @@ class WithinFit:
     """
 
     design: Design
-    unit: str
+    solution: LeastSquares
     classical: Coefficients
     clustered: Coefficients
     n: int
@@ -62,10 +62,10 @@ def fit_within(df: DataFrame, model: Model, unit: str) -> WithinFit:
     used = model.complete_rows(df, _unit=unit)
     entries = group_moments(used, ["_unit", *model.factor_columns], values).repartition("_unit")
     with cached(entries):
-        return _fit(entries, model, unit)
+        return _fit(entries, model)
 
 
-def _fit(entries: DataFrame, model: Model, unit: str) -> WithinFit:
+def _fit(entries: DataFrame, model: Model) -> WithinFit:
     width = len(model.variables) + 1
     cells = _pool_units(entries, model, width)
     design = Design(model, cells)
@@ -107,7 +107,7 @@ def _fit(entries: DataFrame, model: Model, unit: str) -> WithinFit:
     )
     classical_covariance = quotient(solution.ssr, n - rank) * whitener @ whitener.T
     classical = replace(clustered, covariance=classical_covariance, degrees=n - rank)
-    return WithinFit(design, unit, classical, clustered, n, n_units, rank)
+    return WithinFit(design, solution, classical, clustered, n, n_units, rank)
 
 
 def _pool_units(entries: DataFrame, model: Model, width: int) -> pa.Table:

@@ -28,7 +28,6 @@ from farelens.operators.missing import non_finite_to_null
 from farelens.operators.profile import column_profile, describe
 from farelens.operators.reshape import pivot_longer
 from farelens.operators.stacking import side_by_side
-from farelens.plans.fare_models import CITY
 from farelens.plans.reporting import term_table
 from farelens.sources.results import inline_table, write_tables
 from farelens.sources.tables import columnar_tables, read_table
@@ -159,7 +158,7 @@ def error_reduction(plain: Estimate, adjusted: Estimate) -> float:
 
 def _report(users: DataFrame) -> DataFrame:
     plain, _ = regression_effect(users, "spend_usd", "treatment")
-    adjusted, _ = regression_effect(users, "spend_usd", "treatment", [CITY])
+    adjusted, _ = regression_effect(users, "spend_usd", "treatment", strata="city")
     effects = {
         "ate": plain.coef,
         "se": plain.se,

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from farelens.functions.numeric import constant
 from farelens.inference.diagnostics import residual_diagnostics
+from farelens.inference.effects import AbsorbedFit, fit_with_effects
 from farelens.inference.linear import fit_lines, fit_ols, fit_ols_models
-from farelens.inference.scoring import predict, residuals, unit_effects
+from farelens.inference.scoring import predict, residuals
 from farelens.inference.terms import Factor, Model, crossed
 from farelens.inference.two_way import fit_two_way
 from farelens.inference.within import fit_within
@@ -100,7 +101,7 @@ def fare_fixed_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def driver_fare_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's effect in `fare_fixed_effects`: their base fare net of distance and city."""
     rides = read_table(spark, data_dir, "rides")
-    return unit_effects(fit_within(rides, CITY_MODEL, "driver_id"), rides)
+    return AbsorbedFit(rides, CITY_MODEL, "driver_id").effects()
 
 
 def fare_panel_two_way(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +158,7 @@ def fare_fit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def fare_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ride that the fare model uses, with its fitted fare and its residual."""
     rides = read_table(spark, data_dir, "rides")
-    explained = residuals(fit_ols(rides, FARE_MODEL), rides)
+    explained = residuals(fit_with_effects(rides, FARE_MODEL.without(CITY), "city"), rides)
     return explained.select("ride_id", "city", "fare_usd", "fitted", "residual")
 
 
@@ -189,7 +190,7 @@ def fare_predict_intervals(
 
 def request_fare_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fare quote with a prediction interval for every request, learned from past rides."""
-    fit = fit_ols(read_table(spark, data_dir, "rides"), CITY_MODEL)
+    fit = fit_with_effects(read_table(spark, data_dir, "rides"), DISTANCE_MODEL, "city")
     return predict(fit, read_table(spark, data_dir, "ride_requests")).select(
         "request_id",
         city_status(),

@@ -14,6 +14,7 @@ from farelens.inference.absorb import ConvergenceError
 from farelens.inference.coefficients import FewClustersWarning
 from farelens.inference.design import TooManyLevels
 from farelens.inference.diagnostics import residual_diagnostics
+from farelens.inference.effects import AbsorbedFit, fit_with_effects
 from farelens.inference.experiments import (
     POLICY_EFFECT,
     compare_arms,
@@ -23,8 +24,8 @@ from farelens.inference.experiments import (
 )
 from farelens.inference.families import LOGIT, POISSON, PROBIT
 from farelens.inference.glm import ConvergenceWarning, fit_glm
-from farelens.inference.linear import fit_ols, fit_ols_models
-from farelens.inference.scoring import predict, predict_glm
+from farelens.inference.linear import LinearFit, fit_ols, fit_ols_models
+from farelens.inference.scoring import predict, predict_glm, residuals
 from farelens.inference.terms import Factor, Model, crossed, interaction
 from farelens.inference.two_way import fit_two_way
 from farelens.inference.within import fit_within
@@ -199,6 +200,35 @@ def test_absorbed_rank_counts_unconnected_markets(spark, frame, many_tasks):
     assert_equals_dense(fit.clustered, expected, expected.clustered(frame.unit), ["x", "h=10"])
 
 
+@pytest.mark.parametrize("robust", [None, "HC3"])
+def test_absorbed_effects_score_exactly_as_dummies_do(spark, frame, table, many_tasks, robust):
+    frame.loc[0, "unit"], frame.loc[1, "y"] = 99, np.nan
+    df, model = spark.createDataFrame(frame.assign(fixed=1.5)), Model("y", ["x", "fixed", G])
+    coded = fit_with_effects(df, model, "unit", robust=robust)
+    absorbed = AbsorbedFit(df, model, "unit", robust)
+    assert isinstance(coded, LinearFit)
+
+    def estimates(fit):
+        return [astuple(fit.coefficients.estimate(term)) for term in ("x", "fixed", "g=c")]
+
+    assert_same_rows(estimates(absorbed), estimates(coded))
+    assert_same_rows(residuals(absorbed, df), residuals(coded, df))
+    if robust is None:
+        rows = [(2.0, 1.5, "b", unit) for unit in (3, 99, 500, None)]
+        rows += [(2.0, 9.0, "b", 3), (2.0, 1.5, "z", 3), (None, 1.5, "a", 3)]
+        new = table(rows, "x DOUBLE, fixed DOUBLE, g STRING, unit BIGINT")
+        assert_same_rows(predict(absorbed, new), predict(coded, new))
+
+
+def test_an_experiment_can_have_any_number_of_strata(spark):
+    pairs = spark.range(12_000).selectExpr("id DIV 2 AS pair", "id % 2 AS arm", "id + sin(id) AS y")
+    effect, n = regression_effect(pairs, "y", "arm", strata="pair")
+    gaps = 1 + np.diff(np.sin(np.arange(12_000)))[::2]
+    leverage = 1 / 2 + 1 / n
+    se = math.sqrt(np.sum((gaps - gaps.mean()) ** 2) / 2) / (1 - leverage) / len(gaps)
+    assert (n, effect.coef, effect.se) == pytest.approx((12_000, gaps.mean(), se), rel=1e-9)
+
+
 @pytest.fixture
 def chain(frame) -> pd.DataFrame:
     """Two unconnected chains of units, in which only neighbours share a period."""

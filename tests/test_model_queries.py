@@ -16,7 +16,8 @@ from farelens.plans import (
     outcome_models,
 )
 from tests.support import dense
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.awkward import write_tables
+from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.dense import Ols, complete, design, dummies
 
 pytestmark = pytest.mark.filterwarnings("ignore:only .* clusters")
@@ -192,6 +193,21 @@ def test_fare_quotes(spark, folder, rides):
     check(fare_models.request_fare_quotes(spark, folder), expected)
 
 
+def test_residuals_and_quotes_with_thousands_of_cities(spark, tmp_path):
+    def trip(index: int) -> dict:
+        miles, minutes = 5 + math.sin(index), 15 + math.cos(index**2)
+        measures = {"distance_mi": miles, "duration_min": minutes, "fare_usd": miles + index % 7}
+        return {"ride_id": index, "request_id": index, "city": f"Town {index // 3}", **measures}
+
+    requests = [trip(0), trip(20_000)]
+    folder = write_tables(tmp_path, rides=map(trip, range(12_000)), ride_requests=requests)
+    sql = equivalent_sql()["fare_residuals"]
+    assert_matches_sql(fare_models.fare_residuals(spark, folder), sql, folder)
+    quotes = fare_models.request_fare_quotes(spark, folder)
+    checked = quotes.selectExpr("status", "quote_low < quote AND quote < quote_high")
+    assert_same_rows(checked, [("ok", True), ("unseen_city", None)])
+
+
 def test_long_trip_logit(spark, folder, rides):
     used = complete(rides, "city", *TRIP[1:])
     expected, _ = dense.glm(design(used, TRIP[1:], "city"), used.distance_mi > 5, "logit")
