@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from farelens.names import Names, as_column, as_list, quote_all
 from farelens.operators.batches import sorted_groups
-from farelens.operators.keys import grouped_rows, join_on_keys, salt_sql
+from farelens.operators.keys import grouped_rows, join_on_keys, salt_sql, shuffle_partitions
 from farelens.operators.missing import drop_missing, nan_to_null
 from farelens.workspace import measure, stage
 
@@ -99,7 +99,8 @@ def apply_to_groups(
             raise ValueError(f"a group by {keys} has more than {max_group_rows:,} rows")
         return function(group)
 
-    return _apply_by_key(rows, keys, on_whole_group, StructType.fromDDL(schema), max_group_rows)
+    together = rows.repartition(*quote_all(keys))
+    return _apply_by_key(together, keys, on_whole_group, StructType.fromDDL(schema), max_group_rows)
 
 
 @dataclass(frozen=True)
@@ -184,6 +185,9 @@ def _shrink_large_groups(
     ordinary = join_on_keys(rows, large.for_join(), keys, "left_anti")
     piece = F.expr(salt_sql(rows, parts=f"ceil(_rows / {piece_rows})"))
     pieces = join_on_keys(rows, large.for_join(), keys).withColumn("_piece", piece).drop("_rows")
+    # The task count is explicit, or Spark would merge pieces again that compress well.
+    tasks = min(total // piece_rows + 1, shuffle_partitions(rows))
+    pieces = pieces.repartition(tasks, *quote_all(keys), "_piece")
     reduced = _apply_by_key(pieces, [*keys, "_piece"], shrink, rows.drop(*keys).schema, piece_rows)
     shrunk = stage(reduced.drop("_piece"))
     if piece_rows < shrunk.count() <= total / 2:
@@ -196,7 +200,8 @@ def _apply_by_key(
 ) -> DataFrame:
     """Run `function` on each group, or on parts of a group that has more than `max_rows` rows.
 
-    Many groups cross to Python in one Arrow batch; `applyInPandas` would send each on its own.
+    The table must be partitioned by the keys. Many groups cross to Python in one Arrow batch;
+    `applyInPandas` would send each on its own.
     """
     key_names = list(keys)
     output = StructType([*(df.schema[key] for key in keys), *schema]).toNullable()
@@ -213,5 +218,4 @@ def _apply_by_key(
             names = key_names + result_schema.names
             yield from pa.table(owners.columns + rows.columns, names=names).to_batches()
 
-    together = df.repartition(*quote_all(keys)).sortWithinPartitions(quote_all(keys))
-    return together.mapInArrow(run, output)
+    return df.sortWithinPartitions(quote_all(keys)).mapInArrow(run, output)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from farelens.names import quote_all
 from farelens.operators.cardinality import key_counts
 from farelens.operators.columns import rename_columns
-from farelens.operators.keys import join_on_keys, salt_sql
+from farelens.operators.keys import join_on_keys, salt_sql, shuffle_partitions
 from farelens.workspace import Measured, measure
 
 # A key is hot if it yields more rows than this, and a grid cell yields about this many.
@@ -26,11 +26,12 @@ def find_hot_keys(
     left: DataFrame, right: DataFrame, left_on: Sequence[str], right_on: Sequence[str]
 ) -> Measured:
     """Per hot key, into how many parts each side is cut, in the shape that copies fewest rows."""
+    most_cells = 4 * shuffle_partitions(left)
     return measure(
         key_counts(left, right, left_on, right_on)
         .withColumn("_pairs", F.expr("greatest(_left, 1D) * greatest(_right, 1D)"))
         .where(f"_pairs > {HOT_KEY_ROWS}")
-        .withColumn("_cells", F.expr(f"least(ceil(_pairs / {HOT_KEY_ROWS}), {4 * _tasks(left)})"))
+        .withColumn("_cells", F.expr(f"least(ceil(_pairs / {HOT_KEY_ROWS}), {most_cells})"))
         .withColumn("_balanced", F.expr("ceil(sqrt(_cells * (_left + 1D) / (_right + 1D)))"))
         .withColumn("_left_parts", F.expr("least(_balanced, _cells)"))
         .withColumn("_right_parts", F.expr("ceil(_cells / _left_parts)"))
@@ -61,12 +62,8 @@ def grid_join(
             f"explode(sequence(0L, coalesce({other}_parts, 1) - 1)) AS {other}_part",
         )
         # Left to itself, Spark would size tasks by their input and put the cells together again.
-        return copies.repartition(_tasks(side), *cell)
+        return copies.repartition(shuffle_partitions(side), *cell)
 
     rows = on_grid(left, left_on, own="_left", other="_right")
     columns = on_grid(right, right_on, own="_right", other="_left")
     return rows.join(columns, cell).drop(*cell)
-
-
-def _tasks(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -40,3 +40,8 @@ def salt_sql(df: DataFrame, parts: str) -> str:
     """
     hashable = quote_all(name for name, kind in df.dtypes if "map<" not in kind)
     return f"pmod(xxhash64({', '.join(hashable)}, spark_partition_id()), {parts})"
+
+
+def shuffle_partitions(df: DataFrame) -> int:
+    """The number of tasks that the session allows a shuffle."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -20,7 +20,8 @@ from farelens.sources.text_files import path_within, read_lines, read_whole_file
 from farelens.workspace import measure, stage
 
 CSV_PATTERN = "*.csv"
-SMALL_FILE_BYTES = 16 * 2**20
+# Spark would not split a file of this size anyway, so reading it whole costs no parallelism.
+SMALL_FILE_BYTES = 4 * 2**20
 
 # Why a line is rejected: it has more or fewer fields than its header, or one has the wrong type.
 FIELD_COUNT = "field_count"
