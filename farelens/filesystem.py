@@ -32,6 +32,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(path)]
 
 
+def stored_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.getContentSummary(path).getLength()
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Create a folder with a fresh name under `parent`, which lasts until the application ends."""
     folder = join_path(parent, f"{label}-{uuid.uuid4().hex}")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 import tempfile
 import threading
 from collections.abc import Callable, Iterator, Mapping
@@ -10,7 +11,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any, TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
@@ -119,6 +120,19 @@ def fits_broadcast(size_bytes: float) -> bool:
     return size_bytes <= BROADCAST_BYTES
 
 
+def share(spark: SparkSession, value: T) -> Broadcast[T]:
+    """Broadcast an object of bounded size together with its code, so executors need no install."""
+    return spark.sparkContext.broadcast(_WithCode(cloudpickle.dumps(value)))
+
+
+@dataclass(frozen=True)
+class _WithCode:
+    pickled: bytes
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self.pickled,)
+
+
 def run_together(spark: SparkSession, tasks: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Submit independent Spark actions at once, so that one's short stages leave no core idle."""
     in_this_session = inheritable_thread_target(spark)
