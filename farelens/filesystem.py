@@ -14,19 +14,19 @@ def join_path(folder: str, *names: str) -> str:
 
 def qualified(spark: SparkSession, location: str) -> str:
     """The location as an absolute URI on the session's default file system, not encoded."""
-    filesystem, path = _resolve(spark, location)
+    filesystem, path = hadoop_path(spark, location)
     return filesystem.makeQualified(path).toString()
 
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
-    filesystem, path = _resolve(spark, location)
+    filesystem, path = hadoop_path(spark, location)
     return filesystem.exists(path)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names directly inside a folder, or none if it does not exist."""
-    filesystem, path = _resolve(spark, folder)
+    filesystem, path = hadoop_path(spark, folder)
     if not filesystem.exists(path):
         return []
     return [status.getPath().getName() for status in filesystem.listStatus(path)]
@@ -34,19 +34,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def stored_bytes(spark: SparkSession, location: str) -> int:
     """The size of a file, or of all files below a folder."""
-    filesystem, path = _resolve(spark, location)
+    filesystem, path = hadoop_path(spark, location)
     return filesystem.getContentSummary(path).getLength()
 
 
 def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Create a folder with a fresh name under `parent`, which lasts until the application ends."""
     folder = join_path(parent, f"{label}-{uuid.uuid4().hex}")
-    filesystem, path = _resolve(spark, folder)
+    filesystem, path = hadoop_path(spark, folder)
     filesystem.mkdirs(path)
     filesystem.deleteOnExit(path)
     return folder
 
 
-def _resolve(spark: SparkSession, location: str):
+def hadoop_path(spark: SparkSession, location: str):
+    """The Hadoop file system that holds a location, and the location as a Hadoop path."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,6 +1,6 @@
 """A Spark session with the settings that the jobs are tuned for.
 
-Nothing in the library depends on these settings: it works in any session and time zone.
+No result depends on these settings: the library works in any session and time zone.
 """
 
 from __future__ import annotations

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import atexit
 import pickle
+import shutil
 import tempfile
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
 from typing import Any, TypeVar
 
@@ -16,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from farelens.filesystem import make_temporary_folder
+from farelens.filesystem import hadoop_path, make_temporary_folder
 from farelens.names import quote
 from farelens.session import session_settings
 
@@ -24,14 +27,15 @@ from farelens.session import session_settings
 BROADCAST_BYTES = 32 * 2**20
 
 _setup_lock = threading.Lock()
+_collector: ContextVar[list[str] | None] = ContextVar("intermediates", default=None)
 T = TypeVar("T")
 
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's part of the folder named by `spark.checkpoint.dir`.
 
-    Where the setting is absent, a single-machine session gets a temporary folder. On a cluster
-    that would be invisible to the executors, so the setting is required there.
+    Where the setting is absent, a single-machine session gets a temporary folder that is removed
+    at exit. On a cluster that would be invisible to the executors, so the setting is required.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None)
@@ -39,7 +43,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.getCheckpointDir() is None:
             if folder is None and not context.master.startswith("local"):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="farelens-"))
+            context.setCheckpointDir(folder or _single_machine_folder())
         return context.getCheckpointDir()
 
 
@@ -52,10 +56,45 @@ def stage(df: DataFrame) -> DataFrame:
     """Write a large intermediate as Parquet and read it back, which fixes its rows for good."""
     spark = df.sparkSession
     folder = scratch_folder(spark, "stage")
+    _record(folder)
     df.write.mode("append").parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 
+class Intermediates:
+    """The folders that `stage` and `measure` create for one piece of work."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._created: list[str] = []
+
+    @contextmanager
+    def collecting(self) -> Iterator[Intermediates]:
+        """Take charge of those that are created inside the block."""
+        token = _collector.set(self._created)
+        try:
+            yield self
+        finally:
+            _collector.reset(token)
+
+    def release(self) -> None:
+        """Remove them. Tables that were read from them can no longer be used."""
+        while self._created:
+            filesystem, path = hadoop_path(self._spark, self._created.pop())
+            filesystem.delete(path, True)
+            filesystem.cancelDeleteOnExit(path)
+
+
+@contextmanager
+def transient(spark: SparkSession) -> Iterator[None]:
+    """Release the `Intermediates` of the block when it ends."""
+    with Intermediates(spark).collecting() as created:
+        try:
+            yield
+        finally:
+            created.release()
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache a table for several passes. It keeps its lineage, so lost blocks are recomputed."""
@@ -101,6 +140,7 @@ def measure(df: DataFrame, **metrics: Column) -> Measured:
         F.expr(f"sum({_row_bytes(df.schema)}) AS _bytes"),
         *(metric.alias(name) for name, metric in metrics.items()),
     ).checkpoint()
+    _record(table._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
     seen = observation.get
     return Measured(
         table,
@@ -137,10 +177,24 @@ def run_together(spark: SparkSession, tasks: Mapping[str, Callable[[], T]]) -> d
     """Submit independent Spark actions at once, so that one's short stages leave no core idle."""
     in_this_session = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
-        futures = {name: pool.submit(in_this_session(task)) for name, task in tasks.items()}
+        futures = {
+            name: pool.submit(copy_context().run, in_this_session(task))
+            for name, task in tasks.items()
+        }
         return {name: future.result() for name, future in futures.items()}
 
 
+def _single_machine_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="farelens-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
+def _record(folder: str) -> None:
+    if (created := _collector.get()) is not None:
+        created.append(folder)
+
+
 def _row_bytes(schema: StructType) -> str:
     """SQL for the approximate size of one row in memory."""
     sizes = [f"{8 * (len(schema) + 1)}L"]

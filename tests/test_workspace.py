@@ -1,11 +1,12 @@
 """Intermediate results: where they are kept, and that they do not depend on any executor."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from farelens.workspace import cached, measure, run_together, shared_folder, stage
+from farelens.workspace import cached, measure, run_together, shared_folder, stage, transient
 from tests.support.compare import assert_same_rows, rows_of
 
 
@@ -28,6 +29,15 @@ def test_staged_files_lie_in_the_shared_folder(spark):
     assert all(folder in file for file in stage(spark.range(3)).inputFiles())
 
 
+def test_a_transient_block_removes_just_the_intermediates_made_inside_it(spark):
+    folder, outside = Path(shared_folder(spark).removeprefix("file:")), stage(spark.range(3))
+    before = set(folder.iterdir())
+    with transient(spark):
+        inside = run_together(spark, {"a": lambda: stage(outside), "b": lambda: measure(outside)})
+        assert len(set(folder.iterdir()) - before) == len(inside)
+    assert set(folder.iterdir()) <= before and outside.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local[2]"])
 def test_the_shared_folder_comes_from_the_session(master):
     chosen = [None]
