@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -10,29 +11,29 @@ import pyarrow.compute as pc
 
 
 def sorted_groups(
-    batches: Iterable[pa.RecordBatch], keys: Sequence[str], max_rows: int
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str], cut_above: float = math.inf
 ) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Yield tables that end at a group border, each with the rows where its groups start.
 
-    Only one batch and the group that reaches into it are in memory at a time. A group of up to
-    `max_rows` rows always comes whole. A larger one may be cut, after more than `max_rows` rows.
+    Only one batch and the group that reaches into it are in memory at a time, and each row is
+    looked at once. Groups come whole, but one may be cut after more than `cut_above` rows.
     """
-    unfinished = None
-    for batch in batches:
-        if batch.num_rows == 0:
-            continue
-        table = pa.Table.from_batches([batch])
-        if unfinished is not None:
-            table = pa.concat_tables([unfinished, table])
-        starts = _group_starts(table, keys)
-        unfinished = table.slice(starts[-1])
-        if unfinished.num_rows > max_rows:
-            unfinished = None
-            yield table.combine_chunks(), starts
-        elif len(starts) > 1:
-            yield table.slice(0, starts[-1]).combine_chunks(), starts[:-1]
-    if unfinished is not None:
-        yield unfinished.combine_chunks(), np.zeros(1, dtype=np.int64)
+    unfinished: list[pa.RecordBatch] = []
+    held = 0
+    for batch in filter(len, batches):
+        overlap = [unfinished[-1][-1:]] if unfinished else []
+        later = _group_starts(pa.Table.from_batches([*overlap, batch]), keys)[1:] - len(overlap)
+        starts = np.append(0, held + later)
+        unfinished.append(batch)
+        held += len(batch)
+        if held - starts[-1] > cut_above:
+            yield pa.Table.from_batches(unfinished).combine_chunks(), starts
+            unfinished, held = [], 0
+        elif len(later):
+            yield pa.Table.from_batches(unfinished)[: starts[-1]].combine_chunks(), starts[:-1]
+            unfinished, held = [batch[later[-1] :]], held - starts[-1]
+    if unfinished:
+        yield pa.Table.from_batches(unfinished).combine_chunks(), np.zeros(1, dtype=np.int64)
 
 
 def _group_starts(table: pa.Table, keys: Sequence[str]) -> np.ndarray:

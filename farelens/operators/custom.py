@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import functools
+import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 import numpy as np
@@ -26,10 +27,8 @@ from farelens.workspace import measure, stage
 # From the rows of a group, without its key columns, to any number of result rows.
 GroupFunction = Callable[[pa.Table], pa.Table]
 
-# Groups with more rows than this are cut into pieces where the caller's function allows it.
+# By default, a function that declares how its parts combine gets pieces of about this many rows.
 PIECE_ROWS = 50_000
-# No function is ever handed more rows than this at once.
-MAX_GROUP_ROWS = 5_000_000
 
 
 def apply_to_rows(
@@ -68,39 +67,51 @@ def on_pandas(function: Callable[[pd.DataFrame], pd.DataFrame]) -> GroupFunction
     return on_arrow
 
 
+@dataclass(frozen=True)
+class Decomposable:
+    """A group function that declares how a group can be reduced part by part beforehand.
+
+    Attributes:
+        shrink: From any part of a group to fewer rows with the same columns, without changing
+            what `function` gives for the whole. "The five largest" is its own `shrink`.
+        piece_rows: The size above which a group is shared between tasks. It changes no result.
+    """
+
+    function: GroupFunction
+    shrink: GroupFunction
+    piece_rows: int = PIECE_ROWS
+
+    def __call__(self, group: pa.Table) -> pa.Table:
+        return self.function(group)
+
+
+def followed_by(function: GroupFunction, step: GroupFunction) -> GroupFunction:
+    """`step` applied to what `function` returns; decomposable if `function` is."""
+    if isinstance(function, Decomposable):
+        return replace(function, function=followed_by(function.function, step))
+    return lambda group: step(function(group))
+
+
 def apply_to_groups(
     df: DataFrame,
     by: Names,
     function: GroupFunction,
     schema: str,
     *,
-    shrink: GroupFunction | None = None,
-    piece_rows: int = PIECE_ROWS,
-    max_group_rows: int = MAX_GROUP_ROWS,
     keep_missing_keys: bool = False,
 ) -> DataFrame:
     """Run `function` on each group, and return the group's keys beside each row it gives.
 
-    Args:
-        schema: The columns that `function` returns.
-        shrink: A function that reduces any part of a group to fewer rows with the same columns,
-            without changing what `function` gives for the whole. "The five largest" is its own
-            `shrink`. With it, groups of any size are handled, many tasks sharing a large one.
-        piece_rows: The size above which a group is shrunk, and about the size of its pieces.
-        max_group_rows: Without `shrink`, a larger group fails the job instead of the executor.
+    `schema` names the columns that `function` returns. A plain function gets each group whole,
+    whatever its size, so one task must be able to hold the largest: select only the columns that
+    it needs. A `Decomposable` one has no such limit, as many tasks share a large group.
     """
     keys = as_list(by)
     rows = nan_to_null(grouped_rows(df, keys, keep_missing_keys))
-    if shrink is not None:
-        rows = _shrink_large_groups(rows, keys, shrink, piece_rows)
-
-    def on_whole_group(group: pa.Table) -> pa.Table:
-        if group.num_rows > max_group_rows:
-            raise ValueError(f"a group by {keys} has more than {max_group_rows:,} rows")
-        return function(group)
-
+    if isinstance(function, Decomposable):
+        rows = _shrink_large_groups(rows, keys, function.shrink, function.piece_rows)
     together = rows.repartition(*quote_all(keys))
-    return _apply_by_key(together, keys, on_whole_group, StructType.fromDDL(schema), max_group_rows)
+    return _apply_by_key(together, keys, function, StructType.fromDDL(schema))
 
 
 @dataclass(frozen=True)
@@ -111,11 +122,13 @@ class MergeableReducer:
         partial: From some of a group's values to a small state that sums them up.
         merge: From two such states to the state of all their values together.
         finish: From the state of the whole group to the result.
+        piece_rows: The size above which a group is shared between tasks.
     """
 
     partial: Callable[[pd.Series], Any]
     merge: Callable[[Any, Any], Any]
     finish: Callable[[Any], float]
+    piece_rows: int = PIECE_ROWS
 
     def reduce(self, df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
         """The keys and `_result` of each group that has a value in `column`."""
@@ -134,29 +147,25 @@ class MergeableReducer:
             return pa.table({"_value": [None], "_state": [state]}, schema=rows.schema)
 
         rows = _values(df, keys, column).withColumn("_state", F.lit(None).cast("binary"))
-        return _reduce_groups(rows, keys, lambda group: finish(fold(group)), shrink=shrink)
+        whole = _as_one_row(lambda group: finish(fold(group)))
+        return _reduce_groups(rows, keys, Decomposable(whole, shrink, self.piece_rows))
 
 
 @dataclass(frozen=True)
 class WholeGroupReducer:
     """Any function from all of a group's values, as floats, to a number.
 
-    It cannot be shared between tasks, so a group above `max_group_rows` is an error. Restate
-    the statistic as a `MergeableReducer` or a `PositionalReducer` where groups can be that large.
+    It cannot be shared between tasks, so one task holds the values of the largest group. Restate
+    the statistic as a `MergeableReducer` or a `PositionalReducer` where those may not fit.
     """
 
     function: Callable[[pd.Series], float]
-    max_group_rows: int = MAX_GROUP_ROWS
 
     def reduce(self, df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
         """The keys and `_result` of each group that has a value in `column`."""
         function = self.function
-        return _reduce_groups(
-            _values(df, keys, column),
-            keys,
-            lambda group: function(pd.Series(group["_value"].to_numpy())),
-            max_group_rows=self.max_group_rows,
-        )
+        whole = _as_one_row(lambda group: function(pd.Series(group["_value"].to_numpy())))
+        return _reduce_groups(_values(df, keys, column), keys, whole)
 
 
 def _values(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
@@ -164,13 +173,15 @@ def _values(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     return drop_missing(df, column).select(*quote_all(keys), value)
 
 
-def _reduce_groups(
-    rows: DataFrame, keys: Sequence[str], reduce: Callable[[pa.Table], float], **options
-) -> DataFrame:
+def _as_one_row(reduce: Callable[[pa.Table], float]) -> GroupFunction:
     def one_row(group: pa.Table) -> pa.Table:
         return pa.table({"_result": pa.array([reduce(group)], pa.float64(), from_pandas=True)})
 
-    return apply_to_groups(rows, keys, one_row, "_result DOUBLE", keep_missing_keys=True, **options)
+    return one_row
+
+
+def _reduce_groups(rows: DataFrame, keys: Sequence[str], one_row: GroupFunction) -> DataFrame:
+    return apply_to_groups(rows, keys, one_row, "_result DOUBLE", keep_missing_keys=True)
 
 
 def _shrink_large_groups(
@@ -196,9 +207,13 @@ def _shrink_large_groups(
 
 
 def _apply_by_key(
-    df: DataFrame, keys: Sequence[str], function: GroupFunction, schema: StructType, max_rows: int
+    df: DataFrame,
+    keys: Sequence[str],
+    function: GroupFunction,
+    schema: StructType,
+    cut_above: float = math.inf,
 ) -> DataFrame:
-    """Run `function` on each group, or on parts of a group that has more than `max_rows` rows.
+    """Run `function` on each group, or on parts of a group that has more than `cut_above` rows.
 
     The table must be partitioned by the keys. Many groups cross to Python in one Arrow batch;
     `applyInPandas` would send each on its own.
@@ -208,7 +223,7 @@ def _apply_by_key(
     result_schema = to_arrow_schema(schema.toNullable())
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, starts in sorted_groups(batches, key_names, max_rows):
+        for table, starts in sorted_groups(batches, key_names, cut_above):
             values = table.drop_columns(key_names)
             sizes = np.diff(starts, append=table.num_rows)
             results = [function(values.slice(*span)) for span in zip(starts, sizes)]

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from farelens.functions.numeric import finite, ratio
 from farelens.operators.aggregate import Statistic, summarise
 from farelens.operators.custom import (
+    Decomposable,
     GroupFunction,
     MergeableReducer,
     apply_to_groups,
     apply_to_rows,
+    followed_by,
 )
 from farelens.operators.missing import non_finite_to_null
 from farelens.operators.quantiles import quantile
@@ -37,12 +39,16 @@ def miles_per_hour(miles: Column, minutes: Column) -> Column:
     return ratio(miles, minutes / 60)
 
 
-def five_largest_fares(rides: pa.Table) -> pa.Table:
+def _five_largest_fares(rides: pa.Table) -> pa.Table:
     """The five rides with the highest fares, best first, without rides that have none."""
     order = pc.sort_indices(rides, [("fare_usd", "descending"), ("ride_id", "ascending")])
     return rides.take(order[: min(5, rides.num_rows - rides["fare_usd"].null_count)])
 
 
+# The five largest of all are among the five largest of each part.
+five_largest_fares = Decomposable(_five_largest_fares, shrink=_five_largest_fares)
+
+
 def ride_speeds(
     spark: SparkSession, data_dir: str, speed: Callable[[Column, Column], Column] = miles_per_hour
 ) -> DataFrame:
@@ -73,23 +79,17 @@ def driver_typical_fare(
 
 
 def rider_custom_group_rows(
-    spark: SparkSession,
-    data_dir: str,
-    choose: GroupFunction | None = None,
-    shrink: GroupFunction | None = None,
+    spark: SparkSession, data_dir: str, choose: GroupFunction = five_largest_fares
 ) -> DataFrame:
     """The rides that `choose` picks from each rider's `ride_id` and `fare_usd`, numbered from 1.
 
-    `shrink` lets several tasks share a rider with very many rides; see `apply_to_groups`. By
-    default both are `five_largest_fares`.
+    A plain function gets all of a rider's rides at once. A `Decomposable` one, such as the
+    default, lets several tasks share a rider with very many.
     """
-    if choose is None:
-        choose = shrink = five_largest_fares
 
-    def choose_and_number(rides: pa.Table) -> pa.Table:
-        chosen = choose(rides)
+    def number(chosen: pa.Table) -> pa.Table:
         return chosen.append_column("place", pa.array(np.arange(1, chosen.num_rows + 1)))
 
     fares = read_table(spark, data_dir, "rides").select("rider_id", "ride_id", "fare_usd")
     schema = "place INT, ride_id BIGINT, fare_usd DOUBLE"
-    return apply_to_groups(fares, "rider_id", choose_and_number, schema, shrink=shrink)
+    return apply_to_groups(fares, "rider_id", followed_by(choose, number), schema)

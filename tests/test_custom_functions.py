@@ -2,24 +2,31 @@
 
 import math
 
-import pandas as pd
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import PythonException
 
 from farelens.operators.aggregate import summarise
 from farelens.operators.custom import (
     PIECE_ROWS,
+    Decomposable,
     MergeableReducer,
-    WholeGroupReducer,
     apply_to_groups,
     apply_to_rows,
     on_pandas,
     vectorised,
 )
-from farelens.plans.user_functions import miles_per_hour
+from farelens.plans.features import ride_filter_segments
+from farelens.plans.user_functions import (
+    driver_custom_reducer,
+    miles_per_hour,
+    ride_speeds,
+    rider_custom_group_rows,
+)
 from farelens.session import session_settings
-from tests.support.awkward import HUGE_IDS
+from tests.support.awkward import HUGE_IDS, write_tables
 from tests.support.compare import assert_same_rows
 
 
@@ -56,25 +63,45 @@ def test_a_pandas_group_function_keeps_large_ids_exact(table):
     assert_same_rows(chosen, [("a", HUGE_IDS[0]), ("a", None)])
 
 
-def test_a_group_that_is_too_large_fails_clearly(spark):
-    df = spark.range(100).selectExpr("0 AS g", "id")
-    reducer = WholeGroupReducer(pd.Series.max, max_group_rows=50)
-    with pytest.raises(PythonException, match="more than 50 rows"):
-        summarise(df, "g", top=("id", reducer)).collect()
+def test_plain_functions_get_a_group_of_millions_of_rows_whole(spark, tmp_path):
+    n = 5_200_000
+    ones, numbers = np.ones(n, dtype=np.int64), np.arange(n)
+    rides = {"ride_id": numbers, "rider_id": ones, "driver_id": ones, "fare_usd": numbers / 1}
+    pq.write_table(pa.table(rides), tmp_path / "rides.parquet")
+
+    reduced = driver_custom_reducer(spark, str(tmp_path), reducer=lambda x: x.quantile(0.25))
+    assert_same_rows(reduced, [(1, n, (n - 1) / 2, (n - 1) / 4)])
+    middle = rider_custom_group_rows(
+        spark, str(tmp_path), choose=lambda own: own.filter(pc.field("ride_id") == len(own) // 2)
+    )
+    assert_same_rows(middle, [(1, 1, n // 2, n / 2)])
 
 
-def test_a_large_group_is_shrunk_until_it_fits(spark):
+@pytest.mark.parametrize("piece_rows", [50, 700, 10_000])
+def test_the_size_of_pieces_changes_no_result(spark, piece_rows):
     df = spark.range(3000).selectExpr("if(id < 2990, 0, id % 2 + 1) AS g", "least(id, 2000) AS x")
 
     def two_largest(rows: pa.Table) -> pa.Table:
         return rows.sort_by([("x", "descending")])[:2]
 
-    chosen = apply_to_groups(
-        df, "g", two_largest, "x LONG", shrink=two_largest, piece_rows=50, max_group_rows=50
-    )
+    def of_a_shrunk_group(rows: pa.Table) -> pa.Table:
+        return two_largest(rows) if len(rows) <= piece_rows else rows[:0]
+
+    function = Decomposable(of_a_shrunk_group, two_largest, piece_rows)
+    chosen = apply_to_groups(df, "g", function, "x LONG")
     assert_same_rows(chosen, [(g, 2000) for g in (0, 0, 1, 1, 2, 2)])
 
 
+def test_queries_use_the_function_or_condition_that_they_are_given(spark, tmp_path):
+    trip = {"distance_mi": 6.0, "duration_min": 30.0, "fare_usd": 8.0}
+    folder = write_tables(tmp_path, rides=[{"ride_id": 1, **trip}])
+    pace = ride_speeds(spark, folder, speed=lambda miles, minutes: minutes / miles)
+    assert (ride_speeds(spark, folder).first().mph, pace.first().mph) == (12, 5)
+    chosen = "segment = 'short_expensive'"
+    assert ride_filter_segments(spark, folder).where(chosen).isEmpty()
+    assert ride_filter_segments(spark, folder, short_expensive="fare_usd > 7").where(chosen).first()
+
+
 def test_a_mergeable_reducer_never_sees_a_large_group_whole(spark):
     n = 3 * PIECE_ROWS
     df = spark.range(n + 4).selectExpr(f"id < {n} AS large", "id")
