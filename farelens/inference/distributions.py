@@ -5,13 +5,10 @@ from __future__ import annotations
 import math
 from statistics import NormalDist
 
-# Beyond this many degrees of freedom, rounding error outweighs the distance to the limit.
-_MAX_DEGREES = 1e8
-
 
 def two_sided_p(statistic: float, degrees: float = math.inf) -> float:
     """The chance of a statistic at least this far from 0, by Student's t or by the normal."""
-    if degrees > _MAX_DEGREES:
+    if math.isinf(degrees):
         return math.erfc(abs(statistic) / math.sqrt(2))
     return f_upper_tail(statistic * statistic, 1, degrees)
 
@@ -19,7 +16,7 @@ def two_sided_p(statistic: float, degrees: float = math.inf) -> float:
 def critical_value(confidence: float, degrees: float = math.inf) -> float:
     """How many standard errors a two-sided interval reaches in each direction."""
     low = NormalDist().inv_cdf(0.5 + confidence / 2)
-    if degrees > _MAX_DEGREES:
+    if math.isinf(degrees):
         return low
     if not degrees > 0:
         return math.nan
@@ -38,7 +35,7 @@ def f_upper_tail(statistic: float, numerator_degrees: float, denominator_degrees
     """The chance of an F statistic at least this large."""
     if not (statistic >= 0 and numerator_degrees > 0 and denominator_degrees > 0):
         return math.nan
-    a, b = min(denominator_degrees, _MAX_DEGREES) / 2, numerator_degrees / 2
+    a, b = denominator_degrees / 2, numerator_degrees / 2
     odds = statistic * b / a
     if odds == 0 or math.isinf(odds):
         return float(odds == 0)
@@ -49,12 +46,15 @@ def f_upper_tail(statistic: float, numerator_degrees: float, denominator_degrees
 
 def _incomplete_beta(a: float, b: float, odds: float) -> float:
     """The regularised incomplete beta function at 1 / (1 + odds), by DLMF 8.17.22."""
-    x = 1 / (1 + odds)
+    x, rest = 1 / (1 + odds), odds / (1 + odds)
     fraction = 1.0
     for m in range(200 + int(4 * math.sqrt(min(a, b))), -1, -1):
-        even = (m + 1) * (b - m - 1) * x / ((a + 2 * m + 1) * (a + 2 * m + 2))
-        odd = (a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1))
-        fraction = 1 - odd / (1 + even / fraction)
+        even = (m + 1) * (b - m - 1) * x / ((a + 2 * m + 1) * (a + 2 * m + 2)) / fraction
+        above, below = (a + m) * (a + b + m), (a + 2 * m) * (a + 2 * m + 1)
+        # Near x = 1, as with very many degrees of freedom, `below - above * x` would cancel.
+        exact_part = a * (2 * m + 1 - b) + m * (3 * m + 2 - b)
+        gap = exact_part + above * rest if x > 0.5 else below - above * x
+        fraction = (even + gap / below) / (1 + even)
     log_front = -a * math.log1p(odds) - b * math.log1p(1 / odds) - _log_beta(a, b)
     return math.exp(log_front) / (a * fraction)
 
