@@ -1,5 +1,5 @@
 """Regression, experiments and policy evaluation as Spark aggregations.
 
-Every fit reads the whole table. Rows are reduced inside Spark to sums whose number depends on
-the model and not on the data, and only those sums are collected and solved.
+Every fit reads the whole table. Rows are reduced inside Spark to a few sums per coefficient,
+and only those sums are collected and solved. Effects that get no coefficient stay in Spark.
 """

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelens.workspace import (
+    Intermediates,
     Measured,
     broadcast_if_small,
     cached,
@@ -36,16 +37,18 @@ class ConvergenceError(RuntimeError):
 
 @dataclass(frozen=True)
 class Absorbed:
-    """Rows net of two sets of effects.
+    """Moments net of two sets of effects.
 
     Attributes:
-        rows: The input with `_net<i>`, each value less both of its effects.
+        pairs: The input with `_net<i>`, each mean less both of its effects.
+        effects: Per factor, a table of its levels with their `_n` rows and each `_effect<i>`.
         n_levels: The number of levels of each factor.
         variation: Each value's sum of squares about the means of the larger factor.
         squares: Each value's sum of squares about zero.
     """
 
-    rows: DataFrame
+    pairs: DataFrame
+    effects: dict[str, DataFrame]
     n: int
     n_levels: dict[str, int]
     variation: np.ndarray
@@ -53,42 +56,56 @@ class Absorbed:
 
 
 def absorb_two_way(
-    rows: DataFrame, factors: Sequence[str], values: Sequence[str], tolerance: float, max_steps: int
+    pairs: DataFrame, factors: Sequence[str], width: int, tolerance: float, max_steps: int
 ) -> Absorbed:
-    """Take the least-squares effects of two factors out of each of the values."""
-    each = _PerValue(len(values))
-    summarise = partial(_summarise_groups, rows, values=values)
-    summaries = run_together(rows.sparkSession, {f: partial(summarise, f) for f in factors})
+    """Take the least-squares effects of two factors out of each of `width` values.
+
+    `pairs` is a stored table of `group_moments` by both factors.
+    """
+    each = _PerValue(width)
+    tasks = {factor: partial(_summarise_groups, pairs, factor, each) for factor in factors}
+    summaries = run_together(pairs.sparkSession, tasks)
     n_levels = {factor: summary.rows for factor, summary in summaries.items()}
     level, group = sorted(factors, key=n_levels.get)
     groups = summaries[group]
-    variation, squares = each.metric(groups, "variation"), each.metric(groups, "squares")
+    pairs = pairs.selectExpr("*", f"{level} AS _level", f"{group} AS _group")
 
-    demeaned = [f"{value} - _centre{i} AS _value{i}" for i, value in enumerate(values)]
-    rows = rows.join(groups.for_join(), group).selectExpr(
-        "*", f"{level} AS _level", f"{group} AS _group", *demeaned
+    # Demeaning alone removes both effects from a group that holds only one level.
+    linked = pairs.join(groups.for_join(), group).where("_n < _group_n")
+    links = linked.selectExpr(
+        "_level", "_group", "_group_n", "_n", *each("_mean# - _centre# AS _value#")
     )
     # The solver's state has the rows of a factor's summary, and under three times its columns.
-    system = _System(rows, each, state_bytes=3 * summaries[level].size_bytes)
-    rounding_noise = 1e-8 * variation + 1e-10 * squares
+    system = _System(links, each, state_bytes=3 * summaries[level].size_bytes)
+    inside, squares = each.metric(groups, "inside"), each.metric(groups, "squares")
     with cached(system.links):
-        effects = system.solve(variation, rounding_noise, tolerance, max_steps)
-        shared = system.group_means(system.with_vector(system.links, effects))
-
-    # Demeaning already removed both effects from a group that holds only one level.
-    net = system.with_vector(rows, effects, "left").join(shared, "_group", "left")
-    net = net.selectExpr("*", *each("_value# - coalesce(_own# - _shared#, 0D) AS _net#"))
-    return Absorbed(net, groups.metrics["n"] or 0, n_levels, variation, squares)
+        own, variation = system.solve(inside, squares, tolerance, max_steps)
 
-
-def _summarise_groups(rows: DataFrame, factor: str, values: Sequence[str]) -> Measured:
-    figures, totals = [F.count("*").alias("_group_n")], {"n": "_group_n"}
-    for i, value in enumerate(values):
-        figures += [F.avg(value).alias(f"_centre{i}"), F.var_pop(value).alias(f"_spread{i}")]
-        totals[f"variation{i}"] = f"_group_n * _spread{i}"
-        totals[f"squares{i}"] = f"_group_n * (_spread{i} + _centre{i} * _centre{i})"
-    metrics = {name: F.expr(f"sum({term})") for name, term in totals.items()}
-    return measure(rows.groupBy(factor).agg(*figures), **metrics)
+    rest = system.with_vector(pairs, own, "left").selectExpr(
+        "*", *each("_mean# - coalesce(_own#, 0D) AS _rest#")
+    )
+    means = map(F.expr, ["sum(_n) AS _group_n", *each("sum(_n * _rest#) / sum(_n) AS _effect#")])
+    of_groups = measure(rest.groupBy(group).agg(*means))
+    both = rest.join(of_groups.for_join(), group)
+    net = both.selectExpr("*", *each("_rest# - _effect# AS _net#"))
+
+    levels = summaries[level].table.join(own.withColumnRenamed("_level", level), level, "left")
+    effects = {
+        level: levels.selectExpr(level, "_group_n AS _n", *each("coalesce(_own#, 0D) AS _effect#")),
+        group: of_groups.table.withColumnRenamed("_group_n", "_n"),
+    }
+    return Absorbed(net, effects, groups.metrics["n"] or 0, n_levels, variation, squares)
+
+
+def _summarise_groups(pairs: DataFrame, factor: str, each: _PerValue) -> Measured:
+    figures = each(
+        "sum(_n * _mean#) / sum(_n) AS _centre#",
+        "sum(_scatter#_#) AS inside#",
+        "sum(_scatter#_# + _n * _mean# * _mean#) AS squares#",
+    )
+    groups = pairs.groupBy(factor).agg(F.sum("_n").alias("_group_n"), *map(F.expr, figures))
+    totals = {name: F.sum(name) for name in each("inside#", "squares#")}
+    return measure(groups, n=F.sum("_group_n"), **totals)
 
 
 @dataclass(frozen=True)
@@ -111,37 +128,46 @@ class _System:
         links: One row per level and group that holds other levels too, with its `_n` rows.
     """
 
-    def __init__(self, rows: DataFrame, each: _PerValue, state_bytes: int) -> None:
+    def __init__(self, links: DataFrame, each: _PerValue, state_bytes: int) -> None:
         self._each = each
         self._state_bytes = state_bytes
-        totals = map(F.expr, ["count(1) AS _n", *each("sum(_value#) AS _total#")])
-        pairs = rows.groupBy("_level", "_group", "_group_n").agg(*totals)
-        self.links = pairs.where("_n < _group_n")
+        self.links = links
         if fits_broadcast(state_bytes):
-            self.links = self.links.repartition("_group").sortWithinPartitions("_group")
+            self.links = links.repartition("_group").sortWithinPartitions("_group")
 
     def solve(
-        self, variation: np.ndarray, rounding_noise: np.ndarray, tolerance: float, max_steps: int
-    ) -> DataFrame:
-        """Each linked level's effect `_own<i>`, on all values side by side.
+        self, inside: np.ndarray, squares: np.ndarray, tolerance: float, max_steps: int
+    ) -> tuple[DataFrame, np.ndarray]:
+        """Each linked level's effect `_own<i>`, and each value's variation about its group means.
 
-        This is the arrangement of conjugate gradients by Chronopoulos and Gear (1989), in which
-        both dot products of a step come from one pass.
+        `inside` is the part of that variation that lies within pairs. This is the arrangement of
+        conjugate gradients by Chronopoulos and Gear (1989), in which both dot products of a step
+        come from one pass. Only the files of the latest step are kept.
         """
-        state, unexplained = self._initial_state(), variation.copy()
+        spark = self.links.sparkSession
+        with Intermediates(spark).collecting() as superseded:
+            state, between = self._initial_state()
+        variation = unexplained = inside + between
+        rounding_noise = 1e-8 * variation + 1e-10 * squares
         last_norm = last_length = np.full(self._each.count, np.inf)
         for step in range(max_steps):
-            applied = self._apply(state)
+            with Intermediates(spark).collecting() as latest:
+                applied = self._apply(state)
+            superseded.release()
+            superseded = latest
             norm, energy = self._each.metric(applied, "norm"), self._each.metric(applied, "energy")
             active = norm > tolerance**2 * np.maximum(unexplained, rounding_noise)
             if not active.any():
                 logger.info("two-way effects absorbed in %d steps", step)
-                return applied.table.selectExpr("_level", *self._each("_effect# AS _own#"))
+                effects = applied.table.selectExpr("_level", *self._each("_effect# AS _own#"))
+                effects = stage(effects)
+                latest.release()
+                return effects, variation
             with np.errstate(divide="ignore", invalid="ignore"):
                 carry = np.where(active, norm / last_norm, 0)
                 length = np.where(active, norm / (energy - carry * norm / last_length), 0)
             state = self._advance(applied.table, carry.tolist(), length.tolist())
-            unexplained -= length * norm
+            unexplained = unexplained - length * norm
             last_norm, last_length = norm, length
         raise ConvergenceError(f"the two-way effects did not converge within {max_steps} steps")
 
@@ -149,18 +175,21 @@ class _System:
         """Join some of the solver's state, which has a row per level."""
         return df.join(broadcast_if_small(vector, self._state_bytes), "_level", how)
 
-    def group_means(self, links: DataFrame) -> DataFrame:
+    def _group_means(self, links: DataFrame) -> DataFrame:
         """Each group's mean `_shared<i>` of its rows' `_own<i>`."""
         means = map(F.expr, self._each("sum(_n * _own# / _group_n) AS _shared#"))
         # A written table has a known size. A checkpoint would inherit the join's estimate, which
         # is then squared at every step, until merely multiplying it out stalls the planner.
         return stage(links.groupBy("_group").agg(*means))
 
-    def _initial_state(self) -> DataFrame:
-        diagonal = "sum(_n * ((_group_n - _n) / _group_n)) AS _diagonal"
-        figures = map(F.expr, [diagonal, *self._each("sum(_total#) AS _residual#")])
-        zeros = self._each("0D AS _effect#", "0D AS _direction#", "0D AS _image#")
-        return measure(self.links.groupBy("_level").agg(*figures)).table.selectExpr("*", *zeros)
+    def _initial_state(self) -> tuple[DataFrame, np.ndarray]:
+        """The state at zero effects, and each value's variation between the pairs of a group."""
+        each, diagonal = self._each, "sum(_n * ((_group_n - _n) / _group_n)) AS _diagonal"
+        sums = each("sum(_n * _value#) AS _residual#", "sum(_n * _value# * _value#) AS between#")
+        levels = self.links.groupBy("_level").agg(*map(F.expr, [diagonal, *sums]))
+        levels = measure(levels, **{name: F.sum(name) for name in each("between#")})
+        zeros = each("0D AS _effect#", "0D AS _direction#", "0D AS _image#")
+        return levels.table.selectExpr("*", *zeros), each.metric(levels, "between")
 
     def _apply(self, state: DataFrame) -> Measured:
         """The state with the preconditioned residual `_own<i>` and the system's `_response<i>`."""
@@ -173,7 +202,7 @@ class _System:
             mean = "sum(_n * _own# / _group_n) OVER (PARTITION BY _group) AS _shared#"
             links = links.selectExpr("*", *each(mean))
         else:
-            links = links.join(self.group_means(links), "_group")
+            links = links.join(self._group_means(links), "_group")
         responses = map(F.expr, each("sum(_n * (_own# - _shared#)) AS _response#"))
         products = map(F.expr, each("sum(_own# * _residual#)", "sum(_own# * _response#)"))
         return measure(

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
+from farelens.inference.blocks import EIGENVALUE_TOLERANCE, Blocks, times
+
 # A column is redundant if earlier ones leave less of it than this share of its variation...
 VARIATION_TOLERANCE = 1e-7
 # ...or this share of its size, which is rounding error.
 SIZE_TOLERANCE = 1e-11
-# Eigenvalues of a correlation matrix below this are rounding error.
-EIGENVALUE_TOLERANCE = 1e-12
 
 
 @dataclass(frozen=True)
@@ -47,6 +47,41 @@ class LeastSquares:
         """The coefficient of each column, 0 for a dropped one."""
         return self.whitener @ self.rotated
 
+    def variances(self, rotated_covariance: np.ndarray) -> np.ndarray:
+        """The variance of each coefficient, given the covariance of `rotated`."""
+        return ((self.whitener @ rotated_covariance) * self.whitener).sum(axis=1)
+
+
+@dataclass(frozen=True)
+class BlockLeastSquares:
+    """Like `LeastSquares`, with `whitener`, `rotated` and `relations` laid out by `blocks`.
+
+    The whitener is square, and has a zero column at the position of each dropped column.
+    """
+
+    blocks: Blocks
+    kept: np.ndarray
+    whitener: np.ndarray
+    rotated: np.ndarray
+    ssr: float
+    relations: np.ndarray
+    identified: np.ndarray
+
+    @property
+    def rank(self) -> int:
+        """The number of columns kept."""
+        return int(self.kept.sum())
+
+    @property
+    def coef(self) -> np.ndarray:
+        """The coefficient of each column, 0 for a dropped one."""
+        return self.blocks.gather(times(self.whitener, self.rotated))
+
+    def variances(self, rotated_covariance: np.ndarray) -> np.ndarray:
+        """The variance of each coefficient, given the covariance of `rotated`."""
+        by_level = ((self.whitener @ rotated_covariance) * self.whitener).sum(axis=2)
+        return self.blocks.gather(by_level)
+
 
 def least_squares(rows: np.ndarray, variation: np.ndarray, size: np.ndarray) -> LeastSquares:
     """Regress the last column of `rows` on the others.
@@ -71,6 +106,27 @@ def least_squares(rows: np.ndarray, variation: np.ndarray, size: np.ndarray) ->
     return LeastSquares(kept, whitener, rotated, ssr, relations, kept & ~in_a_relation)
 
 
+def block_least_squares(
+    blocks: Blocks, levels: np.ndarray, rows: np.ndarray, centred: np.ndarray
+) -> BlockLeastSquares:
+    """`least_squares` for rows that each belong to one of the `levels` and hold its positions.
+
+    `centred` is the same rows less their means. Each level's own columns are eliminated first, so
+    only the shared ones need a dense solve.
+    """
+    variation, size = (np.sqrt(blocks.total(levels, part**2)) for part in (centred, rows))
+    solution, shared_relations = _eliminate(blocks, levels, rows, variation, size)
+    if not (blocks.own and shared_relations.size):
+        return solution
+    # A relation that reaches across levels cost a shared column, but it should cost its last one.
+    dropped = ~solution.kept
+    dropped[blocks.columns[0, blocks.own :]] = False
+    dropped[_last_columns(blocks.gather(shared_relations * size[:, :-1, None]))] = True
+    usable = np.pad(~blocks.spread(dropped), [(0, 0), (0, 1)], constant_values=True)
+    in_order, _ = _eliminate(blocks, levels, rows * usable[levels], variation, size)
+    return replace(in_order, relations=solution.relations, identified=solution.identified)
+
+
 def gram_root(gram: np.ndarray) -> np.ndarray:
     """Rows R with R'R equal to a matrix of sums of products, or to each of a stack of them.
 
@@ -90,6 +146,59 @@ def with_outcome(basis: np.ndarray) -> np.ndarray:
     return extended
 
 
+def _eliminate(
+    blocks: Blocks, levels: np.ndarray, rows: np.ndarray, variation: np.ndarray, size: np.ndarray
+) -> tuple[BlockLeastSquares, np.ndarray]:
+    """Gram-Schmidt on the own columns of all levels at once, then a dense solve of the rest.
+
+    Also returns the relations for which shared columns were dropped.
+    """
+    own, rows = blocks.own, rows.copy()
+    floor = np.maximum(VARIATION_TOLERANCE * variation, SIZE_TOLERANCE * size)
+    # Each column of `rows` is the original columns times the same column of `recipe`.
+    recipe = np.tile(np.eye(blocks.width, blocks.width + 1), (blocks.count, 1, 1))
+    kept, rotated = np.zeros(blocks.columns.shape, dtype=bool), np.zeros(blocks.columns.shape)
+    own_relations = np.zeros((blocks.count, blocks.width, own))
+    for j in range(own):
+        length = np.sqrt(blocks.level_sums(levels, rows[:, j] ** 2))
+        kept[:, j] = length > floor[:, j]
+        lost = ~kept[:, j] & (blocks.columns[:, j] >= 0)
+        own_relations[lost, :, j] = recipe[lost, :, j] / floor[lost, j, None].clip(SIZE_TOLERANCE)
+        scale = kept[:, j] / np.where(kept[:, j], length, 1)
+        rows[:, j] *= scale[levels]
+        recipe[:, :, j] *= scale[:, None]
+        for _ in range(2):
+            overlap = blocks.level_sums(levels, rows[:, [j]] * rows[:, j + 1 :])
+            rows[:, j + 1 :] -= rows[:, [j]] * overlap[levels]
+            recipe[:, :, j + 1 :] -= recipe[:, :, [j]] * overlap[:, None]
+            rotated[:, j] += overlap[:, -1]
+
+    rest = least_squares(rows[:, own:], variation[0, own:], size[0, own:])
+    kept[:, own:] = rest.kept
+    positions = own + np.flatnonzero(rest.kept)
+    whitener = recipe[:, :, :-1] * kept[:, None]
+    whitener[:, :, positions] = recipe[:, :, own:-1] @ rest.whitener
+    rotated[:, positions] = rest.rotated
+    shared_relations = recipe[:, :, own:-1] @ rest.relations
+    relations = np.dstack([own_relations[:, :, own_relations.any(axis=(0, 1))], shared_relations])
+    in_a_relation = (np.abs(relations) * size[:, :-1, None] > 1).any(axis=2)
+    kept, identified = blocks.gather(kept), blocks.gather(kept & ~in_a_relation)
+    solution = BlockLeastSquares(blocks, kept, whitener, rotated, rest.ssr, relations, identified)
+    return solution, shared_relations
+
+
+def _last_columns(relations: np.ndarray) -> list[int]:
+    """The columns that earlier ones determine. Entries of `relations` up to 1 count as zero."""
+    found = []
+    while (involved := np.flatnonzero((np.abs(relations) > 1).any(axis=1))).size:
+        last = involved[-1]
+        found.append(last)
+        pivot = np.abs(relations[last]).argmax()
+        multiples = np.outer(relations[:last, pivot], relations[last] / relations[last, pivot])
+        relations = np.delete(relations[:last] - multiples, pivot, axis=1)
+    return found
+
+
 def _independent_columns(design: np.ndarray, floor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which columns add a direction, taken in order, and those directions as orthonormal rows."""
     kept = np.zeros(design.shape[1], dtype=bool)

@@ -51,7 +51,7 @@ class Coefficients:
 
     names: Sequence[str]
     values: np.ndarray
-    covariance: np.ndarray
+    variances: np.ndarray
     kept: np.ndarray
     identified: np.ndarray
     degrees: float = math.inf
@@ -61,6 +61,12 @@ class Coefficients:
         """The columns left out as redundant."""
         return [name for name, kept in zip(self.names, self.kept) if not kept]
 
+    def last(self, count: int) -> Coefficients:
+        """Only the last `count` coefficients."""
+        first = len(self.names) - count
+        parts = (self.names, self.values, self.variances, self.kept, self.identified)
+        return Coefficients(*(part[first:] for part in parts), self.degrees)
+
     def estimates(self, confidence: float = CONFIDENCE) -> list[Estimate]:
         """The regression table, without the dropped columns."""
         reach = critical_value(confidence, self.degrees)
@@ -78,7 +84,7 @@ class Coefficients:
 
     def _estimate(self, index: int, reach: float) -> Estimate:
         coef = float(self.values[index])
-        se = math.sqrt(np.maximum(self.covariance[index, index], 0))
+        se = math.sqrt(np.maximum(self.variances[index], 0))
         statistic = quotient(coef, se)
         p = two_sided_p(statistic, self.degrees)
         return Estimate(

@@ -10,31 +10,17 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Sequence
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from farelens.inference.blocks import Blocks
 from farelens.inference.terms import Factor, Model, numeric_part
 
 INTERCEPT = "Intercept"
 
-# Limits on what a design may hold in memory, and so on what is collected and broadcast for it.
-MAX_CELLS = 50_000
-MAX_ENTRIES = 25_000_000
-
-
-class TooManyLevels(ValueError):
-    """The factors have too many levels to get a coefficient each."""
-
-    def __init__(self, factors: Sequence[str]) -> None:
-        super().__init__(
-            f"too many levels of {', '.join(factors)} to estimate a coefficient for each;"
-            " absorb the large factor with fit_with_effects, fit_within or fit_two_way"
-        )
-
 
 class Design:
     """The columns that a model has for the levels found in its training rows.
@@ -42,17 +28,20 @@ class Design:
     Attributes:
         levels: Each factor's levels in ascending order, text by code point.
         names: The name of each design column.
+        blocks: The columns arranged by the levels of the largest factor. If the design is not
+            `blocked`, there is one block that holds all columns in their own order.
     """
 
-    def __init__(self, model: Model, cells: pa.Table) -> None:
+    def __init__(self, model: Model, cells: pa.Table, blocked: bool = True) -> None:
         self.model = model
         self.levels = [pc.unique(cells[column]).sort() for column in model.factor_columns]
         self._coded = [self._coded_levels(position) for position in range(len(model.products))]
-        width = sum(math.prod(map(len, coded.values())) for coded in self._coded)
-        self._check_size(min(cells.num_rows, self.grid_size), width)
         self.names = [
             name for term in zip(model.products, self._coded) for name in self._column_names(*term)
         ]
+        sizes = [len(levels) for levels in self.levels]
+        self._blocked = sizes.index(max(sizes)) if blocked and any(sizes) else None
+        self.blocks, self._first_positions = self._arrange()
 
     @property
     def grid_size(self) -> int:
@@ -68,27 +57,50 @@ class Design:
 
     def grid(self) -> np.ndarray:
         """The codes of every combination of levels, for scoring rows that training lacked."""
-        self._check_size(self.grid_size, len(self.names))
         combinations = list(itertools.product(*(range(len(levels)) for levels in self.levels)))
         return np.array(combinations, dtype=np.int64).reshape(self.grid_size, len(self.levels))
 
+    def block_of(self, codes: np.ndarray) -> np.ndarray:
+        """The block that each cell belongs to."""
+        return np.zeros(len(codes), np.int64) if self._blocked is None else codes[:, self._blocked]
+
     def basis(self, codes: np.ndarray, centre: np.ndarray | None = None) -> np.ndarray:
-        """Per cell, the matrix that takes (1, variables - centre) to the design row."""
+        """Per cell, the matrix that takes (1, variables - centre) to its block's design row."""
         slots = [(), *self.model.variables]
-        basis = np.zeros((len(codes), len(slots), len(self.names)))
-        start = 0
-        for product, coded in zip(self.model.products, self._coded):
+        basis = np.zeros((len(codes), len(slots), self.blocks.width))
+        for product, coded, first in zip(self.model.products, self._coded, self._first_positions):
             offset = np.zeros(len(codes), dtype=np.int64)
             active = np.ones(len(codes), dtype=bool)
             for factor, kept in coded.items():
                 active &= np.isin(codes[:, factor], kept)
-                offset = offset * len(kept) + np.searchsorted(kept, codes[:, factor])
-            basis[active, slots.index(numeric_part(product)), start + offset[active]] = 1
-            start += math.prod(map(len, coded.values()))
+                if factor != self._blocked:
+                    offset = offset * len(kept) + np.searchsorted(kept, codes[:, factor])
+            basis[active, slots.index(numeric_part(product)), first + offset[active]] = 1
         if centre is not None:
             basis[:, 0] += centre @ basis[:, 1:]
         return basis
 
+    def _arrange(self) -> tuple[Blocks, list[int]]:
+        """The blocks, and the first position of each term in them."""
+        count = 1 if self._blocked is None else len(self.levels[self._blocked])
+        own, shared, start = {}, {}, 0
+        for term, coded in enumerate(self._coded):
+            shape = [len(kept) for kept in coded.values()]
+            numbers = start + np.arange(math.prod(shape)).reshape(shape)
+            start += numbers.size
+            if self._blocked in coded:
+                by_level = np.moveaxis(numbers, list(coded).index(self._blocked), 0)
+                table = np.full((count, *by_level.shape[1:]), -1)
+                table[coded[self._blocked]] = by_level
+                own[term] = table.reshape(count, math.prod(table.shape[1:]))
+            else:
+                shared[term] = np.tile(numbers.ravel(), (count, 1))
+
+        columns, firsts = np.zeros((count, 0), dtype=np.int64), [0] * len(self._coded)
+        for term, table in (own | shared).items():
+            firsts[term], columns = columns.shape[1], np.hstack([columns, table])
+        return Blocks(columns, own=sum(table.shape[1] for table in own.values())), firsts
+
     def _coded_levels(self, position: int) -> dict[int, list[int]]:
         """For each factor of a term, the levels that get a column.
 
@@ -118,10 +130,6 @@ class Design:
 
         return [":".join(parts) or INTERCEPT for parts in itertools.product(*map(labels, product))]
 
-    def _check_size(self, cells: int, columns: int) -> None:
-        if cells > MAX_CELLS or cells * (len(self.model.variables) + 2) * columns > MAX_ENTRIES:
-            raise TooManyLevels(self.model.factors)
-
 
 def _baseline(factor: Factor, levels: list[Any]) -> int:
     if factor.baseline is None:

@@ -9,49 +9,66 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelens.inference.coefficients import Coefficients, quotient
-from farelens.inference.design import TooManyLevels
-from farelens.inference.linear import LinearFit, fit_ols
-from farelens.inference.moments import summed_matrix
-from farelens.inference.rowwise import CellEvaluator
+from farelens.inference.coefficients import Coefficients, cluster_scale, quotient
+from farelens.inference.moments import index_pairs, matrices, summed_matrix, sums
 from farelens.inference.sandwich import robust_weight_sql
-from farelens.inference.terms import Factor, Model
-from farelens.inference.within import fit_within
+from farelens.inference.terms import Model
+from farelens.inference.within import fit_entries, unit_entries, unit_means
 from farelens.names import as_column
-from farelens.workspace import measure
+from farelens.workspace import cached, measure
 
 
 class AbsorbedFit:
     """`fit_within` together with the effects that it absorbed, which stay in Spark.
 
     Attributes:
-        coefficients: Those of the model's own terms, with classical or `robust` errors.
+        coefficients: Those of the model's own terms, with classical errors.
+        rank: The rank of the whole design, unit effects included.
     """
 
-    def __init__(self, df: DataFrame, model: Model, unit: str, robust: str | None = None) -> None:
-        within = fit_within(df, model, unit)
-        solution = within.solution
-        self.model, self.unit, self.n = within.design.model, unit, within.n
+    def __init__(self, df: DataFrame, model: Model, unit: str) -> None:
+        with cached(unit_entries(df, model, unit)) as entries:
+            within = fit_entries(entries, model)
+            solution = within.solution
+            self._axes = {f"_axis{i}": axis for i, axis in enumerate(solution.whitener.T)}
+            self._relations = {f"_relation{i}": v for i, v in enumerate(solution.relations.T)}
+            self._units = measure(unit_means(entries, within, self._axes | self._relations))
+        self._rows, self._solution, self._cells = df, solution, within.evaluator()
+        self.model, self.unit, self.n, self.rank = within.design.model, unit, within.n, within.rank
         self.residual_variance = quotient(solution.ssr, within.n - within.rank)
-
-        no_centre = np.zeros(len(model.variables))
-        self._cells = CellEvaluator(within.design, within.design.grid(), no_centre)
-        self._solution = solution
-        self._axes = {f"_axis{i}": axis for i, axis in enumerate(solution.whitener.T)}
-        self._relations = {f"_relation{i}": v for i, v in enumerate(solution.relations.T)}
-
-        used = self.model.complete_rows(df, _unit=unit)
-        figures = ["count(1) AS _n", "avg(_y - _slopes) AS _effect"]
-        figures += [f"avg({name}) AS {name}_mean" for name in self._axes | self._relations]
-        self._units = measure(self._project(used).groupBy("_unit").agg(*map(F.expr, figures)))
         self.coefficients = within.classical
-        if robust is not None and solution.rank:
-            self.coefficients = self._robust(within.classical, used, robust)
 
     def effects(self) -> DataFrame:
         """Each unit with its `n` rows and its `effect`, the intercept of its own."""
         return self._units.table.select("_unit", "_n", "_effect").toDF(self.unit, "n", "effect")
 
+    def robust(self, kind: str = "HC3") -> Coefficients:
+        """The coefficients with errors of kind HC0, HC2 or HC3, from one more pass."""
+        if not self._axes:
+            return self.coefficients
+        rows = self.evaluate(self.model.complete_rows(self._rows, _unit=self.unit))
+        weighted = rows.withColumn("_weight", F.expr(robust_weight_sql(kind)))
+        entry = "_weight * _axis{0} * _axis{1}"
+        return self._with_filling(summed_matrix(weighted, entry, len(self._axes)))
+
+    def clustered(self, cluster: str) -> tuple[Coefficients, int]:
+        """The coefficients with errors clustered by any column, and the number of clusters.
+
+        The clusters may cut across the units. Rows without a value form one cluster.
+        """
+        inputs = self.model.encode(self._rows).withColumns(
+            {"_unit": as_column(self.unit), "_cluster": as_column(cluster)}
+        )
+        used = inputs.select("_unit", "_cluster", *self.model.input_columns)
+        rows = self.evaluate(used.dropna(subset=["_unit", *self.model.input_columns]))
+        terms = {f"_score{i}": f"(_y - _fit) * {axis}" for i, axis in enumerate(self._axes)}
+        scores = rows.groupBy("_cluster").agg(F.count("*"), *sums(terms))
+        products = {f"_total{i}_{j}": f"_score{i} * _score{j}" for i, j in index_pairs(len(terms))}
+        totals = scores.agg(F.count("*").alias("_clusters"), *sums(products)).toArrow()
+        n_clusters = totals["_clusters"][0].as_py()
+        scale = cluster_scale(n_clusters, self.n, self.rank)
+        return self._with_filling(scale * matrices(totals, "_total", len(terms))[0]), n_clusters
+
     def evaluate(self, encoded: DataFrame) -> DataFrame:
         """Add `_fit`, its `_leverage`, and the `_breach` of the relations among dropped columns.
 
@@ -59,8 +76,11 @@ class AbsorbedFit:
         """
         if "_unit" not in encoded.columns:
             encoded = encoded.withColumn("_unit", as_column(self.unit))
-        rows = self._project(encoded).join(self._units.for_join(), "_unit", "left")
-        net = {name: F.expr(f"{name} - {name}_mean") for name in self._axes | self._relations}
+        forms = self._axes | self._relations
+        located = self._cells.locate(encoded)
+        rows = self._cells.evaluate(located, {"_slopes": self._solution.coef} | forms)
+        rows = rows.join(self._units.for_join(), "_unit", "left")
+        net = {name: F.expr(f"{name} - {name}_mean") for name in forms}
         return rows.withColumns(net).selectExpr(
             "*",
             "_slopes + _effect AS _fit",
@@ -68,26 +88,7 @@ class AbsorbedFit:
             " + ".join(["0D", *(f"{r} * {r}" for r in self._relations)]) + " AS _breach",
         )
 
-    def _project(self, encoded: DataFrame) -> DataFrame:
-        forms = {"_slopes": self._solution.coef} | self._axes | self._relations
-        return self._cells.evaluate(self._cells.locate(encoded), forms)
-
-    def _robust(self, classical: Coefficients, used: DataFrame, kind: str) -> Coefficients:
-        weighted = self.evaluate(used).withColumn("_weight", F.expr(robust_weight_sql(kind)))
-        filling = summed_matrix(weighted, "_weight * _axis{0} * _axis{1}", len(self._axes))
-        whitener = self._solution.whitener * (self._solution.ssr > 0)
-        return replace(classical, covariance=whitener @ filling @ whitener.T, degrees=math.inf)
-
-
-def fit_with_effects(
-    df: DataFrame, model: Model, group: str, *, robust: str | None = None
-) -> LinearFit | AbsorbedFit:
-    """Fit the model plus one effect per `group`, for when only its own terms are of interest.
-
-    A few groups become dummies, which saves a pass. Any larger number is absorbed, with the same
-    coefficients, errors, residuals and predictions.
-    """
-    try:
-        return fit_ols(df, model.adding(Factor(group)), robust=robust)
-    except TooManyLevels:
-        return AbsorbedFit(df, model, group, robust)
+    def _with_filling(self, filling: np.ndarray) -> Coefficients:
+        # After a perfect fit, the residuals of the second pass are nothing but rounding error.
+        variances = self._solution.variances(filling * (self._solution.ssr > 0))
+        return replace(self.coefficients, variances=variances, degrees=math.inf)

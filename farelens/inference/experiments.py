@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 from farelens.functions import normal
 from farelens.functions.numeric import ratio
 from farelens.inference.coefficients import CONFIDENCE, Estimate
+from farelens.inference.crossed import CrossedFit, fit_crossed
 from farelens.inference.distributions import critical_value, two_sided_p
-from farelens.inference.effects import fit_with_effects
+from farelens.inference.effects import AbsorbedFit
 from farelens.inference.linear import fit_ols
 from farelens.inference.moments import mean_sql, scatter_sql
 from farelens.inference.terms import Factor, Model, Term, crossed
-from farelens.inference.within import WithinFit, fit_within
+from farelens.inference.within import fit_within
 from farelens.names import Names, as_column, as_list, quote, quote_all
+from farelens.operators.aggregate import attach_group_stats
 from farelens.operators.custom import apply_to_rows, vectorised
 from farelens.operators.missing import complete_cases
 
@@ -98,6 +100,49 @@ def welch_test(df: DataFrame, outcome: str, arm: str, by: Names = ()) -> DataFra
     return apply_to_rows(comparison, p_value, ["welch_t", "welch_df"], "welch_p")
 
 
+def compare_clustered_arms(
+    clusters: DataFrame,
+    total: str,
+    count: str,
+    arm: str,
+    by: Names = (),
+    confidence: float = CONFIDENCE,
+) -> DataFrame:
+    """The difference in means when whole clusters, such as users with many rides, were randomised.
+
+    Each row is a cluster with the `count` of its observations and their `total`. The result has
+    `n_clusters`, `n_` and `mean_` of both arms, the `effect`, its clustered `se` with the factor
+    G/(G-1) * (n-1)/(n-2), `ci_low`, `ci_high` and `p`. The error needs two clusters in each arm.
+    """
+    keys = as_list(by)
+    observed = in_an_arm(clusters, arm).where(as_column(count) > 0)
+    observed = observed.select(*quote_all([*keys, arm, total, count]))
+    observed = observed.toDF(*keys, "_arm", "_total", "_count")
+    rows = attach_group_stats(observed, [*keys, "_arm"], _mean=F.sum("_total") / F.sum("_count"))
+    figures = ["count(1) AS n_clusters"]
+    for name, code in ARMS.items():
+        own = f"FILTER (WHERE _arm = {code})"
+        figures += [
+            f"count(1) {own} AS _clusters_{name}",
+            f"coalesce(sum(_count) {own}, 0) AS n_{name}",
+            f"max(_mean) {own} AS mean_{name}",
+            f"sum(pow(_total - _mean * _count, 2)) {own} / pow(sum(_count) {own}, 2)"
+            f" AS _noise_{name}",
+        ]
+    arms = rows.groupBy(quote_all(keys)).agg(*map(F.expr, figures))
+
+    n, groups = F.col("n_control") + F.col("n_treated"), F.col("n_clusters")
+    scale = ratio(groups, groups - 1) * ratio(n - 1, n - 2)
+    is_estimable = F.least("_clusters_control", "_clusters_treated") > 1
+    se = F.when(is_estimable, F.sqrt(scale * (F.col("_noise_control") + F.col("_noise_treated"))))
+    effect, margin = F.col("mean_treated") - F.col("mean_control"), se * critical_value(confidence)
+    tests = {"effect": effect, "se": se, "ci_low": effect - margin, "ci_high": effect + margin}
+    tested = arms.withColumns(tests | {"_z": ratio(effect, se)})
+    per_arm = [f"{figure}_{name}" for figure in ("n", "mean") for name in ARMS]
+    p_value = normal.two_sided_p("_z").alias("p")
+    return tested.select(*quote_all(keys), "n_clusters", *per_arm, *tests, p_value)
+
+
 def regression_effect(
     df: DataFrame,
     outcome: str,
@@ -110,32 +155,36 @@ def regression_effect(
     """The treatment effect as a regression coefficient, and the number of rows used.
 
     Controls, and one effect for each of the `strata`, reduce its error if they predict the outcome.
+    Strata are absorbed in Spark, so they may be as fine as matched pairs.
     """
     model = Model(outcome, [Factor(arm), *controls], computed={arm: as_column(arm).cast("int")})
     if strata is None:
         fit = fit_ols(in_an_arm(df, arm), model, robust=robust)
+        coefficients = fit.coefficients
     else:
-        fit = fit_with_effects(in_an_arm(df, arm), model, strata, robust=robust)
-    return fit.coefficients.estimate(f"{arm}={ARMS['treated']}"), fit.n
+        fit = AbsorbedFit(in_an_arm(df, arm), model, strata)
+        coefficients = fit.robust(robust) if robust else fit.coefficients
+    return coefficients.estimate(f"{arm}={ARMS['treated']}"), fit.n
 
 
 def difference_in_differences(
     df: DataFrame, outcome: str, unit: str, period: str, treated: str, first_post_period: object
-) -> WithinFit:
+) -> CrossedFit:
     """Regress the outcome on treated-times-post with unit and period effects.
 
     The effect is `fit.clustered.estimate(POLICY_EFFECT)`. It is the policy's effect if treated
     and other units would have moved in parallel without it. The effects normally determine the
-    `treated` and `post` terms, which are then dropped and logged.
+    `treated` and `post` terms, which are then dropped and logged as a warning.
     """
     post = (as_column(period) >= first_post_period).cast("int")
     model = Model(
         outcome,
-        [Factor(period), treated, "post", POLICY_EFFECT],
+        [treated, "post", POLICY_EFFECT],
         computed={"post": post, POLICY_EFFECT: as_column(treated) * post},
     )
-    fit = fit_within(df, model, unit)
-    logger.info("terms dropped as redundant: %s", ", ".join(fit.dropped) or "none")
+    fit = fit_crossed(df, model, unit, period)
+    if dropped := fit.clustered.dropped:
+        logger.warning("terms dropped as redundant: %s", ", ".join(dropped))
     return fit
 
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
+from dataclasses import dataclass
 from statistics import NormalDist
+from typing import ClassVar, Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +15,12 @@ from farelens.functions import normal
 
 
 class Family(ABC):
-    """A distribution with dispersion 1, and the link from its mean to the linear predictor."""
+    """A distribution, and the link from its mean to the linear predictor."""
 
     # SQL that is true for the outcomes `_y` that the distribution allows.
     support: str
+    # Whether the variance has a free scale. The errors then come from the `_expected` information.
+    estimates_dispersion = False
 
     @abstractmethod
     def mean(self, predictor: str) -> Column:
@@ -139,6 +143,79 @@ class Poisson(Family):
         return mean * (math.log(mean) - 1) if mean > 0 else 0.0
 
 
+# Per link: its power of the mean (0 for the logarithm), the mean as SQL, and the mean's derivative.
+_POWER_LINKS = {
+    "log": (0, "exp({})", "_mean"),
+    "identity": (1, "{}", "1D"),
+    "inverse": (-1, "try_divide(1D, {})", "(-_mean * _mean)"),
+}
+
+
+@dataclass(frozen=True)
+class _Dispersed(Family):
+    """A variance in proportion to a power of the mean. Log-likelihoods are at dispersion 1."""
+
+    link_name: Literal["log", "identity", "inverse"]
+
+    estimates_dispersion = True
+    variance_power: ClassVar[int]
+    log_likelihood_sql: ClassVar[str]
+    deviance_sql: ClassVar[str]
+
+    def __post_init__(self) -> None:
+        if self.link_name not in _POWER_LINKS:
+            raise ValueError(f"the link must be one of {', '.join(_POWER_LINKS)}")
+
+    def mean(self, predictor: str) -> Column:
+        return F.expr(_POWER_LINKS[self.link_name][1].format(predictor))
+
+    def contributions(self, rows: DataFrame) -> DataFrame:
+        link_power, _, slope = _POWER_LINKS[self.link_name]
+        variance = " * ".join(["1D", *["_mean"] * self.variance_power])
+        expected = f"try_divide({slope} * {slope}, {variance})"
+        # The observed information gives faster steps, but only some links keep it positive.
+        is_concave = link_power + self.variance_power == 2
+        return rows.withColumn("_mean", self.mean("_eta")).selectExpr(
+            "*",
+            f"coalesce({self.log_likelihood_sql}, double('-inf')) AS _log_likelihood",
+            f"try_divide((_y - _mean) * {slope}, {variance}) AS _score",
+            f"{expected} * {'try_divide(_y, _mean)' if is_concave else '1D'} AS _information",
+            f"{expected} AS _expected",
+            f"{self.deviance_sql} AS _deviance",
+            f"try_divide((_y - _mean) * (_y - _mean), {variance}) AS _pearson",
+        )
+
+    def link(self, mean: float) -> tuple[float, float]:
+        power = _POWER_LINKS[self.link_name][0]
+        mean = mean if mean > 0 or power == 1 else 1.0
+        return (mean**power, power * mean ** (power - 1)) if power else (math.log(mean), 1 / mean)
+
+
+class Gamma(_Dispersed):
+    """A positive outcome whose spread grows in proportion to its mean."""
+
+    support = "_y > 0"
+    variance_power = 2
+    log_likelihood_sql = "-try_divide(_y, _mean) - ln(_mean)"
+    deviance_sql = "2 * (try_divide(_y, _mean) - 1 - ln(try_divide(_y, _mean)))"
+
+    def null_log_likelihood(self, mean: float) -> float:
+        return -1 - math.log(mean) if mean > 0 else 0.0
+
+
+class Gaussian(_Dispersed):
+    """An outcome with the same spread at every mean."""
+
+    support = "true"
+    variance_power = 0
+    log_likelihood_sql = "_mean * (_y - _mean / 2)"
+    deviance_sql = "(_y - _mean) * (_y - _mean)"
+
+    def null_log_likelihood(self, mean: float) -> float:
+        return mean * mean / 2
+
+
 LOGIT = Logit()
 PROBIT = Probit()
 POISSON = Poisson()
+LOG_GAMMA = Gamma("log")

@@ -1,7 +1,8 @@
 """Generalised linear models by Newton's method, one Spark aggregation per step.
 
 Errors come from the observed information at the maximum (Nelder and Wedderburn 1972 use the
-expected one, which is the same for logit and Poisson but not for probit).
+expected one, which is the same for logit and Poisson but not for probit). Families that estimate
+their dispersion use the expected information, scaled by Pearson's statistic.
 """
 
 from __future__ import annotations
@@ -11,18 +12,27 @@ import warnings
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import astuple, dataclass, replace
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelens.inference.algebra import EIGENVALUE_TOLERANCE, LeastSquares
-from farelens.inference.coefficients import CONFIDENCE, Coefficients, Estimate
+from farelens.inference.algebra import BlockLeastSquares
+from farelens.inference.blocks import Whitening, times
+from farelens.inference.coefficients import (
+    CONFIDENCE,
+    Coefficients,
+    Estimate,
+    cluster_scale,
+    quotient,
+)
 from farelens.inference.families import LOGIT, Family, Logit
-from farelens.inference.moments import matrices, vectors
-from farelens.inference.rowwise import combine_cells
+from farelens.inference.rowwise import CellEvaluator
+from farelens.inference.sandwich import clustered_covariance, weighted_products
 from farelens.inference.summary import CellSummary, summarise_models
 from farelens.inference.terms import Model
+from farelens.operators.missing import drop_missing
 from farelens.workspace import cached
 
 # The maximum is reached when the next step is below this many standard errors...
@@ -31,6 +41,9 @@ _STEP_IN_ERRORS = 1e-7
 # errors explode, so the first test passes although the steps never shrink.
 _STEP_IN_PREDICTOR = 1e-4
 
+# Equal rows are merged before the passes only if that leaves at most this share of them.
+_WORTH_MERGING = 0.5
+
 _TOTALS = ("log_likelihood", "deviance", "pearson")
 
 
@@ -55,6 +68,9 @@ class GlmFit:
         finite_maximum: Whether Newton's method came to rest. It does not if the terms separate
             the outcomes, as a level in which every outcome is the same does.
         null_deviance: The deviance of an intercept alone.
+        dispersion: The scale of the variance, which is 1 unless the family estimates it.
+        standardised: The solution in coordinates where the information is the identity.
+        n_clusters: The number of clusters, if the errors are clustered.
     """
 
     summary: CellSummary
@@ -66,6 +82,9 @@ class GlmFit:
     deviance: float
     null_deviance: float
     pearson_chi2: float
+    dispersion: float
+    standardised: BlockLeastSquares
+    n_clusters: int | None = None
 
     @property
     def n(self) -> int:
@@ -92,23 +111,73 @@ class GlmFit:
                 for e in self.estimates(confidence)
             ]
 
+    def with_robust_errors(self, df: DataFrame) -> GlmFit:
+        """The same fit with HC0 sandwich errors, from one more pass over its table `df`."""
+        if not self.finite_maximum:
+            return self
+        cells, whitener = self.summary.evaluator(), self.standardised.whitener
+        filling = weighted_products(self._terms(df, cells), cells, whitener, "_score * _score")
+        return self._with_covariance(filling)
+
+    def with_clustered_errors(self, df: DataFrame, cluster: str) -> GlmFit:
+        """The same fit with errors clustered by a column that is present in all rows of `df`."""
+        if not self.standardised.rank:
+            return replace(self, n_clusters=0)
+        cells, whitener = self.summary.evaluator(), self.standardised.whitener
+        rows = self._terms(df, cells, _cluster=cluster)
+        filling, n_clusters = clustered_covariance(rows, cells, whitener, "_score")
+        scale = cluster_scale(n_clusters, self.n, self.standardised.rank)
+        return replace(self._with_covariance(scale * filling), n_clusters=n_clusters)
+
+    def _with_expected_errors(self, df: DataFrame) -> GlmFit:
+        cells, solution = self.summary.evaluator(), self.standardised
+        expected = weighted_products(self._terms(df, cells), cells, solution.whitener, "_expected")
+        root = solution.blocks.whiten(expected, solution.kept).transform
+        return self._with_covariance(self.dispersion * root @ root.mT)
+
+    def _terms(self, df: DataFrame, cells: CellEvaluator, **keys: str) -> DataFrame:
+        located = cells.locate(self.summary.design.model.complete_rows(df, **keys))
+        rows = cells.evaluate(located, {"_eta": self.coefficients.values})
+        return self.family.contributions(rows)
+
+    def _with_covariance(self, covariance: np.ndarray) -> GlmFit:
+        variances = self.standardised.variances(covariance)
+        return replace(self, coefficients=replace(self.coefficients, variances=variances))
+
 
 @dataclass(frozen=True)
 class _Point:
-    """The likelihood and its derivatives at some rotated coefficients."""
+    """The likelihood and its derivatives at the rotated coefficients of `solution`.
+
+    Attributes:
+        least_curvature: Information far below this counts as none, even if all of it is that low.
+    """
 
-    position: np.ndarray
+    solution: BlockLeastSquares
     score: np.ndarray
     information: np.ndarray
+    least_curvature: float = 1.0
+    dispersion: float = 1.0
     log_likelihood: float = math.nan
     deviance: float = math.nan
     pearson: float = math.nan
 
+    @cached_property
+    def whitening(self) -> Whitening:
+        """The coordinates in which the information is the identity."""
+        solution = self.solution
+        return solution.blocks.whiten(self.information, solution.kept, self.least_curvature)
+
+    @cached_property
+    def slope(self) -> np.ndarray:
+        """The score in those coordinates, where it is also Newton's step."""
+        return self.solution.blocks.transposed_times(self.whitening.transform, self.score)
+
     @property
     def is_flat(self) -> bool:
         """Whether the likelihood has no curvature in some direction."""
-        curvatures = np.linalg.eigvalsh(self.information)
-        return not curvatures.size or curvatures[0] < EIGENVALUE_TOLERANCE * max(curvatures[-1], 1)
+        is_known = self.solution.rank and np.isfinite(self.information).all()
+        return not is_known or bool(self.whitening.flat.any())
 
     @property
     def has_overshot(self) -> bool:
@@ -116,72 +185,101 @@ class _Point:
 
         The likelihood then still slopes in the flat direction. Under separation it does not.
         """
-        return self.is_flat and abs(self.score @ np.linalg.eigh(self.information)[1][:, 0]) > 1e-6
-
-
-def fit_glm(df: DataFrame, model: Model, family: Family = LOGIT, *, max_steps: int = 100) -> GlmFit:
+        along_flat_axes = self.slope[self.whitening.flat] * math.sqrt(self.whitening.floor)
+        return bool((np.abs(along_flat_axes) > 1e-6).any())
+
+
+def fit_glm(
+    df: DataFrame,
+    model: Model,
+    family: Family = LOGIT,
+    *,
+    robust: bool = False,
+    cluster: str | None = None,
+    max_steps: int = 100,
+) -> GlmFit:
     """Fit by unpenalised maximum likelihood, on the rows whose variables are all finite.
 
     Warns with `ConvergenceWarning`, and sets `converged` to False, if there is no unique finite
     maximum. An outcome that the family does not allow is an error.
+
+    Args:
+        robust: Give sandwich errors, which hold even if the family's variance is wrong.
+        cluster: A column whose groups may have correlated errors; rows without it are not used.
     """
+    if robust and cluster is not None:
+        raise ValueError("choose either robust or cluster")
+    if cluster is not None:
+        df = drop_missing(df, cluster)
+    fit = _maximise(df, model, family, max_steps)
+    if not fit.converged:
+        dropped = fit.coefficients.dropped
+        flaw = f"redundant terms {dropped}" if fit.finite_maximum else "no finite maximum"
+        warnings.warn(f"the model of {model.outcome} has {flaw}", ConvergenceWarning, stacklevel=2)
+    if cluster is not None:
+        return fit.with_clustered_errors(df, cluster)
+    if robust:
+        return fit.with_robust_errors(df)
+    if family.estimates_dispersion and fit.finite_maximum:
+        return fit._with_expected_errors(df)
+    return fit
+
+
+def _maximise(df: DataFrame, model: Model, family: Family, max_steps: int) -> GlmFit:
     (summary,) = summarise_models(df, [model])
     linear = summary.solve()
     null_likelihood = summary.n * family.null_log_likelihood(float(summary.means[-1]))
-    point, finite_maximum, steps = _Point(np.zeros(0), np.zeros(0), np.zeros((0, 0))), False, 0
+    nothing = _Point(linear, linear.rotated, linear.whitener, dispersion=math.nan)
+    point, finite_maximum, steps = nothing, False, 0
     if linear.rank:
         start, step = _first_step(summary, linear, family)
         with _likelihood(model.complete_rows(df), summary, linear, family) as evaluate:
             point, finite_maximum, steps = _climb(evaluate, start, null_likelihood, step, max_steps)
 
-    spread = point.information * math.nan if point.is_flat else np.linalg.inv(point.information)
-    coefficients = Coefficients(
-        summary.design.names,
-        linear.whitener @ point.position,
-        linear.whitener @ spread @ linear.whitener.T,
-        linear.kept,
-        linear.identified,
-    )
-    fit = GlmFit(
+    unknown = linear.whitener * math.nan
+    whitener = unknown if point.is_flat else linear.whitener @ point.whitening.transform
+    standardised = replace(linear, whitener=whitener)
+    variances = standardised.variances(point.dispersion * np.eye(linear.blocks.width))
+    names, values = summary.design.names, point.solution.coef
+    return GlmFit(
         summary,
         family,
-        coefficients,
+        Coefficients(names, values, variances, linear.kept, linear.identified),
         finite_maximum,
         steps,
         point.log_likelihood,
         point.deviance,
         null_deviance=point.deviance + 2 * (point.log_likelihood - null_likelihood),
         pearson_chi2=point.pearson,
+        dispersion=point.dispersion,
+        standardised=standardised,
     )
-    if not fit.converged:
-        flaw = f"redundant terms {coefficients.dropped}" if finite_maximum else "no finite maximum"
-        warnings.warn(f"the model of {model.outcome} has {flaw}", ConvergenceWarning, stacklevel=2)
-    return fit
 
 
 def _first_step(
-    summary: CellSummary, linear: LeastSquares, family: Family
+    summary: CellSummary, linear: BlockLeastSquares, family: Family
 ) -> tuple[np.ndarray, np.ndarray]:
     """The intercept-only model, and Newton's step from it, which least squares already gives."""
-    start, step = np.zeros(linear.rank), np.zeros(linear.rank)
-    if summary.design.model.intercept:
-        predictor, slope = family.link(float(summary.means[-1]))
-        start[0], step[1:] = predictor / linear.whitener[0, 0], slope * linear.rotated[1:]
-    return start, step
+    axis, slopes = summary.split_off_mean(linear)
+    predictor, slope = family.link(float(summary.means[-1]))
+    return predictor * math.sqrt(summary.n) * axis, slope * slopes * summary.design.model.intercept
 
 
 @contextmanager
 def _likelihood(
-    used: DataFrame, summary: CellSummary, linear: LeastSquares, family: Family
+    used: DataFrame, summary: CellSummary, linear: BlockLeastSquares, family: Family
 ) -> Iterator[Callable[[np.ndarray], _Point]]:
     """A function that evaluates the likelihood at a position, in one pass over cached rows.
 
-    Equal rows are cached once with their count. Measurements on a grid, such as minutes to one
-    decimal, have few distinct combinations, so the passes then stop growing with the table.
+    Measurements on a grid, such as minutes to one decimal, have few distinct combinations. Equal
+    rows are then cached once with their count, and the passes stop growing with the table.
     """
     cells = summary.evaluator()
     located = cells.locate(used)
-    distinct = located.groupBy(located.columns).agg(F.count("*").alias("_n"))
+    distinct = used.agg(F.approx_count_distinct(F.xxhash64(*used.columns), 0.1)).first()[0]
+    counted = located.withColumn("_n", F.lit(1))
+    if distinct <= _WORTH_MERGING * summary.n:
+        counted = located.groupBy(located.columns).agg(F.count("*").alias("_n"))
     sums = [
         F.expr(f"count_if(NOT ({family.support})) AS _invalid"),
         *(F.expr(f"sum(_n * _{name}) AS {name}") for name in _TOTALS),
@@ -192,20 +290,20 @@ def _likelihood(
     # Sums can overflow at a wild trial position, which is then rejected.
     @np.errstate(invalid="ignore", over="ignore")
     def evaluate(position: np.ndarray) -> _Point:
-        rows = cells.evaluate(distinct, {"_eta": linear.whitener @ position})
-        totals = family.contributions(rows).groupBy("_cell").agg(*sums).toArrow()
-        if totals["_invalid"].to_numpy().any():
+        solution = replace(linear, rotated=position)
+        rows = cells.evaluate(counted, {"_eta": solution.coef})
+        by_cell = family.contributions(rows).groupBy("_cell").agg(*sums).toArrow()
+        if by_cell["_invalid"].to_numpy().any():
             allowed = family.support.replace("_y", summary.design.model.outcome)
             raise ValueError(f"a {type(family).__name__} model needs {allowed}")
-        basis = cells.basis[totals["_cell"].to_numpy()] @ linear.whitener
-        return _Point(
-            position,
-            np.tensordot(vectors(totals, "_vector", cells.width), basis),
-            combine_cells(basis, matrices(totals, "_matrix", cells.width)),
-            *(float(totals[name].to_numpy().sum()) for name in _TOTALS),
-        )
-
-    with cached(distinct):
+        totals = {name: float(by_cell[name].to_numpy().sum()) for name in _TOTALS}
+        if family.estimates_dispersion:
+            dispersion = quotient(totals["pearson"], summary.n - linear.rank)
+            totals |= {"dispersion": dispersion, "least_curvature": 0.0}
+        score = cells.vector_total(by_cell, linear.whitener)
+        return _Point(solution, score, cells.matrix_total(by_cell, linear.whitener), **totals)
+
+    with cached(counted):
         yield evaluate
 
 
@@ -222,14 +320,17 @@ def _climb(
     """
     for passes in range(1, max_steps + 1):
         point = evaluate(position + step)
+        dot = point.solution.blocks.dot
         is_uphill = point.log_likelihood >= height - 1e-10 * abs(height)
-        if np.linalg.norm(step) > _STEP_IN_PREDICTOR and (not is_uphill or point.has_overshot):
+        if dot(step, step) > _STEP_IN_PREDICTOR**2 and (not is_uphill or point.has_overshot):
             step = step / 4
             continue
         if point.is_flat:
             return point, False, passes
-        position, height = point.position, point.log_likelihood
-        step = np.linalg.solve(point.information, point.score)
-        if step @ point.score < _STEP_IN_ERRORS**2 and np.linalg.norm(step) < _STEP_IN_PREDICTOR:
-            return replace(point, position=position + step), True, passes
+        position, height = point.solution.rotated, point.log_likelihood
+        step = times(point.whitening.transform, point.slope)
+        in_errors = dot(point.slope, point.slope) / np.fmax(point.dispersion, 1)
+        if in_errors < _STEP_IN_ERRORS**2 and dot(step, step) < _STEP_IN_PREDICTOR**2:
+            arrived = replace(point.solution, rotated=position + step)
+            return replace(point, solution=arrived), True, passes
     return point, False, max_steps

@@ -9,38 +9,47 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelens.inference.design import MAX_CELLS
 from farelens.operators.batches import sorted_groups
 
+# From some whole groups, and the rows where they start, to an array.
+OfGroups = Callable[[pa.Table, np.ndarray], np.ndarray]
 
-def sum_group_products(
-    entries: DataFrame,
-    group: str,
-    vectors_of: Callable[[pa.Table, np.ndarray], np.ndarray],
-    width: int,
+
+def sum_over_groups(
+    entries: DataFrame, group: str, summand: OfGroups, size: int
 ) -> tuple[np.ndarray, int]:
-    """The sum of v v' over the vectors that each group gives, and the number of groups.
+    """Add up the `size` numbers that `summand` gives for the groups, and count the groups.
 
     Args:
         entries: One pre-aggregated row per group and cell, partitioned by `group`. However many
-            rows a group began with, it has at most `MAX_CELLS` entries.
-        vectors_of: From some whole groups and the rows where they start to vectors of `width`.
+            rows a group began with, it has no more entries than the design has cells.
     """
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, n_groups = np.zeros((width, width)), 0
-        for table, starts in sorted_groups(batches, [group], MAX_CELLS):
-            vectors = vectors_of(table, starts)
-            total += vectors.T @ vectors
-            n_groups += len(starts)
-        sums = np.append(total, n_groups)
-        yield pa.record_batch({"position": np.arange(len(sums)), "value": sums})
+        sums = np.zeros(size + 1)
+        for table, starts in sorted_groups(batches, [group]):
+            sums += np.append(summand(table, starts), len(starts))
+        positions = np.flatnonzero(sums)
+        yield pa.record_batch({"position": positions, "value": sums[positions]})
 
     per_task = entries.sortWithinPartitions(group).mapInArrow(add_up, "position LONG, value DOUBLE")
     totals = per_task.groupBy("position").agg(F.sum("value").alias("value")).toArrow()
-    sums = np.zeros(width * width + 1)
+    sums = np.zeros(size + 1)
     sums[totals["position"].to_numpy()] = totals["value"].to_numpy()
-    return sums[:-1].reshape(width, width), int(sums[-1])
+    return sums[:-1], int(sums[-1])
+
+
+def sum_group_products(
+    entries: DataFrame, group: str, vectors_of: OfGroups, width: int
+) -> tuple[np.ndarray, int]:
+    """The sum of v v' over the vectors of `width` that the groups give, and their number."""
+
+    def products(table: pa.Table, starts: np.ndarray) -> np.ndarray:
+        vectors = vectors_of(table, starts)
+        return vectors.T @ vectors
+
+    sums, n_groups = sum_over_groups(entries, group, products, width * width)
+    return sums.reshape(width, width), n_groups
 
 
 def expand(basis: np.ndarray, cells: np.ndarray, values: np.ndarray) -> np.ndarray:

@@ -10,7 +10,7 @@ from functools import cached_property
 import numpy as np
 from pyspark.sql import DataFrame
 
-from farelens.inference.algebra import EIGENVALUE_TOLERANCE, LeastSquares
+from farelens.inference.algebra import BlockLeastSquares, gram_root
 from farelens.inference.coefficients import Coefficients, cluster_scale, quotient
 from farelens.inference.distributions import f_upper_tail
 from farelens.inference.moments import group_moments
@@ -26,13 +26,13 @@ class LinearFit:
     """A fitted linear model. It holds sums and coefficients, and no rows.
 
     Attributes:
-        rotated_covariance: The covariance of `solution.rotated`.
+        rotated_covariance: The covariance of `solution.rotated`, laid out by its blocks.
         use_t: Whether tests and intervals use Student's t instead of the normal.
         n_clusters: The number of clusters, if the errors are clustered.
     """
 
     summary: CellSummary
-    solution: LeastSquares
+    solution: BlockLeastSquares
     rotated_covariance: np.ndarray
     use_t: bool = True
     n_clusters: int | None = None
@@ -42,7 +42,8 @@ class LinearFit:
         """The fit with classical errors, which need nothing beyond the summary."""
         solution = summary.solve()
         variance = quotient(solution.ssr, summary.n - solution.rank)
-        return cls(summary, solution, variance * np.eye(solution.rank))
+        kept = solution.blocks.spread(solution.kept)
+        return cls(summary, solution, variance * np.eye(kept.shape[1]) * kept[:, None])
 
     @property
     def model(self) -> Model:
@@ -76,18 +77,26 @@ class LinearFit:
         return Coefficients(
             self.summary.design.names,
             solution.coef,
-            solution.whitener @ self.rotated_covariance @ solution.whitener.T,
+            solution.variances(self.rotated_covariance),
             solution.kept,
             solution.identified,
             self._error_degrees if self.use_t else math.inf,
         )
 
+    @property
+    def covariance_root(self) -> np.ndarray | None:
+        """A matrix M for which |x M|^2 is the variance of a fitted value, if that is known."""
+        if not np.isfinite(self.rotated_covariance).all():
+            return None
+        return self.solution.whitener @ gram_root(self.rotated_covariance).mT
+
     @property
     def r_squared(self) -> float:
         """The share of variation explained: about the mean, or about 0 without an intercept."""
         if self._outcome_is_constant and self.model.intercept:
             return math.nan
-        explained = float(self._slopes @ self._slopes)
+        _, slopes = self.summary.split_off_mean(self.solution)
+        explained = self.solution.blocks.dot(slopes, slopes) if self._n_slopes else 0.0
         return quotient(explained, explained + self.solution.ssr)
 
     @property
@@ -100,25 +109,34 @@ class LinearFit:
     def f_stat(self) -> float:
         """The Wald statistic that all terms but the intercept are 0, over their number.
 
-        With classical errors this is the usual F statistic.
+        With classical errors this is the usual F statistic. With clustered errors and a factor it
+        is NaN, unless the fit was asked for a `joint_test`.
         """
-        first = int(self.model.intercept)
-        covariance = self.rotated_covariance[first:, first:]
-        if not covariance.size or not np.isfinite(covariance).all():
+        blocks, covariance = self.solution.blocks, self.rotated_covariance
+        is_partial = self.n_clusters is not None and blocks.own
+        if is_partial or not self._n_slopes or not np.isfinite(covariance).all():
             return math.nan
-        variances, directions = np.linalg.eigh(covariance)
-        if variances[0] <= EIGENVALUE_TOLERANCE * variances[-1]:
+        whitening = blocks.whiten(covariance, self.solution.kept)
+        mean, slopes = (
+            blocks.transposed_times(whitening.transform, vector)
+            for vector in self.summary.split_off_mean(self.solution)
+        )
+        # The intercept is not tested, so it can make up for one direction without any variance.
+        length = blocks.dot(mean, mean)
+        spare = blocks.dot(mean, mean * whitening.flat) > length / 2
+        if blocks.dot(whitening.flat, whitening.flat) > spare:
             return math.nan
-        return float(np.mean((self._slopes @ directions) ** 2 / variances))
+        slopes = slopes - mean * blocks.dot(slopes, mean) / (length or 1)
+        return blocks.dot(slopes, slopes) / self._n_slopes
 
     @property
     def f_p(self) -> float:
         """The upper tail probability of `f_stat`."""
-        return f_upper_tail(self.f_stat, len(self._slopes), self._error_degrees)
+        return f_upper_tail(self.f_stat, self._n_slopes, self._error_degrees)
 
     @property
-    def _slopes(self) -> np.ndarray:
-        return self.solution.rotated[int(self.model.intercept) :]
+    def _n_slopes(self) -> int:
+        return max(self.rank - self.model.intercept, 0)
 
     @property
     def _error_degrees(self) -> int:
@@ -137,6 +155,7 @@ def fit_ols(
     robust: str | None = None,
     cluster: str | None = None,
     use_t: bool | None = None,
+    joint_test: bool = False,
 ) -> LinearFit:
     """Fit least squares on the rows whose variables are all present and finite.
 
@@ -146,12 +165,14 @@ def fit_ols(
         robust: HC0, HC2 or HC3, for errors that allow unequal variance.
         cluster: A column whose groups may have correlated errors; rows without it are not used.
         use_t: By default classical errors use Student's t, and the others the normal.
+        joint_test: Keep the covariances between different levels of a factor, as `f_stat` needs
+            with clustered errors. The cost then grows with the square of the number of levels.
     """
     if robust is not None and (cluster is not None or robust not in LEVERAGE_POWERS):
         raise ValueError(f"choose either cluster, or robust as one of {', '.join(LEVERAGE_POWERS)}")
     if cluster is not None:
         df = drop_missing(df, cluster)
-    (summary,) = summarise_models(df, [model])
+    (summary,) = summarise_models(df, [model], blocked=not joint_test)
     classical = robust is None and cluster is None
     fit = replace(LinearFit.from_summary(summary), use_t=classical if use_t is None else use_t)
     if classical or not fit.n:
@@ -161,8 +182,10 @@ def fit_ols(
     if cluster is None:
         covariance = robust_covariance(model.complete_rows(df), summary, fit.solution, robust)
     else:
-        used = model.complete_rows(df, _cluster=cluster)
-        covariance, n_clusters = clustered_covariance(used, summary, fit.solution)
+        cells, whitener = summary.evaluator(), fit.solution.whitener
+        located = cells.locate(model.complete_rows(df, _cluster=cluster))
+        rows = cells.evaluate(located, {"_fit": fit.solution.coef})
+        covariance, n_clusters = clustered_covariance(rows, cells, whitener, "(_y - _fit)")
         covariance = covariance * cluster_scale(n_clusters, fit.n, fit.rank)
     # After a perfect fit, the residuals of the second pass are nothing but rounding error.
     covariance = covariance * (fit.solution.ssr > 0)

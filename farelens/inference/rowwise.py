@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelens.functions.lists import constant_list
+from farelens.inference.blocks import times
 from farelens.inference.design import Design
-from farelens.inference.moments import index_pairs
+from farelens.inference.moments import index_pairs, matrices, vectors
 from farelens.workspace import broadcast_if_small
 
 
@@ -30,6 +31,15 @@ class CellEvaluator:
         self._centre = centre
         self.basis = design.basis(codes, centre)
         self.width = self.basis.shape[1]
+        self.blocks, self.levels = design.blocks, design.block_of(codes)
+
+    def weights(self, coefficients: np.ndarray) -> np.ndarray:
+        """Per cell, the vector w with x b = w z, for coefficients b."""
+        return times(self.basis, self.blocks.spread(coefficients)[self.levels])
+
+    def root(self, matrix: np.ndarray) -> np.ndarray:
+        """Per cell, the triangular R with |x M| = |R z|, for a matrix M laid out by blocks."""
+        return np.linalg.qr((self.basis @ matrix[self.levels]).mT, mode="r")
 
     def locate(self, rows: DataFrame) -> DataFrame:
         """Replace the encoded factors by the `_cell` number, which is null for an unknown level."""
@@ -60,11 +70,11 @@ class CellEvaluator:
                 for slot in range(first, self.width)
             )
 
-        forms = {name: dot(self.basis @ vector) for name, vector in linear.items()}
+        forms = {name: dot(self.weights(vector)) for name, vector in linear.items()}
         norms = {}
         for name, matrix in (squared or {}).items():
             # As a sum of squares of a triangular factor, the result cannot cancel or go negative.
-            factor = np.linalg.qr((self.basis @ matrix).swapaxes(1, 2), mode="r")
+            factor = self.root(matrix)
             parts = {f"{name}{i}": dot(factor[:, i], first=i) for i in range(factor.shape[1])}
             forms |= parts
             norms[name] = " + ".join(f"{part} * {part}" for part in parts) or "0D"
@@ -84,7 +94,16 @@ class CellEvaluator:
         pairs = index_pairs(self.width)
         return [F.expr(f"sum({weight} * _z{i} * _z{j}) AS _matrix{i}_{j}") for i, j in pairs]
 
+    def vector_total(self, sums: pa.Table, whitener: np.ndarray) -> np.ndarray:
+        """From `vector_sums` by `_cell`, the sum of weight * x in rotated coordinates."""
+        levels, basis = self._rotated_basis(sums, whitener)
+        return self.blocks.total(levels, times(basis.mT, vectors(sums, "_vector", self.width)))
+
+    def matrix_total(self, sums: pa.Table, whitener: np.ndarray) -> np.ndarray:
+        """From `matrix_sums` by `_cell`, the sum of weight * x x' in rotated coordinates."""
+        levels, basis = self._rotated_basis(sums, whitener)
+        return self.blocks.total(levels, basis.mT @ matrices(sums, "_matrix", self.width) @ basis)
 
-def combine_cells(basis: np.ndarray, per_cell: np.ndarray) -> np.ndarray:
-    """Turn per-cell sums of weight * z z' into the sum of weight * x x' over all rows."""
-    return np.tensordot(basis, per_cell @ basis, axes=([0, 1], [0, 1]))
+    def _rotated_basis(self, sums: pa.Table, whitener: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        cells = sums["_cell"].to_numpy()
+        return self.levels[cells], self.basis[cells] @ whitener[self.levels[cells]]

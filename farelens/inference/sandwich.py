@@ -1,7 +1,7 @@
-"""The second pass of a least-squares fit, for errors that do not assume equal variance.
+"""The extra pass of a fit, for errors that assume neither equal variance nor independence.
 
-Both functions return the covariance of the rotated coefficients. In those coordinates X'X is
-the identity, so the sandwich is just its filling.
+These functions work in the coordinates of a `whitener` that makes the bread of the sandwich the
+identity, so the covariance is just the filling. They return its entries by `Blocks`.
 """
 
 from __future__ import annotations
@@ -11,10 +11,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelens.inference.algebra import LeastSquares
-from farelens.inference.group_products import expand, sum_group_products
-from farelens.inference.moments import index_pairs, matrices, vectors
-from farelens.inference.rowwise import combine_cells
+from farelens.inference.algebra import BlockLeastSquares
+from farelens.inference.blocks import times
+from farelens.inference.group_products import expand, sum_over_groups
+from farelens.inference.moments import index_pairs, vectors
+from farelens.inference.rowwise import CellEvaluator
 from farelens.inference.summary import CellSummary
 
 # The power of (1 - leverage) that each kind divides a squared residual by.
@@ -30,58 +31,72 @@ def robust_weight_sql(kind: str) -> str:
 
 
 def robust_covariance(
-    used: DataFrame, summary: CellSummary, solution: LeastSquares, kind: str
+    used: DataFrame, summary: CellSummary, solution: BlockLeastSquares, kind: str
 ) -> np.ndarray:
-    """Heteroskedasticity-consistent covariance (MacKinnon and White 1985)."""
+    """Heteroskedasticity-consistent covariance of least squares (MacKinnon and White 1985)."""
     if not summary.design.model.variables:
         return _from_cell_moments(summary, solution, LEVERAGE_POWERS[kind])
-
     cells = summary.evaluator()
     located = cells.locate(used)
-    sums = (
-        cells.evaluate(located, {"_fit": solution.coef}, {"_leverage": solution.whitener})
-        .withColumn("_weight", F.expr(robust_weight_sql(kind)))
-        .groupBy("_cell")
-        .agg(*cells.matrix_sums("_weight"))
-        .toArrow()
-    )
-    basis = cells.basis[sums["_cell"].to_numpy()] @ solution.whitener
-    return combine_cells(basis, matrices(sums, "_matrix", cells.width))
+    rows = cells.evaluate(located, {"_fit": solution.coef}, {"_leverage": solution.whitener})
+    return weighted_products(rows, cells, solution.whitener, robust_weight_sql(kind))
+
+
+def weighted_products(
+    rows: DataFrame, cells: CellEvaluator, whitener: np.ndarray, weight: str
+) -> np.ndarray:
+    """The sum over evaluated rows of x x' times the SQL `weight`."""
+    by_cell = rows.withColumn("_weight", F.expr(weight)).groupBy("_cell")
+    return cells.matrix_total(by_cell.agg(*cells.matrix_sums("_weight")).toArrow(), whitener)
 
 
 def clustered_covariance(
-    used: DataFrame, summary: CellSummary, solution: LeastSquares
+    rows: DataFrame, cells: CellEvaluator, whitener: np.ndarray, score: str
 ) -> tuple[np.ndarray, int]:
-    """Covariance clustered by `_cluster`, unscaled, and the clusters (Liang and Zeger 1986)."""
-    cells = summary.evaluator()
-    width, basis = cells.width, cells.basis @ solution.whitener
-    scores = (
-        cells.evaluate(cells.locate(used), {"_fit": solution.coef})
-        .groupBy("_cluster", "_cell")
-        .agg(*cells.vector_sums("(_y - _fit)"))
+    """The sum of s s' over clusters, and their number (Liang and Zeger 1986).
+
+    s adds up x times the SQL `score` over the evaluated rows of one `_cluster`.
+    """
+    scores = rows.groupBy("_cluster", "_cell").agg(*cells.vector_sums(score))
+    if len(cells.basis) == 1:
+        pairs = index_pairs(cells.width)
+        products = [f"sum(_vector{i} * _vector{j}) AS _matrix{i}_{j}" for i, j in pairs]
+        sums = scores.selectExpr("0 AS _cell", "count(1) AS _clusters", *products).toArrow()
+        return cells.matrix_total(sums, whitener), sums["_clusters"][0].as_py()
+
+    blocks, level_of, width = cells.blocks, cells.levels, cells.width
+    basis, own = cells.basis @ whitener[level_of], cells.blocks.own
+
+    def products_of(entries: pa.Table, starts: np.ndarray) -> np.ndarray:
+        cell = entries["_cell"].to_numpy()
+        parts = expand(basis, cell, vectors(entries, "_vector", width))
+        shared = np.add.reduceat(parts, starts)[:, own:]
+        cluster = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(cell)))
+        met, meeting = np.unique(cluster * blocks.count + level_of[cell], return_inverse=True)
+        by_level = np.zeros((len(met), blocks.width))
+        np.add.at(by_level, meeting, parts)
+        by_level[:, own:] = shared[met // blocks.count]
+        outer = by_level[:, :own, None] * by_level[:, None]
+        return np.append(blocks.level_sums(met % blocks.count, outer), shared.T @ shared)
+
+    own_size, shared_width = blocks.count * own * blocks.width, blocks.width - own
+    sums, n_clusters = sum_over_groups(
+        scores.repartition("_cluster"), "_cluster", products_of, own_size + shared_width**2
     )
-    if len(basis) == 1:
-        products = [
-            f"sum(_vector{i} * _vector{j}) AS _matrix{i}_{j}" for i, j in index_pairs(width)
-        ]
-        sums = scores.selectExpr("count(1) AS _clusters", *products).toArrow()
-        return combine_cells(basis, matrices(sums, "_matrix", width)), sums["_clusters"][0].as_py()
-
-    def cluster_scores(entries: pa.Table, starts: np.ndarray) -> np.ndarray:
-        by_cell = expand(basis, entries["_cell"].to_numpy(), vectors(entries, "_vector", width))
-        return np.add.reduceat(by_cell, starts)
-
-    by_cluster = scores.repartition("_cluster")
-    return sum_group_products(by_cluster, "_cluster", cluster_scores, solution.rank)
+    covariance = np.zeros((blocks.count, blocks.width, blocks.width))
+    covariance[:, :own] = sums[:own_size].reshape(blocks.count, own, blocks.width)
+    covariance[:, own:, :own] = covariance[:, :own, own:].mT
+    covariance[:, own:, own:] = sums[own_size:].reshape(shared_width, shared_width)
+    return covariance, n_clusters
 
 
-def _from_cell_moments(summary: CellSummary, solution: LeastSquares, power: int) -> np.ndarray:
+def _from_cell_moments(summary: CellSummary, solution: BlockLeastSquares, power: int) -> np.ndarray:
     """With factors alone, a cell's rows share one fit and one leverage: no pass is needed."""
-    rows = summary.design.basis(summary.codes)[:, 0] @ solution.whitener
+    levels, moments = summary.design.block_of(summary.codes), summary.moments
+    rows = times(solution.whitener[levels].mT, summary.design.basis(summary.codes)[:, 0])
     leverage = (rows * rows).sum(axis=1)
-    moments = summary.moments
-    misfit = moments.mean[:, 0] - rows @ solution.rotated
+    misfit = moments.mean[:, 0] - (rows * solution.rotated[levels]).sum(axis=1)
     squares = moments.scatter[:, 0, 0] + moments.n * misfit**2
     informative = leverage < _FULL_LEVERAGE
-    weights = squares[informative] / (1 - leverage[informative]) ** power
-    return rows[informative].T @ (weights[:, None] * rows[informative])
+    weights = informative * squares / np.where(informative, 1 - leverage, 1) ** power
+    return solution.blocks.total(levels, weights[:, None, None] * rows[:, :, None] * rows[:, None])

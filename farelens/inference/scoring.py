@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelens.functions.numeric import constant
-from farelens.inference.algebra import gram_root
 from farelens.inference.coefficients import CONFIDENCE
 from farelens.inference.distributions import critical_value
 from farelens.inference.effects import AbsorbedFit
@@ -32,12 +31,19 @@ def predict(
 
     `mean_se`, `mean_ci_lower` and `mean_ci_upper` describe the mean, and `obs_ci_lower` and
     `obs_ci_upper` a single new outcome. All are null for a row that the training data say nothing
-    about, such as a new value of a variable that was constant. With absorbed effects, `mean_se`
-    is always the classical error.
+    about, such as a new value of a variable that was constant.
     """
+    scored = _score_linear(fit, df, with_outcome=False)
+    return with_intervals(df, scored, fit.residual_variance, fit.coefficients.degrees, confidence)
+
+
+def with_intervals(
+    df: DataFrame, scored: DataFrame, residual_variance: float, degrees: float, confidence: float
+) -> DataFrame:
+    """The result of `predict`, from the rows of `df` with `_fit`, `_variance` and `_breach`."""
     mean, variance = (F.expr(f"if(_breach <= 1, {name}, NULL)") for name in ("_fit", "_variance"))
-    mean_se, obs_se = F.sqrt(variance), F.sqrt(variance + constant(fit.residual_variance))
-    reach = constant(critical_value(confidence, fit.coefficients.degrees))
+    mean_se, obs_se = F.sqrt(variance), F.sqrt(variance + constant(residual_variance))
+    reach = constant(critical_value(confidence, degrees))
     predictions = {
         "status": _status(),
         "mean": mean,
@@ -47,13 +53,13 @@ def predict(
         "obs_ci_lower": mean - reach * obs_se,
         "obs_ci_upper": mean + reach * obs_se,
     }
-    return _extended(df, _score_linear(fit, df, with_outcome=False), predictions)
+    return _extended(df, scored, predictions)
 
 
 def predict_glm(fit: GlmFit, df: DataFrame) -> DataFrame:
     """Add to every row a `status` and the predicted `mean`, a probability for a 0/1 outcome."""
     cells = fit.summary.evaluator(for_new_rows=True)
-    located = cells.locate(_encode(fit.summary.design.model, df, with_outcome=False))
+    located = cells.locate(encode_for_scoring(fit.summary.design.model, df))
     scored = cells.evaluate(located, {"_fit": fit.coefficients.values})
     return _extended(df, scored, {"status": _status(), "mean": fit.family.mean("_fit")})
 
@@ -67,20 +73,22 @@ def residuals(fit: LinearFit | AbsorbedFit, df: DataFrame) -> DataFrame:
 def _score_linear(fit: LinearFit | AbsorbedFit, df: DataFrame, with_outcome: bool) -> DataFrame:
     """Add `_fit`, its `_variance`, and `_breach`, which is above 1 if the fit is arbitrary."""
     if isinstance(fit, AbsorbedFit):
-        scored = fit.evaluate(_encode(fit.model, df, with_outcome, keys=[fit.unit]))
+        scored = fit.evaluate(encode_for_scoring(fit.model, df, with_outcome, keys=[fit.unit]))
         return scored.withColumn("_variance", F.col("_leverage") * constant(fit.residual_variance))
 
     solution, cells = fit.solution, fit.summary.evaluator(for_new_rows=True)
-    located = cells.locate(_encode(fit.model, df, with_outcome))
+    located = cells.locate(encode_for_scoring(fit.model, df, with_outcome))
     squared = {"_breach": solution.relations}
-    if np.isfinite(fit.rotated_covariance).all():
-        squared["_variance"] = solution.whitener @ gram_root(fit.rotated_covariance).T
+    if (root := fit.covariance_root) is not None:
+        squared["_variance"] = root
     else:
         located = located.withColumn("_variance", constant(np.nan))
     return cells.evaluate(located, {"_fit": solution.coef}, squared)
 
 
-def _encode(model: Model, df: DataFrame, with_outcome: bool, keys: Sequence[str] = ()) -> DataFrame:
+def encode_for_scoring(
+    model: Model, df: DataFrame, with_outcome: bool = False, keys: Sequence[str] = ()
+) -> DataFrame:
     """The encoded rows, marked `_incomplete` where an input or one of the `keys` is missing."""
     inputs = [*quote_all(keys), *model.factor_columns, *model.variable_columns]
     incomplete = F.expr(" OR ".join(["false", *(f"{column} IS NULL" for column in inputs)]))

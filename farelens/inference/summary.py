@@ -8,11 +8,16 @@ from functools import cached_property
 from typing import Any
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from farelens.inference.algebra import LeastSquares, gram_root, least_squares, with_outcome
-from farelens.inference.design import MAX_CELLS, Design, TooManyLevels
+from farelens.inference.algebra import (
+    BlockLeastSquares,
+    block_least_squares,
+    gram_root,
+    with_outcome,
+)
+from farelens.inference.blocks import times
+from farelens.inference.design import Design
 from farelens.inference.moments import Moments, group_moments
 from farelens.inference.rowwise import CellEvaluator
 from farelens.inference.terms import Model
@@ -51,22 +56,45 @@ class CellSummary:
         levels = self.design.levels[index].take(self.codes[:, index]).to_pylist()
         return sum(int(n) for n, own in zip(self.moments.n, levels) if own == level)
 
-    def solve(self) -> LeastSquares:
+    def solve(self) -> BlockLeastSquares:
         """Least squares on a few stand-in rows per cell with the same sums of products."""
+        blocks, levels = self.design.blocks, self.design.block_of(self.codes)
+        n, means = self.moments.n[:, None], self._mean_rows
         basis = with_outcome(self.design.basis(self.codes))
-        weight = np.sqrt(self.moments.n)[:, None]
-        mean_rows = basis[:, 0] + np.einsum("cv,cvk->ck", self.moments.mean, basis[:, 1:])
-        spread_rows = (gram_root(self.moments.scatter) @ basis[:, 1:]).reshape(-1, basis.shape[2])
-        rows = np.vstack([weight * mean_rows, spread_rows])
+        spread = gram_root(self.moments.scatter) @ basis[:, 1:]
+        counts = blocks.total(levels, n * np.ones_like(means))
+        about = blocks.total(levels, n * means) / counts.clip(1) * self.design.model.intercept
 
-        about = self.moments.n @ mean_rows / max(self.n, 1) if self.design.model.intercept else 0
-        variation = np.linalg.norm(np.vstack([weight * (mean_rows - about), spread_rows]), axis=0)
-        return least_squares(rows, variation, size=np.linalg.norm(rows, axis=0))
+        def stand_ins(centres: np.ndarray) -> np.ndarray:
+            return np.vstack([np.sqrt(n) * centres, spread.reshape(-1, blocks.width + 1)])
 
+        row_levels = np.concatenate([levels, np.repeat(levels, spread.shape[1])])
+        centred = stand_ins(means - about[levels])
+        return block_least_squares(blocks, row_levels, stand_ins(means), centred)
 
-def summarise_models(df: DataFrame, models: Sequence[Model]) -> list[CellSummary]:
+    def split_off_mean(self, solution: BlockLeastSquares) -> tuple[np.ndarray, np.ndarray]:
+        """The unit vector of the intercept in rotated coordinates, and `rotated` without it.
+
+        For a model without an intercept, the vector is zero.
+        """
+        blocks, levels = self.design.blocks, self.design.block_of(self.codes)
+        rows = times(solution.whitener[levels].mT, self._mean_rows[:, :-1])
+        axis = blocks.total(levels, self.moments.n[:, None] * rows) * self.design.model.intercept
+        axis /= np.sqrt(blocks.dot(axis, axis)) or 1
+        return axis, solution.rotated - blocks.dot(solution.rotated, axis) * axis
+
+    @cached_property
+    def _mean_rows(self) -> np.ndarray:
+        """Each cell's mean design row, followed by its mean outcome."""
+        basis = with_outcome(self.design.basis(self.codes))
+        return basis[:, 0] + np.einsum("cv,cvk->ck", self.moments.mean, basis[:, 1:])
+
+
+def summarise_models(
+    df: DataFrame, models: Sequence[Model], blocked: bool = True
+) -> list[CellSummary]:
     """Summarise a table for any number of models in one scan."""
-    return collect_summaries(cell_moments(df, models), models)
+    return collect_summaries(cell_moments(df, models), models, blocked)
 
 
 def cell_moments(df: DataFrame, models: Sequence[Model]) -> DataFrame:
@@ -90,29 +118,23 @@ def cell_moments(df: DataFrame, models: Sequence[Model]) -> DataFrame:
     return group_moments(narrow, list(keys), values)
 
 
-def collect_summaries(moments: DataFrame, models: Sequence[Model]) -> list[CellSummary]:
-    """Collect the result of `cell_moments`, at most `MAX_CELLS` rows, and split it by model."""
-    table = collect_cells(moments, [name for model in models for name in model.factors])
+def collect_summaries(
+    moments: DataFrame, models: Sequence[Model], blocked: bool = True
+) -> list[CellSummary]:
+    """Collect the result of `cell_moments`, which has a row per cell, and split it by model."""
+    table = moments.toArrow()
     values, positions = _shared_values(models)
     n_rows = int(table["_n"].to_numpy().sum())
     summaries = []
     for index, model in enumerate(models):
         cells = table.filter(table[f"_m{index}_complete"])
         cells = cells.rename_columns({f"_m{index}{f}": f for f in model.factor_columns})
-        design = Design(model, cells)
+        design = Design(model, cells, blocked)
         own = Moments.from_arrow(cells, len(values)).of(positions[index])
         summaries.append(CellSummary(design, design.codes(cells), own, n_rows - int(own.n.sum())))
     return summaries
 
 
-def collect_cells(cells: DataFrame, factors: Sequence[str]) -> pa.Table:
-    """Collect a table with a row per cell, unless there are more than a design can hold."""
-    table = cells.limit(MAX_CELLS + 1).toArrow()
-    if table.num_rows > MAX_CELLS:
-        raise TooManyLevels(factors)
-    return table
-
-
 def _shared_values(models: Sequence[Model]) -> tuple[list[str], list[list[int]]]:
     """The distinct encoded values of all models, and where each model finds its own."""
     column_of: dict[tuple, str] = {}

@@ -7,16 +7,20 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from farelens.inference.absorb import absorb_two_way
-from farelens.inference.algebra import gram_root, least_squares
+from farelens.inference.absorb import Absorbed, absorb_two_way
+from farelens.inference.algebra import LeastSquares, gram_root, least_squares
 from farelens.inference.coefficients import Coefficients, cluster_scale
-from farelens.inference.moments import index_pairs, summed_matrix, sums
+from farelens.inference.moments import group_moments, index_pairs, summed_matrix, sums
 from farelens.inference.terms import Model
-from farelens.workspace import measure
+from farelens.workspace import measure, stage, transient
 
 logger = logging.getLogger(__name__)
 
+TOLERANCE = 1e-9
+MAX_STEPS = 1000
+
 
 @dataclass(frozen=True)
 class TwoWayFit:
@@ -37,19 +41,40 @@ class TwoWayFit:
     n_periods: int
 
 
+@dataclass(frozen=True)
+class NetFit:
+    """The regression on `net` values, and the sum over units of their rotated scores' products."""
+
+    names: list[str]
+    net: Absorbed
+    solution: LeastSquares
+    unit_filling: np.ndarray
+
+    @property
+    def residual(self) -> list[float]:
+        """The weight of each variable and of the outcome in the residual."""
+        return [*(-self.solution.coef).tolist(), 1.0]
+
+    def coefficients(self, rotated_covariance: np.ndarray) -> Coefficients:
+        """The slopes with the errors that this covariance gives."""
+        slopes, variances = self.solution, self.solution.variances(rotated_covariance)
+        return Coefficients(self.names, slopes.coef, variances, slopes.kept, slopes.identified)
+
+
 def fit_two_way(
     df: DataFrame,
     model: Model,
     unit: str,
     period: str,
     *,
-    tolerance: float = 1e-9,
-    max_steps: int = 1000,
+    tolerance: float = TOLERANCE,
+    max_steps: int = MAX_STEPS,
 ) -> TwoWayFit:
     """Fit numeric terms plus one effect per `unit` and one per `period`.
 
     The panel may be unbalanced or fall into unconnected parts, a unit may have many rows in a
-    period, and rows that are alone in their unit or period stay in.
+    period, and rows that are alone in their unit or period stay in. The table is scanned once,
+    into moments per unit and period.
 
     Args:
         tolerance: How much of the effects may remain in a column, relative to its spread.
@@ -57,27 +82,37 @@ def fit_two_way(
     """
     if model.factors:
         raise ValueError("fit_two_way takes numeric terms only; use fit_within for small factors")
-    values = [*model.variable_columns, "_y"]
     used = model.complete_rows(df, _unit=unit, _period=period)
-    net = absorb_two_way(used, ["_unit", "_period"], values, tolerance, max_steps)
-    products = {f"_product{i}_{j}": f"_net{i} * _net{j}" for i, j in index_pairs(len(values))}
-    units = measure(net.rows.groupBy("_unit").agg(*sums(products))).table
+    pairs = group_moments(used, ["_unit", "_period"], [*model.variable_columns, "_y"])
+    with transient(df.sparkSession):
+        fit = fit_pairs(stage(pairs), model, tolerance, max_steps)
 
-    gram = summed_matrix(units, "_product{0}_{1}", len(values))
+    n_units, n_periods = fit.net.n_levels["_unit"], fit.net.n_levels["_period"]
+    factor = cluster_scale(n_units, fit.net.n, n_periods + fit.solution.rank)
+    logger.info("variance factor G/(G-1) * (n-1)/(n-k), with k = slopes + periods: %.6g", factor)
+    plain, scaled = (fit.coefficients(fit.unit_filling * by) for by in (1, factor))
+    return TwoWayFit(plain, scaled, factor, fit.net.n, n_units, n_periods)
+
+
+def fit_pairs(
+    pairs: DataFrame, model: Model, tolerance: float = TOLERANCE, max_steps: int = MAX_STEPS
+) -> NetFit:
+    """Fit from a stored table of `group_moments` by `_unit` and `_period`."""
+    width = len(model.variables) + 1
+    net = absorb_two_way(pairs, ["_unit", "_period"], width, tolerance, max_steps)
+    products = {
+        f"_product{i}_{j}": f"_scatter{i}_{j} + _n * _net{i} * _net{j}"
+        for i, j in index_pairs(width)
+    }
+    # Grouping by the join's own key would keep Spark from splitting a very large unit in the join.
+    units = measure(net.pairs.groupBy(F.struct("_unit").alias("_key")).agg(*sums(products))).table
+
+    gram = summed_matrix(units, "_product{0}_{1}", width)
     solution = least_squares(gram_root(gram), np.sqrt(net.variation), np.sqrt(net.squares))
     scores = _unit_scores(units, residual=np.append(-solution.coef, 1) * (solution.ssr > 0))
-    bread = solution.whitener @ solution.whitener.T
-    covariance = bread @ summed_matrix(scores, "_score{0} * _score{1}", len(bread)) @ bread
-
-    n_units, n_periods = net.n_levels["_unit"], net.n_levels["_period"]
-    factor = cluster_scale(n_units, net.n, n_periods + solution.rank)
-    logger.info("variance factor G/(G-1) * (n-1)/(n-k), with k = slopes + periods: %.6g", factor)
+    filling = summed_matrix(scores, "_score{0} * _score{1}", width - 1)
     names = [":".join(variable) for variable in model.variables]
-    plain, scaled = (
-        Coefficients(names, solution.coef, covariance * by, solution.kept, solution.identified)
-        for by in (1, factor)
-    )
-    return TwoWayFit(plain, scaled, factor, net.n, n_units, n_periods)
+    return NetFit(names, net, solution, solution.whitener.T @ filling @ solution.whitener)
 
 
 def _unit_scores(units: DataFrame, residual: np.ndarray) -> DataFrame:

@@ -7,21 +7,21 @@ moments per unit and cell, and nothing with a row per unit is ever collected or
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from farelens.inference.algebra import LeastSquares, gram_root, least_squares, with_outcome
 from farelens.inference.coefficients import Coefficients, cluster_scale, quotient
 from farelens.inference.design import INTERCEPT, Design
 from farelens.inference.group_products import expand, sum_group_products
 from farelens.inference.moments import group_moments, matrices, sums, vectors
-from farelens.inference.rowwise import combine_cells
-from farelens.inference.summary import collect_cells
+from farelens.inference.rowwise import CellEvaluator
 from farelens.inference.terms import Model
 from farelens.workspace import cached
 
@@ -44,31 +44,48 @@ class WithinFit:
     n_units: int
     rank: int
 
-    @property
-    def n_levels(self) -> dict[str, int]:
-        """The number of levels of each factor among the rows used."""
-        return dict(zip(self.design.model.factors, map(len, self.design.levels)))
-
     @property
     def dropped(self) -> list[str]:
         """The terms that the unit effects and earlier terms determine."""
         return [name for name in self.classical.dropped if name != INTERCEPT]
 
+    def evaluator(self) -> CellEvaluator:
+        """An evaluator for every combination of known levels."""
+        no_centre = np.zeros(len(self.design.model.variables))
+        return CellEvaluator(self.design, self.design.grid(), no_centre)
+
 
 def fit_within(df: DataFrame, model: Model, unit: str) -> WithinFit:
-    """Fit the model plus one effect per value of `unit`. Units with a single row stay in."""
-    model = replace(model, intercept=True)
-    values = [*model.variable_columns, "_y"]
-    used = model.complete_rows(df, _unit=unit)
-    entries = group_moments(used, ["_unit", *model.factor_columns], values).repartition("_unit")
-    with cached(entries):
-        return _fit(entries, model)
+    """Fit the model plus one effect per value of `unit`. Units with a single row stay in.
+
+    The cost grows with the square of the number of the model's own columns. `fit_crossed` absorbs
+    a second factor whose coefficients are not needed.
+    """
+    with cached(unit_entries(df, model, unit)) as entries:
+        return fit_entries(entries, model)
 
 
-def _fit(entries: DataFrame, model: Model) -> WithinFit:
+def unit_entries(df: DataFrame, model: Model, unit: str) -> DataFrame:
+    """The moments of the complete rows per `_unit` and cell, partitioned by unit."""
+    used, values = model.complete_rows(df, _unit=unit), [*model.variable_columns, "_y"]
+    return group_moments(used, ["_unit", *model.factor_columns], values).repartition("_unit")
+
+
+def unit_means(entries: DataFrame, fit: WithinFit, forms: Mapping[str, np.ndarray]) -> DataFrame:
+    """Per `_unit`: its `_n` rows, its `_effect`, and the `<name>_mean` of each linear form."""
+    cells, values = fit.evaluator(), [*fit.design.model.variable_columns, "_y"]
+    mean_rows = entries.withColumnsRenamed({f"_mean{i}": name for i, name in enumerate(values)})
+    rows = cells.evaluate(cells.locate(mean_rows), {"_slopes": fit.solution.coef, **forms})
+    averaged = {"_effect": "(_y - _slopes)"} | {f"{name}_mean": name for name in forms}
+    figures = [f"sum(_n * {value}) / sum(_n) AS {name}" for name, value in averaged.items()]
+    return rows.groupBy("_unit").agg(*map(F.expr, ["sum(_n) AS _n", *figures]))
+
+
+def fit_entries(entries: DataFrame, model: Model, cells: pa.Table | None = None) -> WithinFit:
+    """`fit_within` from cached `unit_entries`, and from their `pool_units` if that is at hand."""
     width = len(model.variables) + 1
-    cells = _pool_units(entries, model, width)
-    design = Design(model, cells)
+    cells = pool_units(entries, model).toArrow() if cells is None else cells
+    design = Design(replace(model, intercept=True), cells, blocked=False)
     basis = with_outcome(design.basis(design.codes(cells)))
     n_columns = basis.shape[2]
     cell_of = _cell_finder(design, cells)
@@ -82,7 +99,8 @@ def _fit(entries: DataFrame, model: Model) -> WithinFit:
         return np.sqrt(n) * (rows - np.repeat(unit_means, np.diff(starts, append=len(n)), axis=0))
 
     between_cells, n_units = sum_group_products(entries, "_unit", deviations, n_columns)
-    gram = between_cells + combine_cells(basis[:, 1:], matrices(cells, "_scatter", width))
+    inside_cells = matrices(cells, "_scatter", width) @ basis[:, 1:]
+    gram = between_cells + np.tensordot(basis[:, 1:], inside_cells, axes=([0, 1], [0, 1]))
     squares = np.column_stack([cells["_n"].to_numpy(), vectors(cells, "_squares", width)])
     size = np.sqrt(np.einsum("cv,cvk->k", squares, basis))
     solution = least_squares(gram_root(gram), np.sqrt(np.diag(gram)), size)
@@ -101,21 +119,21 @@ def _fit(entries: DataFrame, model: Model) -> WithinFit:
     clustered = Coefficients(
         design.names,
         solution.coef,
-        cluster_scale(n_units, n, rank) * whitener @ scores @ whitener.T,
+        solution.variances(cluster_scale(n_units, n, rank) * scores),
         solution.kept,
         solution.identified,
     )
-    classical_covariance = quotient(solution.ssr, n - rank) * whitener @ whitener.T
-    classical = replace(clustered, covariance=classical_covariance, degrees=n - rank)
+    noise = quotient(solution.ssr, n - rank) * np.eye(solution.rank)
+    classical = replace(clustered, variances=solution.variances(noise), degrees=n - rank)
     return WithinFit(design, solution, classical, clustered, n, n_units, rank)
 
 
-def _pool_units(entries: DataFrame, model: Model, width: int) -> pa.Table:
+def pool_units(entries: DataFrame, model: Model) -> DataFrame:
     """Per cell: its rows, the scatter inside its entries, and each value's plain sum of squares."""
+    width = len(model.variables) + 1
     terms = {name: name for name in entries.columns if name.startswith(("_n", "_scatter"))}
     terms |= {f"_squares{i}": f"_scatter{i}_{i} + _n * _mean{i} * _mean{i}" for i in range(width)}
-    pooled = entries.groupBy(model.factor_columns).agg(*sums(terms)).where("_n > 0")
-    return collect_cells(pooled, model.factors)
+    return entries.groupBy(model.factor_columns).agg(*sums(terms)).where("_n > 0")
 
 
 def _cell_finder(design: Design, cells: pa.Table) -> Callable[[pa.Table], np.ndarray]:

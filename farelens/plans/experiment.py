@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from farelens.functions.numeric import constant
 from farelens.inference.coefficients import Estimate, quotient
+from farelens.inference.crossed import CrossedFit
 from farelens.inference.experiments import (
     ARMS,
     POLICY_EFFECT,
@@ -20,7 +21,6 @@ from farelens.inference.experiments import (
     regression_effect,
     welch_test,
 )
-from farelens.inference.within import WithinFit
 from farelens.operators.aggregate import box_stats, summarise
 from farelens.operators.filters import filter_rows
 from farelens.operators.joins import merge
@@ -28,6 +28,7 @@ from farelens.operators.missing import non_finite_to_null
 from farelens.operators.profile import column_profile, describe
 from farelens.operators.reshape import pivot_longer
 from farelens.operators.stacking import side_by_side
+from farelens.plans.fare_models import CITY
 from farelens.plans.reporting import term_table
 from farelens.sources.results import inline_table, write_tables
 from farelens.sources.tables import columnar_tables, read_table
@@ -131,14 +132,14 @@ def policy_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return term_table(spark, gaps, ["coef", "se", "p", "ci_low", "ci_high"])
 
 
-def fit_policy(panel: DataFrame) -> WithinFit:
+def fit_policy(panel: DataFrame) -> CrossedFit:
     """The difference-in-differences model of the city panel."""
     return difference_in_differences(
         panel, "outcome", "city", "month", "treated", FIRST_POLICY_MONTH
     )
 
 
-def policy_effect(fit: WithinFit) -> dict[str, float | int]:
+def policy_effect(fit: CrossedFit) -> dict[str, float | int]:
     """The figures that are reported of `fit_policy`."""
     effect = fit.clustered.estimate(POLICY_EFFECT)
     return {
@@ -158,7 +159,7 @@ def error_reduction(plain: Estimate, adjusted: Estimate) -> float:
 
 def _report(users: DataFrame) -> DataFrame:
     plain, _ = regression_effect(users, "spend_usd", "treatment")
-    adjusted, _ = regression_effect(users, "spend_usd", "treatment", strata="city")
+    adjusted, _ = regression_effect(users, "spend_usd", "treatment", [CITY])
     effects = {
         "ate": plain.coef,
         "se": plain.se,

@@ -3,22 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.functions.numeric import constant
+from farelens.inference.crossed import fit_crossed
 from farelens.inference.diagnostics import residual_diagnostics
-from farelens.inference.effects import AbsorbedFit, fit_with_effects
+from farelens.inference.effects import AbsorbedFit
 from farelens.inference.linear import fit_lines, fit_ols, fit_ols_models
 from farelens.inference.scoring import predict, residuals
 from farelens.inference.terms import Factor, Model, crossed
 from farelens.inference.two_way import fit_two_way
-from farelens.inference.within import fit_within
+from farelens.names import as_list
+from farelens.operators.missing import drop_missing
 from farelens.plans.features import SECOND_CITY
 from farelens.plans.reporting import city_status, term_table
 from farelens.sources.results import inline_table
 from farelens.sources.tables import read_table
+from farelens.workspace import run_together
 
 CITY = Factor("city")
 
@@ -84,7 +89,7 @@ def fare_ols_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_fixed_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price per mile net of driver and city effects, with classical and clustered errors."""
-    fit = fit_within(read_table(spark, data_dir, "rides"), CITY_MODEL, "driver_id")
+    fit = fit_crossed(read_table(spark, data_dir, "rides"), DISTANCE_MODEL, "driver_id", "city")
     classical = fit.classical.estimate("distance_mi")
     row = {
         "coef": classical.coef,
@@ -92,7 +97,7 @@ def fare_fixed_effects(spark: SparkSession, data_dir: str) -> DataFrame:
         "se_cluster": fit.clustered.estimate("distance_mi").se,
         "n": fit.n,
         "n_drivers": fit.n_units,
-        "n_cities": fit.n_levels["city"],
+        "n_cities": fit.n_levels,
         "design_rank": fit.rank,
     }
     return inline_table(spark, [row])
@@ -101,7 +106,32 @@ def fare_fixed_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def driver_fare_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's effect in `fare_fixed_effects`: their base fare net of distance and city."""
     rides = read_table(spark, data_dir, "rides")
-    return AbsorbedFit(rides, CITY_MODEL, "driver_id").effects()
+    fit = fit_crossed(rides, DISTANCE_MODEL, "driver_id", "city", with_effects=True)
+    return fit.unit_effects.withColumnRenamed("unit", "driver_id")
+
+
+def surge_premium_within_driver(
+    spark: SparkSession, data_dir: str, cluster_by: Sequence[str] = ("city", "rider_id")
+) -> DataFrame:
+    """What surge adds to a fare among one driver's rides, at equal distance and duration.
+
+    Each term appears once for every column in `cluster_by`, with its error clustered by that
+    column. Only rides that have all those columns are used, so the estimates are the same.
+    """
+    rides = drop_missing(read_table(spark, data_dir, "rides"), cluster_by)
+    fit = AbsorbedFit(rides, TRIP_MODEL, "driver_id")
+    passes = {name: partial(fit.clustered, name) for name in as_list(cluster_by)}
+    rows = [
+        asdict(estimate)
+        | {"cluster_by": name, "n": fit.n, "n_clusters": n_clusters, "design_rank": fit.rank}
+        for name, (coefficients, n_clusters) in run_together(spark, passes).items()
+        for estimate in coefficients.estimates()
+    ]
+    schema = (
+        "cluster_by STRING, term STRING, coef DOUBLE, se DOUBLE, p DOUBLE, ci_low DOUBLE,"
+        " ci_high DOUBLE, n BIGINT, n_clusters BIGINT, design_rank BIGINT"
+    )
+    return inline_table(spark, rows, schema)
 
 
 def fare_panel_two_way(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +188,7 @@ def fare_fit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def fare_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ride that the fare model uses, with its fitted fare and its residual."""
     rides = read_table(spark, data_dir, "rides")
-    explained = residuals(fit_with_effects(rides, FARE_MODEL.without(CITY), "city"), rides)
+    explained = residuals(fit_ols(rides, FARE_MODEL), rides)
     return explained.select("ride_id", "city", "fare_usd", "fitted", "residual")
 
 
@@ -190,7 +220,7 @@ def fare_predict_intervals(
 
 def request_fare_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fare quote with a prediction interval for every request, learned from past rides."""
-    fit = fit_with_effects(read_table(spark, data_dir, "rides"), DISTANCE_MODEL, "city")
+    fit = fit_ols(read_table(spark, data_dir, "rides"), CITY_MODEL)
     return predict(fit, read_table(spark, data_dir, "ride_requests")).select(
         "request_id",
         city_status(),

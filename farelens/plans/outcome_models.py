@@ -1,4 +1,4 @@
-"""Models of yes-or-no outcomes and counts: long trips, accepted requests and rider traits.
+"""Generalised linear models: long trips, accepted requests, rider traits, ride counts and fares.
 
 Each table lists every term. Where `converged` is false the likelihood has no unique finite
 maximum, a `ConvergenceWarning` says why, and the numbers should not be used.
@@ -6,20 +6,23 @@ maximum, a `ConvergenceWarning` says why, and the numbers should not be used.
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.functions.conditions import indicator
-from farelens.inference.families import LOGIT, POISSON, PROBIT, Family
+from farelens.inference.families import LOG_GAMMA, LOGIT, POISSON, PROBIT, Family
 from farelens.inference.glm import GlmFit, fit_glm
 from farelens.inference.scoring import predict_glm
 from farelens.inference.terms import Model
 from farelens.operators.aggregate import summarise
 from farelens.operators.columns import derive
 from farelens.operators.joins import merge
+from farelens.operators.missing import drop_missing
 from farelens.plans.fare_models import CITY
 from farelens.plans.reporting import city_status, term_table
-from farelens.sources.results import write_tables
+from farelens.sources.results import inline_table, write_tables
 from farelens.sources.tables import read_table
 
 # The long-trip model splits rides at this many miles.
@@ -90,6 +93,25 @@ def acceptance_scores(
     )
 
 
+def acceptance_logit_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A logit of acceptance on distance and city, with robust and with driver-clustered errors.
+
+    One driver decides many requests, so the p-value and the interval use the clustered error.
+    """
+    offered = drop_missing(_decided_requests(spark, data_dir), "driver_id")
+    fit = fit_glm(offered, ACCEPTANCE_MODEL.adding(CITY), cluster="driver_id")
+    figures = {"n": fit.n, "n_clusters": fit.n_clusters, "converged": fit.converged}
+    rows = [
+        asdict(clustered) | {"se_robust": robust.se, "se_cluster": clustered.se} | figures
+        for clustered, robust in zip(fit.estimates(), fit.with_robust_errors(offered).estimates())
+    ]
+    schema = (
+        "term STRING, coef DOUBLE, se_robust DOUBLE, se_cluster DOUBLE, p DOUBLE, ci_low DOUBLE,"
+        " ci_high DOUBLE, n BIGINT, n_clusters BIGINT, converged BOOLEAN"
+    )
+    return inline_table(spark, rows, schema)
+
+
 def rider_minority_logit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the self-reported minority share of riders varies with signup year and city.
 
@@ -104,12 +126,13 @@ def rider_minority_logit(spark: SparkSession, data_dir: str) -> DataFrame:
 def driver_activity_poisson(spark: SparkSession, data_dir: str) -> DataFrame:
     """A Poisson model of each listed driver's number of rides on signup year and home city.
 
-    A `pearson_chi2` far above `n` shows more spread than the model allows, and errors too small.
+    The counts spread far more than a Poisson distribution allows, as a `pearson_chi2` far above
+    `n` shows. The errors are therefore sandwich errors, which do not rely on that spread.
     """
     counts = summarise(read_table(spark, data_dir, "rides"), "driver_id", n_rides=F.count("*"))
     drivers = read_table(spark, data_dir, "drivers")
     activity = merge(drivers, counts, "driver_id", "left", match_nulls=False).fillna({"n_rides": 0})
-    fit = fit_glm(activity, _signup_model("n_rides"), POISSON)
+    fit = fit_glm(activity, _signup_model("n_rides"), POISSON, robust=True)
     return term_table(
         spark,
         fit.estimates(),
@@ -121,6 +144,25 @@ def driver_activity_poisson(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fare_gamma_glm(spark: SparkSession, data_dir: str, family: Family = LOG_GAMMA) -> DataFrame:
+    """Positive fares on log distance, surge and city, with a spread that grows with the mean.
+
+    `family` names the distribution and its link, as in `Gamma("inverse")` or `Gaussian("log")`.
+    """
+    paid = read_table(spark, data_dir, "rides").where("fare_usd > 0 AND distance_mi > 0")
+    terms, computed = ["log_distance", "surge_mult", CITY], {"log_distance": F.log("distance_mi")}
+    fit = fit_glm(paid, Model("fare_usd", terms, computed=computed), family)
+    return term_table(
+        spark,
+        fit.estimates(),
+        ["coef", "se", "p"],
+        dispersion=fit.dispersion,
+        deviance=fit.deviance,
+        n=fit.n,
+        converged=fit.converged,
+    )
+
+
 def _decided_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ride_requests").where(F.col("accepted").isin(0, 1))
 

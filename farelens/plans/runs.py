@@ -19,7 +19,7 @@ from farelens.operators.profile import row_counts
 from farelens.operators.stacking import stack_labelled
 from farelens.plans import demand, enrichment, rankings
 from farelens.plans.experiment import error_reduction, fit_policy, policy_effect
-from farelens.plans.fare_models import FARE_MODEL, ROBUST_COLUMNS
+from farelens.plans.fare_models import CITY, FARE_MODEL, ROBUST_COLUMNS
 from farelens.plans.outcome_models import fit_long_trips, odds_table
 from farelens.plans.reporting import term_table
 from farelens.sources.results import inline_table, write_tables
@@ -107,7 +107,7 @@ def _fare_analysis(spark: SparkSession, data_dir: str) -> Analysis:
 def _experiment_analysis(spark: SparkSession, data_dir: str) -> Analysis:
     users = read_table(spark, data_dir, "ab_test")
     plain, n_plain = regression_effect(users, "spend_usd", "treatment")
-    adjusted, n_adjusted = regression_effect(users, "spend_usd", "treatment", strata="city")
+    adjusted, n_adjusted = regression_effect(users, "spend_usd", "treatment", [CITY])
     table = welch_test(users, "spend_usd", "treatment").withColumns(
         {
             "ate_city": constant(adjusted.coef),
@@ -128,5 +128,5 @@ def _long_trip_analysis(spark: SparkSession, data_dir: str) -> Analysis:
 def _policy_analysis(spark: SparkSession, data_dir: str) -> Analysis:
     fit = fit_policy(read_table(spark, data_dir, "city_panel"))
     effect = policy_effect(fit)
-    table = inline_table(spark, [effect | {"dropped_terms": ", ".join(fit.dropped)}])
+    table = inline_table(spark, [effect | {"dropped_terms": ", ".join(fit.clustered.dropped)}])
     return table, {"diff_in_diff": (effect["coef"], fit.n)}

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 
 Z_95 = 1.959963984540054
 
@@ -14,7 +15,12 @@ erfc = np.vectorize(math.erfc)
 
 
 def load(data_dir: str, name: str) -> pd.DataFrame:
-    return pd.read_parquet(f"{data_dir}/{name}.parquet")
+    table = pq.read_table(f"{data_dir}/{name}.parquet")
+    frame = table.to_pandas()
+    # Beside missing values these ids would become floats, which cannot tell the largest apart.
+    if "rider_id" in frame:
+        frame["rider_id"] = pd.array(table["rider_id"].to_pylist(), "Int64")
+    return frame
 
 
 def complete(frame: pd.DataFrame, *columns: str) -> pd.DataFrame:
@@ -137,6 +143,24 @@ def glm(columns: pd.DataFrame, outcome: pd.Series, kind: str) -> tuple[pd.DataFr
     return table.assign(or_low=np.exp(table.ci_low), or_high=np.exp(table.ci_high)), mean
 
 
+def with_sandwich_errors(
+    table: pd.DataFrame,
+    columns: pd.DataFrame,
+    scores: pd.Series,
+    weights: np.ndarray,
+    groups: pd.Series | None = None,
+) -> pd.DataFrame:
+    """The table of `glm` with HC0 errors or clustered ones, from each row's score and weight."""
+    x = columns.to_numpy(float)
+    influence = pd.DataFrame(x * scores.to_numpy()[:, None] @ np.linalg.inv((x.T * weights) @ x))
+    (n, k), factor = x.shape, 1.0
+    if groups is not None:
+        influence = influence.groupby(groups.to_numpy()).sum()
+        factor = len(influence) / (len(influence) - 1) * (n - 1) / (n - k)
+    se = np.sqrt(factor * (influence**2).sum().to_numpy())
+    return _table(list(table.term), table.coef.to_numpy(), se, n).assign(converged=True)
+
+
 def _table(terms: list[str], coef: np.ndarray, se: np.ndarray, n: int) -> pd.DataFrame:
     figures = {"coef": coef, "se": se, "t": coef / se, "z": coef / se, "p": normal_p(coef / se)}
     bounds = {"ci_low": coef - Z_95 * se, "ci_high": coef + Z_95 * se}

@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import astuple
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -12,9 +13,9 @@ from farelens import workspace
 from farelens.inference import distributions
 from farelens.inference.absorb import ConvergenceError
 from farelens.inference.coefficients import FewClustersWarning
-from farelens.inference.design import TooManyLevels
+from farelens.inference.crossed import fit_crossed
 from farelens.inference.diagnostics import residual_diagnostics
-from farelens.inference.effects import AbsorbedFit, fit_with_effects
+from farelens.inference.effects import AbsorbedFit
 from farelens.inference.experiments import (
     POLICY_EFFECT,
     compare_arms,
@@ -22,13 +23,15 @@ from farelens.inference.experiments import (
     regression_effect,
     welch_test,
 )
-from farelens.inference.families import LOGIT, POISSON, PROBIT
+from farelens.inference.families import LOG_GAMMA, LOGIT, POISSON, PROBIT, Gamma, Gaussian
 from farelens.inference.glm import ConvergenceWarning, fit_glm
-from farelens.inference.linear import LinearFit, fit_ols, fit_ols_models
+from farelens.inference.linear import fit_ols, fit_ols_models
 from farelens.inference.scoring import predict, predict_glm, residuals
+from farelens.inference.stored import model_table, predict_stored
 from farelens.inference.terms import Factor, Model, crossed, interaction
 from farelens.inference.two_way import fit_two_way
 from farelens.inference.within import fit_within
+from farelens.session import session_settings
 from tests.support import dense
 from tests.support.compare import assert_same_rows
 from tests.support.dense import Ols, design
@@ -75,6 +78,17 @@ def test_student_p_equals_the_integrated_density(degrees):
         assert distributions.two_sided_p(-t, degrees) == pytest.approx(expected, abs=5e-10)
 
 
+@pytest.mark.parametrize("degrees", [1e8, 1e9, 1e12])
+def test_tails_keep_their_true_degrees_of_freedom_however_many(degrees):
+    for t in (0.5, 1.7, 2, 5):
+        density = math.exp(-t * t / 2) / math.sqrt(2 * math.pi)
+        beyond_normal = distributions.two_sided_p(t, degrees) - math.erfc(t / math.sqrt(2))
+        assert beyond_normal == pytest.approx(density * (t**3 + t) / 2 / degrees, rel=0.02, abs=0)
+    for f in (0.3, 3, 30):
+        exact = math.exp(-degrees / 2 * math.log1p(2 * f / degrees))
+        assert distributions.f_upper_tail(f, 2, degrees) == pytest.approx(exact, rel=1e-13, abs=0)
+
+
 @pytest.mark.parametrize(
     "model, names",
     [
@@ -110,6 +124,16 @@ def test_redundant_terms_are_dropped_in_order_and_lone_rows_add_no_noise(spark,
     assert math.isnan(fit.f_stat)
 
 
+@pytest.mark.parametrize("options", [{"robust": "HC3"}, {"cluster": "unit", "joint_test": True}])
+def test_the_joint_test_survives_one_lone_row(spark, frame, options):
+    frame.loc[0, "g"] = "lone"
+    expected = Ols(design(frame, ["x"], "g"), frame.y)
+    covariance = expected.robust() if "robust" in options else expected.clustered(frame.unit)
+    wald = expected.coef[1:] @ np.linalg.solve(covariance[1:, 1:], expected.coef[1:])
+    fit = fit_ols(spark.createDataFrame(frame), Model("y", ["x", G]), **options)
+    assert fit.f_stat == pytest.approx(wald / (expected.k - 1), rel=1e-8)
+
+
 def test_a_huge_offset_changes_only_the_intercept(spark, frame):
     frame["x"] = np.round(frame.x * 64) / 64
     shifted = spark.createDataFrame(frame.assign(x=frame.x + 1e8))
@@ -168,16 +192,6 @@ def test_perfect_and_saturated_fits(spark, frame):
     assert math.isnan(flat.r_squared)
 
 
-def test_too_many_levels_point_to_absorption(spark):
-    df = spark.range(12_000).selectExpr(
-        "id DIV 2 AS g", "sin(id) AS x", "id DIV 2 + 3 * sin(id) AS y"
-    )
-    with pytest.raises(TooManyLevels, match="fit_within"):
-        fit_ols(df, Model("y", ["x", G]))
-    fit = fit_within(df, Model("y", ["x"]), "g")
-    assert (fit.n_units, fit.classical.estimate("x").coef) == (6000, pytest.approx(3))
-
-
 def test_prediction_covers_new_combinations_but_not_what_training_cannot_tell(spark, frame, table):
     training = frame.query("not (g == 'c' and h == 10)").assign(fixed=1.5)
     fit = fit_ols(spark.createDataFrame(training), Model("y", ["x", "fixed", G, H]))
@@ -190,6 +204,16 @@ def test_prediction_covers_new_combinations_but_not_what_training_cannot_tell(sp
     assert_same_rows(scored.select("status", "mean"), expected)
 
 
+@pytest.mark.parametrize("terms", [["x"], ["x", G, H]])
+def test_a_stored_model_predicts_as_the_fit_does(spark, frame, table, tmp_path, terms):
+    fit = fit_ols(spark.createDataFrame(frame), Model("y", terms), robust="HC3")
+    model_table(spark, fit).write.parquet(str(tmp_path / "model"))
+    rows = [(2.0, "c", 10), (9.0, "a", 2), (2.0, "z", 10), (None, "a", 2), (1.0, None, 2)]
+    new = table(rows, "x DOUBLE, g STRING, h BIGINT")
+    stored = spark.read.parquet(str(tmp_path / "model"))
+    assert_same_rows(predict_stored(stored, fit.model, new), predict(fit, new))
+
+
 def test_absorbed_rank_counts_unconnected_markets(spark, frame, many_tasks):
     frame.loc[frame.unit < 5, "g"] = "island"
     frame["trait"] = frame.unit * 0.1
@@ -204,14 +228,14 @@ def test_absorbed_rank_counts_unconnected_markets(spark, frame, many_tasks):
 def test_absorbed_effects_score_exactly_as_dummies_do(spark, frame, table, many_tasks, robust):
     frame.loc[0, "unit"], frame.loc[1, "y"] = 99, np.nan
     df, model = spark.createDataFrame(frame.assign(fixed=1.5)), Model("y", ["x", "fixed", G])
-    coded = fit_with_effects(df, model, "unit", robust=robust)
-    absorbed = AbsorbedFit(df, model, "unit", robust)
-    assert isinstance(coded, LinearFit)
+    coded = fit_ols(df, model.adding(Factor("unit")), robust=robust)
+    absorbed = AbsorbedFit(df, model, "unit")
 
-    def estimates(fit):
-        return [astuple(fit.coefficients.estimate(term)) for term in ("x", "fixed", "g=c")]
+    def estimates(coefficients):
+        return [astuple(coefficients.estimate(term)) for term in ("x", "fixed", "g=c")]
 
-    assert_same_rows(estimates(absorbed), estimates(coded))
+    own = absorbed.robust(robust) if robust else absorbed.coefficients
+    assert_same_rows(estimates(own), estimates(coded.coefficients))
     assert_same_rows(residuals(absorbed, df), residuals(coded, df))
     if robust is None:
         rows = [(2.0, 1.5, "b", unit) for unit in (3, 99, 500, None)]
@@ -248,6 +272,45 @@ def test_two_way_effects_on_unconnected_chains(spark, chain):
     assert_equals_dense(fit.uncorrected, expected, covariance, ["x", "w"])
 
 
+@pytest.mark.parametrize("direct_levels", [200, 0], ids=["direct", "iterated"])
+def test_crossed_effects_equal_dummies_by_either_solver(spark, chain, monkeypatch, direct_levels):
+    monkeypatch.setattr("farelens.inference.crossed.DIRECT_LEVELS", direct_levels)
+    columns = [pd.get_dummies(chain.unit), chain.x, dense.dummies(chain.period)]
+    expected = Ols(pd.concat(columns, axis=1), chain.y)
+    df, model = spark.createDataFrame(chain.eval("trend = period / 3")), Model("y", ["trend", "x"])
+    fit = fit_crossed(df, model, "unit", "period", with_effects=True)
+    assert (fit.n_levels, fit.rank, fit.classical.dropped) == (10, expected.k, ["trend"])
+    assert_equals_dense(fit.classical, expected, expected.classical(), ["x"])
+    assert_equals_dense(fit.clustered, expected, expected.clustered(chain.unit), ["x"])
+    effects = zip(range(8), chain.groupby("unit").size(), expected.coef)
+    assert_same_rows(fit.unit_effects, effects, tolerance=1e-7)
+
+
+def test_two_way_splits_a_hot_unit_and_leaves_no_files(spark, many_tasks, monkeypatch):
+    plans = []
+
+    def measure_and_record(df):
+        df.collect()
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return workspace.measure(df)
+
+    monkeypatch.setattr("farelens.inference.two_way.measure", measure_and_record)
+    scaled_down = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+    unit = "if(id % 3 = 0, 0, pmod(hash(id), 300)) AS unit"
+    df = spark.range(30_000).selectExpr(unit, "id DIV 3 AS t", "sin(id) AS x", "id AS y")
+    folder = Path(workspace.shared_folder(spark).removeprefix("file:"))
+    before = set(folder.iterdir())
+    with session_settings(spark, scaled_down):
+        fit_two_way(df, Model("y", ["x"]), "unit", "t", tolerance=0.01)
+    assert "skew=true) [_level" in plans[0]
+    assert set(folder.iterdir()) <= before
+
+
 def test_two_way_steps_do_not_compound_size_estimates(spark, chain, many_tasks, monkeypatch):
     digits = []
 
@@ -282,7 +345,7 @@ def test_a_planted_policy_effect_is_recovered_with_a_warning_about_two_clusters(
     with pytest.warns(FewClustersWarning, match="only 2 clusters"):
         fit = difference_in_differences(panel, "y", "city", "month", "treated", 7)
     assert fit.clustered.estimate(POLICY_EFFECT).coef == pytest.approx(5)
-    assert (fit.rank, fit.dropped) == (14, ["treated", "post"])
+    assert (fit.rank, fit.clustered.dropped) == (14, ["treated", "post"])
     everyone = difference_in_differences(
         panel.withColumn("treated", F.lit(1)), "y", "city", "month", "treated", 7
     )
@@ -358,6 +421,30 @@ def test_a_redundant_term_makes_the_maximum_not_unique(spark, frame):
     assert [estimate.term for estimate in fit.estimates()] == ["Intercept", "x", "fixed"]
 
 
+@pytest.mark.parametrize(
+    "family, mean_of, slope_of",
+    [
+        (LOG_GAMMA, np.exp, lambda mean: mean),
+        (Gamma("inverse"), np.reciprocal, lambda mean: -(mean**2)),
+        (Gamma("identity"), np.positive, np.ones_like),
+        (Gaussian("log"), np.exp, lambda mean: mean),
+        (Gaussian("identity"), np.positive, np.ones_like),
+    ],
+)
+def test_families_with_a_dispersion_solve_their_score(spark, frame, family, mean_of, slope_of):
+    frame["y"] = np.random.default_rng(5).gamma(8, np.exp(frame.x / 10 + (frame.g == "b") / 4))
+    fit = fit_glm(spark.createDataFrame(frame).coalesce(1), Model("y", ["x", G]), family)
+    x = design(frame, ["x"], "g").to_numpy()
+    mean = mean_of(x @ fit.coefficients.values)
+    variance, slope, miss = mean**family.variance_power, slope_of(mean), frame.y.values - mean
+    dispersion = np.sum(miss**2 / variance) / (len(x) - 4)
+    covariance = dispersion * np.linalg.inv((x.T * slope**2 / variance) @ x)
+    assert fit.converged and fit.dispersion == pytest.approx(dispersion)
+    next_step = covariance @ x.T @ (miss * slope / variance) / dispersion
+    assert next_step / np.sqrt(np.diag(covariance)) == pytest.approx(0, abs=1e-7)
+    assert fit.coefficients.variances == pytest.approx(np.diag(covariance))
+
+
 def test_outcomes_and_odds_must_suit_the_family(spark, frame):
     df = spark.createDataFrame(frame)
     with pytest.raises(ValueError, match="Logit model needs h"):

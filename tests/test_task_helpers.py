@@ -1,5 +1,6 @@
 """Properties of the small NumPy and Arrow helpers, on generated input."""
 
+import math
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -8,17 +9,20 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import array_shapes, arrays
 
-from farelens.inference.algebra import gram_root, least_squares
+from farelens.inference.algebra import block_least_squares, gram_root, least_squares
+from farelens.inference.design import Design
+from farelens.inference.terms import Factor, Model, crossed
 from farelens.operators.batches import sorted_groups
 
 repeatably = settings(derandomize=True, deadline=None, database=None, max_examples=300)
+limits = st.integers(0, 9) | st.just(math.inf)
 small_matrices = arrays(
     float, array_shapes(min_dims=2, max_dims=2, min_side=2, max_side=6), elements=st.integers(-2, 2)
 )
 
 
 @repeatably
-@given(st.lists(st.sampled_from([None, "a", "b", "c"])), st.integers(1, 6), st.integers(1, 9))
+@given(st.lists(st.sampled_from([None, "a", "b", "c"])), st.integers(1, 6), limits)
 def test_groups_are_cut_only_above_the_limit(keys, batch_rows, max_rows):
     keys.sort(key=str)
     batches = pa.table({"key": pa.array(keys, pa.string())}).to_batches(batch_rows)
@@ -50,3 +54,33 @@ def test_least_squares_from_sums_of_products_at_any_rank_and_scale(matrix, scale
     assert list(solution.identified) == [
         rank(np.delete(padded, j + 1, 1)) < rank(x) for j in columns
     ]
+
+
+G, H = Factor("g"), Factor("h")
+TERM_LISTS = [["x", G], [G, "x"], crossed("x", G), ["x", *crossed(G, H)], [H, ("x", G), G]]
+
+
+@repeatably
+@given(
+    arrays(int, st.tuples(st.integers(1, 12), st.just(4)), elements=st.integers(0, 3)),
+    st.sampled_from(TERM_LISTS),
+    st.booleans(),
+)
+def test_eliminating_levels_drops_and_estimates_what_a_dense_solve_does(rows, terms, intercept):
+    model = Model("y", terms, intercept)
+    cells = pa.table({"_f0": rows[:, 0], "_f1": rows[:, 1] % 3})
+
+    def design_rows(design: Design) -> np.ndarray:
+        basis = design.basis(design.codes(cells))
+        return np.column_stack([basis[:, 0] + rows[:, [2]] * basis[:, 1], rows[:, 3]])
+
+    blocked, matrix = Design(model, cells), design_rows(Design(model, cells, blocked=False))
+    size, compact = np.linalg.norm(matrix, axis=0), design_rows(blocked)
+    expected = least_squares(matrix, size, size)
+    levels = blocked.block_of(blocked.codes(cells))
+    actual = block_least_squares(blocked.blocks, levels, compact, compact)
+    assert list(actual.kept) == list(expected.kept)
+    assert list(actual.identified) == list(expected.identified)
+    assert np.allclose([*actual.coef, actual.ssr], [*expected.coef, expected.ssr])
+    variances = actual.variances(np.eye(blocked.blocks.width))
+    assert np.allclose(variances, expected.variances(np.eye(expected.rank)))
