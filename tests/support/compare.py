@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 from typing import Any
 
 import duckdb
@@ -42,6 +43,13 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
         assert_same_rows(actual, expected.fetchall())
 
 
+def assert_declared_types(actual: DataFrame, job: str) -> None:
+    """The result has the columns and types that `result_types.txt` lists for the job."""
+    lines = Path(__file__).with_name("result_types.txt").read_text().splitlines()
+    declared = dict(line.split(": ") for line in lines)[job]
+    assert ", ".join(map(" ".join, actual.dtypes)) == declared
+
+
 def _is_missing(value: Any) -> bool:
     return not isinstance(value, (list, tuple, dict)) and pd.isna(value)
 

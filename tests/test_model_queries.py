@@ -7,17 +7,25 @@ import pandas as pd
 import pytest
 
 from farelens.catalog import TABLE_JOBS
+from farelens.inference.families import Gaussian
 from farelens.plans import (
+    backtest,
     demand,
     disparity,
     equivalent_sql,
     experiment,
     fare_models,
     outcome_models,
+    scorecard,
 )
 from tests.support import dense
 from tests.support.awkward import write_tables
-from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.support.compare import (
+    assert_declared_types,
+    assert_matches_sql,
+    assert_same_rows,
+    rows_of,
+)
 from tests.support.dense import Ols, complete, design, dummies
 
 pytestmark = pytest.mark.filterwarnings("ignore:only .* clusters")
@@ -118,6 +126,22 @@ def test_driver_effects_equal_the_dummy_coefficients(spark, folder, rides):
     assert_same_rows(fare_models.driver_fare_effects(spark, folder), expected)
 
 
+def test_surge_premium_with_clusters_across_drivers(spark, folder, rides):
+    def expected(*cluster_by: str) -> pd.DataFrame:
+        used = complete(rides, "driver_id", "fare_usd", *TRIP, *cluster_by)
+        fit = Ols(design(used, TRIP, "driver_id"), used.fare_usd)
+        return pd.concat(
+            fit.table(fit.clustered(used[name]))
+            .loc[TRIP]
+            .assign(cluster_by=name, n_clusters=used[name].nunique(), design_rank=fit.k)
+            for name in cluster_by
+        )
+
+    check(fare_models.surge_premium_within_driver(spark, folder), expected("city", "rider_id"))
+    by_area = fare_models.surge_premium_within_driver(spark, folder, cluster_by=["neighborhood_id"])
+    check(by_area, expected("neighborhood_id"))
+
+
 def test_two_way_panel_equals_dummies(spark, folder, rides):
     used = complete(rides, "driver_id", "pickup_at", "fare_usd", "distance_mi")
     columns = pd.concat([used[["fare_usd", "distance_mi"]], dummies(used.driver_id)], axis=1)
@@ -193,6 +217,27 @@ def test_fare_quotes(spark, folder, rides):
     check(fare_models.request_fare_quotes(spark, folder), expected)
 
 
+def test_backtest_from_the_stored_model(spark, folder, rides, tmp_path):
+    used = complete(rides, "city", "pickup_at", "fare_usd", *TRIP[:2])
+    earlier, later = used[used.pickup_at < "2025-12-02"], used[used.pickup_at >= "2025-12-02"]
+    fit = Ols(design(earlier, TRIP[:2], "city"), earlier.fare_usd)
+    cities = [later.city == city for city in sorted(set(earlier.city))[1:]]
+    seen = np.where(later.city.isin(earlier.city), 1, np.nan)
+    rows = np.column_stack([seen, later[TRIP[:2]], *cities])
+    variance = (rows @ fit.classical() * rows).sum(axis=1) + fit.variance
+    error = later.fare_usd - rows @ fit.coef
+    inside = seen * (error.abs() <= dense.student_95(fit.n - fit.k) * np.sqrt(variance))
+    measures = {"bias": error, "mae": error.abs(), "rmse": error**2, "coverage": inside}
+    expected = pd.DataFrame(measures).groupby(later.city).mean().eval("rmse = sqrt(rmse)")
+    expected["n_train"] = earlier.city.value_counts().reindex(expected.index, fill_value=0)
+    expected["n_test"] = later.city.value_counts()
+
+    check(backtest.fare_model_backtest(spark, folder, str(tmp_path)), expected.reset_index())
+    assert set(pd.read_parquet(tmp_path / "model").city) == set(earlier.city)
+    predictions = pd.read_parquet(tmp_path / "predictions")[["ride_id", "prediction"]]
+    assert_same_rows(predictions, zip(later.ride_id, rows @ fit.coef))
+
+
 def test_residuals_and_quotes_with_thousands_of_cities(spark, tmp_path):
     def trip(index: int) -> dict:
         miles, minutes = 5 + math.sin(index), 15 + math.cos(index**2)
@@ -245,6 +290,34 @@ def test_acceptance_scores(spark, unseparated, tmp_path):
     check(spark.read.parquet(str(tmp_path / "acceptance_coefficients")), table)
 
 
+def test_logit_with_robust_and_clustered_errors(spark, unseparated):
+    used = decided_requests(unseparated, "distance_mi", "city", "driver_id")
+    columns = design(used, ["distance_mi"], "city")
+    table, mean = dense.glm(columns, used.accepted, "logit")
+    parts = (table, columns, used.accepted - mean, mean * (1 - mean))
+    expected = dense.with_sandwich_errors(*parts, used.driver_id).eval("se_cluster = se")
+    expected["se_robust"] = dense.with_sandwich_errors(*parts).se
+    expected["n_clusters"] = used.driver_id.nunique()
+    check(outcome_models.acceptance_logit_clustered(spark, unseparated), expected)
+
+
+def test_gamma_fares(spark, folder, rides):
+    used = complete(rides, "city", "fare_usd", "distance_mi", "surge_mult")
+    used = used.query("fare_usd > 0 and distance_mi > 0").eval("log_distance = log(distance_mi)")
+    columns = design(used, ["log_distance", "surge_mult"], "city")
+    fit = Ols(columns, np.log(used.fare_usd))
+    for _ in range(500):
+        ratio = used.fare_usd.to_numpy() / np.exp(fit.x @ fit.coef)
+        fit.coef += fit.projector @ (ratio - 1) / 4
+    dispersion = np.sum((ratio - 1) ** 2) / (fit.n - fit.k)
+    expected = fit.table(dispersion * fit.projector @ fit.projector.T).assign(
+        dispersion=dispersion, deviance=2 * np.sum(ratio - 1 - np.log(ratio)), converged=True
+    )
+    check(outcome_models.fare_gamma_glm(spark, folder), expected)
+    linear = outcome_models.fare_gamma_glm(spark, folder, family=Gaussian("identity"))
+    check(linear.select("term", "coef", "se"), Ols(columns, used.fare_usd).table())
+
+
 def with_signup_years(people: pd.DataFrame) -> pd.DataFrame:
     known = complete(people, "signup_date", "city")
     return known.assign(years_since_2022=[day.year - 2022 for day in known.signup_date])
@@ -260,7 +333,9 @@ def test_poisson_activity(spark, unseparated):
     used = with_signup_years(dense.load(unseparated, "drivers"))
     counts = dense.load(unseparated, "rides").driver_id.value_counts()
     y = used.driver_id.map(counts).fillna(0)
-    table, mean = dense.glm(design(used, ["years_since_2022"], "city"), y, "poisson")
+    columns = design(used, ["years_since_2022"], "city")
+    table, mean = dense.glm(columns, y, "poisson")
+    table = dense.with_sandwich_errors(table, columns, y - mean, mean)
     deviance = 2 * (y * np.log(np.maximum(y, 1) / mean) - y + mean).sum()
     expected = table.assign(deviance=deviance, pearson_chi2=((y - mean) ** 2 / mean).sum())
     check(outcome_models.driver_activity_poisson(spark, unseparated), expected)
@@ -317,13 +392,35 @@ def test_experiment_report(spark, folder, tmp_path):
     assert stored == {"report", "input_profile", "input_summary", "spend_box_stats"}
 
 
+def test_ride_scorecard_equals_clustered_regressions(spark, folder, rides, tmp_path):
+    users = dense.load(folder, "ab_test").query("treatment in (0, 1)").drop_duplicates("user_id")
+    taken = users.merge(rides.drop_duplicates("ride_id"), left_on="user_id", right_on="rider_id")
+    paid = complete(taken, "fare_usd")
+    observations = {
+        "rides_per_user": users.assign(y=users.user_id.map(taken.user_id.value_counts())),
+        "spend_per_user": users.assign(y=users.user_id.map(paid.groupby("user_id").fare_usd.sum())),
+        "fare_per_ride": paid.assign(y=paid.fare_usd),
+        "five_star_share": taken.assign(y=taken.rider_rating == 5),
+    }
+    expected = []
+    for metric, rows in observations.items():
+        y = rows.y.astype(float).fillna(0)
+        fit, arms = Ols(design(rows, ["treatment"]), y), y.groupby(rows.treatment)
+        effect = fit.table(fit.clustered(rows.user_id)).loc["treatment"]
+        figures = effect[["coef", "se", "ci_low", "ci_high", "p"]]
+        expected.append((metric, rows.user_id.nunique(), *arms.size(), *arms.mean(), *figures))
+    assert_same_rows(scorecard.ab_ride_scorecard(spark, folder, str(tmp_path)), expected)
+    findings = pd.read_parquet(tmp_path / "findings").set_index("metric").finding
+    assert all(f"{row[i]:+.3f}" in findings[row[0]] for row in expected for i in (6, 8, 9))
+
+
 def test_difference_in_differences(spark, folder, caplog):
     used = complete(dense.load(folder, "city_panel"), "city", "month", "treated", "outcome")
     post = (used.month >= 7).astype(float)
     flags = {"treated": used.treated, "post": post, "did": used.treated * post}
     fit = Ols(design(used, [], "city", "month").assign(**flags), used.outcome)
     expected = fit.table(fit.clustered(used.city)).loc[["did"]]
-    with caplog.at_level("INFO", "farelens"):
+    with caplog.at_level("WARNING", "farelens"):
         actual = experiment.diff_in_diff(spark, folder)
     check(actual, expected.assign(n_clusters=used.city.nunique(), design_rank=fit.k))
     assert "redundant: treated, post" in caplog.text
@@ -384,7 +481,9 @@ def test_approximate_quantiles_keep_their_rank_promise(spark, datasets, dataset)
 @pytest.mark.filterwarnings("ignore::farelens.inference.glm.ConvergenceWarning")
 @pytest.mark.parametrize("name", sorted(set(TABLE_JOBS) - {*equivalent_sql(), *NEED_A_BASELINE}))
 def test_empty_tables_give_no_numbers(spark, datasets, name):
-    for row in rows_of(TABLE_JOBS[name](spark, datasets["empty"])):
+    result = TABLE_JOBS[name](spark, datasets["empty"])
+    assert_declared_types(result, name)
+    for row in rows_of(result):
         assert not any(isinstance(value, float) or value is True for value in row)
 
 

@@ -4,7 +4,7 @@ import pytest
 
 from farelens.catalog import TABLE_JOBS
 from farelens.plans import equivalent_sql
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_declared_types, assert_matches_sql
 
 SQL = equivalent_sql()
 
@@ -12,8 +12,9 @@ SQL = equivalent_sql()
 @pytest.mark.parametrize("name", sorted(SQL))
 @pytest.mark.parametrize("dataset", ["small", "empty"])
 def test_query_matches_sql(spark, datasets, dataset, name):
-    folder = datasets[dataset]
-    assert_matches_sql(TABLE_JOBS[name](spark, folder), SQL[name], folder)
+    result = TABLE_JOBS[name](spark, datasets[dataset])
+    assert_declared_types(result, name)
+    assert_matches_sql(result, SQL[name], datasets[dataset])
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
