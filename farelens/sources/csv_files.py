@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +11,6 @@ from farelens.names import quote, require_columns
 from farelens.operators.missing import nan_to_null
 from farelens.sources.results import check_replaceable
 
-logger = logging.getLogger(__name__)
-
 MISSING_MARKER = "NA"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -34,6 +31,7 @@ def read_csv(
     path: str,
     *,
     schema: str | None = None,
+    optional: Sequence[str] = (),
     types: Mapping[str, str] | None = None,
     columns: Sequence[str] | None = None,
     multiline: bool = True,
@@ -41,8 +39,9 @@ def read_csv(
     """Read a CSV file, or a folder of files with one common header. `NA` and empty are null.
 
     Args:
-        schema: The columns to return and their types. They are found by name in the header; one
-            that the header lacks is null, and a value that does not fit its type is an error.
+        schema: The columns to return and their types. They are found by name in the header. One
+            that the header lacks is an error, and so is a value that does not fit its type.
+        optional: Columns of the schema that are null if the header lacks them.
         types: Without a schema, the types of some columns by name. Those of the others are
             inferred from all values in an extra pass, with times taken as wall-clock times.
         columns: Without a schema, the columns to keep; the others are not converted.
@@ -56,8 +55,8 @@ def read_csv(
         columns = list(types)
     types = dict(types or {})
     found = reader.csv(path, inferSchema=columns is None or not set(columns) <= set(types))
-    if schema is None:
-        require_columns(found, [*types, *(columns or ())])
+    wanted = dict.fromkeys([*types, *(columns or ())])
+    require_columns(found, [name for name in wanted if name not in optional])
 
     wall_clock = {"timestamp": "timestamp_ntz"}
     types = {name: wall_clock.get(kind, kind) for name, kind in found.dtypes} | types
@@ -65,7 +64,6 @@ def read_csv(
 
     def value(name: str) -> str:
         if name not in found.columns:
-            logger.warning("%s has no column %s; it is read as null", path, name)
             return f"CAST(NULL AS {types[name]})"
         return f"nullif({quote(name)}, '')" if types[name].lower() == "string" else quote(name)
 

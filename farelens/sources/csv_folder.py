@@ -56,8 +56,7 @@ class CsvFolder:
         """Take some files as `read_lines` rows, such as a stream's batch, and others whole."""
         self._schema = T.StructType.fromDDL(schema)
         headers = measure(self._with_layout(_first_lines(lines, folder)))
-        self._headers = headers.table
-        split_files = lines.selectExpr("file_uri", "line AS _line")
+        split_files = lines.selectExpr("file_uri", "line AS _line", "true AS _header_included")
         self._lines = split_files.join(headers.for_join(), "file_uri").drop("file_uri")
         if small_files is not None:
             inside = self._with_layout(_header_and_rest(small_files))
@@ -74,7 +73,7 @@ class CsvFolder:
         return cls(lines, folder, schema, small_files)
 
     def readable_values(self) -> DataFrame:
-        """Every data line, however malformed, with null for each value that cannot be read."""
+        """Every line but the header and its repeats, with null for each unreadable value."""
         records = self._records().where("_line != _header")
         return records.select("file_path", *quote_all(self._schema.names))
 
@@ -86,12 +85,14 @@ class CsvFolder:
         """
         typed = ["file_path", *quote_all(self._schema.names)]
         failed_line = "if(_reason IS NOT NULL, _line, NULL) AS _line"
-        parsed = stage(self._records().selectExpr(*typed, failed_line, "_reason"))
-        accepted = parsed.where("_reason IS NULL").select(typed)
-        failed = parsed.where("_reason IS NOT NULL").select("file_path", "_line", "_reason")
-        # A large file's header has failed as data. Removing it once leaves any repeat further down.
-        headers = self._headers.select("file_path", "_header", F.lit(BAD_VALUE))
-        return accepted, failed.exceptAll(headers).toDF("file_path", "line", "reason")
+        like_header = "_header_included AND _line = _header AS _like_header"
+        parsed = stage(self._records().selectExpr(*typed, failed_line, "_reason", like_header))
+        # A split file's header is among its lines. Taking out one copy leaves any repeat as data.
+        headers = parsed.where("_like_header")
+        data = parsed.where("NOT _like_header").union(headers.exceptAll(headers.distinct()))
+        accepted = data.where("_reason IS NULL").select(typed)
+        failed = data.where("_reason IS NOT NULL").select("file_path", "_line", "_reason")
+        return accepted, failed.toDF("file_path", "line", "reason")
 
     def _with_layout(self, files: DataFrame) -> DataFrame:
         """Add the `_width` of each file's `_header`, and the `_place<i>` of each column in it."""
@@ -103,7 +104,7 @@ class CsvFolder:
 
     def _records(self) -> DataFrame:
         """Each line with its typed values, and the `_reason` for rejecting it if there is one."""
-        texts, values, misfits = {}, {}, ["_line = _header"]
+        texts, values, misfits = {}, {}, []
         for index, field in enumerate(self._schema):
             text = f"_text{index}"
             texts[text] = _unquoted(F.expr(f"get(_fields, _place{index})"))
@@ -130,10 +131,13 @@ def _first_lines(lines: DataFrame, folder: str) -> DataFrame:
 
 
 def _header_and_rest(files: DataFrame) -> DataFrame:
-    """The `_header` and the `_rest` of the lines of each file, cut as Spark's text reader would."""
-    lines = F.split(F.ltrim("content", F.lit(_BYTE_ORDER_MARK)), r"\r\n?|\n").alias("lines")
+    """The `_header` and the `_rest` of the lines of each file, cut as `read_lines` would."""
+    lines = F.split(F.ltrim("content", F.lit(_BYTE_ORDER_MARK)), r"\r?\n|\r\z").alias("lines")
     return files.select("file_path", lines).selectExpr(
-        "file_path", "lines[0] AS _header", "slice(lines, 2, size(lines)) AS _rest"
+        "file_path",
+        "lines[0] AS _header",
+        "slice(lines, 2, size(lines)) AS _rest",
+        "false AS _header_included",
     )
 
 

@@ -34,6 +34,9 @@ SCHEMAS = {
     ),
 }
 
+# Columns that a table's CSV files may lack; they are then null.
+OPTIONAL_COLUMNS = {"rides": ["neighborhood_id"]}
+
 # A session setting. By default quoted CSV values may hold line breaks, which makes each file one
 # task. Setting it to false promises one record per line, so that large files are split.
 CSV_MULTILINE = "spark.farelens.csv.multiline"
@@ -51,7 +54,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         return spark.read.schema(schema).parquet(parquet).selectExpr(*schema.names)
     if exists(spark, csv):
         multiline = spark.conf.get(CSV_MULTILINE, "true").lower() == "true"
-        return read_csv(spark, csv, schema=SCHEMAS[name], multiline=multiline)
+        optional = OPTIONAL_COLUMNS.get(name, ())
+        return read_csv(spark, csv, schema=SCHEMAS[name], optional=optional, multiline=multiline)
     raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor {name}.csv")
 
 

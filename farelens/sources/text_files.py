@@ -29,11 +29,12 @@ def read_lines(reader: DataFrameReader | DataStreamReader, folder: str, pattern:
     """One row per `line` of the matching files under the folder, as a table or as a stream.
 
     Large files are split across tasks. `file_uri` and `file_size` describe a line's file, and
-    `opens_file` is true in the split that holds the file's first line.
+    `opens_file` is true in the split that holds the file's first line. Only a line feed ends a
+    line; a carriage return is removed right before one, and is text anywhere else.
     """
-    lines = reader.text(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
+    lines = reader.text(folder, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True)
     return lines.selectExpr(
-        "value AS line",
+        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
         "_metadata.file_path AS file_uri",
         "_metadata.file_size",
         "_metadata.file_block_start = 0 AS opens_file",

@@ -59,10 +59,12 @@ def test_type_overrides_and_a_column_subset(spark, csv_file):
     assert rows_of(subset) == [(None, "007"), (None, "8"), (1.5, "9")]
 
 
-def test_declared_columns_are_found_by_name(spark, csv_file, caplog):
-    declared = read_csv(spark, csv_file, schema="x DOUBLE, area BIGINT, code INT")
+def test_declared_columns_are_found_by_name_and_only_optional_ones_may_be_absent(spark, csv_file):
+    schema = "x DOUBLE, area BIGINT, code INT"
+    declared = read_csv(spark, csv_file, schema=schema, optional=["area"])
     assert rows_of(declared) == [(None, None, 7), (None, None, 8), (1.5, None, 9)]
-    assert "has no column area" in caplog.text
+    with pytest.raises(KeyError, match="no such column: area"):
+        read_csv(spark, csv_file, schema=schema)
 
 
 def test_a_value_of_the_wrong_type_fails(spark, csv_file):
