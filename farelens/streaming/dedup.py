@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from farelens.names import quote_all
 
-def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
-    """One row per `key`, for a stream in which rows with the same key are copies.
-
-    A copy can come at any distance in time, so every key stays in the state. Spark sends all
-    copies to the task that holds their key; thinning them out batch by batch beforehand keeps a
-    record that is redelivered in a loop from swamping that task.
-    """
 
-    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each distinct row, in the batch that first delivers it. Write it in update mode.
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+    A copy can come at any distance in time, so every row stays in the state. `dropDuplicates`
+    would send all copies to one task. As an aggregation, they are merged where they are read, so a
+    record that is redelivered in a loop swamps nothing. A batch's timestamp is the same on replay.
+    """
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
+    return stamped.groupBy(quote_all(stream.columns)).agg(is_new).where("_is_new").drop("_is_new")

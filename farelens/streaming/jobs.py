@@ -38,6 +38,7 @@ from farelens.streaming.runner import (
     read_table_stream,
     start_stream,
 )
+from farelens.workspace import transient
 
 
 def watch_daily_counts(
@@ -51,7 +52,8 @@ def watch_daily_counts(
     )
 
     def add_files(lines: DataFrame, batch_id: int) -> None:
-        table.add(count_rides_per_day(CsvFolder(lines, input_dir, PICKUP_SCHEMA)), batch_id)
+        with transient(lines.sparkSession):
+            table.add(count_rides_per_day(CsvFolder(lines, input_dir, PICKUP_SCHEMA)), batch_id)
 
     writer = read_lines(pace.reader(spark), input_dir, CSV_PATTERN).writeStream
     query = start_stream(spark, writer.foreachBatch(add_files), output_dir, "daily_counts", pace)
@@ -61,7 +63,7 @@ def watch_daily_counts(
 def watch_hourly_revenue(
     spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = CATCH_UP
 ) -> StreamJob:
-    """Keep rides and revenue per city and hour current, counting each `ride_id` once."""
+    """Keep rides and revenue per city and hour current, counting a redelivered ride once."""
     table = KeyedTable(
         join_path(output_dir, "hourly_revenue"),
         "city STRING, hour_start TIMESTAMP_NTZ, n_rides BIGINT, revenue DOUBLE",
@@ -69,13 +71,12 @@ def watch_hourly_revenue(
     )
     rides = drop_missing(read_table_stream(spark, input_dir, "rides", pace), ["city", "pickup_at"])
     fares = rides.select("ride_id", "city", hour_start("pickup_at").alias("hour_start"), "fare_usd")
-    hours = summarise(
-        first_deliveries(fares, "ride_id"),
-        ["city", "hour_start"],
-        n_rides=F.count("*"),
-        revenue=total("fare_usd"),
-    )
-    writer = hours.writeStream.outputMode("update").foreachBatch(table.upsert)
+
+    def add_rides(new: DataFrame, batch_id: int) -> None:
+        figures = {"n_rides": F.count("*"), "revenue": total("fare_usd")}
+        table.add(summarise(new, ["city", "hour_start"], **figures), batch_id)
+
+    writer = first_deliveries(fares).writeStream.outputMode("update").foreachBatch(add_rides)
     query = start_stream(spark, writer, output_dir, "hourly_revenue", pace, LARGE_STATE)
     return StreamJob(query, partial(table.read, spark))
 

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelens.filesystem import exists, join_path, list_names
+from farelens.filesystem import exists, hadoop_path, join_path, list_names
 from farelens.names import quote, quote_all
-from farelens.operators.joins import semi_join
+from farelens.operators.keys import join_on_keys
 from farelens.sources.results import inline_table, write_table
-from farelens.workspace import cached
+from farelens.workspace import measure, transient
 
 _FULL, _CHANGES = "full", "changes"
 
@@ -22,7 +22,11 @@ class KeyedTable:
     A batch stores the rows it changed, or now and then the whole table. The current table is the
     last whole copy with the later changes applied. A batch only ever writes its own folder and
     only reads earlier ones, so replaying it gives the same table, and a folder whose write was
-    interrupted is passed over. Folders before the last whole copy are history, free to expire.
+    interrupted is passed over.
+
+    Folders before the last whole copy are history. Those that this object created are removed
+    `compact_every` batches later, which leaves running readers time to finish. It never removes
+    a folder that it found there.
     """
 
     def __init__(
@@ -32,6 +36,7 @@ class KeyedTable:
         self._schema = schema
         self._keys = list(keys)
         self._compact_every = compact_every
+        self._created: list[int] = []
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table after the last batch that finished."""
@@ -52,21 +57,43 @@ class KeyedTable:
             self._write(self._read(spark, live), batch_id, _FULL)
 
     def add(self, increments: DataFrame, batch_id: int) -> None:
-        """Add these rows' numbers to those stored under the same keys."""
-        spark = increments.sparkSession
-        earlier = self._read(spark, self._live_folders(spark, batch_id - 1))
-        sums = [F.sum(quote(n)).alias(n) for n in increments.columns if n not in self._keys]
-        with cached(increments):
-            touched = semi_join(earlier, increments, self._keys).unionByName(increments)
-            self.upsert(touched.groupBy(quote_all(self._keys)).agg(*sums), batch_id)
+        """Add these rows' numbers to those stored under the same keys.
 
-    def _path(self, batch_id: int, kind: str) -> str:
-        return join_path(self._folder, f"batch-{batch_id:08d}", kind)
+        Stored rows are narrowed to the batch's keys as they are read, before anything is grouped.
+        """
+        spark = increments.sparkSession
+        versions = self._versions(spark, self._live_folders(spark, batch_id - 1))
+        sums = [
+            F.expr(
+                f"coalesce(max_by({name}, _batch), 0) + sum({name}) FILTER (WHERE _batch IS NULL)"
+                f" AS {name}"
+            )
+            for name in quote_all(increments.drop(*self._keys).columns)
+        ]
+        with transient(spark):
+            new = measure(increments)
+            touched = join_on_keys(versions, new.for_join(), self._keys, "left_semi")
+            both = touched.unionByName(new.table, allowMissingColumns=True)
+            self.upsert(both.groupBy(quote_all(self._keys)).agg(*sums), batch_id)
+
+    def _path(self, batch_id: int, *kind: str) -> str:
+        return join_path(self._folder, f"batch-{batch_id:08d}", *kind)
 
     def _write(self, rows: DataFrame, batch_id: int, kind: str) -> None:
+        spark = rows.sparkSession
+        if not exists(spark, self._path(batch_id)):
+            self._expire(spark, as_of=batch_id - 1 - self._compact_every)
+            self._created.append(batch_id)
         stamped = rows.withColumn("_batch", F.lit(batch_id).cast("bigint"))
         write_table(stamped, self._path(batch_id, kind))
 
+    def _expire(self, spark: SparkSession, as_of: int) -> None:
+        """Remove the folders created here that the table has not needed since batch `as_of`."""
+        if exists(spark, join_path(self._path(as_of, _FULL), "_SUCCESS")):
+            while self._created and self._created[0] < as_of:
+                filesystem, path = hadoop_path(spark, self._path(self._created.pop(0)))
+                filesystem.delete(path, True)
+
     def _live_folders(self, spark: SparkSession, last_batch: int) -> list[str]:
         """The finished folders from `last_batch` back to the last whole copy."""
         live = []
@@ -77,10 +104,15 @@ class KeyedTable:
                 live.append(self._path(batch_id, _CHANGES))
         return live
 
-    def _read(self, spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    def _versions(self, spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+        """All rows in these folders, each with the `_batch` that wrote it."""
+        schema = f"{self._schema}, _batch BIGINT"
         if not folders:
-            return inline_table(spark, [], self._schema)
-        versions = spark.read.schema(f"{self._schema}, _batch BIGINT").parquet(*folders)
+            return inline_table(spark, [], schema)
+        return spark.read.schema(schema).parquet(*folders)
+
+    def _read(self, spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+        versions = self._versions(spark, folders)
         columns = versions.columns[:-1]
         if len(folders) > 1:
             latest = [F.max_by(quote(n), "_batch").alias(n) for n in columns if n not in self._keys]

@@ -12,6 +12,7 @@ from farelens.session import session_settings
 from farelens.streaming import jobs
 from farelens.streaming.keyed_table import KeyedTable
 from farelens.streaming.runner import Pace
+from farelens.workspace import shared_folder
 from tests.support import dense
 from tests.support.compare import assert_same_rows
 from tests.support.dense import Ols, complete, design
@@ -148,3 +149,26 @@ def test_keyed_table_works_where_success_markers_are_switched_off(spark, tmp_pat
     with session_settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
         ids.replace(spark.range(3), batch_id=0)
     assert ids.read(spark).count() == 3
+
+
+def test_keyed_table_expires_only_folders_of_its_own(spark, tmp_path):
+    def add_ones(batch_ids: range) -> KeyedTable:
+        counts = KeyedTable(str(tmp_path), "id BIGINT, n BIGINT", ["id"], compact_every=2)
+        for batch_id in batch_ids:
+            counts.add(spark.range(0, 1, 1, 1).selectExpr("id", "1L AS n"), batch_id)
+        return counts
+
+    add_ones(range(1))
+    assert_same_rows(add_ones(range(9)).read(spark), [(0, 9)])
+    assert sorted(int(path.name[-2:]) for path in tmp_path.iterdir()) == [0, 4, 5, 6, 7, 8]
+
+
+def test_storage_stops_growing_over_forty_batches(spark, tmp_path):
+    files = {f"drop_{number}/Town.csv": ["pickup_at", "2025-01-01"] for number in range(40)}
+    inbox, output = write_files(tmp_path / "inbox", files), tmp_path / "output"
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.iterdir())
+    counts = jobs.watch_daily_counts(spark, inbox, str(output), Pace(files_per_batch=1)).finish()
+    assert counts.first().n_rides == 40
+    assert set(shared.iterdir()) <= before
+    assert len(list(output.glob("daily_counts/batch-*"))) == 24
