@@ -88,8 +88,10 @@ def driver_roster_week(
     rides = read_table(spark, data_dir, "rides").where(in_time_range("pickup_at", *week))
     rides = nan_to_null(rides.select("driver_id", "ride_id", "pickup_at", "fare_usd"))
     drivers = read_table(spark, data_dir, "drivers").select("driver_id", "signup_date", "gender")
-    roster = merge(rides, drivers, "driver_id", "right", match_nulls=False, split_hot_keys=True)
-    return roster.select(*drivers.columns, "ride_id", "pickup_at", "fare_usd")
+    # Spark splits a hot driver in an inner join, but not on the optional side of an outer one.
+    working = merge(drivers, rides, "driver_id", match_nulls=False)
+    idle = anti_join(drivers, rides, "driver_id", match_nulls=False)
+    return working.unionByName(idle, allowMissingColumns=True)
 
 
 def signups_outer_join(spark: SparkSession, data_dir: str) -> DataFrame:
