@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import base64
-import json
 import os
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
@@ -13,22 +12,16 @@ from itertools import chain
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
 import sentencepiece
 import tiktoken
 import tokenizers
 
-from farelens.llm.arrays import from_blobs, offsets_of, to_blobs
+from farelens.llm.arrays import offsets_of
+from farelens.llm.word_cache import WordCache
 
 # How byte-level BPE vocabularies in the GPT-2 family split text before merging.
 _BYTE_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A Python worker forgets the ids of all words once they take about this much memory.
-WORD_CACHE_BYTES = 160 * 2**20
-_BYTES_PER_CACHED_WORD = 130
-_WORDS_AT_ONCE = 1_000
-_PROBE = "It's 12.5 km,  isn't it?\nÉté,\tl'été... e.g. (a, b). 東京 x.y, Z."
-
 
 class Encoder(ABC):
     """Turns texts into token ids, adding no special tokens.
@@ -106,8 +99,6 @@ class _PieceEncoder(Encoder):
 
 
 class _JsonEncoder(Encoder):
-    """Where ids depend on nothing beyond a word, each different word is encoded only once."""
-
     @cached_property
     def _tokenizer(self) -> tokenizers.Tokenizer:
         tokenizer = tokenizers.Tokenizer.from_buffer(self._content)
@@ -116,12 +107,8 @@ class _JsonEncoder(Encoder):
         return tokenizer
 
     @cached_property
-    def _words(self) -> _WordCache | None:
-        """A cache, if the vocabulary marks word ends and a trial text comes out the same by it."""
-        if not json.loads(self._content)["model"].get("end_of_word_suffix"):
-            return None
-        cache = _WordCache(self._tokenizer)
-        return cache if [cache.encode([_PROBE])[1].tolist()] == self._id_lists([_PROBE]) else None
+    def _words(self) -> WordCache | None:
+        return WordCache.if_exact(self._tokenizer)
 
     @property
     def size(self) -> int:
@@ -132,47 +119,3 @@ class _JsonEncoder(Encoder):
 
     def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         return self._words.encode(texts) if self._words else super().encode(texts)
-
-
-class _WordCache:
-    def __init__(self, tokenizer: tokenizers.Tokenizer):
-        self._tokenizer = tokenizer
-        self._known: dict[bytes, bytes] = {}
-        self._held_bytes = 0
-
-    def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        if self._held_bytes > WORD_CACHE_BYTES:
-            self._known, self._held_bytes = {}, 0
-        first_words, words = _split_words(texts)
-        coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        known = self._known
-        new = [word for word in distinct if word not in known]
-        for start in range(0, len(new), _WORDS_AT_ONCE):
-            self._learn(new[start : start + _WORDS_AT_ONCE])
-        blobs = pa.array([known[word] for word in distinct], pa.large_binary())
-        offsets, ids = from_blobs(blobs.take(coded.indices), np.uint32)
-        return offsets[first_words], ids
-
-    def _learn(self, words: list[bytes]) -> None:
-        plain = [word.decode().lstrip(" ") for word in words]
-        encoding = self._tokenizer.encode(plain, is_pretokenized=True, add_special_tokens=False)
-        data = np.array(encoding.ids, dtype=np.uint32).tobytes()
-        ends = (4 * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))).tolist()
-        self._known.update(zip(words, (data[start:stop] for start, stop in zip(ends, ends[1:]))))
-        self._held_bytes += _BYTES_PER_CACHED_WORD * len(words) + sum(map(len, words)) + len(data)
-
-
-def _split_words(texts: Sequence[str]) -> tuple[np.ndarray, pa.Array]:
-    """Each text's first word, and all words as UTF-8.
-
-    A word begins at a space or line feed, and at a comma or full stop after a letter from a to z.
-    """
-    encoded = [text.encode() for text in texts]
-    data = np.frombuffer(b" ".join([b"", *encoded]).replace(b"\n", b" "), np.uint8)
-    begins = data == ord(" ")
-    stops = (data[1:] == ord(",")) | (data[1:] == ord("."))
-    begins[1:] |= stops & (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
-    cuts = np.append(np.flatnonzero(begins), len(data))
-    first_words = np.searchsorted(cuts, offsets_of([len(text) + 1 for text in encoded]))
-    return first_words, to_blobs(cuts, data)
