@@ -28,7 +28,7 @@ class AbsorbedFit:
 
     def __init__(self, df: DataFrame, model: Model, unit: str) -> None:
         with cached(unit_entries(df, model, unit)) as entries:
-            within = fit_entries(entries, model)
+            within = fit_entries(entries, model, clustered=False)
             solution = within.solution
             self._axes = {f"_axis{i}": axis for i, axis in enumerate(solution.whitener.T)}
             self._relations = {f"_relation{i}": v for i, v in enumerate(solution.relations.T)}

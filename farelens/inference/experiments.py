@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -157,14 +158,13 @@ def regression_effect(
     Controls, and one effect for each of the `strata`, reduce its error if they predict the outcome.
     Strata are absorbed in Spark, so they may be as fine as matched pairs.
     """
-    model = Model(outcome, [Factor(arm), *controls], computed={arm: as_column(arm).cast("int")})
+    rows = in_an_arm(df, arm)
     if strata is None:
-        fit = fit_ols(in_an_arm(df, arm), model, robust=robust)
-        coefficients = fit.coefficients
-    else:
-        fit = AbsorbedFit(in_an_arm(df, arm), model, strata)
-        coefficients = fit.robust(robust) if robust else fit.coefficients
-    return coefficients.estimate(f"{arm}={ARMS['treated']}"), fit.n
+        model = Model(outcome, [Factor(arm), *controls], computed={arm: as_column(arm).cast("int")})
+        fit = fit_ols(rows, model, robust=robust)
+        return replace(fit.coefficients.estimate(f"{arm}={ARMS['treated']}"), term=arm), fit.n
+    fit = AbsorbedFit(rows, Model(outcome, [arm, *controls]), strata)
+    return (fit.robust(robust) if robust else fit.coefficients).estimate(arm), fit.n
 
 
 def difference_in_differences(

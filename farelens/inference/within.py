@@ -81,8 +81,13 @@ def unit_means(entries: DataFrame, fit: WithinFit, forms: Mapping[str, np.ndarra
     return rows.groupBy("_unit").agg(*map(F.expr, ["sum(_n) AS _n", *figures]))
 
 
-def fit_entries(entries: DataFrame, model: Model, cells: pa.Table | None = None) -> WithinFit:
-    """`fit_within` from cached `unit_entries`, and from their `pool_units` if that is at hand."""
+def fit_entries(
+    entries: DataFrame, model: Model, cells: pa.Table | None = None, clustered: bool = True
+) -> WithinFit:
+    """`fit_within` from cached `unit_entries`, and from their `pool_units` if that is at hand.
+
+    Leaving out the `clustered` errors, which are then NaN, saves a pass.
+    """
     width = len(model.variables) + 1
     cells = pool_units(entries, model).toArrow() if cells is None else cells
     design = Design(replace(model, intercept=True), cells, blocked=False)
@@ -98,7 +103,9 @@ def fit_entries(entries: DataFrame, model: Model, cells: pa.Table | None = None)
         unit_means = np.add.reduceat(n * rows, starts) / np.add.reduceat(n, starts)
         return np.sqrt(n) * (rows - np.repeat(unit_means, np.diff(starts, append=len(n)), axis=0))
 
-    between_cells, n_units = sum_group_products(entries, "_unit", deviations, n_columns)
+    between_cells, n_units = 0, int(cells["_entries"].to_numpy().sum())
+    if model.factors:
+        between_cells, n_units = sum_group_products(entries, "_unit", deviations, n_columns)
     inside_cells = matrices(cells, "_scatter", width) @ basis[:, 1:]
     gram = between_cells + np.tensordot(basis[:, 1:], inside_cells, axes=([0, 1], [0, 1]))
     squares = np.column_stack([cells["_n"].to_numpy(), vectors(cells, "_squares", width)])
@@ -114,18 +121,18 @@ def fit_entries(entries: DataFrame, model: Model, cells: pa.Table | None = None)
         scores = rows * (rows @ residual)[:, None] + expand(basis[:, 1:], cell, inside[:, :, 0])
         return np.add.reduceat(scores, starts)[:, :-1] @ whitener
 
-    scores, _ = sum_group_products(entries, "_unit", unit_scores, solution.rank)
+    def coefficients(rotated_covariance: np.ndarray) -> Coefficients:
+        estimates = solution.coef, solution.variances(rotated_covariance)
+        return Coefficients(design.names, *estimates, solution.kept, solution.identified)
+
     n, rank = int(cells["_n"].to_numpy().sum()), n_units + solution.rank
-    clustered = Coefficients(
-        design.names,
-        solution.coef,
-        solution.variances(cluster_scale(n_units, n, rank) * scores),
-        solution.kept,
-        solution.identified,
-    )
     noise = quotient(solution.ssr, n - rank) * np.eye(solution.rank)
-    classical = replace(clustered, variances=solution.variances(noise), degrees=n - rank)
-    return WithinFit(design, solution, classical, clustered, n, n_units, rank)
+    by_unit = noise * np.nan
+    if clustered:
+        scores, _ = sum_group_products(entries, "_unit", unit_scores, solution.rank)
+        by_unit = cluster_scale(n_units, n, rank) * scores
+    classical = replace(coefficients(noise), degrees=n - rank)
+    return WithinFit(design, solution, classical, coefficients(by_unit), n, n_units, rank)
 
 
 def pool_units(entries: DataFrame, model: Model) -> DataFrame:
@@ -133,7 +140,8 @@ def pool_units(entries: DataFrame, model: Model) -> DataFrame:
     width = len(model.variables) + 1
     terms = {name: name for name in entries.columns if name.startswith(("_n", "_scatter"))}
     terms |= {f"_squares{i}": f"_scatter{i}_{i} + _n * _mean{i} * _mean{i}" for i in range(width)}
-    return entries.groupBy(model.factor_columns).agg(*sums(terms)).where("_n > 0")
+    pooled = entries.groupBy(model.factor_columns).agg(*sums(terms | {"_entries": "1"}))
+    return pooled.where("_n > 0")
 
 
 def _cell_finder(design: Design, cells: pa.Table) -> Callable[[pa.Table], np.ndarray]:

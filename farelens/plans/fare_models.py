@@ -13,7 +13,8 @@ from farelens.functions.numeric import constant
 from farelens.inference.crossed import fit_crossed
 from farelens.inference.diagnostics import residual_diagnostics
 from farelens.inference.effects import AbsorbedFit
-from farelens.inference.linear import fit_lines, fit_ols, fit_ols_models
+from farelens.inference.linear import fit_ols, fit_ols_models
+from farelens.inference.lines import compare_lines, fit_lines
 from farelens.inference.scoring import predict, residuals
 from farelens.inference.terms import Factor, Model, crossed
 from farelens.inference.two_way import fit_two_way
@@ -28,7 +29,6 @@ from farelens.workspace import run_together
 CITY = Factor("city")
 
 DISTANCE_MODEL = Model("fare_usd", ["distance_mi"])
-CITY_MODEL = DISTANCE_MODEL.adding(CITY)
 CITY_RATE_MODEL = Model("fare_usd", crossed("distance_mi", CITY))
 TRIP_MODEL = DISTANCE_MODEL.adding("duration_min", "surge_mult")
 FARE_MODEL = DISTANCE_MODEL.adding("duration_min", CITY)
@@ -162,25 +162,26 @@ def driver_fare_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fare_fit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four fare models compared by fit and by the rows each loses to gaps, from a single scan."""
-    models = {
-        "simple": DISTANCE_MODEL,
-        "multiple": TRIP_MODEL,
-        "city": CITY_MODEL,
-        "interaction": CITY_RATE_MODEL,
+    """Four fare models compared by fit and by the rows that each loses to gaps."""
+    rides = read_table(spark, data_dir, "rides")
+    scans = {
+        "plain": partial(fit_ols_models, rides, {"simple": DISTANCE_MODEL, "multiple": TRIP_MODEL}),
+        "by city": partial(compare_lines, rides, "fare_usd", "distance_mi", by="city"),
     }
+    fits, by_city = run_together(spark, scans).values()
+    n_rides = fits["simple"].n + fits["simple"].n_dropped
     rows = [
         {
             "model": name,
             "n_used": fit.n,
-            "n_dropped": fit.n_dropped,
+            "n_dropped": n_rides - fit.n,
             "design_rank": fit.rank,
             "r_squared": fit.r_squared,
             "adj_r_squared": fit.adj_r_squared,
             "f_stat": fit.f_stat,
             "f_p": fit.f_p,
         }
-        for name, fit in fit_ols_models(read_table(spark, data_dir, "rides"), models).items()
+        for name, fit in [*fits.items(), *zip(["city", "interaction"], by_city)]
     ]
     return inline_table(spark, rows)
 
@@ -188,7 +189,7 @@ def fare_fit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def fare_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ride that the fare model uses, with its fitted fare and its residual."""
     rides = read_table(spark, data_dir, "rides")
-    explained = residuals(fit_ols(rides, FARE_MODEL), rides)
+    explained = residuals(AbsorbedFit(rides, FARE_MODEL.without(CITY), "city"), rides)
     return explained.select("ride_id", "city", "fare_usd", "fitted", "residual")
 
 
@@ -220,7 +221,7 @@ def fare_predict_intervals(
 
 def request_fare_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fare quote with a prediction interval for every request, learned from past rides."""
-    fit = fit_ols(read_table(spark, data_dir, "rides"), CITY_MODEL)
+    fit = AbsorbedFit(read_table(spark, data_dir, "rides"), DISTANCE_MODEL, "city")
     return predict(fit, read_table(spark, data_dir, "ride_requests")).select(
         "request_id",
         city_status(),

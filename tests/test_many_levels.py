@@ -1,9 +1,12 @@
 """The model queries with thousands of cities, against estimates made city by city."""
 
+from datetime import date
+
 import numpy as np
 import pandas as pd
 import pytest
 
+from farelens.catalog import TABLE_JOBS
 from farelens.plans import fare_models, outcome_models
 from farelens.streaming import jobs
 from tests.support.compare import assert_same_rows
@@ -69,6 +72,27 @@ def test_a_slope_for_every_city(spark, folder, rides):
     assert coef[1] + np.append(0, coef[-4999:]) == pytest.approx(slopes)
 
 
+def test_the_other_models_with_city_terms_give_every_city_a_row(spark, tmp_path, rides):
+    alternating = (rides.index // 2 % 2).astype("int32")
+    people = rides.assign(
+        rider_id=rides.index,
+        is_minority=alternating,
+        accepted=alternating,
+        signup_date=[date(2022 + index % 3, 1, 1) for index in rides.index],
+    )
+    for name in ("riders", "ride_requests"):
+        people.to_parquet(tmp_path / f"{name}.parquet")
+    for name in ("rides", "drivers"):
+        people.assign(driver_id=rides.index).to_parquet(tmp_path / f"{name}.parquet")
+
+    baseline = fare_models.fare_ols_baseline_hc2(spark, str(tmp_path), baseline="Town 00007")
+    assert baseline.where("se > 0").count() == 5001
+    for query in ("acceptance_logit_clustered", "rider_minority_logit", "driver_activity_poisson"):
+        assert TABLE_JOBS[query](spark, str(tmp_path)).where("converged").count() == 5001
+    scores = outcome_models.acceptance_scores(spark, str(tmp_path))
+    assert scores.selectExpr("sum(probability)").first()[0] == pytest.approx(len(rides) / 2)
+
+
 def test_a_logit_matches_the_outcomes_of_every_city(spark, folder, rides):
     terms = outcome_models.long_trip_logit(spark, folder).toPandas()
     coef, measures = terms.coef.to_numpy(), rides[["duration_min", "surge_mult"]]
