@@ -58,7 +58,7 @@ def dedup_lines(docs: DataFrame, bound: EditBound = EditBound()) -> DataFrame:
     key, gone, lines = (unused_name(docs, stem) for stem in ("key", "gone", "lines"))
     summary = F.struct(F.collect_list("line").alias("lines"), F.count_if("near").alias("near"))
     removals = _repeats(docs, bound).groupBy(F.col("key").alias(key)).agg(summary.alias(gone))
-    joined = docs.withColumn(key, document_key()).join(settle(removals), key, "left")
+    joined = docs.withColumn(key, document_key()).join(_beside_texts(removals), key, "left")
 
     numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(gone)["lines"])
     kept = F.array_join(F.transform(numbers, lambda number: F.col(lines)[number]), "\n")
@@ -102,6 +102,14 @@ def _repeats(docs: DataFrame, bound: EditBound) -> DataFrame:
     return places.select("place.*", "near").distinct()
 
 
+def _beside_texts(line_lists: DataFrame) -> DataFrame:
+    """Lists of lines per document, as the hashed side of a join so that no text is sorted.
+
+    They grow with the corpus and are far larger in memory than on disk, so they are not broadcast.
+    """
+    return settle(line_lists).hint("shuffle_hash")
+
+
 def _digest_lines(texts: DataFrame, bound: EditBound) -> DataFrame:
     """The `place`, 128-bit `digest` and hashed `segments` of every line that is not blank."""
 
@@ -140,7 +148,7 @@ def _suspects(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     segments = distinct.select("place", F.explode(F.array_distinct("segments")).alias("segment"))
     shared = settle(segments.groupBy("segment").count().where("count > 1").select("segment"))
     places = segments.join(shared, "segment", "left_semi").select("place.*")
-    wanted = settle(places.groupBy("key").agg(F.collect_set("line").alias("wanted")))
+    wanted = _beside_texts(places.groupBy("key").agg(F.collect_set("line").alias("wanted")))
 
     split = texts.join(wanted, "key").select("key", "wanted", F.split("text", "\n").alias("lines"))
     present = F.filter("wanted", lambda line: line < F.size("lines"))
