@@ -23,7 +23,7 @@ class Batch:
 
 
 class BiLstm:
-    """A tanh embedding, one LSTM in each direction, and a logistic read-out of both their states."""
+    """A tanh embedding, one LSTM in each direction, and a logistic read-out of their states."""
 
     def __init__(self, inputs: int, embedding: int = 32, hidden: int = 16, dtype=np.float32):
         shapes = {

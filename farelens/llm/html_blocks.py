@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 # The tags, and the words in a class, id or role attribute, by which markup announces a role.
@@ -23,11 +23,11 @@ ROLE_WORDS = {
 
 _ROLE_OF = {word: role for role, words in ROLE_WORDS.items() for word in words.split()}
 _INLINE = set(
-    """a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby
-    s samp small span strike strong sub sup time tt u var wbr""".split()
+    """a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp rt
+    ruby s samp small span strike strong sub sup time tt u var wbr""".split()
 )
 _VOID = set("area base br col embed hr input link meta param source track".split())
-_UNSEEN = set("script style title template noscript iframe svg select textarea".split())
+_UNSEEN = set("template noscript iframe svg select".split())
 _FRAME = {"html", "head", "body"}
 # Elements that structure running text, and so belong to the container around them.
 _FLOWING = set("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption".split())
@@ -40,6 +40,20 @@ _ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
+
+# A comment, an element of raw text, a tag, or a declaration. Whatever is left open runs to the end
+# of the page, as in a browser, so that broken markup is read in linear time too.
+_MARKUP = re.compile(
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))
+      | <(?P<raw>script|style|title|textarea)(?=[\s/>]).*?(?:</(?P=raw)[^>]*+>?|\Z)
+      | <(?P<closes>/?)(?P<tag>[a-z][^\s/>]*+)
+        (?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?
+      | <[!?/][^>]*+>?""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)\s*+(?:=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
+# Eight digits are already beyond Unicode, and Python refuses to read thousands.
+_OVERLONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Class names such as `has-sidebar` describe the layout, not the element.
 _LAYOUT_NAME = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S+")
@@ -66,15 +80,21 @@ class Block(NamedTuple):
 
 def leaf_blocks(html: str) -> list[Block]:
     """A page's visible blocks in order, with references decoded and white space made single."""
-    reader = _BlockReader()
-    # Marked sections are comments to a browser, but some versions of the parser reject them.
-    reader.feed(html.replace("<![", "<! ["))
-    reader.close()
+    reader, position = _BlockReader(), 0
+    for markup in _MARKUP.finditer(html):
+        reader.text(html[position : markup.start()])
+        position, tag, attributes = markup.end(), markup["tag"], markup["attributes"]
+        if tag and not markup["closes"]:
+            reader.start(tag.lower(), attributes)
+        if tag and (markup["closes"] or attributes.endswith("/")):
+            reader.end(tag.lower())
+    reader.text(html[position:])
+    reader.end_block()
     return reader.blocks
 
 
 def markup_labels(blocks: list[Block]) -> list[float]:
-    """1 for the blocks that the markup itself calls main text, 0 for furniture, NaN if it is silent.
+    """1 for blocks that the markup itself calls main text, 0 for furniture, NaN if it is silent.
 
     Where a page marks its main text, whatever lies outside that is furniture, except a headline.
     """
@@ -93,9 +113,10 @@ def markup_labels(blocks: list[Block]) -> list[float]:
     ]
 
 
-class _BlockReader(HTMLParser):
+class _BlockReader:
+    """Follows the open elements, and cuts the text where any but an inline one starts or ends."""
+
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self._open = [Element("body", frozenset(), frozenset(), 0, 0, False)]
         self._open_tags: Counter[str] = Counter()
@@ -103,45 +124,50 @@ class _BlockReader(HTMLParser):
         self._linked = self._containers = 0
         self._link_depth: int | None = None
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, attributes: str) -> None:
         if tag == "a":
             self._link_depth = len(self._open)
         if tag in _INLINE:
             return
         if tag not in _UNSEEN:
-            self._end_block()
+            self.end_block()
             if tag in _VOID or tag in _FRAME:
                 return
             while self._open[-1].tag == "p" or self._open[-1].tag in _ENDS.get(tag, ()):
                 self._pop()
-        self._push(tag, dict(attrs))
+        self._push(tag, attributes)
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         if tag == "a":
             self._link_depth = None
         elif self._open_tags[tag]:
             if tag not in _UNSEEN:
-                self._end_block()
+                self.end_block()
             while self._pop() != tag:
                 pass
 
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].unseen:
-            self._pieces.append(data)
-            self._linked += len(data.strip()) if self._link_depth is not None else 0
+    def text(self, raw: str) -> None:
+        if raw and not self._open[-1].unseen:
+            text = unescape(_OVERLONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
+            self._pieces.append(text)
+            self._linked += len(text.strip()) if self._link_depth is not None else 0
 
-    def close(self) -> None:
-        super().close()
-        self._end_block()
+    def end_block(self) -> None:
+        if self._pieces:
+            if text := " ".join("".join(self._pieces).split()):
+                self.blocks.append(Block(text, self._open[-1], min(self._linked, len(text))))
+            self._pieces, self._linked = [], 0
 
-    def _push(self, tag: str, attributes: dict[str, str | None]) -> None:
+    def _push(self, tag: str, attributes: str) -> None:
         parent, words = self._open[-1], [tag]
         unseen = parent.unseen or tag in _UNSEEN
         if attributes:
-            names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
+            pairs = _ATTRIBUTE.findall(attributes)
+            values = {key.lower(): value.strip("'\"") for key, value in pairs}
+            names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
             words += map(str.lower, _NAME_WORD.findall(_LAYOUT_NAME.sub("", names)))
-            style = (attributes.get("style") or "").replace(" ", "")
-            unseen = unseen or "hidden" in attributes or "display:none" in style
+            style = values.get("style", "").replace(" ", "")
+            unseen = unseen or "hidden" in values or "display:none" in style
         # Whatever wraps the main element, or a form that wraps an article, is only layout.
         inherited = frozenset() if tag == "main" else parent.roles
         inherited = inherited - {"form"} if tag == "article" else inherited
@@ -158,9 +184,3 @@ class _BlockReader(HTMLParser):
         tag = self._open.pop().tag
         self._open_tags[tag] -= 1
         return tag
-
-    def _end_block(self) -> None:
-        if self._pieces:
-            if text := " ".join("".join(self._pieces).split()):
-                self.blocks.append(Block(text, self._open[-1], min(self._linked, len(text))))
-            self._pieces, self._linked = [], 0

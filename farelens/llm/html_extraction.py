@@ -25,7 +25,7 @@ from farelens.llm.page_layouts import Layouts
 from farelens.llm.sampling import SampleBound, sample_texts
 from farelens.workspace import share
 
-DEFAULT_SAMPLE = SampleBound(rows=300, text_bytes=8 * 2**20)
+DEFAULT_SAMPLE = SampleBound(rows=300, text_bytes=4 * 2**20)
 
 _TAGS = "p h1 h2 h3 h4 li ul ol dd blockquote pre figcaption table td".split()
 _PATH_SLOTS = [
@@ -40,6 +40,8 @@ _INPUTS = len(_PATH_SLOTS) + _WORD_SLOTS + _SHAPE_SLOTS
 _SLICE_BYTES = 2**21
 _BLOCKS_AT_ONCE = 2**13
 _PAGES_PER_BATCH = 32
+# In training, gradients flow back through at most this many blocks.
+_TRAINING_BLOCKS = 200
 # The share of training pages that are shown without the roles their markup announces.
 _UNMARKED_SHARE = 0.4
 
@@ -73,6 +75,7 @@ def extract_main_text(pages: DataFrame, labeller: BiLstm, threshold: float = 0.5
     Blocks stay whole and in page order, joined by line feeds; `n_chars` counts the code points. A
     line break ends a block. Null, empty or textless HTML gives an empty text, and broken markup is
     read as far as it goes. Pages of any length are read whole, each on its own, without a shuffle.
+    Repeated rows agree, no rows give none, and columns with the added names are replaced.
     """
     shared = share(pages.sparkSession, labeller)
 
@@ -97,11 +100,12 @@ def _batches(pages: Sequence[Page]) -> Iterator[Batch]:
     random = np.random.default_rng(0)
     features = np.vstack(list(_features(pages)))
     labels = np.concatenate([markup_labels(page) for page in pages])
-    lengths = np.array([len(page) for page in pages])
+    remaining = [left for page in pages for left in range(len(page), 0, -_TRAINING_BLOCKS)]
+    lengths = np.minimum(remaining, _TRAINING_BLOCKS)
     starts = offsets_of(lengths)
     while True:
-        by_length = np.argsort(lengths * random.uniform(1, 2, len(pages)))
-        groups = np.array_split(by_length, math.ceil(len(pages) / _PAGES_PER_BATCH))
+        by_length = np.argsort(lengths * random.uniform(1, 2, len(lengths)))
+        groups = np.array_split(by_length, math.ceil(len(lengths) / _PAGES_PER_BATCH))
         for group in random.permutation(len(groups)):
             chosen = groups[group]
             rows = joined_ranges(starts[chosen], lengths[chosen])

@@ -1,7 +1,7 @@
 """Training pages that set sampled text in other layouts.
 
-A sample may come from a handful of templates. Setting its own paragraphs among sidebars, notices and
-comment threads teaches the block labeller the furniture that those templates lack.
+A sample may come from a handful of templates. Setting its own paragraphs among sidebars, notices
+and comment threads teaches the block labeller the furniture that those templates lack.
 """
 
 from __future__ import annotations
@@ -95,7 +95,8 @@ class Layouts(random.Random):
         return self._named(self._title("comments") + self._several(comment), "div id=comments")
 
     def _footer(self) -> str:
-        return self._named(self._some(self._links) + self._line("footer"), "footer", "div id=footer")
+        inner = self._some(self._links) + self._line("footer")
+        return self._named(inner, "footer", "div id=footer")
 
     def _links(self) -> str:
         if self.random() < 0.3:

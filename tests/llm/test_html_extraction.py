@@ -5,7 +5,6 @@ import re
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from farelens.llm.bilstm import Batch, BiLstm
 from farelens.llm.html_blocks import leaf_blocks, markup_labels
@@ -15,11 +14,14 @@ from tests.llm.corpus import Prose
 from tests.support.compare import assert_same_rows
 
 # A page layout made up for the test, unlike any in the sample tables.
-NEWS_PAGE = """<html><body class="has-sidebar"><div id="cookieBar"><p>This site stores cookies.</p></div>
-<div class="site-header"><a href="/">Daily</a><ul class="menu"><li><a>News</a><li><a>Sport</a></ul></div>
+NEWS_PAGE = """<html><body class="has-sidebar">
+<div id="cookieBar"><p>This site stores cookies.</p></div>
+<div class="site-header"><a href="/">Daily</a>
+  <ul class="menu"><li><a>News</a><li><a>Sport</a></ul></div>
 <div class="wrap"><div class="story-body"><h1>{0}</h1><p>{1}</p><p>{2}</p><p>{3}</p></div>
-<div id="comments"><h3>2 comments</h3><div><div>ann</div><p>{4}</p></div><div><div>bo</div><p>{5}</p></div>
-</div><div class="sidebar"><h3>Popular</h3><ul><li><a>{6}</a></li></ul></div></div>
+  <div id="comments"><h3>2 comments</h3>
+    <div><div>ann</div><p>{4}</p></div><div><div>bo</div><p>{5}</p></div></div>
+  <div class="sidebar"><h3>Popular</h3><ul><li><a>{6}</a></li></ul></div></div>
 <div class="footer">&copy; Daily | <a>Contact</a></div></body></html>"""
 
 
@@ -35,6 +37,7 @@ def labeller(spark, datasets):
         ('<script>x = "</p>";</script><style>p {}</style><!-- <p>no --><title>t</title>y', ["y"]),
         ("<p>one<script>two</script> three</p></div></p><div hidden>no</div>", ["one three"]),
         ("<![if x]>a < b<![strange[ c ]]>", ["a < b"]),
+        ("<P title='a>b' STYLE=\"display: none\">no</P><svg/>yes<!-- open", ["yes"]),
         ("<table><tr><td>a<td>b<tr><td>c</table>d", ["a", "b", "c", "d"]),
     ],
 )
@@ -42,6 +45,12 @@ def test_blocks(page, texts):
     assert [block.text for block in leaf_blocks(page)] == texts
 
 
+@pytest.mark.parametrize("junk", ["<a ", "<!--", '<p a="', "</", "<script>", '<a b=">" '])
+def test_markup_that_is_never_closed_takes_linear_time(junk):
+    page = f"<p>kept &#{'0' * 5000}65; &#{'9' * 5000};{junk * 200_000}"
+    assert [block.text for block in leaf_blocks(page)] == ["kept A \ufffd"]
+
+
 def test_labels_follow_the_markup_only_where_it_speaks():
     page = (
         "<form><nav>a</nav><article><header><h1>b</h1>c</header><p>d<div class=ad>e</div>"
@@ -100,7 +109,8 @@ def test_an_unseen_layout_with_and_without_telling_class_names(table, labeller,
     prose = Prose(4)
     layout = NEWS_PAGE if named else re.sub(r' (class|id)="[^"]*"', "", NEWS_PAGE)
     parts = [[f"{prose.line(n)}." for n in (6, 60, 9, 45, 25, 12, 7)] for _ in range(40)]
-    pages = table([(layout.format(*p), "\n".join(p[:4])) for p in parts], "html STRING, want STRING")
+    rows = [(layout.format(*own), "\n".join(own[:4])) for own in parts]
+    pages = table(rows, "html STRING, want STRING")
     assert extract_main_text(pages, labeller).where("text = want").count() >= least * len(parts)
 
 
@@ -113,5 +123,5 @@ def test_odd_pages_with_a_labeller_from_an_empty_table(table):
     expected = [(None, ""), (None, ""), ("", ""), ("<p> </p><img>", ""), (deep, sentence)]
     expected.append((long, "\n".join([sentence] * 20_000)))
     pages = table([row[:1] for row in expected], "html STRING")
-    extracted = extract_main_text(pages.withColumns({"text": F.lit(1), "n_chars": F.lit(2)}), untaught)
+    extracted = extract_main_text(pages.selectExpr("*", "1 AS text", "2 AS n_chars"), untaught)
     assert_same_rows(extracted, [(page, text, len(text)) for page, text in expected])
