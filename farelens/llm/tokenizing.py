@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import cached_property
@@ -20,7 +21,13 @@ from farelens.llm.arrays import offsets_of
 from farelens.llm.word_cache import WordCache
 
 # How byte-level BPE vocabularies in the GPT-2 family split text before merging.
-_BYTE_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_BYTE_BPE_PATTERN = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s+"
+)
+# That pattern ends a piece before the last character of a run of white space, but overflows its
+# stack on a very long run. Cutting long texts there beforehand gives the same pieces.
+_END_OF_LONG_RUN = re.compile(r"(?=[^\S\x1c-\x1f][\S\x1c-\x1f])(?<=\s{100})")
+_LONG_TEXT = 100_000
 
 
 class Encoder(ABC):
@@ -82,7 +89,12 @@ class _RankEncoder(Encoder):
         return self._encoding.n_vocab
 
     def _id_lists(self, texts: Sequence[str]) -> list[list[int]]:
-        return [self._encoding.encode_ordinary(text) for text in texts]
+        return [self._ids(text) for text in texts]
+
+    def _ids(self, text: str) -> list[int]:
+        if len(text) < _LONG_TEXT:
+            return self._encoding.encode_ordinary(text)
+        return list(chain(*map(self._encoding.encode_ordinary, _END_OF_LONG_RUN.split(text))))
 
 
 class _PieceEncoder(Encoder):
