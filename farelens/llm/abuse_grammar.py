@@ -49,14 +49,14 @@ _TOKEN = re.compile(r'[^\W_]+|["“”„«»,:]')
 
 
 class AbuseGrammar:
-    """The composed grammar with a lexicon. `slurs` adds insults, with weights, to the usual ones."""
+    """The composed grammar with a lexicon. `slurs` adds weighted insults to the usual ones."""
 
     def __init__(self, slurs: Mapping[str, float] | None = None):
         parts = [_insults(), _threats(), _targets(), _negation(), _reported_speech()]
         self._machine = reduce(Transducer.compose, parts)
         entries = {word: ("slur", weight) for word, weight in (slurs or {}).items()}
         entries |= {word: (kind, 1.0) for kind, row in WORD_CLASSES.items() for word in row.split()}
-        self._triggers = {word for word, (kind, _) in entries.items() if kind in ("slur", "violence")}
+        self._triggers = {word for word in entries if entries[word][0] in ("slur", "violence")}
         # A trigger also has a plain reading, for the paths that pick another word.
         self._readings = {
             word: (entry, *_PLAIN) if word in self._triggers else (entry,)

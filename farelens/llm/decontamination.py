@@ -20,7 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelens.llm.arrays import joined_ranges, offsets_of, owners_of, runs_of_weight
-from farelens.llm.frames import document_key, settle, text_slices, unused_name
+from farelens.llm.frames import (
+    KEY_TYPE,
+    document_key,
+    keyed_texts,
+    settle,
+    text_slices,
+    unused_name,
+)
 from farelens.llm.hashing import SpanHasher, hash_words, mix, words_of
 from farelens.workspace import share
 
@@ -64,7 +71,8 @@ def find_leaks(
 
     `benchmark` has `item_id` and `text`. A text shorter than a shingle is its own only shingle, so
     such an item matches just a document of the same words. Null and empty texts match nothing.
-    Repeated rows of either table are reported once.
+    Repeated rows of either table are reported once. Documents of any length are searched whole, an
+    empty table has no leaks, and other columns are ignored.
     """
     return _leaks(docs, benchmark, search).distinct().select("key.doc_id", "item_id", "containment")
 
@@ -207,7 +215,7 @@ def _leaks_of_block(docs: DataFrame, block: DataFrame, search: ContainmentSearch
                 columns = [batch["key"].take(rows), item_ids.take(positions), containments]
                 yield pa.record_batch(columns, ["key", "item_id", "containment"])
 
-    schema = "key STRUCT<doc_id: BIGINT, hash: BIGINT>, item_id BIGINT, containment DOUBLE"
-    leaks = settle(docs.select(document_key().alias("key"), "text").mapInArrow(scan, schema))
+    schema = f"key {KEY_TYPE}, item_id BIGINT, containment DOUBLE"
+    leaks = settle(keyed_texts(docs).mapInArrow(scan, schema))
     shared.destroy()
     return leaks

@@ -64,7 +64,10 @@ def likeness(one: Column | str, other: Column | str) -> Column:
 
 
 def fingerprint_documents(docs: DataFrame, bins: int = 128, min_width: int = 8) -> DataFrame:
-    """Add the `fingerprint` of each row's text. Rows are independent, and none is shuffled."""
+    """Add the `fingerprint` of each row's whole text, in place of any column of that name.
+
+    Rows are independent and none is shuffled, so repeated rows agree and no rows give none.
+    """
     return docs.withColumn("fingerprint", fingerprint("text", bins, min_width))
 
 
@@ -134,9 +137,9 @@ def parse(texts: Sequence[str]) -> Iterator[Phrases]:
 def _landmarks(names: np.ndarray, is_first: np.ndarray) -> np.ndarray:
     """Where phrases open, given that no two neighbours have the same name.
 
-    Deterministic coin tossing (Cole and Vishkin, 1986) labels a symbol by the lowest bit in which it
-    differs from the one before. Neighbours keep differing while the alphabet shrinks, so the local
-    maxima of the last labels are between two and ten symbols apart.
+    Deterministic coin tossing (Cole and Vishkin, 1986) labels a symbol by the lowest bit in which
+    it differs from the one before. Neighbours keep differing while the alphabet shrinks, so the
+    local maxima of the last labels are between two and ten symbols apart.
     """
     labels = names
     for _ in range(_TOSSES):

@@ -7,23 +7,31 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.llm.arrays import runs_of_weight
+from farelens.names import ColumnOrName, as_column
 from farelens.session import session_settings
-from farelens.workspace import stage
+from farelens.workspace import Intermediates, stage
 
 # Tasks work through their rows in slices of about this much text, which bounds their memory and
 # keeps their arrays in the processor's cache. A longer text is a slice of its own.
 SLICE_BYTES = 2**19
 
+KEY_TYPE = "STRUCT<doc_id: BIGINT, hash: BIGINT>"
+
 
 def document_key() -> Column:
     """What identifies a document. As a struct it sorts by id, and matches even with a null id."""
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("hash"))
 
 
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """Just the `key` and the `text` of each row."""
+    return docs.select(document_key().alias("key"), F.col("text").cast("string"))
+
+
 def unused_name(df: DataFrame, stem: str) -> str:
     """A name for a working column that no column of `df` has."""
     taken = {name.lower() for name in df.columns}
@@ -39,6 +47,15 @@ def settle(df: DataFrame) -> DataFrame:
         return stage(df)
 
 
+def settle_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """`settle` the table that `build` returns, and remove the tables that it staged on the way."""
+    with Intermediates(spark).collecting() as scaffolding:
+        built = build()
+    settled = settle(built)
+    scaffolding.release()
+    return settled
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", slice_bytes: int = SLICE_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
@@ -53,7 +70,7 @@ def text_function(
     function: Callable[[list[str]], pa.Array | np.ndarray],
     returns: str,
     slice_bytes: int = SLICE_BYTES,
-) -> Callable[[Column | str], Column]:
+) -> Callable[[ColumnOrName], Column]:
     """Turn a function from a list of texts to one value each into a function of a text column."""
 
     @F.arrow_udf(returns)
@@ -61,4 +78,4 @@ def text_function(
         slices = text_slices([pa.record_batch({"text": texts})], slice_bytes=slice_bytes)
         return pa.concat_arrays([pa.array(function(part)) for _, part in slices])
 
-    return on_texts
+    return lambda column: on_texts(as_column(column).cast("string"))

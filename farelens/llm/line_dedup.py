@@ -13,7 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelens.llm.arrays import list_array, offsets_of
-from farelens.llm.frames import document_key, settle, text_slices, unused_name
+from farelens.llm.frames import (
+    KEY_TYPE,
+    document_key,
+    keyed_texts,
+    settle,
+    settle_alone,
+    text_slices,
+    unused_name,
+)
 from farelens.llm.hashing import code_points, hash_fields
 from farelens.llm.neighbourhoods import deletion_variants, segment_keys, within_distance
 
@@ -24,8 +32,8 @@ class EditBound:
 
     They may be `edits` insertions, deletions or substitutions of a `unit` apart, where a word is
     anything between white space. Lines of fewer than `units_per_edit * edits` units must be equal,
-    so the default asks for a similarity of 0.8. A line of n units has about `(2 * n)**edits / edits!`
-    variants, which makes more than two edits costly.
+    so the default asks for a similarity of 0.8. The variants of a line grow as its length to the
+    power of `edits`, which makes more than two edits costly.
     """
 
     edits: int = 1
@@ -53,11 +61,14 @@ def dedup_lines(docs: DataFrame, bound: EditBound = EditBound()) -> DataFrame:
 
     The second counts those that repeat no earlier line exactly. Every row stays, if need be with an
     empty text, and a null text stays null. Rows equal in id and text are one document, and all get
-    its result.
+    its result. Texts and lines of any length are read whole, no rows give none, and columns with
+    the added names are replaced.
     """
     key, gone, lines = (unused_name(docs, stem) for stem in ("key", "gone", "lines"))
     summary = F.struct(F.collect_list("line").alias("lines"), F.count_if("near").alias("near"))
-    removals = _repeats(docs, bound).groupBy(F.col("key").alias(key)).agg(summary.alias(gone))
+    removals = settle_alone(
+        docs.sparkSession, lambda: _repeats(docs, bound).groupBy("key").agg(summary).toDF(key, gone)
+    )
     joined = docs.withColumn(key, document_key()).join(_beside_texts(removals), key, "left")
 
     numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(gone)["lines"])
@@ -88,7 +99,7 @@ def repeated_lines(docs: DataFrame, bound: EditBound = EditBound()) -> DataFrame
 
 
 def _repeats(docs: DataFrame, bound: EditBound) -> DataFrame:
-    texts = docs.select(document_key().alias("key"), "text")
+    texts = keyed_texts(docs)
     lines = settle(_digest_lines(texts, bound))
     first = F.min(F.struct("place", "segments")).alias("first")
     distinct = settle(lines.groupBy("digest").agg(first, F.count("*").alias("copies")))
@@ -107,7 +118,7 @@ def _beside_texts(line_lists: DataFrame) -> DataFrame:
 
     They grow with the corpus and are far larger in memory than on disk, so they are not broadcast.
     """
-    return settle(line_lists).hint("shuffle_hash")
+    return line_lists.hint("shuffle_hash")
 
 
 def _digest_lines(texts: DataFrame, bound: EditBound) -> DataFrame:
@@ -136,9 +147,7 @@ def _digest_lines(texts: DataFrame, bound: EditBound) -> DataFrame:
                 }
             )
 
-    schema = (
-        "key STRUCT<doc_id: BIGINT, hash: BIGINT>, line INT, digest BINARY, segments ARRAY<BIGINT>"
-    )
+    schema = f"key {KEY_TYPE}, line INT, digest BINARY, segments ARRAY<BIGINT>"
     digests = texts.mapInArrow(digest, schema)
     return digests.select(F.struct("key", "line").alias("place"), "digest", "segments")
 
@@ -148,9 +157,9 @@ def _suspects(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     segments = distinct.select("place", F.explode(F.array_distinct("segments")).alias("segment"))
     shared = settle(segments.groupBy("segment").count().where("count > 1").select("segment"))
     places = segments.join(shared, "segment", "left_semi").select("place.*")
-    wanted = _beside_texts(places.groupBy("key").agg(F.collect_set("line").alias("wanted")))
+    wanted = settle(places.groupBy("key").agg(F.collect_set("line").alias("wanted")))
 
-    split = texts.join(wanted, "key").select("key", "wanted", F.split("text", "\n").alias("lines"))
+    split = texts.join(_beside_texts(wanted), "key").withColumn("lines", F.split("text", "\n"))
     present = F.filter("wanted", lambda line: line < F.size("lines"))
     picked = F.transform(present, lambda line: F.struct(line, F.col("lines")[line]))
     lines = split.select("key", F.inline(picked).alias("line", "text"))

@@ -98,7 +98,7 @@ def segment_keys(
 
 
 def _segment_length(lengths: np.ndarray, edits: int) -> np.ndarray:
-    """An equal share of the length, rounded down to three binary digits so that few lines differ."""
+    """An equal share of the length, rounded down to three binary digits so that most agree."""
     share = np.maximum(lengths // (edits + 1), 1)
     low_bits = np.maximum(np.frexp(share)[1] - 3, 0)
     return share >> low_bits << low_bits

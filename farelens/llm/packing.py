@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from farelens.llm.arrays import from_blobs, offsets_of, owners_of, to_blobs
 from farelens.llm.bm25 import CorpusStatistics, InvertedIndex, TermCounts
-from farelens.llm.frames import document_key, text_slices
+from farelens.llm.frames import KEY_TYPE, keyed_texts, text_slices
 from farelens.llm.tokenizing import Encoder
 from farelens.workspace import share
 
@@ -22,7 +22,7 @@ _PIECES = (
     " offset BIGINT, relevance DOUBLE, ids BINARY"
 )
 _ENCODED = (
-    "key STRUCT<doc_id: BIGINT, hash: BIGINT>, ids BINARY, terms BINARY, counts BINARY,"
+    f"key {KEY_TYPE}, ids BINARY, terms BINARY, counts BINARY,"
     " words BIGINT, anchor BIGINT, anchor_documents BIGINT"
 )
 _SLICE_BYTES = 2**21
@@ -65,8 +65,9 @@ def pack_documents(docs: DataFrame, encoder: Encoder, packing: Packing = Packing
     unused neighbours fill it. The document that overflows is cut, and its rest seeds the next
     sequence. Only the last sequence of a shard is therefore not full.
 
-    A null or empty text is just the separator. Every row is packed, a repeated one again. Ties go
-    to the smaller id, and the result does not depend on how the input is partitioned.
+    A null or empty text is just the separator, and a long one fills as many sequences as it needs.
+    Every row is packed, even a repeated one or one with a null id. Ties go to the smaller id, so
+    partitioning does not change the result. No rows give none, and other columns are ignored.
     """
     statistics = CorpusStatistics.of(docs)
     shared_statistics = share(docs.sparkSession, statistics)
@@ -115,7 +116,7 @@ def _encode(
                 }
             )
 
-    return docs.select(document_key().alias("key"), "text").mapInArrow(encode, _ENCODED)
+    return keyed_texts(docs).mapInArrow(encode, _ENCODED)
 
 
 def _anchors(texts: TermCounts, statistics: CorpusStatistics) -> tuple[np.ndarray, np.ndarray]:

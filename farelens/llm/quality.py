@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from farelens.llm.calibration import Calibration
 from farelens.llm.frames import text_function
 from farelens.llm.sampling import SampleBound, sample_labelled
-from farelens.workspace import share
+from farelens.workspace import share, transient
 
 DEFAULT_SAMPLE = SampleBound(rows=4_000, text_bytes=12 * 2**20)
 
@@ -52,7 +52,8 @@ def fit_quality(
     nothing can be learned: every text then scores the smoothed share of good labels, which is
     0.5 if there are none.
     """
-    rows = sample_labelled(docs, labels, label, sample).toArrow().sort_by("hash").to_pandas()
+    with transient(docs.sparkSession):
+        rows = sample_labelled(docs, labels, label, sample).toArrow().sort_by("hash").to_pandas()
     calibrating = rows.groupby("label").cumcount() % _CALIBRATION_SHARE == _CALIBRATION_SHARE - 1
     training, held = rows[~calibrating], rows[calibrating]
     if held.label.nunique() < 2:
@@ -69,7 +70,8 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5)
     """Add `score`, the probability that the whole text is good, and `predicted`.
 
     `predicted` is 1 from `threshold` on. A null or empty text gets the score of a zero difference.
-    The score depends on the text alone, so repeated rows agree, and it takes no shuffle.
+    The score depends on the text alone, so repeated rows agree, and it takes no shuffle. No rows
+    give none, and columns with the added names are replaced.
     """
     shared = share(docs.sparkSession, model)
     score = text_function(lambda texts: shared.value(texts), "DOUBLE")

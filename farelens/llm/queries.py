@@ -82,7 +82,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    """Where each piece of a document lies in the training sequences, with its ids' checksum."""
     return pack_for_training(read_spread(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
 
 

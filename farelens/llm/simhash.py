@@ -12,10 +12,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelens.llm.components import connected_components, merge_labels
-from farelens.llm.frames import document_key, settle, text_function, unused_name
+from farelens.llm.frames import document_key, settle, settle_alone, text_function, unused_name
 from farelens.llm.gray_index import GrayIndex
 from farelens.names import quote_all
+from farelens.operators.components import connected_components, merge_labels
+from farelens.workspace import measure
 
 # Fingerprints are dealt into shards of about this size, and none is searched that holds more than
 # `MAX_SHARD_ROWS`: it is split again instead.
@@ -48,9 +49,10 @@ def near_duplicate_groups(
     Documents are linked if their `simhash` fingerprints differ in at most `max_distance` bits.
     `component_id` is the smallest id that links lead to, or null if all those ids are null. All
     texts without words form one group. Copies are reduced to one fingerprint before the search,
-    so a group of any size is never expanded into pairs.
+    so a group of any size is never expanded into pairs. Texts of any length are read whole, no
+    rows give none, and other columns are ignored.
     """
-    members = _members(docs, shingle_words, max_distance)
+    members = settle_alone(docs.sparkSession, partial(_members, docs, shingle_words, max_distance))
     smallest = members.groupBy("component").agg(F.min("key.doc_id").alias("component_id"))
     grouped = members.join(settle(smallest), "component")
     return grouped.select("key.doc_id", "fingerprint", "component_id")
@@ -65,7 +67,7 @@ def drop_near_duplicates(
     apart by their text and then by their other columns, so the choice is repeatable.
     """
     key, place = unused_name(docs, "key"), unused_name(docs, "place")
-    members = _members(docs, shingle_words, max_distance)
+    members = settle_alone(docs.sparkSession, partial(_members, docs, shingle_words, max_distance))
     first = F.min(F.struct(F.col("key.doc_id").isNull(), "key"))["key"]
     keepers = members.groupBy("component").agg(first.alias(key)).select(key)
 
@@ -93,8 +95,8 @@ def hamming_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         layouts = [mask for fixed in layouts for mask in _with_each_block(fixed, max_distance + 1)]
         dealt = _deal(pending, layouts, max_distance + 1, -(-largest // SHARD_ROWS) or 1)
         sizes = dealt.groupBy("shard").count()
-        oversized = settle(sizes.where(F.col("count") > MAX_SHARD_ROWS))
-        largest = oversized.agg(F.max("count")).first()[0]
+        too_large = measure(sizes.where(F.col("count") > MAX_SHARD_ROWS), largest=F.max("count"))
+        oversized, largest = too_large.for_join(), too_large.metrics["largest"]
         # With so few free bits, the fingerprints that agree on the others are few as well.
         exhausted = max(mask.bit_count() for mask in layouts) >= 64 - max_distance
         if largest is None or exhausted:
@@ -116,7 +118,7 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     marked = settle(docs.select(document_key().alias("key"), fingerprint))
     linked = connected_components(settle(hamming_links(marked, max_distance)))
     joined = marked.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    return settle(joined.withColumn("component", F.coalesce("component", "fingerprint")))
+    return joined.withColumn("component", F.coalesce("component", "fingerprint"))
 
 
 def _fingerprint(text: str, shingle_words: int) -> bytes:

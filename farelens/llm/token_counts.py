@@ -13,7 +13,7 @@ from farelens.filesystem import exists, join_path, list_names
 from farelens.llm.frames import settle, text_function
 from farelens.llm.tokenizing import Encoder
 from farelens.sources.results import inline_table, write_table
-from farelens.workspace import share
+from farelens.workspace import share, transient
 
 _GROUP = ["source", "lang", "tokenizer"]
 _MEASURES = ["documents", "characters", "tokens"]
@@ -52,7 +52,8 @@ class TokenRollup:
         `op` all make the row the document's current state, and `delete` removes the document if it
         is there. Of several rows for one id, a delete wins and otherwise the longest text, so a
         repeated row counts once. Rows without an id each count, and cannot be changed later. A null
-        text has no tokens. New ids must ascend. Returns whether anything was committed.
+        text has no tokens, a long one is counted whole, an empty batch changes no total, and other
+        columns are ignored. New batch ids must ascend. Returns whether anything was committed.
         """
         committed = self._committed()
         if batch_id in committed:
@@ -62,11 +63,12 @@ class TokenRollup:
         earlier = list(committed.values())
         attempt = join_path(self._folder, f"batch-{batch_id}-{uuid.uuid4().hex}")
 
-        counted = settle(self._count(changes))
-        history = self._read(earlier, "deltas", _DELTAS).join(counted, "doc_id", "left_semi")
-        retracted = history.withColumns({name: -F.col(name) for name in _MEASURES})
-        deltas = _add_up(_current_states(counted).unionByName(retracted), ["doc_id", *_GROUP])
-        deltas = write_table(deltas, join_path(attempt, "deltas"))
+        with transient(self._spark):
+            counted = settle(self._count(changes))
+            history = self._read(earlier, "deltas", _DELTAS).join(counted, "doc_id", "left_semi")
+            retracted = history.withColumns({name: -F.col(name) for name in _MEASURES})
+            deltas = _add_up(_current_states(counted).unionByName(retracted), ["doc_id", *_GROUP])
+            deltas = write_table(deltas, join_path(attempt, "deltas"))
 
         before = self._read(earlier[-1:], "totals", _TOTALS)
         after = _add_up(before.unionByName(deltas.drop("doc_id")), _GROUP)
@@ -96,7 +98,7 @@ class TokenRollup:
     def _committed(self) -> dict[int, str]:
         """The folder of each committed batch, in order of id."""
         names = map(_ATTEMPT.fullmatch, list_names(self._spark, self._folder))
-        attempts = sorted((int(name[1]), join_path(self._folder, name[0])) for name in names if name)
+        attempts = sorted((int(m[1]), join_path(self._folder, m[0])) for m in names if m)
         return {
             batch_id: folder
             for batch_id, folder in attempts

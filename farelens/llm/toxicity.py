@@ -17,7 +17,7 @@ from farelens.llm.calibration import Calibration
 from farelens.llm.frames import settle, text_function
 from farelens.llm.hashing import words_of
 from farelens.llm.sampling import SampleBound, sample_labelled
-from farelens.workspace import run_together, share
+from farelens.workspace import run_together, share, transient
 
 DEFAULT_SAMPLE = SampleBound(rows=10_000, text_bytes=32 * 2**20)
 
@@ -68,11 +68,15 @@ def fit_toxicity(
         lambda texts: pa.array([sorted(set(words_of(t))) for t in texts], pa.list_(pa.string())),
         "ARRAY<STRING>",
     )
-    rows = sample_labelled(docs, labels, label, sample)
-    rows = settle(rows.withColumn("words", distinct_words("text")))
+    with transient(docs.sparkSession):
+        rows = sample_labelled(docs, labels, label, sample)
+        return _fit(settle(rows.withColumn("words", distinct_words("text"))), max_terms)
+
+
+def _fit(rows: DataFrame, max_terms: int) -> ToxicityModel:
     calibrating = F.pmod("hash", F.lit(_CALIBRATION_SHARE)) == 0
     learned = run_together(
-        docs.sparkSession,
+        rows.sparkSession,
         {
             "trial": partial(_learn_slurs, rows.where(~calibrating), max_terms),
             "final": partial(_learn_slurs, rows, max_terms),
@@ -96,7 +100,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
 
     A clause has its `start` and `end` in code points, and its `weight`. All clauses of a text are
     read, however long it is. A null or empty text has none, and so the score of a clean one. The
-    score depends on the text alone, so repeated rows agree, and it takes no shuffle.
+    score depends on the text alone, so repeated rows agree, and it takes no shuffle. No rows give
+    none, and columns with the added names are replaced.
     """
     shared = share(docs.sparkSession, model)
     judged = text_function(lambda texts: shared.value(texts), _JUDGED)("text")

@@ -83,7 +83,8 @@ def judge_urls(
     is no hit. `strict_hits` counts occurrences and `soft_hits` different terms.
 
     A URL that is null or lacks `://` has an empty host and path and so no rule, but its words are
-    still judged. Every row is judged on its own, whatever its length, without a shuffle.
+    still judged. Every row is judged on its own, whatever its length, without a shuffle. Repeated
+    rows agree, no rows give none, and columns with the added names are replaced.
     """
     url = F.coalesce(F.col("url"), F.lit(""))
     host = F.translate(F.regexp_extract(url, _HOST_AND_PATH, 1), ascii_uppercase, ascii_lowercase)

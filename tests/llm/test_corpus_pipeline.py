@@ -46,8 +46,8 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, datasets, enco
 
 
 def test_odd_rows_pass_through_all_stages(spark, odd_docs, empty_tables):
-    nothing = F.lit(None).cast("string")
-    docs = odd_docs.withColumns({"lang": nothing, "source": nothing, "n_chars": nothing.cast("long")})
+    unknown = {"lang": "string", "source": "string", "n_chars": "long"}
+    docs = odd_docs.withColumns({name: F.lit(None).cast(kind) for name, kind in unknown.items()})
     for _, stage in corpus_pipeline.STAGES:
         clashing = docs.withColumns({name: F.lit("mine") for name in ("score", "key", "ids")})
         docs = spark.createDataFrame(stage(spark, clashing, empty_tables).toArrow())

@@ -63,8 +63,8 @@ def test_sample_documents(spark, datasets):
 def test_odd_rows_of_both_tables(table, odd_docs, no_docs):
     texts = [text for _, text in odd_rows()]
     ending = " ".join(texts[3].split()[-20:])
-    items = [(1, ending), (2, texts[5]), (2, texts[5]), (None, texts[11]), (4, None), (5, ""), (6, "?")]
-    benchmark = table(items, ITEMS)
+    items = [(1, ending), (2, texts[5]), (2, texts[5]), (None, texts[11])]
+    benchmark = table([*items, (4, None), (5, ""), (6, "?")], ITEMS)
     flagged = flag_contamination(odd_docs, benchmark)
     leaks = [(4, True, 1.0, [1]), (6, True, 1.0, [2]), (6, True, 1.0, [2]), (None, True, 1.0, [])]
     clean = [row for index, row in enumerate(odd_rows()) if index not in (3, 5, 6, 11)]

@@ -67,8 +67,9 @@ def test_likeness_follows_the_shared_part(table):
     prose = Prose(2)
     text, other = prose.text(150), Prose(3).text(150)
     half = len(text) // 2
-    variants = [text, f"New start. {text}", text[half:] + text[:half], text[:half] + other[:half], other]
-    pairs = table([(i, text, variant) for i, variant in enumerate(variants)], f"{DOCS}, other STRING")
+    head, tail = text[:half], text[half:]
+    variants = [text, f"New start. {text}", tail + head, head + other[:half], other]
+    pairs = table([(i, text, each) for i, each in enumerate(variants)], f"{DOCS}, other STRING")
     scores = pairs.orderBy("doc_id").select(likeness(fingerprint("text"), fingerprint("other")))
     same, shifted, swapped, halved, unrelated = (row[0] for row in scores.collect())
     assert same == 1 and min(shifted, swapped) > 0.9 and 0.2 < halved < 0.5 and unrelated < 0.05

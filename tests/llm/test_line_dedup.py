@@ -92,7 +92,7 @@ def test_texts_are_rewritten_and_odd_rows_keep_their_other_columns(table, odd_do
     assert result.columns == [*odd_docs.columns, "lines_removed", "near_lines_removed"]
 
     copied = odd_rows()[7][1]
-    expected = [(doc_id, text, 0, 0) for doc_id, text in odd_rows() if (doc_id, text) != (8, copied)]
+    expected = [(*row, 0, 0) for row in odd_rows() if row != (8, copied)]
     expected += [
         (8, "", copied.count("\n") + 1, 0),
         (20, "one two three four five\n\nshort line\nshort lines", 1, 0),

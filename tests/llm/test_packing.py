@@ -79,7 +79,7 @@ def test_sequences_hold_documents_of_one_topic(table, encoder):
 
 
 def test_a_huge_group_of_copies_is_spread_over_shards(spark, encoder):
-    docs = spark.range(3000).selectExpr("id AS doc_id", "if(id < 2000, 'the same text', '') AS text")
+    docs = spark.range(3000).selectExpr("id AS doc_id", "if(id < 2000, 'same text', '') AS text")
     pieces = pack_documents(docs, encoder, Packing(shard_words=6000)).toPandas()
     assert pieces.doc_id.nunique() == 3000
     assert (pieces.sequence_id // 2**32).value_counts().max() < 700

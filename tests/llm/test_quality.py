@@ -61,7 +61,7 @@ def test_odd_rows(odd_docs, no_docs, model):
 @pytest.mark.parametrize(
     "marks, expected", [([], 0.5), ([(4, 1), (4, 1), (6, 1), (7, None), (None, 0)], 0.75)]
 )
-def test_without_both_classes_every_text_gets_the_share_of_good_ones(table, odd_docs, marks, expected):
+def test_without_both_classes_all_texts_get_the_good_share(table, odd_docs, marks, expected):
     assert fit_quality(odd_docs, table(marks, LABELS))(["", "some text"]) == pytest.approx(expected)
 
 

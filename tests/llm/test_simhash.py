@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 import xxhash
 
-from farelens.llm import components, simhash
+from farelens.llm import simhash
 from farelens.llm.gray_index import GrayIndex, gray_rank
 from farelens.llm.queries import simhash_groups
 from tests.llm.corpus import CLASHING, odd_rows
@@ -72,15 +72,6 @@ def test_links_connect_what_close_pairs_connect(table, monkeypatch, distance, ma
     assert groups_of(rows_of(links)) == expected
 
 
-@pytest.mark.parametrize("finish_links", [0, 1000])
-def test_components_of_a_chain_a_star_and_pairs(table, monkeypatch, finish_links):
-    monkeypatch.setattr(components, "FINISH_LINKS", finish_links)
-    links = [(n, n + 1) for n in range(40)] + [(-1, -n) for n in range(2, 200)] + [(70, 71), (71, 70)]
-    found = components.connected_components(table(links, "left BIGINT, right BIGINT")).toPandas()
-    assert found.node.is_unique
-    assert set(found.groupby("component").node.agg(frozenset)) == set(groups_of(links).values())
-
-
 def test_sample_documents_and_near_copies_equal_the_slow_way(spark, datasets, tmp_path):
     docs = dense.load(datasets["small"], "documents")
     docs = pd.concat([docs, docs.assign(doc_id=~docs.doc_id, text=docs.text + " One more word")])

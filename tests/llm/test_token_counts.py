@@ -43,7 +43,7 @@ def test_totals_follow_inserts_revisions_and_deletes(spark, table, encoder, tmp_
     assert rollup.totals().isEmpty()
 
 
-def test_a_batch_counts_once_across_replays_and_interrupted_commits(spark, table, encoder, tmp_path):
+def test_a_batch_counts_once_across_replays_and_broken_commits(spark, table, encoder, tmp_path):
     def reopened() -> TokenRollup:
         return TokenRollup(spark, str(tmp_path), [encoder])
 
@@ -70,7 +70,8 @@ def test_odd_rows_and_an_empty_batch(spark, table, odd_docs, encoder, tmp_path):
     rollup = TokenRollup(spark, str(tmp_path), [encoder])
     rollup.apply(changes.coalesce(2), 0)
     rollup.apply(table([], CHANGES), 1)
-    rows = sorted(((doc_id, text or "") for doc_id, text in odd_rows()), key=lambda row: len(row[1]))
+    rows = [(doc_id, text or "") for doc_id, text in odd_rows()]
+    rows.sort(key=lambda row: len(row[1]))
     longest = {doc_id: text for doc_id, text in rows if doc_id is not None}
     texts = [*longest.values(), *(text for doc_id, text in rows if doc_id is None)]
     assert_same_rows(rollup.totals(), recount([(text, None, None) for text in texts], [encoder]))

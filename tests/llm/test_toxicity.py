@@ -39,7 +39,8 @@ def test_composition_equals_running_one_transducer_after_the_other():
             weight * (1 + odd) * second.total_weight([(s, 1.0)] for s in output)
             for odd, output, weight in paths
         )
-        assert first.compose(second).total_weight([(s, 1.0)] for s in word) == pytest.approx(expected)
+        actual = first.compose(second).total_weight([(s, 1.0)] for s in word)
+        assert actual == pytest.approx(expected)
 
 
 @pytest.mark.parametrize(
