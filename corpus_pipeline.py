@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: `python corpus_pipeline.py <tables> <output>`.
 
 Each stage takes the session, the documents that the stage before kept, and the folder of tables.
-All but the last return the columns of `documents`.
+All but the last return the columns of `documents`. Every stage ignores any further columns, reads
+texts whole, takes a null text as empty, passes other nulls through, and gives no rows for none.
 """
 
 from __future__ import annotations
@@ -25,13 +26,20 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. With no labels to learn from, everything stays."""
+    """Drop what the quality classifier rejects.
+
+    Equal texts share their fate, a score of exactly 0.5 stays, and without labels everything does.
+    """
     scored = score_quality(docs.select(*COLUMNS), quality_model(docs, sf_dir))
     return scored.where("predicted = 1").select(*COLUMNS)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated lines, and the documents that this leaves blank. The others all stay."""
+    """Remove repeated lines, and the documents that this leaves blank.
+
+    A line stays in the document with the smallest id. Documents that came in blank stay, and so do
+    all repeats of a row.
+    """
     changed = F.col("lines_removed") > 0
     kept = dedup_lines(docs.select(*COLUMNS)).where(~changed | F.col("text").rlike(r"(?U)\S"))
     n_chars = F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
@@ -39,17 +47,26 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents whose SimHashes are linked within two bits."""
+    """Keep the first of each group of documents whose SimHashes are linked within two bits.
+
+    One of several repeated rows stays, and one of all the documents without words.
+    """
     return drop_near_duplicates(docs.select(*COLUMNS), shingle_words=3, max_distance=2)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold four fifths of any benchmark item's five-word shingles."""
+    """Drop the documents that hold four fifths of any benchmark item's five-word shingles.
+
+    Equal texts share their fate, and empty ones stay.
+    """
     return drop_contaminated(docs.select(*COLUMNS), read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack all documents into sequences of 2,048 tokens; one row per piece, with its ids."""
+    """Pack all rows into sequences of 2,048 tokens; one row per piece, with its ids.
+
+    An empty text is just its separator, and a repeated row is packed again.
+    """
     return pack_for_training(docs)
 
 
