@@ -29,7 +29,7 @@ def export_daily_counts(
     spark: SparkSession, folder: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store and return `daily_counts`: the rides per city and date over all exports in `folder`."""
-    counts = count_rides_per_day(CsvFolder.open(spark, folder, PICKUP_SCHEMA))
+    counts = count_rides_per_day(CsvFolder(spark, folder, PICKUP_SCHEMA))
     return write_tables(spark, output_dir, {"daily_counts": counts})["daily_counts"]
 
 
@@ -38,7 +38,7 @@ def load_exports(spark: SparkSession, folder: str, output_dir: str | None = None
 
     Returns one row per line with its `status`: ok, or the reason why it was set aside.
     """
-    accepted, rejected = CsvFolder.open(spark, folder, EXPORT_SCHEMA).accepted_and_rejected()
+    accepted, rejected = CsvFolder(spark, folder, EXPORT_SCHEMA).accepted_and_rejected()
     tables = {
         name: table.select("file_path", _city(), *table.columns[1:])
         for name, table in [("rides", accepted), ("quarantine", rejected)]

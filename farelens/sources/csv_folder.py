@@ -8,7 +8,7 @@ however many files there are. A large file is split across tasks and joined to i
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,26 +51,22 @@ class CsvFolder:
     """
 
     def __init__(
-        self, lines: DataFrame, folder: str, schema: str, small_files: DataFrame | None = None
+        self, spark: SparkSession, folder: str, schema: str, only: Sequence[str] | None = None
     ) -> None:
-        """Take some files as `read_lines` rows, such as a stream's batch, and others whole."""
+        """Take all files that end in `.csv` in the folder and below it, or `only` some of them."""
         self._schema = T.StructType.fromDDL(schema)
-        headers = measure(self._with_layout(_first_lines(lines, folder)))
-        split_files = lines.selectExpr("file_uri", "line AS _line", "true AS _header_included")
-        self._lines = split_files.join(headers.for_join(), "file_uri").drop("file_uri")
-        if small_files is not None:
-            inside = self._with_layout(_header_and_rest(small_files))
-            # A plain `explode` gets a filter for empty lists, which would cut each file up again.
-            inside = inside.withColumn("_line", F.explode_outer("_rest")).drop("_rest")
-            self._lines = self._lines.unionByName(inside) if headers.rows else inside
-
-    @classmethod
-    def open(cls, spark: SparkSession, folder: str, schema: str) -> CsvFolder:
-        """Read all files that end in `.csv`, in the folder and the folders below it."""
         is_small = F.col("file_size") <= SMALL_FILE_BYTES
-        lines = read_lines(spark.read, folder, CSV_PATTERN).where(~is_small)
-        small_files = read_whole_files(spark, folder, CSV_PATTERN).where(is_small)
-        return cls(lines, folder, schema, small_files)
+        small_files = read_whole_files(spark, folder, CSV_PATTERN, only).where(is_small)
+        inside = self._with_layout(_header_and_rest(small_files))
+        # A plain `explode` gets a filter for empty lists, which would cut each file up again.
+        self._lines = inside.withColumn("_line", F.explode_outer("_rest")).drop("_rest")
+
+        lines = read_lines(spark, folder, CSV_PATTERN, only).where(~is_small)
+        headers = measure(self._with_layout(_first_lines(lines, folder)))
+        if headers.rows:
+            split_files = lines.selectExpr("file_uri", "line AS _line", "true AS _header_included")
+            joined = split_files.join(headers.for_join(), "file_uri").drop("file_uri")
+            self._lines = self._lines.unionByName(joined)
 
     def readable_values(self) -> DataFrame:
         """Every line but the header and its repeats, with null for each unreadable value."""

@@ -5,34 +5,50 @@ As everywhere in Spark, files and folders whose names start with `_` or `.` are
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from farelens.filesystem import qualified
 from farelens.names import ColumnOrName, as_column
 
+_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+
+
+def watch_files(reader: DataStreamReader, folder: str, pattern: str) -> DataFrame:
+    """A stream of the full `path` of each matching file that appears under the folder, unread."""
+    options = {"pathGlobFilter": pattern, "recursiveFileLookup": True}
+    return reader.load(folder, "binaryFile", _FILE_SCHEMA, **options).select("path")
 
-def read_whole_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+
+def read_whole_files(
+    spark: SparkSession, folder: str, pattern: str = "*", only: Sequence[str] | None = None
+) -> DataFrame:
     """One row per file under the folder: its `file_path` within it, `file_size` and `content`.
 
-    The content is the file's own bytes taken as UTF-8. No extension makes it be unpacked.
+    The content is the file's own bytes taken as UTF-8. No extension makes it be unpacked. `only`
+    names some of the files by their full paths, which spares listing the folder.
     """
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+    files = _load(spark, "binaryFile", folder, pattern, only)
     file_path = path_within(spark, folder, F.col("_metadata.file_path"))
     return files.select(
         file_path.alias("file_path"), "_metadata.file_size", F.col("content").cast("string")
     )
 
 
-def read_lines(reader: DataFrameReader | DataStreamReader, folder: str, pattern: str) -> DataFrame:
-    """One row per `line` of the matching files under the folder, as a table or as a stream.
+def read_lines(
+    spark: SparkSession, folder: str, pattern: str = "*", only: Sequence[str] | None = None
+) -> DataFrame:
+    """One row per `line` of the files that `read_whole_files` would read.
 
     Large files are split across tasks. `file_uri` and `file_size` describe a line's file, and
     `opens_file` is true in the split that holds the file's first line. Only a line feed ends a
     line; a carriage return is removed right before one, and is text anywhere else.
     """
-    lines = reader.text(folder, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True)
+    lines = _load(spark, "text", folder, pattern, only, lineSep="\n")
     return lines.selectExpr(
         r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
         "_metadata.file_path AS file_uri",
@@ -52,3 +68,10 @@ def path_within(spark: SparkSession, folder: str, file_uri: Column) -> Column:
 def file_stem(file_path: ColumnOrName) -> Column:
     """A file's name without its folders and its last extension."""
     return F.regexp_replace(F.substring_index(as_column(file_path), "/", -1), r"\.[^.]*\z", "")
+
+
+def _load(
+    spark: SparkSession, kind: str, folder: str, pattern: str, only: Sequence[str] | None, **options
+) -> DataFrame:
+    paths = folder if only is None else [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in only]
+    return spark.read.load(paths, kind, pathGlobFilter=pattern, recursiveFileLookup=True, **options)

@@ -26,7 +26,7 @@ from farelens.plans.fare_models import FARE_MODEL
 from farelens.sources.csv_folder import CSV_PATTERN, CsvFolder
 from farelens.sources.results import inline_table
 from farelens.sources.tables import read_table
-from farelens.sources.text_files import read_lines
+from farelens.sources.text_files import watch_files
 from farelens.streaming.dedup import first_deliveries
 from farelens.streaming.keyed_table import KeyedTable
 from farelens.streaming.runner import (
@@ -51,11 +51,14 @@ def watch_daily_counts(
         keys=["city", "date"],
     )
 
-    def add_files(lines: DataFrame, batch_id: int) -> None:
-        with transient(lines.sparkSession):
-            table.add(count_rides_per_day(CsvFolder(lines, input_dir, PICKUP_SCHEMA)), batch_id)
+    def add_files(files: DataFrame, batch_id: int) -> None:
+        # Spark has already listed these paths in this process, to make up the batch.
+        paths = [file.path for file in files.collect()]
+        with transient(spark):
+            exports = CsvFolder(files.sparkSession, input_dir, PICKUP_SCHEMA, only=paths)
+            table.add(count_rides_per_day(exports), batch_id)
 
-    writer = read_lines(pace.reader(spark), input_dir, CSV_PATTERN).writeStream
+    writer = watch_files(pace.reader(spark), input_dir, CSV_PATTERN).writeStream
     query = start_stream(spark, writer.foreachBatch(add_files), output_dir, "daily_counts", pace)
     return StreamJob(query, partial(table.read, spark))
 

@@ -43,6 +43,7 @@ DIRTY_FILES: Files = {
         '"one\rline",2024-03-02,,3,13',
     ],
     "drop 2/Brell_Harbor.csv": ["pickup_at,ride_id", "2025-03-09 23:00:00,10", "1999-01-01,11"],
+    "drop [3]/Any*{where}?\\.csv": [HEADER, _GOOD],
     "drop 2/Header_Only.csv": [HEADER],
     "drop 2/Unknown_Columns.csv": ["a,b", "1,2", "a,b", *["3,4"] * 60, "a,b"],
     "drop 2/No_Times.csv": ["ride_id,PICKUP_AT", "12,2025-01-01"],

@@ -152,7 +152,7 @@ def test_windows_line_ends_and_byte_order_marks_make_no_difference(spark, tmp_pa
 
 
 def test_small_files_are_parsed_without_a_join_or_a_shuffle(spark, exports, capsys):
-    CsvFolder.open(spark, exports, city_exports.PICKUP_SCHEMA).readable_values().explain()
+    CsvFolder(spark, exports, city_exports.PICKUP_SCHEMA).readable_values().explain()
     assert "Exchange" not in capsys.readouterr().out
 
 
