@@ -58,11 +58,21 @@ def likeness(one: Column | str, other: Column | str) -> Column:
 
     @F.arrow_udf("DOUBLE")
     def compare(ones: pa.Array, others: pa.Array) -> pa.Array:
-        return pa.array(map(_likeness, ones.to_pylist(), others.to_pylist()), pa.float64())
+        return pa.array(map(likeness_of, ones.to_pylist(), others.to_pylist()), pa.float64())
 
     return compare(one, other)
 
 
+def likeness_of(one: str | None, other: str | None) -> float | None:
+    """The `likeness` of two fingerprints that are already in a task."""
+    if one is None or other is None:
+        return None
+    if one == other:
+        return 1.0
+    left, right = (np.frombuffer(bytes.fromhex(x[_ROOT_DIGITS:]), np.uint16) for x in (one, other))
+    return np.count_nonzero(left[left == right]) / max(np.count_nonzero(left | right), 1)
+
+
 def fingerprint_documents(docs: DataFrame, bins: int = 128, min_width: int = 8) -> DataFrame:
     """Add the `fingerprint` of each row's whole text, in place of any column of that name.
 
@@ -149,12 +159,3 @@ def _landmarks(names: np.ndarray, is_first: np.ndarray) -> np.ndarray:
         labels = 2 * np.bitwise_count(lowest - 1) + ((labels & lowest) != 0)
     peak = (labels > np.roll(labels, 1)) & (labels > np.roll(labels, -1))
     return is_first | (peak & ~np.roll(is_first, 1) & ~np.roll(is_first, -1))
-
-
-def _likeness(one: str | None, other: str | None) -> float | None:
-    if one is None or other is None:
-        return None
-    if one == other:
-        return 1.0
-    left, right = (np.frombuffer(bytes.fromhex(x[_ROOT_DIGITS:]), np.uint16) for x in (one, other))
-    return np.count_nonzero(left[left == right]) / max(np.count_nonzero(left | right), 1)
