@@ -26,12 +26,12 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects.
+    """Drop what the quality classifier, taught by the folder's labelled documents, rejects.
 
     Equal texts share their fate, a score of exactly 0.5 stays, and without labels everything does.
     """
-    scored = score_quality(docs.select(*COLUMNS), quality_model(docs, sf_dir))
-    return scored.where("predicted = 1").select(*COLUMNS)
+    model = quality_model(read_table(spark, sf_dir, "documents"), sf_dir)
+    return score_quality(docs.select(*COLUMNS), model).where("predicted = 1").select(*COLUMNS)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
