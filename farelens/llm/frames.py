@@ -23,8 +23,11 @@ KEY_TYPE = "STRUCT<doc_id: BIGINT, hash: BIGINT>"
 
 
 def document_key() -> Column:
-    """What identifies a document. As a struct it sorts by id, and matches even with a null id."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("hash"))
+    """What identifies a document. As a struct it sorts by id, and matches even with a null id.
+
+    It has exactly the type of a stored key, so that a join to one can reuse a shuffle by key.
+    """
+    return F.struct("doc_id", F.xxhash64("text")).cast(KEY_TYPE)
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:

@@ -75,7 +75,7 @@ def drop_near_duplicates(
     numbered = docs.withColumn(key, document_key()).withColumn(
         place, F.row_number().over(Window.partitionBy(key).orderBy(others))
     )
-    return numbered.where(F.col(place) == 1).join(keepers, key, "left_semi").drop(key, place)
+    return numbered.where(F.col(place) == 1).join(keepers, key).select(quote_all(docs.columns))
 
 
 def hamming_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:

@@ -93,8 +93,10 @@ def test_odd_rows_are_grouped(odd_docs, no_docs):
     assert simhash.near_duplicate_groups(no_docs).isEmpty()
 
 
-def test_one_row_of_each_group_stays(odd_docs, many_tasks):
+def test_one_row_of_each_group_stays_and_texts_are_shuffled_once(odd_docs, many_tasks, capsys):
     kept = simhash.drop_near_duplicates(odd_docs)
+    kept.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 3
     assert kept.columns == odd_docs.columns
     extra = ["mine"] * len(CLASHING)
     assert_same_rows(kept, [(*odd_rows()[i], *extra) for i in (0, 3, 4, 5, 7, 9, 10, 11)])
