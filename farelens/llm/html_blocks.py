@@ -21,6 +21,9 @@ ROLE_WORDS = {
     "form": "form button search login signup",
 }
 
+# The tags that tell something about a block below them.
+PATH_TAGS = "p h1 h2 h3 h4 li ul ol dd blockquote pre figcaption table td".split()
+
 _ROLE_OF = {word: role for role, words in ROLE_WORDS.items() for word in words.split()}
 _INLINE = set(
     """a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp rt
@@ -60,7 +63,7 @@ _LAYOUT_NAME = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S+")
 
 
 class Element(NamedTuple):
-    """An open element. `tags` and `roles` include those of its ancestors."""
+    """An open element, with the `PATH_TAGS` and the roles of itself and its ancestors."""
 
     tag: str
     tags: frozenset[str]
@@ -174,7 +177,7 @@ class _BlockReader:
         roles = inherited.union(_ROLE_OF[word] for word in words if word in _ROLE_OF)
         self._containers += 1
         container = parent.container if tag in _FLOWING else self._containers
-        tags = parent.tags if tag in parent.tags else parent.tags | {tag}
+        tags = parent.tags | {tag} if tag in PATH_TAGS else parent.tags
         self._open.append(Element(tag, tags, roles, len(self._open), container, unseen))
         self._open_tags[tag] += 1
 

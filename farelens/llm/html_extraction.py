@@ -20,17 +20,16 @@ from farelens.llm.arrays import joined_ranges, offsets_of, owners_of
 from farelens.llm.bilstm import Batch, BiLstm
 from farelens.llm.frames import text_function
 from farelens.llm.hashing import hash_words
-from farelens.llm.html_blocks import ROLE_WORDS, Block, leaf_blocks, markup_labels
+from farelens.llm.html_blocks import PATH_TAGS, ROLE_WORDS, Block, leaf_blocks, markup_labels
 from farelens.llm.page_layouts import Layouts
 from farelens.llm.sampling import SampleBound, sample_texts
 from farelens.workspace import share
 
 DEFAULT_SAMPLE = SampleBound(rows=300, text_bytes=4 * 2**20)
 
-_TAGS = "p h1 h2 h3 h4 li ul ol dd blockquote pre figcaption table td".split()
 _PATH_SLOTS = [
     *(("role", role) for role in ROLE_WORDS),
-    *((place, tag) for place in ("above", "leaf") for tag in _TAGS),
+    *((place, tag) for place in ("above", "leaf") for tag in PATH_TAGS),
 ]
 _SLOT_OF = {feature: slot for slot, feature in enumerate(_PATH_SLOTS)}
 _WORD_SLOTS = 128

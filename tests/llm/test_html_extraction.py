@@ -119,7 +119,7 @@ def test_odd_pages_with_a_labeller_from_an_empty_table(table):
     assert extract_main_text(table([], "html STRING"), untaught).isEmpty()
     sentence = "A plain sentence that stands in the middle of an article."
     long = f"<nav><a>Home</a></nav><article>{f'<p>{sentence}' * 20_000}</article>"
-    deep = f"{'<div>' * 5000}<article><p>{sentence}"
+    deep = "".join(f"<box-{depth}>" for depth in range(50_000)) + f"<article><p>{sentence}"
     expected = [(None, ""), (None, ""), ("", ""), ("<p> </p><img>", ""), (deep, sentence)]
     expected.append((long, "\n".join([sentence] * 20_000)))
     pages = table([row[:1] for row in expected], "html STRING")
