@@ -17,7 +17,7 @@ from farelens.inference.terms import Factor, Model
 from farelens.inference.two_way import NetFit, fit_pairs
 from farelens.inference.within import fit_entries, pool_units, unit_entries, unit_means
 from farelens.operators.components import connected_components
-from farelens.workspace import cached, measure, stage
+from farelens.workspace import Intermediates, cached, measure, stage
 
 # Up to this many levels, a dense system is quicker than iterating.
 DIRECT_LEVELS = 200
@@ -55,7 +55,7 @@ def fit_crossed(
     with cached(unit_entries(df, coded, unit)) as entries:
         cells = pool_units(entries, coded).limit(DIRECT_LEVELS + 1).toArrow()
         if cells.num_rows > DIRECT_LEVELS:
-            return _iterate(stage(entries.withColumnRenamed("_f0", "_period")), model, with_effects)
+            return _iterate(entries.withColumnRenamed("_f0", "_period"), model, with_effects)
         fit, effects = fit_entries(entries, coded, cells), None
         if with_effects:
             effects = measure(unit_means(entries, fit, {})).table.toDF("unit", "n", "effect")
@@ -64,17 +64,21 @@ def fit_crossed(
 
 
 def _iterate(pairs: DataFrame, model: Model, with_effects: bool) -> CrossedFit:
-    fit = fit_pairs(pairs, model)
-    # In each connected part, a constant can move freely between the two sets of effects.
-    links = pairs.select(_node("_unit").alias("left"), _node("_period").alias("right"))
-    parts = connected_components(links)
-    n, n_units, n_levels = fit.net.n, fit.net.n_levels["_unit"], fit.net.n_levels["_period"]
-    rank = n_units + n_levels - parts.select("component").distinct().count() + fit.solution.rank
+    with Intermediates(pairs.sparkSession).collecting() as scaffolding:
+        pairs = stage(pairs)
+        fit = fit_pairs(pairs, model)
+        links = pairs.select(_node("_unit").alias("left"), _node("_period").alias("right"))
+        parts = connected_components(links)
+    n_parts = parts.select("component").distinct().count()
+    effects = stage(_unit_effects(fit, parts)) if with_effects else None
+    scaffolding.release()
 
+    n, n_units, n_levels = fit.net.n, fit.net.n_levels["_unit"], fit.net.n_levels["_period"]
+    # In each connected part, a constant can move freely between the two sets of effects.
+    rank = n_units + n_levels - n_parts + fit.solution.rank
     noise = quotient(fit.solution.ssr, n - rank) * np.eye(fit.solution.rank)
     classical = replace(fit.coefficients(noise), degrees=n - rank)
     clustered = fit.coefficients(cluster_scale(n_units, n, rank) * fit.unit_filling)
-    effects = _unit_effects(fit, parts) if with_effects else None
     return CrossedFit(classical, clustered, n, n_units, n_levels, rank, effects)
 
 

@@ -100,8 +100,8 @@ def fit_entries(
         n = batch["_n"].to_numpy()[:, None]
         means = np.column_stack([np.ones(len(n)), vectors(batch, "_mean", width)])
         rows = expand(basis, cell_of(batch), means)
-        unit_means = np.add.reduceat(n * rows, starts) / np.add.reduceat(n, starts)
-        return np.sqrt(n) * (rows - np.repeat(unit_means, np.diff(starts, append=len(n)), axis=0))
+        centres = np.add.reduceat(n * rows, starts) / np.add.reduceat(n, starts)
+        return np.sqrt(n) * (rows - np.repeat(centres, np.diff(starts, append=len(n)), axis=0))
 
     between_cells, n_units = 0, int(cells["_entries"].to_numpy().sum())
     if model.factors:
