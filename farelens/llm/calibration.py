@@ -22,6 +22,11 @@ class Calibration:
     def __call__(self, raw: np.ndarray) -> np.ndarray:
         return logistic(self.intercept + self.slope * np.asarray(raw, dtype=float))
 
+    def loss(self, raw: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> float:
+        """The weighted negative log-likelihood of these labels."""
+        logits = self.intercept + self.slope * raw
+        return float(weights @ (np.logaddexp(0, logits) - labels * logits))
+
     @classmethod
     def fit(cls, raw: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> Calibration:
         """Platt scaling. Its softened targets keep the slope finite where the classes separate."""

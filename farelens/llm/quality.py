@@ -23,6 +23,23 @@ _PIECE_BYTES = 1024
 _LEVEL = 3
 # One sampled text in this many is kept out of the dictionaries, to calibrate on.
 _CALIBRATION_SHARE = 3
+# The strengths of `Normalisation` that a fit chooses from.
+_PRIOR_BYTES = (16, 64, 256)
+
+
+@dataclass(frozen=True)
+class Normalisation:
+    """Saved bytes per byte, as if `prior_bytes` of text with the `usual` saving were added.
+
+    A few words compress to the same size under any dictionary, or differ by chance. They thus score
+    like the usual text, and are not rejected for lack of evidence.
+    """
+
+    usual: float = 0.0
+    prior_bytes: int = 1
+
+    def __call__(self, saved: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        return (saved + self.usual * self.prior_bytes) / (sizes + self.prior_bytes)
 
 
 @dataclass(frozen=True)
@@ -32,10 +49,11 @@ class QualityModel:
     good: bytes
     bad: bytes
     calibration: Calibration
+    normalisation: Normalisation = Normalisation()
 
     def __call__(self, texts: Sequence[str]) -> np.ndarray:
         """The probability that each text is good."""
-        return self.calibration(size_difference(texts, self.good, self.bad))
+        return self.calibration(self.normalisation(*size_difference(texts, self.good, self.bad)))
 
 
 def fit_quality(
@@ -48,9 +66,9 @@ def fit_quality(
     """Learn from the documents that `labels` marks as good (1) or bad (0).
 
     At most `sample` of each class is read. Two thirds of it make the dictionaries, and the rest
-    calibrates the score to the classes' true shares. Without three different texts of each class
-    nothing can be learned: every text then scores the smoothed share of good labels, which is
-    0.5 if there are none.
+    chooses the normalisation and calibrates the score to the classes' true shares. Without three
+    different texts of each class nothing can be learned: every text then scores the smoothed share
+    of good labels, which is 0.5 if there are none.
     """
     with transient(docs.sparkSession):
         rows = sample_labelled(docs, labels, label, sample).toArrow().sort_by("hash").to_pandas()
@@ -62,14 +80,14 @@ def fit_quality(
     bad, good = (
         _dictionary(training.text[training.label == value], dictionary_bytes) for value in (0, 1)
     )
-    raw = size_difference(held.text, good, bad)
-    return QualityModel(good, bad, Calibration.fit(raw, held.label.values, held.weight.values))
+    saved, sizes = size_difference(held.text, good, bad)
+    return QualityModel(good, bad, *_calibrate(saved, sizes, held.label.values, held.weight.values))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
     """Add `score`, the probability that the whole text is good, and `predicted`.
 
-    `predicted` is 1 from `threshold` on. A null or empty text gets the score of a zero difference.
+    `predicted` is 1 from `threshold` on. A null or empty text scores like the usual labelled one.
     The score depends on the text alone, so repeated rows agree, and it takes no shuffle. No rows
     give none, and columns with the added names are replaced.
     """
@@ -79,15 +97,26 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5)
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def size_difference(texts: Sequence[str], good: bytes, bad: bytes) -> np.ndarray:
-    """Bytes that the good dictionary saves over the bad one, per byte of text."""
+def size_difference(texts: Sequence[str], good: bytes, bad: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """For each text, the bytes that the good dictionary saves over the bad one, and its size."""
     with_good, with_bad = _compressor(good).compress, _compressor(bad).compress
-    differences = np.zeros(len(texts))
-    for index, text in enumerate(texts):
-        if pieces := _pieces(text):
-            saved = sum(len(with_bad(piece)) - len(with_good(piece)) for piece in pieces)
-            differences[index] = saved / sum(map(len, pieces))
-    return differences
+    saved, sizes = np.zeros((2, len(texts)))
+    for index, pieces in enumerate(map(_pieces, texts)):
+        saved[index] = sum(len(with_bad(piece)) - len(with_good(piece)) for piece in pieces)
+        sizes[index] = sum(map(len, pieces))
+    return saved, sizes
+
+
+def _calibrate(
+    saved: np.ndarray, sizes: np.ndarray, labels: np.ndarray, weights: np.ndarray
+) -> tuple[Calibration, Normalisation]:
+    usual = float(np.average(saved / np.maximum(sizes, 1), weights=weights))
+    losses = {}
+    for normalisation in (Normalisation(usual, prior_bytes) for prior_bytes in _PRIOR_BYTES):
+        raw = normalisation(saved, sizes)
+        calibration = Calibration.fit(raw, labels, weights)
+        losses[calibration, normalisation] = calibration.loss(raw, labels, weights)
+    return min(losses, key=losses.get)
 
 
 def _pieces(text: str) -> list[bytes]:

@@ -48,12 +48,19 @@ def test_the_whole_text_counts_and_its_length_does_not(model):
     assert min(good, also_good) > 0.8 and bad_after_a_good_start < 0.2
 
 
+def test_a_few_words_are_not_rejected_for_lack_of_evidence(model):
+    prose = Prose(1)
+    assert model(["", "Yes.", *prose.words(50)]).min() > 0.5
+    assert model([shouted(prose.text(2)) for _ in range(20)]).max() < 0.5
+
+
 def test_odd_rows(odd_docs, no_docs, model):
     scored = score_quality(odd_docs, model)
     assert scored.columns == odd_docs.columns
     rows = scored.toPandas()
     assert rows.score.between(0, 1).all() and (rows.predicted == (rows.score >= 0.5)).all()
-    assert set(rows.score[rows.text.fillna("") == ""]) == {model.calibration(0.0)}
+    usual = model.calibration(model.normalisation.usual)
+    assert set(rows.score[rows.text.fillna("") == ""]) == {usual}
     assert (rows.groupby("text").score.nunique() == 1).all()
     assert score_quality(no_docs, model).isEmpty()
 
