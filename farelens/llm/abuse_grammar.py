@@ -7,9 +7,12 @@ context. A clause's score is the sum over its paths.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Mapping
 from functools import reduce
 
+import ahocorasick
+
 from farelens.llm.transducers import Arc, Transducer
 
 # The words of each class in English, German, French and Spanish.
@@ -41,37 +44,69 @@ REACH = 4
 THREAT_WEIGHT = 2.0
 INTENSIFIED, TARGETED, NEGATED, REPORTED = 1.5, 2.0, 0.05, 0.1
 
+# A term of the lexicon that ends in this mark is a stem, and stands for all words that begin so.
+STEM_MARK = "*"
+STEM_LENGTHS = range(5, 11)
+
 _HITS = ("insult", "threat")
 _ALPHABET = ("other", *WORD_CLASSES, *_HITS)
 _PLAIN = (("other", 1.0),)
 _CLAUSE = re.compile(r"[^.!?;\n]+")
 _TOKEN = re.compile(r'[^\W_]+|["“”„«»,:]')
+_QUOTATION = re.compile(r'"[^"\n]*"|„[^„“\n]*“|“[^“”\n]*”|«[^«»\n]*»')
+
+
+def terms_of(word: str) -> list[str]:
+    """The terms that can stand for a word: itself, and then its stems from the longest down."""
+    return [word, *(word[:n] + STEM_MARK for n in reversed(STEM_LENGTHS) if n <= len(word))]
 
 
 class AbuseGrammar:
-    """The composed grammar with a lexicon. `slurs` adds weighted insults to the usual ones."""
+    """The composed grammar with a lexicon. `slurs` adds weighted words and stems as insults."""
 
     def __init__(self, slurs: Mapping[str, float] | None = None):
         parts = [_insults(), _threats(), _targets(), _negation(), _reported_speech()]
         self._machine = reduce(Transducer.compose, parts)
         entries = {word: ("slur", weight) for word, weight in (slurs or {}).items()}
         entries |= {word: (kind, 1.0) for kind, row in WORD_CLASSES.items() for word in row.split()}
-        self._triggers = {word for word in entries if entries[word][0] in ("slur", "violence")}
+        triggers = {term for term in entries if entries[term][0] in ("slur", "violence")}
         # A trigger also has a plain reading, for the paths that pick another word.
         self._readings = {
-            word: (entry, *_PLAIN) if word in self._triggers else (entry,)
-            for word, entry in entries.items()
+            term: (entry, *_PLAIN) if term in triggers else (entry,)
+            for term, entry in entries.items()
         }
+        self._beginnings = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for term in sorted(triggers):
+            self._beginnings.add_word(term.removesuffix(STEM_MARK))
+        self._beginnings.make_automaton()
+        self._stem_heads = {t[: STEM_LENGTHS[0]] for t in triggers if t.endswith(STEM_MARK)}
 
     def clauses(self, text: str) -> Iterator[tuple[int, int, float]]:
-        """The start, end and score of each clause of the text that the grammar matches."""
+        """The start, end and score of each clause of the text that the grammar matches.
+
+        A quotation that closes on its line covers all the clauses in it.
+        """
+        quotation_edges = None
         for clause in _CLAUSE.finditer(text):
-            tokens = _TOKEN.findall(clause[0].lower())
-            if self._triggers.isdisjoint(tokens):
+            lowered = clause[0].lower()
+            if not any(self._beginnings.iter(lowered)):
+                continue
+            readings = [self._read(token) for token in _TOKEN.findall(lowered)]
+            if all(len(choices) == 1 for choices in readings):
                 continue
-            if score := self._machine.total_weight(self._readings.get(t, _PLAIN) for t in tokens):
+            if quotation_edges is None:
+                spans = (quotation.span() for quotation in _QUOTATION.finditer(text))
+                quotation_edges = [edge for start, end in spans for edge in (start + 1, end)]
+            if bisect_right(quotation_edges, clause.start()) % 2:
+                readings.insert(0, self._read('"'))
+            if score := self._machine.total_weight(readings):
                 yield *clause.span(), score
 
+    def _read(self, token: str) -> tuple[tuple[str, float], ...]:
+        if token[: STEM_LENGTHS[0]] in self._stem_heads:
+            token = next((term for term in terms_of(token) if term in self._readings), token)
+        return self._readings.get(token, _PLAIN)
+
 
 def _countdown(left: int, symbol: str, opener: str) -> int:
     """How many more words an `opener` reaches. A pause ends its reach."""

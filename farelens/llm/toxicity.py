@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -12,21 +13,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelens.llm.abuse_grammar import AbuseGrammar
+from farelens.llm.abuse_grammar import STEM_LENGTHS, STEM_MARK, AbuseGrammar, terms_of
 from farelens.llm.calibration import Calibration
 from farelens.llm.frames import settle, text_function
 from farelens.llm.hashing import words_of
 from farelens.llm.sampling import SampleBound, sample_labelled
-from farelens.workspace import run_together, share, transient
+from farelens.workspace import run_together, share, stage, transient
 
 DEFAULT_SAMPLE = SampleBound(rows=10_000, text_bytes=32 * 2**20)
 
-# A word is a candidate insult if it is this many times as frequent in toxic text as in clean text,
+# A term is a candidate insult if it is this many times as frequent in toxic text as in clean text,
 # and if the log-likelihood ratio against its being equally frequent is this high.
 _MIN_RATE_RATIO = 15.0
 _MIN_EVIDENCE = 8.0
-# It is accepted if it accounts for at least this many toxic documents.
+# It is accepted if it, or one of its stems, accounts for at least this many toxic documents.
 _MIN_CREDIT = 0.3
+# A stem is a term only if this many different words, each mostly seen in toxic texts, begin so.
+_MIN_FORMS = 3
+# A form that no clean text holds takes its stem's weight, unless it is in this many toxic ones.
+_MIN_OWN_WEIGHT_TEXTS = 5
 _CALIBRATION_SHARE = 4
 
 _CLAUSE = pa.struct({"start": pa.int64(), "end": pa.int64(), "weight": pa.float64()})
@@ -35,7 +40,7 @@ _JUDGED = "score DOUBLE, clauses ARRAY<STRUCT<start: BIGINT, end: BIGINT, weight
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A grammar, and the calibration of `log(1 + total clause weight)`.
+    """A grammar, and the calibration of `log(1 + total weight of the different clauses)`.
 
     The default needs no training: one plain insult scores about 0.5, and no match about 0.02.
     """
@@ -46,7 +51,7 @@ class ToxicityModel:
     def __call__(self, texts: Sequence[str]) -> pa.Array:
         """Each text's `score` and matched `clauses`."""
         clauses = [list(self.grammar.clauses(text)) for text in texts]
-        scores = self.calibration(np.array([_evidence(found) for found in clauses]))
+        scores = self.calibration(np.array(list(map(_evidence, texts, clauses))))
         columns = [pa.array(scores), pa.array(clauses, pa.list_(_CLAUSE))]
         return pa.StructArray.from_arrays(columns, ["score", "clauses"])
 
@@ -60,6 +65,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Extend the lexicon by up to `max_terms` insults of this corpus, and calibrate the score.
 
+    An insult is a word, or a stem that several words share, which also covers its unseen forms.
     At most `sample` of each class is read. The calibration uses a quarter of it, scored with a
     lexicon learned from the rest. If that quarter lacks a class or has no match at all, the
     default calibration stays.
@@ -85,7 +91,7 @@ def _fit(rows: DataFrame, max_terms: int) -> ToxicityModel:
     trial, final = AbuseGrammar(learned["trial"]), AbuseGrammar(learned["final"])
 
     evidence = text_function(
-        lambda texts: np.array([_evidence(list(trial.clauses(text))) for text in texts]), "DOUBLE"
+        lambda texts: np.array([_evidence(text, trial.clauses(text)) for text in texts]), "DOUBLE"
     )
     held = rows.where(calibrating).select(evidence("text").alias("raw"), "label", "weight")
     held = held.toArrow().sort_by([("raw", "ascending"), ("label", "ascending")])
@@ -111,18 +117,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
     )
 
 
-def _evidence(clauses: Sequence[tuple[int, int, float]]) -> float:
-    return float(np.log1p(sum(weight for _, _, weight in clauses)))
+def _evidence(text: str, clauses: Iterable[tuple[int, int, float]]) -> float:
+    distinct = {(text[start:end].strip(), weight) for start, end, weight in clauses}
+    return math.log1p(math.fsum(weight for _, weight in distinct))
 
 
 def _learn_slurs(rows: DataFrame, max_terms: int) -> dict[str, float]:
-    """Words that mark toxic documents, each weighted by how seldom it occurs in clean ones."""
+    """Terms that mark toxic documents, each weighted by how seldom it occurs in clean ones."""
     exposure = dict(rows.groupBy("label").agg(F.sum(F.size("words"))).collect())
     if not (exposure.get(0) and exposure.get(1)):
         return {}
     expected = exposure[1] / (exposure[0] + exposure[1])
-    counts = rows.select("label", F.explode("words").alias("word")).groupBy("word")
-    counts = counts.agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
+    counts = stage(_term_counts(rows))
 
     toxic, clean = F.col("toxic"), F.col("clean")
     seen = toxic + clean
@@ -131,27 +137,65 @@ def _learn_slurs(rows: DataFrame, max_terms: int) -> dict[str, float]:
     ).otherwise(0.0)
     rate_ratio = toxic / expected / ((clean + 0.5) / (1 - expected))
     marking = counts.where((rate_ratio >= _MIN_RATE_RATIO) & (evidence >= _MIN_EVIDENCE))
-    ranked = marking.orderBy(evidence.desc(), "word").select("word", toxic / (seen + 2))
+    ranked = marking.orderBy(evidence.desc(), "term").select("term", "weight")
     candidates = dict(ranked.take(max_terms))
     if not candidates:
         return {}
 
-    present = F.filter("words", lambda word: word.isin(list(candidates)))
-    documents = rows.where("label = 1").select(present).toArrow().column(0).to_pylist()
+    heads = sorted({term[: STEM_LENGTHS[0]] for term in candidates})
+    likely = F.filter("words", lambda word: word.substr(1, STEM_LENGTHS[0]).isin(heads))
+    documents = [
+        sorted({term for word in words for term in terms_of(word) if term in candidates})
+        for words in rows.where("label = 1").select(likely).toArrow().column(0).to_pylist()
+    ]
     credit = _share_credit(sorted(documents))
-    return {word: weight for word, weight in candidates.items() if credit[word] >= _MIN_CREDIT}
+    accepted = {term: weight for term, weight in candidates.items() if credit[term] >= _MIN_CREDIT}
+    return accepted | _known_forms(counts, accepted, max_terms - len(accepted))
+
+
+def _known_forms(counts: DataFrame, terms: Iterable[str], limit: int) -> dict[str, float]:
+    """Their own weights for the most frequent words under the stems, as some may be harmless."""
+    stems = [term.removesuffix(STEM_MARK) for term in terms if term.endswith(STEM_MARK)]
+    if not stems:
+        return {}
+    term, seen = F.col("term"), F.col("toxic") + F.col("clean")
+    forms = counts.where(term.rlike(f"^(?:{'|'.join(stems)})") & ~term.endswith(STEM_MARK))
+    known = forms.where((F.col("clean") > 0) | (seen >= _MIN_OWN_WEIGHT_TEXTS))
+    return dict(known.orderBy(seen.desc(), term).select(term, "weight").take(limit))
+
+
+def _term_counts(rows: DataFrame) -> DataFrame:
+    """How often each `term` is among the words of `toxic` and `clean` texts, and its `weight`.
+
+    A stem speaks for words that are too rare for an entry, so each form counts once in its weight.
+    """
+    word, label = F.col("word"), F.col("label")
+    words = rows.select("label", F.explode("words").alias("word")).groupBy("word")
+    words = words.agg(F.sum(label).alias("toxic"), F.sum(1 - label).alias("clean"))
+    stems = [
+        F.when(F.length(word) >= length, F.concat(word.substr(1, length), F.lit(STEM_MARK)))
+        for length in STEM_LENGTHS
+    ]
+    terms = words.withColumn("term", F.explode(F.array(word, *stems))).where("term IS NOT NULL")
+    totals = [F.sum(name).alias(name) for name in ("toxic", "clean")]
+    toxic_forms = F.count_if(F.col("toxic") > F.col("clean")).alias("toxic_forms")
+    counts = terms.groupBy("term").agg(*totals, F.count("*").alias("forms"), toxic_forms)
+    is_stem = F.col("term").endswith(STEM_MARK)
+    by_forms, by_texts = F.expr("toxic_forms / (forms + 2)"), F.expr("toxic / (toxic + clean + 2)")
+    usable = counts.where(~is_stem | (F.col("toxic_forms") >= _MIN_FORMS))
+    return usable.withColumn("weight", F.when(is_stem, by_forms).otherwise(by_texts))
 
 
 def _share_credit(documents: Sequence[Sequence[str]]) -> Counter[str]:
-    """Let each toxic document divide one vote among its words, by the votes they already have.
+    """Let each toxic document divide one vote among its terms, by the votes they already have.
 
-    Words that merely come along, as those of a much copied document do, end up with next to none.
+    Terms that merely come along, as those of a much copied document do, end up with next to none.
     """
-    credit = Counter({word: 1.0 for words in documents for word in words})
+    credit = Counter({term: 1.0 for terms in documents for term in terms})
     for _ in range(2):
         votes = Counter()
-        for words in documents:
-            total = sum(credit[word] for word in words)
-            votes.update({word: credit[word] / total for word in words})
+        for terms in documents:
+            total = sum(credit[term] for term in terms)
+            votes.update({term: credit[term] / total for term in terms})
         credit = votes
     return credit

@@ -67,6 +67,46 @@ def test_a_clause_is_weighted_by_its_pattern(clause, weight):
     assert found == ([(8, 9 + len(clause), pytest.approx(weight))] if weight else [])
 
 
+@pytest.mark.parametrize(
+    "text, weights",
+    [
+        ('He wrote "Go away. You idiot. Leave." What a moron.', [TARGETED * REPORTED, 1]),
+        ("„Geh. Du Trottel!“ Du Idiot.", [TARGETED * REPORTED, TARGETED]),
+        ("«Pars. Crétin.» “Stop. Moron.”", [REPORTED, REPORTED]),
+        ('A 12" record. You idiot.\nA 7" one.', [TARGETED]),
+    ],
+)
+def test_a_quotation_covers_its_clauses_and_no_others(text, weights):
+    found = [weight for _, _, weight in abuse_grammar.AbuseGrammar().clauses(text)]
+    assert found == pytest.approx(weights)
+
+
+def test_a_word_is_read_by_its_own_entry_or_else_by_its_longest_stem():
+    grammar = abuse_grammar.AbuseGrammar({"grubn*": 0.2, "grubnik*": 0.5, "grubniks": 0.9})
+    found = grammar.clauses("Grubnul. Grubnik. Grubnikov. Grubniks. Grub. Ungrubnik.")
+    assert [weight for _, _, weight in found] == pytest.approx([0.2, 0.5, 0.5, 0.9])
+
+
+def test_unseen_forms_count_only_for_an_insult_that_was_seen_in_several(table):
+    prose = Prose(1)
+
+    def text(index: int) -> str:
+        insult = f"grubnik{prose.vocabulary[index]}" if index % 10 else "snarfle"
+        harmless = "grubnikery" if index in (1, 2) else "day"
+        return f"{prose.text(6)} What a {harmless if index % 5 else insult}."
+
+    docs = table([(index, text(index)) for index in range(500)], DOCS)
+    model = fit_toxicity(docs, table([(i, int(i % 5 == 0)) for i in range(500)], LABELS))
+    expected = {"grubnikette": True, "grubnikery": False, "snarfle": True, "snarfly": False}
+    scores = model([f"What a {word}." for word in expected]).field("score").to_numpy()
+    assert dict(zip(expected, scores >= 0.3)) == expected
+
+
+def test_a_repeated_clause_is_reported_each_time_but_is_evidence_once():
+    once, repeated, varied = ToxicityModel()(["Trash.", "Trash. Trash.", "Trash. Scum."]).tolist()
+    assert once["score"] == repeated["score"] < varied["score"] and len(repeated["clauses"]) == 2
+
+
 def test_new_insults_are_learned_but_not_the_words_of_a_much_copied_text(table):
     prose, slurs = Prose(1), ["grubnik", "snarf", "blorft", "quazzle"]
     copied = Prose(2).text(6)
@@ -90,7 +130,7 @@ def test_held_out_documents_are_classified_without_their_labels(spark, datasets,
     held = scores[scores.held_out].merge(dense.load(folder, "labels"))
     assert len(scores) == len(dense.load(folder, "documents"))
     flagged = held.groupby("toxic").predicted.mean()
-    assert flagged[0] < 0.02 and flagged[1] > 0.5
+    assert flagged[0] < 0.02 and flagged[1] > 0.85
 
     flipped = F.expr("if(crc32(string(doc_id)) % 4 = 2, 1 - toxic, toxic)")
     labels = read_table(spark, folder, "labels").withColumn("toxic", flipped)
