@@ -11,8 +11,6 @@ import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from farelens.sources.tables import SCHEMAS
-
 
 def rows_of(table: DataFrame | pd.DataFrame | Iterable[Sequence[Any]]) -> list[tuple]:
     """A table as plain tuples. Outside Spark, NaN stands for null."""
@@ -36,8 +34,8 @@ def assert_same_rows(actual, expected, *, ordered: bool = False, tolerance: floa
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     """The DataFrame has the columns and rows that DuckDB gives for the SQL on the same tables."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for file in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {file.stem} AS FROM '{file}'")
         expected = database.sql(sql)
         assert actual.columns == expected.columns
         assert_same_rows(actual, expected.fetchall())
