@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +23,21 @@ _TOTALS = (
     " documents BIGINT, characters BIGINT, tokens BIGINT"
 )
 _DELTAS = f"doc_id BIGINT, {_TOTALS}"
-_ATTEMPT = re.compile(r"batch-(\d+)-[0-9a-f]{32}")
+_ATTEMPT = re.compile(r"batch-(\d+)-[0-9a-f]{32}(-compacted)?")
 _SLICE_BYTES = 2**21
 
 
+class _Batch(NamedTuple):
+    """One attempt at a batch. A `compacted` one also holds every document's balance."""
+
+    id: int
+    folder: str
+    compacted: bool
+
+    def table(self, name: str) -> str:
+        return join_path(self.folder, name)
+
+
 class TokenRollup:
     """Documents, characters and tokens by source, language and tokenizer version, in `folder`.
 
@@ -33,17 +45,31 @@ class TokenRollup:
     Only the texts in the batch are tokenized: what a changed document counted before is the sum of
     its earlier deltas. Finishing the totals commits the batch. Every attempt writes to a folder of
     its own, so one that broke off is never read. There must be only one writer at a time.
+
+    Once `compact_after` batches have piled up, the next also stores each document's balance, and
+    later ones read nothing older. A batch reads only the range of ids that it changes, so one of
+    new, ascending ids skips the stored rows altogether.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, encoders: Sequence[Encoder]):
-        if not encoders:
-            raise ValueError("a rollup needs at least one tokenizer")
-        self._spark, self._folder = spark, folder
+    def __init__(
+        self, spark: SparkSession, folder: str, encoders: Sequence[Encoder], compact_after: int = 32
+    ):
+        if not encoders or compact_after < 1:
+            raise ValueError("a rollup needs a tokenizer, and at least one batch to compact")
+        self._spark, self._folder, self._compact_after = spark, folder, compact_after
         self._encoders = {each.version: share(spark, each) for each in encoders}
 
-    def totals(self) -> DataFrame:
-        """The committed totals. A null source or language is a group, and an emptied group goes."""
-        return self._read(list(self._committed().values())[-1:], "totals", _TOTALS)
+    def totals(self, as_of: int | None = None) -> DataFrame:
+        """The committed totals, or those that stood after batch `as_of`.
+
+        A null source or language is a group, and an emptied group goes.
+        """
+        latest = next(self._committed(as_of), None)
+        return self._read([latest.table("totals")] if latest else [], _TOTALS)
+
+    def document_counts(self) -> DataFrame:
+        """What each living document counts, per tokenizer. Those without an id are added up."""
+        return _add_up(self._ledger(self._recent()), ["doc_id", *_GROUP])
 
     def apply(self, changes: DataFrame, batch_id: int) -> bool:
         """Commit a batch, unless its id already is committed; this suits `foreachBatch`.
@@ -55,24 +81,23 @@ class TokenRollup:
         text has no tokens, a long one is counted whole, an empty batch changes no total, and other
         columns are ignored. New batch ids must ascend. Returns whether anything was committed.
         """
-        committed = self._committed()
-        if batch_id in committed:
+        if (known := next(self._committed(batch_id), None)) and known.id == batch_id:
             return False
-        if batch_id < max(committed, default=0):
+        recent = self._recent()
+        if batch_id < (recent[0].id if recent else 0):
             raise ValueError(f"batch {batch_id} is not after the last committed batch")
-        earlier = list(committed.values())
-        attempt = join_path(self._folder, f"batch-{batch_id}-{uuid.uuid4().hex}")
+        compacting, ledger = len(recent) >= self._compact_after, self._ledger(recent)
+        name = f"batch-{batch_id}-{uuid.uuid4().hex}{'-compacted' if compacting else ''}"
+        batch = _Batch(batch_id, join_path(self._folder, name), compacting)
 
         with transient(self._spark):
             counted = settle(self._count(changes))
-            history = self._read(earlier, "deltas", _DELTAS).join(counted, "doc_id", "left_semi")
-            retracted = history.withColumns({name: -F.col(name) for name in _MEASURES})
-            deltas = _add_up(_current_states(counted).unionByName(retracted), ["doc_id", *_GROUP])
-            deltas = write_table(deltas, join_path(attempt, "deltas"))
-
-        before = self._read(earlier[-1:], "totals", _TOTALS)
-        after = _add_up(before.unionByName(deltas.drop("doc_id")), _GROUP)
-        write_table(after, join_path(attempt, "totals"))
+            signed = _current_states(counted).unionByName(_retractions(ledger, counted))
+            deltas = _store_by_document(signed, batch.table("deltas"))
+        if compacting:
+            _store_by_document(ledger.unionByName(deltas), batch.table("balances"))
+        after = _add_up(self.totals().unionByName(deltas.drop("doc_id")), _GROUP)
+        write_table(after, batch.table("totals"))
         return True
 
     def _count(self, changes: DataFrame) -> DataFrame:
@@ -95,20 +120,47 @@ class TokenRollup:
         )
         return changes.select(F.col("doc_id").cast("long"), state.alias("state"))
 
-    def _committed(self) -> dict[int, str]:
-        """The folder of each committed batch, in order of id."""
-        names = map(_ATTEMPT.fullmatch, list_names(self._spark, self._folder))
-        attempts = sorted((int(m[1]), join_path(self._folder, m[0])) for m in names if m)
-        return {
-            batch_id: folder
-            for batch_id, folder in attempts
-            if exists(self._spark, join_path(folder, "totals", "_SUCCESS"))
-        }
-
-    def _read(self, batches: Sequence[str], table: str, schema: str) -> DataFrame:
-        if not batches:
+    def _committed(self, up_to: int | None = None) -> Iterator[_Batch]:
+        """The committed batches, newest first. Each is looked at only once it is asked for."""
+        names = filter(None, map(_ATTEMPT.fullmatch, list_names(self._spark, self._folder)))
+        attempts = [_Batch(int(m[1]), join_path(self._folder, m[0]), bool(m[2])) for m in names]
+        for batch in sorted(attempts, reverse=True):
+            wanted = up_to is None or batch.id <= up_to
+            if wanted and exists(self._spark, join_path(batch.table("totals"), "_SUCCESS")):
+                yield batch
+
+    def _recent(self) -> list[_Batch]:
+        """The committed batches from the newest back to the last compacted one."""
+        batches = []
+        for batch in self._committed():
+            batches.append(batch)
+            if batch.compacted:
+                break
+        return batches
+
+    def _ledger(self, recent: Sequence[_Batch]) -> DataFrame:
+        """Signed rows that add up to what each document counts."""
+        tables = [batch.table("balances" if batch.compacted else "deltas") for batch in recent]
+        return self._read(tables, _DELTAS)
+
+    def _read(self, tables: Sequence[str], schema: str) -> DataFrame:
+        if not tables:
             return inline_table(self._spark, [], schema)
-        return self._spark.read.schema(schema).parquet(*(join_path(b, table) for b in batches))
+        return self._spark.read.schema(schema).parquet(*tables)
+
+
+def _retractions(ledger: DataFrame, counted: DataFrame) -> DataFrame:
+    """The rows that cancel whatever the documents of a batch counted before."""
+    lowest, highest = counted.agg(F.min("doc_id"), F.max("doc_id")).first()
+    nearby = ledger.where(F.col("doc_id").between(F.lit(lowest), F.lit(highest)))
+    history = nearby.join(counted, "doc_id", "left_semi")
+    return history.withColumns({name: -F.col(name) for name in _MEASURES})
+
+
+def _store_by_document(signed: DataFrame, table: str) -> DataFrame:
+    """Net the rows of each document. Files are sorted by id, so that readers can skip pages."""
+    net = _add_up(signed, ["doc_id", *_GROUP])
+    return write_table(net.sortWithinPartitions("doc_id"), table)
 
 
 def _current_states(counted: DataFrame) -> DataFrame:

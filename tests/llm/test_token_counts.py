@@ -1,6 +1,7 @@
 """The token rollup against a fresh count of the documents as they finally stand."""
 
 import random
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -64,6 +65,27 @@ def test_a_batch_counts_once_across_replays_and_broken_commits(spark, table, enc
         reopened().apply(replay.withColumn("op", F.lit("merge")), 11)
 
 
+def test_after_a_compaction_no_older_delta_is_read(spark, table, encoder, tmp_path):
+    prose, current, past = Prose(2), {}, []
+    for batch_id in range(5):
+        rollup = TokenRollup(spark, str(tmp_path), [encoder], compact_after=3)
+        states = {doc_id: (prose.text(2), "web", "en") for doc_id in (batch_id, batch_id + 2, 99)}
+        changes = [("revise", doc_id, *state) for doc_id, state in states.items()]
+        changes.append(("delete", batch_id - 3, None, None, None))
+        assert rollup.apply(table(changes, CHANGES).coalesce(1), batch_id)
+        current = current | states | {batch_id - 3: None}
+        past.append(recount(filter(None, current.values()), [encoder]))
+
+    counts = rollup.document_counts()
+    read = {re.search(r"batch-(\d+)-[^/]+/(\w+)", file).groups() for file in counts.inputFiles()}
+    assert read == {("3", "balances"), ("4", "deltas")}
+    living = [(doc_id, len(state[0])) for doc_id, state in current.items() if state]
+    assert_same_rows(counts.select("doc_id", "characters"), living)
+    for batch_id, expected in enumerate(past):
+        assert not rollup.apply(table([], CHANGES), batch_id)
+        assert_same_rows(rollup.totals(as_of=batch_id), expected)
+
+
 def test_odd_rows_and_an_empty_batch(spark, table, odd_docs, encoder, tmp_path):
     nothing = F.lit(None).cast("string")
     changes = odd_docs.withColumns({"op": nothing, "source": nothing, "lang": nothing})
