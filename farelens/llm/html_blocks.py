@@ -89,7 +89,7 @@ def leaf_blocks(html: str) -> list[Block]:
         position, tag, attributes = markup.end(), markup["tag"], markup["attributes"]
         if tag and not markup["closes"]:
             reader.start(tag.lower(), attributes)
-        if tag and (markup["closes"] or attributes.endswith("/")):
+        if tag and (markup["closes"] or _closes_itself(tag, attributes)):
             reader.end(tag.lower())
     reader.text(html[position:])
     reader.end_block()
@@ -116,6 +116,17 @@ def markup_labels(blocks: list[Block]) -> list[float]:
     ]
 
 
+def _closes_itself(tag: str, attributes: str) -> bool:
+    """Whether a start tag ends in a slash that is not part of a value, as that of `href=/a/` is.
+
+    An unseen element gets the benefit of the doubt, since left open it would hide what follows.
+    """
+    if not attributes.endswith("/"):
+        return False
+    pairs = _ATTRIBUTE.findall(attributes)
+    return tag.lower() in _UNSEEN or not (pairs and pairs[-1][1].endswith("/"))
+
+
 class _BlockReader:
     """Follows the open elements, and cuts the text where any but an inline one starts or ends."""
 

@@ -60,6 +60,15 @@ def test_labels_follow_the_markup_only_where_it_speaks():
     assert np.isnan(markup_labels(leaf_blocks("<nav>a</nav><p>b</p>"))).tolist() == [False, True]
 
 
+def test_a_slash_that_ends_an_unquoted_value_leaves_the_element_open():
+    blocks = leaf_blocks(
+        "<a href=/news/>News</a><article><div class=ad data-slot=/top/>Buy</div>"
+        '<div class="ad"/><div class=ad /><svg width=3/><p>Text</article>'
+    )
+    assert [(b.text, b.linked) for b in blocks] == [("News", 4), ("Buy", 0), ("Text", 0)]
+    assert markup_labels(blocks) == [0, 0, 1]
+
+
 def test_gradients_equal_finite_differences():
     draw, model = np.random.default_rng(1), BiLstm(4, embedding=3, hidden=2, dtype=float)
     labels = np.array([1, 0, np.nan, 1, 1, 0, 0, 1])
