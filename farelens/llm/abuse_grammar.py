@@ -35,6 +35,8 @@ WORD_CLASSES = {
     "report": """
         said says wrote writes called calls claimed shouted yelled quoted reported
         sagte nannte schrieb dit écrit dijo llamó escribió""",
+    "writer": "i we ich wir je j",
+    "filler": "have ve had already just ai déjà",
     "quote": '" “ ” „ « »',
     "pause": ", : but aber mais pero",
 }
@@ -167,14 +169,19 @@ def _negation() -> Transducer:
 
 
 def _reported_speech() -> Transducer:
-    """A hit inside quotation marks, or after a verb of saying, is someone else's."""
+    """A hit inside quotation marks, or after a verb of saying, is someone else's.
+
+    A verb whose subject is the writer, as in "I already said", excuses nothing.
+    """
 
     def moves(voice: str, symbol: str) -> Iterable[Arc]:
-        weight = REPORTED if voice != "own" and symbol in _HITS else 1.0
+        weight = REPORTED if voice in ("quoted", "reported") and symbol in _HITS else 1.0
         if symbol == "quote":
             voice = "own" if voice == "quoted" else "quoted"
         elif symbol == "report" and voice == "own":
             voice = "reported"
+        elif voice in ("own", "first person") and symbol != "filler":
+            voice = "first person" if symbol == "writer" else "own"
         return [(voice, symbol, weight)]
 
     return Transducer.build(_ALPHABET, "own", moves)

@@ -53,6 +53,12 @@ def test_composition_equals_running_one_transducer_after_the_other():
         ("You aren't an idiot", TARGETED * NEGATED),
         ("No, you are an idiot", TARGETED),
         ("She said that he is an idiot", REPORTED),
+        ("I said you are an idiot", TARGETED),
+        ("I've already said I will kill you", THREAT_WEIGHT * TARGETED),
+        ("J'ai dit que tu es un crétin", TARGETED),
+        ("I said she called him an idiot", REPORTED),
+        ("I was called an idiot", REPORTED),
+        ("She claimed I said he is an idiot", REPORTED),
         ('The word "idiot" is rude', REPORTED),
         ("I will kill you", THREAT_WEIGHT * TARGETED),
         ("Ich werde dich töten", THREAT_WEIGHT * TARGETED),
