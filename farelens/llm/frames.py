@@ -21,6 +21,8 @@ SLICE_BYTES = 2**19
 
 KEY_TYPE = "STRUCT<doc_id: BIGINT, hash: BIGINT>"
 
+SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def document_key() -> Column:
     """What identifies a document. As a struct it sorts by id, and matches even with a null id.
@@ -45,8 +47,7 @@ def unused_name(df: DataFrame, stem: str) -> str:
 
 def settle(df: DataFrame) -> DataFrame:
     """Stage a table in the shared folder, and free the shuffle files that led to it at once."""
-    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with session_settings(df.sparkSession, cleanup):
+    with session_settings(df.sparkSession, SHUFFLE_CLEANUP):
         return stage(df)
 
 

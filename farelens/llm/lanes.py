@@ -1,0 +1,120 @@
+"""The order of packing: lanes of sequences take turns at the unused documents of the corpus."""
+
+from __future__ import annotations
+
+from collections import deque
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from itertools import islice
+
+import numpy as np
+
+from farelens.llm.arrays import offsets_of, runs_of_weight
+from farelens.llm.retrieval import ShardedIndex
+
+# A document's first `head` tokens lie in its stream from `position` on, and the others from `rest`.
+PLACE = np.dtype(
+    [("stream", "<i4"), ("position", "<i8"), ("head", "<i4"), ("rest", "<i8"), ("score", "<f4")]
+)
+
+# More lanes need fewer searches, but leave more sequences open when the documents run out.
+_SEQUENCES_PER_LANE, _DOCUMENTS_PER_LANE = 8, 32
+# The size of one search. Seeds that it leaves out, or whose hits run out, are in a later one.
+_SEEDS_AT_ONCE, _TERMS_AT_ONCE, _HITS_AT_ONCE = 2**13, 2**20, 2**18
+
+
+@dataclass
+class _Lane:
+    """A run of `tokens`, whose open sequence is filled by asking with `terms` terms of `seed`."""
+
+    number: int
+    tokens: int = 0
+    seed: int = -1
+    terms: int = 0
+
+
+class Lanes:
+    """Places numbered documents, given their `lengths` in tokens and their counts of `terms`."""
+
+    def __init__(
+        self, lengths: np.ndarray, terms: np.ndarray, window: int, query_terms: int, streams: int
+    ):
+        self._lengths, self._terms, self._streams = lengths, terms, streams
+        self._window, self._query_terms = window, query_terms
+        self._unused, self._left = np.ones(len(lengths), dtype=bool), len(lengths)
+        self._fresh = (number for number in range(len(lengths)) if self._unused[number])
+        self._places = np.zeros(len(lengths), dtype=PLACE)
+        self._lane_of = np.zeros(len(lengths), dtype=np.int32)
+        sequences = int(lengths.sum()) // window
+        wanted = min(sequences // _SEQUENCES_PER_LANE, len(lengths) // _DOCUMENTS_PER_LANE)
+        self._lanes = [_Lane(number) for number in range(max(wanted // streams, 1) * streams)]
+
+    def fill(self, index: ShardedIndex) -> np.ndarray:
+        """The `PLACE` of every document. A seed always takes the best that is still unused."""
+        self._take_turns(self._reseed(lane) for lane in self._lanes)
+        waiting, at_once = deque(self._lanes), _SEEDS_AT_ONCE
+        while self._left:
+            sizes = [lane.terms for lane in islice(waiting, at_once)]
+            lanes = [waiting.popleft() for _ in range(*next(runs_of_weight(sizes, _TERMS_AT_ONCE)))]
+            asked = [(lane.seed, lane.terms) for lane in lanes]
+            depth = min(max(_HITS_AT_ONCE // len(lanes), 1), self._left)
+            hits = index.best(index.queries(*np.array(asked).T), self._unused, depth)
+            self._take_turns(map(self._retrieve, lanes, *hits))
+            waiting.extend(lanes)
+            # Seeds that compete for the same documents get further as fewer with more hits each.
+            unserved = sum((lane.seed, lane.terms) == query for lane, query in zip(lanes, asked))
+            crowded = 2 * unserved > len(lanes)
+            at_once = max(len(lanes) // 4, 1) if crowded else min(2 * at_once, _SEEDS_AT_ONCE)
+        return self._joined()
+
+    def _take_turns(self, turns: Iterable[Iterator[tuple[_Lane, int, float]]]) -> None:
+        queue = deque(turns)
+        while queue and self._left:
+            turn = queue.popleft()
+            if choice := next(turn, None):
+                self._place(*choice)
+                queue.append(turn)
+
+    def _retrieve(
+        self, lane: _Lane, numbers: np.ndarray, scores: np.ndarray
+    ) -> Iterator[tuple[_Lane, int, float]]:
+        seed = lane.seed
+        for number, score in zip(numbers.tolist(), scores.tolist()):
+            if lane.seed != seed:
+                break
+            if not score:
+                lane.terms = int(self._terms[seed]) if lane.terms < self._terms[seed] else 0
+                break
+            if self._unused[number]:
+                yield lane, number, score
+        yield from self._reseed(lane)
+
+    def _reseed(self, lane: _Lane) -> Iterator[tuple[_Lane, int, float]]:
+        while not lane.terms:
+            yield lane, next(self._fresh), 0.0
+
+    def _place(self, lane: _Lane, number: int, score: float) -> None:
+        length, room = int(self._lengths[number]), self._window - lane.tokens % self._window
+        self._places[number] = (lane.number % self._streams, lane.tokens, length, 0, score)
+        self._lane_of[number], self._unused[number] = lane.number, False
+        self._left -= 1
+        lane.tokens += length
+        if length >= room or not score:
+            terms = min(int(self._terms[number]), self._query_terms)
+            lane.seed, lane.terms = number, terms if lane.tokens % self._window else 0
+
+    def _joined(self) -> np.ndarray:
+        """A stream holds the full sequences of its lanes, and then their open ones end to end."""
+        tokens = np.array([lane.tokens for lane in self._lanes])
+        full = tokens - tokens % self._window
+        full_starts, open_starts = np.empty_like(full), np.empty_like(full)
+        for stream in range(self._streams):
+            own = slice(stream, None, self._streams)
+            starts = offsets_of(np.concatenate([full[own], tokens[own] - full[own]]))
+            full_starts[own], open_starts[own] = np.split(starts[:-1], 2)
+        places, lanes = self._places, self._lane_of
+        room = full[lanes] - places["position"]
+        places["head"] = np.clip(room, 0, self._lengths)
+        places["rest"] = open_starts[lanes] - np.minimum(room, 0)
+        places["position"] += full_starts[lanes]
+        return places

@@ -2,35 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelens.llm.arrays import from_blobs, offsets_of, owners_of, to_blobs
-from farelens.llm.bm25 import CorpusStatistics, InvertedIndex, TermCounts
-from farelens.llm.frames import KEY_TYPE, keyed_texts, text_slices
+from farelens.llm.arrays import from_blobs, joined_ranges, offsets_of, to_blobs
+from farelens.llm.bm25 import INDEX_COLUMNS, INDEX_SCHEMA, CorpusStatistics, InvertedIndex
+from farelens.llm.frames import keyed_texts, settle, text_slices
+from farelens.llm.lanes import PLACE, Lanes
+from farelens.llm.retrieval import ShardedIndex
 from farelens.llm.tokenizing import Encoder
-from farelens.workspace import share
+from farelens.workspace import share, transient
 
 _PIECES = (
     "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, sequence_id BIGINT,"
     " offset BIGINT, relevance DOUBLE, ids BINARY"
 )
-_ENCODED = (
-    f"key {KEY_TYPE}, ids BINARY, terms BINARY, counts BINARY,"
-    " words BIGINT, anchor BIGINT, anchor_documents BIGINT"
-)
+_ENCODED = f"shard BIGINT, doc_ids ARRAY<BIGINT>, lengths BINARY, ids BINARY, {INDEX_SCHEMA}"
+_WEIGHTED = f"shard BIGINT, lengths BINARY, term_counts BINARY, {INDEX_SCHEMA}"
 _SLICE_BYTES = 2**21
 # A document weighs this many words more than it has, so that a shard of empty ones is bounded too.
 _WORDS_PER_ROW = 16
-# Documents that share an anchor go to the same shard in lots of up to this part of a shard.
-_LOTS_PER_SHARD = 16
-_SEQUENCES_PER_SHARD = 2**32
+_SEQUENCES_PER_STREAM = 2**32
 
 
 @dataclass(frozen=True)
@@ -59,27 +56,31 @@ def pack_documents(docs: DataFrame, encoder: Encoder, packing: Packing = Packing
     `sequence_id` at `offset`. `ids` holds its tokens as little-endian unsigned 32-bit numbers.
     `relevance` is its BM25 score for the seed that retrieved it, and null for a seed.
 
-    Term statistics cover the whole corpus. Each document goes to the index shard of its anchor,
-    the weightiest term that it shares with another document, so likely neighbours meet; an anchor
-    that very many share is spread over shards. In a shard, a seed opens a sequence and its best
-    unused neighbours fill it. The document that overflows is cut, and its rest seeds the next
-    sequence. Only the last sequence of a shard is therefore not full.
+    A seed opens a sequence, and its best unused neighbours in the whole corpus fill it: every shard
+    of the index is asked. The document that overflows is cut, and its rest seeds the next sequence.
+    Many such lanes of sequences take turns. When no document is left, their open sequences are laid
+    end to end in as many streams as there are shards, so only the last of a stream is not full.
+    The search grows with seeds times documents, and the calling process keeps a few numbers for
+    each document.
 
     A null or empty text is just the separator, and a long one fills as many sequences as it needs.
-    Every row is packed, even a repeated one or one with a null id. Ties go to the smaller id, so
-    partitioning does not change the result. No rows give none, and other columns are ignored.
+    Every row is packed, even a repeated one or one with a null id. Ties go by shard and then by id,
+    so partitioning does not change the result. No rows give none, and other columns are ignored.
     """
-    statistics = CorpusStatistics.of(docs)
-    shared_statistics = share(docs.sparkSession, statistics)
+    spark, statistics = docs.sparkSession, CorpusStatistics.of(docs)
+    if not statistics.documents:
+        return spark.createDataFrame([], _PIECES)
+    count = -(-(statistics.words + _WORDS_PER_ROW * statistics.documents) // packing.shard_words)
     id_type = np.min_scalar_type(max(encoder.size - 1, packing.separator_id))
-    encoded = _encode(docs, share(docs.sparkSession, encoder), shared_statistics, packing, id_type)
+    shards = settle(_encode(docs, share(spark, encoder), count, packing, id_type))
+    with transient(spark):
+        places = _places(settle(_weigh(shards, statistics, count)), count, packing)
 
-    def pack(shard: pa.Table) -> pa.Table:
-        return _pack_shard(shard, shared_statistics.value, packing, id_type)
+    def cut(shard: pa.Table, placed: pa.Table) -> pa.Table:
+        return _cut(shard, from_blobs(placed["places"], PLACE)[1], packing.window, id_type)
 
-    shard = _shard(statistics, packing).alias("shard")
-    sharded = encoded.select(shard, "key.*", "ids", "terms", "counts")
-    return sharded.groupBy("shard").applyInArrow(pack, _PIECES)
+    tokens = shards.drop(*INDEX_COLUMNS).groupBy("shard")
+    return tokens.cogroup(places.groupBy("shard")).applyInArrow(cut, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -92,109 +93,81 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 
 
 def _encode(
-    docs: DataFrame,
-    encoder: Broadcast[Encoder],
-    statistics: Broadcast[CorpusStatistics],
-    packing: Packing,
-    id_type: np.dtype,
+    docs: DataFrame, encoder: Broadcast[Encoder], count: int, packing: Packing, id_type: np.dtype
 ) -> DataFrame:
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_slices(batches, slice_bytes=_SLICE_BYTES):
-            offsets, ids = encoder.value.encode(texts)
-            ids = np.insert(ids.astype(id_type), offsets[1:], packing.separator_id)
-            counted = TermCounts.of(texts)
-            anchors, anchor_documents = _anchors(counted, statistics.value)
-            yield pa.record_batch(
-                {
-                    "key": batch["key"],
-                    "ids": to_blobs(offsets + np.arange(len(offsets)), ids),
-                    "terms": to_blobs(counted.offsets, counted.terms),
-                    "counts": to_blobs(counted.offsets, counted.counts),
-                    "words": np.diff(offsets_of(counted.counts)[counted.offsets]),
-                    "anchor": anchors,
-                    "anchor_documents": anchor_documents,
-                }
-            )
-
-    return keyed_texts(docs).mapInArrow(encode, _ENCODED)
-
-
-def _anchors(texts: TermCounts, statistics: CorpusStatistics) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's anchor, or -1 if it shares no term, and the most documents that can have it."""
-    holding, owners = statistics.frequencies.take(texts.terms), owners_of(texts.offsets)
-    weights = statistics.weights(texts) * (holding > 1)
-    heaviest = np.zeros(len(texts.offsets) - 1, dtype=weights.dtype)
-    np.maximum.at(heaviest, owners, weights)
-    best = np.flatnonzero((weights == heaviest[owners]) & (holding > 1))
-    best = best[np.diff(owners[best], prepend=-1) > 0]
-    anchors, documents = np.full(len(heaviest), -1), np.full(len(heaviest), statistics.documents)
-    anchors[owners[best]], documents[owners[best]] = texts.terms[best], holding[best]
-    return anchors, documents
-
-
-def _shard(statistics: CorpusStatistics, packing: Packing) -> Column:
-    total = statistics.words + _WORDS_PER_ROW * statistics.documents
-    shards = max(1, -(-total // packing.shard_words))
-    group_words = F.col("anchor_documents").cast("double") * (F.col("words") + _WORDS_PER_ROW)
-    needed = F.greatest(group_words * _LOTS_PER_SHARD / packing.shard_words, F.lit(1.0))
-    lot = F.pmod(F.xxhash64("key"), F.ceil(needed))
-    return F.pmod(F.xxhash64("anchor", lot), F.lit(shards))
-
-
-def _pack_shard(
-    shard: pa.Table, statistics: CorpusStatistics, packing: Packing, id_type: np.dtype
-) -> pa.Table:
-    shard = shard.sort_by([("doc_id", "ascending"), ("hash", "ascending")])
-    offsets, ids = from_blobs(shard["ids"], id_type)
-    counts = from_blobs(shard["counts"], np.uint32)[1]
-    index = InvertedIndex(TermCounts(*from_blobs(shard["terms"], np.uint32), counts), statistics)
-    order, relevance = _retrieval_order(index, np.diff(offsets), packing)
-
-    # The documents now form one stream, which is cut wherever a document or a sequence begins.
-    stream = np.concatenate([ids[offsets[row] : offsets[row + 1]] for row in order], dtype="<u4")
-    begins = offsets_of(np.diff(offsets)[order])
-    cuts = np.union1d(begins, np.arange(0, len(stream), packing.window))
-    places = np.searchsorted(begins, cuts[:-1], "right") - 1
-    starts = cuts[:-1] - begins[places]
-    sequences, positions = np.divmod(cuts[:-1], packing.window)
+    """One row for each of `count` shards that has documents, with their tokens and postings."""
+
+    def encode(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by([("doc_id", "ascending"), ("hash", "ascending")])
+        texts, lengths, tokens = [], [], []
+        for _, part in text_slices(shard.to_batches(), slice_bytes=_SLICE_BYTES):
+            offsets, ids = encoder.value.encode(part)
+            texts += part
+            lengths.append((np.diff(offsets) + 1).astype(np.int32))
+            tokens.append(np.insert(ids.astype(id_type), offsets[1:], packing.separator_id))
+        record = {
+            "lengths": np.concatenate(lengths).tobytes(),
+            "ids": np.concatenate(tokens).tobytes(),
+            **InvertedIndex.of(texts).record(),
+        }
+        doc_ids = pa.array([shard["doc_id"].to_pylist()], pa.list_(pa.int64()))
+        blobs = {name: [blob] for name, blob in record.items()}
+        return pa.table({"shard": shard["shard"][:1], "doc_ids": doc_ids, **blobs})
+
+    number = F.pmod(F.xxhash64("key"), F.lit(count)).alias("shard")
+    sharded = keyed_texts(docs).select(number, "key.*", "text").repartition(count, "shard")
+    return sharded.groupBy("shard").applyInArrow(encode, _ENCODED)
+
+
+def _weigh(shards: DataFrame, statistics: CorpusStatistics, count: int) -> DataFrame:
+    """Each shard's index with BM25 weights, and the `lengths` and `term_counts` of its rows."""
+    shared = share(shards.sparkSession, statistics)
+
+    def weigh(shard: pa.Table) -> pa.Table:
+        [record] = shard.to_pylist()
+        index = InvertedIndex.from_record(record)
+        index = index.weighted(shared.value.frequencies[index.terms], shared.value)
+        rows = len(np.frombuffer(record["lengths"], np.int32))
+        term_counts = np.bincount(index.rows, minlength=rows).astype(np.int32).tobytes()
+        return pa.Table.from_pylist([{**record, "term_counts": term_counts, **index.record()}])
+
+    postings = shards.select("shard", "lengths", *INDEX_COLUMNS).repartition(count, "shard")
+    return postings.groupBy("shard").applyInArrow(weigh, _WEIGHTED)
+
+
+def _places(weighted: DataFrame, count: int, packing: Packing) -> DataFrame:
+    """For each `shard`, the `places` of its documents."""
+    sizes = weighted.drop(*INDEX_COLUMNS).toArrow().sort_by("shard")
+    offsets, lengths = from_blobs(sizes["lengths"], np.int32)
+    terms = from_blobs(sizes["term_counts"], np.int32)[1]
+    firsts = offsets[np.searchsorted(sizes["shard"].to_numpy(), np.arange(count + 1))]
+    index = ShardedIndex(weighted.select("shard", *INDEX_COLUMNS), firsts)
+    places = Lanes(lengths, terms, packing.window, packing.query_terms, count).fill(index)
+    table = pa.table({"shard": sizes["shard"], "places": to_blobs(offsets, places)})
+    return weighted.sparkSession.createDataFrame(table)
+
+
+def _cut(shard: pa.Table, places: np.ndarray, window: int, id_type: np.dtype) -> pa.Table:
+    """The pieces of a shard: the head and the rest of each document, cut where sequences begin."""
+    lengths = from_blobs(shard["lengths"], np.int32)[1].astype(np.int64)
+    begins = np.column_stack([places["position"], places["rest"]]).ravel()
+    ends = begins + np.column_stack([places["head"], lengths - places["head"]]).ravel()
+    counts = np.where(ends > begins, (ends - 1) // window - begins // window + 1, 0)
+    spans = np.repeat(np.arange(len(counts)), counts)
+    rows, sequences = spans // 2, joined_ranges(begins // window, counts)
+    positions = np.maximum(begins[spans] - sequences * window, 0)
+    cuts = offsets_of(np.minimum(ends[spans] - sequences * window, window) - positions)
+    starts = cuts[:-1] - offsets_of(lengths)[rows]
+    streams, relevance = places["stream"][rows].astype(np.int64), places["score"][rows]
     return pa.table(
         {
-            "doc_id": shard["doc_id"].take(order[places]),
+            "doc_id": shard["doc_ids"][0].values.take(rows),
             "start": starts,
             "length": np.diff(cuts),
-            "doc_tokens": np.diff(begins)[places],
-            "sequence_id": shard["shard"][0].as_py() * _SEQUENCES_PER_SHARD + sequences,
+            "doc_tokens": lengths[rows],
+            "sequence_id": streams * _SEQUENCES_PER_STREAM + sequences,
             "offset": positions,
-            "relevance": pa.array(relevance[places], mask=(relevance[places] == 0) | (starts > 0)),
-            "ids": to_blobs(cuts, stream),
+            "relevance": pa.array(relevance.astype(float), mask=(relevance == 0) | (starts > 0)),
+            "ids": to_blobs(cuts, from_blobs(shard["ids"], id_type)[1].astype("<u4")),
         }
     )
-
-
-def _retrieval_order(
-    index: InvertedIndex, lengths: np.ndarray, packing: Packing
-) -> tuple[np.ndarray, np.ndarray]:
-    """The documents of a shard in the order of packing, and the score at which each was taken."""
-    unused = np.ones(len(lengths), dtype=bool)
-    order, relevance = np.empty(len(lengths), dtype=np.int64), np.zeros(len(lengths))
-    neighbours: Iterator[tuple[int, float]] = iter(())
-    filled = 0
-    for place in range(len(lengths)):
-        row, score = next(neighbours, None) or (int(unused.argmax()), 0.0)
-        order[place], relevance[place], unused[row] = row, score, False
-        overflows, filled = divmod(filled + int(lengths[row]), packing.window)
-        if not filled:
-            neighbours = iter(())
-        elif overflows or not score:
-            neighbours = _unused_neighbours(index, row, unused, packing.query_terms)
-    return order, relevance
-
-
-def _unused_neighbours(
-    index: InvertedIndex, seed: int, unused: np.ndarray, query_terms: int
-) -> Iterator[tuple[int, float]]:
-    for terms in (query_terms, None):
-        scores = index.scores(seed, terms) * unused
-        while scores[best := int(scores.argmax())] > 0:
-            yield best, float(scores[best])
-            scores[best] = 0

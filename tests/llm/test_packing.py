@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
-from farelens.llm.bm25 import CorpusStatistics, InvertedIndex, TermCounts
+from farelens.llm.bm25 import CorpusStatistics, InvertedIndex, Queries
 from farelens.llm.packing import Packing, assemble_sequences, pack_documents
 from farelens.llm.queries import TRAINING_VOCABULARY, packed_pieces
 from tests.llm.corpus import DOCS, Prose, odd_rows
@@ -49,7 +49,10 @@ def test_scores_equal_the_bm25_formula_with_statistics_of_the_whole_corpus(table
     corpus = [prose.words(prose.randrange(40)) for _ in range(50)]
     texts = [" ".join(words) for words in corpus]
     statistics = CorpusStatistics.of(table(enumerate(texts), DOCS).repartition(3))
-    index = InvertedIndex(TermCounts.of(texts[:20]), statistics)
+    index, everyone = InvertedIndex.of(texts[:20]), np.ones(20, dtype=bool)
+    index = index.weighted(statistics.frequencies[index.terms], statistics)
+    [(_, scores)] = index.scores(Queries.of(*index.terms_of(everyone)), everyone)
+    np.fill_diagonal(scores, 0)
     average = np.mean([len(words) for words in corpus])
 
     def bm25(query: list[str], words: list[str]) -> float:
@@ -62,7 +65,46 @@ def test_scores_equal_the_bm25_formula_with_statistics_of_the_whole_corpus(table
 
     for seed in range(20):
         expected = [bm25(corpus[seed], corpus[other]) * (other != seed) for other in range(20)]
-        assert index.scores(seed) == pytest.approx(expected, rel=1e-4)
+        assert scores[seed] == pytest.approx(expected, rel=1e-4)
+
+
+@pytest.mark.parametrize("hits_at_once", [2**18, 8])
+def test_a_seed_takes_the_best_unused_document_of_any_shard(
+    table, encoder, monkeypatch, hits_at_once
+):
+    prose = Prose(3, vocabulary=150)
+    corpus = [prose.words(prose.randint(10, 30)) for _ in range(45)]
+    holding = Counter(word for words in corpus for word in set(words))
+    average = np.mean([len(words) for words in corpus])
+
+    def bm25(seed: int, other: int) -> float:
+        damping = 1.2 * (0.25 + 0.75 * len(corpus[other]) / average)
+        return sum(
+            math.log((len(corpus) + 1) / (holding[word] + 0.5)) * count * 2.2 / (count + damping)
+            for word, count in Counter(corpus[other]).items()
+            if word in corpus[seed]
+        )
+
+    if hits_at_once < len(corpus):
+        monkeypatch.setattr("farelens.llm.lanes._HITS_AT_ONCE", hits_at_once)
+    docs = table(enumerate(map(" ".join, corpus)), DOCS)
+    pieces = pack_documents(docs, encoder, Packing(window=10**6, shard_words=600)).toPandas()
+    seeds = pieces[pieces.offset == 0].set_index("sequence_id").doc_id
+    assert len(seeds) == 3
+    unused = set(range(len(corpus))) - set(seeds)
+    retrieved = pieces[pieces.offset > 0].sort_values("offset")
+    assert sorted(retrieved.doc_id) == sorted(unused)
+
+    def is_best(piece) -> bool:
+        seed = seeds[piece.sequence_id]
+        best = pytest.approx(max(bm25(seed, other) for other in unused), rel=1e-4)
+        return bm25(seed, piece.doc_id) == best and piece.relevance == best
+
+    while unused:
+        upcoming = retrieved[retrieved.doc_id.isin(unused)].groupby("sequence_id").head(1)
+        taken = {piece.doc_id for piece in upcoming.itertuples() if is_best(piece)}
+        assert taken
+        unused -= taken
 
 
 def test_sequences_hold_documents_of_one_topic(table, encoder):
