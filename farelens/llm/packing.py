@@ -6,24 +6,35 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelens.llm.arrays import from_blobs, joined_ranges, offsets_of, to_blobs
-from farelens.llm.bm25 import INDEX_COLUMNS, INDEX_SCHEMA, CorpusStatistics, InvertedIndex
-from farelens.llm.frames import keyed_texts, settle, text_slices
+from farelens.llm.bm25 import (
+    INDEX_COLUMNS,
+    INDEX_SCHEMA,
+    CorpusStatistics,
+    InvertedIndex,
+    document_frequencies,
+    frequencies_of,
+)
+from farelens.llm.frames import keyed_texts, settle, settle_alone, text_slices
 from farelens.llm.lanes import PLACE, Lanes
 from farelens.llm.retrieval import ShardedIndex
 from farelens.llm.tokenizing import Encoder
-from farelens.workspace import share, transient
+from farelens.session import session_settings
+from farelens.workspace import share
 
 _PIECES = (
     "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, sequence_id BIGINT,"
     " offset BIGINT, relevance DOUBLE, ids BINARY"
 )
-_ENCODED = f"shard BIGINT, doc_ids ARRAY<BIGINT>, lengths BINARY, ids BINARY, {INDEX_SCHEMA}"
-_WEIGHTED = f"shard BIGINT, lengths BINARY, term_counts BINARY, {INDEX_SCHEMA}"
+_ENCODED = (
+    "shard BIGINT, doc_ids ARRAY<BIGINT>, lengths BINARY, ids BINARY, term_counts BINARY,"
+    f" {INDEX_SCHEMA}"
+)
+# The default codec barely shrinks token ids and postings.
+_COMPACT = {"spark.sql.parquet.compression.codec": "zstd"}
 _SLICE_BYTES = 2**21
 # A document weighs this many words more than it has, so that a shard of empty ones is bounded too.
 _WORDS_PER_ROW = 16
@@ -72,14 +83,16 @@ def pack_documents(docs: DataFrame, encoder: Encoder, packing: Packing = Packing
         return spark.createDataFrame([], _PIECES)
     count = -(-(statistics.words + _WORDS_PER_ROW * statistics.documents) // packing.shard_words)
     id_type = np.min_scalar_type(max(encoder.size - 1, packing.separator_id))
-    shards = settle(_encode(docs, share(spark, encoder), count, packing, id_type))
-    with transient(spark):
-        places = _places(settle(_weigh(shards, statistics, count)), count, packing)
+    with session_settings(spark, _COMPACT):
+        shards = settle_alone(
+            spark, lambda: _encode(docs, encoder, statistics, count, packing, id_type)
+        )
+    places = _places(shards, count, packing)
 
     def cut(shard: pa.Table, placed: pa.Table) -> pa.Table:
         return _cut(shard, from_blobs(placed["places"], PLACE)[1], packing.window, id_type)
 
-    tokens = shards.drop(*INDEX_COLUMNS).groupBy("shard")
+    tokens = shards.select("shard", "doc_ids", "lengths", "ids").groupBy("shard")
     return tokens.cogroup(places.groupBy("shard")).applyInArrow(cut, _PIECES)
 
 
@@ -93,22 +106,30 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 
 
 def _encode(
-    docs: DataFrame, encoder: Broadcast[Encoder], count: int, packing: Packing, id_type: np.dtype
+    docs: DataFrame,
+    encoder: Encoder,
+    statistics: CorpusStatistics,
+    count: int,
+    packing: Packing,
+    id_type: np.dtype,
 ) -> DataFrame:
-    """One row for each of `count` shards that has documents, with their tokens and postings."""
+    """One row for each of `count` shards that has documents, with their tokens and their index."""
+    shared_encoder = share(docs.sparkSession, encoder)
 
-    def encode(shard: pa.Table) -> pa.Table:
+    def encode(shard: pa.Table, frequencies: pa.Table) -> pa.Table:
         shard = shard.sort_by([("doc_id", "ascending"), ("hash", "ascending")])
         texts, lengths, tokens = [], [], []
         for _, part in text_slices(shard.to_batches(), slice_bytes=_SLICE_BYTES):
-            offsets, ids = encoder.value.encode(part)
+            offsets, ids = shared_encoder.value.encode(part)
             texts += part
             lengths.append((np.diff(offsets) + 1).astype(np.int32))
             tokens.append(np.insert(ids.astype(id_type), offsets[1:], packing.separator_id))
+        index = InvertedIndex.of(texts).weighted(frequencies_of(frequencies), statistics)
         record = {
             "lengths": np.concatenate(lengths).tobytes(),
             "ids": np.concatenate(tokens).tobytes(),
-            **InvertedIndex.of(texts).record(),
+            "term_counts": np.bincount(index.rows, minlength=len(texts)).astype(np.int32).tobytes(),
+            **index.record(),
         }
         doc_ids = pa.array([shard["doc_id"].to_pylist()], pa.list_(pa.int64()))
         blobs = {name: [blob] for name, blob in record.items()}
@@ -116,35 +137,21 @@ def _encode(
 
     number = F.pmod(F.xxhash64("key"), F.lit(count)).alias("shard")
     sharded = keyed_texts(docs).select(number, "key.*", "text").repartition(count, "shard")
-    return sharded.groupBy("shard").applyInArrow(encode, _ENCODED)
-
-
-def _weigh(shards: DataFrame, statistics: CorpusStatistics, count: int) -> DataFrame:
-    """Each shard's index with BM25 weights, and the `lengths` and `term_counts` of its rows."""
-    shared = share(shards.sparkSession, statistics)
-
-    def weigh(shard: pa.Table) -> pa.Table:
-        [record] = shard.to_pylist()
-        index = InvertedIndex.from_record(record)
-        index = index.weighted(shared.value.frequencies[index.terms], shared.value)
-        rows = len(np.frombuffer(record["lengths"], np.int32))
-        term_counts = np.bincount(index.rows, minlength=rows).astype(np.int32).tobytes()
-        return pa.Table.from_pylist([{**record, "term_counts": term_counts, **index.record()}])
-
-    postings = shards.select("shard", "lengths", *INDEX_COLUMNS).repartition(count, "shard")
-    return postings.groupBy("shard").applyInArrow(weigh, _WEIGHTED)
+    frequencies = settle(document_frequencies(sharded, count)).repartition(count, "shard")
+    both = sharded.groupBy("shard").cogroup(frequencies.groupBy("shard"))
+    return both.applyInArrow(encode, _ENCODED)
 
 
-def _places(weighted: DataFrame, count: int, packing: Packing) -> DataFrame:
+def _places(shards: DataFrame, count: int, packing: Packing) -> DataFrame:
     """For each `shard`, the `places` of its documents."""
-    sizes = weighted.drop(*INDEX_COLUMNS).toArrow().sort_by("shard")
+    sizes = shards.select("shard", "lengths", "term_counts").toArrow().sort_by("shard")
     offsets, lengths = from_blobs(sizes["lengths"], np.int32)
     terms = from_blobs(sizes["term_counts"], np.int32)[1]
     firsts = offsets[np.searchsorted(sizes["shard"].to_numpy(), np.arange(count + 1))]
-    index = ShardedIndex(weighted.select("shard", *INDEX_COLUMNS), firsts)
+    index = ShardedIndex(shards.select("shard", *INDEX_COLUMNS), firsts)
     places = Lanes(lengths, terms, packing.window, packing.query_terms, count).fill(index)
     table = pa.table({"shard": sizes["shard"], "places": to_blobs(offsets, places)})
-    return weighted.sparkSession.createDataFrame(table)
+    return shards.sparkSession.createDataFrame(table)
 
 
 def _cut(shard: pa.Table, places: np.ndarray, window: int, id_type: np.dtype) -> pa.Table:

@@ -10,7 +10,14 @@ import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
-from farelens.llm.bm25 import CorpusStatistics, InvertedIndex, Queries
+from farelens.llm.bm25 import (
+    CorpusStatistics,
+    InvertedIndex,
+    Queries,
+    document_frequencies,
+    frequencies_of,
+)
+from farelens.llm.hashing import hash_words
 from farelens.llm.packing import Packing, assemble_sequences, pack_documents
 from farelens.llm.queries import TRAINING_VOCABULARY, packed_pieces
 from tests.llm.corpus import DOCS, Prose, odd_rows
@@ -48,9 +55,10 @@ def test_scores_equal_the_bm25_formula_with_statistics_of_the_whole_corpus(table
     prose = Prose(1, vocabulary=60)
     corpus = [prose.words(prose.randrange(40)) for _ in range(50)]
     texts = [" ".join(words) for words in corpus]
-    statistics = CorpusStatistics.of(table(enumerate(texts), DOCS).repartition(3))
+    docs = table(enumerate(texts), DOCS).repartition(3).selectExpr("doc_id div 20 AS shard", "text")
+    frequencies = frequencies_of(document_frequencies(docs, 4).where("shard = 0").toArrow())
     index, everyone = InvertedIndex.of(texts[:20]), np.ones(20, dtype=bool)
-    index = index.weighted(statistics.frequencies[index.terms], statistics)
+    index = index.weighted(frequencies, CorpusStatistics.of(docs))
     [(_, scores)] = index.scores(Queries.of(*index.terms_of(everyone)), everyone)
     np.fill_diagonal(scores, 0)
     average = np.mean([len(words) for words in corpus])
@@ -107,6 +115,15 @@ def test_a_seed_takes_the_best_unused_document_of_any_shard(
         unused -= taken
 
 
+def test_words_whose_hashes_end_alike_do_not_match(table, encoder):
+    words = pd.Series([f"word{number}" for number in range(400_000)])
+    endings = pd.Series(hash_words(list(words))[1].astype(np.uint32))
+    one, other = words[endings == endings[endings.duplicated()].iloc[0]]
+    pieces = pack_documents(table(enumerate([one, other, one]), DOCS), encoder).toPandas()
+    relevance = pieces.set_index("doc_id").relevance.dropna().to_dict()
+    assert relevance == pytest.approx({2: math.log(4 / 2.5)}, rel=1e-4)
+
+
 def test_sequences_hold_documents_of_one_topic(table, encoder):
     topics = [Prose(seed, vocabulary=15) for seed in range(20)]
     docs = table([(index, topics[index % 20].line(30)) for index in range(600)], DOCS)
