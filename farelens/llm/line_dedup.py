@@ -31,9 +31,10 @@ class EditBound:
     """How far two lines may differ and still count as the same.
 
     They may be `edits` insertions, deletions or substitutions of a `unit` apart, where a word is
-    anything between white space. Lines of fewer than `units_per_edit * edits` units must be equal,
-    so the default asks for a similarity of 0.8. The variants of a line grow as its length to the
-    power of `edits`, which makes more than two edits costly.
+    anything between white space. Lines of fewer than `units_per_edit * edits` units must be equal.
+    The bound does not grow with the line: by default, five words need a similarity of 0.8, fifty
+    need 0.98, and lines that are two words apart both stay. The variants of a line grow as its
+    length to the power of `edits`, which makes even two edits costly on long lines.
     """
 
     edits: int = 1
