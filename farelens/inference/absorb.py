@@ -4,12 +4,16 @@ The factor with more levels is removed exactly, by demeaning within its groups.
 the other then solve a sparse linear system, which preconditioned conjugate gradients handle in a
 few dozen steps where alternating demeaning (Gaure 2013) can take thousands. All vectors stay in
 Spark, checkpointed at each step, and only dot products are collected.
+
+A step carries information across one link, so a long chain of levels would take as many steps as
+it has links. When progress shows that, the thin parts of the `network` are eliminated exactly.
 """
 
 from __future__ import annotations
 
+import itertools
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,6 +21,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelens.inference import tiles
+from farelens.inference.moments import PerValue
+from farelens.inference.network import arms_of, network_of, node_of, reduce_network
 from farelens.workspace import (
     Intermediates,
     Measured,
@@ -30,9 +37,15 @@ from farelens.workspace import (
 
 logger = logging.getLogger(__name__)
 
+# The iteration has stalled if, after its first steps, each has left more than this share of the
+# squared residual on average. These settings choose between solvers, and change no result.
+_FIRST_STEPS, _SLOWEST_DECLINE = 10, 0.65
+# Levels with up to this many links are then eliminated, and this many blocks of others inverted.
+_MOST_ARMS, _DIRECT_BLOCKS = 32, 4
+
 
 class ConvergenceError(RuntimeError):
-    """The effects were not absorbed to the requested precision."""
+    """The effects were not absorbed within the number of steps that the caller allowed."""
 
 
 @dataclass(frozen=True)
@@ -56,13 +69,13 @@ class Absorbed:
 
 
 def absorb_two_way(
-    pairs: DataFrame, factors: Sequence[str], width: int, tolerance: float, max_steps: int
+    pairs: DataFrame, factors: Sequence[str], width: int, tolerance: float, max_steps: int | None
 ) -> Absorbed:
     """Take the least-squares effects of two factors out of each of `width` values.
 
     `pairs` is a stored table of `group_moments` by both factors.
     """
-    each = _PerValue(width)
+    each = PerValue(width)
     tasks = {factor: partial(_summarise_groups, pairs, factor, each) for factor in factors}
     summaries = run_together(pairs.sparkSession, tasks)
     n_levels = {factor: summary.rows for factor, summary in summaries.items()}
@@ -78,8 +91,14 @@ def absorb_two_way(
     # The solver's state has the rows of a factor's summary, and under three times its columns.
     system = _System(links, each, state_bytes=3 * summaries[level].size_bytes)
     inside, squares = each.metric(groups, "inside"), each.metric(groups, "squares")
-    with cached(system.links):
-        own, variation = system.solve(inside, squares, tolerance, max_steps)
+
+    def iterate(system: _System, patient: bool = True) -> tuple[DataFrame | None, np.ndarray]:
+        with cached(system.links):
+            return system.solve(inside, squares, tolerance, max_steps, patient)
+
+    own, variation = iterate(system, patient=False)
+    if own is None:
+        own = stage(_solve_by_elimination(links, each, iterate))
 
     rest = system.with_vector(pairs, own, "left").selectExpr(
         "*", *each("_mean# - coalesce(_own#, 0D) AS _rest#")
@@ -97,7 +116,7 @@ def absorb_two_way(
     return Absorbed(net, effects, groups.metrics["n"] or 0, n_levels, variation, squares)
 
 
-def _summarise_groups(pairs: DataFrame, factor: str, each: _PerValue) -> Measured:
+def _summarise_groups(pairs: DataFrame, factor: str, each: PerValue) -> Measured:
     figures = each(
         "sum(_n * _mean#) / sum(_n) AS _centre#",
         "sum(_scatter#_#) AS inside#",
@@ -108,17 +127,30 @@ def _summarise_groups(pairs: DataFrame, factor: str, each: _PerValue) -> Measure
     return measure(groups, n=F.sum("_group_n"), **totals)
 
 
-@dataclass(frozen=True)
-class _PerValue:
-    """Repeats SQL for each of the values, with the value's number in place of `#`."""
-
-    count: int
-
-    def __call__(self, *templates: str) -> list[str]:
-        return [text.replace("#", str(i)) for text in templates for i in range(self.count)]
-
-    def metric(self, measured: Measured, name: str) -> np.ndarray:
-        return np.array([measured.metrics[key] or 0.0 for key in self(f"{name}#")])
+def _solve_by_elimination(
+    links: DataFrame, each: PerValue, iterate: Callable[[_System], tuple[DataFrame, np.ndarray]]
+) -> DataFrame:
+    """The effects that `_System.solve` gives, with the thin parts of the panel solved exactly."""
+    network = network_of(links, "_level", "_group", "_value", each)
+    reduction = reduce_network(network, each, tiles.TILE_NODES, lambda nodes: _MOST_ARMS)
+    nodes = reduction.core_nodes
+    logger.info("eliminated %d levels exactly, which leaves %d", reduction.eliminated, nodes)
+    if nodes <= _DIRECT_BLOCKS * tiles.TILE_NODES:
+        core = stage(tiles.InvertedNetwork(reduction.core, nodes, each).potentials())
+    else:
+        # A link acts like a group of two levels, each with twice its weight and half its gap.
+        halves = arms_of(reduction.core, each).selectExpr(
+            "node AS _level",
+            "(least(node, other), greatest(node, other)) AS _group",
+            "4 * weight AS _group_n",
+            "2 * weight AS _n",
+            *each("gap# / 2 AS _value#"),
+        )
+        own, _ = iterate(_System(halves, each, state_bytes=8 * (3 + 7 * each.count) * nodes))
+        core = own.toDF("node", *each("potential#"))
+    levels = links.select("_level").distinct().withColumn("node", node_of("_level"))
+    found = levels.join(reduction.potentials(core), "node")
+    return found.selectExpr("_level", *each("potential# AS _own#"))
 
 
 class _System:
@@ -128,7 +160,7 @@ class _System:
         links: One row per level and group that holds other levels too, with its `_n` rows.
     """
 
-    def __init__(self, links: DataFrame, each: _PerValue, state_bytes: int) -> None:
+    def __init__(self, links: DataFrame, each: PerValue, state_bytes: int) -> None:
         self._each = each
         self._state_bytes = state_bytes
         self.links = links
@@ -136,21 +168,27 @@ class _System:
             self.links = links.repartition("_group").sortWithinPartitions("_group")
 
     def solve(
-        self, inside: np.ndarray, squares: np.ndarray, tolerance: float, max_steps: int
-    ) -> tuple[DataFrame, np.ndarray]:
+        self,
+        inside: np.ndarray,
+        squares: np.ndarray,
+        tolerance: float,
+        max_steps: int | None,
+        patient: bool,
+    ) -> tuple[DataFrame | None, np.ndarray]:
         """Each linked level's effect `_own<i>`, and each value's variation about its group means.
 
         `inside` is the part of that variation that lies within pairs. This is the arrangement of
         conjugate gradients by Chronopoulos and Gear (1989), in which both dot products of a step
-        come from one pass. Only the files of the latest step are kept.
+        come from one pass. Only the files of the latest step are kept. Unless it is `patient`, it
+        gives up once it has stalled, and returns no effects.
         """
         spark = self.links.sparkSession
         with Intermediates(spark).collecting() as superseded:
             state, between = self._initial_state()
         variation = unexplained = inside + between
         rounding_noise = 1e-8 * variation + 1e-10 * squares
-        last_norm = last_length = np.full(self._each.count, np.inf)
-        for step in range(max_steps):
+        last_norm = last_length = on_course = np.full(self._each.count, np.inf)
+        for step in itertools.islice(itertools.count(), max_steps):
             with Intermediates(spark).collecting() as latest:
                 applied = self._apply(state)
             superseded.release()
@@ -163,6 +201,10 @@ class _System:
                 effects = stage(effects)
                 latest.release()
                 return effects, variation
+            on_course = norm if step == 0 else on_course * _SLOWEST_DECLINE
+            if not patient and step >= _FIRST_STEPS and (norm > on_course)[active].any():
+                latest.release()
+                return None, variation
             with np.errstate(divide="ignore", invalid="ignore"):
                 carry = np.where(active, norm / last_norm, 0)
                 length = np.where(active, norm / (energy - carry * norm / last_length), 0)

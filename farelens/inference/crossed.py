@@ -1,7 +1,7 @@
 """Least squares net of unit effects and of a second factor's, with the exact rank of the design.
 
-Either may have any number of levels. A second factor with few levels is solved for directly, and
-any other by iteration; the results are the same.
+Either may have any number of levels, linked in any pattern. A second factor with few levels is
+solved for directly, and any other by `absorb`; the results are the same.
 """
 
 from __future__ import annotations
@@ -9,10 +9,11 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelens.inference.coefficients import Coefficients, cluster_scale, quotient
+from farelens.inference.network import node_of
 from farelens.inference.terms import Factor, Model
 from farelens.inference.two_way import NetFit, fit_pairs
 from farelens.inference.within import fit_entries, pool_units, unit_entries, unit_means
@@ -67,7 +68,7 @@ def _iterate(pairs: DataFrame, model: Model, with_effects: bool) -> CrossedFit:
     with Intermediates(pairs.sparkSession).collecting() as scaffolding:
         pairs = stage(pairs)
         fit = fit_pairs(pairs, model)
-        links = pairs.select(_node("_unit").alias("left"), _node("_period").alias("right"))
+        links = pairs.select(node_of("_unit").alias("left"), node_of("_period").alias("right"))
         parts = connected_components(links)
     n_parts = parts.select("component").distinct().count()
     effects = stage(_unit_effects(fit, parts)) if with_effects else None
@@ -85,7 +86,7 @@ def _iterate(pairs: DataFrame, model: Model, with_effects: bool) -> CrossedFit:
 def _unit_effects(fit: NetFit, parts: DataFrame) -> DataFrame:
     def effects_of(factor: str) -> DataFrame:
         effect = " + ".join(f"{weight}D * _effect{i}" for i, weight in enumerate(fit.residual))
-        own = fit.net.effects[factor].withColumns({"node": _node(factor), "_own": F.expr(effect)})
+        own = fit.net.effects[factor].withColumns({"node": node_of(factor), "_own": F.expr(effect)})
         return own.join(parts, "node")
 
     levels = effects_of("_period")
@@ -94,7 +95,3 @@ def _unit_effects(fit: NetFit, parts: DataFrame) -> DataFrame:
     anchors = ranked.groupBy("component").agg(F.max_by("_own", "_preference").alias("_anchor"))
     units = effects_of("_unit").join(measure(anchors).for_join(), "component")
     return units.selectExpr("_unit AS unit", "_n AS n", "_own + _anchor AS effect")
-
-
-def _node(factor: str) -> Column:
-    return F.xxhash64(F.lit(factor), factor)

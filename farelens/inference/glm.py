@@ -28,12 +28,12 @@ from farelens.inference.coefficients import (
     quotient,
 )
 from farelens.inference.families import LOGIT, Family, Logit
-from farelens.inference.rowwise import CellEvaluator
+from farelens.inference.rowwise import CellEvaluator, sum_by_cell
 from farelens.inference.sandwich import clustered_covariance, weighted_products
 from farelens.inference.summary import CellSummary, summarise_models
 from farelens.inference.terms import Model
 from farelens.operators.missing import drop_missing
-from farelens.workspace import cached
+from farelens.workspace import cached, transient
 
 # The maximum is reached when the next step is below this many standard errors...
 _STEP_IN_ERRORS = 1e-7
@@ -291,8 +291,9 @@ def _likelihood(
     @np.errstate(invalid="ignore", over="ignore")
     def evaluate(position: np.ndarray) -> _Point:
         solution = replace(linear, rotated=position)
-        rows = cells.evaluate(counted, {"_eta": solution.coef})
-        by_cell = family.contributions(rows).groupBy("_cell").agg(*sums).toArrow()
+        with transient(used.sparkSession):
+            rows = cells.evaluate(counted, {"_eta": solution.coef})
+            by_cell = sum_by_cell(family.contributions(rows), sums)
         if by_cell["_invalid"].to_numpy().any():
             allowed = family.support.replace("_y", summary.design.model.outcome)
             raise ValueError(f"a {type(family).__name__} model needs {allowed}")

@@ -16,6 +16,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelens.names import quote_all
+from farelens.workspace import Measured
+
+
+@dataclass(frozen=True)
+class PerValue:
+    """Repeats SQL for each of `count` values, with the value's number in place of `#`."""
+
+    count: int
+
+    def __call__(self, *templates: str) -> list[str]:
+        return [text.replace("#", str(i)) for text in templates for i in range(self.count)]
+
+    def metric(self, measured: Measured, name: str) -> np.ndarray:
+        """The figures `<name><i>` of a measured table, which are 0 if it has no rows."""
+        return np.array([measured.metrics[key] or 0.0 for key in self(f"{name}#")])
 
 
 def index_pairs(width: int) -> list[tuple[int, int]]:

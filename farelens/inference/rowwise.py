@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,14 +14,18 @@ from farelens.functions.lists import constant_list
 from farelens.inference.blocks import times
 from farelens.inference.design import Design
 from farelens.inference.moments import index_pairs, matrices, vectors
-from farelens.workspace import broadcast_if_small
+from farelens.workspace import broadcast_if_small, stage
+
+# The numbers of up to this many cells are constants of the plan, which saves a join per pass.
+INLINE_CELLS = 256
 
 
 class CellEvaluator:
     """Evaluates functions of the design row x on encoded rows, without building x.
 
     Within a cell, x is linear in z = (1, centred variables). So x b and |x M|^2 need only a few
-    numbers per cell, which each row looks up by its cell number.
+    numbers per cell, which each row looks up by its cell number. They are a stored table unless
+    the cells are few, so the size of a plan does not grow with the number of levels.
     """
 
     def __init__(self, design: Design, codes: np.ndarray, centre: np.ndarray) -> None:
@@ -47,10 +51,8 @@ class CellEvaluator:
         if not factors:
             return rows.withColumn("_cell", F.lit(0))
         levels = {f: self._design.levels[i].take(self._codes[:, i]) for i, f in enumerate(factors)}
-        cells = pa.table({**levels, "_cell": np.arange(len(self._codes), dtype=np.int32)})
         schema = StructType([rows.schema[factor] for factor in factors]).add("_cell", "integer")
-        numbers = broadcast_if_small(rows.sparkSession.createDataFrame(cells, schema), cells.nbytes)
-        return rows.join(numbers, factors, "left").drop(*factors)
+        return rows.join(self._table(rows, levels, schema), factors, "left").drop(*factors)
 
     def evaluate(
         self,
@@ -60,15 +62,14 @@ class CellEvaluator:
     ) -> DataFrame:
         """Add z as `_z<i>`, x b for each `linear` b, and |x M|^2 for each `squared` M.
 
-        Rows with a missing input or an unknown level get nulls. The numbers enter as constant
-        lists, so a pass with new coefficients reuses the code that Spark has already compiled.
+        Rows with a missing input or an unknown level get nulls.
         """
+        per_cell: dict[str, np.ndarray] = {}
 
         def dot(weights: np.ndarray, first: int = 0) -> str:
-            return " + ".join(
-                f"get({constant_list(weights[:, slot].tolist(), 'DOUBLE')}, _cell) * _z{slot}"
-                for slot in range(first, self.width)
-            )
+            names = {slot: f"_w{len(per_cell)}_{slot}" for slot in range(first, self.width)}
+            per_cell.update({name: weights[:, slot] for slot, name in names.items()})
+            return " + ".join(f"{name} * _z{slot}" for slot, name in names.items())
 
         forms = {name: dot(self.weights(vector)) for name, vector in linear.items()}
         norms = {}
@@ -81,9 +82,10 @@ class CellEvaluator:
 
         z = {"_z0": "1D"}
         z |= {f"_z{i + 1}": f"_x{i} - ({mean}D)" for i, mean in enumerate(self._centre.tolist())}
+        rows = self._look_up(located, per_cell)
         for step in filter(None, (z, forms, norms)):
-            located = located.selectExpr("*", *(f"{sql} AS {name}" for name, sql in step.items()))
-        return located
+            rows = rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in step.items()))
+        return rows.drop(*per_cell)
 
     def vector_sums(self, weight: str) -> list[Column]:
         """Aggregates `_vector<i>` for the sum of weight * z."""
@@ -104,6 +106,29 @@ class CellEvaluator:
         levels, basis = self._rotated_basis(sums, whitener)
         return self.blocks.total(levels, basis.mT @ matrices(sums, "_matrix", self.width) @ basis)
 
+    def _look_up(self, located: DataFrame, per_cell: Mapping[str, np.ndarray]) -> DataFrame:
+        """Add the numbers of each row's cell."""
+        if len(self._codes) > INLINE_CELLS:
+            return located.join(self._table(located, per_cell), "_cell", "left")
+        lists = {name: constant_list(each.tolist(), "DOUBLE") for name, each in per_cell.items()}
+        return located.selectExpr("*", *(f"get({lists[name]}, _cell) AS {name}" for name in lists))
+
+    def _table(
+        self, rows: DataFrame, per_cell: Mapping[str, Sequence], schema: StructType | None = None
+    ) -> DataFrame:
+        """These columns beside each `_cell`, to join to `rows`: broadcast only if that is small."""
+        cells = pa.table({**per_cell, "_cell": np.arange(len(self._codes), dtype=np.int32)})
+        table = rows.sparkSession.createDataFrame(cells, schema)
+        # Until it is written, a table made from local values is carried inside every plan.
+        return broadcast_if_small(stage(table) if len(cells) > INLINE_CELLS else table, cells.nbytes)
+
     def _rotated_basis(self, sums: pa.Table, whitener: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         cells = sums["_cell"].to_numpy()
         return self.levels[cells], self.basis[cells] @ whitener[self.levels[cells]]
+
+
+def sum_by_cell(rows: DataFrame, sums: Sequence[Column]) -> pa.Table:
+    """Collect these aggregates for each `_cell` of evaluated rows."""
+    # Grouping by the join's own key would keep Spark from splitting a very large cell in the join.
+    by_cell = rows.groupBy(F.expr("-_cell AS _key")).agg(*sums)
+    return by_cell.withColumn("_cell", -F.col("_key")).toArrow()

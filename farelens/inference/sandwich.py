@@ -15,19 +15,19 @@ from farelens.inference.algebra import BlockLeastSquares
 from farelens.inference.blocks import times
 from farelens.inference.group_products import expand, sum_over_groups
 from farelens.inference.moments import index_pairs, vectors
-from farelens.inference.rowwise import CellEvaluator
+from farelens.inference.rowwise import CellEvaluator, sum_by_cell
 from farelens.inference.summary import CellSummary
 
 # The power of (1 - leverage) that each kind divides a squared residual by.
 LEVERAGE_POWERS = {"HC0": 0, "HC2": 1, "HC3": 2}
 # A row this close to leverage 1 is fitted exactly by construction, and says nothing about noise.
-_FULL_LEVERAGE = 1 - 1e-9
+FULL_LEVERAGE = 1 - 1e-9
 
 
 def robust_weight_sql(kind: str) -> str:
     """SQL for a row's weight in a robust covariance, from its `_y`, `_fit` and `_leverage`."""
     discount = " * ".join(["1D", *["(1 - _leverage)"] * LEVERAGE_POWERS[kind]])
-    return f"if(_leverage < {_FULL_LEVERAGE}D, (_y - _fit) * (_y - _fit) / ({discount}), 0D)"
+    return f"if(_leverage < {FULL_LEVERAGE}D, (_y - _fit) * (_y - _fit) / ({discount}), 0D)"
 
 
 def robust_covariance(
@@ -46,8 +46,8 @@ def weighted_products(
     rows: DataFrame, cells: CellEvaluator, whitener: np.ndarray, weight: str
 ) -> np.ndarray:
     """The sum over evaluated rows of x x' times the SQL `weight`."""
-    by_cell = rows.withColumn("_weight", F.expr(weight)).groupBy("_cell")
-    return cells.matrix_total(by_cell.agg(*cells.matrix_sums("_weight")).toArrow(), whitener)
+    weighted = rows.withColumn("_weight", F.expr(weight))
+    return cells.matrix_total(sum_by_cell(weighted, cells.matrix_sums("_weight")), whitener)
 
 
 def clustered_covariance(
@@ -97,6 +97,6 @@ def _from_cell_moments(summary: CellSummary, solution: BlockLeastSquares, power:
     leverage = (rows * rows).sum(axis=1)
     misfit = moments.mean[:, 0] - (rows * solution.rotated[levels]).sum(axis=1)
     squares = moments.scatter[:, 0, 0] + moments.n * misfit**2
-    informative = leverage < _FULL_LEVERAGE
+    informative = leverage < FULL_LEVERAGE
     weights = informative * squares / np.where(informative, 1 - leverage, 1) ** power
     return solution.blocks.total(levels, weights[:, None, None] * rows[:, :, None] * rows[:, None])

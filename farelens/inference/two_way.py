@@ -19,7 +19,6 @@ from farelens.workspace import measure, stage, transient
 logger = logging.getLogger(__name__)
 
 TOLERANCE = 1e-9
-MAX_STEPS = 1000
 
 
 @dataclass(frozen=True)
@@ -68,7 +67,7 @@ def fit_two_way(
     period: str,
     *,
     tolerance: float = TOLERANCE,
-    max_steps: int = MAX_STEPS,
+    max_steps: int | None = None,
 ) -> TwoWayFit:
     """Fit numeric terms plus one effect per `unit` and one per `period`.
 
@@ -78,7 +77,7 @@ def fit_two_way(
 
     Args:
         tolerance: How much of the effects may remain in a column, relative to its spread.
-        max_steps: Raise `ConvergenceError` if the effects are not absorbed by then.
+        max_steps: If given, raise `ConvergenceError` when an iteration takes longer.
     """
     if model.factors:
         raise ValueError("fit_two_way takes numeric terms only; use fit_within for small factors")
@@ -95,7 +94,7 @@ def fit_two_way(
 
 
 def fit_pairs(
-    pairs: DataFrame, model: Model, tolerance: float = TOLERANCE, max_steps: int = MAX_STEPS
+    pairs: DataFrame, model: Model, tolerance: float = TOLERANCE, max_steps: int | None = None
 ) -> NetFit:
     """Fit from a stored table of `group_moments` by `_unit` and `_period`."""
     width = len(model.variables) + 1

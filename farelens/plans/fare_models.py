@@ -13,6 +13,7 @@ from farelens.functions.numeric import constant
 from farelens.inference.crossed import fit_crossed
 from farelens.inference.diagnostics import residual_diagnostics
 from farelens.inference.effects import AbsorbedFit
+from farelens.inference.leverage import fit_crossed_robust
 from farelens.inference.linear import fit_ols, fit_ols_models
 from farelens.inference.lines import compare_lines, fit_lines
 from farelens.inference.scoring import predict, residuals
@@ -103,6 +104,20 @@ def fare_fixed_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return inline_table(spark, [row])
 
 
+def fare_two_way_hc3(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price per mile net of driver and city effects, with an HC3 error and its interval.
+
+    A ride's leverage is taken in the whole design. `n_leverage_one` counts the rides that it fits
+    exactly, such as a driver's only one, which add nothing to the error.
+    """
+    rides = read_table(spark, data_dir, "rides")
+    fit = fit_crossed_robust(rides, DISTANCE_MODEL, "driver_id", "city")
+    slope = asdict(fit.coefficients.estimate("distance_mi"))
+    row = {name: slope[name] for name in ("coef", "se", "ci_low", "ci_high", "p")}
+    counts = {"n": fit.n, "n_leverage_one": fit.n_leverage_one, "design_rank": fit.rank}
+    return inline_table(spark, [row | counts])
+
+
 def driver_fare_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's effect in `fare_fixed_effects`: their base fare net of distance and city."""
     rides = read_table(spark, data_dir, "rides")
@@ -134,15 +149,17 @@ def surge_premium_within_driver(
     return inline_table(spark, rows, schema)
 
 
-def fare_panel_two_way(spark: SparkSession, data_dir: str) -> DataFrame:
+def fare_panel_two_way(
+    spark: SparkSession, data_dir: str, max_steps: int | None = 1000
+) -> DataFrame:
     """The price per mile net of one effect per driver and one per distinct pickup time.
 
     `se` is the error clustered by driver, `se_uncorrected`, times the square root of
     G/(G-1) * (n-1)/(n-k), for G drivers and k = 1 + periods. Raises `ConvergenceError` if the
-    effects cannot be absorbed.
+    effects are not absorbed within `max_steps`; with None, it takes as many as they need.
     """
     rides = read_table(spark, data_dir, "rides")
-    fit = fit_two_way(rides, DISTANCE_MODEL, unit="driver_id", period="pickup_at")
+    fit = fit_two_way(rides, DISTANCE_MODEL, "driver_id", "pickup_at", max_steps=max_steps)
     slope = fit.clustered.estimate("distance_mi")
     row = {
         "coef": slope.coef,

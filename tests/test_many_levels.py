@@ -7,6 +7,9 @@ import pandas as pd
 import pytest
 
 from farelens.catalog import TABLE_JOBS
+from farelens.inference.linear import fit_ols
+from farelens.inference.scoring import predict
+from farelens.inference.terms import Factor, Model
 from farelens.plans import fare_models, outcome_models
 from farelens.streaming import jobs
 from tests.support.compare import assert_same_rows
@@ -120,3 +123,45 @@ def test_fit_statistics_and_fixed_effects_with_sixty_thousand_cities(spark, tmp_
     errors = np.sqrt(variances * (fit.n - 1) / (fit.n - rank))
     expected = [(fit.coef[0], *errors, fit.n, 60_000, 60_000, rank)]
     assert_same_rows(fare_models.fare_fixed_effects(spark, str(tmp_path)), expected)
+
+
+def test_robust_errors_and_scores_with_sixty_thousand_cities(spark, tmp_path):
+    rides = made_up_rides(cities=60_000, per_city=4)
+    rides.to_parquet(tmp_path / "rides.parquet")
+    net, measures = net_of(rides, "city"), ["distance_mi", "duration_min"]
+    fit = Ols(net[measures], net.fare_usd)
+    leverage = 1 / 4 + (fit.x * fit.projector.T).sum(axis=1)
+    se = np.sqrt(fit.projector**2 @ (fit.residuals / (1 - leverage)) ** 2)
+    terms = fare_models.fare_model_hc3(spark, str(tmp_path)).toPandas().set_index("term")
+    assert len(terms) == 60_002 and (terms.se > 0).all()
+    assert_same_rows(terms.loc[measures, ["coef", "se"]], zip(fit.coef, se))
+
+    # Every city has both outcomes, in shares of a quarter to three quarters.
+    city, place = np.divmod(rides.index, 4)
+    accepted = ((place + city // 3) % 4 <= city % 3).astype("int32")
+    requests = rides.assign(request_id=rides.index, accepted=accepted)
+    requests.to_parquet(tmp_path / "ride_requests.parquet")
+    scores = outcome_models.acceptance_scores(spark, str(tmp_path)).toPandas()
+    miss = requests.accepted - scores.set_index("request_id").probability
+    assert np.abs([*miss.groupby(city).sum(), miss @ rides.distance_mi]).max() < 1e-6
+
+
+def test_the_size_of_a_plan_does_not_grow_with_the_levels(spark):
+    def plan_size(levels: int) -> int:
+        df = spark.range(3 * levels).selectExpr("id DIV 3 AS g", "sin(id) AS x", "cos(id) AS y")
+        scored = predict(fit_ols(df, Model("y", ["x", Factor("g")])), df)
+        plan = scored._jdf.queryExecution().optimizedPlan().toString()
+        assert "LocalRelation" not in plan
+        return len(plan)
+
+    assert plan_size(30_000) < 1.1 * plan_size(300)
+
+
+@pytest.mark.parametrize("query", ["fare_model_hc3", "acceptance_logit_clustered"])
+def test_weights_too_large_to_broadcast_give_the_same_fit(
+    spark, datasets, request, monkeypatch, query
+):
+    inline = TABLE_JOBS[query](spark, datasets["awkward"])
+    monkeypatch.setattr("farelens.inference.rowwise.INLINE_CELLS", 0)
+    request.getfixturevalue("many_tasks")
+    assert_same_rows(TABLE_JOBS[query](spark, datasets["awkward"]), inline)

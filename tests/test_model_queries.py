@@ -117,6 +117,14 @@ def test_absorbed_effects_equal_dummies(spark, folder, rides):
     )
 
 
+def test_two_way_hc3_equals_dummies(spark, folder, rides):
+    used = complete(rides, "driver_id", "city", "fare_usd", "distance_mi")
+    fit = Ols(design(used, ["distance_mi"], "driver_id", "city"), used.fare_usd)
+    exact = int(((fit.x * fit.projector.T).sum(axis=1) > 1 - 1e-9).sum())
+    expected = fit.table(fit.robust()).assign(n_leverage_one=exact, design_rank=fit.k)
+    check(fare_models.fare_two_way_hc3(spark, folder), expected.loc[["distance_mi"]])
+
+
 def test_driver_effects_equal_the_dummy_coefficients(spark, folder, rides):
     used = complete(rides, "driver_id", "city", "fare_usd", "distance_mi")
     sizes = used.groupby("driver_id").size()
