@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import functools
-import math
+import itertools
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
@@ -15,18 +15,23 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from farelens.names import Names, as_column, as_list, quote_all
 from farelens.operators.batches import sorted_groups
+from farelens.operators.group_tasks import (
+    GroupFunction,
+    apply_whole,
+    arrow_schema,
+    slices,
+    stacked,
+    with_keys,
+)
 from farelens.operators.keys import grouped_rows, join_on_keys, salt_sql, shuffle_partitions
 from farelens.operators.missing import drop_missing, nan_to_null
+from farelens.operators.stretches import Sequential, apply_in_stretches
 from farelens.workspace import measure, stage
 
-# From the rows of a group, without its key columns, to any number of result rows.
-GroupFunction = Callable[[pa.Table], pa.Table]
-
 # By default, a function that declares how its parts combine gets pieces of about this many rows.
 PIECE_ROWS = 50_000
 
@@ -75,11 +80,13 @@ class Decomposable:
         shrink: From any part of a group to fewer rows with the same columns, without changing
             what `function` gives for the whole. "The five largest" is its own `shrink`.
         piece_rows: The size above which a group is shared between tasks. It changes no result.
+        columns: If given, the only ones that both functions read. The others are not even scanned.
     """
 
     function: GroupFunction
     shrink: GroupFunction
     piece_rows: int = PIECE_ROWS
+    columns: Sequence[str] | None = None
 
     def __call__(self, group: pa.Table) -> pa.Table:
         return self.function(group)
@@ -99,19 +106,31 @@ def apply_to_groups(
     schema: str,
     *,
     keep_missing_keys: bool = False,
+    whole_rows: bool = False,
 ) -> DataFrame:
     """Run `function` on each group, and return the group's keys beside each row it gives.
 
     `schema` names the columns that `function` returns. A plain function gets each group whole,
     whatever its size, so one task must be able to hold the largest: select only the columns that
-    it needs. A `Decomposable` one has no such limit, as many tasks share a large group.
+    it needs. A `Decomposable` or `Sequential` one has no such limit, as many tasks share a large
+    group. The table is scanned twice at most.
+
+    Args:
+        whole_rows: Give the function the key columns too. Keys that it returns are not added again.
     """
-    keys = as_list(by)
+    keys, returned = as_list(by), StructType.fromDDL(schema)
     rows = nan_to_null(grouped_rows(df, keys, keep_missing_keys))
+    apply = apply_in_stretches if isinstance(function, Sequential) else apply_whole
     if isinstance(function, Decomposable):
-        rows = _shrink_large_groups(rows, keys, function.shrink, function.piece_rows)
-    together = rows.repartition(*quote_all(keys))
-    return _apply_by_key(together, keys, function, StructType.fromDDL(schema))
+        read = [name for name in rows.columns if name in [*keys, *(function.columns or [name])]]
+        rows, apply = rows.select(quote_all(read)), _apply_in_pieces
+    if not whole_rows:
+        return apply(rows, keys, function, returned)
+
+    twins = {f"_group{index}": key for index, key in enumerate(keys)}
+    rows = rows.withColumns({twin: as_column(key) for twin, key in twins.items()})
+    lacking = [F.col(twin).alias(key) for twin, key in twins.items() if key not in returned.names]
+    return apply(rows, list(twins), function, returned).select(*lacking, *quote_all(returned.names))
 
 
 @dataclass(frozen=True)
@@ -184,53 +203,49 @@ def _reduce_groups(rows: DataFrame, keys: Sequence[str], one_row: GroupFunction)
     return apply_to_groups(rows, keys, one_row, "_result DOUBLE", keep_missing_keys=True)
 
 
-def _shrink_large_groups(
-    rows: DataFrame, keys: Sequence[str], shrink: GroupFunction, piece_rows: int
+def _apply_in_pieces(
+    rows: DataFrame, keys: list[str], function: Decomposable, schema: StructType
 ) -> DataFrame:
-    """The same groups, with each large one shrunk piece by piece for as long as that helps."""
+    """One scan of the keys finds the large groups. A second shrinks those, and finishes the rest."""
+    limit = function.piece_rows
     sizes = rows.groupBy(quote_all(keys)).agg(F.count("*").alias("_rows"))
-    large = measure(sizes.where(F.col("_rows") > piece_rows), total=F.sum("_rows"))
+    large = measure(sizes.where(F.col("_rows") > limit), total=F.sum("_rows"))
     if not large.rows:
-        return rows
-    total = large.metrics["total"]
-    ordinary = join_on_keys(rows, large.for_join(), keys, "left_anti")
-    piece = F.expr(salt_sql(rows, parts=f"ceil(_rows / {piece_rows})"))
-    pieces = join_on_keys(rows, large.for_join(), keys).withColumn("_piece", piece).drop("_rows")
-    # The task count is explicit, or Spark would merge pieces again that compress well.
-    tasks = min(total // piece_rows + 1, shuffle_partitions(rows))
-    pieces = pieces.repartition(tasks, *quote_all(keys), "_piece")
-    reduced = _apply_by_key(pieces, [*keys, "_piece"], shrink, rows.drop(*keys).schema, piece_rows)
-    shrunk = stage(reduced.drop("_piece"))
-    if piece_rows < shrunk.count() <= total / 2:
-        shrunk = _shrink_large_groups(shrunk, keys, shrink, piece_rows)
-    return ordinary.unionByName(shrunk)
-
-
-def _apply_by_key(
-    df: DataFrame,
-    keys: Sequence[str],
-    function: GroupFunction,
-    schema: StructType,
-    cut_above: float = math.inf,
+        return apply_whole(rows, keys, function, schema)
+
+    piece = F.expr(salt_sql(rows, parts=f"ceil(_rows / {limit})"))
+    pieces = join_on_keys(rows, large.for_join(), keys, "left").withColumn("_piece", piece)
+    outcomes = stage(_finish_or_shrink(pieces.drop("_rows"), keys, function, schema))
+    finished, shrunk = (
+        outcomes.where(f"{part} IS NOT NULL").select(*quote_all(keys), f"{part}.*")
+        for part in ("_finished", "_shrunk")
+    )
+    again = limit < shrunk.count() <= large.metrics["total"] / 2
+    finish = _apply_in_pieces if again else apply_whole
+    return finished.union(finish(shrunk, keys, function, schema))
+
+
+def _finish_or_shrink(
+    pieces: DataFrame, keys: list[str], function: Decomposable, schema: StructType
 ) -> DataFrame:
-    """Run `function` on each group, or on parts of a group that has more than `cut_above` rows.
-
-    The table must be partitioned by the keys. Many groups cross to Python in one Arrow batch;
-    `applyInPandas` would send each on its own.
-    """
-    key_names = list(keys)
-    output = StructType([*(df.schema[key] for key in keys), *schema]).toNullable()
-    result_schema = to_arrow_schema(schema.toNullable())
+    """Beside the keys, each `_finished` row of a whole group or `_shrunk` row of a `_piece`."""
+    by = [*keys, "_piece"]
+    outcomes = StructType().add("_finished", schema).add("_shrunk", pieces.drop(*by).schema)
+    kinds, steps = arrow_schema(outcomes), (function.function, function.shrink)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, starts in sorted_groups(batches, key_names, cut_above):
-            values = table.drop_columns(key_names)
-            sizes = np.diff(starts, append=table.num_rows)
-            results = [function(values.slice(*span)) for span in zip(starts, sizes)]
-            stacked = pa.concat_tables(results, promote_options="permissive")
-            rows = stacked.select(result_schema.names).combine_chunks().cast(result_schema)
-            owners = table.select(key_names).take(np.repeat(starts, [len(r) for r in results]))
-            names = key_names + result_schema.names
-            yield from pa.table(owners.columns + rows.columns, names=names).to_batches()
-
-    return df.sortWithinPartitions(quote_all(keys)).mapInArrow(run, output)
+        for table, starts in sorted_groups(batches, by, function.piece_rows):
+            groups = slices(table.drop_columns(by), starts)
+            is_piece = table["_piece"].is_valid().to_numpy()[starts]
+            for kind, step, chosen in zip(kinds, steps, (~is_piece, is_piece)):
+                results = list(map(step, itertools.compress(groups, chosen)))
+                if rows := stacked(results, pa.schema(kind.type)):
+                    owners = np.repeat(starts[chosen], list(map(len, results)))
+                    columns = {key: table[key].take(owners) for key in keys}
+                    columns |= {other.name: pa.nulls(len(rows), other.type) for other in kinds}
+                    yield from pa.table(columns | {kind.name: rows.to_struct_array()}).to_batches()
+
+    # The task count is explicit, or Spark would merge pieces again that compress well.
+    together = pieces.repartition(shuffle_partitions(pieces), *quote_all(by))
+    in_order = together.sortWithinPartitions(quote_all(by))
+    return in_order.mapInArrow(run, with_keys(pieces, keys, outcomes))

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from farelens.functions.dates import calendar_date, month_end, week_end
 from farelens.names import ColumnOrName, Names, as_list, quote, quote_all
 from farelens.operators.aggregate import Aggregate, summarise
+from farelens.operators.keys import shuffle_partitions
 from farelens.operators.missing import drop_missing
+from farelens.workspace import measure
 
 
 @dataclass(frozen=True)
@@ -60,6 +62,25 @@ def resample(
     return unbroken.select(*quote_all(keys), F.col("_period").alias(label), *figures)
 
 
+def balance_panel(cells: DataFrame, unit: Names, period: str, frequency: Frequency) -> DataFrame:
+    """Give every unit a row for each period from the first of any unit to the last.
+
+    `cells` has at most one row per unit and `period`, which holds labels of that frequency. The
+    other columns of an added row are null. Rows without a unit or a period are left out.
+    """
+    units = as_list(unit)
+    day = F.unix_date(quote(period))
+    known = measure(drop_missing(cells, [*units, period]), first=F.min(day), last=F.max(day))
+    if not known.rows:
+        return known.table
+    span = F.array(*(F.date_from_unix_date(F.lit(day)) for day in known.metrics.values()))
+    everyone = known.table.select(quote_all(units)).distinct()
+    # Units take little room until they are expanded, so Spark would leave them all to one task.
+    everyone = everyone.repartition(shuffle_partitions(cells), F.xxhash64(*quote_all(units)))
+    grid = everyone.withColumn(period, F.explode(_all_labels(span, frequency)))
+    return grid.join(known.for_join(), [*units, period], "left").select(quote_all(cells.columns))
+
+
 def _all_labels(seen: Column, frequency: Frequency) -> Column:
     # Stepping by months from the 28th lands inside later months, so each step is labelled anew.
     steps = F.sequence(F.array_min(seen), F.array_max(seen), F.expr(frequency.step))

@@ -23,7 +23,8 @@ from farelens.operators.custom import (
 )
 from farelens.operators.missing import non_finite_to_null
 from farelens.operators.quantiles import quantile
-from farelens.sources.tables import read_table
+from farelens.operators.stretches import Sequential
+from farelens.sources.tables import SCHEMAS, read_table
 
 NINETIETH_PERCENTILE = quantile(0.9)
 
@@ -46,7 +47,36 @@ def _five_largest_fares(rides: pa.Table) -> pa.Table:
 
 
 # The five largest of all are among the five largest of each part.
-five_largest_fares = Decomposable(_five_largest_fares, shrink=_five_largest_fares)
+five_largest_fares = Decomposable(
+    _five_largest_fares, shrink=_five_largest_fares, columns=["ride_id", "fare_usd"]
+)
+
+STAY_COLUMNS = f"{SCHEMAS['rides']}, stay BIGINT, n_rides BIGINT, last_pickup_at TIMESTAMP_NTZ"
+_HISTORY_ORDER = ["pickup_at", "ride_id"]
+
+
+def _city_stays(rides: pa.Table) -> pa.Table:
+    """The ride that opens each run of rides in one city, with the run's number, size and end."""
+    order = pc.sort_indices(rides, [(name, "ascending") for name in _HISTORY_ORDER])
+    timed = order[: len(rides) - rides["pickup_at"].null_count]
+    cities = rides["city"].take(timed)
+    history, cities = timed.to_numpy()[cities.is_valid().to_numpy()], cities.drop_null().to_numpy()
+    opens = np.flatnonzero(cities != np.append(None, cities)[:-1])
+    sizes = np.diff(opens, append=len(history))
+    last_pickups = rides["pickup_at"].take(history[opens + sizes - 1])
+    columns = [*rides.take(history[opens]).columns, np.arange(len(opens)) + 1, sizes, last_pickups]
+    return pa.table(columns, names=[*rides.column_names, "stay", "n_rides", "last_pickup_at"])
+
+
+def _join_stays(pair: pa.Table) -> pa.Table:
+    """Two consecutive stays, which are one if they are in the same city."""
+    if pair["city"][0] != pair["city"][1]:
+        return pair
+    both = {"n_rides": [pc.sum(pair["n_rides"])], "last_pickup_at": pair["last_pickup_at"][1:]}
+    return pa.table(dict(zip(pair.column_names, pair[:1].columns)) | both)
+
+
+city_stays = Sequential(_city_stays, _HISTORY_ORDER, seam=_join_stays, numbered="stay")
 
 
 def ride_speeds(
@@ -81,7 +111,7 @@ def driver_typical_fare(
 def rider_custom_group_rows(
     spark: SparkSession, data_dir: str, choose: GroupFunction = five_largest_fares
 ) -> DataFrame:
-    """The rides that `choose` picks from each rider's `ride_id` and `fare_usd`, numbered from 1.
+    """The rides that `choose` picks from each rider's whole rows, numbered from 1.
 
     A plain function gets all of a rider's rides at once. A `Decomposable` one, such as the
     default, lets several tasks share a rider with very many.
@@ -90,6 +120,23 @@ def rider_custom_group_rows(
     def number(chosen: pa.Table) -> pa.Table:
         return chosen.append_column("place", pa.array(np.arange(1, chosen.num_rows + 1)))
 
-    fares = read_table(spark, data_dir, "rides").select("rider_id", "ride_id", "fare_usd")
+    rides = read_table(spark, data_dir, "rides")
     schema = "place INT, ride_id BIGINT, fare_usd DOUBLE"
-    return apply_to_groups(fares, "rider_id", followed_by(choose, number), schema)
+    return apply_to_groups(rides, "rider_id", followed_by(choose, number), schema, whole_rows=True)
+
+
+def rider_city_stays(
+    spark: SparkSession,
+    data_dir: str,
+    function: GroupFunction = city_stays,
+    columns: str = STAY_COLUMNS,
+) -> DataFrame:
+    """The `columns` that `function` gives for each rider's whole rows: by default, their stays.
+
+    A stay is a run of consecutive rides in one city, in order of pickup and then of id, whatever
+    time lies between them. Rides without a city or a time are passed over. Each stay is returned
+    as the ride that opens it, with its number from 1, its `n_rides` and its `last_pickup_at`.
+    The default is `Sequential`, so several tasks share a rider with very many rides.
+    """
+    rides = read_table(spark, data_dir, "rides")
+    return apply_to_groups(rides, "rider_id", function, columns, whole_rows=True)

@@ -1,12 +1,14 @@
 """A caller's row functions, reducers and group functions."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from farelens.operators.aggregate import summarise
 from farelens.operators.custom import (
@@ -18,16 +20,20 @@ from farelens.operators.custom import (
     on_pandas,
     vectorised,
 )
+from farelens.operators.stretches import Sequential
+from farelens.plans import equivalent_sql
 from farelens.plans.features import ride_filter_segments
 from farelens.plans.user_functions import (
+    city_stays,
     driver_custom_reducer,
     miles_per_hour,
     ride_speeds,
+    rider_city_stays,
     rider_custom_group_rows,
 )
 from farelens.session import session_settings
-from tests.support.awkward import HUGE_IDS, write_tables
-from tests.support.compare import assert_same_rows
+from tests.support.awkward import COLUMNS, HUGE_IDS, write_tables
+from tests.support.compare import assert_matches_sql, assert_same_rows
 
 
 def test_row_functions_on_columns_and_on_series(table):
@@ -117,3 +123,59 @@ def test_a_mergeable_reducer_never_sees_a_large_group_whole(spark):
     small, large = result.orderBy("large").collect()
     assert (small.total, large.total) == (4 * n + 6, n * (n - 1) / 2)
     assert small.largest_piece == 4 and large.largest_piece < 1.1 * PIECE_ROWS
+
+
+def test_a_caller_may_pick_rides_by_any_column(spark, datasets):
+    names = list(COLUMNS["rides"])
+
+    def two_latest(rides: pa.Table) -> pa.Table:
+        assert rides.column_names == names
+        return rides.sort_by([("pickup_at", "descending"), ("ride_id", "ascending")])[:2]
+
+    sql = """
+        SELECT rider_id,
+            row_number() OVER (PARTITION BY rider_id ORDER BY pickup_at DESC, ride_id) AS place,
+            ride_id, if(isnan(fare_usd), NULL, fare_usd) AS fare_usd
+        FROM rides WHERE rider_id IS NOT NULL QUALIFY place <= 2"""
+    folder = datasets["awkward"]
+    for choose in (two_latest, Decomposable(two_latest, two_latest, piece_rows=5)):
+        assert_matches_sql(rider_custom_group_rows(spark, folder, choose), sql, folder)
+
+
+@pytest.mark.parametrize("kind", ["decomposable", "sequential"])
+def test_a_large_group_takes_two_scans_and_is_never_held_whole(spark, kind):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    def total(rows: pa.Table) -> pa.Table:
+        assert len(rows) < 25_000
+        return pa.table({"x": [pc.sum(rows["x"])]})
+
+    df = spark.range(90_000).selectExpr("if(id % 3 = 0, id % 100, -1) AS g", "id AS x")
+    function = Decomposable(total, total, piece_rows=1000)
+    if kind == "sequential":
+        function = Sequential(total, ["x"], seam=total, piece_rows=1000)
+    totals = apply_to_groups(df.mapInArrow(counted, df.schema), "g", function, "x LONG")
+    assert_same_rows(totals, df.groupBy("g").agg(F.sum("x")))
+    assert read.value == 2 * 90_000
+
+
+@pytest.mark.parametrize("batch_rows", [1, 3, 11])
+def test_stays_do_not_depend_on_where_a_history_is_cut(spark, datasets, many_tasks, batch_rows):
+    folder, in_pieces = datasets["awkward"], replace(city_stays, piece_rows=batch_rows - 1)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
+        stays = rider_city_stays(spark, folder, in_pieces)
+    assert_matches_sql(stays, equivalent_sql()["rider_city_stays"], folder)
+
+
+def test_a_plain_function_on_whole_rows_chooses_its_own_columns(spark, datasets):
+    folder = datasets["awkward"]
+    stays = rider_city_stays(spark, folder, city_stays.function)
+    assert_matches_sql(stays, equivalent_sql()["rider_city_stays"], folder)
+    cities = on_pandas(lambda rides: rides[["city"]].drop_duplicates())
+    sql = "SELECT DISTINCT rider_id, city FROM rides WHERE rider_id IS NOT NULL"
+    assert_matches_sql(rider_city_stays(spark, folder, cities, "city STRING"), sql, folder)
