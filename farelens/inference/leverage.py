@@ -99,7 +99,8 @@ def _slopes(net: DataFrame, each: PerValue) -> tuple[Measured, LeastSquares]:
         f"gram{i}_{j}": f"_scatter{i}_{j} + _n * _net{i} * _net{j}"
         for i, j in index_pairs(each.count)
     }
-    terms |= zip(each("total#", "squares#"), each("_n * _mean#", "_scatter#_# + _n * pow(_mean#, 2)"))
+    terms |= zip(each("total#"), each("_n * _mean#"))
+    terms |= zip(each("squares#"), each("_scatter#_# + _n * _mean# * _mean#"))
     pairs = measure(net, n=F.sum("_n"), **dict(zip(terms, sums(terms))))
 
     gram = np.zeros((each.count, each.count))

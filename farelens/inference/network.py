@@ -92,8 +92,9 @@ class Reduction:
                 "least(one.other, two.other) AS a",
                 "greatest(one.other, two.other) AS b",
             )
-            arms = between.join(known, ["a", "b"], "left").groupBy("node", "total", "other", "share")
-            arms = arms.agg(F.expr("sum(far_share * coalesce(resistance, 0D)) AS mean"))
+            between = between.join(known, ["a", "b"], "left")
+            mean = F.expr("sum(far_share * coalesce(resistance, 0D)) AS mean")
+            arms = between.groupBy("node", "total", "other", "share").agg(mean)
             found = arms.selectExpr(
                 "least(node, other) AS a",
                 "greatest(node, other) AS b",
@@ -118,8 +119,8 @@ def reduce_network(
         nodes = degrees.count()
         if nodes <= down_to:
             break
-        candidates = degrees.where(F.col("degree") <= most_arms(nodes))
-        arms = arms_of(links, each).join(_apart(candidates, links, len(rounds)), "node", "left_semi")
+        chosen = _apart(degrees.where(F.col("degree") <= most_arms(nodes)), links, len(rounds))
+        arms = arms_of(links, each).join(chosen, "node", "left_semi")
         star = F.collect_list(F.struct(*arms.columns[1:])).alias("arms")
         stars = stage(arms.groupBy("node").agg(F.sum("weight").alias("total"), star))
         if (going := stars.count()) < _LEAST_PROGRESS * nodes:

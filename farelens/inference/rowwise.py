@@ -119,8 +119,10 @@ class CellEvaluator:
         """These columns beside each `_cell`, to join to `rows`: broadcast only if that is small."""
         cells = pa.table({**per_cell, "_cell": np.arange(len(self._codes), dtype=np.int32)})
         table = rows.sparkSession.createDataFrame(cells, schema)
-        # Until it is written, a table made from local values is carried inside every plan.
-        return broadcast_if_small(stage(table) if len(cells) > INLINE_CELLS else table, cells.nbytes)
+        if len(cells) > INLINE_CELLS:
+            # Until it is written, a table made from local values is carried inside every plan.
+            table = stage(table)
+        return broadcast_if_small(table, cells.nbytes)
 
     def _rotated_basis(self, sums: pa.Table, whitener: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         cells = sums["_cell"].to_numpy()

@@ -67,9 +67,8 @@ class InvertedNetwork:
             ends = _entries(tiles[i, i], a, a) + _entries(tiles[j, j], b, b)
             return links[["a", "b"]].assign(resistance=ends - 2 * _entries(tiles[i, j], a, b))
 
-        square = self._tiles.where(F.col("column") != _SIDES)
-        others = f"explode(if(row = column, sequence(0, {self._blocks - 1}), array(column))) AS other"
-        sent = square.where("row <= column").selectExpr("*", others)
+        others = f"if(row = column, sequence(0, {self._blocks - 1}), array(column))"
+        sent = self._tiles.where("row <= column").selectExpr("*", f"explode({others}) AS other")
         sent = sent.selectExpr("*", "least(row, other) AS i", "greatest(row, other) AS j")
         arms = arms_of(self._links, self._each).selectExpr("node AS a", "other AS b")
         arms = arms.withColumns({"i": self._block("a"), "j": self._block("b")})
@@ -101,10 +100,10 @@ class InvertedNetwork:
         def invert(packed: pd.DataFrame) -> pd.DataFrame:
             parts = _unpack(packed)
             nodes = parts[pivot, _SIDES].index
-            onward = [sums.reindex(nodes, fill_value=0) for (_, j), sums in parts.items() if j > pivot]
+            later = [sums for (_, j), sums in parts.items() if j > pivot]
+            onward = [sums.reindex(nodes, fill_value=0).to_numpy() for sums in later]
             weights = parts[pivot, pivot].reindex(index=nodes, columns=nodes, fill_value=0.0)
-            leaks = np.asarray(sum(onward, np.zeros(len(nodes))))
-            inverse = grounded_inverse(weights.to_numpy(), leaks)
+            inverse = grounded_inverse(weights.to_numpy(), sum(onward, np.zeros(len(nodes))))
             return _pack((pivot, pivot), pd.DataFrame(inverse, nodes, nodes))
 
         def update(place: tuple, packed: pd.DataFrame) -> pd.DataFrame:

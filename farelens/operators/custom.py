@@ -206,7 +206,7 @@ def _reduce_groups(rows: DataFrame, keys: Sequence[str], one_row: GroupFunction)
 def _apply_in_pieces(
     rows: DataFrame, keys: list[str], function: Decomposable, schema: StructType
 ) -> DataFrame:
-    """One scan of the keys finds the large groups. A second shrinks those, and finishes the rest."""
+    """A scan of the keys finds the large groups. A second shrinks those and finishes the rest."""
     limit = function.piece_rows
     sizes = rows.groupBy(quote_all(keys)).agg(F.count("*").alias("_rows"))
     large = measure(sizes.where(F.col("_rows") > limit), total=F.sum("_rows"))

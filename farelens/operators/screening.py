@@ -90,9 +90,9 @@ def screen_rows(
     lists = {name: table.select(quote(name)).distinct() for name, table in listed_in.items()}
     measured = run_together(df.sparkSession, {n: partial(measure, lists[n]) for n in lists})
     for index, (name, values) in enumerate(measured.items()):
-        match = F.col(f"_listed{index}")
-        rows = rows.join(values.for_join().toDF(f"_listed{index}"), as_column(name) == match, "left")
-        fails[name] = fails.get(name, F.lit(False)) | match.isNull()
+        match = f"_listed{index}"
+        rows = rows.join(values.for_join().toDF(match), as_column(name) == F.col(match), "left")
+        fails[name] = fails.get(name, F.lit(False)) | F.isnull(match)
 
     checked = sorted(fails)
     named = F.array(*(F.when(fails[name], name) for name in checked)).cast("ARRAY<STRING>")

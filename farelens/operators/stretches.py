@@ -78,7 +78,7 @@ def apply_in_stretches(
 def _by_stretch(
     df: DataFrame, keys: list[str], function: Sequential, schema: StructType
 ) -> DataFrame:
-    """The results of each stretch with their `_MARKS`; `_stretch` is null if it is a whole group."""
+    """The results of each stretch with their `_MARKS`; `_stretch` is null for a whole group."""
     result_schema = arrow_schema(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

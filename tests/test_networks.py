@@ -57,7 +57,8 @@ def test_a_stalled_fit_equals_dummies(spark, panel, monkeypatch, caplog, direct_
     monkeypatch.setattr("farelens.inference.crossed.DIRECT_LEVELS", 0)
     monkeypatch.setattr("farelens.inference.tiles.TILE_NODES", 30)
     monkeypatch.setattr("farelens.inference.absorb._DIRECT_BLOCKS", direct_blocks)
-    expected = Ols(pd.concat([pd.get_dummies(panel.unit), panel.x, dummies(panel.level)], axis=1), panel.y)
+    columns = [pd.get_dummies(panel.unit), panel.x, dummies(panel.level)]
+    expected = Ols(pd.concat(columns, axis=1), panel.y)
     with caplog.at_level(logging.INFO, "farelens"):
         df = spark.createDataFrame(panel)
         fit = fit_crossed(df, Model("y", ["both", "x"]), "unit", "level", with_effects=True)
@@ -80,7 +81,7 @@ def test_a_chain_of_five_thousand_cities(spark, tmp_path):
     rides["fare_usd"] = 2 * rides.distance_mi + pair % 11 + draw.normal(size=len(pair))
     rides.to_parquet(tmp_path / "rides.parquet")
 
-    x, y = (rides[c] - rides[c].groupby(pair).transform("mean") for c in ("distance_mi", "fare_usd"))
+    x, y = (v - v.groupby(pair).transform("mean") for v in (rides.distance_mi, rides.fare_usd))
     slope, n, rank, drivers = x @ y / (x @ x), len(pair), len(sizes) + 1, cities - 1
     misses = y - slope * x
     classical = np.sqrt(misses @ misses / (n - rank) / (x @ x))

@@ -26,7 +26,8 @@ def test_the_cleaning_run_stores_every_row_whole_and_accounts_for_it(spark, data
     statuses = Counter(status for _, status, _ in verdicts)
     assert len(statuses) == 3
     assert_same_rows(stored["status_counts"], statuses.items())
-    faults = Counter(name for _, status, names in verdicts for name in names if status == "rejected")
+    rejected = [names for _, status, names in verdicts if status == "rejected"]
+    faults = Counter(name for names in rejected for name in names)
     expected = [(name, faults[name]) for name in [*REQUIRED, *LISTED_IN]]
     assert_same_rows(stored["fault_counts"], expected)
 
