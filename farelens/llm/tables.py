@@ -12,6 +12,7 @@ SCHEMAS = {
     "pages": "page_id BIGINT, url STRING, html STRING",
     "labels": "doc_id BIGINT, quality INT, toxic INT",
     "benchmark": "item_id BIGINT, text STRING",
+    "embeddings": "vec_id BIGINT, embedding ARRAY<DOUBLE>, label BIGINT",
 }
 
 # Dealing a table out again is worth its shuffle only up to this size.
