@@ -93,3 +93,46 @@ SELECT doc_id, kept AS text, coalesce(removed, 0)::BIGINT AS lines_removed,
   coalesce(near_removed, 0)::BIGINT AS near_lines_removed
 FROM documents LEFT JOIN rewritten USING (doc_id)
 """
+
+TRAINING_TRIPLES_SQL = """
+WITH usable AS (
+  SELECT vec_id, label, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+  FROM embeddings
+  WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
+scored AS (
+  SELECT a.vec_id AS anchor_id, r.vec_id, a.label = r.label AS agrees,
+    list_dot_product(a.vector, r.vector)::BIGINT AS score
+  FROM usable a JOIN usable r ON a.vec_id <> r.vec_id WHERE a.vec_id % 50 = 0),
+positives AS (
+  FROM scored WHERE agrees
+  QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5)
+SELECT anchor_id, p.vec_id AS positive_id,
+  row_number() OVER (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id)::INT AS rank,
+  n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scored n USING (anchor_id)
+WHERE NOT n.agrees AND 100 * n.score BETWEEN 50 * p.score AND 95 * p.score
+QUALIFY rank <= 3
+"""
+
+# The columns of `rule_verdicts` that do not depend on the fitted model.
+BASE_COUNTS_SQL = r"""
+WITH split AS (
+  SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
+    len(regexp_extract_all(coalesce(text, ''), '[#*$%&|<>]')) AS n_symbols,
+    [line FOR line IN string_split(coalesce(text, ''), chr(10))
+      IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+  FROM documents),
+runs AS (
+  SELECT doc_id, place, [word, lead(word) OVER own, lead(word, 2) OVER own] AS run
+  FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split)
+  WINDOW own AS (PARTITION BY doc_id ORDER BY place)),
+repeated AS (
+  SELECT doc_id, unnest([place, place + 1, place + 2]) AS place
+  FROM (FROM runs QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1)),
+repeats AS (SELECT doc_id, count(DISTINCT place) AS covered FROM repeated GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words,
+  coalesce(list_sum([length(word) FOR word IN words]), 0)::BIGINT AS word_chars, n_symbols,
+  len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(covered, 0) AS n_repeat_words,
+  n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+FROM split LEFT JOIN repeats USING (doc_id)
+"""

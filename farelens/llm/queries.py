@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.llm.decontamination import flag_contamination
+from farelens.llm.hard_negatives import mine_hard_negatives
 from farelens.llm.html_extraction import extract_main_text, fit_block_labeller
 from farelens.llm.line_dedup import dedup_lines
+from farelens.llm.manifest import build_manifest, proof_digest, verify_documents
 from farelens.llm.packing import pack_documents
 from farelens.llm.quality import QualityModel, fit_quality, score_quality
+from farelens.llm.quality_rules import judge_by_rules
 from farelens.llm.simhash import near_duplicate_groups
 from farelens.llm.tables import read_spread, read_table
 from farelens.llm.tokenizing import load_encoder
@@ -93,6 +96,25 @@ def pack_for_training(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
     return pieces.select(*span, F.crc32("ids").alias("ids_crc32"), *pieces.drop(*span).columns)
 
 
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts of words, symbols and repeats, and what the rules together say."""
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = judge_by_rules(read_spread(spark, data_dir, "documents"))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "quality", "objections")
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """For every fiftieth id as an anchor: five positives, each with three hard negatives."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % 50 == 0)
+
+
+def audit_copy(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """The manifest of `docs` with each proof's digest, and whether `copy` has that row intact."""
+    audited = verify_documents(build_manifest(docs), copy)
+    digested = audited.withColumn("proof", proof_digest("proof"))
+    return digested.withColumnRenamed("proof", "proof_sha256")
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
