@@ -2,61 +2,61 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from farelens.llm.arrays import from_blobs, joined_ranges, offsets_of, to_blobs
-from farelens.llm.bm25 import (
-    INDEX_COLUMNS,
-    INDEX_SCHEMA,
-    CorpusStatistics,
-    InvertedIndex,
-    document_frequencies,
-    frequencies_of,
-)
-from farelens.llm.frames import keyed_texts, settle, settle_alone, text_slices
-from farelens.llm.lanes import PLACE, Lanes
-from farelens.llm.retrieval import ShardedIndex
+from farelens.llm.arrays import from_blobs, offsets_of, to_blobs
+from farelens.llm.bm25 import Vocabulary
+from farelens.llm.filling import WAVES, Filling
+from farelens.llm.frames import keyed_texts, settle, text_slices
+from farelens.llm.hashing import mix
 from farelens.llm.tokenizing import Encoder
 from farelens.session import session_settings
-from farelens.workspace import share
+from farelens.workspace import Intermediates, share
 
 _PIECES = (
     "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, sequence_id BIGINT,"
-    " offset BIGINT, relevance DOUBLE, ids BINARY"
+    " offset BIGINT, relevance DOUBLE, turn BIGINT, ids BINARY"
 )
 _ENCODED = (
-    "shard BIGINT, doc_ids ARRAY<BIGINT>, lengths BINARY, ids BINARY, term_counts BINARY,"
-    f" {INDEX_SCHEMA}"
+    "doc_id BIGINT, doc_tokens BIGINT, ids BINARY, number BIGINT, scope BIGINT, room BIGINT,"
+    " unused BIGINT, wave BIGINT, postings BIGINT, terms BINARY, weights BINARY"
 )
 # The default codec barely shrinks token ids and postings.
 _COMPACT = {"spark.sql.parquet.compression.codec": "zstd"}
 _SLICE_BYTES = 2**21
-# A document weighs this many words more than it has, so that a shard of empty ones is bounded too.
-_WORDS_PER_ROW = 16
-_SEQUENCES_PER_STREAM = 2**32
+# A document weighs this many bytes more than it has, so that a shard of empty ones is bounded too.
+_ROW_BYTES = 100
+_SEQUENCES_PER_SHARD = 2**32
 
 
 @dataclass(frozen=True)
 class Packing:
     """How sequences are made.
 
-    A sequence holds `window` tokens, and each document ends with `separator_id`. A shard of the
-    index covers about `shard_words` words, which bounds the memory of a task. A seed first asks
-    with its `query_terms` weightiest terms, and with all of them if that leaves room.
+    A sequence holds `window` tokens, and each document ends with `separator_id`. A task encodes
+    about `shard_bytes` of text, or searches an index of about `index_postings`.
+
+    A seed searches the whole corpus, which takes time in proportion to seeds times documents.
+    Setting `scope_bytes` deals the corpus at random into parts of about that much text, and packs
+    each on its own. The time is then linear, but a seed finds only the neighbours in its part.
     """
 
     window: int = 2048
     separator_id: int = 1
-    shard_words: int = 2**20
-    query_terms: int = 32
+    shard_bytes: int = 6 * 2**20
+    index_postings: int = 3 * 2**20
+    scope_bytes: int | None = None
 
     def __post_init__(self) -> None:
-        if min(self.window, self.shard_words, self.query_terms) < 1 or self.separator_id < 0:
+        sizes = self.window, self.shard_bytes, self.index_postings, self.scope_bytes
+        if any(size is not None and size < 1 for size in sizes) or self.separator_id < 0:
             raise ValueError(f"not a usable packing: {self}")
 
 
@@ -64,36 +64,41 @@ def pack_documents(docs: DataFrame, encoder: Encoder, packing: Packing = Packing
     """Cut documents into pieces and lay them out in sequences; one row per piece.
 
     A piece is the `length` tokens of `doc_id` from `start` on, out of `doc_tokens`. It lies in
-    `sequence_id` at `offset`. `ids` holds its tokens as little-endian unsigned 32-bit numbers.
-    `relevance` is its BM25 score for the seed that retrieved it, and null for a seed.
-
-    A seed opens a sequence, and its best unused neighbours in the whole corpus fill it: every shard
-    of the index is asked. The document that overflows is cut, and its rest seeds the next sequence.
-    Many such lanes of sequences take turns. When no document is left, their open sequences are laid
-    end to end in as many streams as there are shards, so only the last of a stream is not full.
-    The search grows with seeds times documents, and the calling process keeps a few numbers for
-    each document.
-
-    A null or empty text is just the separator, and a long one fills as many sequences as it needs.
-    Every row is packed, even a repeated one or one with a null id. Ties go by shard and then by id,
-    so partitioning does not change the result. No rows give none, and other columns are ignored.
+    `sequence_id` at `offset`. `ids` holds its tokens as little-endian unsigned 32-bit numbers. A
+    retrieved piece has the `turn` in which it was placed, and as its `relevance` its BM25 score for
+    all the terms of the seed. That is null for a piece that has none of them, which may then take
+    over as the seed of its sequence.
+
+    A long document first fills whole windows of its own, and its rest is a seed. So are as many
+    other documents as there are windows left to open. The best unused neighbours in the whole
+    corpus then fill each seed's window, as `filling` describes. The document that overflows is cut,
+    and its rest can be retrieved again. Less than one window per shard is left as padding. All that
+    is known per document stays in Spark: the caller sees a few totals per turn.
+
+    A null or empty text is just the separator. Every row is packed, even a repeated one or one with
+    a null id. Ties go by shard and then by id, so partitioning does not change the result. No rows
+    give none, and other columns are ignored.
     """
-    spark, statistics = docs.sparkSession, CorpusStatistics.of(docs)
-    if not statistics.documents:
+    spark, texts = docs.sparkSession, keyed_texts(docs)
+    size = texts.selectExpr(f"sum(coalesce(octet_length(text), 0) + {_ROW_BYTES}L)").first()[0]
+    if size is None:
         return spark.createDataFrame([], _PIECES)
-    count = -(-(statistics.words + _WORDS_PER_ROW * statistics.documents) // packing.shard_words)
+    shards = -(-size // packing.shard_bytes)
+    scopes = min(-(-size // (packing.scope_bytes or size)), shards)
+    shard = F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard")
+    sharded = texts.select(shard, "key.*", "text").repartition(shards, "shard")
     id_type = np.min_scalar_type(max(encoder.size - 1, packing.separator_id))
-    with session_settings(spark, _COMPACT):
-        shards = settle_alone(
-            spark, lambda: _encode(docs, encoder, statistics, count, packing, id_type)
-        )
-    places = _places(shards, count, packing)
 
-    def cut(shard: pa.Table, placed: pa.Table) -> pa.Table:
-        return _cut(shard, from_blobs(placed["places"], PLACE)[1], packing.window, id_type)
-
-    tokens = shards.select("shard", "doc_ids", "lengths", "ids").groupBy("shard")
-    return tokens.cogroup(places.groupBy("shard")).applyInArrow(cut, _PIECES)
+    with session_settings(spark, _COMPACT):
+        with Intermediates(spark).collecting() as scaffolding:
+            vocabulary = Vocabulary.of(sharded, shards)
+        parts = vocabulary.parts.repartition(shards, "shard")
+        encode = _shard_encoder(vocabulary, encoder, packing, scopes, id_type)
+        both = sharded.groupBy("shard").cogroup(parts.groupBy("shard"))
+        encoded = settle(both.applyInArrow(encode, _ENCODED))
+    scaffolding.release()
+    placed = Filling(scopes, packing.index_postings, vocabulary.term_type).place(encoded)
+    return _cut(encoded, placed, packing.window, id_type)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -105,76 +110,85 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     return sequences.select("sequence_id", "length", ids.alias("ids"), doc_ids)
 
 
-def _encode(
-    docs: DataFrame,
-    encoder: Encoder,
-    statistics: CorpusStatistics,
-    count: int,
-    packing: Packing,
-    id_type: np.dtype,
-) -> DataFrame:
-    """One row for each of `count` shards that has documents, with their tokens and their index."""
-    shared_encoder = share(docs.sparkSession, encoder)
+def _shard_encoder(
+    vocabulary: Vocabulary, encoder: Encoder, packing: Packing, scopes: int, id_type: np.dtype
+) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """From a shard and its parts of the vocabulary, to its documents as rows of `_ENCODED`."""
+    shared_encoder = share(vocabulary.parts.sparkSession, encoder)
+    statistics, term_type, window = vocabulary.statistics, vocabulary.term_type, packing.window
 
-    def encode(shard: pa.Table, frequencies: pa.Table) -> pa.Table:
+    def encode(shard: pa.Table, parts: pa.Table) -> pa.Table:
         shard = shard.sort_by([("doc_id", "ascending"), ("hash", "ascending")])
-        texts, lengths, tokens = [], [], []
-        for _, part in text_slices(shard.to_batches(), slice_bytes=_SLICE_BYTES):
-            offsets, ids = shared_encoder.value.encode(part)
-            texts += part
-            lengths.append((np.diff(offsets) + 1).astype(np.int32))
+        texts, sizes, tokens = [], [], []
+        for _, some in text_slices(shard.to_batches(), slice_bytes=_SLICE_BYTES):
+            offsets, ids = shared_encoder.value.encode(some)
+            texts += some
+            sizes.append(np.diff(offsets) + 1)
             tokens.append(np.insert(ids.astype(id_type), offsets[1:], packing.separator_id))
-        index = InvertedIndex.of(texts).weighted(frequencies_of(frequencies), statistics)
-        record = {
-            "lengths": np.concatenate(lengths).tobytes(),
-            "ids": np.concatenate(tokens).tobytes(),
-            "term_counts": np.bincount(index.rows, minlength=len(texts)).astype(np.int32).tobytes(),
-            **index.record(),
+        lengths, shard_number = np.concatenate(sizes), shard["shard"].to_numpy()
+        is_seed = _choose_seeds(lengths, window)
+        rows, terms, weights = statistics.postings(texts, parts)
+        postings = np.bincount(rows, minlength=len(texts))
+        # A document's number is that of the sequence it may open. Its whole windows come before.
+        numbers = shard_number * _SEQUENCES_PER_SHARD + np.cumsum(lengths // window + 1) - 1
+        columns = {
+            "doc_id": shard["doc_id"],
+            "doc_tokens": lengths,
+            "ids": to_blobs(offsets_of(lengths), np.concatenate(tokens)),
+            "number": numbers,
+            "scope": shard_number % scopes,
+            "room": is_seed * (window - lengths % window),
+            "unused": ~is_seed * (lengths % window),
+            "wave": (np.cumsum(is_seed) + shard_number) % WAVES,
+            "postings": postings,
+            "terms": to_blobs(offsets_of(postings), terms.astype(term_type)),
+            "weights": to_blobs(offsets_of(postings * ~is_seed), weights[~is_seed[rows]]),
         }
-        doc_ids = pa.array([shard["doc_id"].to_pylist()], pa.list_(pa.int64()))
-        blobs = {name: [blob] for name, blob in record.items()}
-        return pa.table({"shard": shard["shard"][:1], "doc_ids": doc_ids, **blobs})
-
-    number = F.pmod(F.xxhash64("key"), F.lit(count)).alias("shard")
-    sharded = keyed_texts(docs).select(number, "key.*", "text").repartition(count, "shard")
-    frequencies = settle(document_frequencies(sharded, count)).repartition(count, "shard")
-    both = sharded.groupBy("shard").cogroup(frequencies.groupBy("shard"))
-    return both.applyInArrow(encode, _ENCODED)
-
-
-def _places(shards: DataFrame, count: int, packing: Packing) -> DataFrame:
-    """For each `shard`, the `places` of its documents."""
-    sizes = shards.select("shard", "lengths", "term_counts").toArrow().sort_by("shard")
-    offsets, lengths = from_blobs(sizes["lengths"], np.int32)
-    terms = from_blobs(sizes["term_counts"], np.int32)[1]
-    firsts = offsets[np.searchsorted(sizes["shard"].to_numpy(), np.arange(count + 1))]
-    index = ShardedIndex(shards.select("shard", *INDEX_COLUMNS), firsts)
-    places = Lanes(lengths, terms, packing.window, packing.query_terms, count).fill(index)
-    table = pa.table({"shard": sizes["shard"], "places": to_blobs(offsets, places)})
-    return shards.sparkSession.createDataFrame(table)
-
-
-def _cut(shard: pa.Table, places: np.ndarray, window: int, id_type: np.dtype) -> pa.Table:
-    """The pieces of a shard: the head and the rest of each document, cut where sequences begin."""
-    lengths = from_blobs(shard["lengths"], np.int32)[1].astype(np.int64)
-    begins = np.column_stack([places["position"], places["rest"]]).ravel()
-    ends = begins + np.column_stack([places["head"], lengths - places["head"]]).ravel()
-    counts = np.where(ends > begins, (ends - 1) // window - begins // window + 1, 0)
-    spans = np.repeat(np.arange(len(counts)), counts)
-    rows, sequences = spans // 2, joined_ranges(begins // window, counts)
-    positions = np.maximum(begins[spans] - sequences * window, 0)
-    cuts = offsets_of(np.minimum(ends[spans] - sequences * window, window) - positions)
-    starts = cuts[:-1] - offsets_of(lengths)[rows]
-    streams, relevance = places["stream"][rows].astype(np.int64), places["score"][rows]
-    return pa.table(
+        return pa.table(columns)
+
+    return encode
+
+
+def _choose_seeds(lengths: np.ndarray, window: int) -> np.ndarray:
+    """Which documents open a window: just enough to hold all that fills no window of its own.
+
+    The rests of long documents come first, since nearly every search would return those. Others
+    are drawn by their length, so that each kind of text gets about the room that it needs.
+    """
+    rests = lengths % window
+    crosses = np.diff(offsets_of(rests) // window) > 0
+    lots = mix(np.arange(len(lengths), dtype=np.uint64))
+    order = np.lexsort([lots, ~crosses, lengths < window, rests == 0])
+    return np.isin(np.arange(len(lengths)), order[: -(-rests.sum() // window)])
+
+
+def _cut(encoded: DataFrame, placed: DataFrame, window: int, id_type: np.dtype) -> DataFrame:
+    """The pieces that open a sequence, and those that were placed. Only the latter are shuffled."""
+
+    @F.arrow_udf("BINARY")
+    def widened(blobs: pa.Array) -> pa.Array:
+        offsets, ids = from_blobs(blobs, id_type)
+        return to_blobs(offsets, ids.astype("<u4"))
+
+    starts = f"explode(sequence(0L, doc_tokens - unused - 1, {window}L)) AS start"
+    opening = encoded.where("doc_tokens > unused").selectExpr("*", starts)
+    opening = opening.withColumns(
+        {
+            "length": F.expr(f"least(doc_tokens - start, {window})"),
+            "sequence_id": F.expr(f"number - (doc_tokens - start) DIV {window}"),
+            "offset": F.lit(0),
+        }
+    )
+    tokens = encoded.where("unused > 0").select("number", "doc_id", "doc_tokens", "ids")
+    retrieved = tokens.join(placed.hint("shuffle_hash"), "number").withColumns(
         {
-            "doc_id": shard["doc_ids"][0].values.take(rows),
-            "start": starts,
-            "length": np.diff(cuts),
-            "doc_tokens": lengths[rows],
-            "sequence_id": streams * _SEQUENCES_PER_STREAM + sequences,
-            "offset": positions,
-            "relevance": pa.array(relevance.astype(float), mask=(relevance == 0) | (starts > 0)),
-            "ids": to_blobs(cuts, from_blobs(shard["ids"], id_type)[1].astype("<u4")),
+            "start": F.expr("doc_tokens - unused"),
+            "sequence_id": F.col("seed"),
+            "offset": window - F.col("room"),
+            "relevance": F.expr("nullif(double(score), 0D)"),
         }
     )
+    pieces = retrieved.unionByName(opening, allowMissingColumns=True)
+    size = id_type.itemsize
+    ids = widened(F.expr(f"substring(ids, int(start * {size} + 1), int(length * {size}))"))
+    return pieces.withColumn("ids", ids).select(StructType.fromDDL(_PIECES).names)

@@ -10,13 +10,6 @@ import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
-from farelens.llm.bm25 import (
-    CorpusStatistics,
-    InvertedIndex,
-    Queries,
-    document_frequencies,
-    frequencies_of,
-)
 from farelens.llm.hashing import hash_words
 from farelens.llm.packing import Packing, assemble_sequences, pack_documents
 from farelens.llm.queries import TRAINING_VOCABULARY, packed_pieces
@@ -36,7 +29,33 @@ def assert_gapless(pieces: pd.DataFrame, window: int) -> None:
     assert (ordered.groupby("sequence_id").length.cumsum() == ordered.offset + ordered.length).all()
     sizes = ordered.groupby("sequence_id").length.sum()
     assert sizes.max() <= window and ordered.length.min() > 0
-    assert (sizes < window).sum() <= (pieces.sequence_id // 2**32).nunique()
+    assert (window - sizes).sum() < window * (pieces.sequence_id // 2**32).nunique()
+    assert pieces.length.sum() == pieces.doc_tokens[pieces.start == 0].sum()
+
+
+def all_scores(corpus: list[list[str]]) -> np.ndarray:
+    """The textbook BM25 score of every document, in columns, for all the words of each one."""
+    counts = pd.DataFrame(map(Counter, corpus)).fillna(0).to_numpy()
+    holding, lengths = (counts > 0).sum(axis=0), counts.sum(axis=1, keepdims=True)
+    rarity = np.log(1 + (len(corpus) - holding + 0.5) / (holding + 0.5))
+    weights = rarity * counts * 2.2 / (counts + 1.2 * (0.25 + 0.75 * lengths / lengths.mean()))
+    return (counts > 0) @ weights.T
+
+
+@pytest.fixture(scope="module")
+def corpus() -> list[list[str]]:
+    """Documents of up to several windows. Many are a variation on the one before."""
+    prose, documents = Prose(3), []
+    for index in range(300):
+        own = prose.words(prose.choice([40, 100, 200, 300, 400, 1500]) + prose.randrange(50))
+        documents.append(own if index % 3 else own[:50] + documents[-1][:200] if index else own)
+    return documents
+
+
+def retrieved_pieces(pieces: pd.DataFrame) -> pd.DataFrame:
+    seeds = pieces[pieces.offset == 0].set_index("sequence_id").doc_id
+    retrieved = pieces[pieces.offset > 0].sort_values(["turn", "sequence_id", "offset"])
+    return retrieved.assign(seed=retrieved.sequence_id.map(seeds))
 
 
 def test_pieces_cover_every_document_exactly_once(spark, datasets, ids_of):
@@ -51,68 +70,39 @@ def test_pieces_cover_every_document_exactly_once(spark, datasets, ids_of):
         assert list(own.ids_crc32) == list(map(zlib.crc32, np.split(ids, list(own.start[1:]))))
 
 
-def test_scores_equal_the_bm25_formula_with_statistics_of_the_whole_corpus(table):
-    prose = Prose(1, vocabulary=60)
-    corpus = [prose.words(prose.randrange(40)) for _ in range(50)]
-    texts = [" ".join(words) for words in corpus]
-    docs = table(enumerate(texts), DOCS).repartition(3).selectExpr("doc_id div 20 AS shard", "text")
-    frequencies = frequencies_of(document_frequencies(docs, 4).where("shard = 0").toArrow())
-    index, everyone = InvertedIndex.of(texts[:20]), np.ones(20, dtype=bool)
-    index = index.weighted(frequencies, CorpusStatistics.of(docs))
-    [(_, scores)] = index.scores(Queries.of(*index.terms_of(everyone)), everyone)
-    np.fill_diagonal(scores, 0)
-    average = np.mean([len(words) for words in corpus])
-
-    def bm25(query: list[str], words: list[str]) -> float:
-        total = 0.0
-        for term in set(query):
-            holding, count = sum(term in other for other in corpus), words.count(term)
-            rarity = math.log(1 + (len(corpus) - holding + 0.5) / (holding + 0.5))
-            total += rarity * count * 2.2 / (count + 1.2 * (0.25 + 0.75 * len(words) / average))
-        return total
-
-    for seed in range(20):
-        expected = [bm25(corpus[seed], corpus[other]) * (other != seed) for other in range(20)]
-        assert scores[seed] == pytest.approx(expected, rel=1e-4)
-
-
-@pytest.mark.parametrize("hits_at_once", [2**18, 8])
-def test_a_seed_takes_the_best_unused_document_of_any_shard(
-    table, encoder, monkeypatch, hits_at_once
-):
-    prose = Prose(3, vocabulary=150)
-    corpus = [prose.words(prose.randint(10, 30)) for _ in range(45)]
-    holding = Counter(word for words in corpus for word in set(words))
-    average = np.mean([len(words) for words in corpus])
-
-    def bm25(seed: int, other: int) -> float:
-        damping = 1.2 * (0.25 + 0.75 * len(corpus[other]) / average)
-        return sum(
-            math.log((len(corpus) + 1) / (holding[word] + 0.5)) * count * 2.2 / (count + damping)
-            for word, count in Counter(corpus[other]).items()
-            if word in corpus[seed]
-        )
-
-    if hits_at_once < len(corpus):
-        monkeypatch.setattr("farelens.llm.lanes._HITS_AT_ONCE", hits_at_once)
+def test_a_seed_takes_the_best_unused_document_for_all_its_terms(table, encoder, corpus):
     docs = table(enumerate(map(" ".join, corpus)), DOCS)
-    pieces = pack_documents(docs, encoder, Packing(window=10**6, shard_words=600)).toPandas()
-    seeds = pieces[pieces.offset == 0].set_index("sequence_id").doc_id
-    assert len(seeds) == 3
-    unused = set(range(len(corpus))) - set(seeds)
-    retrieved = pieces[pieces.offset > 0].sort_values("offset")
-    assert sorted(retrieved.doc_id) == sorted(unused)
+    pieces = pack_documents(docs, encoder, Packing(shard_bytes=100_000)).toPandas()
+    assert_gapless(pieces, 2048)
+    scores, retrieved = all_scores(corpus), retrieved_pieces(pieces)
+    unused = retrieved.groupby("doc_id").length.sum()
+    assert len(retrieved) > 200 and max(len(corpus[seed]) for seed in retrieved.seed) > 1500
+    for piece in retrieved.itertuples():
+        best = pytest.approx(scores[piece.seed, unused.index[unused > 0]].max(), rel=1e-4)
+        assert scores[piece.seed, piece.doc_id] == best and piece.relevance == best
+        unused[piece.doc_id] -= piece.length
 
-    def is_best(piece) -> bool:
-        seed = seeds[piece.sequence_id]
-        best = pytest.approx(max(bm25(seed, other) for other in unused), rel=1e-4)
-        return bm25(seed, piece.doc_id) == best and piece.relevance == best
 
-    while unused:
-        upcoming = retrieved[retrieved.doc_id.isin(unused)].groupby("sequence_id").head(1)
-        taken = {piece.doc_id for piece in upcoming.itertuples() if is_best(piece)}
-        assert taken
-        unused -= taken
+def test_seeds_that_search_at_once_lose_a_best_neighbour_only_to_a_rival(table, encoder, corpus):
+    docs = table(enumerate(map(" ".join, corpus)), DOCS)
+    packing = Packing(shard_bytes=400_000, index_postings=9000)
+    pieces = pack_documents(docs, encoder, packing).toPandas()
+    assert_gapless(pieces, 2048)
+    scores, retrieved = all_scores(corpus), retrieved_pieces(pieces)
+    exact = scores[retrieved.seed, retrieved.doc_id]
+    assert retrieved.relevance.to_numpy() == pytest.approx(exact, rel=1e-4)
+    assert retrieved.turn.nunique() > 3
+
+    # The first choice of a seed in any shard is lost only to a seed for which it scores higher.
+    found = 0
+    for turn, placed in list(retrieved.groupby("turn"))[:-1]:
+        unused = retrieved.doc_id[retrieved.turn >= turn].unique()
+        winner = placed.set_index("doc_id").seed
+        for seed in placed.seed.unique():
+            best = unused[scores[seed, unused].argmax()]
+            assert scores[winner[best], best] >= scores[seed, best]
+            found += winner[best] == seed
+    assert found > 20
 
 
 def test_words_whose_hashes_end_alike_do_not_match(table, encoder):
@@ -127,7 +117,7 @@ def test_words_whose_hashes_end_alike_do_not_match(table, encoder):
 def test_sequences_hold_documents_of_one_topic(table, encoder):
     topics = [Prose(seed, vocabulary=15) for seed in range(20)]
     docs = table([(index, topics[index % 20].line(30)) for index in range(600)], DOCS)
-    packing = Packing(window=512, shard_words=8000, query_terms=3)
+    packing = Packing(window=512, shard_bytes=60_000)
     packed = pack_documents(docs, encoder, packing)
     pieces = packed.toPandas()
     assert_gapless(pieces, 512)
@@ -137,20 +127,28 @@ def test_sequences_hold_documents_of_one_topic(table, encoder):
     assert_same_rows(pack_documents(docs.repartition(7), encoder, packing), packed)
 
 
-def test_a_huge_group_of_copies_is_spread_over_shards(spark, encoder):
+@pytest.mark.parametrize("scope_bytes", [None, 120_000])
+def test_a_huge_group_of_copies_is_spread_out_and_takes_few_turns(spark, encoder, scope_bytes):
     docs = spark.range(3000).selectExpr("id AS doc_id", "if(id < 2000, 'same text', '') AS text")
-    pieces = pack_documents(docs, encoder, Packing(shard_words=6000)).toPandas()
-    assert pieces.doc_id.nunique() == 3000
+    packing = Packing(16, shard_bytes=36_000, index_postings=10_000, scope_bytes=scope_bytes)
+    pieces = pack_documents(docs, encoder, packing).toPandas()
+    assert_gapless(pieces, 16)
+    assert pieces.doc_id.nunique() == 3000 and 2 <= pieces.turn.max() <= 7
     assert (pieces.sequence_id // 2**32).value_counts().max() < 700
 
 
 def test_odd_rows_come_back_whole_from_the_sequences(odd_docs, no_docs, encoder, ids_of):
-    pieces = pack_documents(odd_docs, encoder, Packing(window=1000))
-    assert_gapless(pieces.toPandas(), 1000)
-    sequences = assemble_sequences(pieces).orderBy("sequence_id").toPandas()
-    stream = b"".join(sequences.ids)
-    documents = [np.array(ids_of(text), "<u4").tobytes() for _, text in odd_rows()]
-    assert len(stream) == sum(map(len, documents))
-    assert all(stream.count(ids) >= copies for ids, copies in Counter(documents).items())
+    packed = pack_documents(odd_docs, encoder, Packing(window=1000))
+    pieces, sequences = packed.toPandas(), assemble_sequences(packed).toPandas()
+    assert_gapless(pieces, 1000)
+    ids_in, documents = sequences.set_index("sequence_id").ids, []
+    for piece in pieces.fillna({"doc_id": 0}).sort_values("start").itertuples():
+        name = (piece.doc_id, piece.doc_tokens)
+        documents += [] if piece.start else [(name, [])]
+        so_far = next(ids for own, ids in documents if own == name and len(ids) == piece.start)
+        sequence = np.frombuffer(ids_in[piece.sequence_id], "<u4")
+        so_far += sequence[piece.offset :][: piece.length].tolist()
+    assert sorted(ids for _, ids in documents) == sorted(ids_of(text) for _, text in odd_rows())
+    assert pack_documents(no_docs, encoder).dtypes == packed.dtypes
     assert pack_documents(no_docs, encoder).isEmpty()
     assert pack_documents(odd_docs.where("text IS NULL"), encoder).count() == 2
