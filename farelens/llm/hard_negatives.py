@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from farelens.llm.anchor_tree import AnchorTree, ScoreWindow
 from farelens.llm.frames import settle
+from farelens.operators.keys import join_on_keys
 from farelens.workspace import Measured, measure
 
 _LARGEST_SCORE = 2**63 - 1
@@ -68,7 +69,7 @@ def mine_hard_negatives(
     anything = f"0L AS positive_id, 0L AS positive_score, {-_LARGEST_SCORE}L AS low"
     windows = F.expr(f"array(({anything}, {_LARGEST_SCORE}L AS high))")
     seeking = anchors.withColumn("windows", windows)
-    positives = _search(seeking, rows, F.col("label"), "vec_id", mining.positives, mining)
+    positives = _search(seeking, rows, ["label"], "vec_id", mining.positives, mining)
 
     window = F.struct(
         F.col("vec_id").alias("positive_id"),
@@ -78,7 +79,7 @@ def mine_hard_negatives(
     )
     wanted = settle(positives.groupBy("anchor_id").agg(F.collect_list(window).alias("windows")))
     seeking = anchors.join(wanted.toDF("vec_id", "windows"), "vec_id")
-    negatives = _search(seeking, rows, F.lit(True), "label", mining.negatives, mining)
+    negatives = _search(seeking, rows, [], "label", mining.negatives, mining)
     return negatives.selectExpr(
         "anchor_id",
         "positive_id",
@@ -107,19 +108,19 @@ def _percent_of_score(percent: int) -> Column:
 
 
 def _search(
-    anchors: DataFrame, rows: DataFrame, within: Column, unlike: str, count: int, mining: Mining
+    anchors: DataFrame, rows: DataFrame, alike: list[str], unlike: str, count: int, mining: Mining
 ) -> DataFrame:
     """The `count` best rows in each of the anchors' `windows`, as `_HITS` with their `rank`.
 
-    A row must agree with the anchor in the value of `within`, and differ in the column `unlike`.
+    A row must agree with the anchor in the columns `alike`, and differ in the column `unlike`.
     """
-    grid, tile = _grid(rows.withColumn("scope", within), mining), ["scope", "row", "column"]
+    grid, tile = _grid(rows, alike, mining), [*alike, "row", "column"]
 
     def dealt(table: DataFrame, over: str, repeated_over: str) -> DataFrame:
-        sized = table.withColumn("scope", within).join(grid.for_join(), "scope")
+        sized = join_on_keys(table, grid.for_join() if alike else grid.table, alike)
         block = F.pmod(F.xxhash64("vec_id"), F.col(f"{over}s")).alias(over)
         copies = F.expr(f"explode(sequence(0L, {repeated_over}s - 1)) AS {repeated_over}")
-        return sized.select(*table.columns, "scope", block, copies)
+        return sized.select(*table.columns, block, copies)
 
     def search_tile(members: pa.Table) -> pa.Table:
         return _search_tile(members, unlike, count)
@@ -135,9 +136,9 @@ def _search(
     return hits.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= count)
 
 
-def _grid(rows: DataFrame, mining: Mining) -> Measured:
-    """For each `scope` with anchors, its blocks: `rows` of anchors and `columns` of candidates."""
-    blocks = rows.groupBy("scope").agg(
+def _grid(rows: DataFrame, alike: list[str], mining: Mining) -> Measured:
+    """For each group with anchors, its blocks: `rows` of anchors and `columns` of candidates."""
+    blocks = rows.groupBy(alike).agg(
         (F.count_if("is_anchor") / mining.block_anchors).alias("anchors"),
         (F.sum(F.size("vector") + 4) / mining.block_components).alias("candidates"),
     )

@@ -41,6 +41,7 @@ def test_sample_embeddings(spark, datasets):
     triples = training_triples(read_table(spark, datasets["medium"], "embeddings"))
     assert [kind for _, kind in triples.dtypes] == ["bigint", "bigint", "int", *["bigint"] * 3]
     assert_matches_sql(triples, TRAINING_TRIPLES_SQL, datasets["medium"])
+    assert "NestedLoopJoin" not in triples._jdf.queryExecution().executedPlan().toString()
 
 
 def test_many_blocks_with_ties_a_hot_label_and_a_large_group_of_copies(table, many_tasks):
