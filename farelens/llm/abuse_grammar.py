@@ -24,11 +24,6 @@ WORD_CLASSES = {
         imbécile crétin connard abruti ordure minable
         idiota imbécil estúpido estúpida gilipollas escoria""",
     "intensifier": "total complete utter absolute fucking damn bloody verdammter espèce maldito",
-    "intent": "will ll shall gonna going should werde werden vais allons voy vamos",
-    "violence": """
-        kill murder hurt stab shoot strangle punch beat destroy die
-        töten umbringen erschießen tuer frapper crever matar golpear""",
-    "target": "you your yourself u du dich dir euch tu toi te vous eres usted",
     "negation": """
         not no never nobody hardly isn aren wasn weren don doesn didn won wouldn ain
         nicht kein keine nie niemals pas jamais nunca""",
@@ -38,7 +33,31 @@ WORD_CLASSES = {
     "writer": "i we ich wir je j",
     "filler": "have ve had already just ai déjà",
     "quote": '" “ ” „ « »',
-    "pause": ", : but aber mais pero",
+    "pause": ", but aber mais pero",
+    "colon": ":",
+    "that": "dass daß",
+    "urging": "go please now geh va",
+}
+
+# The words of a threat must all be of one language, as the German article "die" shows. A reflexive
+# is a target that can follow a command, and a curse is a command complete in itself.
+THREAT_WORDS = {
+    "intent:en": "will ll shall gonna going should",
+    "intent:de": "werde werden",
+    "intent:fr": "vais allons",
+    "intent:es": "voy vamos",
+    "violence:en": "kill murder hurt stab shoot strangle punch beat destroy die",
+    "violence:de": "töten töte tötet umbringen erschießen erschieß erhäng",
+    "violence:fr": "tuer tue tuez frapper crever pends",
+    "violence:es": "matar golpear",
+    "target:en": "you your u",
+    "target:de": "du dir",
+    "target:fr,es": "tu te",
+    "target:es": "eres usted",
+    "reflexive:en": "yourself yourselves urself",
+    "reflexive:de": "dich euch",
+    "reflexive:fr": "toi vous",
+    "curse": "kys stirb verreck crève mátate muérete",
 }
 
 # How many words away a word still bears on an insult or a threat.
@@ -50,8 +69,9 @@ INTENSIFIED, TARGETED, NEGATED, REPORTED = 1.5, 2.0, 0.05, 0.1
 STEM_MARK = "*"
 STEM_LENGTHS = range(5, 11)
 
-_HITS = ("insult", "threat")
-_ALPHABET = ("other", *WORD_CLASSES, *_HITS)
+_TRIGGERS = ("slur", "violence", "curse")
+_HITS = ("insult", "threat", "command", "curse")
+_BREAKS = ("pause", "colon")
 _PLAIN = (("other", 1.0),)
 _CLAUSE = re.compile(r"[^.!?;\n]+")
 _TOKEN = re.compile(r'[^\W_]+|["“”„«»,:]')
@@ -70,8 +90,9 @@ class AbuseGrammar:
         parts = [_insults(), _threats(), _targets(), _negation(), _reported_speech()]
         self._machine = reduce(Transducer.compose, parts)
         entries = {word: ("slur", weight) for word, weight in (slurs or {}).items()}
-        entries |= {word: (kind, 1.0) for kind, row in WORD_CLASSES.items() for word in row.split()}
-        triggers = {term for term in entries if entries[term][0] in ("slur", "violence")}
+        for symbol, words in (WORD_CLASSES | THREAT_WORDS).items():
+            entries |= dict.fromkeys(words.split(), (symbol, 1.0))
+        triggers = {term for term in entries if entries[term][0].startswith(_TRIGGERS)}
         # A trigger also has a plain reading, for the paths that pick another word.
         self._readings = {
             term: (entry, *_PLAIN) if term in triggers else (entry,)
@@ -112,7 +133,7 @@ class AbuseGrammar:
 
 def _countdown(left: int, symbol: str, opener: str) -> int:
     """How many more words an `opener` reaches. A pause ends its reach."""
-    return REACH if symbol == opener else 0 if symbol == "pause" else max(left - 1, 0)
+    return REACH if symbol == opener else 0 if symbol in _BREAKS else max(left - 1, 0)
 
 
 def _insults() -> Transducer:
@@ -123,39 +144,54 @@ def _insults() -> Transducer:
             return [(False, "insult", INTENSIFIED if intensified else 1.0)]
         return [(symbol == "intensifier", symbol, 1.0)]
 
-    return Transducer.build(_ALPHABET, False, moves)
+    return Transducer(False, moves)
 
 
 def _threats() -> Transducer:
-    """A word of violence is a threat only shortly after a word of intent."""
+    """Violence is a threat soon after intent in its language, and a command if it comes first."""
 
-    def moves(left: int, symbol: str) -> Iterable[Arc]:
-        if symbol == "violence":
-            return [(0, "threat", THREAT_WEIGHT)] if left else []
-        return [(_countdown(left, symbol, "intent"), symbol, 1.0)]
+    def moves(state: tuple[bool, str, int], symbol: str) -> Iterable[Arc]:
+        (opening, spoken, left), (kind, _, language) = state, symbol.partition(":")
+        if kind == "violence" and left and language == spoken:
+            return [((False, "", 0), f"threat:{language}", THREAT_WEIGHT)]
+        if kind in ("violence", "curse"):
+            written = f"command:{language}" if kind == "violence" else kind
+            return [((False, "", 0), written, THREAT_WEIGHT)] if opening else []
+        opening = kind in (*_BREAKS, "quote", "urging") or opening and kind == "filler"
+        spoken = language if kind == "intent" else spoken
+        return [((opening, spoken, _countdown(left, kind, "intent")), symbol, 1.0)]
 
-    return Transducer.build(_ALPHABET, 0, moves)
+    return Transducer((True, "", 0), moves)
 
 
 def _targets() -> Transducer:
-    """Accepts one hit. A person addressed nearby makes an insult worse, and a threat needs one."""
-
-    def moves(state: tuple[str, int], symbol: str) -> Iterable[Arc]:
-        seen, left = state
-        if symbol in _HITS:
-            if seen != "nothing":
-                return []
-            after = ("targeted", 0) if left else (symbol, REACH)
-        elif symbol == "target" and seen == "nothing":
-            after = (seen, REACH)
-        elif symbol == "target" and left:
-            after = ("targeted", 0)
+    """Accepts one hit, and drops the languages from the symbols.
+
+    A person addressed nearby makes an insult worse. A threat needs one in its own language, and a
+    command needs a reflexive as its very next word.
+    """
+    targeted = ("targeted", "", 0)
+
+    def moves(state: tuple[str, str, int], symbol: str) -> Iterable[Arc]:
+        (seen, spoken, left), (kind, _, language) = state, symbol.partition(":")
+        addresses = kind == "reflexive" or kind == "target" and seen != "command"
+        if kind in _HITS and seen != "nothing":
+            return []
+        if kind == "command":
+            after = (kind, language, 1)
+        elif kind in _HITS:
+            is_aimed = kind == "curse" or left and language in spoken
+            after = targeted if is_aimed else (kind, language, REACH)
+        elif addresses and seen == "nothing":
+            after = (seen, language, REACH)
+        elif addresses and left and spoken in language:
+            after = targeted
         else:
-            after = (seen, max(left - 1, 0))
-        return [(after, symbol, 1.0)]
+            after = (seen, spoken, max(left - 1, 0))
+        return [(after, kind, 1.0)]
 
-    weights = {"nothing": 0.0, "threat": 0.0, "insult": 1.0, "targeted": TARGETED}
-    return Transducer.build(_ALPHABET, ("nothing", 0), moves, lambda state: weights[state[0]])
+    weights = {"insult": 1.0, "targeted": TARGETED}
+    return Transducer(("nothing", "", 0), moves, lambda state: weights.get(state[0], 0.0))
 
 
 def _negation() -> Transducer:
@@ -165,23 +201,26 @@ def _negation() -> Transducer:
         weight = NEGATED if left and symbol in _HITS else 1.0
         return [(_countdown(left, symbol, "negation"), symbol, weight)]
 
-    return Transducer.build(_ALPHABET, 0, moves)
+    return Transducer(0, moves)
 
 
 def _reported_speech() -> Transducer:
     """A hit inside quotation marks, or after a verb of saying, is someone else's.
 
-    A verb whose subject is the writer, as in "I already said", excuses nothing.
+    A verb whose subject is the writer, as in "I already said", excuses nothing. Nor does one before
+    a pause, as in "Nobody called, ...", unless a German "dass" takes it up again.
     """
 
     def moves(voice: str, symbol: str) -> Iterable[Arc]:
         weight = REPORTED if voice in ("quoted", "reported") and symbol in _HITS else 1.0
         if symbol == "quote":
             voice = "own" if voice == "quoted" else "quoted"
-        elif symbol == "report" and voice == "own":
+        elif voice == "reported":
+            voice = "paused" if symbol == "pause" else voice
+        elif (voice, symbol) in (("own", "report"), ("paused", "report"), ("paused", "that")):
             voice = "reported"
-        elif voice in ("own", "first person") and symbol != "filler":
+        elif voice != "quoted" and symbol != "filler":
             voice = "first person" if symbol == "writer" else "own"
         return [(voice, symbol, weight)]
 
-    return Transducer.build(_ALPHABET, "own", moves)
+    return Transducer("own", moves)

@@ -57,13 +57,9 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    label: str = "toxic",
-    sample: SampleBound = DEFAULT_SAMPLE,
-    max_terms: int = 5_000,
+    docs: DataFrame, labels: DataFrame, label: str = "toxic", sample: SampleBound = DEFAULT_SAMPLE
 ) -> ToxicityModel:
-    """Extend the lexicon by up to `max_terms` insults of this corpus, and calibrate the score.
+    """Extend the lexicon by all the insults that the sample shows, and calibrate the score.
 
     An insult is a word, or a stem that several words share, which also covers its unseen forms.
     At most `sample` of each class is read. The calibration uses a quarter of it, scored with a
@@ -76,16 +72,16 @@ def fit_toxicity(
     )
     with transient(docs.sparkSession):
         rows = sample_labelled(docs, labels, label, sample)
-        return _fit(settle(rows.withColumn("words", distinct_words("text"))), max_terms)
+        return _fit(settle(rows.withColumn("words", distinct_words("text"))))
 
 
-def _fit(rows: DataFrame, max_terms: int) -> ToxicityModel:
+def _fit(rows: DataFrame) -> ToxicityModel:
     calibrating = F.pmod("hash", F.lit(_CALIBRATION_SHARE)) == 0
     learned = run_together(
         rows.sparkSession,
         {
-            "trial": partial(_learn_slurs, rows.where(~calibrating), max_terms),
-            "final": partial(_learn_slurs, rows, max_terms),
+            "trial": partial(_learn_slurs, rows.where(~calibrating)),
+            "final": partial(_learn_slurs, rows),
         },
     )
     trial, final = AbuseGrammar(learned["trial"]), AbuseGrammar(learned["final"])
@@ -122,7 +118,7 @@ def _evidence(text: str, clauses: Iterable[tuple[int, int, float]]) -> float:
     return math.log1p(math.fsum(weight for _, weight in distinct))
 
 
-def _learn_slurs(rows: DataFrame, max_terms: int) -> dict[str, float]:
+def _learn_slurs(rows: DataFrame) -> dict[str, float]:
     """Terms that mark toxic documents, each weighted by how seldom it occurs in clean ones."""
     exposure = dict(rows.groupBy("label").agg(F.sum(F.size("words"))).collect())
     if not (exposure.get(0) and exposure.get(1)):
@@ -137,8 +133,7 @@ def _learn_slurs(rows: DataFrame, max_terms: int) -> dict[str, float]:
     ).otherwise(0.0)
     rate_ratio = toxic / expected / ((clean + 0.5) / (1 - expected))
     marking = counts.where((rate_ratio >= _MIN_RATE_RATIO) & (evidence >= _MIN_EVIDENCE))
-    ranked = marking.orderBy(evidence.desc(), "term").select("term", "weight")
-    candidates = dict(ranked.take(max_terms))
+    candidates = dict(marking.select("term", "weight").collect())
     if not candidates:
         return {}
 
@@ -150,18 +145,18 @@ def _learn_slurs(rows: DataFrame, max_terms: int) -> dict[str, float]:
     ]
     credit = _share_credit(sorted(documents))
     accepted = {term: weight for term, weight in candidates.items() if credit[term] >= _MIN_CREDIT}
-    return accepted | _known_forms(counts, accepted, max_terms - len(accepted))
+    return accepted | _known_forms(counts, accepted)
 
 
-def _known_forms(counts: DataFrame, terms: Iterable[str], limit: int) -> dict[str, float]:
-    """Their own weights for the most frequent words under the stems, as some may be harmless."""
+def _known_forms(counts: DataFrame, terms: Iterable[str]) -> dict[str, float]:
+    """Their own weights for the well-known words under the stems, as some may be harmless."""
     stems = [term.removesuffix(STEM_MARK) for term in terms if term.endswith(STEM_MARK)]
     if not stems:
         return {}
     term, seen = F.col("term"), F.col("toxic") + F.col("clean")
     forms = counts.where(term.rlike(f"^(?:{'|'.join(stems)})") & ~term.endswith(STEM_MARK))
     known = forms.where((F.col("clean") > 0) | (seen >= _MIN_OWN_WEIGHT_TEXTS))
-    return dict(known.orderBy(seen.desc(), term).select(term, "weight").take(limit))
+    return dict(known.select(term, "weight").collect())
 
 
 def _term_counts(rows: DataFrame) -> DataFrame:

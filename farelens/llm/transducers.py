@@ -3,55 +3,54 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Hashable, Iterable, Sequence
 
 # The next state, the symbol written and the weight.
 Arc = tuple[Hashable, str, float]
 
 
-@dataclass(frozen=True)
 class Transducer:
-    """Arcs by state and input symbol, and a final weight per state. State 0 is the start.
+    """The machine that `moves(state, symbol)` spans from `start`, and a weight for each end.
 
-    Weights multiply along a path and add up across paths.
+    Weights multiply along a path and add up across paths. States are numbered from 0, the start,
+    and their arcs tabulated when an input first reaches them. A composition of several machines
+    therefore holds only the few combinations of states that occur.
     """
 
-    arcs: Sequence[Mapping[str, Sequence[Arc]]]
-    final_weights: Sequence[float]
-
-    @classmethod
-    def build(
-        cls,
-        alphabet: Iterable[str],
+    def __init__(
+        self,
         start: Hashable,
         moves: Callable[[Hashable, str], Iterable[Arc]],
         final_weight: Callable[[Hashable], float] = lambda state: 1.0,
-    ) -> Transducer:
-        """Tabulate the states that `moves(state, symbol)` can reach from `start`."""
-        states, numbers, arcs = [start], {start: 0}, []
-        for state in states:
-            arcs.append({symbol: [] for symbol in alphabet})
-            for symbol, leaving in arcs[-1].items():
-                for target, written, weight in moves(state, symbol):
-                    if target not in numbers:
-                        numbers[target] = len(states)
-                        states.append(target)
-                    leaving.append((numbers[target], written, weight))
-        return cls(arcs, [final_weight(state) for state in states])
+    ):
+        self._moves, self._final_weight = moves, final_weight
+        self._states, self._numbers = [start], {start: 0}
+        self._arcs: list[dict[str, list[Arc]]] = [{}]
+
+    def arcs(self, state: int, symbol: str) -> list[Arc]:
+        """The arcs that leave a numbered state on reading the symbol."""
+        known = self._arcs[state]
+        if symbol not in known:
+            moves = self._moves(self._states[state], symbol)
+            known[symbol] = [(self._number(target), *rest) for target, *rest in moves]
+        return known[symbol]
+
+    def final_weight(self, state: int) -> float:
+        """The weight of ending in a numbered state."""
+        return self._final_weight(self._states[state])
 
     def compose(self, then: Transducer) -> Transducer:
         """The single transducer that feeds what this one writes into `then`."""
 
         def moves(pair: tuple[int, int], symbol: str) -> Iterable[Arc]:
-            for first, between, weight in self.arcs[pair[0]][symbol]:
-                for second, written, factor in then.arcs[pair[1]].get(between, ()):
+            for first, between, weight in self.arcs(pair[0], symbol):
+                for second, written, factor in then.arcs(pair[1], between):
                     yield (first, second), written, weight * factor
 
         def final_weight(pair: tuple[int, int]) -> float:
-            return self.final_weights[pair[0]] * then.final_weights[pair[1]]
+            return self.final_weight(pair[0]) * then.final_weight(pair[1])
 
-        return Transducer.build(list(self.arcs[0]), (0, 0), moves, final_weight)
+        return type(self)((0, 0), moves, final_weight)
 
     def total_weight(self, readings: Iterable[Sequence[tuple[str, float]]]) -> float:
         """The weight of all paths over an input whose positions each have weighted readings."""
@@ -60,7 +59,14 @@ class Transducer:
             following = defaultdict(float)
             for state, so_far in reached.items():
                 for symbol, factor in choices:
-                    for target, _, weight in self.arcs[state][symbol]:
+                    for target, _, weight in self.arcs(state, symbol):
                         following[target] += so_far * factor * weight
             reached = following
-        return sum(weight * self.final_weights[state] for state, weight in reached.items())
+        return sum(weight * self.final_weight(state) for state, weight in reached.items())
+
+    def _number(self, state: Hashable) -> int:
+        if state not in self._numbers:
+            self._numbers[state] = len(self._states)
+            self._states.append(state)
+            self._arcs.append({})
+        return self._numbers[state]

@@ -1,5 +1,6 @@
 """The abuse grammar and its learned lexicon. All insults and threats are made up for the tests."""
 
+import random
 from itertools import product
 
 import pytest
@@ -17,6 +18,18 @@ from tests.support.compare import assert_same_rows
 
 LABELS = "doc_id BIGINT, toxic INT"
 
+PLAIN = [
+    "We will send you the invoice",
+    "Kill your darlings",
+    "Do not hurt yourself",
+    "Wir werden dir die Rechnung schicken",
+    "Ich will dir die Stadt zeigen",
+    "Die dich kennen, mögen dich",
+    "Nous allons vous envoyer la facture",
+    "Je crève de faim, et toi",
+    "Te vamos a enviar la factura",
+]
+
 
 def test_composition_equals_running_one_transducer_after_the_other():
     def first_moves(odd: bool, symbol: str):
@@ -25,8 +38,8 @@ def test_composition_equals_running_one_transducer_after_the_other():
     def second_moves(seen: int, symbol: str):
         return [(seen + (symbol == "b"), symbol, 3.0)] if seen < 2 or symbol == "a" else []
 
-    first = Transducer.build("ab", False, first_moves, lambda odd: 1.0 + odd)
-    second = Transducer.build("ab", 0, second_moves, float)
+    first = Transducer(False, first_moves, lambda odd: 1.0 + odd)
+    second = Transducer(0, second_moves, float)
     for word in product("ab", repeat=4):
         paths = [(False, "", 1.0)]
         for symbol in word:
@@ -66,6 +79,15 @@ def test_composition_equals_running_one_transducer_after_the_other():
         ("I will kill the process", 0),
         ("Smoking can kill you", 0),
         ("The idiom is trashy", 0),
+        ("Nobody called, you idiot", TARGETED),
+        ("She said: you idiot", TARGETED * REPORTED),
+        ("Sie sagte, dass du ein Trottel bist", TARGETED * REPORTED),
+        ("Te voy a matar", THREAT_WEIGHT * TARGETED),
+        ("Je vais te tuer", THREAT_WEIGHT * TARGETED),
+        ("Just go kill yourself", THREAT_WEIGHT * TARGETED),
+        ("Tue-toi", THREAT_WEIGHT * TARGETED),
+        ("Muérete", THREAT_WEIGHT * TARGETED),
+        *((sentence, 0) for sentence in PLAIN),
     ],
 )
 def test_a_clause_is_weighted_by_its_pattern(clause, weight):
@@ -73,6 +95,48 @@ def test_a_clause_is_weighted_by_its_pattern(clause, weight):
     assert found == ([(8, 9 + len(clause), pytest.approx(weight))] if weight else [])
 
 
+def path_weight(words: list[str], at: int) -> float:
+    """What picking one word counts, read off its surroundings without any transducer."""
+    targets = {"you": "en", "yourself": "en", "dir": "de", "dich": "de"}
+    language = {"kill": "en", "die": "en", "töten": "de"}.get(words[at])
+    before, after = words[:at][::-1], words[at + 1 :]
+    near = before[: min([4, *(i for i, word in enumerate(before) if word == ",")])]
+    intents = [{"will": "en", "werde": "de"}[word] for word in near if word in ("will", "werde")]
+    earlier, later = ([targets[w] for w in side[:4] if w in targets] for side in (before, after))
+    if words[at] == "idiot":
+        weight = (TARGETED if earlier or later else 1) * INTENSIFIED ** (before[:1] == ["total"])
+    elif intents[:1] == [language]:
+        weight = THREAT_WEIGHT * TARGETED * (language in earlier[:1] + later)
+    else:
+        reflexive = {"en": "yourself", "de": "dich"}.get(language)
+        is_command = before[:1] in ([], [","], ["go"]) and after[:1] == [reflexive]
+        weight = THREAT_WEIGHT * TARGETED * is_command
+    since_pause = " ".join(["", *words[:at]]).rpartition(",")[2]
+    is_reported = "said" in since_pause.replace(" i said", "")
+    return weight * NEGATED ** ("not" in near) * REPORTED**is_reported
+
+
+def test_a_clause_weighs_as_much_as_all_its_paths():
+    draw, grammar = random.Random(0), abuse_grammar.AbuseGrammar()
+    lexicon = "idiot total will werde kill die töten you yourself dir dich go not said i , the the"
+    matched = 0
+    for _ in range(5000):
+        words = draw.choices(lexicon.split(), k=draw.randint(1, 12))
+        expected = sum(path_weight(words, at) for at in range(len(words)))
+        found = sum(weight for *_, weight in grammar.clauses(" ".join(words)))
+        assert found == pytest.approx(expected), words
+        matched += expected > 0 and "idiot" not in words
+    assert matched > 200
+
+
+def test_a_fitted_model_tells_abuse_from_plain_sentences(spark, datasets):
+    docs, labels = (read_table(spark, datasets["medium"], name) for name in ("documents", "labels"))
+    model = fit_toxicity(docs, labels)
+    abusive = ["Nobody called, you worthless idiot", "Kill yourself", "Ich werde dich töten"]
+    scores = model(abusive + PLAIN).field("score").to_numpy()
+    assert scores[: len(abusive)].min() >= 0.3 > scores[len(abusive) :].max()
+
+
 @pytest.mark.parametrize(
     "text, weights",
     [
