@@ -9,6 +9,7 @@ are cut into windows of the partition's size, which keeps that resemblance high
 from __future__ import annotations
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -31,6 +32,13 @@ from farelens.llm.frames import (
 from farelens.llm.hashing import SpanHasher, hash_words, mix, words_of
 from farelens.workspace import share
 
+# Scripts without spaces between words: Thai and Lao, Myanmar, Khmer, kana, and Han ideographs.
+UNSPACED_SCRIPTS = (
+    "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff"
+    "\U00020000-\U0003ffff"
+)
+
+_UNSPACED = re.compile(f"[{UNSPACED_SCRIPTS}]")
 _FILTER_BITS = 20
 _CANDIDATES_AT_ONCE = 2**20
 
@@ -40,9 +48,11 @@ class ContainmentSearch:
     """What counts as a leak, and how it is searched for.
 
     An item has leaked into a document that holds at least `threshold` of the item's distinct
-    shingles of `shingle_words` words. Words are runs of letters and digits, in any case. The search
-    overlooks a leak with probability `miss_rate` at most. The benchmark is sent to the executors
-    in blocks of about `block_bytes` of text, and each block takes one pass over the documents.
+    shingles of `shingle_words` words. A shorter item is one shingle of its own length. Words are
+    runs of letters and digits in any case, and single characters in the `UNSPACED_SCRIPTS`.
+
+    The search overlooks a leak with probability `miss_rate` at most. The benchmark is sent to the
+    executors in blocks of about `block_bytes` of text, and each takes one pass over the documents.
     """
 
     threshold: float = 0.8
@@ -59,9 +69,10 @@ class ContainmentSearch:
 
         An item's least shingle is in the document with probability `threshold`, and is then the
         least of its window too unless one of the window's other shingles beats the whole item.
+        An item of one shingle is there in full or not at all, so one value settles it.
         """
         agreement = self.threshold * smallest_item / (smallest_item + window - 1)
-        return math.ceil(math.log(self.miss_rate) / math.log1p(-agreement)) if agreement < 1 else 1
+        return math.ceil(math.log(self.miss_rate) / math.log1p(-agreement)) if window > 1 else 1
 
 
 def find_leaks(
@@ -69,8 +80,8 @@ def find_leaks(
 ) -> DataFrame:
     """One row per document and item in it: `doc_id`, `item_id` and the exact `containment`.
 
-    `benchmark` has `item_id` and `text`. A text shorter than a shingle is its own only shingle, so
-    such an item matches just a document of the same words. Null and empty texts match nothing.
+    `benchmark` has `item_id` and `text`. An item shorter than a shingle, even of one common word,
+    matches every document that has its words in a row. Null and empty texts match nothing.
     Repeated rows of either table are reported once. Documents of any length are searched whole, an
     empty table has no leaks, and other columns are ignored.
     """
@@ -107,41 +118,44 @@ def drop_contaminated(
 
 def shingles_of(text: str, shingle_words: int) -> set[tuple[str, ...]]:
     """The distinct shingles of a text."""
-    words = words_of(text)
+    words = words_of(_spaced(text))
     return set(zip(*(words[start:] for start in range(min(shingle_words, len(words))))))
 
 
 class EnsembleIndex:
-    """MinHash signatures of items, in partitions whose sizes are within a factor of two."""
+    """MinHash signatures of items, partitioned by shingle width and by powers of two in size."""
 
     def __init__(self, texts: Sequence[str], search: ContainmentSearch):
         self._texts, self._search = texts, search
-        offsets, shingles = _hash_shingles(texts, search.shingle_words)
+        word_offsets, hash_span = _hash_spans(texts)
+        all_widths = np.minimum(np.diff(word_offsets), search.shingle_words)
+        offsets, shingles = _hash_shingles(word_offsets, hash_span, np.maximum(all_widths, 1))
         distinct = np.unique(owners_of(offsets) << 32 | shingles)
         sizes = np.bincount(distinct >> 32, minlength=len(texts))
         items = np.flatnonzero(sizes)
-        windows = 1 << np.ceil(np.log2(sizes[items])).astype(np.int64)
+        widths, windows = all_widths[items], 1 << np.ceil(np.log2(sizes[items])).astype(np.int64)
 
-        self._partitions = []
-        for window in np.unique(windows).tolist():
-            members = items[windows == window]
+        self._partitions = defaultdict(list)
+        for width, window in sorted(set(zip(widths.tolist(), windows.tolist()))):
+            members = items[(widths == width) & (windows == window)]
             permutations = search.permutations(sizes[members].min(), window)
             lengths = np.diff(offsets)[members]
             own = shingles[joined_ranges(offsets[members], lengths)]
             signatures = _signatures(own, offsets_of(lengths)[:-1], permutations)
-            self._partitions.append(_Partition(window, signatures, members))
+            self._partitions[width].append(_Partition(window, signatures, members))
 
     def search(self, texts: Sequence[str]) -> Iterator[tuple[int, int, float]]:
         """The position of a text, the position of an item and their containment, for each leak."""
-        offsets, shingles = _hash_shingles(texts, self._search.shingle_words)
-        candidates = defaultdict(set)
-        for partition in self._partitions:
-            for text, item in partition.candidates(offsets, shingles):
-                candidates[text].add(item)
-        for text, items in candidates.items():
-            present = shingles_of(texts[text], self._search.shingle_words)
+        words, candidates = _hash_spans(texts), defaultdict(set)
+        for width, partitions in self._partitions.items():
+            offsets, shingles = _hash_shingles(*words, np.full(len(texts), width))
+            for partition in partitions:
+                for text, item in partition.candidates(offsets, shingles):
+                    candidates[text, width].add(item)
+        for (text, width), items in candidates.items():
+            present = shingles_of(texts[text], width)
             for item in items:
-                wanted = shingles_of(self._texts[item], self._search.shingle_words)
+                wanted = shingles_of(self._texts[item], width)
                 containment = len(wanted & present) / len(wanted)
                 if containment >= self._search.threshold:
                     yield text, item, containment
@@ -175,14 +189,23 @@ class _Partition:
             yield from zip((pairs >> 32).tolist(), (pairs & (2**32 - 1)).tolist())
 
 
-def _hash_shingles(texts: Sequence[str], shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Offsets per text, and a 32-bit hash of each of its shingles in order."""
-    offsets, words = hash_words(texts)
-    lengths = np.diff(offsets)
-    widths = np.minimum(lengths, shingle_words)
-    counts = np.where(lengths > 0, lengths - widths + 1, 0)
+def _spaced(text: str) -> str:
+    return text if text.isascii() else _UNSPACED.sub(r" \g<0> ", text)
+
+
+def _hash_spans(texts: Sequence[str]) -> tuple[np.ndarray, SpanHasher]:
+    """The offsets of each text's words, and the hash of any span of those words."""
+    offsets, words = hash_words(list(map(_spaced, texts)))
+    return offsets, SpanHasher(words)
+
+
+def _hash_shingles(
+    offsets: np.ndarray, hash_span: SpanHasher, widths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Offsets per text, and a 32-bit hash of each of its shingles of the text's own width."""
+    counts = np.maximum(np.diff(offsets) - widths + 1, 0)
     starts = joined_ranges(offsets[:-1], counts)
-    hashes = mix(SpanHasher(words)(starts, starts + np.repeat(widths, counts)))
+    hashes = mix(hash_span(starts, starts + np.repeat(widths, counts)))
     return offsets_of(counts), hashes.astype(np.uint32)
 
 

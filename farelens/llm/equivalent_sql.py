@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from farelens.llm.decontamination import UNSPACED_SCRIPTS
 from farelens.llm.queries import URL_RULES
 from farelens.llm.url_filter import SOFT_TERMS, STRICT_TERMS
 
@@ -39,16 +40,18 @@ SELECT page_id, host, path, rule,
 FROM counted LEFT JOIN ruled USING (page_id)
 """
 
-BENCHMARK_CONTAMINATION_SQL = r"""
+BENCHMARK_CONTAMINATION_SQL = rf"""
 WITH texts AS (
-  SELECT is_item, id, regexp_extract_all(lower(text), '[\pL\pN]+') AS words
+  SELECT is_item, id, regexp_extract_all(
+    regexp_replace(lower(text), '[{UNSPACED_SCRIPTS}]', ' \0 ', 'g'), '[\pL\pN]+') AS words
   FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
     UNION ALL SELECT true, item_id, text FROM benchmark)),
+widths AS (SELECT DISTINCT least(len(words), 5) AS width FROM texts WHERE is_item),
 shingles AS (
   SELECT is_item, id, unnest(list_distinct([
-    array_to_string(words[start:start + 4], ' ')
-    FOR start IN generate_series(1, greatest(len(words) - 4, 1))])) AS shingle
-  FROM texts WHERE len(words) > 0),
+    array_to_string(words[start:start + width - 1], ' ')
+    FOR start IN generate_series(1, len(words) - width + 1)])) AS shingle
+  FROM texts JOIN widths ON NOT is_item OR width = least(len(words), 5) WHERE width > 0),
 items AS (
   SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS size
   FROM shingles WHERE is_item),

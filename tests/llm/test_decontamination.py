@@ -1,5 +1,9 @@
 """Containment search against the exact containment of every item in every document."""
 
+import functools
+import unicodedata
+
+import pyarrow.parquet as pq
 import pytest
 
 from farelens.llm.decontamination import (
@@ -9,22 +13,58 @@ from farelens.llm.decontamination import (
     flag_contamination,
     shingles_of,
 )
+from farelens.llm.equivalent_sql import BENCHMARK_CONTAMINATION_SQL
 from farelens.llm.queries import benchmark_contamination
 from tests.llm.corpus import DOCS, Prose, odd_rows
 from tests.support import dense
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_matches_sql, assert_same_rows
 
 ITEMS = "item_id BIGINT, text STRING"
 
 
+@functools.cache
+def pieces_of(character: str) -> str:
+    """A character as the words that it makes, told from its Unicode name."""
+    if not character.isalnum():
+        return " "
+    unspaced = unicodedata.name(character, "").startswith(("CJK", "HIRAGANA", "KATAKANA", "THAI"))
+    return f" {character} " if unspaced else character
+
+
 def all_leaks(docs, items, threshold: float = 0.8) -> list[tuple]:
-    wanted = [(item_id, shingles_of(text, 5)) for item_id, text in items]
-    return [
-        (doc_id, item_id, len(own & present) / len(own))
-        for doc_id, present in ((doc_id, shingles_of(text, 5)) for doc_id, text in docs)
-        for item_id, own in wanted
-        if own and len(own & present) / len(own) >= threshold
+    @functools.cache
+    def words(text: str) -> list[str]:
+        return "".join(map(pieces_of, text.lower())).split()
+
+    @functools.cache
+    def runs(text: str, width: int) -> set[tuple]:
+        return {tuple(words(text)[i : i + width]) for i in range(len(words(text)) - width + 1)}
+
+    wanted = [(item_id, text, min(len(words(text)), 5)) for item_id, text in items if words(text)]
+    shares = [
+        (doc_id, item_id, len(runs(item, width) & runs(text, width)) / len(runs(item, width)))
+        for doc_id, text in docs
+        for item_id, item, width in wanted
     ]
+    return [leak for leak in shares if leak[2] >= threshold]
+
+
+def test_short_and_unspaced_items_are_found_inside_long_documents(spark, table, tmp_path):
+    prose = Prose(2)
+    # The questions are made up for the test.
+    items = ["Ishmael", "Moby Dick", "the white whale", "Who wrote Moby Dick?"]
+    items += ["日本で一番高い山は何ですか", "首都", "เมืองหลวงของประเทศไทยคืออะไร"]
+    planted = [*items, "white the whale", "Who wrote Ishmaels", "日本で一番長い川は何ですか", "Moby"]
+    docs = [f"{prose.text(200)}次の問題です{item}答えは{prose.text(200)}" for item in planted]
+    docs, items = list(enumerate(docs + planted)), list(enumerate(items))
+    expected = all_leaks(docs, items)
+    assert {leak[:2] for leak in expected if leak[0] < 11} == {(3, 1), *zip(range(7), range(7))}
+    assert_same_rows(find_leaks(table(docs, DOCS), table(items, ITEMS)), expected)
+
+    pq.write_table(table(docs, DOCS).toArrow(), tmp_path / "documents.parquet")
+    pq.write_table(table(items, ITEMS).toArrow(), tmp_path / "benchmark.parquet")
+    flagged = benchmark_contamination(spark, str(tmp_path))
+    assert_matches_sql(flagged, BENCHMARK_CONTAMINATION_SQL, str(tmp_path))
 
 
 def test_shingles_ignore_case_and_punctuation():
