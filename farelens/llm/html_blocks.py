@@ -29,6 +29,9 @@ _INLINE = set(
     """a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp rt
     ruby s samp small span strike strong sub sup time tt u var wbr""".split()
 )
+# An inline element with one of these roles is no part of the sentence around it.
+_INSET_ROLES = {"advert", "notice", "comments", "share"}
+_VOID_INLINE = {"img", "wbr"}
 _VOID = set("area base br col embed hr input link meta param source track".split())
 _UNSEEN = set("template noscript iframe svg select".split())
 _FRAME = {"html", "head", "body"}
@@ -60,6 +63,15 @@ _OVERLONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Class names such as `has-sidebar` describe the layout, not the element.
 _LAYOUT_NAME = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S+")
+_TELLING_ATTRIBUTE = re.compile(r"\b(?:class|id|role|hidden|style)\b", re.IGNORECASE)
+# The heading of a readers' thread in English, German, French or Spanish.
+_THREAD_TITLE = re.compile(
+    r"""(?P<lead>(?:\d[\d,.]*|no|one|readers?'?|user|leave\ a)\ )?
+      (?:comments?|repl(?:y|ies)|(?(lead)responses?|(?!))|kommentare?|commentaires?|comentarios?)
+      (?P<count>\ ?\(\d+\))?:?""",
+    re.IGNORECASE | re.VERBOSE,
+)
+_SUBHEADS = {"h2", "h3", "h4", "h5", "h6"}
 
 
 class Element(NamedTuple):
@@ -127,8 +139,23 @@ def _closes_itself(tag: str, attributes: str) -> bool:
     return tag.lower() in _UNSEEN or not (pairs and pairs[-1][1].endswith("/"))
 
 
+def _announced(attributes: str) -> tuple[set[str], bool]:
+    """The roles that an element's attributes give it, and whether they hide it."""
+    if not _TELLING_ATTRIBUTE.search(attributes):
+        return set(), False
+    values = {key.lower(): value.strip("'\"") for key, value in _ATTRIBUTE.findall(attributes)}
+    names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
+    words = map(str.lower, _NAME_WORD.findall(_LAYOUT_NAME.sub("", names)))
+    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    return {_ROLE_OF[word] for word in words if word in _ROLE_OF}, hidden
+
+
 class _BlockReader:
-    """Follows the open elements, and cuts the text where any but an inline one starts or ends."""
+    """Follows the open elements, and cuts the text where any but an inline one starts or ends.
+
+    An inline element that is hidden, or an advert or the like, is an inset: it makes a block of its
+    own, and the text around it stays one block.
+    """
 
     def __init__(self) -> None:
         self.blocks: list[Block] = []
@@ -137,16 +164,23 @@ class _BlockReader:
         self._pieces: list[str] = []
         self._linked = self._containers = 0
         self._link_depth: int | None = None
+        self._interrupted: list[tuple[list[str], int]] = []
 
     def start(self, tag: str, attributes: str) -> None:
         if tag == "a":
             self._link_depth = len(self._open)
         if tag in _INLINE:
+            if tag not in _VOID_INLINE and (self._open_tags[tag] or self._is_inset(attributes)):
+                self._interrupted.append((self._pieces, self._linked))
+                self._pieces, self._linked = [], 0
+                self._push(tag, attributes)
             return
         if tag not in _UNSEEN:
             self.end_block()
             if tag in _VOID or tag in _FRAME:
                 return
+            if tag == "p" and self._open[-1].tag in _INLINE and self._open[-2].tag == "p":
+                self._pop()
             while self._open[-1].tag == "p" or self._open[-1].tag in _ENDS.get(tag, ()):
                 self._pop()
         self._push(tag, attributes)
@@ -154,9 +188,7 @@ class _BlockReader:
     def end(self, tag: str) -> None:
         if tag == "a":
             self._link_depth = None
-        elif self._open_tags[tag]:
-            if tag not in _UNSEEN:
-                self.end_block()
+        if self._open_tags[tag]:
             while self._pop() != tag:
                 pass
 
@@ -169,23 +201,36 @@ class _BlockReader:
     def end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
+                if self._opens_thread(text):
+                    self._open[-2:] = [
+                        each._replace(roles=each.roles | {"comments"}) for each in self._open[-2:]
+                    ]
                 self.blocks.append(Block(text, self._open[-1], min(self._linked, len(text))))
             self._pieces, self._linked = [], 0
 
+    def _is_inset(self, attributes: str) -> bool:
+        """In a code listing, a class such as `comment` only says how to colour the text."""
+        roles, hidden = _announced(attributes)
+        return hidden or bool(roles & _INSET_ROLES) and "pre" not in self._open[-1].tags
+
+    def _opens_thread(self, text: str) -> bool:
+        """Whether this heading makes the rest of its container a thread of comments.
+
+        A bare "Comments" may be a section of the article, unless it opens a container of its own.
+        """
+        heading = self._open[-1]
+        if heading.tag not in _SUBHEADS or not (title := _THREAD_TITLE.fullmatch(text)):
+            return False
+        is_first = not self.blocks or self.blocks[-1].element.container < heading.container
+        return bool(title["lead"] or title["count"] or is_first)
+
     def _push(self, tag: str, attributes: str) -> None:
-        parent, words = self._open[-1], [tag]
-        unseen = parent.unseen or tag in _UNSEEN
-        if attributes:
-            pairs = _ATTRIBUTE.findall(attributes)
-            values = {key.lower(): value.strip("'\"") for key, value in pairs}
-            names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
-            words += map(str.lower, _NAME_WORD.findall(_LAYOUT_NAME.sub("", names)))
-            style = values.get("style", "").replace(" ", "")
-            unseen = unseen or "hidden" in values or "display:none" in style
+        parent, (own_roles, hidden) = self._open[-1], _announced(attributes)
+        unseen = parent.unseen or tag in _UNSEEN or hidden
         # Whatever wraps the main element, or a form that wraps an article, is only layout.
         inherited = frozenset() if tag == "main" else parent.roles
         inherited = inherited - {"form"} if tag == "article" else inherited
-        roles = inherited.union(_ROLE_OF[word] for word in words if word in _ROLE_OF)
+        roles = inherited.union(own_roles, [_ROLE_OF[tag]] if tag in _ROLE_OF else [])
         self._containers += 1
         container = parent.container if tag in _FLOWING else self._containers
         tags = parent.tags | {tag} if tag in PATH_TAGS else parent.tags
@@ -195,6 +240,10 @@ class _BlockReader:
     def _pop(self) -> str:
         if self._link_depth == len(self._open):
             self._link_depth = None
+        if self._open[-1].tag not in _UNSEEN:
+            self.end_block()
         tag = self._open.pop().tag
         self._open_tags[tag] -= 1
+        if tag in _INLINE:
+            self._pieces, self._linked = self._interrupted.pop()
         return tag

@@ -41,8 +41,9 @@ _BLOCKS_AT_ONCE = 2**13
 _PAGES_PER_BATCH = 32
 # In training, gradients flow back through at most this many blocks.
 _TRAINING_BLOCKS = 200
-# The share of training pages that are shown without the roles their markup announces.
-_UNMARKED_SHARE = 0.4
+# The shares of training pages that are shown without any of the roles that their markup announces,
+# and with only that of the main text, so that furniture inside it has to be told by its shape.
+_UNMARKED_SHARE, _ONLY_CONTENT_SHARE = 0.35, 0.2
 
 Page = list[Block]
 
@@ -108,9 +109,10 @@ def _batches(pages: Sequence[Page]) -> Iterator[Batch]:
         for group in random.permutation(len(groups)):
             chosen = groups[group]
             rows = joined_ranges(starts[chosen], lengths[chosen])
-            unmarked = np.repeat(random.random(len(chosen)) < _UNMARKED_SHARE, lengths[chosen])
-            shown = features[rows]
-            shown[unmarked, : len(ROLE_WORDS)] = 0
+            lots, shown = np.repeat(random.random(len(chosen)), lengths[chosen]), features[rows]
+            for role in ROLE_WORDS:
+                hiding = _UNMARKED_SHARE + _ONLY_CONTENT_SHARE * (role != "content")
+                shown[lots < hiding, _SLOT_OF["role", role]] = 0
             yield Batch(offsets_of(lengths[chosen]), shown, labels[rows])
 
 

@@ -36,6 +36,7 @@ class Layouts(random.Random):
         beside = self._some(self._share, self._comments, self._sidebar, self._form, chance=0.3)
         after = self._some(self._comments, self._sidebar, self._advert, self._form, self._notice)
         column = self._wrapped(self._article() + beside)
+        column = self.choice(["{}", "{}", "<main>{}</main>"]).format(column)
         return self._wrapped(before + column + after + self._some(self._footer, chance=0.85))
 
     def _article(self) -> str:
@@ -43,7 +44,7 @@ class Layouts(random.Random):
         parts = [self.choice([headline, headline, f"<header>{headline}</header>", ""])]
         paragraph = self.choice(["<p>{}</p>"] * 6 + ["<div>{}</div>", "{}<br>"])
         for _ in range(self.choice([1, 2, 3, 5, 8, 12])):
-            parts.append(paragraph.format(self._paragraph()))
+            parts.append(paragraph.format(self._paragraph() + self._some(self._plug, chance=0.04)))
             parts.append(self._some(self._subhead, self._list, self._inset, chance=0.07))
             parts.append(self._some(self._advert, self._sidebar, self._share, chance=0.04))
         parts.append(self._some(self._comments, self._footer, self._form, chance=0.1))
@@ -74,6 +75,10 @@ class Layouts(random.Random):
         plain = self._named(self._words(3, 25), "p class=ad", "div class=ad")
         return self.choice([plain, self._named(self._line("advert"), "div class=ad")])
 
+    def _plug(self) -> str:
+        text = self.choice([self.choice(_STOCK["advert"]), self._words(2, 25)])
+        return self._named(text, "span class=ad", "ins class=ad", "b class=notice", "a class=share")
+
     def _share(self) -> str:
         return self._named(self.choice([self._links(), self._words(2, 6)]), "div class=share")
 

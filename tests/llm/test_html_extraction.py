@@ -4,13 +4,16 @@ import html
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from farelens.llm.bilstm import Batch, BiLstm
 from farelens.llm.html_blocks import leaf_blocks, markup_labels
 from farelens.llm.html_extraction import extract_main_text, fit_block_labeller
+from farelens.llm.queries import main_texts
 from farelens.llm.tables import read_table
 from tests.llm.corpus import Prose
+from tests.support import dense
 from tests.support.compare import assert_same_rows
 
 # A page layout made up for the test, unlike any in the sample tables.
@@ -39,6 +42,9 @@ def labeller(spark, datasets):
         ("<![if x]>a < b<![strange[ c ]]>", ["a < b"]),
         ("<P title='a>b' STYLE=\"display: none\">no</P><svg/>yes<!-- open", ["yes"]),
         ("<table><tr><td>a<td>b<tr><td>c</table>d", ["a", "b", "c", "d"]),
+        ("<p>a <span class=ad>b <span>c</span> d</span> e<i hidden>f</i>", ["c", "b d", "a e"]),
+        ("<p>a<ins class=ad>b<p>c <img class=ad>d", ["b", "a", "c d"]),
+        ("<pre><i class=comment>a</i>b", ["ab"]),
     ],
 )
 def test_blocks(page, texts):
@@ -60,6 +66,19 @@ def test_labels_follow_the_markup_only_where_it_speaks():
     assert np.isnan(markup_labels(leaf_blocks("<nav>a</nav><p>b</p>"))).tolist() == [False, True]
 
 
+@pytest.mark.parametrize(
+    "rest, labels",
+    [
+        ("<h3>3 Comments</h3><p>b", [0, 0]),
+        ("<div><h2>Kommentare</h2><p>b</div><p>c", [0, 0, 1]),
+        ("<h2>Comments</h2><p>b", [1, 1]),
+        ("<div><h2>Response</h2><p>b</div>", [1, 1]),
+    ],
+)
+def test_a_heading_can_announce_a_thread(rest, labels):
+    assert markup_labels(leaf_blocks(f"<main><p>a</p>{rest}</main>")) == [1, *labels]
+
+
 def test_a_slash_that_ends_an_unquoted_value_leaves_the_element_open():
     blocks = leaf_blocks(
         "<a href=/news/>News</a><article><div class=ad data-slot=/top/>Buy</div>"
@@ -89,6 +108,30 @@ def test_gradients_equal_finite_differences():
             assert gradient[position] == pytest.approx((above - below) / 2e-6, abs=1e-7)
 
 
+def test_predictions_equal_a_plain_forward_pass():
+    draw, model = np.random.default_rng(3), BiLstm(4, embedding=3, hidden=2, dtype=float)
+    weights = model.weights = {k: draw.normal(size=v.shape) for k, v in model.weights.items()}
+    offsets, features = np.array([0, 3, 3, 4, 11]), draw.normal(size=(11, 4))
+
+    def sigmoid(values: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-values))
+
+    def one_way(rows: np.ndarray, way: int) -> np.ndarray:
+        state, cell, logits = np.zeros(2), np.zeros(2), []
+        for row in np.tanh(rows @ weights["embed"]):
+            summed = row @ weights["input"][way] + state @ weights["recurrent"][way]
+            admit, keep, emit, candidate = np.split(summed + weights["gate_bias"][way, 0], 4)
+            cell = sigmoid(keep) * cell + sigmoid(admit) * np.tanh(candidate)
+            state = sigmoid(emit) * np.tanh(cell)
+            logits.append(state @ weights["output"][way, :, 0])
+        return np.array(logits)
+
+    pages = np.split(features, offsets[1:-1])
+    logits = np.concatenate([one_way(page, 0) + one_way(page[::-1], 1)[::-1] for page in pages])
+    expected = sigmoid(logits + weights["output_bias"])
+    assert model.predict(offsets, model.embed(features)) == pytest.approx(expected)
+
+
 def test_the_network_uses_context_from_both_sides():
     draw = np.random.default_rng(2)
 
@@ -123,6 +166,27 @@ def test_an_unseen_layout_with_and_without_telling_class_names(table, labeller,
     assert extract_main_text(pages, labeller).where("text = want").count() >= least * len(parts)
 
 
+def test_inline_adverts_and_unmarked_threads_are_left_out(spark, datasets, tmp_path):
+    thread = "<div id=talk><h3>3 Comments</h3><div><p>{4}</p></div><div><p>{5}</p></div></div>"
+    layouts = [
+        '<article><h1>{0}</h1><p>{1} <span class="ad">{4}</span> {2}</p><p>{3}</p></article>',
+        '<article><h1>{0}</h1><p>{1} {2}</p><ins class="advert">{4}</ins><p>{3}</p></article>',
+        "<article><h1>{0}</h1><p>{1}<span hidden>{4}</span> {2}</p><p>{3}</p></article>",
+        "<main><article><h1>{0}</h1><p>{1} {2}</p><p>{3}</p></article>" + thread + "</main>",
+        "<main><h1>{0}</h1><p>{1} {2}</p><p>{3}</p>" + thread + "</main>",
+    ]
+    prose, pages, expected = Prose(5), [], []
+    for number, layout in enumerate(layouts * 20, 1):
+        parts = [f"{prose.line(prose.randint(4, most))}." for most in (9, 40, 40, 80, 30, 60)]
+        pages.append((-number, "<nav><a>Home</a></nav>" + layout.format(*parts)))
+        expected.append((-number, "{}\n{} {}\n{}".format(*parts)))
+    added = pd.DataFrame(pages, columns=["page_id", "html"])
+    sample = dense.load(datasets["small"], "pages")
+    pd.concat([sample, added]).to_parquet(tmp_path / "pages.parquet")
+    texts = main_texts(spark, str(tmp_path)).where("page_id < 0")
+    assert_same_rows(texts.select("page_id", "text"), expected)
+
+
 def test_odd_pages_with_a_labeller_from_an_empty_table(table):
     untaught = fit_block_labeller(table([], "html STRING"))
     assert extract_main_text(table([], "html STRING"), untaught).isEmpty()
