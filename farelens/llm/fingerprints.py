@@ -9,21 +9,25 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelens.llm.arrays import offsets_of, owners_of
+from farelens.llm.arrays import offsets_of, owners_of, runs_of_weight
 from farelens.llm.frames import text_function, text_slices
 from farelens.llm.hashing import SpanHasher, code_points, mix
+from farelens.names import as_column
 
 _SLICE_BYTES = 2**17
 # Four tosses take any 64-bit alphabet down to six labels.
 _TOSSES = 4
 _ROOT_DIGITS = 16
 _EMPTY_BIN = np.uint64(2**64 - 1)
+_COMPARED = pa.struct({"marks": pa.list_(pa.string()), "near": pa.list_(pa.float64())})
 
 
 def fingerprint(text: Column | str, bins: int = 128, min_width: int = 8) -> Column:
@@ -33,21 +37,7 @@ def fingerprint(text: Column | str, bins: int = 128, min_width: int = 8) -> Colu
     `min_width` code points. Equal texts have equal fingerprints, and null is the empty text, whose
     digits are all zero. The size is the same for a text of any length.
     """
-
-    def fingerprints(texts: Sequence[str]) -> pa.Array:
-        roots = np.zeros(len(texts), dtype=">u8")
-        least = np.full(len(texts) * bins, _EMPTY_BIN)
-        for level in parse(texts):
-            roots[level.text] = level.name
-            wide = level.width >= min_width
-            names = level.name[wide]
-            slots = level.text[wide] * bins + (names >> np.uint64(16)).view(np.int64) % bins
-            np.minimum.at(least, slots, names)
-        sketches = np.where(least == _EMPTY_BIN, 0, least % 0xFFFF + 1).astype(">u2")
-        rows = [part.reshape(len(texts), -1).view(np.uint8) for part in (roots, sketches)]
-        return pa.array([row.tobytes().hex() for row in np.hstack(rows)])
-
-    return text_function(fingerprints, "STRING", _SLICE_BYTES)(text)
+    return text_function(partial(_fingerprints, bins, min_width), "STRING", _SLICE_BYTES)(text)
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
@@ -81,6 +71,38 @@ def fingerprint_documents(docs: DataFrame, bins: int = 128, min_width: int = 8)
     return docs.withColumn("fingerprint", fingerprint("text", bins, min_width))
 
 
+def compare_versions(
+    docs: DataFrame, versions: Sequence[str], bins: int = 128, min_width: int = 8
+) -> DataFrame:
+    """Add the `fingerprint` of `text`, and compare it with those of the columns in `versions`.
+
+    Each of those gets `<name>_fingerprint`, and its `likeness` as `near_<name>`. A text that nearby
+    rows share is parsed once. Null is the empty text, columns with the added names are replaced,
+    and nothing is shuffled, so repeated rows agree and no rows give none.
+    """
+
+    def compare(marks: list[str]) -> dict:
+        return {"marks": marks, "near": [likeness_of(marks[0], other) for other in marks]}
+
+    @F.arrow_udf("marks ARRAY<STRING>, near ARRAY<DOUBLE>")
+    def compare_rows(*columns: pa.Array) -> pa.Array:
+        columns, rows = [column.fill_null("") for column in columns], []
+        sizes = sum(pc.binary_length(column).to_numpy().astype(np.int64) for column in columns)
+        for start, stop in runs_of_weight(sizes, 2 * _SLICE_BYTES):
+            texts = [column[start:stop].to_pylist() for column in columns]
+            distinct = list(set().union(*texts))
+            known = dict(zip(distinct, _fingerprints(bins, min_width, distinct).to_pylist()))
+            rows += [compare([known[text] for text in row]) for row in zip(*texts)]
+        return pa.array(rows, _COMPARED)
+
+    compared = compare_rows(*(as_column(name).cast("string") for name in ["text", *versions]))
+    added = {"fingerprint": compared["marks"][0]}
+    for index, name in enumerate(versions, 1):
+        added[f"{name}_fingerprint"] = compared["marks"][index]
+        added[f"near_{name}"] = compared["near"][index]
+    return docs.withColumns(added)
+
+
 def phrase_signatures(docs: DataFrame, min_width: int = 64) -> DataFrame:
     """Each row's phrases of `min_width` or more: `doc_id`, `level`, `start`, `width`, `signature`.
 
@@ -144,6 +166,20 @@ def parse(texts: Sequence[str]) -> Iterator[Phrases]:
         level = level.take(~is_root) if is_root.any() else level
 
 
+def _fingerprints(bins: int, min_width: int, texts: Sequence[str]) -> pa.Array:
+    roots = np.zeros(len(texts), dtype=">u8")
+    least = np.full(len(texts) * bins, _EMPTY_BIN)
+    for level in parse(texts):
+        roots[level.text] = level.name
+        wide = level.width >= min_width
+        names = level.name[wide]
+        slots = level.text[wide] * bins + (names >> np.uint64(16)).view(np.int64) % bins
+        np.minimum.at(least, slots, names)
+    sketches = np.where(least == _EMPTY_BIN, 0, least % 0xFFFF + 1).astype(">u2")
+    rows = [part.reshape(len(texts), -1).view(np.uint8) for part in (roots, sketches)]
+    return pa.array([row.tobytes().hex() for row in np.hstack(rows)])
+
+
 def _landmarks(names: np.ndarray, is_first: np.ndarray) -> np.ndarray:
     """Where phrases open, given that no two neighbours have the same name.
 

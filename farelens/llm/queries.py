@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.llm.decontamination import flag_contamination
+from farelens.llm.fingerprints import compare_versions
 from farelens.llm.hard_negatives import mine_hard_negatives
 from farelens.llm.html_extraction import extract_main_text, fit_block_labeller
 from farelens.llm.line_dedup import dedup_lines
@@ -103,6 +104,19 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "quality", "objections")
 
 
+def version_likeness(docs: DataFrame) -> DataFrame:
+    """How like the fingerprint of each `text` is to those of its `edited` and its `next` text."""
+    return compare_versions(docs, ["edited", "next"]).select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        "fingerprint",
+        "edited_fingerprint",
+        "near_edited",
+        "near_next",
+    )
+
+
 def training_triples(embeddings: DataFrame) -> DataFrame:
     """For every fiftieth id as an anchor: five positives, each with three hard negatives."""
     return mine_hard_negatives(embeddings, F.col("vec_id") % 50 == 0)

@@ -7,13 +7,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from farelens.llm.fingerprints import (
+    compare_versions,
     fingerprint,
     fingerprint_documents,
     likeness,
     parse,
     phrase_signatures,
 )
+from farelens.llm.queries import version_likeness
 from tests.llm.corpus import DOCS, Prose
+from tests.support.compare import assert_same_rows
 
 
 def naive_cuts(symbols: list[int]) -> list[int]:
@@ -84,3 +87,38 @@ def test_odd_rows(odd_docs, no_docs):
     assert set(rows.fingerprint[texts == ""]) == {"0" * 528} and set(rows["self"]) == {1}
     assert fingerprint_documents(no_docs).isEmpty() and phrase_signatures(no_docs).isEmpty()
     assert phrase_signatures(odd_docs).where("doc_id IN (1, 2, 3)").isEmpty()
+
+
+def test_likeness_estimates_the_exact_share_of_common_phrases(table):
+    def phrases(text: str) -> set[tuple[int, str]]:
+        """The phrases as they are spelled, without any of the names that a fingerprint uses."""
+        return {
+            (height, text[start:stop])
+            for height, level in enumerate(parse([text]))
+            for start, stop in zip(level.start, level.stop)
+            if stop - start >= 8
+        }
+
+    prose, rows = Prose(7), []
+    for doc_id in range(60):
+        text, other = prose.text(40), prose.text(40)
+        edited = text[: len(text) * doc_id // 59] + other[: 50 * (59 - doc_id)]
+        rows.append((doc_id, text, edited, other))
+    versions = table(rows, f"{DOCS}, edited STRING, next STRING")
+    found = version_likeness(versions).orderBy("doc_id").toPandas()
+    for column, position in [("near_edited", 2), ("near_next", 3)]:
+        pairs = [(phrases(row[1]), phrases(row[position])) for row in rows]
+        exact = np.array([len(one & other) / len(one | other) for one, other in pairs])
+        errors, spread = found[column] - exact, np.sqrt(exact * (1 - exact) / 128)
+        assert (errors.abs() <= 4 * spread + 1 / 128).all() and abs(errors.mean()) < 0.015
+
+
+def test_versions_of_odd_rows(odd_docs, no_docs):
+    docs = odd_docs.selectExpr("*", "text AS same", "NULL AS nothing", "1 AS near_same")
+    compared = compare_versions(docs, ["same", "nothing"])
+    alone = fingerprint_documents(docs).selectExpr(
+        "fingerprint", "fingerprint AS again", "1D", "double(coalesce(text, '') = '')"
+    )
+    names = ["fingerprint", "same_fingerprint", "near_same", "near_nothing"]
+    assert_same_rows(compared.select(names), alone)
+    assert compare_versions(no_docs, ["text"]).isEmpty()
