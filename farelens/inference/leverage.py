@@ -16,7 +16,7 @@ from farelens.inference.moments import PerValue, group_moments, index_pairs, mat
 from farelens.inference.network import network_of, node_of, reduce_network
 from farelens.inference.sandwich import FULL_LEVERAGE, LEVERAGE_POWERS, robust_weight_sql
 from farelens.inference.terms import Model
-from farelens.workspace import Measured, measure, stage, transient
+from farelens.workspace import Measured, measure, run_together, stage, transient
 
 _KEYS = ["_unit", "_level"]
 
@@ -78,7 +78,11 @@ def _net_pairs(pairs: DataFrame, each: PerValue) -> tuple[DataFrame, int]:
     links = network_of(pairs, *_KEYS, "_mean", each)
     reduction = reduce_network(links, each, tiles.TILE_NODES, _most_arms)
     core = tiles.InvertedNetwork(reduction.core, reduction.core_nodes, each)
-    potentials = reduction.potentials(stage(core.potentials()))
+    ways_back = {
+        "potentials": lambda: reduction.potentials(stage(core.potentials())),
+        "resistances": lambda: reduction.resistances(stage(core.resistances())),
+    }
+    potentials, resistances = run_together(pairs.sparkSession, ways_back).values()
     for key in _KEYS:
         own = potentials.toDF(f"{key}_node", *each(f"{key}#"))
         pairs = pairs.withColumn(f"{key}_node", node_of(key)).join(own, f"{key}_node", "left")
@@ -88,7 +92,7 @@ def _net_pairs(pairs: DataFrame, each: PerValue) -> tuple[DataFrame, int]:
         "greatest(_unit_node, _level_node) AS b",
         *each("_mean# - coalesce(_unit#, 0D) + coalesce(_level#, 0D) AS _net#"),
     )
-    net = net.join(reduction.resistances(stage(core.resistances())), ["a", "b"])
+    net = net.join(resistances, ["a", "b"])
     working = ["a", "b", "_unit_node", "_level_node", *each("_unit#", "_level#")]
     return net.drop(*working), reduction.eliminated + core.rank
 
