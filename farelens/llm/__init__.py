@@ -1,7 +1,7 @@
 """Preparing text for training language models: filtering, deduplication, counting and packing.
 
-The operators take DataFrames with the columns `doc_id` and `text`, or `url` and `html` for pages.
-They share these rules:
+The operators take DataFrames with the columns `doc_id` and `text`, or `url` and `html` for pages,
+or `vec_id` and `embedding` for vectors. They share these rules:
 
 - A null text is treated as an empty one, and an empty table gives an empty result.
 - A document is known by its `doc_id` together with its text, so ids may be null or repeat.

@@ -49,6 +49,10 @@ class TokenRollup:
     Once `compact_after` batches have piled up, the next also stores each document's balance, and
     later ones read nothing older. A batch reads only the range of ids that it changes, so one of
     new, ascending ids skips the stored rows altogether.
+
+    A rollup may be reopened with other `encoders`. A version then covers just the documents that it
+    has counted in their current state, as its `documents` show. A document that changes leaves the
+    totals of any version that is no longer in use, since that count would be out of date.
     """
 
     def __init__(

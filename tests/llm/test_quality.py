@@ -1,8 +1,14 @@
 """The compression classifier on labels that it has not seen."""
 
+import math
+from itertools import pairwise
+
+import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
+from farelens.llm.calibration import Calibration
 from farelens.llm.quality import fit_quality, score_quality
 from farelens.llm.queries import quality_scores
 from farelens.llm.tables import read_table
@@ -76,3 +82,37 @@ def test_a_few_tiny_texts_are_enough_to_fit(table):
     docs = table(enumerate([None, "a", "b", "c", "d", "e"]), DOCS)
     model = fit_quality(docs, table([(i, i % 2) for i in range(6)], LABELS))
     assert 0 < model(["a"])[0] < 1
+
+
+def test_scores_equal_direct_compression_under_both_dictionaries(table, model):
+    def size(data: bytes, dictionary: bytes) -> int:
+        known, count = zstandard.ZstdCompressionDict(dictionary), math.ceil(len(data) / 1024)
+        cuts = [len(data) * index // max(count, 1) for index in range(count + 1)]
+        compress = zstandard.ZstdCompressor(3, known, write_dict_id=False).compress
+        return sum(len(compress(data[start:stop])) for start, stop in pairwise(cuts))
+
+    def score(text: str) -> float:
+        data, prior, line = text.encode(), model.normalisation, model.calibration
+        saved = size(data, model.bad) - size(data, model.good) + prior.usual * prior.prior_bytes
+        raw = saved / (len(data) + prior.prior_bytes)
+        return 1 / (1 + math.exp(-line.intercept - line.slope * raw))
+
+    prose = Prose(1)
+    texts = [prose.text(index % 23) + shouted(prose.text(index % 7)) for index in range(60)]
+    expected = [(index, score(text)) for index, text in enumerate(texts)]
+    assert len({round(value, 2) for _, value in expected}) > 10
+    scored = score_quality(table(enumerate(texts), DOCS), model)
+    assert_same_rows(scored.select("doc_id", "score"), expected)
+
+
+def test_the_calibration_is_the_best_line_on_a_grid():
+    draw = np.random.default_rng(0)
+    raw, weights = draw.normal(size=200), draw.uniform(1, 3, 200)
+    labels = (raw + draw.logistic(size=200) / 2 > 0.3).astype(int)
+    ones = labels.sum()
+    targets = np.where(labels, (ones + 1) / (ones + 2), 1 / (200 - ones + 2))
+    lines = np.mgrid[-2:0:0.02, 1:3:0.02].reshape(2, -1).T
+    chances = 1 / (1 + np.exp(-lines[:, :1] - lines[:, 1:] * raw))
+    likelihoods = (targets * np.log(chances) + (1 - targets) * np.log(1 - chances)) @ weights
+    fitted = Calibration.fit(raw, labels, weights)
+    assert [fitted.intercept, fitted.slope] == pytest.approx(lines[likelihoods.argmax()], abs=0.02)

@@ -97,3 +97,16 @@ def test_odd_rows_and_an_empty_batch(spark, table, odd_docs, encoder, tmp_path):
     longest = {doc_id: text for doc_id, text in rows if doc_id is not None}
     texts = [*longest.values(), *(text for doc_id, text in rows if doc_id is None)]
     assert_same_rows(rollup.totals(), recount([(text, None, None) for text in texts], [encoder]))
+
+
+def test_a_tokenizer_covers_the_documents_that_it_counted_as_they_stand(
+    spark, table, encoder, tmp_path
+):
+    newer = load_encoder("piece_bpe_32k.model")
+    states = [(text, "web", "en") for text in ("left alone", "first draft", "final")]
+    first = table([("insert", 1, *states[0]), ("insert", 2, *states[1])], CHANGES)
+    TokenRollup(spark, str(tmp_path), [encoder]).apply(first.coalesce(1), 0)
+    reopened = TokenRollup(spark, str(tmp_path), [newer])
+    reopened.apply(table([("revise", 2, *states[2])], CHANGES).coalesce(1), 1)
+    expected = recount(states[:1], [encoder]) + recount(states[2:], [newer])
+    assert_same_rows(reopened.totals(), expected)
