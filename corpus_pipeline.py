@@ -57,7 +57,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold four fifths of any benchmark item's five-word shingles.
 
-    Equal texts share their fate, and empty ones stay.
+    A shorter item must be there in full. Equal texts share their fate, and empty ones stay.
     """
     return drop_contaminated(docs.select(*COLUMNS), read_table(spark, sf_dir, "benchmark"))
 
