@@ -122,8 +122,8 @@ def apply_to_groups(
     rows = nan_to_null(grouped_rows(df, keys, keep_missing_keys))
     apply = apply_in_stretches if isinstance(function, Sequential) else apply_whole
     if isinstance(function, Decomposable):
-        read = [name for name in rows.columns if name in [*keys, *(function.columns or [name])]]
-        rows, apply = rows.select(quote_all(read)), _apply_in_pieces
+        unread = set(rows.columns).difference(keys, function.columns or rows.columns)
+        rows, apply = rows.drop(*unread), _apply_in_pieces
     if not whole_rows:
         return apply(rows, keys, function, returned)
 
