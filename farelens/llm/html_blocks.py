@@ -64,11 +64,13 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Class names such as `has-sidebar` describe the layout, not the element.
 _LAYOUT_NAME = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S+")
 _TELLING_ATTRIBUTE = re.compile(r"\b(?:class|id|role|hidden|style)\b", re.IGNORECASE)
-# The heading of a readers' thread in English, German, French or Spanish.
+# What readers' contributions are called in English, German, French and Spanish, and the headings
+# that count or invite them.
+_THREAD_WORD = "comments?|repl(?:y|ies)|kommentare?|commentaires?|comentarios?"
 _THREAD_TITLE = re.compile(
-    r"""(?P<lead>(?:\d[\d,.]*|no|one|readers?'?|user|leave\ a)\ )?
-      (?:comments?|repl(?:y|ies)|(?(lead)responses?|(?!))|kommentare?|commentaires?|comentarios?)
-      (?P<count>\ ?\(\d+\))?:?""",
+    rf"""(?P<bare>{_THREAD_WORD}):?
+      | (?:{_THREAD_WORD})\ ?\(\d+\)
+      | (?:\d[\d,.]*|no|one|readers?'?|user|leave\ a)\ (?:{_THREAD_WORD}|responses?):?""",
     re.IGNORECASE | re.VERBOSE,
 )
 _SUBHEADS = {"h2", "h3", "h4", "h5", "h6"}
@@ -222,7 +224,7 @@ class _BlockReader:
         if heading.tag not in _SUBHEADS or not (title := _THREAD_TITLE.fullmatch(text)):
             return False
         is_first = not self.blocks or self.blocks[-1].element.container < heading.container
-        return bool(title["lead"] or title["count"] or is_first)
+        return is_first or not title["bare"]
 
     def _push(self, tag: str, attributes: str) -> None:
         parent, (own_roles, hidden) = self._open[-1], _announced(attributes)
