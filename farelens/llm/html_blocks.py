@@ -106,8 +106,7 @@ def leaf_blocks(html: str) -> list[Block]:
         if tag and (markup["closes"] or _closes_itself(tag, attributes)):
             reader.end(tag.lower())
     reader.text(html[position:])
-    reader.end_block()
-    return reader.blocks
+    return reader.finish()
 
 
 def markup_labels(blocks: list[Block]) -> list[float]:
@@ -200,6 +199,12 @@ class _BlockReader:
             self._pieces.append(text)
             self._linked += len(text.strip()) if self._link_depth is not None else 0
 
+    def finish(self) -> list[Block]:
+        """Close whatever is still open, and return all blocks."""
+        while self._open:
+            self._pop()
+        return self.blocks
+
     def end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):

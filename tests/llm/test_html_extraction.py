@@ -57,6 +57,16 @@ def test_markup_that_is_never_closed_takes_linear_time(junk):
     assert [block.text for block in leaf_blocks(page)] == ["kept A \ufffd"]
 
 
+def test_no_word_is_lost_or_doubled_however_tags_are_nested():
+    tags = "p /p span /span /a div /div li br h3 /h3 td tr b main /main".split()
+    tags += ["span class=ad", "a class=share", "ins class=ad/", 'span class="ad"/']
+    draw = Prose(0)
+    for size in range(5000):
+        words = draw.words(size % 12)
+        page = "".join(f" {word} <{draw.choice(tags)}><{draw.choice(tags)}>" for word in words)
+        assert sorted(" ".join(block.text for block in leaf_blocks(page)).split()) == sorted(words)
+
+
 def test_labels_follow_the_markup_only_where_it_speaks():
     page = (
         "<form><nav>a</nav><article><header><h1>b</h1>c</header><p>d<div class=ad>e</div>"
