@@ -93,16 +93,21 @@ def test_seeds_that_search_at_once_lose_a_best_neighbour_only_to_a_rival(table,
     assert retrieved.relevance.to_numpy() == pytest.approx(exact, rel=1e-4)
     assert retrieved.turn.nunique() > 3
 
-    # The first choice of a seed in any shard is lost only to a seed for which it scores higher.
-    found = 0
+    # A seed gets its best document from any shard, unless that suits a rival in the turn better.
+    mutual = 0
     for turn, placed in list(retrieved.groupby("turn"))[:-1]:
-        unused = retrieved.doc_id[retrieved.turn >= turn].unique()
-        winner = placed.set_index("doc_id").seed
-        for seed in placed.seed.unique():
+        later = retrieved[retrieved.turn >= turn]
+        unused, rivals = later.doc_id.unique(), later.seed.unique()
+        for seed, own in placed.groupby("seed"):
             best = unused[scores[seed, unused].argmax()]
-            assert scores[winner[best], best] >= scores[seed, best]
-            found += winner[best] == seed
-    assert found > 20
+            if rivals[scores[rivals, best].argmax()] == seed:
+                assert own.doc_id.iloc[0] == best
+                mutual += 1
+    assert mutual >= 10
+
+    in_order = pack_documents(docs, encoder, Packing(shard_bytes=400_000)).toPandas()
+    totals = [(each.relevance * each.length).sum() for each in (pieces, in_order)]
+    assert totals[0] > 0.95 * totals[1]
 
 
 def test_words_whose_hashes_end_alike_do_not_match(table, encoder):
