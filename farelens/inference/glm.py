@@ -225,6 +225,23 @@ def fit_glm(
     return fit
 
 
+def worth_merging(used: DataFrame, n: int) -> bool:
+    """Whether so many of these `n` rows are equal that caching each once with its count pays."""
+    distinct = used.agg(F.approx_count_distinct(F.xxhash64(*used.columns), 0.1)).first()[0]
+    return distinct <= _WORTH_MERGING * n
+
+
+def is_small_step(length: float) -> bool:
+    """Whether a step with this sum of squares in the predictor is too short to be shortened."""
+    return not length > _STEP_IN_PREDICTOR**2
+
+
+def has_arrived(length: float, in_errors: float, dispersion: float) -> bool:
+    """Whether a step with these sums of squares, in the predictor and in errors, is the last."""
+    is_precise = in_errors / np.fmax(dispersion, 1) < _STEP_IN_ERRORS**2
+    return bool(is_precise and length < _STEP_IN_PREDICTOR**2)
+
+
 def _maximise(df: DataFrame, model: Model, family: Family, max_steps: int) -> GlmFit:
     (summary,) = summarise_models(df, [model])
     linear = summary.solve()
@@ -276,9 +293,8 @@ def _likelihood(
     """
     cells = summary.evaluator()
     located = cells.locate(used)
-    distinct = used.agg(F.approx_count_distinct(F.xxhash64(*used.columns), 0.1)).first()[0]
     counted = located.withColumn("_n", F.lit(1))
-    if distinct <= _WORTH_MERGING * summary.n:
+    if worth_merging(used, summary.n):
         counted = located.groupBy(located.columns).agg(F.count("*").alias("_n"))
     sums = [
         F.expr(f"count_if(NOT ({family.support})) AS _invalid"),
@@ -323,15 +339,14 @@ def _climb(
         point = evaluate(position + step)
         dot = point.solution.blocks.dot
         is_uphill = point.log_likelihood >= height - 1e-10 * abs(height)
-        if dot(step, step) > _STEP_IN_PREDICTOR**2 and (not is_uphill or point.has_overshot):
+        if not is_small_step(dot(step, step)) and (not is_uphill or point.has_overshot):
             step = step / 4
             continue
         if point.is_flat:
             return point, False, passes
         position, height = point.solution.rotated, point.log_likelihood
         step = times(point.whitening.transform, point.slope)
-        in_errors = dot(point.slope, point.slope) / np.fmax(point.dispersion, 1)
-        if in_errors < _STEP_IN_ERRORS**2 and dot(step, step) < _STEP_IN_PREDICTOR**2:
+        if has_arrived(dot(step, step), dot(point.slope, point.slope), point.dispersion):
             arrived = replace(point.solution, rotated=position + step)
             return replace(point, solution=arrived), True, passes
     return point, False, max_steps

@@ -13,6 +13,7 @@ from farelens.inference.coefficients import CONFIDENCE
 from farelens.inference.distributions import critical_value
 from farelens.inference.effects import AbsorbedFit
 from farelens.inference.glm import GlmFit
+from farelens.inference.level_glm import LevelGlm
 from farelens.inference.linear import LinearFit
 from farelens.inference.terms import Model
 from farelens.names import quote_all
@@ -56,11 +57,14 @@ def with_intervals(
     return _extended(df, scored, predictions)
 
 
-def predict_glm(fit: GlmFit, df: DataFrame) -> DataFrame:
+def predict_glm(fit: GlmFit | LevelGlm, df: DataFrame) -> DataFrame:
     """Add to every row a `status` and the predicted `mean`, a probability for a 0/1 outcome."""
-    cells = fit.summary.evaluator(for_new_rows=True)
-    located = cells.locate(encode_for_scoring(fit.summary.design.model, df))
-    scored = cells.evaluate(located, {"_fit": fit.coefficients.values})
+    if isinstance(fit, LevelGlm):
+        scored = fit.predictor.evaluate(encode_for_scoring(fit.predictor.model, df))
+    else:
+        cells = fit.summary.evaluator(for_new_rows=True)
+        located = cells.locate(encode_for_scoring(fit.summary.design.model, df))
+        scored = cells.evaluate(located, {"_fit": fit.coefficients.values})
     return _extended(df, scored, {"status": _status(), "mean": fit.family.mean("_fit")})
 
 

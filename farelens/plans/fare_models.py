@@ -13,6 +13,7 @@ from farelens.functions.numeric import constant
 from farelens.inference.crossed import fit_crossed
 from farelens.inference.diagnostics import residual_diagnostics
 from farelens.inference.effects import AbsorbedFit
+from farelens.inference.level_ols import fit_level_ols
 from farelens.inference.leverage import fit_crossed_robust
 from farelens.inference.linear import fit_ols, fit_ols_models
 from farelens.inference.lines import compare_lines, fit_lines
@@ -22,7 +23,7 @@ from farelens.inference.two_way import fit_two_way
 from farelens.names import as_list
 from farelens.operators.missing import drop_missing
 from farelens.plans.features import SECOND_CITY
-from farelens.plans.reporting import city_status, term_table
+from farelens.plans.reporting import city_status, pick_terms, term_table
 from farelens.sources.results import inline_table
 from farelens.sources.tables import read_table
 from farelens.workspace import run_together
@@ -39,9 +40,9 @@ ROBUST_COLUMNS = ["coef", "se", "z", "p"]
 
 def fare_model_hc3(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fare on distance, duration and city, with HC3 errors and the joint Wald test."""
-    fit = fit_ols(read_table(spark, data_dir, "rides"), FARE_MODEL, robust="HC3")
+    fit = fit_level_ols(read_table(spark, data_dir, "rides"), FARE_MODEL, robust="HC3")
     figures = {"r_squared": fit.r_squared, "wald_f": fit.f_stat, "n": fit.n}
-    return term_table(spark, fit.coefficients.estimates(), ROBUST_COLUMNS, **figures)
+    return pick_terms(fit.terms(), ROBUST_COLUMNS, **figures)
 
 
 def fare_ols_classical(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +60,8 @@ def fare_ols_baseline_hc2(
     Fails if no usable ride is from the baseline city.
     """
     model = DISTANCE_MODEL.adding(Factor("city", baseline))
-    fit = fit_ols(read_table(spark, data_dir, "rides"), model, robust="HC2")
-    columns = ["coef", "se", "ci_low", "ci_high"]
-    return term_table(spark, fit.coefficients.estimates(), columns, n=fit.n)
+    fit = fit_level_ols(read_table(spark, data_dir, "rides"), model, robust="HC2")
+    return pick_terms(fit.terms(), ["coef", "se", "ci_low", "ci_high"], n=fit.n)
 
 
 def fare_ols_interaction(spark: SparkSession, data_dir: str) -> DataFrame:

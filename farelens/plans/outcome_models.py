@@ -6,14 +6,13 @@ maximum, a `ConvergenceWarning` says why, and the numbers should not be used.
 
 from __future__ import annotations
 
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.functions.conditions import indicator
 from farelens.inference.families import LOG_GAMMA, LOGIT, POISSON, PROBIT, Family
-from farelens.inference.glm import GlmFit, fit_glm
+from farelens.inference.glm import fit_glm
+from farelens.inference.level_glm import LevelGlm, fit_level_glm
 from farelens.inference.scoring import predict_glm
 from farelens.inference.terms import Model
 from farelens.operators.aggregate import summarise
@@ -21,8 +20,8 @@ from farelens.operators.columns import derive
 from farelens.operators.joins import merge
 from farelens.operators.missing import drop_missing
 from farelens.plans.fare_models import CITY
-from farelens.plans.reporting import city_status, term_table
-from farelens.sources.results import inline_table, write_tables
+from farelens.plans.reporting import city_status, pick_terms, term_table
+from farelens.sources.results import write_tables
 from farelens.sources.tables import read_table
 
 # The long-trip model splits rides at this many miles.
@@ -33,21 +32,21 @@ FIRST_SIGNUP_YEAR = 2022
 ACCEPTANCE_MODEL = Model("accepted", ["distance_mi"])
 
 
-def fit_long_trips(rides: DataFrame) -> GlmFit:
+def fit_long_trips(rides: DataFrame) -> LevelGlm:
     """The logit of a long trip on duration, surge and city; an unknown distance is not long."""
     labelled = derive(rides, is_long=indicator(F.col("distance_mi") > LONG_TRIP_CUTOFF))
-    return fit_glm(labelled, Model("is_long", ["duration_min", "surge_mult", CITY]))
+    return fit_level_glm(labelled, Model("is_long", ["duration_min", "surge_mult", CITY]))
 
 
-def odds_table(spark: SparkSession, fit: GlmFit) -> DataFrame:
+def odds_table(fit: LevelGlm) -> DataFrame:
     """A logit's coefficients with errors, p-values and odds ratios."""
     columns = ["coef", "se", "p", "odds_ratio"]
-    return term_table(spark, fit.odds_ratios(), columns, n=fit.n, converged=fit.converged)
+    return pick_terms(fit.terms(), columns, n=fit.n, converged=fit.converged)
 
 
 def long_trip_logit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How duration, surge and city change the odds that a trip is longer than five miles."""
-    return odds_table(spark, fit_long_trips(read_table(spark, data_dir, "rides")))
+    return odds_table(fit_long_trips(read_table(spark, data_dir, "rides")))
 
 
 def acceptance_probit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,8 +84,8 @@ def acceptance_scores(
 
     The model's coefficients and odds ratios are stored as `acceptance_coefficients`.
     """
-    fit = fit_glm(_decided_requests(spark, data_dir), ACCEPTANCE_MODEL.adding(CITY))
-    write_tables(spark, output_dir, {"acceptance_coefficients": odds_table(spark, fit)})
+    fit = fit_level_glm(_decided_requests(spark, data_dir), ACCEPTANCE_MODEL.adding(CITY))
+    write_tables(spark, output_dir, {"acceptance_coefficients": odds_table(fit)})
     scored = predict_glm(fit, read_table(spark, data_dir, "ride_requests"))
     return scored.select(
         "request_id", "accepted", city_status(), F.col("mean").alias("probability")
@@ -99,17 +98,15 @@ def acceptance_logit_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     One driver decides many requests, so the p-value and the interval use the clustered error.
     """
     offered = drop_missing(_decided_requests(spark, data_dir), "driver_id")
-    fit = fit_glm(offered, ACCEPTANCE_MODEL.adding(CITY), cluster="driver_id")
-    figures = {"n": fit.n, "n_clusters": fit.n_clusters, "converged": fit.converged}
-    rows = [
-        asdict(clustered) | {"se_robust": robust.se, "se_cluster": clustered.se} | figures
-        for clustered, robust in zip(fit.estimates(), fit.with_robust_errors(offered).estimates())
-    ]
-    schema = (
-        "term STRING, coef DOUBLE, se_robust DOUBLE, se_cluster DOUBLE, p DOUBLE, ci_low DOUBLE,"
-        " ci_high DOUBLE, n BIGINT, n_clusters BIGINT, converged BOOLEAN"
+    fit = fit_level_glm(offered, ACCEPTANCE_MODEL.adding(CITY), cluster="driver_id")
+    robust = fit.with_robust_errors(offered).terms().selectExpr("term", "se AS se_robust")
+    return pick_terms(
+        fit.terms().withColumnRenamed("se", "se_cluster").join(robust, "term"),
+        ["coef", "se_robust", "se_cluster", "p", "ci_low", "ci_high"],
+        n=fit.n,
+        n_clusters=fit.covariance.n_clusters,
+        converged=fit.converged,
     )
-    return inline_table(spark, rows, schema)
 
 
 def rider_minority_logit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,9 +115,9 @@ def rider_minority_logit(spark: SparkSession, data_dir: str) -> DataFrame:
     This describes who signs up. It is no audit of how they are treated.
     """
     riders = read_table(spark, data_dir, "riders").where(F.col("is_minority").isin(0, 1))
-    fit = fit_glm(riders, _signup_model("is_minority"))
+    fit = fit_level_glm(riders, _signup_model("is_minority"))
     columns = ["coef", "se", "odds_ratio", "or_low", "or_high"]
-    return term_table(spark, fit.odds_ratios(), columns, n=fit.n, converged=fit.converged)
+    return pick_terms(fit.terms(), columns, n=fit.n, converged=fit.converged)
 
 
 def driver_activity_poisson(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,10 +129,9 @@ def driver_activity_poisson(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = summarise(read_table(spark, data_dir, "rides"), "driver_id", n_rides=F.count("*"))
     drivers = read_table(spark, data_dir, "drivers")
     activity = merge(drivers, counts, "driver_id", "left", match_nulls=False).fillna({"n_rides": 0})
-    fit = fit_glm(activity, _signup_model("n_rides"), POISSON, robust=True)
-    return term_table(
-        spark,
-        fit.estimates(),
+    fit = fit_level_glm(activity, _signup_model("n_rides"), POISSON, robust=True)
+    return pick_terms(
+        fit.terms(),
         ["coef", "se", "z", "p"],
         deviance=fit.deviance,
         pearson_chi2=fit.pearson_chi2,
@@ -151,10 +147,9 @@ def fare_gamma_glm(spark: SparkSession, data_dir: str, family: Family = LOG_GAMM
     """
     paid = read_table(spark, data_dir, "rides").where("fare_usd > 0 AND distance_mi > 0")
     terms, computed = ["log_distance", "surge_mult", CITY], {"log_distance": F.log("distance_mi")}
-    fit = fit_glm(paid, Model("fare_usd", terms, computed=computed), family)
-    return term_table(
-        spark,
-        fit.estimates(),
+    fit = fit_level_glm(paid, Model("fare_usd", terms, computed=computed), family)
+    return pick_terms(
+        fit.terms(),
         ["coef", "se", "p"],
         dispersion=fit.dispersion,
         deviance=fit.deviance,

@@ -8,6 +8,7 @@ from dataclasses import asdict
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelens.functions.numeric import constant
 from farelens.inference.coefficients import Estimate
 from farelens.inference.scoring import UNSEEN_LEVEL
 from farelens.sources.results import inline_table, schema_of
@@ -28,7 +29,19 @@ def term_table(
     return inline_table(spark, rows, schema_of(specimen))
 
 
+def pick_terms(terms: DataFrame, columns: Sequence[str], **figures: float | int | bool) -> DataFrame:
+    """`term_table` for a regression table that is already in Spark."""
+    chosen = [F.col("statistic" if name in ("t", "z") else name).alias(name) for name in columns]
+    return terms.select("term", *chosen, *(_figure(v).alias(name) for name, v in figures.items()))
+
+
 def city_status() -> Column:
     """The `status` of scored rows, in the words of a model whose only factor is the city."""
     status = F.col("status")
     return F.when(status == UNSEEN_LEVEL, "unseen_city").otherwise(status).alias("status")
+
+
+def _figure(value: float | int | bool) -> Column:
+    if isinstance(value, float):
+        return constant(value)
+    return F.lit(value) if isinstance(value, bool) else F.lit(value).cast("bigint")

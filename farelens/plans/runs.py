@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from farelens.functions.numeric import constant
 from farelens.inference.experiments import regression_effect, welch_test
-from farelens.inference.linear import fit_ols
+from farelens.inference.level_ols import fit_level_ols
 from farelens.operators.profile import row_counts
 from farelens.operators.stacking import stack_labelled
 from farelens.plans import demand, enrichment, rankings
 from farelens.plans.experiment import error_reduction, fit_policy, policy_effect
 from farelens.plans.fare_models import FARE_MODEL, ROBUST_COLUMNS
 from farelens.plans.outcome_models import fit_long_trips, odds_table
-from farelens.plans.reporting import term_table
+from farelens.plans.reporting import pick_terms
 from farelens.sources.results import inline_table, write_tables
 from farelens.sources.tables import columnar_tables, read_table
 from farelens.workspace import run_together
@@ -98,10 +98,9 @@ def _store_queries(
 
 
 def _fare_analysis(spark: SparkSession, data_dir: str) -> Analysis:
-    fit = fit_ols(read_table(spark, data_dir, "rides"), FARE_MODEL, robust="HC3")
-    estimates = fit.coefficients.estimates()
-    table = term_table(spark, estimates, ROBUST_COLUMNS, r_squared=fit.r_squared, n=fit.n)
-    return table, {"fare_model": (fit.coefficients.estimate("distance_mi").coef, fit.n)}
+    fit = fit_level_ols(read_table(spark, data_dir, "rides"), FARE_MODEL, robust="HC3")
+    table = pick_terms(fit.terms(), ROBUST_COLUMNS, r_squared=fit.r_squared, n=fit.n)
+    return table, {"fare_model": (fit.predictor.slope("distance_mi"), fit.n)}
 
 
 def _experiment_analysis(spark: SparkSession, data_dir: str) -> Analysis:
@@ -121,8 +120,8 @@ def _experiment_analysis(spark: SparkSession, data_dir: str) -> Analysis:
 
 def _long_trip_analysis(spark: SparkSession, data_dir: str) -> Analysis:
     fit = fit_long_trips(read_table(spark, data_dir, "rides"))
-    slope = fit.coefficients.estimate("duration_min").coef if fit.finite_maximum else math.nan
-    return odds_table(spark, fit), {"long_trip_logit": (slope, fit.n)}
+    slope = fit.predictor.slope("duration_min") if fit.finite_maximum else math.nan
+    return odds_table(fit), {"long_trip_logit": (slope, fit.n)}
 
 
 def _policy_analysis(spark: SparkSession, data_dir: str) -> Analysis:
