@@ -125,7 +125,7 @@ def fit_level_glm(
     cluster: str | None = None,
     max_steps: int = 100,
 ) -> LevelGlm:
-    """`fit_glm` for numeric terms followed by one factor, which may have any number of levels.
+    """`fit_glm` for numeric terms and one factor, which may have any number of levels.
 
     Each step is one pass over the cached rows, and stores one row per level in the shared folder.
     """
@@ -235,8 +235,7 @@ def _recentred(terms: DataFrame, at: LevelPredictor, family: Family, information
     added |= dict(zip(each("_first#"), each(f"{weight} * _offset#")))
     for i, j in index_pairs(each.count):
         added[f"_second{i}_{j}"] = f"{weight} * _offset{i} * _offset{j}"
-    slopes = map(F.expr, each("first(_slope#) AS _slope#"))
-    levels = terms.groupBy("_key").agg(*at.carried, *slopes, *sums(added))
+    levels = terms.groupBy("_key").agg(*at.carried(*each("_slope#")), *sums(added))
     shifted = levels.selectExpr("*", *each("coalesce(try_divide(_first#, _weight), 0D) AS _shift#"))
     return shifted.selectExpr(
         "_key",

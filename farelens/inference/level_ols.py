@@ -86,10 +86,11 @@ class LevelOls:
 def fit_level_ols(
     df: DataFrame, model: Model, *, robust: str | None = None, cluster: str | None = None
 ) -> LevelOls:
-    """`fit_ols` for numeric terms followed by one factor, which may have any number of levels.
+    """`fit_ols` for numeric terms and one factor, which may have any number of levels.
 
-    The fit takes one pass, and robust or clustered errors one more. A term that earlier ones
-    determine is dropped, so a variable that is constant within each level costs the last dummy.
+    The fit takes one pass, and robust or clustered errors one more. The factor is the first or the
+    last term, and a term that earlier ones determine is dropped. A variable that is constant within
+    each level thus goes if the factor is first, and otherwise costs a dummy.
     """
     if robust is not None and (cluster is not None or robust not in LEVERAGE_POWERS):
         raise ValueError(f"choose either cluster, or robust as one of {', '.join(LEVERAGE_POWERS)}")
@@ -145,7 +146,7 @@ def _solve(moments: DataFrame, model: Model) -> LevelPredictor:
 
     within = solved()
     predictor = LevelPredictor(model, levels, within.coef, within.whitener, within, n, baseline)
-    while n and (merging := _merge_last_redundant_level(predictor)):
+    while n and predictor.is_factor_last and (merging := _merge_last_redundant_level(predictor)):
         predictor, between = merging
         gram += between
         wider = replace(solved(), identified=within.identified)

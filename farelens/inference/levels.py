@@ -23,7 +23,7 @@ from farelens.inference.coefficients import CONFIDENCE, cluster_scale
 from farelens.inference.design import INTERCEPT
 from farelens.inference.distributions import critical_value, two_sided_p
 from farelens.inference.moments import PerValue, index_pairs, sums
-from farelens.inference.terms import Factor, Model
+from farelens.inference.terms import Factor, Model, numeric_part
 from farelens.sources.results import inline_table
 from farelens.workspace import Measured, broadcast_if_small, cached, measure
 
@@ -73,7 +73,12 @@ class LevelPredictor:
     @property
     def slope_names(self) -> list[str]:
         """The name of each numeric term."""
-        return [":".join(product) for product in self.model.products[1:-1]]
+        return [":".join(product) for product in self.model.products if numeric_part(product)]
+
+    @property
+    def is_factor_last(self) -> bool:
+        """Whether the dummies follow the slopes, and so are the first to go if redundant."""
+        return isinstance(self.model.terms[-1], Factor)
 
     @property
     def dropped(self) -> list[str]:
@@ -124,8 +129,7 @@ class LevelPredictor:
         terms |= {f"_shared{i}_{j}": f"_square * _axis{i} * _axis{j}" for i, j in pairs}
         by_level = rows.selectExpr("*", f"{squared_score} AS _square").groupBy("_key")
         totals = matrix_totals("_shared", "_shared{0}_{1}", len(axes))
-        weight = F.first("_weight").alias("_weight")
-        levels = measure(by_level.agg(*self.carried, weight, *sums(terms)), **totals)
+        levels = measure(by_level.agg(*self.carried("_weight"), *sums(terms)), **totals)
         return LevelCovariance(levels.table, measured_matrix(levels, "_shared", len(axes)))
 
     def clustered(self, rows: DataFrame, score: str) -> LevelCovariance:
@@ -133,7 +137,8 @@ class LevelPredictor:
         each = PerValue(self.solution.rank)
         pulls = {"_pull": f"try_divide({score}, _weight)"}
         pulls |= dict(zip(each("_push#"), each(f"{score} * _axis#")))
-        with cached(rows.groupBy("_cluster", "_key").agg(*self.carried, *sums(pulls))) as entries:
+        carried = self.carried("_weight")
+        with cached(rows.groupBy("_cluster", "_key").agg(*carried, *sums(pulls))) as entries:
             on_baseline = F.sum(F.when(self.is_baseline, F.col("_pull")).otherwise(0.0))
             pushes = map(F.expr, each("sum(_push#) AS _total#"))
             clusters = measure(
@@ -145,22 +150,22 @@ class LevelPredictor:
             partners |= dict(zip(each("_cross#"), each("_total#")))
             terms = {name: f"{number_sql(scale)} * _pull * {x}" for name, x in partners.items()}
             by_level = entries.join(clusters.for_join(), "_cluster").groupBy("_key")
-            levels = measure(by_level.agg(*self.carried, *sums(terms)))
+            levels = measure(by_level.agg(*carried, *sums(terms)))
         shared = scale * measured_matrix(clusters, "_shared", each.count)
         return LevelCovariance(levels.table, shared, clusters.rows)
 
     def terms(self, covariance: LevelCovariance, with_dropped: bool = False) -> DataFrame:
-        """Each `term` with its `coef` and `se`: the intercept, the slopes, and then the dummies."""
+        """Each `term` with its `coef` and `se`, in the order of the model."""
         variances = (self.whitener @ covariance.shared * self.whitener).sum(axis=1)
         slopes = zip(self.slope_names, self.slopes.tolist(), np.sqrt(variances.clip(0)).tolist())
         rows = [
-            {"term": name, "coef": coef, "se": se, "_place": index + 1}
+            {"term": name, "coef": coef, "se": se, "_place": index + 2}
             for index, (name, coef, se) in enumerate(slopes)
             if self.solution.kept[index]
         ]
         if with_dropped:
-            places = {name: place for place, name in enumerate([INTERCEPT, *self.slope_names])}
-            rows += [{"term": t, "_place": places.get(t, len(places) + 1)} for t in self.dropped]
+            places = {name: place for place, name in enumerate([INTERCEPT, *self.slope_names], 1)}
+            rows += [{"term": t, "_place": places.get(t, len(places) + 2)} for t in self.dropped]
         spark, schema = self.levels.table.sparkSession, "term STRING, coef DOUBLE, se DOUBLE"
         table = inline_table(spark, rows, f"{schema}, _place INT")
         if self.n:
@@ -168,14 +173,13 @@ class LevelPredictor:
             table = table.orderBy("_place", "_key")
         return table.select("term", "coef", "se")
 
-    @property
-    def carried(self) -> list[Column]:
-        """Aggregates that keep a level's height and centre when its rows are added up.
+    def carried(self, *further: str) -> list[Column]:
+        """Aggregates that keep a level's height, centre and `further` columns through a sum.
 
         Rows are joined by `_level` but grouped by `_key`. Spark then does not rely on the join's
         partitioning, and so is free to split a level that holds a large share of the rows.
         """
-        names = ["_height", *PerValue(len(self.slopes))("_centre#")]
+        names = ["_height", *PerValue(len(self.slopes))("_centre#"), *further]
         return [F.expr(f"first({name}) AS {name}") for name in names]
 
     @property
@@ -199,12 +203,13 @@ class LevelPredictor:
             for axis, cross, row in zip(axes("_axis#"), axes("_cross#"), covariance.shared)
         ]
         coef = f"_height - {origin('_height')} - {dot_sql(each('_offset#'), self.slopes)}"
+        place = each.count + 2 if self.is_factor_last else 1
         dummy = F.concat(F.lit(f"{self.model.factors[0]}="), F.col("_key").cast("string"))
         return levels.selectExpr("*", f"{' + '.join(parts)} AS _variance").select(
             F.when(F.col("_is_baseline"), INTERCEPT).otherwise(dummy).alias("term"),
             F.expr(f"{coef} AS coef"),
             F.expr("sqrt(if(_variance < 0, 0D, _variance)) AS se"),
-            F.expr(f"if(_is_baseline, 0, {each.count + 1}) AS _place"),
+            F.expr(f"if(_is_baseline, 0, {place}) AS _place"),
             "_key",
         )
 
@@ -228,12 +233,13 @@ def with_tests(
 
 
 def level_factor(model: Model) -> Factor:
-    """The factor of a model that has an intercept, distinct numeric terms, and that factor last."""
-    *numeric, factor = model.terms or [None]
-    is_additive = not Model(model.outcome, numeric).factors and len(model.variables) == len(numeric)
-    if not (model.intercept and is_additive and isinstance(factor, Factor)):
-        raise ValueError("the model must be an intercept, distinct numeric terms, then one factor")
-    return factor
+    """The factor of a model with an intercept, distinct numeric terms, and a factor at one end."""
+    factors = [term for term in [*model.terms[:1], *model.terms[-1:]] if isinstance(term, Factor)]
+    rest = model.without(*factors[:1])
+    is_additive = not rest.factors and len(model.variables) == len(model.terms) - 1
+    if not (model.intercept and factors and is_additive):
+        raise ValueError("the model needs an intercept, and one factor before or after its numbers")
+    return factors[0]
 
 
 def number_sql(value: float | None) -> str:

@@ -9,8 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelens.inference.coefficients import CONFIDENCE
+from farelens.inference.algebra import gram_root
+from farelens.inference.coefficients import CONFIDENCE, quotient
+from farelens.inference.level_ols import LevelOls
+from farelens.inference.levels import dot_sql, number_sql
 from farelens.inference.linear import LinearFit
+from farelens.inference.moments import PerValue
 from farelens.inference.scoring import encode_for_scoring, with_intervals
 from farelens.inference.terms import Model
 from farelens.operators.keys import join_on_keys
@@ -19,13 +23,15 @@ from farelens.workspace import measure
 _PER_CELL = ["centre", "weights", "spread"]
 
 
-def model_table(spark: SparkSession, fit: LinearFit) -> DataFrame:
+def model_table(spark: SparkSession, fit: LinearFit | LevelOls) -> DataFrame:
     """One row per combination of factor levels seen in training, with its `n` training rows.
 
     With z as 1 followed by the model's variables less their `centre`, the prediction is `weights`
     times z, and its variance is the squared length of `spread` times z. `residual_variance` and
     `degrees` are those of the whole fit. What could not be estimated is NaN.
     """
+    if isinstance(fit, LevelOls):
+        return _level_table(fit)
     design, cells = fit.summary.design, fit.summary.evaluator()
     codes, cell_of = np.unique(fit.summary.codes, axis=0, return_inverse=True)
     vector, root = pa.list_(pa.float64()), fit.covariance_root
@@ -64,3 +70,31 @@ def predict_stored(
         "*", f"{dot('_weights')} AS _fit", f"nanvl({variance}, NULL) AS _variance", "0D AS _breach"
     )
     return with_intervals(df, scored, noise, degrees, confidence)
+
+
+def _level_table(fit: LevelOls) -> DataFrame:
+    """`model_table` as a projection of the fit's own table of levels."""
+    predictor, shared = fit.predictor, fit.covariance.shared
+    each, axes = PerValue(len(predictor.slopes)), PerValue(len(shared))
+
+    def array(*items: str) -> str:
+        return f"cast(array({', '.join(items)}) AS ARRAY<DOUBLE>)"
+
+    # The rows of `spread` carry the slopes' error, each with the part of the height's that goes
+    # with it. The first row holds the rest of the height's error.
+    root = gram_root(np.nan_to_num(shared))
+    alongside = [dot_sql(axes("_cross#"), row) for row in np.linalg.pinv(root.T)]
+    rest = " - ".join(["coalesce(_own, double('nan'))", *(f"pow({x}, 2)" for x in alongside)])
+    spread = [array(f"sqrt(greatest({rest}, 0D))", *each("0D"))] + [
+        array(first, *map(number_sql, row))
+        for first, row in zip(alongside, root @ predictor.whitener.T)
+    ]
+    return fit.covariance.levels.select(
+        F.col("_key").alias(predictor.model.factors[0]),
+        F.expr("bigint(_weight) AS n"),
+        F.expr(f"{array(*each('_centre#'))} AS centre"),
+        F.expr(f"{array('_height', *map(number_sql, predictor.slopes))} AS weights"),
+        F.expr(f"array({', '.join(spread)}) AS spread"),
+        F.lit(quotient(predictor.solution.ssr, fit.n - predictor.rank)).alias("residual_variance"),
+        F.lit(float(fit.degrees)).alias("degrees"),
+    )

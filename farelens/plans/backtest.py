@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.functions.dates import in_time_range
-from farelens.inference.linear import fit_ols
+from farelens.inference.level_ols import fit_level_ols
 from farelens.inference.stored import model_table, predict_stored
 from farelens.inference.terms import Model
 from farelens.operators.aggregate import summarise
@@ -43,7 +43,8 @@ def fare_model_backtest(
     rides = read_table(spark, columnar_tables(spark, data_dir, "rides"), "rides")
     rides = complete_cases(rides.select("ride_id", *inputs), inputs)
     is_later = in_time_range("pickup_at", first_test_day)
-    model = store("model", model_table(spark, fit_ols(rides.where(~is_later), BACKTEST_MODEL)))
+    fit = fit_level_ols(rides.where(~is_later), BACKTEST_MODEL)
+    model = store("model", model_table(spark, fit))
 
     predicted = predict_stored(model, BACKTEST_MODEL, rides.where(is_later)).selectExpr(
         *rides.columns, "mean AS prediction", "obs_ci_lower AS low", "obs_ci_upper AS high"

@@ -13,12 +13,13 @@ from farelens.functions.numeric import constant
 from farelens.inference.crossed import fit_crossed
 from farelens.inference.diagnostics import residual_diagnostics
 from farelens.inference.effects import AbsorbedFit
+from farelens.inference.level_lines import contrast_lines
 from farelens.inference.level_ols import fit_level_ols
 from farelens.inference.leverage import fit_crossed_robust
 from farelens.inference.linear import fit_ols, fit_ols_models
 from farelens.inference.lines import compare_lines, fit_lines
 from farelens.inference.scoring import predict, residuals
-from farelens.inference.terms import Factor, Model, crossed
+from farelens.inference.terms import Factor, Model
 from farelens.inference.two_way import fit_two_way
 from farelens.names import as_list
 from farelens.operators.missing import drop_missing
@@ -31,7 +32,6 @@ from farelens.workspace import run_together
 CITY = Factor("city")
 
 DISTANCE_MODEL = Model("fare_usd", ["distance_mi"])
-CITY_RATE_MODEL = Model("fare_usd", crossed("distance_mi", CITY))
 TRIP_MODEL = DISTANCE_MODEL.adding("duration_min", "surge_mult")
 FARE_MODEL = DISTANCE_MODEL.adding("duration_min", CITY)
 
@@ -66,8 +66,8 @@ def fare_ols_baseline_hc2(
 
 def fare_ols_interaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fare level and a price per mile for each city, as differences from the first city."""
-    fit = fit_ols(read_table(spark, data_dir, "rides"), CITY_RATE_MODEL)
-    return term_table(spark, fit.coefficients.estimates(), ["coef", "se", "t", "p"], n=fit.n)
+    terms, n = contrast_lines(read_table(spark, data_dir, "rides"), "fare_usd", "distance_mi", CITY)
+    return pick_terms(terms, ["coef", "se", "t", "p"], n=n)
 
 
 def fare_ols_no_constant(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ arrival order, batch sizes or restarts.
 
 from __future__ import annotations
 
-from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +15,14 @@ from farelens.filesystem import join_path
 from farelens.functions.dates import hour_start
 from farelens.functions.numeric import ratio
 from farelens.inference.experiments import compare_arms
-from farelens.inference.linear import LinearFit
-from farelens.inference.summary import cell_moments, collect_summaries
+from farelens.inference.level_ols import LevelOls, level_moments
 from farelens.operators.aggregate import summarise, total
 from farelens.operators.joins import merge
 from farelens.operators.missing import drop_missing, nan_to_null
 from farelens.plans.city_exports import PICKUP_SCHEMA, count_rides_per_day
 from farelens.plans.fare_models import FARE_MODEL
+from farelens.plans.reporting import pick_terms
 from farelens.sources.csv_folder import CSV_PATTERN, CsvFolder
-from farelens.sources.results import inline_table
 from farelens.sources.tables import read_table
 from farelens.sources.text_files import watch_files
 from farelens.streaming.dedup import first_deliveries
@@ -145,11 +143,11 @@ def watch_fare_model(
     table = KeyedTable(join_path(output_dir, "fare_model"), schema)
 
     def publish(moments: DataFrame, batch_id: int) -> None:
-        fit = LinearFit.from_summary(*collect_summaries(moments, [FARE_MODEL]))
-        terms = [asdict(estimate) | {"n": fit.n} for estimate in fit.coefficients.estimates()]
-        table.replace(inline_table(moments.sparkSession, terms, schema), batch_id)
+        with transient(spark):
+            fit = LevelOls.from_moments(moments, FARE_MODEL)
+            table.replace(pick_terms(fit.terms(), ["coef", "se"], n=fit.n), batch_id)
 
-    moments = cell_moments(read_table_stream(spark, input_dir, "rides", pace), [FARE_MODEL])
+    moments = level_moments(read_table_stream(spark, input_dir, "rides", pace), FARE_MODEL)
     writer = moments.writeStream.outputMode("complete").foreachBatch(publish)
     query = start_stream(spark, writer, output_dir, "fare_model", pace, SMALL_STATE)
     return StreamJob(query, partial(table.read, spark))
