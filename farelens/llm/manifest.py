@@ -85,7 +85,7 @@ def verify_documents(
     `folded_root` is what the copy's row with that id and the manifest's proof lead to, and
     `verified` says whether that is the root. If the copy lacks the id, they are null and false. Of
     several rows with one id, null included, an unchanged one is taken, or else the least leaf. Rows
-    that the manifest does not list are not reported.
+    that the manifest does not list are not reported; `manifest_changes` finds those.
     """
 
     def changed_leaves() -> DataFrame:
@@ -103,5 +103,27 @@ def verify_documents(
     return folded.select(*own, "folded_root", F.expr("folded_root <=> root AS verified"))
 
 
+def manifest_changes(
+    manifest: DataFrame, docs: DataFrame, fields: Sequence[str] = FIELDS
+) -> DataFrame:
+    """Each `doc_id` under which a copy differs from its manifest. No rows mean an exact copy.
+
+    A proof shows that a row belongs to the corpus, but not that nothing else was slipped in, nor
+    that the row is there as often as it should be. `missing` counts the id's listed rows that the
+    copy lacks and `unlisted` those that it has beyond them. Its `change` is `removed`, `added`, or
+    `altered` if there are both.
+
+    The texts are read once, whole, and only digests are shuffled, with equal ones counted first.
+    Null is an id like any other. Either table may be empty, and other columns are ignored.
+    """
+    listed = manifest.select("doc_id", F.unhex("leaf").alias("leaf"), F.lit(-1).alias("surplus"))
+    found = docs.select("doc_id", F.unhex(leaf_digest(fields)), F.lit(1))
+    leaves = listed.union(found).groupBy("doc_id", "leaf").agg(F.sum("surplus").alias("surplus"))
+    counts = "sum(greatest(-surplus, 0)) AS missing", "sum(greatest(surplus, 0)) AS unlisted"
+    differing = leaves.where("surplus != 0").groupBy("doc_id").agg(*map(F.expr, counts))
+    change = "if(missing = 0, 'added', if(unlisted = 0, 'removed', 'altered'))"
+    return differing.selectExpr("doc_id", f"{change} AS change", "missing", "unlisted")
+
+
 def _hex(digests: Column) -> Column:
     return F.lower(F.hex(digests))
