@@ -7,9 +7,10 @@ over the whole corpus, without any labels.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.llm.frames import settle
@@ -55,6 +56,11 @@ RULES = (
 # Too short or too repetitive to be worth a vote.
 BASE_FAILURE = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
 
+_STORED_RULES = (
+    "place INT, rule STRING, measure STRING, usual ARRAY<DOUBLE>, tolerable ARRAY<DOUBLE>,"
+    " on_good DOUBLE, on_bad DOUBLE, good_share DOUBLE"
+)
+
 
 @dataclass(frozen=True)
 class RuleFilter:
@@ -71,6 +77,29 @@ class RuleFilter:
         votes = measured.select(_votes(rules).alias("votes"))
         return cls(rules, fit_label_model(votes, len(rules)))
 
+    @classmethod
+    def from_table(cls, stored: DataFrame) -> RuleFilter:
+        """The filter that `to_table` described. A table without rules is an error."""
+        rows = sorted(stored.collect(), key=lambda row: row.place)
+        if not rows:
+            raise ValueError("a filter needs at least one rule")
+        rules = [Rule(r.rule, r.measure, tuple(r.usual), tuple(r.tolerable)) for r in rows]
+        on_good, on_bad = np.array([(row.on_good, row.on_bad) for row in rows]).T
+        return cls(rules, LabelModel(rows[0].good_share, on_good, on_bad))
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """A row per rule with all that was learned, so that later batches can be judged alike.
+
+        A batch that is fitted on its own would be judged by its own mix of good and bad texts.
+        """
+        accuracies = zip(self.model.on_good.tolist(), self.model.on_bad.tolist())
+        rows = [
+            {"place": place, "rule": rule.name, **asdict(rule)}
+            | {"on_good": on_good, "on_bad": on_bad, "good_share": self.model.good_share}
+            for place, (rule, (on_good, on_bad)) in enumerate(zip(self.rules, accuracies))
+        ]
+        return inline_table(spark, rows, _STORED_RULES)
+
     def judge(self, measured: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Add the verdict to each row of a table `with_signals`.
 

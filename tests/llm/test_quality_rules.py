@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from farelens.llm.equivalent_sql import BASE_COUNTS_SQL
 from farelens.llm.label_model import fit_label_model
-from farelens.llm.quality_rules import RULES, RuleFilter, judge_by_rules, with_signals
+from farelens.llm.quality_rules import RULES, Rule, RuleFilter, judge_by_rules, with_signals
 from farelens.llm.queries import rule_verdicts
+from farelens.llm.tables import read_table
 from farelens.llm.text_signals import SIGNALS
 from tests.llm.corpus import DOCS, Prose, odd_rows
 from tests.support import dense
@@ -108,3 +109,19 @@ def test_sample_documents_against_sql_and_labels_that_were_never_read(spark, dat
     assert not labelled.kept[labelled.base_failed].any()
     kept = labelled[~labelled.base_failed].groupby("quality").kept.mean()
     assert kept[0] < 0.05 and kept[1] > 0.99
+
+
+def test_a_stored_filter_judges_a_later_batch_as_the_corpus_was(spark, datasets, tmp_path):
+    docs = read_table(spark, datasets["small"], "documents")
+    rules = [*RULES, Rule("length", "n_words", (100, np.inf), (20, np.inf))]
+    RuleFilter.fit(with_signals(docs), rules).to_table(spark).write.parquet(str(tmp_path / "rules"))
+    stored = spark.read.parquet(str(tmp_path / "rules"))
+
+    columns = ["doc_id", "kept", "quality", "objections"]
+    doubtful = judge_by_rules(docs, rules).where("size(objections) > 0").select(columns)
+    batch = with_signals(docs.join(doubtful, "doc_id", "left_semi"))
+    judged = RuleFilter.from_table(stored.orderBy("rule")).judge(batch)
+    assert not doubtful.isEmpty()
+    assert_same_rows(judged.select(columns), doubtful)
+    with pytest.raises(ValueError, match="at least one rule"):
+        RuleFilter.from_table(stored.limit(0))
