@@ -4,6 +4,8 @@ import math
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from farelens.llm.anchor_tree import AnchorTree, ScoreWindow
@@ -89,6 +91,23 @@ def test_bounds_skip_most_candidates_of_clustered_anchors_and_lose_none():
         assert window.best == list(zip(own[best], best))
 
 
+@settings(max_examples=300, deadline=None, derandomize=True, database=None)
+@given(st.integers(0, 2**32), st.integers(0, 27), st.integers(1, 3))
+def test_tight_bounds_lose_no_score_at_the_very_edge_of_a_window(seed, magnitude, width):
+    # Along one direction the bounds are attained, so any rounding the wrong way would lose a row.
+    draw = np.random.default_rng(seed)
+    multiples = draw.integers(-(2**magnitude), 2**magnitude, 30, endpoint=True)
+    points = np.outer(multiples, draw.integers(1, 4, width))
+    anchors, candidates, marks = points[:10], points[10:], np.arange(30)
+    scores = anchors @ candidates.T
+    wanted = [int(draw.choice(own)) for own in scores]
+    windows = [[ScoreWindow(score, score, 2)] for score in wanted]
+    tree = AnchorTree(anchors.astype(float))
+    tree.search(candidates.astype(float), windows, marks[:10], marks[10:])
+    for own, score, [window] in zip(scores, wanted, windows):
+        assert window.best == [(score, row) for row in np.flatnonzero(own == score)[:2]]
+
+
 def test_the_tree_links_points_on_a_line_to_their_neighbours():
     places = np.random.default_rng(3).permutation(50)
     parents = AnchorTree(np.outer(places, [3.0, 4.0])).parents
