@@ -1,5 +1,6 @@
 """Regression, experiments and policy evaluation as Spark aggregations.
 
 Every fit reads the whole table. Rows are reduced inside Spark to a few sums per coefficient,
-and only those sums are collected and solved. Effects that get no coefficient stay in Spark.
+and only those sums are collected and solved. Effects that get no coefficient stay in Spark, and so
+do the coefficients of the factor in `level_ols`, `level_glm` and `level_lines`.
 """

@@ -204,7 +204,7 @@ def _look(
     curvature: float = 0.0,
     information: str = "_information",
 ) -> _Point:
-    """One pass for the likelihood and its derivatives, with `curvature` as the scale of flatness."""
+    """One pass for the likelihood and its derivatives; `curvature` is the scale of flatness."""
     each, least = PerValue(len(at.slopes)), float(not family.estimates_dispersion)
     floor = EIGENVALUE_TOLERANCE * max(curvature, least)
     is_flat = f"NOT _weight > {number_sql(floor)} * _n"

@@ -52,7 +52,8 @@ def contrast_lines(
     is_own = F.col("_has_slope") & (F.col("_level") != common["_level"])
     lines = levels.withColumn("_is_own", is_own).selectExpr(
         "*",
-        f"_height - _centre0 * if(_is_own, {_SLOPE}, {slope}) - {height} + {centre} * {slope} AS _a",
+        f"_height - _centre0 * if(_is_own, {_SLOPE}, {slope})"
+        f" - ({height} - {centre} * {slope}) AS _a",
         f"1 / _weight + {noise} + if(_is_own, pow(_centre0, 2) / _scatter0_0, 0D)"
         f" + pow(if(_is_own, 0D, _centre0) - {centre}, 2) * {doubt} AS _a_variance",
         f"if(_is_baseline, {slope}, {_SLOPE} - {slope}) AS _b",

@@ -29,7 +29,9 @@ def term_table(
     return inline_table(spark, rows, schema_of(specimen))
 
 
-def pick_terms(terms: DataFrame, columns: Sequence[str], **figures: float | int | bool) -> DataFrame:
+def pick_terms(
+    terms: DataFrame, columns: Sequence[str], **figures: float | int | bool
+) -> DataFrame:
     """`term_table` for a regression table that is already in Spark."""
     chosen = [F.col("statistic" if name in ("t", "z") else name).alias(name) for name in columns]
     return terms.select("term", *chosen, *(_figure(v).alias(name) for name, v in figures.items()))
