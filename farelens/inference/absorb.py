@@ -3,7 +3,8 @@
 The factor with more levels is removed exactly, by demeaning within its groups. The effects of
 the other then solve a sparse linear system, which preconditioned conjugate gradients handle in a
 few dozen steps where alternating demeaning (Gaure 2013) can take thousands. All vectors stay in
-Spark, checkpointed at each step, and only dot products are collected.
+Spark, checkpointed at each step, and only dot products are collected. The rows are dealt into
+`parts` once, and a step moves only figures per level to and from them.
 
 A step carries information across one link, so a long chain of levels would take as many steps as
 it has links. When progress shows that, the thin parts of the `network` are eliminated exactly.
@@ -14,6 +15,7 @@ from __future__ import annotations
 import itertools
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,8 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelens.inference import tiles
-from farelens.inference.moments import PerValue
+from farelens.inference.moments import PerValue, sums
 from farelens.inference.network import arms_of, network_of, node_of, reduce_network
+from farelens.inference.parts import GroupParts
 from farelens.workspace import (
     Intermediates,
     Measured,
@@ -42,6 +45,8 @@ logger = logging.getLogger(__name__)
 _FIRST_STEPS, _SLOWEST_DECLINE = 10, 0.65
 # Levels with up to this many links are then eliminated, and this many blocks of others inverted.
 _MOST_ARMS, _DIRECT_BLOCKS = 32, 4
+# What a row of a factor's summary holds besides its key.
+_COUNTS_BYTES = 16
 
 
 class ConvergenceError(RuntimeError):
@@ -75,22 +80,28 @@ def absorb_two_way(
 
     `pairs` is a stored table of `group_moments` by both factors.
     """
-    each = PerValue(width)
-    tasks = {factor: partial(_summarise_groups, pairs, factor, each) for factor in factors}
-    summaries = run_together(pairs.sparkSession, tasks)
+    spark, each = pairs.sparkSession, PerValue(width)
+    tasks = {factor: partial(_summarise_groups, pairs, factor) for factor in factors}
+    summaries = run_together(spark, tasks)
+    inside, squares = _sums_of_squares(pairs, each)
     n_levels = {factor: summary.rows for factor, summary in summaries.items()}
     level, group = sorted(factors, key=n_levels.get)
     groups = summaries[group]
-    pairs = pairs.selectExpr("*", f"{level} AS _level", f"{group} AS _group")
+    parts = GroupParts.of_groups(groups, group)
+    keys = {level: "_level", group: "_group"}
+    pairs = pairs.withColumnsRenamed(keys)
+
+    def demeaned(df: DataFrame, value: str, name: str) -> DataFrame:
+        terms = {"_group_n": "_n", **each.named("_total", f"_n * {value}#")}
+        summed = parts.with_sums(parts.deal(df), terms)
+        return summed.selectExpr("*", *each(f"{value}# - _total# / _group_n AS {name}#"))
 
     # Demeaning alone removes both effects from a group that holds only one level.
-    linked = pairs.join(groups.for_join(), group).where("_n < _group_n")
-    links = linked.selectExpr(
-        "_level", "_group", "_group_n", "_n", *each("_mean# - _centre# AS _value#")
-    )
-    # The solver's state has the rows of a factor's summary, and under three times its columns.
-    system = _System(links, each, state_bytes=3 * summaries[level].size_bytes)
-    inside, squares = each.metric(groups, "inside"), each.metric(groups, "squares")
+    means = pairs.select("_level", "_group", "_n", *each("_mean#"))
+    links = demeaned(means, "_mean", "_value").where("_n < _group_n")
+    links = links.drop(*each("_mean#", "_total#"))
+    key_bytes = summaries[level].size_bytes - _COUNTS_BYTES * n_levels[level]
+    system = _System(links, parts, each, n_levels[level], key_bytes)
 
     def iterate(system: _System, patient: bool = True) -> tuple[DataFrame | None, np.ndarray]:
         with cached(system.links):
@@ -103,28 +114,26 @@ def absorb_two_way(
     rest = system.with_vector(pairs, own, "left").selectExpr(
         "*", *each("_mean# - coalesce(_own#, 0D) AS _rest#")
     )
-    means = map(F.expr, ["sum(_n) AS _group_n", *each("sum(_n * _rest#) / sum(_n) AS _effect#")])
-    of_groups = measure(rest.groupBy(group).agg(*means))
-    both = rest.join(of_groups.for_join(), group)
-    net = both.selectExpr("*", *each("_rest# - _effect# AS _net#"))
+    net = demeaned(rest, "_rest", "_net").withColumnsRenamed({keys[name]: name for name in keys})
 
+    of_groups = map(F.expr, ["sum(_n) AS _n", *each("sum(_n * _rest#) / sum(_n) AS _effect#")])
     levels = summaries[level].table.join(own.withColumnRenamed("_level", level), level, "left")
     effects = {
         level: levels.selectExpr(level, "_group_n AS _n", *each("coalesce(_own#, 0D) AS _effect#")),
-        group: of_groups.table.withColumnRenamed("_group_n", "_n"),
+        group: rest.groupBy(F.col("_group").alias(group)).agg(*of_groups),
     }
     return Absorbed(net, effects, groups.metrics["n"] or 0, n_levels, variation, squares)
 
 
-def _summarise_groups(pairs: DataFrame, factor: str, each: PerValue) -> Measured:
-    figures = each(
-        "sum(_n * _mean#) / sum(_n) AS _centre#",
-        "sum(_scatter#_#) AS inside#",
-        "sum(_scatter#_# + _n * _mean# * _mean#) AS squares#",
-    )
-    groups = pairs.groupBy(factor).agg(F.sum("_n").alias("_group_n"), *map(F.expr, figures))
-    totals = {name: F.sum(name) for name in each("inside#", "squares#")}
-    return measure(groups, n=F.sum("_group_n"), **totals)
+def _summarise_groups(pairs: DataFrame, factor: str) -> Measured:
+    groups = pairs.groupBy(factor).agg(*sums({"_group_n": "_n", "_pairs": "1"}))
+    return measure(groups, n=F.sum("_group_n"), pairs=F.sum("_pairs"), widest=F.max("_pairs"))
+
+
+def _sums_of_squares(pairs: DataFrame, each: PerValue) -> np.ndarray:
+    """Each value's sum of squares about the means of its pairs, and about zero."""
+    totals = each("sum(_scatter#_#)", "sum(_scatter#_# + _n * _mean# * _mean#)")
+    return np.reshape([total or 0.0 for total in pairs.selectExpr(*totals).first()], (2, -1))
 
 
 def _solve_by_elimination(
@@ -146,7 +155,9 @@ def _solve_by_elimination(
             "2 * weight AS _n",
             *each("gap# / 2 AS _value#"),
         )
-        own, _ = iterate(_System(halves, each, state_bytes=8 * (3 + 7 * each.count) * nodes))
+        parts = GroupParts.holding(links.sparkSession, halves.count())
+        dealt = parts.deal(halves).sortWithinPartitions("_part", "_group")
+        own, _ = iterate(_System(dealt, parts, each, nodes, key_bytes=16 * nodes))
         core = own.toDF("node", *each("potential#"))
     levels = links.select("_level").distinct().withColumn("node", node_of("_level"))
     found = levels.join(reduction.potentials(core), "node")
@@ -157,15 +168,19 @@ class _System:
     """The equations for the effects of `_level`, once `_group` means have been taken out.
 
     Attributes:
-        links: One row per level and group that holds other levels too, with its `_n` rows.
+        links: One row per level and group that holds other levels too, with its `_n` rows. They
+            have been dealt into the `parts`, and lie there in group order.
     """
 
-    def __init__(self, links: DataFrame, each: PerValue, state_bytes: int) -> None:
-        self._each = each
-        self._state_bytes = state_bytes
+    def __init__(
+        self, links: DataFrame, parts: GroupParts, each: PerValue, levels: int, key_bytes: int
+    ) -> None:
+        """There are so many `levels` at most, and a table of their keys takes `key_bytes`."""
         self.links = links
-        if fits_broadcast(state_bytes):
-            self.links = links.repartition("_group").sortWithinPartitions("_group")
+        self._parts = parts
+        self._each = each
+        self._levels = levels
+        self._key_bytes = key_bytes
 
     def solve(
         self,
@@ -188,63 +203,69 @@ class _System:
         variation = unexplained = inside + between
         rounding_noise = 1e-8 * variation + 1e-10 * squares
         last_norm = last_length = on_course = np.full(self._each.count, np.inf)
-        for step in itertools.islice(itertools.count(), max_steps):
-            with Intermediates(spark).collecting() as latest:
-                applied = self._apply(state)
-            superseded.release()
-            superseded = latest
-            norm, energy = self._each.metric(applied, "norm"), self._each.metric(applied, "energy")
-            active = norm > tolerance**2 * np.maximum(unexplained, rounding_noise)
-            if not active.any():
-                logger.info("two-way effects absorbed in %d steps", step)
-                effects = applied.table.selectExpr("_level", *self._each("_effect# AS _own#"))
-                effects = stage(effects)
-                latest.release()
-                return effects, variation
-            on_course = norm if step == 0 else on_course * _SLOWEST_DECLINE
-            if not patient and step >= _FIRST_STEPS and (norm > on_course)[active].any():
-                latest.release()
-                return None, variation
-            with np.errstate(divide="ignore", invalid="ignore"):
-                carry = np.where(active, norm / last_norm, 0)
-                length = np.where(active, norm / (energy - carry * norm / last_length), 0)
-            state = self._advance(applied.table, carry.tolist(), length.tolist())
-            unexplained = unexplained - length * norm
-            last_norm, last_length = norm, length
+        is_small = fits_broadcast(self._bytes(self._each.count))
+        with nullcontext() if is_small else cached(self._routes()) as routes:
+            for step in itertools.islice(itertools.count(), max_steps):
+                with Intermediates(spark).collecting() as latest:
+                    applied = self._apply(state, routes)
+                superseded.release()
+                superseded = latest
+                norm, energy = (self._each.metric(applied, name) for name in ("norm", "energy"))
+                active = norm > tolerance**2 * np.maximum(unexplained, rounding_noise)
+                if not active.any():
+                    logger.info("two-way effects absorbed in %d steps", step)
+                    effects = applied.table.selectExpr("_level", *self._each("_effect# AS _own#"))
+                    effects = stage(effects)
+                    latest.release()
+                    return effects, variation
+                on_course = norm if step == 0 else on_course * _SLOWEST_DECLINE
+                if not patient and step >= _FIRST_STEPS and (norm > on_course)[active].any():
+                    latest.release()
+                    return None, variation
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    carry = np.where(active, norm / last_norm, 0)
+                    length = np.where(active, norm / (energy - carry * norm / last_length), 0)
+                state = self._advance(applied.table, carry.tolist(), length.tolist())
+                unexplained = unexplained - length * norm
+                last_norm, last_length = norm, length
         raise ConvergenceError(f"the two-way effects did not converge within {max_steps} steps")
 
     def with_vector(self, df: DataFrame, vector: DataFrame, how: str = "inner") -> DataFrame:
         """Join some of the solver's state, which has a row per level."""
-        return df.join(broadcast_if_small(vector, self._state_bytes), "_level", how)
+        size = self._bytes(len(vector.columns) - 1)
+        return df.join(broadcast_if_small(vector, size), "_level", how)
+
+    def _bytes(self, figures: int) -> int:
+        """The size of a table with so many figures per level."""
+        return self._key_bytes + 8 * figures * self._levels
 
-    def _group_means(self, links: DataFrame) -> DataFrame:
-        """Each group's mean `_shared<i>` of its rows' `_own<i>`."""
-        means = map(F.expr, self._each("sum(_n * _own# / _group_n) AS _shared#"))
-        # A written table has a known size. A checkpoint would inherit the join's estimate, which
-        # is then squared at every step, until merely multiplying it out stalls the planner.
-        return stage(links.groupBy("_group").agg(*means))
+    def _routes(self) -> DataFrame:
+        """For each level, the `_parts` in which it has links."""
+        held = self.links.select("_part", "_level").distinct().repartition("_level")
+        return held.groupBy("_level").agg(F.collect_list("_part").alias("_parts"))
 
     def _initial_state(self) -> tuple[DataFrame, np.ndarray]:
         """The state at zero effects, and each value's variation between the pairs of a group."""
         each, diagonal = self._each, "sum(_n * ((_group_n - _n) / _group_n)) AS _diagonal"
-        sums = each("sum(_n * _value#) AS _residual#", "sum(_n * _value# * _value#) AS between#")
-        levels = self.links.groupBy("_level").agg(*map(F.expr, [diagonal, *sums]))
+        totals = each("sum(_n * _value#) AS _residual#", "sum(_n * _value# * _value#) AS between#")
+        levels = self.links.groupBy("_level").agg(*map(F.expr, [diagonal, *totals]))
         levels = measure(levels, **{name: F.sum(name) for name in each("between#")})
         zeros = each("0D AS _effect#", "0D AS _direction#", "0D AS _image#")
         return levels.table.selectExpr("*", *zeros), each.metric(levels, "between")
 
-    def _apply(self, state: DataFrame) -> Measured:
+    def _apply(self, state: DataFrame, routes: DataFrame | None) -> Measured:
         """The state with the preconditioned residual `_own<i>` and the system's `_response<i>`."""
         each = self._each
         state = state.selectExpr("*", *each("_residual# / _diagonal AS _own#"))
-        links = self.with_vector(self.links, state.select("_level", *each("_own#")))
-        if fits_broadcast(self._state_bytes):
-            # A group has at most one link per level, so it is as small as the state. The links
-            # are cached in group order, and this window shuffles nothing.
-            mean = "sum(_n * _own# / _group_n) OVER (PARTITION BY _group) AS _shared#"
-            links = links.selectExpr("*", *each(mean))
+        vector = state.select("_level", *each("_own#"))
+        if routes is None:
+            links = self.with_vector(self.links, vector)
         else:
-            links = links.join(self._group_means(links), "_group")
+            # The vector is too large to broadcast, so each part gets just the levels that it has.
+            routed = vector.join(routes, "_level").withColumn("_part", F.explode("_parts"))
+            sent = self._parts.send(routed.drop("_parts"))
+            links = self.links.join(sent.hint("shuffle_hash"), ["_part", "_level"])
+        links = self._parts.with_sums(links, each.named("_shared", "_n * _own# / _group_n"))
         responses = map(F.expr, each("sum(_n * (_own# - _shared#)) AS _response#"))
         products = map(F.expr, each("sum(_own# * _residual#)", "sum(_own# * _response#)"))
         return measure(

@@ -28,6 +28,10 @@ class PerValue:
     def __call__(self, *templates: str) -> list[str]:
         return [text.replace("#", str(i)) for text in templates for i in range(self.count)]
 
+    def named(self, name: str, template: str) -> dict[str, str]:
+        """Each value's SQL under the name `<name><i>`."""
+        return dict(zip(self(f"{name}#"), self(template)))
+
     def metric(self, measured: Measured, name: str) -> np.ndarray:
         """The figures `<name><i>` of a measured table, which are 0 if it has no rows."""
         return np.array([measured.metrics[key] or 0.0 for key in self(f"{name}#")])

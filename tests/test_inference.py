@@ -1,6 +1,7 @@
 """Estimators on hand-made designs: redundant terms, offsets, tiny groups and separation."""
 
 import math
+import re
 from dataclasses import astuple
 from pathlib import Path
 
@@ -323,6 +324,36 @@ def test_two_way_steps_do_not_compound_size_estimates(spark, chain, many_tasks,
     assert max(digits) < 10 * len(digits)
 
 
+def test_two_way_steps_shuffle_no_rows_when_nothing_can_be_broadcast(
+    spark, many_tasks, monkeypatch, capsys
+):
+    def measure_and_explain(df, **metrics):
+        if "energy0" in metrics:
+            df.explain("formatted")
+        return workspace.measure(df, **metrics)
+
+    monkeypatch.setattr("farelens.inference.absorb.measure", measure_and_explain)
+    unit = "pmod(hash(id), 300) AS unit"
+    df = spark.range(100_000).selectExpr(unit, "id DIV 5 AS t", "sin(id) AS x", "cos(id) AS y")
+    fit_two_way(df, Model("y", ["x"]), "unit", "t", tolerance=0.01)
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and not [columns for columns in shuffled if "_group_n#" in columns]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [2**25, -1], ids=["broadcast", "routed"])
+def test_two_way_effects_with_a_period_that_is_larger_than_a_part(
+    spark, frame, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr("farelens.workspace.BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr("farelens.inference.parts.PART_ROWS", 4)
+    unit = frame.unit % 6
+    panel = frame.assign(unit=unit, period=(frame.index % 7 > 0) * (1 + unit + (frame.h == 10)))
+    expected = Ols(design(panel, ["x"], "unit", "period"), panel.y)
+    fit = fit_two_way(spark.createDataFrame(panel), Model("y", ["x"]), "unit", "period")
+    covariance = expected.clustered(panel.unit, scaled=False)
+    assert_equals_dense(fit.uncorrected, expected, covariance, ["x"])
+
+
 def test_two_way_reports_when_it_runs_out_of_steps(spark, chain):
     with pytest.raises(ConvergenceError, match="within 1 steps"):
         fit_two_way(spark.createDataFrame(chain), Model("y", ["x"]), "unit", "period", max_steps=1)
