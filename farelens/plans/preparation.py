@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.functions.dates import calendar_date
@@ -21,6 +21,9 @@ logger = logging.getLogger(__name__)
 REQUIRED = ["city", "pickup_at", "distance_mi", "duration_min", "fare_usd", "surge_mult"]
 LISTED_IN = {"driver_id": "drivers", "rider_id": "riders", "neighborhood_id": "neighborhoods"}
 
+# A task that looks for repeats keeps its rows in memory, and gets about this many at most.
+_ROWS_PER_TASK = 2**19
+
 
 def ride_cleaning_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -58,19 +61,20 @@ def city_day_panel(spark: SparkSession, data_dir: str, output_dir: str | None =
     `revenue` and `mean_fare` cover the finite fares, and `acceptance_rate` the decided requests.
     A rerun replaces the table, which is stored as `city_day_panel`.
     """
-    rides = _by_day(read_table(spark, data_dir, "rides"), "pickup_at")
-    rides = rides.select("city", "date", "ride_id", "driver_id", "rider_id", "fare_usd").distinct()
-    supply = rides.groupBy("city", "date").agg(
+    rides, tasks = _by_day(read_table(spark, data_dir, "rides"), "pickup_at")
+    supply = _distinct_per_day(rides, tasks, "ride_id", "driver_id", "rider_id", "fare_usd").agg(
         F.count("*").alias("n_rides"),
-        F.count_distinct("driver_id").alias("n_drivers"),
-        F.count_distinct("rider_id").alias("n_riders"),
         F.sum("fare_usd").alias("revenue"),
         F.avg("fare_usd").alias("mean_fare"),
     )
-    requests = _by_day(read_table(spark, data_dir, "ride_requests"), "requested_at")
-    requests = requests.select("city", "date", "request_id", "accepted").distinct()
+    people = {"n_drivers": "driver_id", "n_riders": "rider_id"}
+    for name, person in people.items():
+        counts = _distinct_per_day(rides, tasks, person).agg(F.count(person).alias(name))
+        supply = supply.join(counts, ["city", "date"])
+    supply = supply.select("city", "date", "n_rides", *people, "revenue", "mean_fare")
+    requests, tasks = _by_day(read_table(spark, data_dir, "ride_requests"), "requested_at")
     decision = F.when(F.col("accepted").isin(0, 1), F.col("accepted"))
-    demand = requests.groupBy("city", "date").agg(
+    demand = _distinct_per_day(requests, tasks, "request_id", "accepted").agg(
         F.count("*").alias("n_requests"),
         F.count(decision).alias("n_decided"),
         F.avg(decision).alias("acceptance_rate"),
@@ -81,6 +85,20 @@ def city_day_panel(spark: SparkSession, data_dir: str, output_dir: str | None =
     return write_tables(spark, output_dir, {name: panel.fillna(0, totals)})[name]
 
 
-def _by_day(log: DataFrame, time: str) -> DataFrame:
+def _by_day(log: DataFrame, time: str) -> tuple[DataFrame, int]:
+    """The rows that have a city and a `date`, and the number of tasks that the log calls for."""
     placed = drop_missing(non_finite_to_null(log), ["city", time])
-    return placed.withColumn("date", calendar_date(time))
+    return placed.withColumn("date", calendar_date(time)), log.count() // _ROWS_PER_TASK + 1
+
+
+def _distinct_per_day(log: DataFrame, tasks: int, *columns: str) -> GroupedData:
+    """The distinct values of the columns, grouped by city and date.
+
+    A large log is dealt out before its rows are compared. A plain `distinct` would hold a whole
+    file split in memory, and then a share of the log that the session's number of partitions fixes.
+    """
+    keys = ["city", "date", *columns]
+    rows = log.select(keys)
+    if tasks > 1:
+        rows = rows.repartition(max(tasks, log.sparkSession.sparkContext.defaultParallelism), *keys)
+    return rows.distinct().groupBy("city", "date")

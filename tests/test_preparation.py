@@ -1,6 +1,7 @@
 """What the cleaning run and the city panel store, beyond the results that SQL checks."""
 
 import math
+import re
 import shutil
 from collections import Counter
 from datetime import date
@@ -70,3 +71,27 @@ def test_a_balanced_panel_spans_the_periods_of_all_units(table):
     panel = balance_panel(table(rows, "n INT, unit STRING, month DATE"), "unit", "month", MONTH_END)
     known = {(unit, month): n for n, unit, month in rows}
     assert_same_rows(panel, [(known.get((u, month)), u, month) for u in "ab" for month in ends])
+
+
+def test_the_panel_looks_for_repeats_in_more_tasks_as_the_logs_grow(spark, tmp_path, monkeypatch):
+    # Made-up logs of one city and day, in which every row is delivered twice.
+    ids = spark.range(4000).selectExpr("id DIV 2 AS id")
+    when, city = "TIMESTAMP_NTZ '2025-03-01 08:00:00'", "'a' AS city"
+    rides = ["id AS ride_id", "nullif(id % 8, 0) AS driver_id", "id % 500 AS rider_id"]
+    logs = {
+        "rides": [*rides, "2D AS fare_usd", f"{when} AS pickup_at"],
+        "ride_requests": ["id AS request_id", "int(id % 4) AS accepted", f"{when} AS requested_at"],
+    }
+    for name, columns in logs.items():
+        ids.selectExpr(city, *columns).write.parquet(str(tmp_path / f"{name}.parquet"))
+    plans = []
+
+    def balance_and_record(cells, *arguments):
+        plans.append(cells._jdf.queryExecution().executedPlan().toString())
+        return balance_panel(cells, *arguments)
+
+    monkeypatch.setattr("farelens.plans.preparation.balance_panel", balance_and_record)
+    monkeypatch.setattr("farelens.plans.preparation._ROWS_PER_TASK", 100, raising=False)
+    panel = city_day_panel(spark, str(tmp_path))
+    assert_same_rows(panel, [("a", date(2025, 3, 1), 2000, 7, 500, 4000.0, 2.0, 2000, 1000, 0.5)])
+    assert set(re.findall(r"hashpartitioning\(.*_id#.*, (\d+)\), [A-Z]", plans[0])) == {"41"}
