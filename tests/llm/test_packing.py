@@ -13,6 +13,8 @@ from tokenizers import Tokenizer
 from farelens.llm.hashing import hash_words
 from farelens.llm.packing import Packing, assemble_sequences, pack_documents
 from farelens.llm.queries import TRAINING_VOCABULARY, packed_pieces
+from farelens.llm.retrieval import Grid, claim_neighbours
+from farelens.session import session_settings
 from tests.llm.corpus import DOCS, Prose, odd_rows
 from tests.support import dense
 from tests.support.compare import assert_same_rows
@@ -110,6 +112,31 @@ def test_seeds_that_search_at_once_lose_a_best_neighbour_only_to_a_rival(table,
     assert totals[0] > 0.95 * totals[1]
 
 
+def shuffled_rows(plan) -> int:
+    """The rows that the shuffles of an executed plan wrote."""
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = sum(shuffled_rows(children.apply(index)) for index in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
+def test_a_search_shuffles_each_row_once_however_many_tasks_need_it(spark, table):
+    draw, rows = np.random.default_rng(2), []
+    for number in range(2000):
+        terms = draw.choice(300, 12, replace=False).astype(np.uint16).tobytes()
+        room, unused = (0, 1 + number % 40) if number % 10 else (50, 0)
+        rows.append((number, 0, room, unused, terms, draw.random(12, np.float32).tobytes()))
+    sizes = "number BIGINT, scope BIGINT, room BIGINT, unused BIGINT"
+    live, term_type = table(rows, f"{sizes}, terms BINARY, weights BINARY"), np.dtype(np.uint16)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        claims = claim_neighbours(live, Grid(1, seed_blocks=3, shards=4), term_type)
+        found = claims.collect()
+    assert len(rows) <= shuffled_rows(claims._jdf.queryExecution().executedPlan()) < 1.5 * len(rows)
+    # With a second, empty scope, every task gets its own copy of its seeds and documents.
+    copied = claim_neighbours(live, Grid(2, seed_blocks=3, shards=4), term_type)
+    assert sorted(found) == sorted(copied.collect())
+    assert len({claim.seed for claim in found}) == 200
+
+
 def test_words_whose_hashes_end_alike_do_not_match(table, encoder):
     words = pd.Series([f"word{number}" for number in range(400_000)])
     endings = pd.Series(hash_words(list(words))[1].astype(np.uint32))
