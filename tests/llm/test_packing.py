@@ -7,9 +7,12 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from farelens.llm.arrays import offsets_of, to_blobs
+from farelens.llm.bm25 import InvertedIndex
 from farelens.llm.hashing import hash_words
 from farelens.llm.packing import Packing, assemble_sequences, pack_documents
 from farelens.llm.queries import TRAINING_VOCABULARY, packed_pieces
@@ -112,6 +115,20 @@ def test_seeds_that_search_at_once_lose_a_best_neighbour_only_to_a_rival(table,
     assert totals[0] > 0.95 * totals[1]
 
 
+def test_words_that_are_common_in_one_language_are_scored_exactly_without_lists():
+    # Made-up documents in three languages. Each has 40 words, found in 15 % of its documents.
+    draw, language = np.random.default_rng(4), np.arange(6200)[:, None] % 3
+    has = draw.random((6200, 200)) < np.where(np.arange(200) // 40 == language, 0.15, 0.002)
+    weights = has * draw.random(has.shape, np.float32)
+    offsets = offsets_of(has.sum(axis=1))
+    terms = to_blobs(offsets, has.nonzero()[1].astype(np.uint8))
+    docs = pa.table({"terms": terms, "weights": to_blobs(offsets, weights[has])})
+    index = InvertedIndex(docs, np.dtype(np.uint8))
+    found = list(index.scores(docs["terms"][:900]))
+    np.testing.assert_allclose(found, has[:900] @ weights.T.astype(float), rtol=1e-6)
+    assert sum(map(len, index._lists)) / 8 < has.sum() / 4
+
+
 def shuffled_rows(plan) -> int:
     """The rows that the shuffles of an executed plan wrote."""
     written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
