@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from farelens.llm.arrays import offsets_of, to_blobs
 from farelens.llm.bm25 import InvertedIndex
+from farelens.llm.filling import WAVES, Filling
 from farelens.llm.hashing import hash_words
 from farelens.llm.packing import Packing, assemble_sequences, pack_documents
 from farelens.llm.queries import TRAINING_VOCABULARY, packed_pieces
@@ -129,6 +130,38 @@ def test_words_that_are_common_in_one_language_are_scored_exactly_without_lists(
     assert sum(map(len, index._lists)) / 8 < has.sum() / 4
 
 
+def test_a_query_is_not_multiplied_with_the_common_words_of_other_languages(monkeypatch):
+    # Made-up documents in four languages of 100 words each, with stray and rare words.
+    draw, language = np.random.default_rng(5), np.arange(6200)[:, None] % 4
+    has = draw.random((6200, 600)) < np.where(np.arange(600) // 100 == language, 0.3, 0.005)
+    has[7] = False
+    weights = has * draw.random(has.shape, np.float32)
+    offsets = offsets_of(has.sum(axis=1))
+    terms = to_blobs(offsets, has.nonzero()[1].astype(np.uint16))
+    docs = pa.table({"terms": terms, "weights": to_blobs(offsets, weights[has])})
+    index, matmul, products = InvertedIndex(docs, np.dtype(np.uint16)), np.matmul, []
+
+    def counted(left, right, **options):
+        products.append(len(left) * right.size)
+        return matmul(left, right, **options)
+
+    monkeypatch.setattr(np, "matmul", counted)
+    found = list(index.scores(docs["terms"][:900]))
+    np.testing.assert_allclose(found, has[:900] @ weights.T.astype(float), rtol=1e-6)
+    assert 0 < sum(products) < 900 * 6200 * 100 / 3
+
+
+def test_reading_a_wave_of_seeds_skips_the_other_documents(spark, encoder, monkeypatch):
+    stored, place = [], Filling.place
+    monkeypatch.setattr(Filling, "place", lambda own, docs: stored.append(docs) or place(own, docs))
+    docs = spark.range(4000).selectExpr("id AS doc_id", "concat('some text ', id % 50) AS text")
+    assert_gapless(pack_documents(docs, encoder, Packing(window=32)).toPandas(), 32)
+    for wave in range(WAVES):
+        seeds = stored[0].where(f"room > 0 AND wave = {wave}")
+        found, scan = seeds.collect(), seeds._jdf.queryExecution().executedPlan().collectLeaves()
+        assert 100 < len(found) <= scan.head().metrics().apply("numOutputRows").value() <= 400
+
+
 def shuffled_rows(plan) -> int:
     """The rows that the shuffles of an executed plan wrote."""
     written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
