surge_premium_within_driver: shuffle only sums per driver

Symptom: The query shuffled 128 MB for 53 MB of rides.
Evidence: 92 MB of it were the states of ten covariances that every task sent for every driver, though the fit uses only their total.
Fix: AbsorbedFit(many_units=True) shuffles counts and sums, and takes that total as the overall scatter less the one between drivers; if the difference would lose over four digits, it takes the scatter per driver as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 426 -> 348 s, shuffle 4.22 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.49 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 571 -> 537 MB; at 6 GB of input CPU 1453 -> 1192 s, shuffle 28.63 -> 15.11 GB, spill 0.00 -> 0.00 GB, read 7.54 -> 8.94 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 470 -> 538 MB; with hot keys, at 1 GB of input CPU 404 -> 337 s, shuffle 4.05 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.43 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 873 -> 805 MB.

@@ -13,22 +13,25 @@ from farelens.inference.coefficients import Coefficients, cluster_scale, quotien
 from farelens.inference.moments import index_pairs, matrices, summed_matrix, sums
 from farelens.inference.sandwich import robust_weight_sql
 from farelens.inference.terms import Model
-from farelens.inference.within import fit_entries, unit_entries, unit_means
+from farelens.inference.within import fit_entries, pooled_entries, unit_means
 from farelens.names import as_column
-from farelens.workspace import cached, measure
+from farelens.workspace import measure
 
 
 class AbsorbedFit:
     """`fit_within` together with the effects that it absorbed, which stay in Spark.
 
+    Set `many_units` where a task meets thousands of units, such as drivers. The fit is the same,
+    and shuffles far less for each unit at the price of one more scan; see `pooled_entries`.
+
     Attributes:
         coefficients: Those of the model's own terms, with classical errors.
         rank: The rank of the whole design, unit effects included.
     """
 
-    def __init__(self, df: DataFrame, model: Model, unit: str) -> None:
-        with cached(unit_entries(df, model, unit)) as entries:
-            within = fit_entries(entries, model, clustered=False)
+    def __init__(self, df: DataFrame, model: Model, unit: str, *, many_units: bool = False) -> None:
+        with pooled_entries(df, model, unit, many_units) as (entries, cells):
+            within = fit_entries(entries, model, cells, clustered=False)
             solution = within.solution
             self._axes = {f"_axis{i}": axis for i, axis in enumerate(solution.whitener.T)}
             self._relations = {f"_relation{i}": v for i, v in enumerate(solution.relations.T)}

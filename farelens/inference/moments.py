@@ -68,6 +68,12 @@ def group_moments(df: DataFrame, keys: Sequence[str], values: Sequence[str]) ->
     return df.groupBy(quote_all(keys)).agg(F.expr("count(1) AS _n"), *map(F.expr, figures))
 
 
+def group_means(df: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Per group: `_n` and each value's `_mean<i>`, for which tasks send only counts and sums."""
+    means = [F.avg(name).alias(f"_mean{i}") for i, name in enumerate(quote_all(values))]
+    return df.groupBy(quote_all(keys)).agg(F.expr("count(1) AS _n"), *means)
+
+
 @dataclass(frozen=True)
 class Moments:
     """Rows of `group_moments` as arrays, with one leading entry per group."""

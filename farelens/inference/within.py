@@ -7,7 +7,8 @@ moments per unit and cell, and nothing with a row per unit is ever collected or
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -20,11 +21,21 @@ from farelens.inference.algebra import LeastSquares, gram_root, least_squares, w
 from farelens.inference.coefficients import Coefficients, cluster_scale, quotient
 from farelens.inference.design import INTERCEPT, Design
 from farelens.inference.group_products import expand, sum_group_products
-from farelens.inference.moments import group_moments, matrices, sums, vectors
+from farelens.inference.moments import (
+    group_means,
+    group_moments,
+    index_pairs,
+    matrices,
+    sums,
+    vectors,
+)
 from farelens.inference.rowwise import CellEvaluator
 from farelens.inference.terms import Model
 from farelens.workspace import cached
 
+# A difference that is this share of the sums it comes from has lost 4 of a double's 16 digits.
+LEAST_SHARE_INSIDE_UNITS = 1e-4
+
 
 @dataclass(frozen=True)
 class WithinFit:
@@ -65,10 +76,31 @@ def fit_within(df: DataFrame, model: Model, unit: str) -> WithinFit:
         return fit_entries(entries, model)
 
 
-def unit_entries(df: DataFrame, model: Model, unit: str) -> DataFrame:
+def unit_entries(df: DataFrame, model: Model, unit: str, scatter: bool = True) -> DataFrame:
     """The moments of the complete rows per `_unit` and cell, partitioned by unit."""
     used, values = model.complete_rows(df, _unit=unit), [*model.variable_columns, "_y"]
-    return group_moments(used, ["_unit", *model.factor_columns], values).repartition("_unit")
+    summary = group_moments if scatter else group_means
+    return summary(used, ["_unit", *model.factor_columns], values).repartition("_unit")
+
+
+@contextmanager
+def pooled_entries(
+    df: DataFrame, model: Model, unit: str, many_units: bool
+) -> Iterator[tuple[DataFrame, pa.Table]]:
+    """Cached `unit_entries` and their `pool_units`, for a fit that needs no unit's own scatter.
+
+    The scatter is most of what a task sends for a unit. With `many_units` and numeric terms alone
+    it is left out, and its total comes from one more scan that sends a single row per task. If
+    that total would be imprecise, the scatter is taken unit by unit after all.
+    """
+    if many_units and not model.factors:
+        with cached(unit_entries(df, model, unit, scatter=False)) as entries:
+            cells = _pool_by_difference(model.complete_rows(df, _unit=unit), entries, model)
+            if cells is not None:
+                yield entries, cells
+                return
+    with cached(unit_entries(df, model, unit)) as entries:
+        yield entries, pool_units(entries, model).toArrow()
 
 
 def unit_means(entries: DataFrame, fit: WithinFit, forms: Mapping[str, np.ndarray]) -> DataFrame:
@@ -144,6 +176,30 @@ def pool_units(entries: DataFrame, model: Model) -> DataFrame:
     return pooled.where("_n > 0")
 
 
+def _pool_by_difference(used: DataFrame, means: DataFrame, model: Model) -> pa.Table | None:
+    """`pool_units`, with the scatter inside units taken as the overall one less that between them.
+
+    None if too little is left for some combination of the columns, as with a redundant term, a
+    perfect fit, a large offset, or units that lie very far apart.
+    """
+    width = len(model.variables) + 1
+    overall = group_moments(used, [], [*model.variable_columns, "_y"]).first()
+    n = overall["_n"]
+    if n == 0:
+        return None
+    gaps = [F.col(f"_mean{i}") - overall[f"_mean{i}"] for i in range(width)]
+    parts = {
+        f"_scatter{i}_{j}": F.col("_n") * (overall[f"_scatter{i}_{j}"] / n - gaps[i] * gaps[j])
+        for i, j in index_pairs(width)
+    }
+    cells = pool_units(means.withColumns(parts), model).toArrow()
+    with np.errstate(all="ignore"):
+        size = np.sqrt(vectors(cells, "_squares", width)[0])
+        shares = matrices(cells, "_scatter", width)[0] / np.outer(size, size)
+    least_share = np.linalg.eigvalsh(shares)[0] if np.isfinite(shares).all() else 0
+    return cells if least_share >= LEAST_SHARE_INSIDE_UNITS else None
+
+
 def _cell_finder(design: Design, cells: pa.Table) -> Callable[[pa.Table], np.ndarray]:
     """A function for use in tasks that gives each entry's row in `cells`."""
     levels = dict(zip(design.model.factor_columns, design.levels))

@@ -134,7 +134,7 @@ def surge_premium_within_driver(
     column. Only rides that have all those columns are used, so the estimates are the same.
     """
     rides = drop_missing(read_table(spark, data_dir, "rides"), cluster_by)
-    fit = AbsorbedFit(rides, TRIP_MODEL, "driver_id")
+    fit = AbsorbedFit(rides, TRIP_MODEL, "driver_id", many_units=True)
     passes = {name: partial(fit.clustered, name) for name in as_list(cluster_by)}
     rows = [
         asdict(estimate)
