surge_premium_within_driver: join drivers before deriving columns

Symptom: Once the drivers' means are too many to broadcast, each clustering shuffles all rides, and the query moves six times its input.
Evidence: With the broadcast limit lowered to 3 MB to get that plan on 3 million rides, the two joins took 268 of 335 MB, as each ride carried four derived doubles that do not compress.
Fix: AbsorbedFit.clustered joins the rides' own values to the means, and derives the rest after the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 426 -> 348 s, shuffle 4.22 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.49 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 571 -> 537 MB; at 6 GB of input CPU 1453 -> 1192 s, shuffle 28.63 -> 15.11 GB, spill 0.00 -> 0.00 GB, read 7.54 -> 8.94 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 470 -> 538 MB; with hot keys, at 1 GB of input CPU 404 -> 337 s, shuffle 4.05 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.43 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 873 -> 805 MB.

@@ -63,7 +63,9 @@ class AbsorbedFit:
             {"_unit": as_column(self.unit), "_cluster": as_column(cluster)}
         )
         used = inputs.select("_unit", "_cluster", *self.model.input_columns)
-        rows = self.evaluate(used.dropna(subset=["_unit", *self.model.input_columns]))
+        complete = used.dropna(subset=["_unit", *self.model.input_columns])
+        # The inputs are fewer than the figures derived from them, and compress better in a shuffle.
+        rows = self.evaluate(self._with_unit_means(complete))
         terms = {f"_score{i}": f"(_y - _fit) * {axis}" for i, axis in enumerate(self._axes)}
         scores = rows.groupBy("_cluster").agg(F.count("*"), *sums(terms))
         products = {f"_total{i}_{j}": f"_score{i} * _score{j}" for i, j in index_pairs(len(terms))}
@@ -82,7 +84,8 @@ class AbsorbedFit:
         forms = self._axes | self._relations
         located = self._cells.locate(encoded)
         rows = self._cells.evaluate(located, {"_slopes": self._solution.coef} | forms)
-        rows = rows.join(self._units.for_join(), "_unit", "left")
+        if "_effect" not in rows.columns:
+            rows = self._with_unit_means(rows)
         net = {name: F.expr(f"{name} - {name}_mean") for name in forms}
         return rows.withColumns(net).selectExpr(
             "*",
@@ -91,6 +94,9 @@ class AbsorbedFit:
             " + ".join(["0D", *(f"{r} * {r}" for r in self._relations)]) + " AS _breach",
         )
 
+    def _with_unit_means(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._units.for_join(), "_unit", "left")
+
     def _with_filling(self, filling: np.ndarray) -> Coefficients:
         # After a perfect fit, the residuals of the second pass are nothing but rounding error.
         variances = self._solution.variances(filling * (self._solution.ssr > 0))

@@ -10,6 +10,7 @@ from farelens.inference.effects import AbsorbedFit
 from farelens.plans.fare_models import TRIP_MODEL, surge_premium_within_driver
 from tests.support.awkward import write_tables
 from tests.support.compare import assert_same_rows
+from tests.support.dense import Ols, complete, design, load
 from tests.support.work import counted_work
 
 pytestmark = pytest.mark.filterwarnings("ignore:only .* clusters")
@@ -70,3 +71,26 @@ def test_surge_premium_shuffles_a_few_sums_per_driver(spark, tmp_path):
     with counted_work(spark) as work:
         surge_premium_within_driver(spark, folder)
     assert 0 < work["bytes_shuffled"] < 80 * 2000
+
+
+def test_rides_meet_their_drivers_means_as_plain_values(spark, tmp_path, many_tasks):
+    folder = stored(tmp_path, random_rides(20_000, drivers=60))
+    with counted_work(spark) as work:
+        surge_premium_within_driver(spark, folder, cluster_by=["city"])
+    assert 0 < work["bytes_shuffled"] < 32 * 20_000
+
+
+@pytest.mark.parametrize("kind", ["missing values", "repeated", "hot driver"])
+def test_rides_without_a_cluster_form_one_of_their_own(spark, tmp_path, many_tasks, kind):
+    rides = ODD_RIDES[kind](random_rides(600, drivers=60))
+    folder = stored(tmp_path, rides.assign(rider_id=rides.rider_id.replace(7, pd.NA)))
+    table = spark.read.parquet(f"{folder}/rides.parquet")
+    fit = AbsorbedFit(table, TRIP_MODEL, "driver_id", many_units=True)
+    coefficients, n_clusters = fit.clustered("rider_id")
+
+    used = complete(load(folder, "rides"), "driver_id", "fare_usd", *TRIP_MODEL.terms)
+    dummies = Ols(design(used, TRIP_MODEL.terms, "driver_id"), used.fare_usd)
+    expected = dummies.table(dummies.clustered(used.rider_id.fillna(-1))).loc[TRIP_MODEL.terms]
+    assert n_clusters == used.rider_id.nunique() + 1
+    actual = [astuple(estimate)[:3] for estimate in coefficients.estimates()]
+    assert_same_rows(actual, expected[["term", "coef", "se"]])
