rides_first_look: count rows while finding the first five

Symptom: The query read 9 million rows for 3 million rides.
Evidence: After type inference, the plan scanned the CSV files twice, once for the row count and once for the first five rows.
Fix: first_look takes the count in the scan that finds the first rows; that scan now runs during the call, so using the result reads no file again.
Effect: at 1 GB of input CPU 365 -> 333 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 8.88 -> 6.10 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 34 -> 0 MB; at 6 GB of input CPU 1452 -> 1301 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 55.30 -> 37.92 GB, longest task 52 -> 22 s, peak JVM execution memory of a task 34 -> 0 MB; with hot keys, at 1 GB of input CPU 380 -> 328 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 8.72 -> 5.98 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 34 -> 0 MB.

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from farelens.filesystem import join_path
 from farelens.operators.aggregate import summarise, value_counts
@@ -62,19 +64,28 @@ def csv_city_ratings(spark: SparkSession, folder: str) -> DataFrame:
 def first_look(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """Open a ride CSV without a schema, and give its first five rows with its shape.
 
-    Each column's inferred type is logged, and stored as `column_types`.
+    Each column's inferred type is logged, and stored as `column_types`. The files are read twice:
+    for the types, and for the first rows and the count together.
     """
     rides = read_csv(spark, folder)
     logger.info("inferred types: %s", ", ".join(f"{name} {kind}" for name, kind in rides.dtypes))
     types = [{"column_name": name, "inferred_type": kind} for name, kind in rides.dtypes]
     write_tables(spark, output_dir, {"column_types": inline_table(spark, types)})
-    return head(rides, "ride_id", place="place").select(
-        (F.col("place") - 1).alias("row_index"),
+
+    shape = Observation()
+    first = head(rides.observe(shape, F.count("*").alias("n_rows")), "ride_id").select(
         F.col("ride_id").cast("bigint"),
         F.col("city").cast("string"),
         F.col("distance_mi").cast("double"),
         F.col("rider_rating").cast("int"),
         F.col("fare_usd").cast("double"),
-        rides.agg(F.count("*")).scalar().alias("n_rows"),
+    )
+    # Collecting makes the scan the job's last stage, where a task that is run again counts once.
+    rows = [row.asDict() for row in first.collect()]
+    shown = pa.Table.from_pylist(rows, to_arrow_schema(first.schema))
+    numbered = shown.add_column(0, "row_index", pa.array(range(len(rows)), pa.int32()))
+    return spark.createDataFrame(numbered).select(
+        "*",
+        F.lit(shape.get["n_rows"]).cast("bigint").alias("n_rows"),
         F.lit(len(rides.columns)).alias("n_columns"),
     )

@@ -22,6 +22,7 @@ from tests.support.exports import (
     expected_load,
     write_files,
 )
+from tests.support.work import counted_work
 
 LINES = ["code,day,time,x", "007,2025-01-02,2025-03-09 02:30:00,NA", "8,NA,2025-03-10,", "9,,,1.5"]
 
@@ -136,6 +137,36 @@ def test_first_look_reports_types_shape_and_first_rows(spark, tmp_path, caplog):
     assert "ride_id int, city string" in caplog.text
 
 
+def test_first_look_counts_the_rows_while_it_finds_the_first(spark, tmp_path):
+    header = "ride_id,city,distance_mi,rider_rating,fare_usd"
+    files = {f"{k}.csv": [header, *(f"{n},A,2,5,3.5" for n in range(k, 900, 3))] for k in range(3)}
+    with counted_work(spark) as work:
+        first = rows_of(inspection.first_look(spark, write_files(tmp_path, files)))
+    assert first == [(n, n, "A", 2.0, 5, 3.5, 900, 5) for n in range(5)]
+    # The pass that infers the types counts files, not rows.
+    assert 900 <= work["rows_read"] < 2 * 900
+    assert work["bytes_shuffled"] == 0
+
+
+@pytest.mark.parametrize(
+    "lines, expected",
+    [
+        ([], []),
+        (["7,A,1,5,2,x"] * 6 + ["3,B,1,5,2,x"], [(3, "B", 1, 5, 2)] + [(7, "A", 1, 5, 2)] * 4),
+        (
+            ["NA,NA,NA,NA,NA,NA", '10,"",Inf,4,-Inf,', '9,"two\nlines",1,NA,2,"and\nmore"'],
+            [(9, "two\nlines", 1, None, 2), (10, None, math.inf, 4, -math.inf), (None,) * 5],
+        ),
+    ],
+    ids=["no rows", "repeated rows", "odd values"],
+)
+def test_first_look_keeps_repeats_gaps_and_infinities(spark, tmp_path, lines, expected):
+    header = "ride_id,city,distance_mi,rider_rating,fare_usd,note"
+    folder = write_files(tmp_path, {"rides.csv": [header, *lines, ""], "none.csv": [header]})
+    rows = [(index, *row, len(lines), 6) for index, row in enumerate(expected)]
+    assert_same_rows(inspection.first_look(spark, folder), rows, ordered=True)
+
+
 def test_exports_load_under_their_own_headers(spark, exports, tmp_path, file_sizes):
     output = tmp_path / "out"
     loaded = city_exports.load_exports(spark, exports, str(output))
